@@ -1,0 +1,159 @@
+"""NumPy steps that run inside tasks, each on one group whose size has been checked.
+
+The module imports nothing from the package and travels to executors with the task, so they need
+NumPy and PyArrow but no copy of the library.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Up to this many unknowns a system is factorised; beyond, it stays sparse and is solved by iteration.
+MAX_DENSE_UNKNOWNS = 1_000
+
+_EIGENVALUE_CUTOFF = 1e-12
+_RELATIVE_RESIDUAL = 1e-13
+_FREEDOM_THRESHOLD = 1e-9
+
+Kernel = Callable[[pa.RecordBatch], dict[str, np.ndarray]]
+
+
+def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, output: str) -> DataFrame:
+    """Call ``kernel`` on each group, and return the keys beside the ``output`` columns it gives.
+
+    Sorted groups share Arrow batches, where ``applyInArrow`` would open a stream for each; with
+    groups of a hundred rows that overhead outweighs the work.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            starts = _group_starts(batch, keys)
+            if len(starts) > 1:
+                yield _apply(kernel, batch, keys, starts)
+            unfinished = [batch.slice(starts[-1])]
+        for batch in unfinished:
+            yield _apply(kernel, batch, keys, np.array([0, batch.num_rows]))
+
+    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(output)])
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
+def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    codes = [batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
+    return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+
+
+def _apply(kernel: Kernel, batch: pa.RecordBatch, keys: Sequence[str], borders: np.ndarray) -> pa.RecordBatch:
+    results = [kernel(batch.slice(start, stop - start)) for start, stop in zip(borders, borders[1:])]
+    names = list(results[0])
+    key_rows = np.repeat(borders[:-1], [len(result[names[0]]) for result in results])
+    columns = {key: batch[key].take(key_rows) for key in keys}
+    return pa.record_batch(columns | {name: np.concatenate([result[name] for result in results]) for name in names})
+
+
+def minimum_norm(group: pa.RecordBatch, targets: Sequence[str]) -> dict[str, np.ndarray]:
+    """Solve one system of ``members``, ``weight`` and target totals for all targets."""
+    system = _System(group)
+    totals = np.array([system.per_member(group[target].to_numpy()) for target in targets])
+    if len(system.members) <= MAX_DENSE_UNKNOWNS:
+        values, vectors = system.spectrum()
+        solutions = (totals @ vectors / values) @ vectors.T
+    else:
+        solutions = system.solve_sparse(totals)
+    return {"member": system.members, "equations": system.degree.astype(np.int64), **dict(zip(targets, solutions))}
+
+
+def variance_factors(group: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The diagonal of the pseudo-inverse of one system's normal matrix, and the matrix's rank."""
+    system = _System(group)
+    values, vectors = system.spectrum()
+    return {
+        "member": system.members,
+        "variance_factor": (vectors**2 / values).sum(axis=1),
+        "matrix_rank": np.full(len(system.members), len(values)),
+    }
+
+
+class _System:
+    """The non-zero cells of a 0/1 matrix A, with a row per equation and a column per member."""
+
+    def __init__(self, group: pa.RecordBatch):
+        self.sizes = np.diff(group["members"].offsets.to_numpy())
+        self.members, self.column = np.unique(group["members"].flatten().to_numpy(), return_inverse=True)
+        self.row = np.repeat(np.arange(group.num_rows), self.sizes)
+        self.weight = group["weight"].to_numpy()
+        self.degree = self.per_member(self.weight)
+
+    def per_member(self, per_equation: np.ndarray) -> np.ndarray:
+        return np.bincount(self.column, per_equation[self.row])
+
+    def multiply(self, vector: np.ndarray) -> np.ndarray:
+        return self.per_member(self.weight * np.bincount(self.row, vector[self.column]))
+
+    def spectrum(self) -> tuple[np.ndarray, np.ndarray]:
+        """The non-zero eigenvalues of A'A, and their eigenvectors as columns."""
+        count = len(self.members)
+        shared = np.zeros((count, count))
+        for gap in range(1, self.sizes.max()):
+            first = np.flatnonzero(self.row[:-gap] == self.row[gap:])
+            np.add.at(shared, (self.column[first], self.column[first + gap]), self.weight[self.row[first]])
+        values, vectors = np.linalg.eigh(shared + shared.T + np.diag(self.degree))
+        nonzero = values > _EIGENVALUE_CUTOFF * values[-1]
+        return values[nonzero], vectors[:, nonzero]
+
+    def solve_sparse(self, totals: np.ndarray) -> list[np.ndarray]:
+        """The in-task form of the method described in ``conjugate_gradient.minimum_norm``."""
+        probe = np.random.default_rng(0).standard_normal(len(self.members))
+        echo, *fits = (self._iterate(total, 1 / self.degree) for total in (self.multiply(probe), *totals))
+        free = np.abs(echo - probe) > _FREEDOM_THRESHOLD
+        return [np.where(free, self._iterate(self.multiply(fit * free), 1.0 * free), fit) for fit in fits]
+
+    def _iterate(self, total: np.ndarray, scaling: np.ndarray) -> np.ndarray:
+        """Conjugate gradients from zero, over the members whose ``scaling`` is not zero."""
+        solution, direction, residual, previous = np.zeros_like(total), np.zeros_like(total), total, 1.0
+        per_equation = (scaling > 0) / self.degree
+        goal = _RELATIVE_RESIDUAL * np.abs(total * per_equation).max()
+        for _ in range(10 * len(total)):
+            if np.abs(residual * per_equation).max() <= goal:
+                return solution
+            progress = residual @ (scaling * residual)
+            direction = scaling * residual + progress / previous * direction
+            image = self.multiply(direction)
+            step = progress / (direction @ image)
+            solution, residual, previous = solution + step * direction, residual - step * image, progress
+        raise ArithmeticError(f"A system of {len(total)} unknowns did not converge")
+
+
+def components(group: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """Connected components of one graph of edges ``a``, ``b`` and ``odd``.
+
+    Every node is split into an even and an odd copy, and odd edges cross between the two kinds.
+    A node's copies then meet exactly when its component has an odd cycle.
+    """
+    nodes, ends = np.unique([group["a"].to_numpy(), group["b"].to_numpy()], return_inverse=True)
+    a, b = 2 * ends.reshape(2, -1)
+    b = b + group["odd"].to_numpy(zero_copy_only=False)
+    a, b = np.concatenate([a, a ^ 1]), np.concatenate([b, b ^ 1])
+    root = np.arange(2 * len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    lowest = root[::2] // 2
+    return {
+        "node": nodes,
+        "component": nodes[lowest],
+        "nodes": np.bincount(lowest)[lowest],
+        "odd_cycle": root[::2] == root[1::2],
+    }

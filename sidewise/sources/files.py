@@ -1,0 +1,67 @@
+"""The few file operations that DataFrames don't offer, on any file system Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Names and sizes of a folder's files, without hidden ones. A missing folder has none."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return {}
+    sizes = {status.getPath().getName(): status.getLen() for status in system.listStatus(location)}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Make a small text file appear whole or not at all. An existing one is never replaced."""
+    system, target = _locate(spark, f"{folder}/{name}")
+    _, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(target) or not system.rename(draft, target):
+        raise FileExistsError(f"{folder}/{name} has already been written")
+
+
+class OwnFolder:
+    """A newly made, uniquely named folder: the only kind of path this library ever removes.
+
+    It goes when ``remove`` is called, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent}/sidewise-{purpose}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
