@@ -1,0 +1,107 @@
+"""The in-task steps of the distributed conjugate gradient method, on blocks of bounded size.
+
+A block's vectors, a chunk's matrix cells and the messages between them are NumPy arrays that Spark
+moves as binary values, so a shuffle carries one row per pair of blocks instead of one per cell.
+The module imports nothing from the package and travels to executors with the task.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CELL = np.dtype([("to_block", "i4"), ("to_index", "i4"), ("from_index", "i4"), ("weight", "f8")])
+
+
+def pack_cells(chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """A chunk's cells as one value, ordered by the unknown that they lead to."""
+    cells = np.rec.fromarrays([chunk[name].to_numpy() for name in CELL.names], dtype=CELL)
+    return {"cells": _one_value(cells[np.lexsort((cells["to_index"], cells["to_block"]))])}
+
+
+def pack_vectors(block: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """A block's state before the first step: the residual is the right-hand side, all else zero."""
+    block = block.sort_by("index")
+    totals = block["totals"].flatten().to_numpy().reshape(block.num_rows, -1).T
+    zero = np.zeros_like(totals)
+    return {
+        "diagonal": _one_value(block["diagonal"].to_numpy()),
+        "vectors": _one_value(np.array([zero, totals, zero, zero, zero])),
+    }
+
+
+def unpack_solution(state: pa.RecordBatch, targets: list[str]) -> dict[str, np.ndarray]:
+    """One row per unknown of a block."""
+    diagonal, (solution, *_) = _unpack(state.to_pylist()[0])
+    return {"index": np.arange(len(diagonal), dtype=np.int32), **dict(zip(targets, solution))}
+
+
+@dataclass(frozen=True)
+class Step:
+    """One iteration. For each target, ``alpha`` is how far to move and ``beta`` how much direction to keep."""
+
+    alpha: np.ndarray
+    beta: np.ndarray
+    precondition: bool
+
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Multiply each chunk's cells by its block's new scaled residual, and address the sums to their blocks."""
+        for batch in batches:
+            for chunk in batch.to_pylist():
+                cells = np.frombuffer(chunk["cells"], CELL)
+                _, scaled, _ = self._move(chunk)
+                starts = _run_starts(cells["to_block"], cells["to_index"])
+                entries = np.empty(len(starts), self._entry())
+                entries["index"] = cells["to_index"][starts]
+                for target, values in enumerate(scaled):
+                    entries["sums"][:, target] = np.add.reduceat(cells["weight"] * values[cells["from_index"]], starts)
+                blocks = cells["to_block"][starts]
+                borders = _run_starts(blocks)
+                messages = [part.tobytes() for part in np.split(entries, borders[1:])]
+                yield pa.record_batch({"block": blocks[borders], "message": messages})
+
+    def receive(self, state: pa.Table, messages: pa.Table) -> pa.Table:
+        """A block's next state, with its share of the dot products and its largest mean residuals."""
+        (block,) = state.to_pylist()
+        diagonal, u, (x, r, p, s) = self._move(block)
+        entries = np.frombuffer(b"".join(messages["message"].to_pylist()), self._entry())
+        w = diagonal * u + [np.bincount(entries["index"], sums, len(diagonal)) for sums in entries["sums"].T]
+        block["vectors"] = np.array([x, r, p, s, w]).tobytes()
+        block["products"] = np.sum([r * u, u * w, u * s, p * s], axis=2).ravel()
+        block["residuals"] = np.abs(r / diagonal).max(axis=1)
+        return pa.Table.from_pylist([block]).set_column(0, "block", state["block"])
+
+    def _move(self, block: dict) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+        """Update the solution x, the residual r, the direction p and its product s by the matrix.
+
+        The stored w is the matrix times the old scaled residual.
+        """
+        diagonal, (x, r, p, s, w) = _unpack(block)
+        scaling = 1 / diagonal if self.precondition else 1.0
+        alpha, beta = self.alpha[:, None], self.beta[:, None]
+        p, s = scaling * r + beta * p, w + beta * s
+        x, r = x + alpha * p, r - alpha * s
+        return diagonal, scaling * r, (x, r, p, s)
+
+    def _entry(self) -> np.dtype:
+        return np.dtype([("index", "i4"), ("sums", "f8", (len(self.alpha),))])
+
+
+def _unpack(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    diagonal = np.frombuffer(block["diagonal"])
+    return diagonal, np.frombuffer(block["vectors"]).reshape(5, -1, len(diagonal))
+
+
+def _one_value(array: np.ndarray) -> np.ndarray:
+    return np.array([array.tobytes()], dtype=object)
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(columns, prepend=-1).any(axis=0))

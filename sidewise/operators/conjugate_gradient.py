@@ -1,33 +1,42 @@
-"""Least squares for systems that no task could hold, by conjugate gradients on DataFrames.
+"""Least squares for systems that no task could hold, by conjugate gradients across the cluster.
 
 The input is a table of lineups: distinct ``members`` lists with the number of equations that each
-stands for (``weight``) and the totals of their targets. The normal matrix A'A is kept as lists of
-neighbours, the vectors as one row per unknown. Each iteration is a single job, one join and one
-aggregation, and only the dot products leave the cluster; they are gathered while the new vectors
-are written (the single-reduction form of Chronopoulos and Gear, 1989).
+stands for (``weight``) and the totals of their targets. Unknowns are hashed into blocks, and the cells
+of the normal matrix A'A are cut into chunks, as in MLlib's ALS. An iteration joins chunks to blocks and
+shuffles the products back. Only a few dot products leave the cluster, gathered while the new state is
+written, so an iteration is a single action (the one-reduction form of Chronopoulos and Gear, 1989).
 
-Several groups are solved together, as the blocks of one block-diagonal matrix.
+Several groups are solved together, as parts of one block-diagonal matrix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sidewise.operators import blocks
+from sidewise.operators.concurrency import run_concurrently
+from sidewise.operators.kernels import map_groups
 from sidewise.operators.scratch import Snapshot, materialize
 from sidewise.operators.skew import Method, max_group_rows
 
 MAX_ITERATIONS = 2_000
 
-_MAX_LIST_LENGTH = 20_000
+# Less work than this is not worth a block of its own.
+_MIN_BLOCK_CELLS = 150_000
 
 # Sizes, as multiples of the tolerance, of the random probes and of the miss that marks a free member.
 _PROBES = ("_probe_0", "_probe_1")
 _PROBE_SIZE = 1e7
 _PROBE_MISS = 1e2
 
+_STATE = "block int, diagonal binary, vectors binary, products array<double>, residuals array<double>"
+
 
 class ConvergenceError(ArithmeticError):
     """The iteration limit was reached before the residuals were small enough."""
@@ -90,106 +99,99 @@ def solve(
     The iteration ends when no member's mean residual exceeds ``tolerance``. Keys must not be null.
     Without preconditioning, the solution is the one of minimum norm.
     """
-    iteration = _Iteration(lineups, keys, targets, ridge, precondition)
-    state = iteration.start()
-    for done in range(max_iterations + 1):
-        unsettled = [t for t in iteration.slots if not (state.totals[f"worst{t}"] or 0.0) <= tolerance]
-        if not unsettled:
-            solutions = (F.col(f"x{t}").alias(name) for t, name in enumerate(targets))
-            return state.rows.select(*keys, "member", F.col("equations").cast("long"), *solutions)
-        if done < max_iterations:
-            previous, state = state, iteration.advance(state, unsettled)
-            previous.discard()
+    system = _BlockedSystem(lineups, keys, targets, ridge)
+    state, alpha, beta = system.start, np.zeros(len(targets)), np.zeros(len(targets))
+    # The first pass moves nothing; it only multiplies the right-hand side by the matrix.
+    for _ in range(max_iterations + 1):
+        previous, state = state, system.advance(state, blocks.Step(alpha, beta, precondition))
+        previous.discard()
+        unsettled = ~(np.array(state.totals["residuals"]) <= tolerance)
+        if not unsettled.any():
+            return system.solution(state)
+        alpha, beta = _step_sizes(np.reshape(state.totals["products"], (4, -1)), unsettled)
     raise ConvergenceError(f"Residuals are still above {tolerance} after {max_iterations} iterations")
 
 
-def _step_sizes(totals: Mapping[str, float], slot: int) -> tuple[float, float]:
-    """How far to move (alpha), and how much of the last direction to keep (beta)."""
-    ru, uw, us, ps = (totals[f"{product}{slot}"] for product in ("ru", "uw", "us", "ps"))
-    beta = -us / ps if ps else 0.0
+def _step_sizes(products: np.ndarray, unsettled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Alpha and beta for each target. A settled target stays put: rounding errors would lead it astray."""
+    ru, uw, us, ps = products
+    beta = np.divide(-us, ps, out=np.zeros_like(ps), where=unsettled & (ps > 0))
     curvature = uw + beta * us
-    if not curvature > 0:
+    if not (curvature[unsettled] > 0).all():
         raise ConvergenceError("The iteration stalled before the residuals were small enough")
-    return ru / curvature, beta
-
+    return np.divide(ru, curvature, out=np.zeros_like(ru), where=unsettled), beta
 
-class _Iteration:
-    """The DataFrames of one solve.
 
-    The state has, for target number t, the solution ``x{t}``, the residual ``r{t}``, the direction
-    ``p{t}`` with its product ``s{t}`` by the matrix, and the product ``w{t}`` of the scaled residual u.
-    """
+class _BlockedSystem:
+    """The written tables of one solve: numbered unknowns, matrix chunks and the starting state."""
 
-    def __init__(self, lineups: DataFrame, keys: Sequence[str], targets: Sequence[str], ridge: float, scale: bool):
-        self.keys = list(keys)
-        self.unknown = [*keys, "member"]
-        self.slots = range(len(targets))
-        self.constants = ["equations", "diagonal", "scaling", "shards"]
+    def __init__(self, lineups: DataFrame, keys: Sequence[str], targets: Sequence[str], ridge: float):
+        self.keys, self.targets = list(keys), list(targets)
+        spark, unknown = lineups.sparkSession, [*keys, "member"]
+        limit = max_group_rows(spark)
 
         seats = lineups.withColumn("member", F.explode("members"))
-        list_length = min(_MAX_LIST_LENGTH, max_group_rows(lineups.sparkSession))
-        diagonal = F.sum("weight") + ridge
-        self.unknowns = materialize(
-            seats.groupBy(*self.unknown).agg(
+        unknowns = Snapshot(
+            seats.groupBy(*unknown).agg(
                 F.sum("weight").alias("equations"),
-                diagonal.alias("diagonal"),
-                (1 / diagonal if scale else F.lit(1.0)).alias("scaling"),
-                F.ceil(F.count("*") / list_length).alias("shards"),
-                *(F.sum(name).alias(f"r{t}") for t, name in enumerate(targets)),
-            )
+                F.sum(F.size("members") - 1).alias("cells"),
+                F.array(*map(F.sum, targets)).alias("totals"),
+            ),
+            F.sum(F.col("cells") + len(targets)).alias("work"),
         )
-        self.neighbours = materialize(self._neighbour_lists(seats))
-
-    def _neighbour_lists(self, seats: DataFrame) -> DataFrame:
-        """Off-diagonal cells by member. A member with very many partners has several shorter lists."""
-        cells = seats.select(*self.unknown, "weight", F.explode("members").alias("other")).where("other != member")
-        return (
-            cells.join(self.unknowns.select(*self.unknown, "shards"), self.unknown)
-            .withColumn("shard", F.pmod(F.xxhash64("other"), "shards") + 1)
-            .repartition(*self.unknown, "shard")
-            .groupBy(*self.unknown, "shard")
-            .agg(F.collect_list(F.struct("other", "weight")).alias("cells"))
+        work = unknowns.totals["work"] or 1
+        spread = min(spark.sparkContext.defaultParallelism, math.ceil(work / _MIN_BLOCK_CELLS))
+        block_count = max(math.ceil(work / limit), spread)
+        self.partitions = max(min(block_count, math.ceil(work / _MIN_BLOCK_CELLS)), 2)
+
+        # A block with a member that has very many partners gets as many chunks as its cells need.
+        block = Window.partitionBy("block")
+        self.numbered = materialize(
+            unknowns.rows.withColumn("block", F.pmod(F.xxhash64(*unknown), F.lit(max(block_count, 2))).cast("int"))
+            .withColumn("index", F.row_number().over(block.orderBy(*unknown)) - 1)
+            .withColumn("chunks", F.floor(F.sum("cells").over(block) / limit) + 1)
+        )
+        vectors = self.numbered.select("block", "index", "totals", (F.col("equations") + ridge).alias("diagonal"))
+        self.start, self.chunks = run_concurrently(
+            spark,
+            lambda: Snapshot(self._pack(vectors, ["block"], blocks.pack_vectors, "diagonal binary, vectors binary")),
+            lambda: materialize(self._pack(self._cells(seats), ["block", "chunk"], blocks.pack_cells, "cells binary")),
         )
 
-    def start(self) -> Snapshot:
-        zeros = (f"0D AS {vector}{t}" for t in self.slots for vector in "xps")
-        return self._multiply(self.unknowns.selectExpr("*", *zeros))
-
-    def advance(self, state: Snapshot, unsettled: Sequence[int]) -> Snapshot:
-        updates = []
-        for t in self.slots:
-            alpha, beta = _step_sizes(state.totals, t) if t in unsettled else (0.0, 0.0)
-            direction, image = f"(scaling * r{t} + {beta!r}D * p{t})", f"(w{t} + {beta!r}D * s{t})"
-            updates += [
-                f"x{t} + {alpha!r}D * {direction} AS x{t}",
-                f"r{t} - {alpha!r}D * {image} AS r{t}",
-                f"{direction} AS p{t}",
-                f"{image} AS s{t}",
-            ]
-        return self._multiply(state.rows.selectExpr(*self.unknown, *self.constants, *updates))
-
-    def _multiply(self, vectors: DataFrame) -> Snapshot:
-        """Add w = A'A u to the vectors, write them down and take the dot products."""
-        sent = vectors.selectExpr(
-            *self.unknown, "explode(sequence(1L, shards)) AS shard", *(f"scaling * r{t} AS u{t}" for t in self.slots)
+    def advance(self, state: Snapshot, step: blocks.Step) -> Snapshot:
+        """Write the state after one more step, with its dot products and largest residuals as totals."""
+        vectors = state.rows.select("block", "diagonal", "vectors")
+        messages = self.chunks.join(vectors, "block").mapInArrow(step.send, "block int, message binary")
+        own, received = (rows.repartition(self.partitions, "block").groupBy("block") for rows in (vectors, messages))
+        count = len(self.targets)
+        return Snapshot(
+            own.cogroup(received).applyInArrow(lambda block, mail: step.receive(block, mail), _STATE),
+            _elementwise("sum", "products", 4 * count),
+            _elementwise("max", "residuals", count),
         )
-        received = (
-            self.neighbours.join(sent, [*self.unknown, "shard"])
-            .selectExpr("*", "inline(cells)")
-            .selectExpr(*self.keys, "other AS member", *(f"weight * u{t} AS w{t}" for t in self.slots))
-            .groupBy(*self.unknown)
-            .agg(*(F.expr(f"sum(w{t}) AS _w{t}") for t in self.slots))
+
+    def solution(self, state: Snapshot) -> DataFrame:
+        output = ", ".join(["index int", *(f"{name} double" for name in self.targets)])
+        values = self._pack(state.rows, ["block"], partial(blocks.unpack_solution, targets=self.targets), output)
+        solved = self.numbered.join(values, ["block", "index"])
+        return materialize(solved.select(*self.keys, "member", F.col("equations").cast("long"), *self.targets))
+
+    def _cells(self, seats: DataFrame) -> DataFrame:
+        """The off-diagonal cells, one per lineup and two of its members, between numbered unknowns."""
+        sources = self.numbered.selectExpr(*self.keys, "member", "block", "index AS from_index", "chunks")
+        sinks = self.numbered.selectExpr(*self.keys, "member AS other", "block AS to_block", "index AS to_index")
+        return (
+            seats.select(*self.keys, "member", "weight", F.explode("members").alias("other"))
+            .where("other != member")
+            .join(sources, [*self.keys, "member"])
+            .join(sinks, [*self.keys, "other"])
+            .select("block", F.pmod(F.xxhash64("to_block", "to_index"), "chunks").alias("chunk"), *blocks.CELL.names)
         )
-        products = (f"diagonal * scaling * r{t} + coalesce(_w{t}, 0D) AS w{t}" for t in self.slots)
-        state = vectors.join(received, self.unknown, "left").selectExpr(*vectors.columns, *products)
-        return Snapshot(state, *(F.expr(total) for t in self.slots for total in self._totals(t)))
-
-    @staticmethod
-    def _totals(t: int) -> list[str]:
-        return [
-            f"sum(scaling * r{t} * r{t}) AS ru{t}",
-            f"sum(scaling * r{t} * w{t}) AS uw{t}",
-            f"sum(scaling * r{t} * s{t}) AS us{t}",
-            f"sum(p{t} * s{t}) AS ps{t}",
-            f"max(abs(r{t}) / diagonal) AS worst{t}",
-        ]
+
+    def _pack(self, rows: DataFrame, keys: Sequence[str], kernel, output: str) -> DataFrame:
+        return map_groups(rows, keys, kernel, output, self.partitions)
+
+
+def _elementwise(aggregate: str, array: str, length: int) -> Column:
+    elements = (f"coalesce({aggregate}({array}[{index}]), 0)" for index in range(length))
+    return F.expr(f"array({', '.join(elements)}) AS {array}")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Up to this many unknowns a system is factorised; beyond, it stays sparse and is solved by iteration.
 MAX_DENSE_UNKNOWNS = 1_000
 
+_PIVOT_CUTOFF = 1e-6
 _EIGENVALUE_CUTOFF = 1e-12
 _RELATIVE_RESIDUAL = 1e-13
 _FREEDOM_THRESHOLD = 1e-9
@@ -27,7 +29,9 @@ _FREEDOM_THRESHOLD = 1e-9
 Kernel = Callable[[pa.RecordBatch], dict[str, np.ndarray]]
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, output: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], kernel: Kernel, output: str, partitions: int | None = None
+) -> DataFrame:
     """Call ``kernel`` on each group, and return the keys beside the ``output`` columns it gives.
 
     Sorted groups share Arrow batches, where ``applyInArrow`` would open a stream for each; with
@@ -46,7 +50,8 @@ def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, output: str
             yield _apply(kernel, batch, keys, np.array([0, batch.num_rows]))
 
     schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(output)])
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    gathered = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+    return gathered.sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
@@ -66,18 +71,15 @@ def minimum_norm(group: pa.RecordBatch, targets: Sequence[str]) -> dict[str, np.
     """Solve one system of ``members``, ``weight`` and target totals for all targets."""
     system = _System(group)
     totals = np.array([system.per_member(group[target].to_numpy()) for target in targets])
-    if len(system.members) <= MAX_DENSE_UNKNOWNS:
-        values, vectors = system.spectrum()
-        solutions = (totals @ vectors / values) @ vectors.T
-    else:
-        solutions = system.solve_sparse(totals)
+    solve = system.solve_dense if len(system.members) <= MAX_DENSE_UNKNOWNS else system.solve_sparse
+    solutions = solve(totals)
     return {"member": system.members, "equations": system.degree.astype(np.int64), **dict(zip(targets, solutions))}
 
 
 def variance_factors(group: pa.RecordBatch) -> dict[str, np.ndarray]:
     """The diagonal of the pseudo-inverse of one system's normal matrix, and the matrix's rank."""
     system = _System(group)
-    values, vectors = system.spectrum()
+    values, vectors = _spectrum(system.normal_matrix())
     return {
         "member": system.members,
         "variance_factor": (vectors**2 / values).sum(axis=1),
@@ -101,16 +103,22 @@ class _System:
     def multiply(self, vector: np.ndarray) -> np.ndarray:
         return self.per_member(self.weight * np.bincount(self.row, vector[self.column]))
 
-    def spectrum(self) -> tuple[np.ndarray, np.ndarray]:
-        """The non-zero eigenvalues of A'A, and their eigenvectors as columns."""
-        count = len(self.members)
-        shared = np.zeros((count, count))
+    def normal_matrix(self) -> np.ndarray:
+        """A'A: how many equations each member has, and each two members share."""
+        shared = np.zeros((len(self.members),) * 2)
         for gap in range(1, self.sizes.max()):
             first = np.flatnonzero(self.row[:-gap] == self.row[gap:])
             np.add.at(shared, (self.column[first], self.column[first + gap]), self.weight[self.row[first]])
-        values, vectors = np.linalg.eigh(shared + shared.T + np.diag(self.degree))
-        nonzero = values > _EIGENVALUE_CUTOFF * values[-1]
-        return values[nonzero], vectors[:, nonzero]
+        return shared + shared.T + np.diag(self.degree)
+
+    def solve_dense(self, totals: np.ndarray) -> np.ndarray:
+        """By elimination if the solution is clearly unique, else by the ten times dearer pseudo-inverse."""
+        matrix = self.normal_matrix()
+        with suppress(np.linalg.LinAlgError):
+            if np.linalg.cholesky(matrix).diagonal().min() ** 2 > _PIVOT_CUTOFF * self.degree.max():
+                return np.linalg.solve(matrix, totals.T).T
+        values, vectors = _spectrum(matrix)
+        return (totals @ vectors / values) @ vectors.T
 
     def solve_sparse(self, totals: np.ndarray) -> list[np.ndarray]:
         """The in-task form of the method described in ``conjugate_gradient.minimum_norm``."""
@@ -135,6 +143,13 @@ class _System:
         raise ArithmeticError(f"A system of {len(total)} unknowns did not converge")
 
 
+def _spectrum(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The non-zero eigenvalues of a normal matrix, and their eigenvectors as columns."""
+    values, vectors = np.linalg.eigh(matrix)
+    nonzero = values > _EIGENVALUE_CUTOFF * values[-1]
+    return values[nonzero], vectors[:, nonzero]
+
+
 def components(group: pa.RecordBatch) -> dict[str, np.ndarray]:
     """Connected components of one graph of edges ``a``, ``b`` and ``odd``.
 

@@ -18,5 +18,8 @@ def replay(rows: DataFrame, spread_by: str, batches: int = 3) -> DataFrame:
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(spread_by), F.lit(batches)))
     dealt.write.mode("append").partitionBy("delivery").parquet(folder)
     file_count = len(spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True).inputFiles())
+    if not file_count:
+        # One empty file makes one empty batch, so that the stream still creates its tables.
+        rows.write.mode("append").parquet(folder)
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(-(-file_count // batches), 1))
     return reader.parquet(folder, recursiveFileLookup=True)
