@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +13,7 @@ from sidewise.functions.json_values import entries, json_kind
 from sidewise.functions.times import parse_instant
 from sidewise.ingest.batches import current_records
 from sidewise.ingest.flatten import flat_matches
-from sidewise.ingest.pages import open_pages, page_elements
-from sidewise.operators.concurrency import run_concurrently
+from sidewise.ingest.pages import page_elements
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import having_id
@@ -47,21 +49,18 @@ def match_rules() -> dict[str, Column]:
 def sort_match_records(feed: DataFrame, store: Store) -> None:
     """Write each fetched record once: whole to the quarantine with the ``rules`` it breaks, or else as sound."""
     broken_rules = F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in match_rules().items())))
-    judged = materialize(latest(feed, ["seq"], ["fetched_at"]).withColumn("rules", broken_rules))
-    is_sound = F.size("rules") == 0
-    run_concurrently(
-        store.spark,
-        lambda: store.set_aside(BROKEN_MATCHES, judged.where(~is_sound), ["seq"]),
-        lambda: store.table(SOUND_MATCHES).merge(judged.where(is_sound).drop("rules"), ["seq"]),
-    )
+    broken = feed.where(reduce(or_, match_rules().values()))
+    store.set_aside(BROKEN_MATCHES, latest(broken, ["seq"], ["fetched_at"]).withColumn("rules", broken_rules), ["seq"])
+    sound = feed.join(store.quarantine(BROKEN_MATCHES).read(), "seq", "left_anti")
+    store.table(SOUND_MATCHES).append_new(latest(sound, ["seq"], ["fetched_at"]), ["seq"])
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Per resource and top-level key of its records: how often it is there or null, and its kinds of value."""
-    pages = open_pages(latest(responses, ["response_id"], ["fetched_at"]))
+    elements = page_elements(latest(responses, ["response_id"], ["fetched_at"]))
     # A null key stands for the record itself, so that records are counted in the same pass.
     keys = F.concat(F.map_entries(entries(F.col("record"))), F.array(F.lit(None)))
-    cells = page_elements(pages).select("resource", "fetched_at", F.inline(keys))
+    cells = elements.select("resource", "fetched_at", F.inline(keys))
     counts = materialize(
         cells.groupBy("resource", F.col("key").alias("field"), json_kind(F.col("value")).alias("kind")).agg(
             F.count("*").alias("cells"), F.min("fetched_at").alias("first_seen")

@@ -11,14 +11,13 @@ def entries(value: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """'array', 'boolean', 'fraction', 'integer' (any whole number), 'object' or 'string'; null for null."""
-    text = F.to_json(value)
-    first = F.substring(text, 1, 1)
+    scalar_type = F.schema_of_variant(value)
     return (
-        F.when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", None)
-        .when(text.try_cast("double") % 1 == 0, "integer")
-        .when(text.isNotNull(), "fraction")
+        F.when(value.isNull() | F.is_variant_null(value), None)
+        .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "array")
+        .when(entries(value).isNotNull(), "object")
+        .when(scalar_type == "STRING", "string")
+        .when(scalar_type == "BOOLEAN", "boolean")
+        .when(value.try_cast("double") % 1 == 0, "integer")
+        .otherwise("fraction")
     )

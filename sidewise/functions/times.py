@@ -22,14 +22,9 @@ def parse_instant(text: Column) -> Column:
     )
 
 
-def _utc_clock(instant: Column) -> Column:
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
 def utc_date(instant: Column) -> Column:
     """The UTC calendar day of an instant."""
-    return _utc_clock(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
 def utc_hour(instant: Column) -> Column:
@@ -55,17 +50,25 @@ def date_text(instant: Column) -> Column:
 
 def iso_text(instant: Column) -> Column:
     """Text like '2024-01-05T15:04:00', without fraction or offset."""
-    return F.translate(F.substring(_utc_clock(instant).cast("string"), 1, 19), " ", "T")
+    return F.concat(utc_date(instant).cast("string"), F.lit("T"), F.concat_ws(":", *map(_two_digits, _utc_clock(instant))))
 
 
 def readable_text(instant: Column) -> Column:
     """Text like '5 Jan 2024, 3:04 pm'."""
-    clock = _utc_clock(instant)
-    hour = F.hour(clock)
+    hour, minute, _ = _utc_clock(instant)
     return F.concat(
-        F.date_format(clock.cast("date"), "d MMM yyyy, "),
+        F.date_format(utc_date(instant), "d MMM yyyy, "),
         ((hour + 11) % 12 + 1).cast("string"),
         F.lit(":"),
-        F.lpad(F.minute(clock).cast("string"), 2, "0"),
+        _two_digits(minute),
         F.when(hour < 12, " am").otherwise(" pm"),
     )
+
+
+def _utc_clock(instant: Column) -> tuple[Column, Column, Column]:
+    seconds = F.pmod(F.unix_seconds(instant), F.lit(86_400))
+    return F.floor(seconds / 3_600), F.floor(seconds / 60) % 60, seconds % 60
+
+
+def _two_digits(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 2, "0")

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from sidewise import schemas
 from sidewise.ingest.flatten import FLATTENERS
-from sidewise.ingest.pages import decode_elements, open_pages, page_elements
+from sidewise.ingest.pages import decode_elements
 from sidewise.operators.concurrency import run_concurrently
-from sidewise.operators.scratch import materialize
-from sidewise.operators.versions import latest, newer_than
+from sidewise.operators.versions import latest
 from sidewise.sources.store import Change, Store
 
 FEED_ORIGIN = ("_seq",)
@@ -39,9 +38,11 @@ class Batch:
         return cls.of_records(resource, feed.withColumnRenamed("seq", "_seq"), FEED_ORIGIN)
 
     @classmethod
-    def of_pages(cls, resource: str, responses: DataFrame) -> Batch:
-        """The records on the resource's good pages, decoded once."""
-        return cls.of_records(resource, materialize(page_records(resource, responses)), PAGE_ORIGIN)
+    def of_elements(cls, resource: str, elements: DataFrame) -> Batch:
+        """The resource's records among the elements of pages."""
+        origin = [F.col(name.removeprefix("_")).alias(name) for name in PAGE_ORIGIN]
+        records = decode_elements(elements.where(F.col("resource") == resource), schemas.RECORDS[resource], origin)
+        return cls.of_records(resource, records, PAGE_ORIGIN)
 
     @classmethod
     def of_records(cls, resource: str, records: DataFrame, origin: Sequence[str]) -> Batch:
@@ -66,21 +67,9 @@ class Batch:
         return change
 
     def load(self, store: Store) -> Change:
-        """Merge the winners into the store, whatever it holds."""
+        """Merge the winners into the store."""
         return self.prepare(store).commit()
 
-    def load_newer(self, store: Store) -> Change:
-        """Merge only winners fetched later than the stored row, so that batches may come in any order."""
-        stored = store.table(self.resource).read(provenance=True)
-        return self.prepare(store, newer_than(self.flat(), stored, ["id"], self.origin)).commit()
-
     def set_aside(self, store: Store) -> None:
         """Quarantine the records without id."""
         store.set_aside(f"{self.resource}_without_id", self.without_id.distinct(), self.origin)
-
-
-def page_records(resource: str, responses: DataFrame) -> DataFrame:
-    """All nested records on the resource's good pages, with the page and position they came from."""
-    elements = page_elements(open_pages(responses.where(F.col("resource") == resource)))
-    origin = [F.col(name.removeprefix("_")).alias(name) for name in PAGE_ORIGIN]
-    return decode_elements(elements, schemas.RECORDS[resource], origin)

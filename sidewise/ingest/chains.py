@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sidewise.defaults import MAX_PAGES
 from sidewise.ingest.pages import open_pages, page_fault
 from sidewise.operators.scratch import materialize
-from sidewise.operators.skew import by_group_size
+from sidewise.operators.skew import by_group_size, max_group_rows
 from sidewise.operators.versions import latest
 
 _PAGE = ["request_id", "url"]
@@ -37,7 +37,7 @@ def walk_chains(requests: DataFrame, responses: DataFrame, max_pages: int = MAX_
         ["request_id"],
         partial(_follow_in_row, max_pages=max_pages),
         partial(_follow_by_doubling, max_pages=max_pages),
-        at_most=_MAX_LINKS_IN_MAP,
+        limit=min(_MAX_LINKS_IN_MAP, max_group_rows(requests.sparkSession)),
     )
     outcome = (
         F.when(F.col("records").isNull(), "failed")

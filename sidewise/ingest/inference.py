@@ -2,20 +2,19 @@
 
 Records are broken into named cells, each column gets the type that most of its cells have, and the
 cells are pivoted back into rows. A value that does not fit its column's type is kept as text in a
-sibling column ``<name>_text``, so nothing is lost and no stored column ever changes type.
+sibling column ``<name>__text``, so nothing is lost and no stored column ever changes type.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.functions.json_values import entries, json_kind
 from sidewise.functions.times import parse_instant
-from sidewise.ingest.pages import open_pages, page_elements
+from sidewise.ingest.pages import page_elements
 from sidewise.operators.scratch import materialize
 from sidewise.operators.versions import latest
 from sidewise.sources.store import Store
@@ -38,18 +37,14 @@ _ALLIANCES = "array<struct<color string, score variant, teams array<struct<team
 
 def load_inferred(store: Store, resource: str, responses: DataFrame) -> None:
     """Merge the last version of each record on the resource's good pages, adding columns as needed."""
-    elements = page_elements(open_pages(responses.where(F.col("resource") == resource)))
-    identified = elements.withColumn("id", F.try_variant_get("record", "$.id", "bigint")).dropna(subset="id")
+    elements = page_elements(responses.where(F.col("resource") == resource))
+    identified = elements.withColumnRenamed("record_id", "id").dropna(subset="id")
     cells = materialize(_typed(_cells(latest(identified, ["id"], ["response_id", "position"]))))
 
     stored = store.read(resource)
     stored_types = dict(stored.dtypes) if stored is not None else {}
     census = _census(cells)
-    columns = [
-        column
-        for name, cell_types in census.items()
-        for column in _columns(name, stored_types.get(name) or _prevailing_type(cell_types), cell_types)
-    ]
+    columns = [column for name in census for column in _columns(name, stored_types.get(name), census[name])]
     store.table(resource).merge(_pivoted(cells).select("id", *columns))
 
 
@@ -116,10 +111,11 @@ def _pivoted(cells: DataFrame) -> DataFrame:
     return last.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("name", "cell"))).alias("cells"))
 
 
-def _columns(name: str, column_type: str, cell_types: Mapping[str, int]) -> list[Column]:
-    cell = F.col("cells")[name]
+def _columns(name: str, stored_type: str | None, cell_types: Counter) -> list[Column]:
+    """A field's column, and its sibling for misfits if there are any. No field's name has two underscores in a row."""
+    cell, column_type = F.col("cells")[name], stored_type or _prevailing_type(cell_types)
     fits = cell["type"].isin(*_HOLDS[column_type])
     columns = [F.when(fits, cell["text"]).try_cast(column_type).alias(name)]
     if not _HOLDS[column_type] >= set(cell_types):
-        columns.append(F.when(~fits, cell["text"]).alias(f"{name}_text"))
+        columns.append(F.when(~fits, cell["text"]).alias(f"{name}__text"))
     return columns

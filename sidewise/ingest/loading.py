@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewise import schemas
 from sidewise.defaults import MAX_PAGES, PAGE_SIZE
-from sidewise.ingest.batches import Batch
+from sidewise.ingest.batches import PAGE_ORIGIN, Batch
 from sidewise.ingest.chains import accepted_responses, unfinished_requests, walk_chains
-from sidewise.operators.concurrency import map_concurrently, run_concurrently
+from sidewise.ingest.pages import quarantine_bad_responses, unpack_responses
+from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import having_id
+from sidewise.operators.versions import newer_than
 from sidewise.sources.landing import land_responses, read_landed
 from sidewise.sources.service import FetchPolicy, Transport, fetch_responses
 from sidewise.sources.store import Store
@@ -47,12 +51,31 @@ def load_pages(store: Store, requests: DataFrame, responses: DataFrame, max_page
     accepted = accepted_responses(steps, responses.drop("resource")).join(
         requests.select("request_id", "resource"), "request_id"
     )
+    run_concurrently(
+        store.spark,
+        lambda: merge_responses(store, accepted),
+        lambda: store.quarantine("requests").prepare_merge(unfinished_requests(steps), ["request_id"], requests).commit(),
+    )
+
 
-    def load(resource: str) -> None:
-        Batch.of_pages(resource, accepted).load_newer(store)
+def merge_responses(store: Store, responses: DataFrame) -> None:
+    """Merge the records on good pages into the four tables; quarantine bad responses and records without id.
 
-    def report() -> None:
-        unfinished = store.quarantine("requests")
-        unfinished.prepare_merge(unfinished_requests(steps), ["request_id"], stale=requests).commit()
+    A stored row remembers the page it came from and gives way only to a later one, so responses may
+    be merged in any order and more than once. Each body is parsed once.
+    """
+    unpacked = materialize(unpack_responses(responses).drop("meta"))
+    elements, has_id = unpacked.where(F.col("position").isNotNull()), F.col("record_id").isNotNull()
+    origin = ["response_id", "position"]
+    without_id = elements.where(~has_id).select(*origin, "resource", F.to_json("record").alias("record"))
+
+    def merge(resource: str) -> None:
+        table, winners = store.table(resource), Batch.of_elements(resource, elements.where(has_id)).flat()
+        table.merge(newer_than(winners, table.read(provenance=True), ["id"], PAGE_ORIGIN))
 
-    run_concurrently(store.spark, lambda: map_concurrently(store.spark, load, schemas.TABLES), report)
+    run_concurrently(
+        store.spark,
+        *(partial(merge, resource) for resource in schemas.TABLES),
+        lambda: quarantine_bad_responses(unpacked, store),
+        lambda: store.set_aside("page_records", without_id.distinct(), origin),
+    )

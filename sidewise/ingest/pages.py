@@ -14,8 +14,10 @@ from pyspark.sql.types import StructType
 from sidewise import schemas
 from sidewise.defaults import DIVISIONS
 from sidewise.ingest.flatten import FLATTENERS
+from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import Ids, having_id
 from sidewise.operators.versions import latest
+from sidewise.sources.store import Store
 
 META = schemas.struct(current_page=schemas.LONG, total=schemas.LONG, next_page_url=schemas.TEXT)
 
@@ -52,17 +54,31 @@ def page_fault() -> Column:
     )
 
 
-def bad_responses(responses: DataFrame) -> DataFrame:
-    """Each response that is not a good page once, whole, with its ``fault``."""
-    judged = open_pages(responses).select(*responses.columns, F.explode(F.array(page_fault())).alias("fault"))
-    return judged.where(F.col("fault").isNotNull()).distinct()
+def unpack_responses(responses: DataFrame) -> DataFrame:
+    """One row per element of each good page, and one with a null ``position`` for any other response.
 
+    To the responses' columns come ``meta``, ``fault``, ``position``, the undecoded ``record`` and its
+    ``record_id``. Only bad responses keep their body.
+    """
+    judged = open_pages(responses).withColumns(
+        {"fault": page_fault(), "body": F.when(F.col("data").isNull(), F.col("body"))}
+    )
+    return (
+        judged.select("*", F.posexplode_outer("data").alias("position", "record"))
+        .withColumns({"position": F.col("position").cast("long"), "record_id": F.try_variant_get("record", "$.id", "long")})
+        .drop("data")
+    )
+
+
+def page_elements(responses: DataFrame) -> DataFrame:
+    """Like ``unpack_responses``, but only the elements."""
+    return unpack_responses(responses).where(F.col("position").isNotNull()).drop("body", "fault")
 
-def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of the opened pages: their columns, ``position`` and the undecoded ``record``."""
-    # An inner explode would be given a filter of its own, which parses every body twice more.
-    exploded = pages.select("*", F.posexplode_outer("data").alias("position", "record")).drop("data", "body")
-    return exploded.where(F.col("position").isNotNull()).withColumn("position", F.col("position").cast("long"))
+
+def quarantine_bad_responses(unpacked: DataFrame, store: Store) -> None:
+    """Set aside each response that is not a good page, whole and with its ``fault``."""
+    bad = unpacked.where(F.col("fault").isNotNull()).select(*schemas.RESPONSES.names, "fault")
+    store.set_aside("responses", bad.distinct(), ["response_id"])
 
 
 def decode_elements(elements: DataFrame, schema: StructType, carry: Sequence[Column | str]) -> DataFrame:
@@ -71,16 +87,15 @@ def decode_elements(elements: DataFrame, schema: StructType, carry: Sequence[Col
     return decoded.select(*carry, "record.*")
 
 
-def record_index(responses: DataFrame) -> DataFrame:
-    """Which record id stands at which position of which good page. Repeated responses count once."""
-    return (
-        page_elements(open_pages(responses))
-        .select(
-            "response_id", "position", "request_id", "resource", "meta.current_page", "meta.total",
-            F.try_variant_get("record", "$.id", "bigint").alias("record_id"),
-        )
-        .distinct()
-    )
+def record_index(responses: DataFrame, store: Store) -> DataFrame:
+    """Which record id stands at which position of which good page. Repeated responses count once.
+
+    Bad responses go to the store's quarantine.
+    """
+    unpacked = materialize(unpack_responses(responses).drop("record"))
+    quarantine_bad_responses(unpacked, store)
+    columns = ("response_id", "position", "request_id", "resource", "meta.current_page", "meta.total", "record_id")
+    return unpacked.where(F.col("position").isNotNull()).select(*columns).distinct()
 
 
 def read_division_pages(
@@ -96,6 +111,6 @@ def read_division_pages(
     """
     wanted = requests.where((F.col("resource") == resource) & F.col("division_id").isin(*divisions))
     answers = having_id(responses, "request_id", having_id(wanted, "event_id", events).select("request_id"))
-    elements = page_elements(open_pages(latest(answers, ["request_id", "url"], ["response_id"])))
+    elements = page_elements(latest(answers, ["request_id", "url"], ["response_id"]))
     origin = ["response_id", "position"]
     return FLATTENERS[resource](decode_elements(elements, schemas.RECORDS[resource], origin), origin)

@@ -16,7 +16,7 @@ from sidewise.ingest.chains import walk_chains
 from sidewise.ingest.flatten import FLATTENERS, alliance_seats, flat_events, flat_teams
 from sidewise.ingest.inference import load_inferred
 from sidewise.ingest.loading import load_pages
-from sidewise.ingest.pages import bad_responses, read_division_pages, record_index
+from sidewise.ingest.pages import read_division_pages, record_index
 from sidewise.operators.concurrency import map_concurrently
 from sidewise.operators.fields import append_labelled, conform
 from sidewise.operators.selection import having_id
@@ -91,9 +91,7 @@ def scan_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark)
     landing = f"{store.root}/landing"
     land_responses(Dataset(spark, data_dir).responses(), landing)
-    landed = read_landed(spark, landing)
-    store.set_aside("responses", bad_responses(landed), ["response_id"])
-    return record_index(landed)
+    return record_index(read_landed(spark, landing), store)
 
 
 def scan_paginated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL = np.dtype([("to_block", "i4"), ("to_index", "i4"), ("from_index", "i4"), ("weight", "f8")])
 
+STATE = "block int, chunks int, diagonal binary, vectors binary, products array<double>, residuals array<double>"
+_STATE = pa.schema(
+    {"block": pa.int32(), "chunks": pa.int32(), "diagonal": pa.binary(), "vectors": pa.binary(),
+     "products": pa.list_(pa.float64()), "residuals": pa.list_(pa.float64())}
+)
+
 
 def pack_cells(chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
     """A chunk's cells as one value, ordered by the unknown that they lead to."""
@@ -76,7 +82,7 @@ class Step:
         block["vectors"] = np.array([x, r, p, s, w]).tobytes()
         block["products"] = np.sum([r * u, u * w, u * s, p * s], axis=2).ravel()
         block["residuals"] = np.abs(r / diagonal).max(axis=1)
-        return pa.Table.from_pylist([block]).set_column(0, "block", state["block"])
+        return pa.Table.from_pylist([block], _STATE)
 
     def _move(self, block: dict) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
         """Update the solution x, the residual r, the direction p and its product s by the matrix.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sidewise.operators import blocks
 from sidewise.operators.concurrency import run_concurrently
-from sidewise.operators.kernels import map_groups
+from sidewise.operators.kernels import Kernel, map_gathered
 from sidewise.operators.scratch import Snapshot, materialize
 from sidewise.operators.skew import Method, max_group_rows
 
@@ -35,7 +36,7 @@ _PROBES = ("_probe_0", "_probe_1")
 _PROBE_SIZE = 1e7
 _PROBE_MISS = 1e2
 
-_STATE = "block int, diagonal binary, vectors binary, products array<double>, residuals array<double>"
+_CHUNK = ["place", "block", "chunk"]
 
 
 class ConvergenceError(ArithmeticError):
@@ -99,16 +100,16 @@ def solve(
     The iteration ends when no member's mean residual exceeds ``tolerance``. Keys must not be null.
     Without preconditioning, the solution is the one of minimum norm.
     """
-    system = _BlockedSystem(lineups, keys, targets, ridge)
-    state, alpha, beta = system.start, np.zeros(len(targets)), np.zeros(len(targets))
-    # The first pass moves nothing; it only multiplies the right-hand side by the matrix.
-    for _ in range(max_iterations + 1):
-        previous, state = state, system.advance(state, blocks.Step(alpha, beta, precondition))
-        previous.discard()
-        unsettled = ~(np.array(state.totals["residuals"]) <= tolerance)
-        if not unsettled.any():
-            return system.solution(state)
-        alpha, beta = _step_sizes(np.reshape(state.totals["products"], (4, -1)), unsettled)
+    with closing(_BlockedSystem(lineups, keys, targets, ridge)) as system:
+        state, alpha, beta = system.start, np.zeros(len(targets)), np.zeros(len(targets))
+        # The first pass moves nothing; it only multiplies the right-hand side by the matrix.
+        for _ in range(max_iterations + 1):
+            previous, state = state, system.advance(state, blocks.Step(alpha, beta, precondition))
+            previous.discard()
+            unsettled = ~(np.array(state.totals["residuals"]) <= tolerance)
+            if not unsettled.any():
+                return system.solution(state)
+            alpha, beta = _step_sizes(np.reshape(state.totals["products"], (4, -1)), unsettled)
     raise ConvergenceError(f"Residuals are still above {tolerance} after {max_iterations} iterations")
 
 
@@ -123,73 +124,90 @@ def _step_sizes(products: np.ndarray, unsettled: np.ndarray) -> tuple[np.ndarray
 
 
 class _BlockedSystem:
-    """The written tables of one solve: numbered unknowns, matrix chunks and the starting state."""
+    """The tables of one solve: numbered unknowns, matrix chunks and the starting state.
+
+    Block b lies in partition b. The chunks are written down and then cached in place, so an iteration
+    moves only vectors and messages, and a lost executor costs no more than reading its chunks again.
+    """
 
     def __init__(self, lineups: DataFrame, keys: Sequence[str], targets: Sequence[str], ridge: float):
         self.keys, self.targets = list(keys), list(targets)
-        spark, unknown = lineups.sparkSession, [*keys, "member"]
-        limit = max_group_rows(spark)
-
         seats = lineups.withColumn("member", F.explode("members"))
+        self.numbered, self.partitions = self._number_unknowns(seats)
+        self.start, chunks = run_concurrently(
+            lineups.sparkSession, lambda: Snapshot(self._vectors(ridge)), lambda: materialize(self._chunks(seats))
+        )
+        self.chunks = chunks.repartitionById(self.partitions, "place").persist()
+
+    def advance(self, state: Snapshot, step: blocks.Step) -> Snapshot:
+        """Write the state after one more step, with its dot products and largest residuals as totals."""
+        vectors = state.rows.select("block", "chunks", "diagonal", "vectors")
+        copies = self._placed(vectors.selectExpr("*", "explode(sequence(0, chunks - 1)) AS chunk"))
+        messages = self.chunks.join(copies.hint("shuffle_hash"), _CHUNK).mapInArrow(step.send, "block int, message binary")
+        own, received = (rows.repartitionById(self.partitions, "block").groupBy("block") for rows in (vectors, messages))
+        return Snapshot(
+            own.cogroup(received).applyInArrow(lambda block, mail: step.receive(block, mail), blocks.STATE),
+            _elementwise("sum", "products", 4 * len(self.targets)),
+            _elementwise("max", "residuals", len(self.targets)),
+        )
+
+    def solution(self, state: Snapshot) -> DataFrame:
+        output = ", ".join(["index int", *(f"{name} double" for name in self.targets)])
+        values = self._per_block(state.rows, partial(blocks.unpack_solution, targets=self.targets), output)
+        solved = self.numbered.join(values, ["block", "index"])
+        return materialize(solved.select(*self.keys, "member", F.col("equations").cast("long"), *self.targets))
+
+    def close(self) -> None:
+        self.chunks.unpersist()
+
+    def _number_unknowns(self, seats: DataFrame) -> tuple[DataFrame, int]:
+        """Each unknown's ``block`` and ``index`` in it, and the number of partitions that the work is worth."""
+        spark, unknown = seats.sparkSession, [*self.keys, "member"]
         unknowns = Snapshot(
             seats.groupBy(*unknown).agg(
                 F.sum("weight").alias("equations"),
                 F.sum(F.size("members") - 1).alias("cells"),
-                F.array(*map(F.sum, targets)).alias("totals"),
+                F.array(*map(F.sum, self.targets)).alias("totals"),
             ),
-            F.sum(F.col("cells") + len(targets)).alias("work"),
+            F.sum(F.col("cells") + len(self.targets)).alias("work"),
         )
-        work = unknowns.totals["work"] or 1
-        spread = min(spark.sparkContext.defaultParallelism, math.ceil(work / _MIN_BLOCK_CELLS))
-        block_count = max(math.ceil(work / limit), spread)
-        self.partitions = max(min(block_count, math.ceil(work / _MIN_BLOCK_CELLS)), 2)
+        work, limit = unknowns.totals["work"] or 0, max_group_rows(spark)
+        worthwhile = max(math.ceil(work / _MIN_BLOCK_CELLS), 2)
+        block_count = max(math.ceil(work / limit), min(worthwhile, spark.sparkContext.defaultParallelism))
 
         # A block with a member that has very many partners gets as many chunks as its cells need.
         block = Window.partitionBy("block")
-        self.numbered = materialize(
-            unknowns.rows.withColumn("block", F.pmod(F.xxhash64(*unknown), F.lit(max(block_count, 2))).cast("int"))
+        numbered = (
+            unknowns.rows.withColumn("block", F.pmod(F.hash(*unknown), F.lit(block_count)))
             .withColumn("index", F.row_number().over(block.orderBy(*unknown)) - 1)
-            .withColumn("chunks", F.floor(F.sum("cells").over(block) / limit) + 1)
-        )
-        vectors = self.numbered.select("block", "index", "totals", (F.col("equations") + ridge).alias("diagonal"))
-        self.start, self.chunks = run_concurrently(
-            spark,
-            lambda: Snapshot(self._pack(vectors, ["block"], blocks.pack_vectors, "diagonal binary, vectors binary")),
-            lambda: materialize(self._pack(self._cells(seats), ["block", "chunk"], blocks.pack_cells, "cells binary")),
+            .withColumn("chunks", (F.sum("cells").over(block) / (2 * limit) + 1).cast("int"))
         )
+        return materialize(numbered), min(block_count, worthwhile)
 
-    def advance(self, state: Snapshot, step: blocks.Step) -> Snapshot:
-        """Write the state after one more step, with its dot products and largest residuals as totals."""
-        vectors = state.rows.select("block", "diagonal", "vectors")
-        messages = self.chunks.join(vectors, "block").mapInArrow(step.send, "block int, message binary")
-        own, received = (rows.repartition(self.partitions, "block").groupBy("block") for rows in (vectors, messages))
-        count = len(self.targets)
-        return Snapshot(
-            own.cogroup(received).applyInArrow(lambda block, mail: step.receive(block, mail), _STATE),
-            _elementwise("sum", "products", 4 * count),
-            _elementwise("max", "residuals", count),
-        )
+    def _vectors(self, ridge: float) -> DataFrame:
+        diagonal = (F.col("equations") + ridge).alias("diagonal")
+        unknowns = self.numbered.select("block", "chunks", "index", "totals", diagonal)
+        return self._per_block(unknowns, blocks.pack_vectors, "diagonal binary, vectors binary")
 
-    def solution(self, state: Snapshot) -> DataFrame:
-        output = ", ".join(["index int", *(f"{name} double" for name in self.targets)])
-        values = self._pack(state.rows, ["block"], partial(blocks.unpack_solution, targets=self.targets), output)
-        solved = self.numbered.join(values, ["block", "index"])
-        return materialize(solved.select(*self.keys, "member", F.col("equations").cast("long"), *self.targets))
-
-    def _cells(self, seats: DataFrame) -> DataFrame:
-        """The off-diagonal cells, one per lineup and two of its members, between numbered unknowns."""
+    def _chunks(self, seats: DataFrame) -> DataFrame:
+        """The off-diagonal cells, one for each lineup that two members share, packed by the block they lead from."""
         sources = self.numbered.selectExpr(*self.keys, "member", "block", "index AS from_index", "chunks")
         sinks = self.numbered.selectExpr(*self.keys, "member AS other", "block AS to_block", "index AS to_index")
-        return (
+        cells = (
             seats.select(*self.keys, "member", "weight", F.explode("members").alias("other"))
             .where("other != member")
             .join(sources, [*self.keys, "member"])
             .join(sinks, [*self.keys, "other"])
-            .select("block", F.pmod(F.xxhash64("to_block", "to_index"), "chunks").alias("chunk"), *blocks.CELL.names)
+            .select("block", F.pmod(F.hash("to_block", "to_index"), "chunks").alias("chunk"), *blocks.CELL.names)
         )
+        return map_gathered(self._placed(cells), _CHUNK, blocks.pack_cells, "cells binary")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """A block's first chunk goes to the block's own partition, and further ones to those that follow."""
+        return rows.selectExpr("*", "block + chunk AS place").repartitionById(self.partitions, "place")
 
-    def _pack(self, rows: DataFrame, keys: Sequence[str], kernel, output: str) -> DataFrame:
-        return map_groups(rows, keys, kernel, output, self.partitions)
+    def _per_block(self, rows: DataFrame, kernel: Kernel, output: str) -> DataFrame:
+        return map_gathered(rows.repartitionById(self.partitions, "block"), ["block", "chunks"], kernel, output)
 
 
 def _elementwise(aggregate: str, array: str, length: int) -> Column:

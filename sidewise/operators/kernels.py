@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,13 @@ _FREEDOM_THRESHOLD = 1e-9
 Kernel = Callable[[pa.RecordBatch], dict[str, np.ndarray]]
 
 
-def map_groups(
-    rows: DataFrame, keys: Sequence[str], kernel: Kernel, output: str, partitions: int | None = None
-) -> DataFrame:
-    """Call ``kernel`` on each group, and return the keys beside the ``output`` columns it gives.
+def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, output: str) -> DataFrame:
+    """Call ``kernel`` on each group, and return the keys beside the ``output`` columns it gives."""
+    return map_gathered(rows.repartition(*keys), keys, kernel, output)
+
+
+def map_gathered(rows: DataFrame, keys: Sequence[str], kernel: Kernel, output: str) -> DataFrame:
+    """Like ``map_groups``, for rows whose groups each lie in one partition already.
 
     Sorted groups share Arrow batches, where ``applyInArrow`` would open a stream for each; with
     groups of a hundred rows that overhead outweighs the work.
@@ -50,12 +54,12 @@ def map_groups(
             yield _apply(kernel, batch, keys, np.array([0, batch.num_rows]))
 
     schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(output)])
-    gathered = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
-    return gathered.sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return rows.sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    codes = [batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
+    fields = pa.table(batch.select(keys)).flatten().columns
+    codes = [field.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy() for field in fields]
     return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
 
 
@@ -69,78 +73,90 @@ def _apply(kernel: Kernel, batch: pa.RecordBatch, keys: Sequence[str], borders:
 
 def minimum_norm(group: pa.RecordBatch, targets: Sequence[str]) -> dict[str, np.ndarray]:
     """Solve one system of ``members``, ``weight`` and target totals for all targets."""
-    system = _System(group)
-    totals = np.array([system.per_member(group[target].to_numpy()) for target in targets])
-    solve = system.solve_dense if len(system.members) <= MAX_DENSE_UNKNOWNS else system.solve_sparse
-    solutions = solve(totals)
-    return {"member": system.members, "equations": system.degree.astype(np.int64), **dict(zip(targets, solutions))}
+    members, matrix, totals = _normal_equations(group, targets)
+    solve = _solve_dense if len(members) <= MAX_DENSE_UNKNOWNS else _solve_sparse
+    solutions = dict(zip(targets, solve(matrix, totals)))
+    return {"member": members, "equations": matrix.diagonal.astype(np.int64), **solutions}
 
 
 def variance_factors(group: pa.RecordBatch) -> dict[str, np.ndarray]:
     """The diagonal of the pseudo-inverse of one system's normal matrix, and the matrix's rank."""
-    system = _System(group)
-    values, vectors = _spectrum(system.normal_matrix())
-    return {
-        "member": system.members,
-        "variance_factor": (vectors**2 / values).sum(axis=1),
-        "matrix_rank": np.full(len(system.members), len(values)),
-    }
-
-
-class _System:
-    """The non-zero cells of a 0/1 matrix A, with a row per equation and a column per member."""
-
-    def __init__(self, group: pa.RecordBatch):
-        self.sizes = np.diff(group["members"].offsets.to_numpy())
-        self.members, self.column = np.unique(group["members"].flatten().to_numpy(), return_inverse=True)
-        self.row = np.repeat(np.arange(group.num_rows), self.sizes)
-        self.weight = group["weight"].to_numpy()
-        self.degree = self.per_member(self.weight)
-
-    def per_member(self, per_equation: np.ndarray) -> np.ndarray:
-        return np.bincount(self.column, per_equation[self.row])
-
-    def multiply(self, vector: np.ndarray) -> np.ndarray:
-        return self.per_member(self.weight * np.bincount(self.row, vector[self.column]))
-
-    def normal_matrix(self) -> np.ndarray:
-        """A'A: how many equations each member has, and each two members share."""
-        shared = np.zeros((len(self.members),) * 2)
-        for gap in range(1, self.sizes.max()):
-            first = np.flatnonzero(self.row[:-gap] == self.row[gap:])
-            np.add.at(shared, (self.column[first], self.column[first + gap]), self.weight[self.row[first]])
-        return shared + shared.T + np.diag(self.degree)
-
-    def solve_dense(self, totals: np.ndarray) -> np.ndarray:
-        """By elimination if the solution is clearly unique, else by the ten times dearer pseudo-inverse."""
-        matrix = self.normal_matrix()
-        with suppress(np.linalg.LinAlgError):
-            if np.linalg.cholesky(matrix).diagonal().min() ** 2 > _PIVOT_CUTOFF * self.degree.max():
-                return np.linalg.solve(matrix, totals.T).T
-        values, vectors = _spectrum(matrix)
-        return (totals @ vectors / values) @ vectors.T
-
-    def solve_sparse(self, totals: np.ndarray) -> list[np.ndarray]:
-        """The in-task form of the method described in ``conjugate_gradient.minimum_norm``."""
-        probe = np.random.default_rng(0).standard_normal(len(self.members))
-        echo, *fits = (self._iterate(total, 1 / self.degree) for total in (self.multiply(probe), *totals))
-        free = np.abs(echo - probe) > _FREEDOM_THRESHOLD
-        return [np.where(free, self._iterate(self.multiply(fit * free), 1.0 * free), fit) for fit in fits]
-
-    def _iterate(self, total: np.ndarray, scaling: np.ndarray) -> np.ndarray:
-        """Conjugate gradients from zero, over the members whose ``scaling`` is not zero."""
-        solution, direction, residual, previous = np.zeros_like(total), np.zeros_like(total), total, 1.0
-        per_equation = (scaling > 0) / self.degree
-        goal = _RELATIVE_RESIDUAL * np.abs(total * per_equation).max()
-        for _ in range(10 * len(total)):
-            if np.abs(residual * per_equation).max() <= goal:
-                return solution
-            progress = residual @ (scaling * residual)
-            direction = scaling * residual + progress / previous * direction
-            image = self.multiply(direction)
-            step = progress / (direction @ image)
-            solution, residual, previous = solution + step * direction, residual - step * image, progress
-        raise ArithmeticError(f"A system of {len(total)} unknowns did not converge")
+    members, matrix, _ = _normal_equations(group, [])
+    values, vectors = _spectrum(matrix.dense())
+    factors = (vectors**2 / values).sum(axis=1)
+    return {"member": members, "variance_factor": factors, "matrix_rank": np.full(len(members), len(values))}
+
+
+class _Matrix(NamedTuple):
+    """A'A: how many equations each member has, and how many (``weight``) a ``first`` and a ``second`` share."""
+
+    diagonal: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    weight: np.ndarray
+
+    def dense(self) -> np.ndarray:
+        size = len(self.diagonal)
+        shared = np.bincount(self.first * size + self.second, self.weight, size * size).reshape(size, size)
+        return shared + shared.T + np.diag(self.diagonal)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        upper = np.bincount(self.first, self.weight * vector[self.second], len(vector))
+        return self.diagonal * vector + upper + np.bincount(self.second, self.weight * vector[self.first], len(vector))
+
+    def among(self, chosen: np.ndarray) -> _Matrix:
+        inside, place = chosen[self.first] & chosen[self.second], np.cumsum(chosen) - 1
+        return _Matrix(self.diagonal[chosen], place[self.first[inside]], place[self.second[inside]], self.weight[inside])
+
+
+def _normal_equations(group: pa.RecordBatch, targets: Sequence[str]) -> tuple[np.ndarray, _Matrix, np.ndarray]:
+    lineups = group["members"]
+    members, column = np.unique(lineups.flatten().to_numpy(), return_inverse=True)
+    sizes = np.diff(lineups.offsets.to_numpy())
+    row, weight = np.repeat(np.arange(len(sizes)), sizes), group["weight"].to_numpy()
+    totals = np.array([np.bincount(column, group[target].to_numpy()[row]) for target in targets])
+
+    mates = [np.empty((2, 0), int)]
+    mates += [np.flatnonzero(row[:-gap] == row[gap:]) + [[0], [gap]] for gap in range(1, sizes.max())]
+    first, second = np.concatenate(mates, axis=1)
+    return members, _Matrix(np.bincount(column, weight[row]), column[first], column[second], weight[row[first]]), totals
+
+
+def _solve_dense(matrix: _Matrix, totals: np.ndarray) -> np.ndarray:
+    """By elimination if the solution is clearly unique, else by the ten times dearer pseudo-inverse."""
+    dense = matrix.dense()
+    with suppress(np.linalg.LinAlgError):
+        if np.linalg.cholesky(dense).diagonal().min() ** 2 > _PIVOT_CUTOFF * matrix.diagonal.max():
+            return np.linalg.solve(dense, totals.T).T
+    values, vectors = _spectrum(dense)
+    return (totals @ vectors / values) @ vectors.T
+
+
+def _solve_sparse(matrix: _Matrix, totals: np.ndarray) -> list[np.ndarray]:
+    """The in-task form of the method described in ``conjugate_gradient.minimum_norm``."""
+    probe = np.random.default_rng(0).standard_normal(len(matrix.diagonal))
+    echo, *solutions = (_iterate(matrix, total, 1 / matrix.diagonal) for total in (matrix.times(probe), *totals))
+    free = np.abs(echo - probe) > _FREEDOM_THRESHOLD
+    if free.any():
+        remaining = matrix.among(free)
+        for solution in solutions:
+            solution[free] = _iterate(remaining, remaining.times(solution[free]), 1.0)
+    return solutions
+
+
+def _iterate(matrix: _Matrix, total: np.ndarray, scaling: np.ndarray | float) -> np.ndarray:
+    """Conjugate gradients from zero."""
+    solution, direction, residual, previous = np.zeros_like(total), np.zeros_like(total), total, 1.0
+    goal = _RELATIVE_RESIDUAL * max(np.abs(total / matrix.diagonal).max(), 1.0)
+    for _ in range(100 + 10 * len(total)):
+        if np.abs(residual / matrix.diagonal).max() <= goal:
+            return solution
+        progress = residual @ (scaling * residual)
+        direction = scaling * residual + progress / previous * direction
+        image = matrix.times(direction)
+        step = progress / (direction @ image)
+        solution, residual, previous = solution + step * direction, residual - step * image, progress
+    raise ArithmeticError(f"A system of {len(total)} unknowns did not converge")
 
 
 def _spectrum(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from sidewise.operators import conjugate_gradient, kernels
 from sidewise.operators.scratch import materialize
-from sidewise.operators.skew import by_group_size
+from sidewise.operators.skew import by_group_size, max_group_rows
 
 DEFAULT_TOLERANCE = 1e-9
 
+# A lineup is a few numbers, so a task can take this many of them for each ordinary row.
+_LINEUPS_PER_ROW = 4
+
 
 def minimum_norm(
     equations: DataFrame,
@@ -56,10 +59,11 @@ def solve_lineups(
     """Like ``minimum_norm``, for equations already added up to ``members``, ``weight`` and totals."""
     system = ["_system"]
     limits = {"tolerance": tolerance, "max_iterations": max_iterations}
+    task_size = _LINEUPS_PER_ROW * max_group_rows(lineups.sparkSession)
 
     def solve_free(remaining: DataFrame) -> DataFrame:
         unscaled = partial(conjugate_gradient.solve, keys=system, targets=targets, precondition=False, **limits)
-        return by_group_size(remaining, system, partial(_in_tasks, keys=system, targets=targets), unscaled)
+        return by_group_size(remaining, system, partial(_in_tasks, keys=system, targets=targets), unscaled, task_size)
 
     def across_tasks(large: DataFrame) -> DataFrame:
         # Structs compare equal even where their fields are null, which plain join keys don't.
@@ -67,7 +71,7 @@ def solve_lineups(
         solved = conjugate_gradient.minimum_norm(packed, system, targets, solve_free=solve_free, **limits)
         return solved.select(*(f"_system.{key}" for key in keys), "member", "equations", *targets)
 
-    return by_group_size(lineups, keys, partial(_in_tasks, keys=keys, targets=targets), across_tasks)
+    return by_group_size(lineups, keys, partial(_in_tasks, keys=keys, targets=targets), across_tasks, task_size)
 
 
 def ridge(

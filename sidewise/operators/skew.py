@@ -7,7 +7,6 @@ their groups first and use a fully distributed method for those above a limit.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from sidewise.operators.scratch import materialize
 MAX_GROUP_ROWS = "spark.sidewise.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
-_MAX_BROADCAST_KEYS = 10_000
+MAX_BROADCAST_KEYS = 10_000
 
 Method = Callable[[DataFrame], DataFrame]
 
@@ -29,27 +28,27 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], ordinary: Method, oversized: Method, at_most: int = sys.maxsize
+    rows: DataFrame, keys: Sequence[str], ordinary: Method, oversized: Method, limit: int | None = None
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit in a task and ``oversized`` to the others.
 
-    ``at_most`` lowers the session's limit. Without keys the only group is the whole table, which
+    ``limit`` replaces the session's row limit. Without keys the only group is the whole table, which
     never counts as fitting. Counting runs a job at once, so materialize ``rows`` first if it is
     costly to compute.
     """
     if not keys:
         return oversized(rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = sizes.where(F.col("_rows") > min(at_most, max_group_rows(rows.sparkSession))).select(*keys)
+    large = sizes.where(F.col("_rows") > (limit or max_group_rows(rows.sparkSession))).select(*keys)
     return by_listed_keys(rows, large, ordinary, oversized)
 
 
 def by_listed_keys(rows: DataFrame, listed: DataFrame, ordinary: Method, special: Method) -> DataFrame:
     """Apply ``special`` to the groups whose keys are ``listed`` and ``ordinary`` to the others."""
-    head = listed.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+    head = listed.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if not head.num_rows:
         return ordinary(rows)
-    if head.num_rows <= _MAX_BROADCAST_KEYS:
+    if head.num_rows <= MAX_BROADCAST_KEYS:
         listed = F.broadcast(rows.sparkSession.createDataFrame(head, listed.schema))
     else:
         listed = materialize(listed)

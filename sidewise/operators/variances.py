@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sidewise.operators import kernels, least_squares
 from sidewise.operators.components import connected_components
 from sidewise.operators.scratch import Snapshot, materialize
-from sidewise.operators.skew import by_listed_keys, lookup_join, max_group_rows
+from sidewise.operators.skew import by_listed_keys, lookup_join
 
 _SAMPLES_PER_PASS = 32
 _NOISE_TOLERANCE = 1e-4
@@ -29,16 +29,22 @@ _DEVIATIONS = 5.0
 _RELATIVE_ERROR = 0.19
 
 
-def variance_factors(equations: DataFrame, keys: Sequence[str], members: str) -> DataFrame:
+def variance_factors(
+    equations: DataFrame, keys: Sequence[str], members: str, max_exact_members: int = kernels.MAX_DENSE_UNKNOWNS
+) -> DataFrame:
     """``keys``, ``member``, its ``variance_factor`` and the exact ``matrix_rank`` of its group.
 
-    ``members`` names an ascending array of one or two distinct ids. Keys must not be null.
+    ``members`` names an ascending array of one or two distinct ids. Keys must not be null. The factor
+    is sampled only for members that chains of partners link to more than ``max_exact_members``.
     """
     lineups = materialize(
         equations.groupBy(*keys, F.col(members).alias("members")).agg(F.count("*").cast("double").alias("weight"))
     )
     return by_listed_keys(
-        lineups, _too_large(lineups, keys), partial(_factorised, keys=keys), partial(_by_component, keys=keys)
+        lineups,
+        _too_large(lineups, keys, max_exact_members),
+        partial(_factorised, keys=keys),
+        partial(_by_component, keys=keys, limit=max_exact_members),
     )
 
 
@@ -54,8 +60,7 @@ def partner_components(lineups: DataFrame, keys: Sequence[str], members: str) ->
     return connected_components(edges, keys)
 
 
-def _too_large(lineups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    limit = min(kernels.MAX_DENSE_UNKNOWNS, max_group_rows(lineups.sparkSession))
+def _too_large(lineups: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     sizes = lineups.select(*keys, F.explode("members")).distinct().groupBy(*keys).count()
     return sizes.where(F.col("count") > limit).select(*keys)
 
@@ -65,7 +70,7 @@ def _factorised(lineups: DataFrame, keys: Sequence[str]) -> DataFrame:
     return kernels.map_groups(lineups, keys, kernels.variance_factors, output)
 
 
-def _by_component(lineups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _by_component(lineups: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """Treat each component as its own system, so that only the really large ones are sampled."""
     parts = [*keys, "component"]
     labels = materialize(partner_components(lineups, keys, "members").withColumnRenamed("node", "member"))
@@ -76,7 +81,7 @@ def _by_component(lineups: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     factors = by_listed_keys(
         labelled,
-        _too_large(labelled, parts),
+        _too_large(labelled, parts, limit),
         lambda small: _factorised(small, parts).select(*keys, "member", "variance_factor"),
         lambda large: _sampled(large, labels, keys),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sidewise.operators.scratch import materialize
 from sidewise.ratings.power import rate_events
 from sidewise.scouting import across_events, at_event
 from sidewise.sources.dataset import Dataset
@@ -24,7 +25,7 @@ def alliance_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong each team's partners and opponents were, which explains gaps between rank and rating."""
     data = Dataset(spark, data_dir)
-    return at_event.schedule_strength(_ratings(data), data.stored("matches"))
+    return at_event.schedule_strength(materialize(_ratings(data)), data.stored("matches"))
 
 
 def unplayed_match_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from sidewise.sources import files
 
 # Files below this size are rewritten by every merge, so that small batches don't pile up as crumbs.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
+MAX_SMALL_FILES = 64
 
 # Write nulls out and keep microseconds, so that JSON reads back without loss.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -124,22 +125,34 @@ class Table:
         """Write the files of a merge without publishing it.
 
         Keys must not be null. Stored rows go if their key is in ``stale``, which is the batch itself
-        unless given. Columns new in the batch widen the table, and older rows read null in them.
-        Large files without a stale key are not rewritten, so the cost follows the batch.
+        unless given; without keys, none go. Columns new in the batch widen the table, and older rows
+        read null in them. Large files without a stale key are not rewritten.
         """
         old = self.version()
         schema = widen(StructType.fromJson(old.schema), batch.schema)
         new = replace(old, number=old.number + 1, schema=schema.jsonValue())
         written, row_count = self._write_counted(batch)
-        stale = (self.read_files(new, list(written)) if stale is None else stale).select(*keys)
 
-        affected = self._affected_files(old, stale)
+        affected = set()
+        if keys and (row_count or stale is not None):
+            stale = (self.read_files(new, list(written)) if stale is None else stale).select(*keys)
+            affected = self._affected_files(old, stale)
         kept = {name: size for name, size in old.file_sizes.items() if name not in affected}
         if affected:
             kept |= self._write(self.read_files(old, sorted(affected)).join(stale, list(keys), "left_anti"))
         new = replace(new, file_sizes=kept | written)
         return Change(self, old, new, list(written), row_count, sorted(affected), keys)
 
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> Change:
+        """Add the rows whose keys the table lacks. Once small files have piled up, they are folded together."""
+        old = self.version()
+        if not old.number:
+            return self.overwrite(rows)
+        unseen = rows.join(self.read(provenance=True), list(keys), "left_anti")
+        if sum(size < self.small_file_bytes for size in old.file_sizes.values()) > MAX_SMALL_FILES:
+            return self.merge(unseen, keys)
+        return self.prepare_merge(unseen, keys=()).commit()
+
     def annotate(self, **notes: Any) -> None:
         """Publish notes without changing any row."""
         old = self.version()
@@ -197,7 +210,7 @@ class Store:
 
     def set_aside(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows to a quarantine table. Setting the same rows aside again changes nothing."""
-        self.quarantine(name).merge(rows, keys)
+        self.quarantine(name).append_new(rows, keys)
 
     def read(self, name: str) -> DataFrame | None:
         """A table's rows, or None if it does not exist."""

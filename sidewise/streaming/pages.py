@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sidewise import schemas
 from sidewise.functions.times import utc_hour
-from sidewise.ingest.batches import Batch
-from sidewise.ingest.pages import bad_responses, open_pages
-from sidewise.operators.concurrency import run_concurrently
+from sidewise.ingest.loading import merge_responses
+from sidewise.ingest.pages import open_pages
 from sidewise.sources.store import Store, Table
 from sidewise.streaming.runner import StreamRun
 
@@ -20,22 +16,8 @@ _THROTTLED = 429
 
 
 def merge_pages(responses: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
-    """Merge the records on good pages into the four tables, and quarantine the rest.
-
-    Each stored row remembers the page it came from, and gives way only to a later one.
-    """
-
-    def load(batch: DataFrame, resource: str) -> None:
-        Batch.of_pages(resource, batch).load_newer(store)
-
-    def handle(batch: DataFrame, _: int) -> None:
-        run_concurrently(
-            store.spark,
-            lambda: store.set_aside("responses", bad_responses(batch), ["response_id"]),
-            *(partial(load, batch, resource) for resource in schemas.TABLES),
-        )
-
-    return run.start(responses, handle)
+    """Merge the records on good pages into the four tables as they land, and quarantine the rest."""
+    return run.start(responses, lambda batch, _: merge_responses(store, batch))
 
 
 def watch_fetcher(responses: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:

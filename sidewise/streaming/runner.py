@@ -9,10 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sidewise.operators.scratch import Snapshot, scratch_scope
+from sidewise.operators.scratch import scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -28,28 +30,25 @@ class StreamRun:
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Call ``handle`` with each batch and its number. After a stop the last batch may come again."""
-        spark = stream.sparkSession
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            # The written copy can be read many times without running the stream's stateful steps again,
-            # and belongs to the outer session, where adaptive execution is not switched off.
             with scratch_scope():
-                handle(Snapshot(batch, reader=spark).rows, number)
+                handle(batch, number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-        with _state_on_disk(spark):
+        with _state_on_disk(stream.sparkSession):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """State that never expires must not live on the heap, so use RocksDB unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

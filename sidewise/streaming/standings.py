@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sidewise.operators.fields import append_all
+from sidewise.operators.scratch import Snapshot
 from sidewise.operators.versions import newest
 from sidewise.sources.store import Table
 from sidewise.streaming.runner import StreamRun
@@ -26,6 +27,9 @@ def keep_standings(feed: DataFrame, standings: Table, run: StreamRun) -> Streami
     )
 
     def handle(batch: DataFrame, number: int) -> None:
+        # The written copy can be read often without touching the stream's state again, and it belongs
+        # to the table's session, where adaptive execution is not switched off.
+        batch = Snapshot(batch, reader=standings.spark).rows
         if standings.version().notes.get("batch", -1) < number:
             standings.prepare_merge(_folded(batch, standings.read(provenance=True)), _KEYS).commit(batch=number)
 
@@ -41,7 +45,7 @@ def _folded(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
         parts += [touched.select(*parts[0].columns), runners_up]
     seen = append_all(parts)
 
-    def at_place(place: int, column: str, name: str):
+    def at_place(place: int, column: str, name: str) -> Column:
         return F.max(F.when(F.col("place") == place, F.col(column))).alias(name)
 
     last_two = newest(seen, _KEYS, ["_seq"], 2, "place").groupBy(*_KEYS).agg(

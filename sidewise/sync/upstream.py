@@ -15,6 +15,7 @@ from sidewise.ingest import listings
 from sidewise.ingest.batches import Batch
 from sidewise.ingest.chains import accepted_responses, unfinished_requests
 from sidewise.ingest.loading import STANDARD_POLICY, fetch_pending
+from sidewise.ingest.pages import page_elements
 from sidewise.operators.scratch import materialize
 from sidewise.sources.dataset import Dataset
 from sidewise.sources.landing import read_landed
@@ -89,4 +90,5 @@ class ServiceUpstream:
         steps = materialize(fetch_pending(requests, landing, self.transport, self.policy))
         if broken := unfinished_requests(steps).first():
             raise UpstreamError(f"{broken.url} {broken.outcome} ({broken.fault or 'too many pages'})")
-        return Batch.of_pages(resource, accepted_responses(steps, read_landed(self.spark, landing)))
+        elements = page_elements(accepted_responses(steps, read_landed(self.spark, landing)))
+        return Batch.of_elements(resource, materialize(elements))

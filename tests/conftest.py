@@ -54,5 +54,9 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def group_limit(spark):
-    """A context in which groups above some number of rows count as too large for a task."""
-    return lambda rows: session_settings(spark, {MAX_GROUP_ROWS: rows})
+    """A context in which groups above some number of rows count as too large for a task.
+
+    Small partitions are not merged in it, so that such groups really are spread over several tasks.
+    """
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 4}
+    return lambda rows: session_settings(spark, {MAX_GROUP_ROWS: rows, **apart})

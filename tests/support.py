@@ -107,3 +107,18 @@ def session_settings(spark, settings):
     finally:
         for key, value in earlier.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def responses_frame(spark, answers, resource="teams"):
+    """Captured responses, numbered from 1, from (request id, url, status, body) tuples."""
+    rows = [
+        (number, request_id, resource, url, utc(2024, 1, 10, 1, 2, 3, 456_789), status, body)
+        for number, (request_id, url, status, body) in enumerate(answers, 1)
+    ]
+    return frame(spark, schemas.RESPONSES, rows)
+
+
+def requests_frame(spark, urls, resource="teams", **fields):
+    """Requests, numbered from 1, for some first urls."""
+    rows = [{"request_id": number, "resource": resource, "url": url, **fields} for number, url in enumerate(urls, 1)]
+    return frame(spark, schemas.REQUESTS, rows)
