@@ -25,6 +25,12 @@ def page_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return upstream.field_profile(Dataset(spark, data_dir).responses())
 
 
+def paging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each completely fetched request brought as many different records as upstream announced."""
+    data = Dataset(spark, data_dir)
+    return upstream.paging_losses(data.requests(), data.responses())
+
+
 def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upstream match changes that no refresh will load, because it takes their event for finished."""
     data = Dataset(spark, data_dir)

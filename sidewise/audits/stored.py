@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sidewise.functions.alliances import match_teams
 from sidewise.operators.fields import append_all, append_labelled
+from sidewise.operators.selection import without_keys
 from sidewise.operators.skew import lookup_join
 from sidewise.ratings.sides import outcomes, qualifiers, seats, sides
 
@@ -32,9 +33,7 @@ def orphans(events: DataFrame, teams: DataFrame, matches: DataFrame, rankings: D
         references = append_labelled(sources, "source").dropna().groupBy("id").agg(
             *(F.count_if(F.col("source") == source).alias(source) for source in sources)
         )
-        # Spark would move an anti join below the aggregate, where one id can be a hot key.
-        checked = references.join(known.select("id", F.lit(True).alias("known")), "id", "left")
-        return checked.where(F.col("known").isNull()).select(F.col("id").alias("missing_id"), *sources)
+        return without_keys(references, known, ["id"]).withColumnRenamed("id", "missing_id")
 
     kinds = {
         "event": missing(events, matches.select("event_id"), rankings.select("event_id")),

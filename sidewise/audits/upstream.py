@@ -12,11 +12,12 @@ from sidewise.defaults import COLORS, SLOTS_PER_SIDE
 from sidewise.functions.json_values import entries, json_kind
 from sidewise.functions.times import parse_instant
 from sidewise.ingest.batches import current_records
+from sidewise.ingest.chains import walk_chains
 from sidewise.ingest.flatten import flat_matches
-from sidewise.ingest.pages import page_elements
+from sidewise.ingest.pages import page_elements, unpack_responses
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import materialize
-from sidewise.operators.selection import having_id
+from sidewise.operators.selection import having_id, without_keys
 from sidewise.operators.versions import latest
 from sidewise.plans.freshness import FetchWindow, closed_events
 from sidewise.ratings.sides import SCORES, SLOT_IDS
@@ -51,8 +52,8 @@ def sort_match_records(feed: DataFrame, store: Store) -> None:
     broken_rules = F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in match_rules().items())))
     broken = feed.where(reduce(or_, match_rules().values()))
     store.set_aside(BROKEN_MATCHES, latest(broken, ["seq"], ["fetched_at"]).withColumn("rules", broken_rules), ["seq"])
-    sound = feed.join(store.quarantine(BROKEN_MATCHES).read(), "seq", "left_anti")
-    store.table(SOUND_MATCHES).append_new(latest(sound, ["seq"], ["fetched_at"]), ["seq"])
+    sound = without_keys(latest(feed, ["seq"], ["fetched_at"]), store.quarantine(BROKEN_MATCHES).read(), ["seq"])
+    store.table(SOUND_MATCHES).append_new(sound, ["seq"])
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
@@ -76,8 +77,29 @@ def field_profile(responses: DataFrame) -> DataFrame:
     )
 
 
+def paging_losses(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each request whose chain is complete, the records that upstream announced against those that came.
+
+    When a listing changes between two pages, records slip over the border: one comes twice and
+    another not at all, although every page is good. ``shortfall`` is the announced total less the
+    records received, a repeated id counting once.
+    """
+    steps = materialize(walk_chains(requests, responses))
+    complete = steps.where(F.col("outcome") == "complete").select("request_id")
+    walked = having_id(responses, "response_id", having_id(steps, "request_id", complete).select("response_id"))
+    repeated = F.count("record_id") - F.count_distinct("record_id")
+    return (
+        unpack_responses(walked)
+        .select("request_id", "response_id", "position", "record_id", "meta.total")
+        .distinct()
+        .groupBy("request_id")
+        .agg(F.max("total").alias("announced"), F.count("position").alias("received"), repeated.alias("repeated"))
+        .withColumn("shortfall", F.col("announced") - F.col("received") + F.col("repeated"))
+    )
+
+
 def unloaded_corrections(feed: DataFrame, matches: DataFrame, events: DataFrame, window: FetchWindow) -> DataFrame:
-    """Fetched matches of closed events that the store lacks ('missing') or has with other scores or teams ('changed')."""
+    """Fetched matches of closed events that are 'missing' from the store, or have 'changed' scores or teams."""
     closed = materialize(closed_events(events, matches, window))
     result = F.struct(*SCORES, *SLOT_IDS)
     fetched = flat_matches(current_records(having_id(feed, "req_event_id", closed)), ["req_event_id"])

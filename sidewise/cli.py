@@ -17,7 +17,7 @@ from sidewise.operators.scratch import new_folder
 from sidewise.plans.freshness import FetchWindow
 from sidewise.registry import ready_made
 from sidewise.reports.catalog import describe
-from sidewise.reports.events import event_report
+from sidewise.reports.events import EventReport
 from sidewise.reports.exports import export_for_reading
 from sidewise.session import get_session
 from sidewise.sources.dataset import Dataset
@@ -106,7 +106,8 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _report(options: argparse.Namespace) -> None:
     """Make the summary, leaderboard, schedule, standings and chart series of a store's events."""
-    _deliver(event_report(**_stored(options.store, "matches", "teams", "rankings"), events=options.event), options.output)
+    report = EventReport(**_stored(options.store, "matches", "teams", "rankings"), events=options.event)
+    _deliver(report.tables(), options.output)
 
 
 def _catalog(options: argparse.Namespace) -> None:

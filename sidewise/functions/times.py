@@ -50,7 +50,8 @@ def date_text(instant: Column) -> Column:
 
 def iso_text(instant: Column) -> Column:
     """Text like '2024-01-05T15:04:00', without fraction or offset."""
-    return F.concat(utc_date(instant).cast("string"), F.lit("T"), F.concat_ws(":", *map(_two_digits, _utc_clock(instant))))
+    clock = F.concat_ws(":", *map(_two_digits, _utc_clock(instant)))
+    return F.concat(utc_date(instant).cast("string"), F.lit("T"), clock)
 
 
 def readable_text(instant: Column) -> Column:

@@ -56,8 +56,10 @@ def _cells(records: DataFrame) -> DataFrame:
 
     def of_alliance(alliance: Column, turn: Column) -> Column:
         color = F.coalesce(alliance["color"], F.lit("uncolored"))
-        seats = F.transform(alliance["teams"], lambda seat, slot: cell(F.concat_ws("_", color, slot), seat["team"], turn))
-        return F.array_prepend(F.coalesce(seats, F.array()), cell(F.concat(color, F.lit("_score")), alliance["score"], turn))
+        score = cell(F.concat(color, F.lit("_score")), alliance["score"], turn)
+        teams = F.coalesce(alliance["teams"]["team"], F.array())
+        seats = F.transform(teams, lambda team, slot: cell(F.concat_ws("_", color, slot), team, turn))
+        return F.array_prepend(seats, score)
 
     alliances = F.when(F.col("key") == "alliances", F.try_variant_get("value", "$", _ALLIANCES))
     plain = F.array(cell(F.col("key"), F.col("value"), F.lit(0)))

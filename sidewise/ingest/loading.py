@@ -51,11 +51,11 @@ def load_pages(store: Store, requests: DataFrame, responses: DataFrame, max_page
     accepted = accepted_responses(steps, responses.drop("resource")).join(
         requests.select("request_id", "resource"), "request_id"
     )
-    run_concurrently(
-        store.spark,
-        lambda: merge_responses(store, accepted),
-        lambda: store.quarantine("requests").prepare_merge(unfinished_requests(steps), ["request_id"], requests).commit(),
-    )
+
+    def list_unfinished() -> None:
+        store.quarantine("requests").prepare_merge(unfinished_requests(steps), ["request_id"], stale=requests).commit()
+
+    run_concurrently(store.spark, lambda: merge_responses(store, accepted), list_unfinished)
 
 
 def merge_responses(store: Store, responses: DataFrame) -> None:

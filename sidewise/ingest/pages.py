@@ -65,7 +65,8 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
     )
     return (
         judged.select("*", F.posexplode_outer("data").alias("position", "record"))
-        .withColumns({"position": F.col("position").cast("long"), "record_id": F.try_variant_get("record", "$.id", "long")})
+        .withColumn("position", F.col("position").cast("long"))
+        .withColumn("record_id", F.try_variant_get("record", "$.id", "long"))
         .drop("data")
     )
 
@@ -111,6 +112,8 @@ def read_division_pages(
     """
     wanted = requests.where((F.col("resource") == resource) & F.col("division_id").isin(*divisions))
     answers = having_id(responses, "request_id", having_id(wanted, "event_id", events).select("request_id"))
-    elements = page_elements(latest(answers, ["request_id", "url"], ["response_id"]))
+    # As one key, so that Spark doesn't make do with the join's partitioning by request.
+    by_page = answers.withColumn("page", F.concat_ws(" ", "request_id", "url"))
+    elements = page_elements(latest(by_page, ["page"], ["response_id"]))
     origin = ["response_id", "position"]
     return FLATTENERS[resource](decode_elements(elements, schemas.RECORDS[resource], origin), origin)

@@ -5,7 +5,8 @@ SELECT response_id, position,
   }')),
   (record ->> '$.event.id')::BIGINT AS event_id, record ->> '$.event.name' AS event_name,
   record ->> '$.event.code' AS event_code, (record ->> '$.division.id')::BIGINT AS division_id,
-  (record ->> '$.team.id')::BIGINT AS team_id, record ->> '$.team.name' AS team_name, record ->> '$.team.code' AS team_code
+  (record ->> '$.team.id')::BIGINT AS team_id, record ->> '$.team.name' AS team_name,
+    record ->> '$.team.code' AS team_code
 FROM {{page_elements}}
 WHERE response_id IN (
   SELECT max(response_id) FROM api_pages p JOIN api_requests r USING (request_id)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.operators.scratch import materialize
-from sidewise.operators.selection import having_id
 from sidewise.operators.skew import lookup_join
 from sidewise.ratings.power import rate_events
 
@@ -41,7 +40,7 @@ def predict_finishes(rankings: DataFrame, events: DataFrame, matches: DataFrame,
     """
     is_earlier = F.col("start") < F.lit(cutoff)
     finishes = materialize(relative_ranks(rankings, events))
-    ratings = having_id(rate_events(matches), "event_id", events.where(is_earlier).select("id"))
+    ratings = rate_events(matches, events.where(is_earlier).select("id"))
     history = materialize(_signals(finishes.where(is_earlier), materialize(ratings)))
     careers = history.groupBy("team_id").agg(
         F.count("*").alias("events"), *(F.sum(name).alias(f"total_{name}") for name in _SIGNALS)
@@ -61,13 +60,11 @@ def predict_finishes(rankings: DataFrame, events: DataFrame, matches: DataFrame,
 def _signals(finishes: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per event and team: its finish against midfield, and its ratings in standard deviations of the event."""
     scales = ratings.groupBy("event_id").agg(
-        *(F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("spread")).alias(f"all_{name}") for name in ("opr", "ccwm"))
+        *(F.avg(name).alias(f"mean_{name}") for name in ("opr", "ccwm")),
+        *(F.greatest(F.stddev_pop(name), F.lit(1.0)).alias(f"spread_{name}") for name in ("opr", "ccwm")),
     )
     standardised = lookup_join(ratings, scales, ["event_id"]).selectExpr(
-        "event_id",
-        "team_id",
-        "(opr - all_opr.mean) / greatest(all_opr.spread, 1) AS scoring",
-        "(ccwm - all_ccwm.mean) / greatest(all_ccwm.spread, 1) AS winning",
+        "event_id", "team_id", "(opr - mean_opr) / spread_opr AS scoring", "(ccwm - mean_ccwm) / spread_ccwm AS winning"
     )
     placings = finishes.groupBy("event_id", "team_id").agg((F.avg("relative_rank") - _MIDFIELD).alias("placing"))
     return placings.join(standardised, ["event_id", "team_id"], "left").fillna(0.0, _SIGNALS)

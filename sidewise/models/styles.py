@@ -18,8 +18,9 @@ def playing_styles(ratings: DataFrame, styles: int = 4, seed: int = 1) -> DataFr
 
     Both ratings are standardised first, so that they weigh the same.
     """
+    means = ratings.groupBy("team_id").agg(*(F.avg(axis).alias(f"avg_{axis}") for axis in _AXES))
     teams = Snapshot(
-        ratings.groupBy("team_id").agg(*(F.avg(axis).alias(f"avg_{axis}") for axis in _AXES)).sortWithinPartitions("team_id"),
+        means.sortWithinPartitions("team_id"),
         F.count("*").alias("teams"),
         *(F.avg(f"avg_{axis}").alias(f"mean_{axis}") for axis in _AXES),
         *(F.stddev_pop(f"avg_{axis}").alias(f"spread_{axis}") for axis in _AXES),
@@ -33,7 +34,7 @@ def playing_styles(ratings: DataFrame, styles: int = 4, seed: int = 1) -> DataFr
         return F.round((F.col(f"avg_{axis}") - mean) / spread, 6) if spread > RATING_TIE else F.lit(0.0)
 
     points = teams.rows.withColumn("features", array_to_vector(F.array(*map(standardised, _AXES))))
-    model = KMeans(k=styles, seed=seed, initSteps=4, maxIter=100, tol=1e-3).fit(points)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).select(*teams.rows.columns, numbers[F.col("prediction")].cast("long").alias("cluster"))
+    grouped = KMeans(k=styles, seed=seed, initSteps=4, maxIter=100, tol=5e-3).fit(points).transform(points)
+    offence = dict(grouped.groupBy("prediction").avg("avg_opr").collect())
+    cluster = F.array_position(F.lit(sorted(offence, key=offence.get)), F.col("prediction")) - 1
+    return grouped.select(*means.columns, cluster.alias("cluster"))

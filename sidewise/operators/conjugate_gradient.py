@@ -143,8 +143,9 @@ class _BlockedSystem:
         """Write the state after one more step, with its dot products and largest residuals as totals."""
         vectors = state.rows.select("block", "chunks", "diagonal", "vectors")
         copies = self._placed(vectors.selectExpr("*", "explode(sequence(0, chunks - 1)) AS chunk"))
-        messages = self.chunks.join(copies.hint("shuffle_hash"), _CHUNK).mapInArrow(step.send, "block int, message binary")
-        own, received = (rows.repartitionById(self.partitions, "block").groupBy("block") for rows in (vectors, messages))
+        paired = self.chunks.join(copies.hint("shuffle_hash"), _CHUNK)
+        messages = paired.mapInArrow(step.send, "block int, message binary")
+        own, received = (self._by_block(rows).groupBy("block") for rows in (vectors, messages))
         return Snapshot(
             own.cogroup(received).applyInArrow(lambda block, mail: step.receive(block, mail), blocks.STATE),
             _elementwise("sum", "products", 4 * len(self.targets)),
@@ -206,8 +207,11 @@ class _BlockedSystem:
         """A block's first chunk goes to the block's own partition, and further ones to those that follow."""
         return rows.selectExpr("*", "block + chunk AS place").repartitionById(self.partitions, "place")
 
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.partitions, "block")
+
     def _per_block(self, rows: DataFrame, kernel: Kernel, output: str) -> DataFrame:
-        return map_gathered(rows.repartitionById(self.partitions, "block"), ["block", "chunks"], kernel, output)
+        return map_gathered(self._by_block(rows), ["block", "chunks"], kernel, output)
 
 
 def _elementwise(aggregate: str, array: str, length: int) -> Column:

@@ -106,7 +106,8 @@ class _Matrix(NamedTuple):
 
     def among(self, chosen: np.ndarray) -> _Matrix:
         inside, place = chosen[self.first] & chosen[self.second], np.cumsum(chosen) - 1
-        return _Matrix(self.diagonal[chosen], place[self.first[inside]], place[self.second[inside]], self.weight[inside])
+        first, second = place[self.first[inside]], place[self.second[inside]]
+        return _Matrix(self.diagonal[chosen], first, second, self.weight[inside])
 
 
 def _normal_equations(group: pa.RecordBatch, targets: Sequence[str]) -> tuple[np.ndarray, _Matrix, np.ndarray]:

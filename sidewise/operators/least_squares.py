@@ -7,6 +7,7 @@ solved by a distributed iteration. All three ways give the same answer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -19,8 +20,9 @@ from sidewise.operators.skew import by_group_size, max_group_rows
 
 DEFAULT_TOLERANCE = 1e-9
 
-# A lineup is a few numbers, so a task can take this many of them for each ordinary row.
-_LINEUPS_PER_ROW = 4
+# A task's row limit is meant for rows about this many values wide. A lineup has four besides its targets.
+_ROW_WIDTH = 24
+_LINEUP_WIDTH = 4
 
 
 def minimum_norm(
@@ -59,7 +61,7 @@ def solve_lineups(
     """Like ``minimum_norm``, for equations already added up to ``members``, ``weight`` and totals."""
     system = ["_system"]
     limits = {"tolerance": tolerance, "max_iterations": max_iterations}
-    task_size = _LINEUPS_PER_ROW * max_group_rows(lineups.sparkSession)
+    task_size = math.ceil(max_group_rows(lineups.sparkSession) * _ROW_WIDTH / (_LINEUP_WIDTH + len(targets)))
 
     def solve_free(remaining: DataFrame) -> DataFrame:
         unscaled = partial(conjugate_gradient.solve, keys=system, targets=targets, precondition=False, **limits)

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from sidewise.sources.files import OwnFolder
+from sidewise.files import OwnFolder
 
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 

@@ -1,12 +1,14 @@
-"""Restricting rows to a list of ids."""
+"""Choosing rows by lists of ids."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sidewise.operators.skew import lookup_join
+
 Ids = DataFrame | Collection[int] | int
 
 
@@ -18,5 +20,14 @@ def having_id(rows: DataFrame, column: str, ids: Ids | None) -> DataFrame:
     if ids is None:
         return rows
     if isinstance(ids, DataFrame):
-        return rows.join(ids.toDF("_wanted"), F.col(column) == F.col("_wanted"), "left_semi")
+        return lookup_join(rows, ids.toDF(column), [column], "left_semi").select(*rows.columns)
     return rows.where(F.col(column).isin([ids] if isinstance(ids, int) else list(ids)))
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not among those of ``others``, for rows that have been reduced to one per key.
+
+    Spark would move a plain anti join in front of that reduction, where one key can still be hot.
+    """
+    marked = rows.join(others.select(*keys, F.lit(True).alias("_found")), list(keys), "left")
+    return marked.where(F.col("_found").isNull()).select(*rows.columns)

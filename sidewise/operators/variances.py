@@ -124,4 +124,5 @@ def _partner_noise(lineups: DataFrame, keys: Sequence[str], seed: int) -> DataFr
     )
     solved = least_squares.solve_lineups(noisy, keys, names, _NOISE_TOLERANCE)
     squares = " + ".join(f"pow({name} - own_{name}, 2)" for name in names)
-    return solved.join(own_means, [*keys, "member"]).selectExpr(*keys, "member", "equations", f"{squares} AS new_squares")
+    compared = solved.join(own_means, [*keys, "member"])
+    return compared.selectExpr(*keys, "member", "equations", f"{squares} AS new_squares")

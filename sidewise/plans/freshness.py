@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sidewise.defaults import GRACE_DAYS, LEAD_DAYS
 from sidewise.functions.times import age_in_days
+from sidewise.operators.fields import append_labelled
 from sidewise.operators.selection import having_id
 
 
@@ -46,7 +47,7 @@ def skip_decisions(events: DataFrame, tables: Mapping[str, DataFrame | None], wi
 
     A table that is None has never been loaded, and nothing is skipped for it.
     """
-    decided = events.select(F.col("id").alias("event_id"), window.age().alias("age_days"), window.phase().alias("phase"))
+    decided = events.withColumns({"event_id": F.col("id"), "age_days": window.age(), "phase": window.phase()})
     flags, skips = [], []
     for name, table in tables.items():
         has_rows = skip = F.lit(False)
@@ -86,12 +87,18 @@ def closed_events(events: DataFrame, table: DataFrame, window: FetchWindow) -> D
     return having_id(events.where(window.phase() == "finished"), "id", table.select("event_id").distinct()).select("id")
 
 
-def dimensions_are_stale(stored_count: int | None, listed_count: int) -> bool:
-    """Whether events and teams must be loaded: there is no events table, or the counts differ.
+def dimension_gate(listed: DataFrame, events: DataFrame | None) -> DataFrame:
+    """One row: ``stored_count``, ``upstream_count``, and ``needs_sync`` if they differ or there is no events table.
 
-    The test is cheap but blind to edits, which is what a refresh's ``force`` switch is for.
+    Events and teams are loaded only then. The test is cheap but blind to edits, which is what a
+    refresh's ``force`` switch is for.
     """
-    return stored_count != listed_count
+    sources = {"upstream": listed} if events is None else {"upstream": listed, "stored": events}
+    rows = append_labelled({name: table.select("id") for name, table in sources.items()}, "source")
+    upstream = F.count_if(F.col("source") == "upstream")
+    stored = F.lit(None).cast("long") if events is None else F.count_if(F.col("source") == "stored")
+    needs_sync = ~stored.eqNullSafe(upstream)
+    return rows.agg(stored.alias("stored_count"), upstream.alias("upstream_count"), needs_sync.alias("needs_sync"))
 
 
 def completeness(events: DataFrame, matches: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sidewise.defaults import SNAPSHOT_DAY
 from sidewise.ingest.batches import current_records
@@ -30,13 +29,10 @@ def pending_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_sync_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether events and teams would be loaded with no events table, the current one, or a fresh one."""
     data = Dataset(spark, data_dir)
-    ids = append_labelled({"current": data.stored("events").select("id"), "fresh": _listed(data).select("id")}, "state")
-    counts = ids.agg(*(F.count_if(F.col("state") == state).alias(state) for state in ("current", "fresh")))
-    states = counts.withColumns({"missing": F.lit(None).cast("long"), "upstream_count": F.col("fresh")}).unpivot(
-        "upstream_count", ["missing", "current", "fresh"], "store_state", "stored_count"
-    )
-    needs_sync = ~F.col("stored_count").eqNullSafe(F.col("upstream_count"))
-    return states.select("store_state", "stored_count", "upstream_count", needs_sync.alias("needs_sync"))
+    listed = _listed(data)
+    states = {"missing": None, "current": data.stored("events"), "fresh": listed}
+    gates = {state: freshness.dimension_gate(listed, events) for state, events in states.items()}
+    return append_labelled(gates, "store_state")
 
 
 def completeness_flags(spark: SparkSession, data_dir: str) -> DataFrame:

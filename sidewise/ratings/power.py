@@ -43,8 +43,10 @@ def rate(
 
 def rate_events(matches: DataFrame, events: Ids | None = None) -> DataFrame:
     """Every team's ratings at every event, or at the chosen ones, from all matches with both scores."""
-    chosen = having_id(at_events(matches), "event_id", events)
-    return rate(sides(chosen, "event_id"), ["event_id"]).drop("sides")
+    chosen = sides(having_id(at_events(matches), "event_id", events), "event_id")
+    if isinstance(events, DataFrame):
+        chosen = materialize(chosen.select("event_id", "teams", "score", "opponent_score"))
+    return rate(chosen, ["event_id"]).drop("sides")
 
 
 def rate_events_with_vacancy(matches: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def in_seasons(rows: DataFrame, events: DataFrame) -> DataFrame:
 def rate_seasons(matches: DataFrame, events: DataFrame) -> DataFrame:
     """One rating per team and season from played matches, with the team's ``event_count``."""
     season_sides = sides(in_seasons(played(matches), events), "season_id", "event_id")
-    attended = seats(season_sides).groupBy("season_id", "team_id").agg(F.count_distinct("event_id").alias("event_count"))
+    event_count = F.count_distinct("event_id").alias("event_count")
+    attended = seats(season_sides).groupBy("season_id", "team_id").agg(event_count)
     return attended.join(rate(season_sides, ["season_id"], tolerance=POOLED_TOLERANCE), ["season_id", "team_id"])
 
 

@@ -64,7 +64,8 @@ def nested_sides(records: DataFrame) -> DataFrame:
         alliance = F.when(F.size(color) == 1, F.get(color, 0))
         teams = F.array_distinct(F.array_compact(alliance["teams"]["team"]["id"]))
         columns |= {f"{color}_score": alliance["score"], f"{color}_teams": F.coalesce(teams, F.array())}
-    return _unfolded(records.withColumns({color: of_color(color) for color in COLORS}).withColumns(columns), ["event_id"])
+    by_color = records.withColumns({color: of_color(color) for color in COLORS})
+    return _unfolded(by_color.withColumns(columns), ["event_id"])
 
 
 def seats(side_rows: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 -- least-squares solution of minimum norm. Gives grp, team_id, sides and a list x with a value per target.
 WITH RECURSIVE seats AS (SELECT *, unnest(teams) AS team_id FROM equations),
 shared AS MATERIALIZED (
-  SELECT grp, team_id, other, count(*) AS times FROM (SELECT grp, team_id, unnest(teams) AS other FROM seats) GROUP BY ALL),
+  SELECT grp, team_id, other, count(*) AS times
+  FROM (SELECT grp, team_id, unnest(teams) AS other FROM seats) GROUP BY ALL),
 totals AS (
   SELECT grp, k, team_id, sum(target)::DOUBLE AS total
   FROM (SELECT grp, team_id, unnest(targets) AS target, generate_subscripts(targets, 1) AS k FROM seats) GROUP BY ALL),

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sidewise.operators.scratch import materialize
-from sidewise.operators.selection import having_id
 from sidewise.ratings.power import rate_events
-from sidewise.ratings.sides import SCORES, SLOT_IDS, at_events
+from sidewise.ratings.sides import at_events
 from sidewise.sources.store import Change, Table
 
 
@@ -18,7 +17,6 @@ def commit_with_ratings(matches: Change, ratings: Table) -> DataFrame:
     unpublished, so the ratings go first: after a stop between the two, the same call repairs both.
     """
     touched = materialize(at_events(matches.batch.unionByName(matches.replaced)).select("event_id").distinct())
-    current = having_id(matches.after, "event_id", touched).select("id", "event_id", *SCORES, *SLOT_IDS)
-    ratings.prepare_merge(rate_events(materialize(current)), ["event_id"], stale=touched).commit()
+    ratings.prepare_merge(rate_events(matches.after, touched), ["event_id"], stale=touched).commit()
     matches.commit()
     return touched

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,61 +29,53 @@ _SCHEDULE_COLUMNS = (
 )
 
 
-def event_report(
-    matches: DataFrame, teams: DataFrame, rankings: DataFrame, events: Ids | None = None
-) -> dict[str, DataFrame]:
-    """The 'summary', 'leaderboard', 'schedule', 'standings' and 'series' of the chosen events, or of all.
-
-    The ratings are solved once for all five.
-    """
-    matches, rankings = (having_id(table, "event_id", events) for table in (matches, rankings))
-    rated = materialize(name_teams(rate_events(matches), teams))
-    summary = beside_standings(rated, rankings)
-    return {
-        "summary": summary,
-        "leaderboard": leaderboard(rated),
-        "schedule": schedule(matches),
-        "standings": standings(rankings),
-        "series": chart_series(summary),
-    }
-
-
-def name_teams(ratings: DataFrame, teams: DataFrame) -> DataFrame:
-    """Ratings with each team's number and display name.
-
-    Teams that are not stored drop out only here, after they have taken part in the solution.
-    """
-    names = teams.select(F.col("id").alias("team_id"), "number", team_label().alias("team_name"))
-    return ratings.join(names, "team_id").select("event_id", "team_id", "number", "team_name", *RATINGS)
-
-
-def leaderboard(named_ratings: DataFrame) -> DataFrame:
-    """Each event's teams by offensive rating; tied teams share a position."""
-    return rank_descending(named_ratings, ["event_id"], "opr", "position", RATING_TIE).select(
-        "event_id", "team_id", "position", "number", "team_name", *RATINGS
-    )
-
-
-def beside_standings(named_ratings: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Each official ranking with the team's ratings at that event; its own name is ``team_name_right``."""
-    official = rankings.withColumnsRenamed({"id": "ranking_id", "team_name": "team_name_right"})
-    return official.join(named_ratings, ["event_id", "team_id"]).select(
-        "ranking_id", "event_id", "division_id", "team_id", "number", "team_name",
-        *RATINGS, "team_name_right", *STANDING_COLUMNS,
-    )
-
-
-def chart_series(summary: DataFrame) -> DataFrame:
-    """The points of the charts that compare average points, rank and rating. Sizes are never negative."""
-
-    def point(series: str) -> str:
-        x, y, size = CHARTS[series]
-        return f"'{series}', double({x}), double({y}), if({size} < 0, 0D, {size})"
-
-    points = f"stack({len(CHARTS)}, {', '.join(map(point, CHARTS))}) AS (series, x, y, size)"
-    return summary.selectExpr("*", points).selectExpr(
-        "ranking_id", "series", "event_id", "team_id", "team_name AS label", "x", "y", "size"
-    )
+class EventReport:
+    """The tables that sum up the chosen events, or all. Ratings are solved once, when first needed."""
+
+    def __init__(self, matches: DataFrame, teams: DataFrame, rankings: DataFrame, events: Ids | None = None):
+        self._matches, self._teams, self._events = matches, teams, events
+        self._rankings = having_id(rankings, "event_id", events)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All five tables by name."""
+        return {
+            "summary": self.summary(),
+            "leaderboard": self.leaderboard(),
+            "schedule": schedule(having_id(self._matches, "event_id", self._events)),
+            "standings": standings(self._rankings),
+            "series": self.chart_series(),
+        }
+
+    def summary(self) -> DataFrame:
+        """Each official ranking beside the team's ratings; the ranking's own name is ``team_name_right``."""
+        official = self._rankings.withColumnsRenamed({"id": "ranking_id", "team_name": "team_name_right"})
+        return official.join(self._named_ratings, ["event_id", "team_id"]).select(
+            "ranking_id", "event_id", "division_id", "team_id", "number", "team_name",
+            *RATINGS, "team_name_right", *STANDING_COLUMNS,
+        )
+
+    def leaderboard(self) -> DataFrame:
+        """Each event's teams by offensive rating; tied teams share a position."""
+        ranked = rank_descending(self._named_ratings, ["event_id"], "opr", "position", RATING_TIE)
+        return ranked.select("event_id", "team_id", "position", "number", "team_name", *RATINGS)
+
+    def chart_series(self) -> DataFrame:
+        """The points of the charts that compare average points, rank and rating. Sizes are never negative."""
+        points = ", ".join(
+            f"'{series}', double({x}), double({y}), if({size} < 0, 0D, {size})"
+            for series, (x, y, size) in CHARTS.items()
+        )
+        return (
+            self.summary()
+            .selectExpr("*", f"stack({len(CHARTS)}, {points}) AS (series, x, y, size)")
+            .selectExpr("ranking_id", "series", "event_id", "team_id", "team_name AS label", "x", "y", "size")
+        )
+
+    @cached_property
+    def _named_ratings(self) -> DataFrame:
+        """Teams that are not stored drop out only here, after they have taken part in the solution."""
+        names = self._teams.select(F.col("id").alias("team_id"), "number", team_label().alias("team_name"))
+        return materialize(rate_events(self._matches, self._events).join(names, "team_id"))
 
 
 def schedule(matches: DataFrame) -> DataFrame:
@@ -118,3 +112,19 @@ def match_detail(matches: DataFrame, events: DataFrame, chosen: Ids) -> DataFram
     # An inner join can split a huge event over tasks, which an outer join from the events could not.
     rows = append_all([matches.join(wanted, "event_id"), wanted.where(~F.col("has_data"))])
     return rows.select("has_data", "match_count", *matches.columns)
+
+
+def punctuality(matches: DataFrame, late_after_minutes: float = 10) -> DataFrame:
+    """Per event and field, how many minutes behind schedule its matches started. Early starts count negative."""
+    delay = (F.unix_micros("started") - F.unix_micros("scheduled")) / 60e6
+    return (
+        at_events(matches)
+        .where(delay.isNotNull())
+        .groupBy("event_id", "field")
+        .agg(
+            F.count("*").alias("timed_matches"),
+            F.count_if(delay > late_after_minutes).alias("late_matches"),
+            F.avg(delay).alias("mean_delay"),
+            F.max(delay).alias("worst_delay"),
+        )
+    )

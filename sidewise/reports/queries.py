@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from sidewise import schemas
 from sidewise.ingest.batches import current_records
 from sidewise.operators.fields import append_labelled, conform
-from sidewise.operators.scratch import materialize, new_folder
-from sidewise.operators.selection import having_id
-from sidewise.ratings.power import rate_events
+from sidewise.operators.scratch import new_folder
 from sidewise.reports import catalog, events, exports, totals
 from sidewise.sources.dataset import Dataset
 from sidewise.sources.store import working_store
@@ -22,20 +20,19 @@ EXPORTED_TABLES = ("events", "matches", "rankings")
 def event_summary(spark: SparkSession, data_dir: str, event_id: int | None = None) -> DataFrame:
     """Who contributed most at every event, or at one, beside the official standings.
 
-    ``event_report`` gives this table together with the leaderboard, schedule, standings and series.
+    The same ``EventReport`` also gives the leaderboard, schedule, standings and chart series.
     """
-    data = Dataset(spark, data_dir)
-    return events.beside_standings(_named_ratings(data, event_id), having_id(data.stored("rankings"), "event_id", event_id))
+    return _report(Dataset(spark, data_dir), event_id).summary()
 
 
 def rating_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's stored teams by offensive rating, with number and display name."""
-    return events.leaderboard(materialize(_named_ratings(Dataset(spark, data_dir))))
+    return _report(Dataset(spark, data_dir)).leaderboard()
 
 
 def comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points behind the three charts that compare average points, official rank and offensive rating."""
-    return events.chart_series(event_summary(spark, data_dir))
+    return _report(Dataset(spark, data_dir)).chart_series()
 
 
 def match_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +56,11 @@ def event_match_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.match_detail(data.stored("matches"), data.stored("events"), data.requested_events())
 
 
+def schedule_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind schedule each event's fields ran."""
+    return events.punctuality(Dataset(spark, data_dir).stored("matches"))
+
+
 def ranking_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's ranking totals and averages over all events, best total first."""
     return totals.team_totals(Dataset(spark, data_dir).stored("rankings"))
@@ -100,5 +102,5 @@ def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _named_ratings(data: Dataset, event_id: int | None = None) -> DataFrame:
-    return events.name_teams(rate_events(data.stored("matches"), event_id), data.stored("teams"))
+def _report(data: Dataset, event_id: int | None = None) -> events.EventReport:
+    return events.EventReport(data.stored("matches"), data.stored("teams"), data.stored("rankings"), event_id)

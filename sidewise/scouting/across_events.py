@@ -99,8 +99,8 @@ def form_on_arrival(ratings: DataFrame, attendance: DataFrame, events: DataFrame
     known = F.struct("number", result.alias("last"), "previous")
     timeline = append_all(
         [
-            arrivals.select(*_EVENT_TEAM, "own", F.col("start").alias("time"), F.lit(False).alias("is_result")),
-            results.select(*_EVENT_TEAM, known.alias("known"), F.col("end").alias("time"), F.lit(True).alias("is_result")),
+            arrivals.selectExpr(*_EVENT_TEAM, "own", "start AS time", "false AS is_result"),
+            results.withColumn("known", known).selectExpr(*_EVENT_TEAM, "known", "`end` AS time", "true AS is_result"),
         ]
     )
     order = ["time", "is_result", "event_id"]

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.defaults import COLORS, RATING_TIE
+from sidewise.defaults import COLORS, QUALIFICATION_ROUND, RATING_TIE
 from sidewise.functions.alliances import side_teams
 from sidewise.operators.ordered import rank_descending
 from sidewise.operators.scratch import materialize
 from sidewise.operators.versions import latest
-from sidewise.ratings.power import RATINGS, rate_events
-from sidewise.ratings.sides import at_events, meetings, played, seats, sides, sum_over_teams
+from sidewise.ratings.power import RATINGS, rate, rate_events
+from sidewise.ratings.sides import at_events, meetings, played, qualifiers, seats, sides, sum_over_teams
 from sidewise.reports.events import CHARTS
 
 # The best-ranked teams of a division choose partners rather than being chosen.
@@ -48,7 +48,8 @@ def pick_list(ratings: DataFrame, rankings: DataFrame, picks: int = 5, captains:
     """
     current = latest(rankings.where(F.col("division_id").isNotNull()), [*_DIVISION, "team_id"], ["id"])
     shown = ["rank", "team_name", *RATINGS]
-    candidates = current.where(F.col("rank") > captains).join(ratings, _EVENT_TEAM).select(*_DIVISION, "team_id", *shown)
+    available = current.where(F.col("rank") > captains)
+    candidates = available.join(ratings, _EVENT_TEAM).select(*_DIVISION, "team_id", *shown)
     ranked = rank_descending(materialize(candidates), _DIVISION, "ccwm", "pick", RATING_TIE)
     return ranked.where(F.col("pick") <= picks).select(*_DIVISION, "team_id", "pick", *shown)
 
@@ -81,3 +82,22 @@ def forecast_unplayed(matches: DataFrame) -> DataFrame:
     return forecast.select(
         F.col("id").alias("match_id"), "event_id", "red_forecast", "blue_forecast", favorite.alias("favorite")
     )
+
+
+def knockout_form(matches: DataFrame) -> DataFrame:
+    """Each alliance's record in each knockout pairing, beside the score that its qualification ratings promised.
+
+    The ``expected_score`` is null if one of its teams played no qualification match in that division.
+    """
+    pairing = [*_DIVISION, "round", "instance"]
+    ratings = materialize(rate(sides(qualifiers(matches), *_DIVISION), _DIVISION))
+    knockouts = played(matches).where(F.col("round") > QUALIFICATION_ROUND).dropna(subset=pairing)
+    records = (
+        sides(knockouts, *pairing)
+        .where(F.size("teams") > 0)
+        .groupBy(*pairing, "teams")
+        .agg(*(F.count_if(holds).alias(name) for name, holds in outcomes().items()), F.avg("score").alias("mean_score"))
+    )
+    return sum_over_teams(records, F.col("teams"), ratings, _DIVISION, {"opr": None}).selectExpr(
+        *pairing, "teams[0] AS team_a", "get(teams, 1) AS team_b", *outcomes(), "mean_score", "opr AS expected_score"
+    )

@@ -33,6 +33,11 @@ def unplayed_match_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return at_event.forecast_unplayed(Dataset(spark, data_dir).stored("matches"))
 
 
+def knockout_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each knockout alliance fared against what its qualification ratings promised: did the pick pay off?"""
+    return at_event.knockout_form(Dataset(spark, data_dir).stored("matches"))
+
+
 def team_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's offensive rating from event to event, with change and recent form."""
     data = Dataset(spark, data_dir)

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sidewise import schemas
-from sidewise.sources import files
+from sidewise import files, schemas
 from sidewise.sources.store import Store, working_store
 
 _FEEDS = {

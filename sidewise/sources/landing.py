@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidewise import schemas
-from sidewise.sources import files
+from sidewise import files, schemas
 from sidewise.sources.store import JSON_OPTIONS
 
 

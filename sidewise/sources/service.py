@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -88,7 +89,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, policy: FetchPoli
     return (
         requests.select("request_id", "resource", "event_id", "url")
         .repartition(policy.lanes, "request_id")
-        .mapInArrow(run_lane, "response_id long, request_id long, resource string, url string, status long, body string")
+        .mapInArrow(run_lane, from_arrow_schema(_ANSWERS))
         .withColumn("fetched_at", F.expr(f"timestamp_micros(response_id DIV {MAX_LANES})"))
     )
 

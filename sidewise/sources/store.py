@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sidewise import files
 from sidewise.operators.concurrency import map_concurrently
 from sidewise.operators.fields import widen
 from sidewise.operators.scratch import new_folder
-from sidewise.sources import files
 
 # Files below this size are rewritten by every merge, so that small batches don't pile up as crumbs.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
@@ -163,6 +163,16 @@ class Table:
         name = f"{version.number:012d}.json"
         files.publish_text(self.spark, f"{self.path}/versions", name, json.dumps(asdict(version)))
 
+    def retired_files(self) -> list[str]:
+        """Files of earlier states and failed writes. They are left for the owner to remove once nothing reads them."""
+        data, current = f"{self.path}/data", self.version().file_sizes
+        names = (
+            f"data/{folder}/{name}"
+            for folder in files.list_files(self.spark, data)
+            for name in files.list_files(self.spark, f"{data}/{folder}")
+        )
+        return [f"{self.path}/{name}" for name in names if name not in current]
+
     def read_files(self, version: Version, names: Sequence[str]) -> DataFrame:
         """Some of the table's files, in the columns of a version."""
         reader = self.spark.read.format(self.file_format).options(**self._options())

@@ -38,15 +38,14 @@ def keep_progress(feed: DataFrame, progress: Table, current: Table, run: StreamR
 
     def handle(batch: DataFrame, _: int) -> None:
         change = _advance(current, batch, [*division, "id"])
-        touched = materialize(change.batch.select(*division).distinct())
-        counts = change.after.join(touched, division, "left_semi").groupBy(*division).agg(
+        counts = change.after.groupBy(*division).agg(
             F.count("*").alias("match_count"),
             F.count_if("scored").alias("scored_count"),
             (F.count_if("scored") == F.count("*")).alias("complete"),
             F.max("started").alias("last_started"),
             F.max("fetched_at").alias("last_fetched"),
         )
-        progress.merge(counts, division)
+        progress.merge(counts.join(change.batch.select(*division).distinct(), division), division)
         change.commit()
 
     return run.start(fetches, handle)
@@ -62,7 +61,8 @@ def keep_team_records(feed: DataFrame, records: Table, current: Table, run: Stre
     def handle(batch: DataFrame, _: int) -> None:
         change = _advance(current, batch, ["id"])
         if records.version().notes.get("matches_version") != change.new.number:
-            deltas = materialize(_added_up(_contributions(change.batch, 1).unionByName(_contributions(change.replaced, -1))))
+            gained, taken_back = _contributions(change.batch, 1), _contributions(change.replaced, -1)
+            deltas = materialize(_added_up(gained.unionByName(taken_back)))
             totals, stored = deltas, records.read()
             if stored is not None:
                 totals = _added_up(deltas.unionByName(stored.join(deltas, "team_id", "left_semi")))

@@ -57,8 +57,8 @@ def stream_team_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _follow_matches(data: Dataset, keep: Callable[[DataFrame, Table, Table, StreamRun], StreamingQuery]) -> DataFrame:
-    store = working_store(data.spark)
-    keep(replay(data.feed("matches"), "seq"), store.table("result"), store.table("current"), _run(store)).awaitTermination()
+    store, feed = working_store(data.spark), replay(data.feed("matches"), "seq")
+    keep(feed, store.table("result"), store.table("current"), _run(store)).awaitTermination()
     return store.read("result")
 
 

@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sidewise.operators.scratch import scratch_scope
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+BatchHandler = Callable[[DataFrame, int], object]
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -28,7 +27,7 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Call ``handle`` with each batch and its number. After a stop the last batch may come again."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
@@ -37,16 +36,21 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-        with _state_on_disk(stream.sparkSession):
+        with _state_defaults(stream.sparkSession):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires must not live on the heap, so use RocksDB unless the session has chosen."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, keep state in one RocksDB per core: it never expires, so not on the heap."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

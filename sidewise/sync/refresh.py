@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sidewise import defaults
 from sidewise.ingest.batches import Batch
 from sidewise.operators.concurrency import map_concurrently, run_concurrently
-from sidewise.plans.freshness import FetchWindow, dimensions_are_stale, pending_fetches
+from sidewise.plans.freshness import FetchWindow, dimension_gate, pending_fetches
 from sidewise.sources.store import Change, Store
 from sidewise.sync.upstream import Upstream
 
@@ -83,30 +83,29 @@ def refresh(store: Store, upstream: Upstream, settings: RefreshSettings | None =
 
 
 def _settle_plan(store: Store, upstream: Upstream, settings: RefreshSettings) -> None:
-    listing, events = upstream.events(settings.region, settings.since), store.read("events")
-    listed, _, stored_count = run_concurrently(
-        store.spark,
-        lambda: store.table(LISTING).overwrite(listing.flat()),
-        lambda: listing.set_aside(store),
-        lambda: None if events is None else events.count(),
+    """Write down the listing and the pending events. Publishing the latter opens the run."""
+    listing = upstream.events(settings.region, settings.since)
+    run_concurrently(
+        store.spark, lambda: store.table(LISTING).overwrite(listing.flat()), lambda: listing.set_aside(store)
     )
-    listed_count = listed.batch_rows
-    wanted = (DIMENSIONS if settings.force or dimensions_are_stale(stored_count, listed_count) else ()) + RESULTS
 
-    pending_counts = Observation()
+    listed, events, pending_counts = store.read(LISTING), store.read("events"), Observation()
     pending = (
-        pending_fetches(store.read(LISTING), events, {name: store.read(name) for name in RESULTS}, settings.window)
+        pending_fetches(listed, events, {name: store.read(name) for name in RESULTS}, settings.window)
         .where(F.col("resource").isin(*settings.tables))
         .observe(pending_counts, *(F.count_if(F.col("resource") == name).alias(name) for name in RESULTS))
     )
-    change = store.table(PLAN).prepare_overwrite(pending)
+    gate, change = run_concurrently(
+        store.spark, dimension_gate(listed, events).first, lambda: store.table(PLAN).prepare_overwrite(pending)
+    )
+    wanted = (DIMENSIONS if gate.needs_sync or settings.force else ()) + RESULTS
     change.commit(
         open=True,
         run=change.new.number,
         tables=[name for name in wanted if name in settings.tables],
         grades=list(settings.grades),
         divisions=list(settings.divisions),
-        listed_events=listed_count,
+        listed_events=gate.upstream_count,
         pending_events=pending_counts.get,
     )
 

@@ -86,7 +86,8 @@ class _League:
         for request_id in range(60):
             resource = self.pick([*schemas.TABLES, "matches", "awards"])
             urls = [f"https://league.example/{resource}?page={page}" for page in range(1, self.random.randint(2, 4))]
-            requests.append(self.record(schemas.REQUESTS) | {"request_id": request_id, "resource": resource, "url": urls[0]})
+            request = {"request_id": request_id, "resource": resource, "url": urls[0]}
+            requests.append(self.record(schemas.REQUESTS) | request)
             for number, (url, link) in enumerate(zip(urls, [*urls[1:], self.pick([None] * 7 + urls[:1])]), 1):
                 for _ in range(self.pick([0, 2, 2] + [1] * 12)):
                     answer = {"request_id": request_id, "resource": resource, "url": url, "fetched_at": self.instant()}
@@ -98,7 +99,7 @@ class _League:
         resource = resource if resource in schemas.RECORDS else "teams"
         records = [self.identified(resource, schemas.RECORDS[resource]) for _ in range(self.random.randint(0, 12))]
         extras = [{}, {}, {"revision": self.pick([1, 2.0, 2.5, "3", [4], {"n": 5}, None, True])}, {"ID": 1}]
-        data = [{key: value for key, value in record.items() if value is not None or self.chance(0.5)} for record in records]
+        data = [self.without_some_nulls(record) for record in records]
         page = {
             "meta": {"current_page": number, "next_page_url": link, "total": self.pick([7, None])},
             "data": [None if self.chance(0.03) else record | self.pick(extras) for record in data],
@@ -107,21 +108,29 @@ class _League:
         broken = [
             (None, None), (429, '{"message": "slow down"}'), (502, "<html>down</html>"), (500, body), (200, None),
             (200, body[:-1]), (200, body[: len(body) // 2]), (200, body + "}"), (200, body + body), (200, f"[{body}]"),
-            (200, '{"data": {"id": 1}}'), (200, '{"data": null}'), (200, '{"data": "[]"}'), (200, '{"message": "later"}'),
+            (200, '{"data": {"id": 1}}'), (200, '{"data": null}'), (200, '{"data": "[]"}'),
+            (200, '{"message": "later"}'),
         ]
         return dict(zip(("status", "body"), self.pick(broken) if self.chance(0.15) else (200, body)))
 
+    def without_some_nulls(self, record):
+        return {key: value for key, value in record.items() if value is not None or self.chance(0.5)}
+
     def identified(self, resource, schema):
         return self.record(schema) | {"id": None if self.chance(0.05) else self.pick(IDS[resource])}
 
     def record(self, schema, parent=""):
-        return {field.name: self.value(f"{parent}_id" if field.name == "id" else field.name, field.dataType) for field in schema}
+        return {
+            field.name: self.value(f"{parent}_id" if field.name == "id" else field.name, field.dataType)
+            for field in schema
+        }
 
     def value(self, name, kind):
         if name not in NEVER_NULL and self.chance(0.07):
             return None
         if name == "alliances" and self.chance(0.6):
-            return [self.record(kind.elementType) | {"color": color} for color in self.random.sample(["red", "blue"], 2)]
+            colors = self.random.sample(["red", "blue"], 2)
+            return [self.record(kind.elementType) | {"color": color} for color in colors]
         if isinstance(kind, ArrayType):
             return [self.value("element", kind.elementType) for _ in range(self.pick([0, 1, 2, 2, 2, 2, 2, 3, 4]))]
         if isinstance(kind, StructType):

@@ -46,7 +46,9 @@ def alliance(color, score, *team_ids):
 def rows_of(table):
     """The rows of a DataFrame or an Arrow table as sorted tuples, with times in UTC and without zone."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
-    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    columns = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    ]
 
     def order(row):
         exact = [(value is None, value) for value, column in zip(row, columns) if not pa.types.is_floating(column.type)]

@@ -47,7 +47,8 @@ def test_long_rings_stars_and_loners(spark, group_limit, limit):
     large = ring(range(100)) + ring(range(100, 201)) + [(-1, leaf, True) for leaf in range(300, 360)]
     large += [(loner, loner, loner % 2 == 0) for loner in range(400, 480)]
     graphs = {1: large, 2: ring(range(3))}
-    edges = frame(spark, "graph int, a long, b long, odd boolean", [(key, *edge) for key in graphs for edge in graphs[key]])
+    rows = [(key, *edge) for key in graphs for edge in graphs[key]]
+    edges = frame(spark, "graph int, a long, b long, odd boolean", rows)
     with group_limit(limit):
         labels = rows_of(connected_components(edges, ["graph"]))
     assert labels == [(key, *row) for key in graphs for row in searched(graphs[key])]

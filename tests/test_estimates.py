@@ -28,7 +28,8 @@ def test_score_quantiles(spark, folder):
         assert row[:5] == (*key, len(scores), scores[0], scores[-1]) and sorted(row[5:]) == list(row[5:])
         for share, value in zip((0.1, 0.5, 0.9, 0.99), row[5:], strict=True):
             assert value in scores
-            assert np.less(scores, value).mean() <= share + 0.005 and np.less_equal(scores, value).mean() >= share - 0.005
+            assert np.less(scores, value).mean() <= share + 0.005
+            assert np.less_equal(scores, value).mean() >= share - 0.005
 
 
 def test_active_teams(spark, folder):
@@ -39,9 +40,11 @@ def test_active_teams(spark, folder):
         seated AS (
           SELECT *, unnest([red_0_id, red_1_id, blue_0_id, blue_1_id]) AS team,
             unnest([red_1_id, red_0_id, blue_1_id, blue_0_id]) AS partner FROM periods)
-        SELECT season_id, period, count(DISTINCT id), count(DISTINCT team), count(DISTINCT (team, partner)) FILTER (team < partner)
+        SELECT season_id, period, count(DISTINCT id), count(DISTINCT team),
+          count(DISTINCT (team, partner)) FILTER (team < partner)
         FROM seated GROUP BY ALL"""
-    for row, exact in zip(rows_of(queries.approx_active_teams(spark, folder)), rows_of(run_sql(folder, sql)), strict=True):
+    result = rows_of(queries.approx_active_teams(spark, folder))
+    for row, exact in zip(result, rows_of(run_sql(folder, sql)), strict=True):
         assert row[:3] == exact[:3] and row[3:] == pytest.approx(exact[3:], rel=0.05, abs=2)
 
 
@@ -57,7 +60,9 @@ def test_rating_percentiles(spark, folder):
 
 
 def test_standard_errors(spark, folder):
-    sql = f"SELECT event_id, teams, score FROM ({statement('stored_sides')}) WHERE len(teams) > 0 AND event_id IS NOT NULL"
+    sql = f"""
+        SELECT event_id, teams, score FROM ({statement("stored_sides")})
+        WHERE len(teams) > 0 AND event_id IS NOT NULL"""
     expected = []
     for event, sides in run_sql(folder, sql).to_pandas().groupby("event_id"):
         teams, matrix = design_matrix(sides.teams)
@@ -72,7 +77,8 @@ def test_standard_errors(spark, folder):
 
 def test_sampled_variances_of_a_large_system_are_within_a_tenth_and_its_rank_is_exact(spark):
     draw = random.Random(5)
-    lineups = [sorted(draw.sample(range(400), 2)) for _ in range(2_400)] + [[0, newcomer] for newcomer in range(400, 420)]
+    lineups = [sorted(draw.sample(range(400), 2)) for _ in range(2_400)]
+    lineups += [[0, newcomer] for newcomer in range(400, 420)]
     lineups += [[draw.randrange(500, 700), draw.randrange(700, 900)] for _ in range(2_400)]
     lineups += [[team, team + 1] for team in range(1_000, 1_020)] + [[2_000]]
     members, matrix = design_matrix(lineups)

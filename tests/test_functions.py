@@ -18,7 +18,9 @@ def test_only_iso_text_with_an_offset_is_readable(spark):
         "2024-01-12T22:00-05:00": three,
         "2024-01-13T03:00:00.25Z": three.replace(microsecond=250_000),
     }
-    unreadable = ["", "TBD", "2024", "today", "2024-01-13T03:00:00", "0000-00-00T00:00:00+00:00", "2024-01-13T03:00:00Z\n"]
+    unreadable = [
+        "", "TBD", "2024", "today", "2024-01-13T03:00:00", "0000-00-00T00:00:00+00:00", "2024-01-13T03:00:00Z\n",
+    ]
     texts = frame(spark, "text string", [(text,) for text in [*expected, *unreadable, None]])
     parsed = dict(rows_of(texts.select("text", times.parse_instant(F.col("text")))))
     assert parsed == expected | dict.fromkeys([*unreadable, None])

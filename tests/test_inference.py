@@ -22,14 +22,17 @@ def test_types_are_inferred_and_later_batches_add_columns_without_changing_any(s
         store,
         [
             {"id": 1, "points": 43, "code": "007", "at": "2024-01-05T10:00:00-05:00", "tags": [1], "unused": None},
-            {"id": 2, "points": 57.5, "Open Air": True, "at": "2024-01-06T00:00:00Z", "alliances": [alliance("red", 5, 8)]},
+            {
+                "id": 2, "points": 57.5, "Open Air": True, "at": "2024-01-06T00:00:00Z",
+                "alliances": [alliance("red", 5, 8)],
+            },
             {"id": 3, "at": "TBD"},
             {"points": 1},
         ],
     )
     types = {
-        "id": "bigint", "at": "timestamp", "at__text": "string", "code": "string", "open_air": "boolean", "points": "double",
-        "red_0_id": "bigint", "red_0_name": "string", "red_score": "bigint", "tags": "string",
+        "id": "bigint", "at": "timestamp", "at__text": "string", "code": "string", "open_air": "boolean",
+        "points": "double", "red_0_id": "bigint", "red_0_name": "string", "red_score": "bigint", "tags": "string",
     }
     assert dict(first.dtypes) == types
 
@@ -45,7 +48,8 @@ def test_types_are_inferred_and_later_batches_add_columns_without_changing_any(s
 
 def test_a_misfit_column_never_takes_the_name_of_a_real_field(store):
     table = load(store, [{"id": 1, "n": 1, "n_text": "real"}, {"id": 2, "n": 2}, {"id": 3, "n": "few"}])
-    assert rows_of(table.select("id", "n", "n_text", "n__text")) == [(1, 1, "real", None), (2, 2, None, None), (3, None, None, "few")]
+    expected = [(1, 1, "real", None), (2, 2, None, None), (3, None, None, "few")]
+    assert rows_of(table.select("id", "n", "n_text", "n__text")) == expected
 
 
 def test_records_with_endless_field_names_are_refused(store, monkeypatch):

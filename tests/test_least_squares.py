@@ -26,6 +26,11 @@ def awkward_equations():
     return [(lineup, float(draw.randint(0, 150))) for lineup in lineups]
 
 
+def one_group(equations):
+    rows = [{"members": list(teams), "weight": 1.0, "y": float(y)} for teams, y in equations]
+    return pa.RecordBatch.from_pylist(rows)
+
+
 def pseudo_inverse_rows(equations, *key):
     members, matrix = design_matrix([lineup for lineup, _ in equations])
     values = np.linalg.pinv(matrix, 1e-10) @ [target for _, target in equations]
@@ -36,7 +41,7 @@ def pseudo_inverse_rows(equations, *key):
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.sets(st.integers(0, 14), min_size=1, max_size=4), st.integers(-50, 300)), min_size=1))
 def test_in_task_solvers(dense_limit, equations):
-    group = pa.RecordBatch.from_pylist([{"members": list(teams), "weight": 1.0, "y": float(y)} for teams, y in equations])
+    group = one_group(equations)
     with mock.patch.object(kernels, "MAX_DENSE_UNKNOWNS", dense_limit):
         result = kernels.minimum_norm(group, ["y"])
     np.testing.assert_allclose(np.transpose(list(result.values())), pseudo_inverse_rows(equations), atol=1e-7)
@@ -46,7 +51,7 @@ def test_in_task_solvers(dense_limit, equations):
 def test_in_task_solvers_on_a_long_chain(length):
     draw = random.Random(2)
     equations = [([team, team + 1], float(draw.randint(0, 150))) for team in range(length)]
-    group = pa.RecordBatch.from_pylist([{"members": teams, "weight": 1.0, "y": y} for teams, y in equations])
+    group = one_group(equations)
     expected = [value for _, _, value in pseudo_inverse_rows(equations)]
     np.testing.assert_allclose(kernels.minimum_norm(group, ["y"])["y"], expected, rtol=1e-9, atol=1e-6)
 
@@ -72,7 +77,8 @@ def test_ridge(spark):
     equations = awkward_equations()[:60]
     members, matrix = design_matrix([lineup for lineup, _ in equations])
     expected = np.linalg.solve(matrix.T @ matrix + 2 * np.eye(len(members)), matrix.T @ [y for _, y in equations])
-    solved = least_squares.ridge(frame(spark, "teams array<long>, y double", equations), "teams", {"value": F.col("y")}, 2.0, 1e-8)
+    rows = frame(spark, "teams array<long>, y double", equations)
+    solved = least_squares.ridge(rows, "teams", {"value": F.col("y")}, penalty=2.0, tolerance=1e-8)
     assert_same_rows(solved.select("member", "value"), list(zip(members, expected)))
 
 

@@ -12,11 +12,13 @@ from sidewise.sources.dataset import Dataset
 from sidewise.statements import statement
 from tests.support import assert_same_rows, frame, matches_frame, rows_of, run_sql
 
-PLAYED_SIDES = f"(SELECT *, started < TIMESTAMP '2023-11-01' AS earlier FROM ({statement('stored_sides')}) WHERE scored)"
+PLAYED_SIDES = f"""(
+    SELECT *, started < TIMESTAMP '2023-11-01' AS earlier FROM ({statement("stored_sides")}) WHERE scored)"""
 LATER_FINISHES = """
     SELECT r.id, event_id, team_id, rank / max(rank) OVER (PARTITION BY event_id, division_id)
     FROM stored_rankings r JOIN stored_events e ON e.id = event_id
-    WHERE team_id IS NOT NULL AND division_id IS NOT NULL AND rank >= 1 AND start >= TIMESTAMPTZ '2023-11-01 00:00:00+00'"""
+    WHERE team_id IS NOT NULL AND division_id IS NOT NULL AND rank >= 1
+      AND start >= TIMESTAMPTZ '2023-11-01 00:00:00+00'"""
 
 
 def test_predicted_scores_beat_the_training_mean(spark, medium_dir):
@@ -55,7 +57,8 @@ def test_predicted_finishes_beat_guessing_midfield(spark, medium_dir):
     result = queries.final_rank_model(spark, medium_dir).toArrow()
     assert_same_rows(result.drop_columns("predicted_relative_rank"), run_sql(medium_dir, LATER_FINISHES))
     rows = result.to_pandas()
-    assert (rows.predicted_relative_rank - rows.relative_rank).abs().mean() <= 0.93 * (rows.relative_rank - 0.5).abs().mean()
+    error = (rows.predicted_relative_rank - rows.relative_rank).abs().mean()
+    assert error <= 0.93 * (rows.relative_rank - 0.5).abs().mean()
 
 
 def test_predicted_finishes_do_not_depend_on_later_results(spark, messy_dir):
@@ -64,7 +67,8 @@ def test_predicted_finishes_do_not_depend_on_later_results(spark, messy_dir):
     is_later = F.col("event_id").isin([event.id for event in events.where(F.col("start") >= F.lit(cutoff)).collect()])
 
     def altered(table, column):
-        return table.withColumn(column, F.when(is_later & (F.col(column) > 0), 200 - F.col(column)).otherwise(F.col(column)))
+        value = F.col(column)
+        return table.withColumn(column, F.when(is_later & (value > 0), 200 - value).otherwise(value))
 
     original = predict_finishes(rankings, events, matches, cutoff).toArrow()
     changed = predict_finishes(altered(rankings, "rank"), events, altered(matches, "red_score"), cutoff)

@@ -14,7 +14,8 @@ from tests.support import frame, rows_of
 def skewed_rows():
     draw = random.Random(3)
     keys = ["hot"] * 4 + [None] * 2 + list("abcdef")
-    return [(turn, draw.choice(keys), None if turn < 80 else draw.choice([None, *range(-5, 50)])) for turn in range(300)]
+    values = [None, *range(-5, 50)]
+    return [(turn, draw.choice(keys), None if turn < 80 else draw.choice(values)) for turn in range(300)]
 
 
 def walked_by_hand(rows, key):
@@ -59,5 +60,5 @@ def test_ranks_count_only_values_higher_by_more_than_the_tie(spark, group_limit,
     values = [5.0] * 30 + [5.5, 6.0, 6.5, 7.5, 9.0, 0.0, -1.0, -2.5]
     rows = [(number, 1, value) for number, value in enumerate(values)]
     with group_limit(limit):
-        ranked = rows_of(rank_descending(frame(spark, "id long, grp int, value double", rows), ["grp"], "value", "rank", tie))
-    assert ranked == [(*row, 1 + sum(other - row[2] > tie for other in values)) for row in rows]
+        ranked = rank_descending(frame(spark, "id long, grp int, value double", rows), ["grp"], "value", "rank", tie)
+        assert rows_of(ranked) == [(*row, 1 + sum(other - row[2] > tie for other in values)) for row in rows]

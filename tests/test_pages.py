@@ -28,7 +28,8 @@ def test_only_whole_json_with_a_data_array_is_good_and_the_rest_is_quarantined(s
 
 def test_an_element_of_the_wrong_shape_keeps_its_row_and_spoils_no_other(spark, store):
     responses = responses_frame(spark, [(1, "a", 200, page([None, 5, {"id": {}}, {"id": 4, "new": [1]}]))])
-    assert rows_of(record_index(responses, store).select("position", "record_id")) == [(0, None), (1, None), (2, None), (3, 4)]
+    index = record_index(responses, store).select("position", "record_id")
+    assert rows_of(index) == [(0, None), (1, None), (2, None), (3, 4)]
 
 
 def test_landed_responses_read_back_unchanged(spark, tmp_path):
@@ -42,7 +43,8 @@ def test_chains_end_at_the_last_page_a_failure_or_the_cap(spark, group_limit, li
     responses = responses_frame(
         spark,
         [
-            (1, "a", 429, "slow down"), (1, "a", 200, page([{}], "b")), (1, "b", 200, page([], "c")), (1, "c", 200, GOOD),
+            (1, "a", 429, "slow down"), (1, "a", 200, page([{}], "b")),
+            (1, "b", 200, page([], "c")), (1, "c", 200, GOOD),
             (2, "a", 200, page([{}], "a")),
             (3, "a", 200, page([{}], "lost")),
             (4, "a", 200, page([{}], "b")), (4, "a", 502, None), (4, "b", 200, GOOD),

@@ -27,7 +27,9 @@ def test_versions_are_thinned_out_before_the_shuffle(spark, small_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.parametrize("name", ["event_directory", "ranking_summary", "match_schedule", "team_pair_records", "scan_event_matches"])
+@pytest.mark.parametrize(
+    "name", ["event_directory", "ranking_summary", "match_schedule", "team_pair_records", "scan_event_matches"]
+)
 def test_reports_stay_in_the_jvm_and_off_a_single_partition(spark, small_dir, name):
     plan = executed_plan(ready_made()[name](spark, small_dir))
     assert not re.search("Python|InArrow|SinglePartition|Cartesian|NestedLoop", plan)

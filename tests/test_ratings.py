@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from sidewise import schemas
 from sidewise.ratings.power import rate_events, rate_events_with_vacancy
 from sidewise.ratings.upkeep import commit_with_ratings
-from sidewise.reports.events import event_report
+from sidewise.reports.events import EventReport
 from sidewise.sources.dataset import Dataset
 from sidewise.statements import statement
 from tests.support import assert_same_rows, frame, match_row, matches_frame, rows_of, run_sql
@@ -47,7 +47,7 @@ def test_colours_row_order_and_partitioning_do_not_matter(spark, messy_dir):
 def test_the_report_on_one_event_is_that_events_part_of_the_whole(spark, small_dir):
     data = Dataset(spark, small_dir)
     event = data.stored("rankings").agg(F.min("event_id")).first()[0]
-    report = event_report(*map(data.stored, ("matches", "teams", "rankings")), events=event)
+    report = EventReport(*map(data.stored, ("matches", "teams", "rankings")), events=event).tables()
     statements = ("event_summary", "rating_leaderboard", "match_schedule", "event_standings", "comparison_series")
     for table, name in zip(report.values(), statements, strict=True):
         expected = run_sql(small_dir, f"SELECT * FROM ({statement(name)}) WHERE event_id = {event}")

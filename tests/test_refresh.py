@@ -1,8 +1,6 @@
 from dataclasses import replace
 from datetime import date
 
-import pytest
-
 from sidewise import schemas
 from sidewise.plans.freshness import FetchWindow, pending_fetches
 from sidewise.sources.dataset import Dataset

@@ -3,9 +3,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from sidewise import files
 from sidewise.operators.concurrency import map_concurrently
 from sidewise.operators.scratch import Snapshot, materialize, scratch_scope, shared_folder
-from sidewise.sources import files
 
 
 def cluster_session(settings):

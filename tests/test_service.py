@@ -71,7 +71,8 @@ def test_http_transport_sends_the_token_and_turns_faults_into_answers(monkeypatc
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     transport = HttpTransport(TOKEN)
-    assert [transport(f"{HOST}/{path}") for path in ("ok", "busy", "silent")] == [(200, "é"), (429, "slow down"), (None, None)]
+    answers = [transport(f"{HOST}/{path}") for path in ("ok", "busy", "silent")]
+    assert answers == [(200, "é"), (429, "slow down"), (None, None)]
     assert TOKEN not in repr(transport)
 
 

@@ -68,6 +68,7 @@ def test_large_files_without_a_merged_key_are_not_rewritten(spark, tmp_path):
     table.overwrite(spark.range(0, 40, 1, 4).withColumn("value", F.lit("old")))
     change = table.merge(frame(spark, PAIRS, [(15, "new"), (40, "new")]))
     assert len(change.rewritten_files) == 1 and len(change.old.file_sizes.keys() & change.new.file_sizes.keys()) == 3
+    assert table.retired_files() == [f"{table.path}/{change.rewritten_files[0]}"]
     assert rows_of(table.read()) == [(key, "new" if key in (15, 40) else "old") for key in range(41)]
 
 

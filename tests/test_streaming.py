@@ -29,7 +29,8 @@ def rough_run(spark, tmp_path, monkeypatch):
         landing, publish = str(tmp_path / "landing"), Table.publish
 
         def drain():
-            start(spark.readStream.schema(rows.schema).parquet(landing), StreamRun(str(tmp_path / "progress"))).awaitTermination()
+            stream = spark.readStream.schema(rows.schema).parquet(landing)
+            start(stream, StreamRun(str(tmp_path / "progress"))).awaitTermination()
 
         def crash(self, version):
             if self.path != table.path or published:
@@ -72,7 +73,8 @@ def test_fetch_health(spark, store, messy_dir, rough_run):
 def test_page_merging(spark, messy_dir, rough_run):
     data = Dataset(spark, messy_dir)
     store = data.working_copy(*schemas.TABLES)
-    rough_run(data.responses(), "response_id", lambda stream, run: pages.merge_pages(stream, store, run), store.table("teams"), False)
+    teams = store.table("teams")
+    rough_run(data.responses(), "response_id", lambda stream, run: pages.merge_pages(stream, store, run), teams, False)
     assert_matches_statement(store.read("matches"), "refresh_stream", messy_dir)
     bad = run_sql(messy_dir, f"SELECT response_id FROM ({statement('opened_pages')}) WHERE page IS NULL")
     assert_same_rows(store.quarantine("responses").read().select("response_id"), bad)
