@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,6 +27,13 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob pattern, if any."""
+    system, location = _locate(spark, pattern)
+    in_order = system.globStatus(location)
+    return in_order[-1].getPath().toString() if in_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)
@@ -40,7 +47,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a small text file appear whole or not at all. An existing one is never replaced."""
     system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    _, draft = _locate(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise import schemas
 from sidewise.ingest.flatten import FLATTENERS
 from sidewise.ingest.pages import decode_elements
 from sidewise.operators.concurrency import run_concurrently
@@ -19,6 +18,11 @@ FEED_ORIGIN = ("_seq",)
 PAGE_ORIGIN = ("_response_id", "_position")
 
 
+def page_origin() -> list[Column]:
+    """A page element's response and position, as provenance columns."""
+    return [F.col(name.removeprefix("_")).alias(name) for name in PAGE_ORIGIN]
+
+
 def current_records(feed: DataFrame) -> DataFrame:
     """The last fetched version of each record of a feed. Records without id are left out."""
     return latest(feed.where(F.col("id").isNotNull()), ["id"], ["seq"])
@@ -40,8 +44,7 @@ class Batch:
     @classmethod
     def of_elements(cls, resource: str, elements: DataFrame) -> Batch:
         """The resource's records among the elements of pages."""
-        origin = [F.col(name.removeprefix("_")).alias(name) for name in PAGE_ORIGIN]
-        records = decode_elements(elements.where(F.col("resource") == resource), schemas.RECORDS[resource], origin)
+        records = decode_elements(elements.where(F.col("resource") == resource), resource, page_origin())
         return cls.of_records(resource, records, PAGE_ORIGIN)
 
     @classmethod

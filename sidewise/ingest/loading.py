@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from sidewise import schemas
 from sidewise.defaults import MAX_PAGES, PAGE_SIZE
-from sidewise.ingest.batches import PAGE_ORIGIN, Batch
+from sidewise.ingest.batches import PAGE_ORIGIN, page_origin
 from sidewise.ingest.chains import accepted_responses, unfinished_requests, walk_chains
-from sidewise.ingest.pages import quarantine_bad_responses, unpack_responses
+from sidewise.ingest.flatten import FLATTENERS
+from sidewise.ingest.pages import decoded_record, quarantine_bad_responses, unpack_responses
 from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import having_id
-from sidewise.operators.versions import newer_than
 from sidewise.sources.landing import land_responses, read_landed
 from sidewise.sources.service import FetchPolicy, Transport, fetch_responses
 from sidewise.sources.store import Store
@@ -64,14 +64,16 @@ def merge_responses(store: Store, responses: DataFrame) -> None:
     A stored row remembers the page it came from and gives way only to a later one, so responses may
     be merged in any order and more than once. Each body is parsed once.
     """
-    unpacked = materialize(unpack_responses(responses).drop("meta"))
-    elements, has_id = unpacked.where(F.col("position").isNotNull()), F.col("record_id").isNotNull()
-    origin = ["response_id", "position"]
-    without_id = elements.where(~has_id).select(*origin, "resource", F.to_json("record").alias("record"))
+    has_id, origin = F.col("record_id").isNotNull(), ["response_id", "position"]
+    decoded = {name: F.when(F.col("resource") == name, decoded_record(name)) for name in schemas.TABLES}
+    unpacked = materialize(
+        unpack_responses(responses).withColumns({**decoded, "record": F.when(~has_id, F.to_json("record"))})
+    )
+    without_id = unpacked.where(F.col("position").isNotNull() & ~has_id).select(*origin, "resource", "record")
 
     def merge(resource: str) -> None:
-        table, winners = store.table(resource), Batch.of_elements(resource, elements.where(has_id)).flat()
-        table.merge(newer_than(winners, table.read(provenance=True), ["id"], PAGE_ORIGIN))
+        records = unpacked.where(has_id & (F.col("resource") == resource)).select(*page_origin(), f"{resource}.*")
+        store.table(resource).prepare_newest(FLATTENERS[resource](records, PAGE_ORIGIN), ["id"], PAGE_ORIGIN).commit()
 
     run_concurrently(
         store.spark,

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sidewise import schemas
 from sidewise.defaults import DIVISIONS
@@ -82,10 +81,14 @@ def quarantine_bad_responses(unpacked: DataFrame, store: Store) -> None:
     store.set_aside("responses", bad.distinct(), ["response_id"])
 
 
-def decode_elements(elements: DataFrame, schema: StructType, carry: Sequence[Column | str]) -> DataFrame:
-    """The ``carry`` columns and the declared fields of each record. Other keys are ignored."""
-    decoded = elements.withColumn("record", F.try_variant_get("record", "$", schema.simpleString()))
-    return decoded.select(*carry, "record.*")
+def decoded_record(resource: str) -> Column:
+    """An element's ``record`` as a struct of the resource's declared fields. Other keys are ignored."""
+    return F.try_variant_get("record", "$", schemas.RECORDS[resource].simpleString())
+
+
+def decode_elements(elements: DataFrame, resource: str, carry: Sequence[Column | str]) -> DataFrame:
+    """The ``carry`` columns and the declared fields of each element's record."""
+    return elements.withColumn("record", decoded_record(resource)).select(*carry, "record.*")
 
 
 def record_index(responses: DataFrame, store: Store) -> DataFrame:
@@ -116,4 +119,4 @@ def read_division_pages(
     by_page = answers.withColumn("page", F.concat_ws(" ", "request_id", "url"))
     elements = page_elements(latest(by_page, ["page"], ["response_id"]))
     origin = ["response_id", "position"]
-    return FLATTENERS[resource](decode_elements(elements, schemas.RECORDS[resource], origin), origin)
+    return FLATTENERS[resource](decode_elements(elements, resource, origin), origin)

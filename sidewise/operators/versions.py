@@ -31,6 +31,8 @@ def newer_than(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str],
     """
     if stored is None or not set(version) <= set(stored.columns):
         return batch
-    known = stored.dropna(subset=list(version)).select(*keys, F.struct(*version).alias("_known"))
+    # Narrowed first: a small batch can be broadcast for a semi join, but not for its own outer join.
+    rivals = stored.dropna(subset=list(version)).join(batch.select(*keys), list(keys), "left_semi")
+    known = rivals.select(*keys, F.struct(*version).alias("_known"))
     wins = F.col("_known").isNull() | (F.struct(*version) > F.col("_known"))
     return batch.join(known, list(keys), "left").where(wins).select(*batch.columns)

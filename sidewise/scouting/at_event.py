@@ -11,7 +11,7 @@ from sidewise.operators.ordered import rank_descending
 from sidewise.operators.scratch import materialize
 from sidewise.operators.versions import latest
 from sidewise.ratings.power import RATINGS, rate, rate_events
-from sidewise.ratings.sides import at_events, meetings, played, qualifiers, seats, sides, sum_over_teams
+from sidewise.ratings.sides import at_events, meetings, outcomes, played, qualifiers, seats, sides, sum_over_teams
 from sidewise.reports.events import CHARTS
 
 # The best-ranked teams of a division choose partners rather than being chosen.

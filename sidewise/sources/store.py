@@ -25,6 +25,7 @@ from sidewise import files
 from sidewise.operators.concurrency import map_concurrently
 from sidewise.operators.fields import widen
 from sidewise.operators.scratch import new_folder
+from sidewise.operators.versions import latest, newer_than
 
 # Files below this size are rewritten by every merge, so that small batches don't pile up as crumbs.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
@@ -92,10 +93,8 @@ class Table:
 
     def version(self) -> Version:
         """The current state; its number is 0 if the table has never been written."""
-        listings = files.list_files(self.spark, f"{self.path}/versions")
-        if not listings:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/versions/{max(listings)}")))
+        listing = files.last_match(self.spark, f"{self.path}/versions/*.json")
+        return Version(**json.loads(files.read_text(self.spark, listing))) if listing else Version()
 
     def read(self, provenance: bool = False) -> DataFrame | None:
         """The current rows, or None if the table does not exist."""
@@ -116,7 +115,7 @@ class Table:
         return Change(self, old, Version(old.number + 1, rows.schema.jsonValue(), written), list(written), row_count)
 
     def merge(self, batch: DataFrame, keys: Sequence[str] = ("id",)) -> Change:
-        """Insert new keys, replace the rows of known keys whole, and keep the rest."""
+        """Insert new keys, replace the rows of known keys by the batch's rows, and keep the rest."""
         return self.prepare_merge(batch, keys).commit()
 
     def prepare_merge(
@@ -143,6 +142,11 @@ class Table:
         new = replace(new, file_sizes=kept | written)
         return Change(self, old, new, list(written), row_count, sorted(affected), keys)
 
+    def prepare_newest(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Change:
+        """Prepare a merge that leaves each key the one row, stored or new, that is highest in the ``order`` columns."""
+        winners = newer_than(latest(batch, keys, order), self.read(provenance=True), keys, order)
+        return self.prepare_merge(winners, keys)
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> Change:
         """Add the rows whose keys the table lacks. Once small files have piled up, they are folded together."""
         old = self.version()

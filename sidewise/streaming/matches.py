@@ -7,8 +7,6 @@ batch that comes again after a stop finds the same changes, or none.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,16 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 from sidewise.functions.times import parse_instant
 from sidewise.ingest.flatten import flat_matches
 from sidewise.operators.scratch import materialize
-from sidewise.operators.versions import latest, newer_than
 from sidewise.ratings.sides import SCORES, SLOT_IDS, outcomes, played, seats, sides
 from sidewise.ratings.upkeep import commit_with_ratings
-from sidewise.sources.store import Change, Table
+from sidewise.sources.store import Table
 from sidewise.streaming.runner import StreamRun
 
 
 def keep_ratings(feed: DataFrame, ratings: Table, current: Table, run: StreamRun) -> StreamingQuery:
     """Keep every team's ratings at every event current."""
-    return run.start(_results(feed), lambda batch, _: commit_with_ratings(_advance(current, batch, ["id"]), ratings))
+
+    def handle(batch: DataFrame, _: int) -> None:
+        commit_with_ratings(current.prepare_newest(batch, ["id"], ["seq"]), ratings)
+
+    return run.start(_results(feed), handle)
 
 
 def keep_progress(feed: DataFrame, progress: Table, current: Table, run: StreamRun) -> StreamingQuery:
@@ -37,7 +38,7 @@ def keep_progress(feed: DataFrame, progress: Table, current: Table, run: StreamR
     )
 
     def handle(batch: DataFrame, _: int) -> None:
-        change = _advance(current, batch, [*division, "id"])
+        change = current.prepare_newest(batch, [*division, "id"], ["seq"])
         counts = change.after.groupBy(*division).agg(
             F.count("*").alias("match_count"),
             F.count_if("scored").alias("scored_count"),
@@ -59,7 +60,7 @@ def keep_team_records(feed: DataFrame, records: Table, current: Table, run: Stre
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        change = _advance(current, batch, ["id"])
+        change = current.prepare_newest(batch, ["id"], ["seq"])
         if records.version().notes.get("matches_version") != change.new.number:
             gained, taken_back = _contributions(change.batch, 1), _contributions(change.replaced, -1)
             deltas = materialize(_added_up(gained.unionByName(taken_back)))
@@ -78,10 +79,6 @@ def _results(feed: DataFrame) -> DataFrame:
     return flat.select("id", "seq", "event_id", "scored", *SCORES, *SLOT_IDS)
 
 
-def _advance(current: Table, batch: DataFrame, keys: Sequence[str]) -> Change:
-    return current.prepare_merge(newer_than(latest(batch, keys, ["seq"]), current.read(), keys, ["seq"]), keys)
-
-
 def _contributions(matches: DataFrame, sign: int) -> DataFrame:
     figures = outcomes() | {"points_for": F.col("score"), "points_against": F.col("opponent_score")}
     return seats(sides(played(matches))).select(

@@ -3,10 +3,12 @@
 import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import starmap
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,12 +51,11 @@ def rows_of(table):
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
     ]
-
-    def order(row):
-        exact = [(value is None, value) for value, column in zip(row, columns) if not pa.types.is_floating(column.type)]
-        return exact, [round(value, 4) for value in row if isinstance(value, float)]
-
-    return sorted(zip(*(column.to_pylist() for column in columns)), key=order)
+    exact = [column for column in columns if not (pa.types.is_floating(column.type) or pa.types.is_list(column.type))]
+    keys = exact + [pc.round(column, 4) for column in columns if pa.types.is_floating(column.type)]
+    names = [str(number) for number in range(len(keys))]
+    order = pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names])
+    return list(zip(*(column.take(order).to_pylist() for column in columns)))
 
 
 def assert_same_rows(actual, expected, tolerance=1e-6):
@@ -65,7 +66,8 @@ def assert_same_rows(actual, expected, tolerance=1e-6):
         return math.isclose(a, b, abs_tol=tolerance) if isinstance(a, float) and b is not None else a == b
 
     for got_row, wanted_row in zip(got, wanted):
-        assert len(got_row) == len(wanted_row) and all(map(same, got_row, wanted_row)), f"{got_row} != {wanted_row}"
+        if got_row != wanted_row:
+            assert all(starmap(same, zip(got_row, wanted_row, strict=True))), f"{got_row} != {wanted_row}"
     assert len(got) == len(wanted)
 
 

@@ -1,40 +1,43 @@
-"""Every ready-made query that has a SQL statement must return what DuckDB makes of it."""
+"""Every ready-made query must run on supplied, messy and empty tables, and agree with its SQL statement if any."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from sidewise.operators.scratch import scratch_scope
 from sidewise.registry import ready_made
 from sidewise.statements import statement_files
 from tests.support import assert_matches_statement
 
 QUERIES = ready_made()
-STATED = [name for name in QUERIES if name in statement_files()]
 
 # Systems that span events are solved to a coarser precision.
 TOLERANCES = {"ratings_pooled": 1e-4, "season_ratings": 1e-4}
 
 
 def pytest_generate_tests(metafunc):
-    if "scale" in metafunc.fixturenames:
-        metafunc.parametrize("scale", metafunc.config.getoption("scales").split(","))
-
-
-def check(spark, name, folder):
-    assert_matches_statement(QUERIES[name](spark, folder), name, folder, TOLERANCES.get(name, 1e-6))
+    metafunc.parametrize("tables", [*metafunc.config.getoption("scales").split(","), "messy", "empty"])
+    metafunc.parametrize("name", QUERIES)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_supplied_tables(spark, data_root, scale, name):
-    check(spark, name, str(data_root / scale))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_root, messy_dir, empty_dir):
+    """The selected checks, started side by side because a query on small tables leaves most cores idle."""
 
+    def check(tables, name):
+        folder = {"messy": messy_dir, "empty": empty_dir}.get(tables, str(data_root / tables))
+        with scratch_scope():
+            result = QUERIES[name](spark, folder)
+            if name in statement_files():
+                assert_matches_statement(result, name, folder, TOLERANCES.get(name, 1e-6))
+            else:
+                assert result.toArrow().num_rows or tables == "empty"
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables(spark, messy_dir, name):
-    check(spark, name, messy_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        QUERIES[name](spark, empty_dir).collect()
+def test_query(request, outcomes, tables, name):
+    outcomes[request.node.name].result()
