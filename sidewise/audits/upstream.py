@@ -18,7 +18,7 @@ from sidewise.ingest.pages import page_elements, unpack_responses
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import having_id, without_keys
-from sidewise.operators.versions import latest
+from sidewise.operators.versions import drop_copies
 from sidewise.plans.freshness import FetchWindow, closed_events
 from sidewise.ratings.sides import SCORES, SLOT_IDS
 from sidewise.sources.store import Store
@@ -51,14 +51,14 @@ def sort_match_records(feed: DataFrame, store: Store) -> None:
     """Write each fetched record once: whole to the quarantine with the ``rules`` it breaks, or else as sound."""
     broken_rules = F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in match_rules().items())))
     broken = feed.where(reduce(or_, match_rules().values()))
-    store.set_aside(BROKEN_MATCHES, latest(broken, ["seq"], ["fetched_at"]).withColumn("rules", broken_rules), ["seq"])
-    sound = without_keys(latest(feed, ["seq"], ["fetched_at"]), store.quarantine(BROKEN_MATCHES).read(), ["seq"])
+    store.set_aside(BROKEN_MATCHES, drop_copies(broken, "seq").withColumn("rules", broken_rules), ["seq"])
+    sound = without_keys(drop_copies(feed, "seq"), store.quarantine(BROKEN_MATCHES).read(), ["seq"])
     store.table(SOUND_MATCHES).append_new(sound, ["seq"])
 
 
 def field_profile(responses: DataFrame) -> DataFrame:
     """Per resource and top-level key of its records: how often it is there or null, and its kinds of value."""
-    elements = page_elements(latest(responses, ["response_id"], ["fetched_at"]))
+    elements = page_elements(drop_copies(responses, "response_id"))
     # A null key stands for the record itself, so that records are counted in the same pass.
     keys = F.concat(F.map_entries(entries(F.col("record"))), F.array(F.lit(None)))
     cells = elements.select("resource", "fetched_at", F.inline(keys))

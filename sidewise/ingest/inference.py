@@ -77,7 +77,10 @@ def _cells(records: DataFrame) -> DataFrame:
 
 
 def _typed(cells: DataFrame) -> DataFrame:
-    """Cells as ``text`` and ``type``, both null for a null value, under names that any format allows."""
+    """Cells as ``text`` and ``type``, both null for a null value, under names that any format allows.
+
+    Keys that differ only in case or punctuation share a column.
+    """
     kind, text = F.col("kind"), F.col("text")
     cell_type = (
         F.when(kind == "boolean", "boolean")
@@ -86,7 +89,9 @@ def _typed(cells: DataFrame) -> DataFrame:
         .when(parse_instant(text).isNotNull(), "timestamp")
         .when(kind.isNotNull(), "string")
     )
-    name = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+", "_")
+    plain = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+", "_")
+    # A leading underscore would mark the column as provenance.
+    name = F.regexp_replace(plain, "^(?=_|$)", "field")
     described = cells.withColumns({"kind": json_kind(F.col("value")), "text": F.col("value").cast("string")})
     return described.select("id", name.alias("name"), "turn", "text", cell_type.alias("type"))
 

@@ -23,6 +23,11 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return newest(rows, keys, version, 1, "_place").drop("_place")
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of the identical rows that share a key. For wide or nested rows it is cheaper than ``distinct``."""
+    return latest(rows, [key], [key])
+
+
 def newer_than(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The batch rows that no stored row equals or beats in ``version``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sidewise.defaults import COLORS
 from sidewise.functions.times import month_text
-from sidewise.operators.skew import lookup_join
+from sidewise.operators.scratch import materialize
 from sidewise.ratings.power import in_seasons
 from sidewise.ratings.sides import SCORES
 
@@ -74,7 +74,8 @@ def rating_percentiles(ratings: DataFrame, events: DataFrame) -> DataFrame:
     shares = F.expr(f"array({', '.join(f'{cut / _PERCENTILE_BANDS}D' for cut in range(1, _PERCENTILE_BANDS))})")
     cuts = rated.groupBy("season_id").agg(F.percentile_approx("opr", shares, _QUANTILE_ACCURACY).alias("cuts"))
 
-    placed, band = lookup_join(rated, cuts, ["season_id"]).withColumn("band", F.lit(0)), F.col("band")
+    # Written down, the cuts are known to be small before the ratings would be shuffled by season.
+    placed, band = rated.join(materialize(cuts), "season_id").withColumn("band", F.lit(0)), F.col("band")
     step = _PERCENTILE_BANDS
     while step := step // 2:
         is_above = F.col("opr") > F.element_at("cuts", band + step)

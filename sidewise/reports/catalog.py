@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise.operators.fields import append_labelled
 from sidewise.sources.store import Store
 
+_COLUMN_FACTS = ("ordinal", "column_name", "column_type")
 _NAME_COLUMNS = {"events": "name", "teams": "team_name", "matches": "name", "rankings": "team_name"}
 
 # For each table, a sum that moves when rows are lost, doubled or left stale.
@@ -27,10 +29,10 @@ def describe(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> Dat
     def columns_of(table: DataFrame | None) -> DataFrame:
         if table is None:
             return spark.sql("SELECT 0L, string(NULL), string(NULL), false, bigint(NULL)")
-        columns = F.array(*(F.struct(*_column_facts(table, name)) for name in table.columns))
-        return table.agg(F.count("*").alias("row_count")).select(F.inline(columns), F.lit(True), "row_count")
+        counted = table.agg(F.count("*").alias("row_count"))
+        return _per_column(counted, table).select(*_COLUMN_FACTS, F.lit(True), "row_count")
 
-    names = ("ordinal", "column_name", "column_type", "table_exists", "row_count")
+    names = (*_COLUMN_FACTS, "table_exists", "row_count")
     return append_labelled({name: columns_of(table).toDF(*names) for name, table in tables.items()}, "table_name")
 
 
@@ -38,11 +40,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of each table, with the number of rows and of those where it is ``filled``."""
 
     def profile(table: DataFrame) -> DataFrame:
-        columns = (
-            F.struct(*_column_facts(table, name), F.count("*").alias("row_count"), F.count(name).alias("filled"))
-            for name in table.columns
-        )
-        return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        counted = table.agg(F.count("*").alias("row_count"), F.array(*map(F.count, table.columns)).alias("counts"))
+        return _per_column(counted, table).selectExpr(*_COLUMN_FACTS, "row_count", "counts[ordinal - 1] AS filled")
 
     return append_labelled({name: profile(table) for name, table in tables.items()}, "table_name")
 
@@ -74,9 +73,8 @@ def control_totals(store: Store) -> DataFrame:
     return append_labelled(totals, "table_name")
 
 
-def _column_facts(table: DataFrame, name: str) -> list[Column]:
-    return [
-        F.lit(table.columns.index(name) + 1).cast("long").alias("ordinal"),
-        F.lit(name).alias("column_name"),
-        F.lit(table.schema[name].dataType.simpleString()).alias("column_type"),
-    ]
+def _per_column(summary: DataFrame, table: DataFrame) -> DataFrame:
+    """A table's one-row summary, repeated for each of its columns with that column's number, name and type."""
+    facts = [dict(zip(_COLUMN_FACTS, (number, *column))) for number, column in enumerate(table.dtypes, 1)]
+    schema = "array<struct<ordinal long, column_name string, column_type string>>"
+    return summary.select("*", F.inline(F.from_json(F.lit(json.dumps(facts)), schema)))

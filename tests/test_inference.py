@@ -52,6 +52,10 @@ def test_a_misfit_column_never_takes_the_name_of_a_real_field(store):
     assert rows_of(table.select("id", "n", "n_text", "n__text")) == expected
 
 
+def test_keys_that_would_make_hidden_or_empty_names_get_a_prefix(store):
+    assert load(store, [{"id": 1, "_links": "a", "": "b"}]).columns == ["id", "field", "field_links"]
+
+
 def test_records_with_endless_field_names_are_refused(store, monkeypatch):
     monkeypatch.setattr(inference, "MAX_COLUMNS", 2)
     with pytest.raises(ValueError, match="too many"):
