@@ -13,7 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.operators import kernels
+from sidewise.operators.in_task import graphs
+from sidewise.operators.in_task.groups import map_groups
 from sidewise.operators.scratch import materialize
 from sidewise.operators.skew import by_group_size, lookup_join
 
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 def _in_tasks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     output = "node long, component long, nodes long, odd_cycle boolean"
-    return kernels.map_groups(edges.select(*keys, "a", "b", "odd"), keys, kernels.components, output)
+    return map_groups(edges.select(*keys, "a", "b", "odd"), keys, graphs.components, output)
 
 
 def _across_tasks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,9 +20,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidewise.operators import blocks
 from sidewise.operators.concurrency import run_concurrently
-from sidewise.operators.kernels import Kernel, map_gathered
+from sidewise.operators.in_task import blocks
+from sidewise.operators.in_task.groups import Kernel, map_gathered
 from sidewise.operators.scratch import Snapshot, materialize
 from sidewise.operators.skew import Method, max_group_rows
 

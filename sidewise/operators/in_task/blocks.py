@@ -2,20 +2,17 @@
 
 A block's vectors, a chunk's matrix cells and the messages between them are NumPy arrays that Spark
 moves as binary values, so a shuffle carries one row per pair of blocks instead of one per cell.
-The module imports nothing from the package and travels to executors with the task.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from sidewise.operators.in_task.groups import run_starts
 
 CELL = np.dtype([("to_block", "i4"), ("to_index", "i4"), ("from_index", "i4"), ("weight", "f8")])
 
@@ -63,13 +60,13 @@ class Step:
             for chunk in batch.to_pylist():
                 cells = np.frombuffer(chunk["cells"], CELL)
                 _, scaled, _ = self._move(chunk)
-                starts = _run_starts(cells["to_block"], cells["to_index"])
+                starts = run_starts(cells["to_block"], cells["to_index"])
                 entries = np.empty(len(starts), self._entry())
                 entries["index"] = cells["to_index"][starts]
                 for target, values in enumerate(scaled):
                     entries["sums"][:, target] = np.add.reduceat(cells["weight"] * values[cells["from_index"]], starts)
                 blocks = cells["to_block"][starts]
-                borders = _run_starts(blocks)
+                borders = run_starts(blocks)
                 messages = [part.tobytes() for part in np.split(entries, borders[1:])]
                 yield pa.record_batch({"block": blocks[borders], "message": messages})
 
@@ -107,7 +104,3 @@ def _unpack(block: dict) -> tuple[np.ndarray, np.ndarray]:
 
 def _one_value(array: np.ndarray) -> np.ndarray:
     return np.array([array.tobytes()], dtype=object)
-
-
-def _run_starts(*columns: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(columns, prepend=-1).any(axis=0))

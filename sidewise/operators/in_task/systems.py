@@ -1,75 +1,25 @@
-"""NumPy steps that run inside tasks, each on one group whose size has been checked.
-
-The module imports nothing from the package and travels to executors with the task, so they need
-NumPy and PyArrow but no copy of the library.
-"""
+"""Solving one least-squares system that fits in a task."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Up to this many unknowns a system is factorised; beyond, it stays sparse and is solved by iteration.
 MAX_DENSE_UNKNOWNS = 1_000
 
+# As shares of the matrix's largest values: a pivot this small is suspect, and an eigenvalue this small is zero.
 _PIVOT_CUTOFF = 1e-6
 _EIGENVALUE_CUTOFF = 1e-12
+
+# Where the iteration ends, and by how much it must miss a probe of size one for a member to count as free.
 _RELATIVE_RESIDUAL = 1e-13
 _FREEDOM_THRESHOLD = 1e-9
 
-Kernel = Callable[[pa.RecordBatch], dict[str, np.ndarray]]
-
-
-def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, output: str) -> DataFrame:
-    """Call ``kernel`` on each group, and return the keys beside the ``output`` columns it gives."""
-    return map_gathered(rows.repartition(*keys), keys, kernel, output)
-
-
-def map_gathered(rows: DataFrame, keys: Sequence[str], kernel: Kernel, output: str) -> DataFrame:
-    """Like ``map_groups``, for rows whose groups each lie in one partition already.
-
-    Sorted groups share Arrow batches, where ``applyInArrow`` would open a stream for each; with
-    groups of a hundred rows that overhead outweighs the work.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            batch = pa.concat_batches([*unfinished, batch])
-            starts = _group_starts(batch, keys)
-            if len(starts) > 1:
-                yield _apply(kernel, batch, keys, starts)
-            unfinished = [batch.slice(starts[-1])]
-        for batch in unfinished:
-            yield _apply(kernel, batch, keys, np.array([0, batch.num_rows]))
-
-    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(output)])
-    return rows.sortWithinPartitions(*keys).mapInArrow(run, schema)
-
-
-def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    fields = pa.table(batch.select(keys)).flatten().columns
-    codes = [field.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy() for field in fields]
-    return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
-
-
-def _apply(kernel: Kernel, batch: pa.RecordBatch, keys: Sequence[str], borders: np.ndarray) -> pa.RecordBatch:
-    results = [kernel(batch.slice(start, stop - start)) for start, stop in zip(borders, borders[1:])]
-    names = list(results[0])
-    key_rows = np.repeat(borders[:-1], [len(result[names[0]]) for result in results])
-    columns = {key: batch[key].take(key_rows) for key in keys}
-    return pa.record_batch(columns | {name: np.concatenate([result[name] for result in results]) for name in names})
-
 
 def minimum_norm(group: pa.RecordBatch, targets: Sequence[str]) -> dict[str, np.ndarray]:
     """Solve one system of ``members``, ``weight`` and target totals for all targets."""
@@ -111,12 +61,14 @@ class _Matrix(NamedTuple):
 
 
 def _normal_equations(group: pa.RecordBatch, targets: Sequence[str]) -> tuple[np.ndarray, _Matrix, np.ndarray]:
+    """The sorted members, A'A, and A'y for each target, where A has a 1 for each member of each lineup."""
     lineups = group["members"]
     members, column = np.unique(lineups.flatten().to_numpy(), return_inverse=True)
     sizes = np.diff(lineups.offsets.to_numpy())
     row, weight = np.repeat(np.arange(len(sizes)), sizes), group["weight"].to_numpy()
     totals = np.array([np.bincount(column, group[target].to_numpy()[row]) for target in targets])
 
+    # Two entries share a lineup if they have the same row, however far apart they stand in it.
     mates = [np.empty((2, 0), int)]
     mates += [np.flatnonzero(row[:-gap] == row[gap:]) + [[0], [gap]] for gap in range(1, sizes.max())]
     first, second = np.concatenate(mates, axis=1)
@@ -165,27 +117,3 @@ def _spectrum(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values, vectors = np.linalg.eigh(matrix)
     nonzero = values > _EIGENVALUE_CUTOFF * values[-1]
     return values[nonzero], vectors[:, nonzero]
-
-
-def components(group: pa.RecordBatch) -> dict[str, np.ndarray]:
-    """Connected components of one graph of edges ``a``, ``b`` and ``odd``.
-
-    Every node is split into an even and an odd copy, and odd edges cross between the two kinds.
-    A node's copies then meet exactly when its component has an odd cycle.
-    """
-    nodes, ends = np.unique([group["a"].to_numpy(), group["b"].to_numpy()], return_inverse=True)
-    a, b = 2 * ends.reshape(2, -1)
-    b = b + group["odd"].to_numpy(zero_copy_only=False)
-    a, b = np.concatenate([a, a ^ 1]), np.concatenate([b, b ^ 1])
-    root = np.arange(2 * len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    lowest = root[::2] // 2
-    return {
-        "node": nodes,
-        "component": nodes[lowest],
-        "nodes": np.bincount(lowest)[lowest],
-        "odd_cycle": root[::2] == root[1::2],
-    }

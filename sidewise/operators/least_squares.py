@@ -14,7 +14,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.operators import conjugate_gradient, kernels
+from sidewise.operators import conjugate_gradient
+from sidewise.operators.in_task import systems
+from sidewise.operators.in_task.groups import map_groups
 from sidewise.operators.scratch import materialize
 from sidewise.operators.skew import by_group_size, max_group_rows
 
@@ -101,4 +103,4 @@ def _lineups(weighted: DataFrame, keys: Sequence[str], targets: Sequence[str]) -
 
 def _in_tasks(weighted: DataFrame, keys: Sequence[str], targets: Sequence[str]) -> DataFrame:
     output = ", ".join(["member long", "equations long", *(f"{name} double" for name in targets)])
-    return kernels.map_groups(weighted, keys, partial(kernels.minimum_norm, targets=targets), output)
+    return map_groups(weighted, keys, partial(systems.minimum_norm, targets=targets), output)

@@ -15,8 +15,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.operators import kernels, least_squares
+from sidewise.operators import least_squares
 from sidewise.operators.components import connected_components
+from sidewise.operators.in_task import systems
+from sidewise.operators.in_task.groups import map_groups
 from sidewise.operators.scratch import Snapshot, materialize
 from sidewise.operators.skew import by_listed_keys, lookup_join
 
@@ -30,7 +32,7 @@ _RELATIVE_ERROR = 0.19
 
 
 def variance_factors(
-    equations: DataFrame, keys: Sequence[str], members: str, max_exact_members: int = kernels.MAX_DENSE_UNKNOWNS
+    equations: DataFrame, keys: Sequence[str], members: str, max_exact_members: int = systems.MAX_DENSE_UNKNOWNS
 ) -> DataFrame:
     """``keys``, ``member``, its ``variance_factor`` and the exact ``matrix_rank`` of its group.
 
@@ -67,7 +69,7 @@ def _too_large(lineups: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
 
 def _factorised(lineups: DataFrame, keys: Sequence[str]) -> DataFrame:
     output = "member long, variance_factor double, matrix_rank long"
-    return kernels.map_groups(lineups, keys, kernels.variance_factors, output)
+    return map_groups(lineups, keys, systems.variance_factors, output)
 
 
 def _by_component(lineups: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:

@@ -5,16 +5,18 @@ They come from mergeable sketches: a season is a huge group, but only its sketch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.defaults import COLORS
+from sidewise.functions.alliances import side_teams
 from sidewise.functions.times import month_text
 from sidewise.operators.scratch import materialize
 from sidewise.ratings.power import in_seasons
-from sidewise.ratings.sides import SCORES
+from sidewise.ratings.sides import SCORES, SLOT_IDS
 
 # Quantiles are off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 2_000
@@ -40,20 +42,19 @@ def score_quantiles(matches: DataFrame, events: DataFrame, percents: Sequence[in
 
 def activity(matches: DataFrame, events: DataFrame) -> DataFrame:
     """Started matches and estimated distinct teams and partnerships, per month and for 'all' of a season."""
-    slots = []
-    for color in COLORS:
-        first, second = f"{color}_0_id", f"{color}_1_id"
-        pair = f"if({first} != {second}, xxhash64(least({first}, {second}), greatest({first}, {second})), NULL)"
-        slots += [f"{first}, {pair}", f"{second}, NULL"]
-    monthly = (
-        in_seasons(matches.where(F.col("started").isNotNull()), events)
-        .withColumn("month", month_text(F.col("started")))
-        .selectExpr("season_id", "month", f"stack({len(slots)}, {', '.join(slots)}) AS (teams, partnerships)")
-        .groupBy("season_id", "month")
-        .agg(
-            F.expr(f"count(*) DIV {len(slots)}").alias("match_count"),
-            *(F.hll_sketch_agg(name, _DISTINCT_PRECISION).alias(name) for name in ("teams", "partnerships")),
-        )
+
+    def partnership(color: str) -> Column:
+        teams = side_teams(color)
+        return F.when(F.size(teams) > 1, F.xxhash64(teams))
+
+    def sketch(columns: Iterable[Column | str]) -> Column:
+        return reduce(F.hll_union, (F.hll_sketch_agg(column, _DISTINCT_PRECISION) for column in columns))
+
+    started = in_seasons(matches.where(F.col("started").isNotNull()), events)
+    monthly = started.groupBy("season_id", month_text(F.col("started")).alias("month")).agg(
+        F.count("*").alias("match_count"),
+        sketch(SLOT_IDS).alias("teams"),
+        sketch(map(partnership, COLORS)).alias("partnerships"),
     )
     return (
         monthly.withColumn("period", F.explode(F.array("month", F.lit("all"))))

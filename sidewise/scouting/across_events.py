@@ -84,25 +84,8 @@ def form_on_arrival(ratings: DataFrame, attendance: DataFrame, events: DataFrame
     This as-of join puts a team's results and sign-ups on one time line and carries the last result
     forward, so its cost is linear even for a team that plays everywhere.
     """
-    result = F.struct("end", "event_id", *RATINGS)
     finished = materialize(ratings.join(_event_times(events, "end"), "event_id"))
-    results = running(finished, ["team_id"], ["end", "event_id"], "number", lags={"previous": (result, 1)})
-    # Stale dates can make an event end before its own start; it must not count as its own predecessor.
-    backwards = events.where(F.col("end") < F.col("start")).select(F.col("id").alias("event_id"))
-    own = finished.join(backwards, "event_id").select(*_EVENT_TEAM, F.lit(1).alias("own"))
-    arrivals = (
-        attendance.where(F.col("team_id").isNotNull())
-        .distinct()
-        .join(own, _EVENT_TEAM, "left")
-        .join(_event_times(events, "start"), "event_id")
-    )
-    known = F.struct("number", result.alias("last"), "previous")
-    timeline = append_all(
-        [
-            arrivals.selectExpr(*_EVENT_TEAM, "own", "start AS time", "false AS is_result"),
-            results.withColumn("known", known).selectExpr(*_EVENT_TEAM, "known", "`end` AS time", "true AS is_result"),
-        ]
-    )
+    timeline = append_all([_arrivals(attendance, events, finished), _results(finished)])
     order = ["time", "is_result", "event_id"]
     walked = running(materialize(timeline), ["team_id"], order, "step", maxima={"seen": F.col("known")})
     return (
@@ -117,5 +100,30 @@ def form_on_arrival(ratings: DataFrame, attendance: DataFrame, events: DataFrame
     )
 
 
+def _results(finished: DataFrame) -> DataFrame:
+    """What is ``known`` of a team once an event ends: its number of results so far, the last and the one before."""
+    result = F.struct("end", "event_id", *RATINGS)
+    numbered = running(finished, ["team_id"], ["end", "event_id"], "number", lags={"previous": (result, 1)})
+    known = F.struct("number", result.alias("last"), "previous").alias("known")
+    return numbered.select(*_EVENT_TEAM, F.col("end").alias("time"), F.lit(True).alias("is_result"), known)
+
+
+def _arrivals(attendance: DataFrame, events: DataFrame, finished: DataFrame) -> DataFrame:
+    """The distinct sign-ups at the start of their events.
+
+    Stale dates can make an event end before it starts. Then ``own`` is 1 for the teams rated there,
+    whose result at this very event lies earlier on the time line and must not count.
+    """
+    backwards = events.where(F.col("end") < F.col("start")).select(F.col("id").alias("event_id"))
+    own = finished.join(backwards, "event_id").select(*_EVENT_TEAM, F.lit(1).alias("own"))
+    return (
+        attendance.where(F.col("team_id").isNotNull())
+        .distinct()
+        .join(own, _EVENT_TEAM, "left")
+        .join(_event_times(events, "start"), "event_id")
+        .selectExpr(*_EVENT_TEAM, "start AS time", "false AS is_result", "own")
+    )
+
+
 def _event_times(events: DataFrame, time: str) -> DataFrame:
     return events.where(F.col(time).isNotNull()).select(F.col("id").alias("event_id"), time)

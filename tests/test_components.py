@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sidewise.operators import kernels
 from sidewise.operators.components import connected_components
+from sidewise.operators.in_task import graphs
 from tests.support import frame, rows_of
 
 
@@ -34,7 +34,7 @@ def searched(edges):
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.integers(-10, 10), st.integers(-10, 10), st.booleans()), min_size=1))
 def test_in_task_labelling(edges):
-    labels = kernels.components(pa.record_batch(list(map(list, zip(*edges))), names=["a", "b", "odd"]))
+    labels = graphs.components(pa.record_batch(list(map(list, zip(*edges))), names=["a", "b", "odd"]))
     assert list(zip(*labels.values())) == searched(edges)
 
 
@@ -46,9 +46,9 @@ def test_long_rings_stars_and_loners(spark, group_limit, limit):
 
     large = ring(range(100)) + ring(range(100, 201)) + [(-1, leaf, True) for leaf in range(300, 360)]
     large += [(loner, loner, loner % 2 == 0) for loner in range(400, 480)]
-    graphs = {1: large, 2: ring(range(3))}
-    rows = [(key, *edge) for key in graphs for edge in graphs[key]]
+    by_key = {1: large, 2: ring(range(3))}
+    rows = [(key, *edge) for key in by_key for edge in by_key[key]]
     edges = frame(spark, "graph int, a long, b long, odd boolean", rows)
     with group_limit(limit):
         labels = rows_of(connected_components(edges, ["graph"]))
-    assert labels == [(key, *row) for key in graphs for row in searched(graphs[key])]
+    assert labels == [(key, *row) for key in by_key for row in searched(by_key[key])]

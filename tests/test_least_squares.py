@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sidewise.operators import kernels, least_squares
+from sidewise.operators import least_squares
 from sidewise.operators.conjugate_gradient import ConvergenceError
+from sidewise.operators.in_task import systems
 from tests.support import assert_same_rows, design_matrix, frame, session_settings
 
 SCHEMA = "grp string, teams array<long>, y double"
@@ -37,13 +38,13 @@ def pseudo_inverse_rows(equations, *key):
     return [(*key, *row) for row in zip(members, matrix.sum(axis=0).astype(int), values)]
 
 
-@pytest.mark.parametrize("dense_limit", [kernels.MAX_DENSE_UNKNOWNS, 0], ids=["dense", "sparse"])
+@pytest.mark.parametrize("dense_limit", [systems.MAX_DENSE_UNKNOWNS, 0], ids=["dense", "sparse"])
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.sets(st.integers(0, 14), min_size=1, max_size=4), st.integers(-50, 300)), min_size=1))
 def test_in_task_solvers(dense_limit, equations):
     group = one_group(equations)
-    with mock.patch.object(kernels, "MAX_DENSE_UNKNOWNS", dense_limit):
-        result = kernels.minimum_norm(group, ["y"])
+    with mock.patch.object(systems, "MAX_DENSE_UNKNOWNS", dense_limit):
+        result = systems.minimum_norm(group, ["y"])
     np.testing.assert_allclose(np.transpose(list(result.values())), pseudo_inverse_rows(equations), atol=1e-7)
 
 
@@ -53,7 +54,7 @@ def test_in_task_solvers_on_a_long_chain(length):
     equations = [([team, team + 1], float(draw.randint(0, 150))) for team in range(length)]
     group = one_group(equations)
     expected = [value for _, _, value in pseudo_inverse_rows(equations)]
-    np.testing.assert_allclose(kernels.minimum_norm(group, ["y"])["y"], expected, rtol=1e-9, atol=1e-6)
+    np.testing.assert_allclose(systems.minimum_norm(group, ["y"])["y"], expected, rtol=1e-9, atol=1e-6)
 
 
 @pytest.mark.parametrize("limit", [1_000, 100, 2], ids=["in tasks", "reduced first", "across tasks"])

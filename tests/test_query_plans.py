@@ -1,15 +1,21 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from sidewise.ingest.batches import current_records
+from sidewise.ingest.loading import STANDARD_POLICY
+from sidewise.operators.in_task import blocks, graphs, groups, systems
 from sidewise.operators.skew import lookup_join
 from sidewise.ratings.queries import event_ratings
 from sidewise.registry import ready_made
 from sidewise.sources.dataset import Dataset
+from sidewise.sources.service import HttpTransport
 from tests.support import executed_plan, session_settings
 
 
@@ -46,3 +52,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     rows = spark.range(0, 8_000, 1, 8).withColumn("key", F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")))
     with session_settings(spark, settings):
         assert "skew=true" in executed_plan(lookup_join(rows, rows.groupBy("key").count(), ["key"]))
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    shipped = (groups.map_groups, systems.minimum_norm, graphs.components, blocks.Step, HttpTransport, STANDARD_POLICY)
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'sidewise' not in sys.modules"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)
