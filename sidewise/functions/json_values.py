@@ -11,13 +11,11 @@ def entries(value: Column) -> Column:
 
 def json_kind(value: Column) -> Column:
     """'array', 'boolean', 'fraction', 'integer' (any whole number), 'object' or 'string'; null for null."""
-    scalar_type = F.schema_of_variant(value)
+    kinds_by_type = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'BIGINT', 'integer')")
+    number_kind = F.when(value.try_cast("double") % 1 == 0, "integer").otherwise("fraction")
     return (
         F.when(value.isNull() | F.is_variant_null(value), None)
         .when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "array")
         .when(entries(value).isNotNull(), "object")
-        .when(scalar_type == "STRING", "string")
-        .when(scalar_type == "BOOLEAN", "boolean")
-        .when(value.try_cast("double") % 1 == 0, "integer")
-        .otherwise("fraction")
+        .otherwise(F.coalesce(F.try_element_at(kinds_by_type, F.schema_of_variant(value)), number_kind))
     )

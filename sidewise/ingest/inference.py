@@ -1,22 +1,26 @@
 """Loading pages without declared columns, for the day upstream sends something new.
 
-Records are broken into named cells, each column gets the type that most of its cells have, and the
-cells are pivoted back into rows. A value that does not fit its column's type is kept as text in a
-sibling column ``<name>__text``, so nothing is lost and no stored column ever changes type.
+Each record is broken into a list of named cells, a census of all cells gives every column the type
+that most of its values have, and the lists are then spread over those columns. A value that does not
+fit its column's type is kept as text in a sibling column ``<name>__text``, so it is not lost and no
+stored column ever changes type.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.functions.json_values import entries, json_kind
 from sidewise.functions.times import parse_instant
+from sidewise.ingest.batches import PAGE_ORIGIN, page_origin
 from sidewise.ingest.pages import page_elements
 from sidewise.operators.scratch import materialize
-from sidewise.operators.versions import latest
+from sidewise.operators.skew import spread
 from sidewise.sources.store import Store
 
 MAX_COLUMNS = 1_000
@@ -37,92 +41,104 @@ _ALLIANCES = "array<struct<color string, score variant, teams array<struct<team
 
 def load_inferred(store: Store, resource: str, responses: DataFrame) -> None:
     """Merge the last version of each record on the resource's good pages, adding columns as needed."""
-    elements = page_elements(responses.where(F.col("resource") == resource))
-    identified = elements.withColumnRenamed("record_id", "id").dropna(subset="id")
-    cells = materialize(_typed(_cells(latest(identified, ["id"], ["response_id", "position"]))))
+    pages = spread(responses.where(F.col("resource") == resource))
+    elements = page_elements(pages).where(F.col("record_id").isNotNull())
+    # Reversed, so that a search for a key finds the last of its cells.
+    cells = F.reverse(F.transform(_cells(F.col("record")), _typed))
+    listed = elements.select(F.col("record_id").alias("id"), *page_origin(), cells.alias("cells"))
+    records = materialize(listed.withColumn("keys", F.col("cells.key")))
 
     stored = store.read(resource)
-    stored_types = dict(stored.dtypes) if stored is not None else {}
-    census = _census(cells)
-    columns = [column for name in census for column in _columns(name, stored_types.get(name), census[name])]
-    store.table(resource).merge(_pivoted(cells).select("id", *columns))
-
-
-def _cells(records: DataFrame) -> DataFrame:
-    """``id``, ``name``, ``value`` and ``turn``, by which a later cell overwrites one of the same name."""
-
-    def cell(name: Column, value: Column, turn: Column) -> Column:
-        return F.struct(name.alias("name"), value.alias("value"), turn.alias("turn"))
-
-    def of_alliance(alliance: Column, turn: Column) -> Column:
-        color = F.coalesce(alliance["color"], F.lit("uncolored"))
-        score = cell(F.concat(color, F.lit("_score")), alliance["score"], turn)
-        teams = F.coalesce(alliance["teams"]["team"], F.array())
-        seats = F.transform(teams, lambda team, slot: cell(F.concat_ws("_", color, slot), team, turn))
-        return F.array_prepend(seats, score)
-
-    alliances = F.when(F.col("key") == "alliances", F.try_variant_get("value", "$", _ALLIANCES))
-    plain = F.array(cell(F.col("key"), F.col("value"), F.lit(0)))
-    cells = records.select("id", F.explode(entries(F.col("record")))).select(
-        "id", F.inline(F.coalesce(F.flatten(F.transform(alliances, of_alliance)), plain))
-    )
-    for _ in range(MAX_DEPTH - 1):
-        cells = cells.select("*", F.explode_outer(entries(F.col("value"))).alias("key", "inner")).select(
-            "id",
-            "turn",
-            F.concat_ws("_", "name", "key").alias("name"),
-            F.when(F.col("key").isNull(), F.col("value")).otherwise(F.col("inner")).alias("value"),
-        )
+    stored_types = {} if stored is None else dict(stored.dtypes)
+    columns = [column for name, found in _census(records) for column in found.columns(name, stored_types.get(name))]
+    rows = records.select("id", *PAGE_ORIGIN, *columns)
+    store.table(resource).prepare_newest(rows, ["id"], PAGE_ORIGIN).commit()
+
+
+@dataclass
+class _Field:
+    """What the census found for one column: the keys that feed it, and its number of cells of each type."""
+
+    keys: set[str] = field(default_factory=set)
+    types: Counter = field(default_factory=Counter)
+
+    def prevailing_type(self) -> str:
+        commonest = self.types.most_common(1)[0][0]
+        return "double" if commonest == "bigint" and self.types["double"] else commonest
+
+    def columns(self, name: str, stored_type: str | None) -> list[Column]:
+        """The column, and its sibling for misfits if there are any."""
+        places = (F.nullif(F.array_position("keys", key), F.lit(0)) for key in sorted(self.keys))
+        cell = F.element_at("cells", F.coalesce(*places).cast("int"))
+        column_type = stored_type or self.prevailing_type()
+        if _HOLDS[column_type] >= set(self.types):
+            return [cell["text"].try_cast(column_type).alias(name)]
+        fits = cell["type"].isin(*_HOLDS[column_type])
+        value, misfit = F.when(fits, cell["text"]).try_cast(column_type), F.when(~fits, cell["text"])
+        return [value.alias(name), misfit.alias(f"{name}__text")]
+
+
+def _cell(key: Column, value: Column) -> Column:
+    return F.struct(key.alias("key"), value.alias("value"))
+
+
+def _cells(record: Column) -> Column:
+    """A record's values under their paths, like ``event_id``; alliances by colour and slot, like ``red_0_id``."""
+
+    def of_alliance(alliance: Column) -> Column:
+        color, teams = F.coalesce(alliance["color"], F.lit("uncolored")), alliance["teams"]["team"]
+        seats = F.transform(teams, lambda team, slot: _cell(F.concat_ws("_", color, slot), team))
+        return F.array_prepend(F.coalesce(seats, F.array()), _cell(F.concat(color, F.lit("_score")), alliance["score"]))
+
+    def open_alliances(cell: Column) -> Column:
+        alliances = F.when(cell["key"] == "alliances", F.try_variant_get(cell["value"], "$", _ALLIANCES))
+        return F.coalesce(F.flatten(F.transform(alliances, of_alliance)), F.array(cell))
+
+    def open_object(cell: Column) -> Column:
+        members = F.map_entries(entries(cell["value"]))
+        inner = F.transform(members, lambda one: _cell(F.concat_ws("_", cell["key"], one["key"]), one["value"]))
+        return F.coalesce(inner, F.array(cell))
+
+    cells = F.map_entries(entries(record))
+    for step in (open_alliances, *[open_object] * (MAX_DEPTH - 1)):
+        cells = F.flatten(F.transform(cells, step))
     return cells
 
 
-def _typed(cells: DataFrame) -> DataFrame:
-    """Cells as ``text`` and ``type``, both null for a null value, under names that any format allows.
+def _typed(cell: Column) -> Column:
+    """A cell as ``key``, ``text`` and ``type``; the last two are null for a null value."""
+    text = cell["value"].cast("string")
 
-    Keys that differ only in case or punctuation share a column.
-    """
-    kind, text = F.col("kind"), F.col("text")
-    cell_type = (
-        F.when(kind == "boolean", "boolean")
-        .when((kind == "integer") & text.try_cast("bigint").isNotNull(), "bigint")
-        .when(kind.isin("integer", "fraction"), "double")
-        .when(parse_instant(text).isNotNull(), "timestamp")
-        .when(kind.isNotNull(), "string")
-    )
-    plain = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+", "_")
-    # A leading underscore would mark the column as provenance.
-    name = F.regexp_replace(plain, "^(?=_|$)", "field")
-    described = cells.withColumns({"kind": json_kind(F.col("value")), "text": F.col("value").cast("string")})
-    return described.select("id", name.alias("name"), "turn", "text", cell_type.alias("type"))
-
-
-def _census(cells: DataFrame) -> dict[str, Counter]:
-    """How many cells of each type every column has. Columns that are always null don't appear."""
-    counts = cells.where(F.col("type").isNotNull() & (F.col("name") != "id")).groupBy("name", "type").count()
-    census = defaultdict(Counter)
-    for name, cell_type, cell_count in sorted(counts.take(MAX_COLUMNS * len(_HOLDS) + 1)):
-        census[name][cell_type] = cell_count
-    if len(census) > MAX_COLUMNS:
-        raise ValueError(f"The records have over {MAX_COLUMNS} different fields, too many for one table")
-    return census
+    def type_of(kind: Column) -> Column:
+        return (
+            F.when(kind == "boolean", "boolean")
+            .when((kind == "integer") & text.try_cast("bigint").isNotNull(), "bigint")
+            .when(kind.isin("integer", "fraction"), "double")
+            .when(parse_instant(text).isNotNull(), "timestamp")
+            .when(kind.isNotNull(), "string")
+        )
 
+    # The one-element array makes Spark work out the kind once rather than for each branch.
+    cell_type = F.transform(F.array(json_kind(cell["value"])), type_of)[0]
+    return F.struct(cell["key"].alias("key"), text.alias("text"), cell_type.alias("type"))
 
-def _prevailing_type(cell_types: Counter) -> str:
-    commonest = cell_types.most_common(1)[0][0]
-    return "double" if commonest == "bigint" and cell_types["double"] else commonest
 
+def _census(records: DataFrame) -> list[tuple[str, _Field]]:
+    """The columns other than ``id``, by name. One that is always null does not appear."""
+    counts = records.select(F.inline("cells")).dropna(subset="type").groupBy("key", "type").count()
+    found = sorted(counts.take(MAX_COLUMNS * len(_HOLDS) + 1))
+    if len({row.key for row in found}) > MAX_COLUMNS:
+        raise ValueError(f"The records have over {MAX_COLUMNS} different fields, too many for one table")
+    fields = defaultdict(_Field)
+    for key, cell_type, cell_count in found:
+        fields[_column_name(key)].keys.add(key)
+        fields[_column_name(key)].types[cell_type] += cell_count
+    return [(name, fields[name]) for name in sorted(fields) if name != "id"]
 
-def _pivoted(cells: DataFrame) -> DataFrame:
-    """One row per record, with its cells in the map ``cells``."""
-    last = cells.repartition("id").groupBy("id", "name").agg(F.max(F.struct("turn", "text", "type")).alias("cell"))
-    return last.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("name", "cell"))).alias("cells"))
 
+def _column_name(key: str) -> str:
+    """A name that any format allows. Keys that differ only in case or punctuation share it.
 
-def _columns(name: str, stored_type: str | None, cell_types: Counter) -> list[Column]:
-    """A field's column, and its sibling for misfits if there are any. No field's name has two underscores in a row."""
-    cell, column_type = F.col("cells")[name], stored_type or _prevailing_type(cell_types)
-    fits = cell["type"].isin(*_HOLDS[column_type])
-    columns = [F.when(fits, cell["text"]).try_cast(column_type).alias(name)]
-    if not _HOLDS[column_type] >= set(cell_types):
-        columns.append(F.when(~fits, cell["text"]).alias(f"{name}__text"))
-    return columns
+    It never has two underscores in a row, like a sibling column, nor a leading one, like provenance.
+    """
+    return re.sub(r"^(?=_|$)", "field", re.sub(r"[\W_]+", "_", key.lower()))

@@ -13,13 +13,14 @@ from sidewise.functions.times import iso_text
 from sidewise.ingest import listings
 from sidewise.ingest.batches import current_records
 from sidewise.ingest.chains import walk_chains
-from sidewise.ingest.flatten import FLATTENERS, alliance_seats, flat_events, flat_teams
+from sidewise.ingest.flatten import alliance_seats, flat_events, flat_matches, flat_rankings, flat_teams
 from sidewise.ingest.inference import load_inferred
 from sidewise.ingest.loading import load_pages
 from sidewise.ingest.pages import read_division_pages, record_index
 from sidewise.operators.concurrency import map_concurrently
 from sidewise.operators.fields import append_labelled, conform
 from sidewise.operators.selection import having_id
+from sidewise.operators.skew import spread
 from sidewise.reports.catalog import column_profile, row_origins
 from sidewise.sources.dataset import Dataset
 from sidewise.sources.landing import land_responses, read_landed
@@ -31,22 +32,22 @@ ROSTER_FIELDS = schemas.TEAMS[: schemas.TEAMS.names.index("city")]
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched version of every event as a flat, typed row."""
-    return _flat_feed(Dataset(spark, data_dir), "events")
+    return flat_events(Dataset(spark, data_dir).feed("events"), ["seq"]).distinct()
 
 
 def flatten_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched version of every team as a flat row."""
-    return _flat_feed(Dataset(spark, data_dir), "teams")
+    return flat_teams(Dataset(spark, data_dir).feed("teams"), ["seq"]).distinct()
 
 
 def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched version of every match, with score and team columns by colour and slot."""
-    return _flat_feed(Dataset(spark, data_dir), "matches")
+    return flat_matches(spread(Dataset(spark, data_dir).feed("matches")), ["seq"]).distinct()
 
 
 def flatten_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched version of every ranking as a flat row."""
-    return _flat_feed(Dataset(spark, data_dir), "rankings")
+    return flat_rankings(Dataset(spark, data_dir).feed("rankings"), ["seq"]).distinct()
 
 
 def alliance_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,3 @@ def load_with_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     responses, store = Dataset(spark, data_dir).responses(), working_store(spark)
     map_concurrently(spark, lambda resource: load_inferred(store, resource, responses), schemas.TABLES)
     return column_profile({resource: store.read(resource) for resource in schemas.TABLES})
-
-
-def _flat_feed(data: Dataset, resource: str) -> DataFrame:
-    return FLATTENERS[resource](data.feed(resource), ["seq"]).distinct()

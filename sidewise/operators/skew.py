@@ -65,3 +65,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     from a shuffle. An aggregate on the join keys needs none, so the lookup is given its own.
     """
     return rows.join(lookup.hint("rebalance"), list(keys), how)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out over all cores if it would keep most of them idle. A large input is left as it is.
+
+    Spark cuts files by their compressed size, which says little about the work that follows.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sidewise import files, schemas
+from sidewise.operators.skew import spread
 from sidewise.sources.store import Store, working_store
 
 _FEEDS = {
@@ -39,7 +40,11 @@ class Dataset:
 
     def working_copy(self, *resources: str) -> Store:
         """A scratch store with written copies of some flat tables, for jobs that merge."""
-        return working_store(self.spark).import_tables({name: self.stored(name) for name in resources})
+        tables = {name: self.stored(name) for name in resources}
+        if "matches" in tables:
+            # The widest and longest table; kept as a single file, one task would rewrite it in every merge.
+            tables["matches"] = spread(tables["matches"])
+        return working_store(self.spark).import_tables(tables)
 
     def feed(self, resource: str) -> DataFrame:
         """Every fetched version of a resource's nested records."""

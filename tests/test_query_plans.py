@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sidewise.ingest.batches import current_records
 from sidewise.ingest.loading import STANDARD_POLICY
 from sidewise.operators.in_task import blocks, graphs, groups, systems
-from sidewise.operators.skew import lookup_join
+from sidewise.operators.skew import lookup_join, spread
 from sidewise.ratings.queries import event_ratings
 from sidewise.registry import ready_made
 from sidewise.sources.dataset import Dataset
@@ -54,6 +54,11 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
         assert "skew=true" in executed_plan(lookup_join(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_a_scan_with_enough_splits_is_not_shuffled_to_spread_it(spark):
+    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
+    assert spread(wide) is wide
+
+
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     shipped = (groups.map_groups, systems.minimum_norm, graphs.components, blocks.Step, HttpTransport, STANDARD_POLICY)
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'sidewise' not in sys.modules"
