@@ -45,12 +45,15 @@ def minimum_norm(
     ``ConvergenceError`` if that takes more than ``max_iterations``.
     """
     names = list(targets)
-    return by_group_size(
-        _weighted(equations, keys, members, targets),
-        keys,
-        partial(_in_tasks, keys=keys, targets=names),
-        lambda large: solve_lineups(_lineups(large, keys, names), keys, names, tolerance, max_iterations),
-    )
+
+    def directly(small: DataFrame) -> DataFrame:
+        return _in_tasks(_weighted(small, keys, members, targets), keys, names)
+
+    def reduced_first(large: DataFrame) -> DataFrame:
+        lineups = _lineups(_weighted(large, keys, members, targets), keys, names)
+        return solve_lineups(lineups, keys, names, tolerance, max_iterations)
+
+    return by_group_size(equations, keys, directly, reduced_first)
 
 
 def solve_lineups(

@@ -124,8 +124,13 @@ def sum_over_teams(
 
 
 def _unfolded(matches: DataFrame, carry: Sequence[str]) -> DataFrame:
-    rows = ", ".join(
-        f"'{own}', {own}_teams, {other}_teams, {own}_score, {other}_score" for own, other in (COLORS, COLORS[::-1])
+    """Only the colour is exploded, so that Spark can still prune whatever a caller does not use."""
+    return with_scores(matches).selectExpr("*", "explode(array('red', 'blue')) AS color").selectExpr(
+        "id AS match_id",
+        *carry,
+        "color",
+        "if(color = 'red', red_teams, blue_teams) AS teams",
+        "if(color = 'red', blue_teams, red_teams) AS opponents",
+        "if(color = 'red', red_score, blue_score) AS score",
+        "if(color = 'red', blue_score, red_score) AS opponent_score",
     )
-    unfold = f"stack(2, {rows}) AS (color, teams, opponents, score, opponent_score)"
-    return with_scores(matches).selectExpr("id AS match_id", *carry, unfold)
