@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 from sidewise.llm.kernels.arrays import borders_of, ranges
 
 MAX_MEMO_BYTES = 64 << 20
-WORDS_PER_CALL = 1024
+WORDS_PER_CALL = 256
 TEXTS_PER_CALL = 64
+MARK = "`"
 
 # Made-up text that shows whether a tokenizer looks across white space.
 PROBE = " One  can't\ttell, 12 34\r\nÉté\x0b<s> .\x0c. end\n"
@@ -33,7 +34,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._by_word = self._whole([PROBE]).flatten().equals(self._words(PROBE.split()).flatten())
+        self._by_word = self._whole([PROBE]).flatten().equals(self._whole(PROBE.split()).flatten())
+        self._mark = self._whole([MARK]).values.to_numpy()
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -66,9 +68,12 @@ class Encoder:
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
     def _words(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(borders, np.array(encoding.ids, np.uint32))
+        """One text of words and marks encodes faster than the words alone, unless a word holds the mark itself."""
+        ids = self._whole([f" {MARK} ".join([*words, ""])]).values.to_numpy()
+        marks = np.flatnonzero(ids == ids[-1:])
+        if len(marks) != len(words) or not np.array_equal(ids[-1:], self._mark):
+            return self._whole(words)
+        return pa.ListArray.from_arrays(np.append(0, marks - np.arange(len(marks))), np.delete(ids, marks))
 
     @staticmethod
     def _in_calls(encode, texts: pa.Array, step: int) -> pa.ListArray:

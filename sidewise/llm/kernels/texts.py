@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 
 from sidewise.llm.kernels.arrays import GOLDEN, borders_of, mix, ranges, run_borders
 
+# What ``Texts.words`` finds, as a regular expression for Spark.
+WORD = r"[^\x20\x09-\x0D]+"
+
 SLAB_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 256
 

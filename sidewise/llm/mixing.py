@@ -21,9 +21,9 @@ from pyspark.sql.types import StructType
 
 from sidewise.llm.flows import Pattern, Source, capped_shares, route_words
 from sidewise.llm.frames import attach, collect_at_most, on_all_cores
+from sidewise.llm.kernels.texts import WORD
 from sidewise.operators.scratch import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
 MAX_SLICE_ROWS = 50_000
 MIN_SLICE_BITS = 6
 

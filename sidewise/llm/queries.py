@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise.llm import recipe
+from sidewise.llm.embeddings import EmbeddingSettings, near_duplicate_vectors
 from sidewise.llm.frames import attach
 from sidewise.llm.language import identify_language, train_language_model
+from sidewise.llm.minhash import MinHashSettings, near_duplicates
+from sidewise.llm.quality import judge_quality
 from sidewise.llm.recipe import read_table
 from sidewise.llm.repetition import judge_repetition
+from sidewise.llm.substrings import remove_repeats
 
 
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +41,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predicted = identify_language(docs, train_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those that share 85 percent of their three-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), MinHashSettings(shingle_words=3, threshold=0.85))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.93 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), EmbeddingSettings(threshold=0.93))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), min_length=400)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether its language keeps it."""
+    return judge_quality(read_table(spark, data_dir, "documents"), recipe.trusted_ids(spark, data_dir))

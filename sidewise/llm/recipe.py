@@ -24,6 +24,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good and not toxic."""
+    return read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, no document more than twice. Sources weigh 3, 1, 2, 3, ... by name."""
     return mix_sources(docs, lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))), MIX)
