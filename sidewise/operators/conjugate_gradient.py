@@ -4,7 +4,7 @@ The input is a table of lineups: distinct ``members`` lists with the number of e
 stands for (``weight``) and the totals of their targets. Unknowns are hashed into blocks, and the cells
 of the normal matrix A'A are cut into chunks, as in MLlib's ALS. An iteration joins chunks to blocks and
 shuffles the products back. Only a few dot products leave the cluster, gathered while the new state is
-written, so an iteration is a single action (the one-reduction form of Chronopoulos and Gear, 1989).
+written, so an iteration is a single job (the one-reduction form of Chronopoulos and Gear, 1989).
 
 Several groups are solved together, as parts of one block-diagonal matrix.
 """
@@ -17,7 +17,7 @@ from contextlib import closing
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sidewise.operators.concurrency import run_concurrently
@@ -104,7 +104,7 @@ def solve(
         state, alpha, beta = system.start, np.zeros(len(targets)), np.zeros(len(targets))
         # The first pass moves nothing; it only multiplies the right-hand side by the matrix.
         for _ in range(max_iterations + 1):
-            previous, state = state, system.advance(state, blocks.Step(alpha, beta, precondition))
+            previous, state = state, system.advance(state, alpha, beta, precondition)
             previous.discard()
             unsettled = ~(np.array(state.totals["residuals"]) <= tolerance)
             if not unsettled.any():
@@ -126,28 +126,30 @@ def _step_sizes(products: np.ndarray, unsettled: np.ndarray) -> tuple[np.ndarray
 class _BlockedSystem:
     """The tables of one solve: numbered unknowns, matrix chunks and the starting state.
 
-    Block b lies in partition b. The chunks are written down and then cached in place, so an iteration
-    moves only vectors and messages, and a lost executor costs no more than reading its chunks again.
+    Blocks are dealt to the partitions in turn. The chunks are written down and then cached in place, so an
+    iteration moves only vectors and messages, and a lost executor costs no more than reading its chunks again.
     """
 
     def __init__(self, lineups: DataFrame, keys: Sequence[str], targets: Sequence[str], ridge: float):
         self.keys, self.targets = list(keys), list(targets)
         seats = lineups.withColumn("member", F.explode("members"))
-        self.numbered, self.partitions = self._number_unknowns(seats)
+        self.numbered, self.partitions, self.stride = self._number_unknowns(seats)
+        fixed = _without_replanning(lineups.sparkSession)
         self.start, chunks = run_concurrently(
-            lineups.sparkSession, lambda: Snapshot(self._vectors(ridge)), lambda: materialize(self._chunks(seats))
+            lineups.sparkSession,
+            lambda: Snapshot(self._vectors(ridge), reader=fixed),
+            lambda: Snapshot(self._chunks(seats), reader=fixed),
         )
-        self.chunks = chunks.repartitionById(self.partitions, "place").persist()
+        self.chunks = chunks.rows.repartitionById(self.partitions, "place").persist()
 
-    def advance(self, state: Snapshot, step: blocks.Step) -> Snapshot:
+    def advance(self, state: Snapshot, alpha: np.ndarray, beta: np.ndarray, precondition: bool) -> Snapshot:
         """Write the state after one more step, with its dot products and largest residuals as totals."""
-        vectors = state.rows.select("block", "chunks", "diagonal", "vectors")
-        copies = self._placed(vectors.selectExpr("*", "explode(sequence(0, chunks - 1)) AS chunk"))
-        paired = self.chunks.join(copies.hint("shuffle_hash"), _CHUNK)
-        messages = paired.mapInArrow(step.send, "block int, message binary")
-        own, received = (self._by_block(rows).groupBy("block") for rows in (vectors, messages))
+        step = blocks.Step(alpha, beta, precondition, self.partitions, self.stride)
+        copies = state.rows.selectExpr("block", "chunks", "diagonal", "vectors", "explode(sequence(0, chunks - 1)) chunk")
+        paired = self.chunks.join(self._placed(copies).hint("shuffle_hash"), _CHUNK, "right")
+        mail = paired.mapInArrow(step.send, blocks.MAIL).repartitionById(self.partitions, "part")
         return Snapshot(
-            own.cogroup(received).applyInArrow(lambda block, mail: step.receive(block, mail), blocks.STATE),
+            mail.sortWithinPartitions("block").mapInArrow(step.receive, blocks.STATE),
             _elementwise("sum", "products", 4 * len(self.targets)),
             _elementwise("max", "residuals", len(self.targets)),
         )
@@ -161,8 +163,8 @@ class _BlockedSystem:
     def close(self) -> None:
         self.chunks.unpersist()
 
-    def _number_unknowns(self, seats: DataFrame) -> tuple[DataFrame, int]:
-        """Each unknown's ``block`` and ``index`` in it, and the number of partitions that the work is worth."""
+    def _number_unknowns(self, seats: DataFrame) -> tuple[DataFrame, int, int]:
+        """Each unknown's ``block`` and ``index`` in it, the partitions that the work is worth, and the largest block."""
         spark, unknown = seats.sparkSession, [*self.keys, "member"]
         unknowns = Snapshot(
             seats.groupBy(*unknown).agg(
@@ -183,7 +185,9 @@ class _BlockedSystem:
             .withColumn("index", F.row_number().over(block.orderBy(*unknown)) - 1)
             .withColumn("chunks", (F.sum("cells").over(block) / (2 * limit) + 1).cast("int"))
         )
-        return materialize(numbered), min(block_count, worthwhile)
+        written = Snapshot(numbered, F.coalesce(F.max("index") + 1, F.lit(1)).alias("stride"))
+        available = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        return written.rows, min(block_count, worthwhile, available), written.totals["stride"]
 
     def _vectors(self, ridge: float) -> DataFrame:
         diagonal = (F.col("equations") + ridge).alias("diagonal")
@@ -193,13 +197,14 @@ class _BlockedSystem:
     def _chunks(self, seats: DataFrame) -> DataFrame:
         """The off-diagonal cells, one for each lineup that two members share, packed by the block they lead from."""
         sources = self.numbered.selectExpr(*self.keys, "member", "block", "index AS from_index", "chunks")
-        sinks = self.numbered.selectExpr(*self.keys, "member AS other", "block AS to_block", "index AS to_index")
+        slot = f"int(block DIV {self.partitions} * {self.stride} + index) AS to_slot"
+        sinks = self.numbered.selectExpr(*self.keys, "member AS other", f"block % {self.partitions} AS to_part", slot)
         cells = (
             seats.select(*self.keys, "member", "weight", F.explode("members").alias("other"))
             .where("other != member")
             .join(sources, [*self.keys, "member"])
             .join(sinks, [*self.keys, "other"])
-            .select("block", F.pmod(F.hash("to_block", "to_index"), "chunks").alias("chunk"), *blocks.CELL.names)
+            .select("block", F.pmod(F.hash("to_part", "to_slot"), "chunks").alias("chunk"), *blocks.CELL.names)
         )
         return map_gathered(self._placed(cells), _CHUNK, blocks.pack_cells, "cells binary")
 
@@ -207,11 +212,15 @@ class _BlockedSystem:
         """A block's first chunk goes to the block's own partition, and further ones to those that follow."""
         return rows.selectExpr("*", "block + chunk AS place").repartitionById(self.partitions, "place")
 
-    def _by_block(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self.partitions, "block")
-
     def _per_block(self, rows: DataFrame, kernel: Kernel, output: str) -> DataFrame:
-        return map_gathered(self._by_block(rows), ["block", "chunks"], kernel, output)
+        return map_gathered(rows.repartitionById(self.partitions, "block"), ["block", "chunks"], kernel, output)
+
+
+def _without_replanning(spark: SparkSession) -> SparkSession:
+    """A session for the iterations. Their partitioning is fixed, and adaptive execution would make each stage a job."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
 
 
 def _elementwise(aggregate: str, array: str, length: int) -> Column:

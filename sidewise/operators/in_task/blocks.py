@@ -1,7 +1,8 @@
 """The in-task steps of the distributed conjugate gradient method, on blocks of bounded size.
 
 A block's vectors, a chunk's matrix cells and the messages between them are NumPy arrays that Spark
-moves as binary values, so a shuffle carries one row per pair of blocks instead of one per cell.
+moves as binary values. Messages are addressed to partitions, and name an unknown by its ``slot``
+among those of the partition, so their number does not grow with the number of blocks.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ import pyarrow as pa
 
 from sidewise.operators.in_task.groups import run_starts
 
-CELL = np.dtype([("to_block", "i4"), ("to_index", "i4"), ("from_index", "i4"), ("weight", "f8")])
+CELL = np.dtype([("to_part", "i4"), ("to_slot", "i4"), ("from_index", "i4"), ("weight", "f8")])
+MAX_OUTBOX_BYTES = 64 << 20
 
+MAIL = "part int, message binary, block int, chunks int, diagonal binary, vectors binary"
 STATE = "block int, chunks int, diagonal binary, vectors binary, products array<double>, residuals array<double>"
-_STATE = pa.schema(
-    {"block": pa.int32(), "chunks": pa.int32(), "diagonal": pa.binary(), "vectors": pa.binary(),
-     "products": pa.list_(pa.float64()), "residuals": pa.list_(pa.float64())}
-)
+_BLOCK = {"block": pa.int32(), "chunks": pa.int32(), "diagonal": pa.binary(), "vectors": pa.binary()}
+_MAIL = pa.schema({"part": pa.int32(), "message": pa.binary(), **_BLOCK})
+_STATE = pa.schema({**_BLOCK, "products": pa.list_(pa.float64()), "residuals": pa.list_(pa.float64())})
 
 
 def pack_cells(chunk: pa.RecordBatch) -> dict[str, np.ndarray]:
     """A chunk's cells as one value, ordered by the unknown that they lead to."""
     cells = np.rec.fromarrays([chunk[name].to_numpy() for name in CELL.names], dtype=CELL)
-    return {"cells": _one_value(cells[np.lexsort((cells["to_index"], cells["to_block"]))])}
+    return {"cells": _one_value(cells[np.lexsort((cells["to_slot"], cells["to_part"]))])}
 
 
 def pack_vectors(block: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -48,38 +50,60 @@ def unpack_solution(state: pa.RecordBatch, targets: list[str]) -> dict[str, np.n
 
 @dataclass(frozen=True)
 class Step:
-    """One iteration. For each target, ``alpha`` is how far to move and ``beta`` how much direction to keep."""
+    """One iteration. For each target, ``alpha`` is how far to move and ``beta`` how much direction to keep.
+
+    Block b lies in partition b modulo ``partitions``, where each block has ``stride`` slots.
+    """
 
     alpha: np.ndarray
     beta: np.ndarray
     precondition: bool
+    partitions: int
+    stride: int
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Multiply each chunk's cells by its block's new scaled residual, and address the sums to their blocks."""
-        for batch in batches:
-            for chunk in batch.to_pylist():
-                cells = np.frombuffer(chunk["cells"], CELL)
-                _, scaled, _ = self._move(chunk)
-                starts = run_starts(cells["to_block"], cells["to_index"])
-                entries = np.empty(len(starts), self._entry())
-                entries["index"] = cells["to_index"][starts]
-                for target, values in enumerate(scaled):
-                    entries["sums"][:, target] = np.add.reduceat(cells["weight"] * values[cells["from_index"]], starts)
-                blocks = cells["to_block"][starts]
-                borders = run_starts(blocks)
-                messages = [part.tobytes() for part in np.split(entries, borders[1:])]
-                yield pa.record_batch({"block": blocks[borders], "message": messages})
-
-    def receive(self, state: pa.Table, messages: pa.Table) -> pa.Table:
-        """A block's next state, with its share of the dot products and its largest mean residuals."""
-        (block,) = state.to_pylist()
-        diagonal, u, (x, r, p, s) = self._move(block)
-        entries = np.frombuffer(b"".join(messages["message"].to_pylist()), self._entry())
-        w = diagonal * u + [np.bincount(entries["index"], sums, len(diagonal)) for sums in entries["sums"].T]
-        block["vectors"] = np.array([x, r, p, s, w]).tobytes()
-        block["products"] = np.sum([r * u, u * w, u * s, p * s], axis=2).ravel()
-        block["residuals"] = np.abs(r / diagonal).max(axis=1)
-        return pa.Table.from_pylist([block], _STATE)
+        """Multiply each chunk's cells by its block's new scaled residual, and mail the sums and the blocks."""
+        outbox = []
+        for chunk in _rows(batches):
+            if not chunk["chunk"]:
+                yield pa.RecordBatch.from_pylist([{**chunk, "part": chunk["block"] % self.partitions}], _MAIL)
+            if chunk["cells"]:
+                outbox.append(self._products(chunk))
+            if sum(entries.nbytes for _, entries in outbox) > MAX_OUTBOX_BYTES:
+                yield _addressed(outbox)
+                outbox = []
+        if outbox:
+            yield _addressed(outbox)
+
+    def receive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up a partition's messages, which come first. Then give each of its blocks' next state,
+        with its share of the dot products and its largest mean residuals."""
+        sums = np.zeros((len(self.alpha), 0))
+        for row in _rows(batches):
+            if row["message"]:
+                entries = np.frombuffer(row["message"], self._entry())
+                sums = _widened(sums, entries["slot"].max() + 1)
+                for totals, values in zip(sums, entries["sums"].T):
+                    np.add.at(totals, entries["slot"], values.copy())
+                continue
+            diagonal, u, (x, r, p, s) = self._move(row)
+            first = row["block"] // self.partitions * self.stride
+            w = diagonal * u + _widened(sums[:, first : first + len(diagonal)], len(diagonal))
+            row["vectors"] = np.array([x, r, p, s, w]).tobytes()
+            row["products"] = np.sum([r * u, u * w, u * s, p * s], axis=2).ravel()
+            row["residuals"] = np.abs(r / diagonal).max(axis=1)
+            yield pa.RecordBatch.from_pylist([row], _STATE)
+
+    def _products(self, chunk: dict) -> tuple[np.ndarray, np.ndarray]:
+        """A chunk's sums by the unknown that they lead to, and the partition of each."""
+        cells = np.frombuffer(chunk["cells"], CELL)
+        _, scaled, _ = self._move(chunk)
+        starts = run_starts(cells["to_part"], cells["to_slot"])
+        entries = np.empty(len(starts), self._entry())
+        entries["slot"] = cells["to_slot"][starts]
+        for target, values in enumerate(scaled):
+            entries["sums"][:, target] = np.add.reduceat(cells["weight"] * values[cells["from_index"]], starts)
+        return cells["to_part"][starts], entries
 
     def _move(self, block: dict) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
         """Update the solution x, the residual r, the direction p and its product s by the matrix.
@@ -94,7 +118,26 @@ class Step:
         return diagonal, scaling * r, (x, r, p, s)
 
     def _entry(self) -> np.dtype:
-        return np.dtype([("index", "i4"), ("sums", "f8", (len(self.alpha),))])
+        return np.dtype([("slot", "i4"), ("sums", "f8", (len(self.alpha),))])
+
+
+def _addressed(outbox: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One message for each partition, cut from a single buffer by offsets."""
+    parts, entries = (np.concatenate(column) for column in zip(*outbox))
+    order = np.argsort(parts, kind="stable")
+    starts = run_starts(parts[order])
+    offsets = pa.py_buffer((np.append(starts, len(parts)) * entries.itemsize).astype(np.int32))
+    messages = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(entries[order].tobytes())])
+    blanks = (pa.nulls(len(starts), kind) for kind in _BLOCK.values())
+    return pa.record_batch([parts[order[starts]], messages, *blanks], schema=_MAIL)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _widened(array: np.ndarray, columns: int) -> np.ndarray:
+    return array if array.shape[1] >= columns else np.pad(array, ((0, 0), (0, columns - array.shape[1])))
 
 
 def _unpack(block: dict) -> tuple[np.ndarray, np.ndarray]:

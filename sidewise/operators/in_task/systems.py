@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from contextlib import suppress
 from typing import NamedTuple
@@ -9,6 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from sidewise.operators.in_task import graphs
+
 # Up to this many unknowns a system is factorised; beyond, it stays sparse and is solved by iteration.
 MAX_DENSE_UNKNOWNS = 1_000
 
@@ -20,6 +23,13 @@ _EIGENVALUE_CUTOFF = 1e-12
 _RELATIVE_RESIDUAL = 1e-13
 _FREEDOM_THRESHOLD = 1e-9
 
+# Sampling goes on until this many standard deviations of each estimate stay within this share of it,
+# which keeps the estimate's square root within a tenth.
+_DEVIATIONS = 5.5
+_RELATIVE_ERROR = 0.19
+MIN_SAMPLES = 32
+_MAX_NOISE_CELLS = 1 << 21
+
 
 def minimum_norm(group: pa.RecordBatch, targets: Sequence[str]) -> dict[str, np.ndarray]:
     """Solve one system of ``members``, ``weight`` and target totals for all targets."""
@@ -29,7 +39,7 @@ def minimum_norm(group: pa.RecordBatch, targets: Sequence[str]) -> dict[str, np.
     return {"member": members, "equations": matrix.diagonal.astype(np.int64), **solutions}
 
 
-def variance_factors(group: pa.RecordBatch) -> dict[str, np.ndarray]:
+def exact_variances(group: pa.RecordBatch) -> dict[str, np.ndarray]:
     """The diagonal of the pseudo-inverse of one system's normal matrix, and the matrix's rank."""
     members, matrix, _ = _normal_equations(group, [])
     values, vectors = _spectrum(matrix.dense())
@@ -37,6 +47,39 @@ def variance_factors(group: pa.RecordBatch) -> dict[str, np.ndarray]:
     return {"member": members, "variance_factor": factors, "matrix_rank": np.full(len(members), len(values))}
 
 
+def sampled_variances(group: pa.RecordBatch, max_samples: int) -> dict[str, np.ndarray]:
+    """Like ``exact_variances``, by the estimator described in ``variances``. The rank is still exact."""
+    ids, offsets = group["members"].flatten().to_numpy(), group["members"].offsets.to_numpy()
+    low, high = ids[offsets[:-1] - offsets[0]], ids[offsets[1:] - offsets[0] - 1]
+    labels = graphs.components(pa.record_batch({"a": low, "b": high, "odd": np.ones(len(low), bool)}))
+    rank = np.count_nonzero(labels["odd_cycle"] | (labels["node"] != labels["component"]))
+    members, matrix, _ = _normal_equations(group, [])
+    known = (2 * np.where(labels["odd_cycle"], 1, 1 - 1 / labels["nodes"]) - 1) / matrix.diagonal
+
+    # Lineups draw their noise in the order of their members, not in that of their arrival.
+    turn = np.argsort(np.lexsort((high, low)))
+    seats = np.argsort(ids, kind="stable")
+    lineup, firsts = np.repeat(np.arange(len(low)), np.diff(offsets))[seats], np.searchsorted(ids[seats], members)
+    spread, random = np.sqrt(group["weight"].to_numpy())[lineup], np.random.default_rng(0)
+    solve = _solve_dense if len(members) <= MAX_DENSE_UNKNOWNS else _solve_sparse
+
+    squares, samples, wanted = 0.0, 0, MIN_SAMPLES
+    while samples < wanted:
+        if wanted > max_samples:
+            raise ArithmeticError(f"Variances have not settled within {max_samples} samples")
+        count = max(min(wanted - samples, _MAX_NOISE_CELLS // len(ids)), MIN_SAMPLES)
+        signs = 2 * random.integers(0, 2, (len(low), count), np.int8) - 1
+        totals = np.add.reduceat(signs[turn[lineup]] * spread[:, None], firsts).T
+        squares, samples = squares + ((solve(matrix, totals) - totals / matrix.diagonal) ** 2).sum(axis=0), samples + count
+        wanted = samples_needed(np.max(squares / (known * samples + squares)))
+    return {"member": members, "variance_factor": known + squares / samples, "matrix_rank": np.full(len(members), rank)}
+
+
+def samples_needed(sampled_share: float) -> int:
+    """How many samples settle an estimate of which this share is sampled."""
+    return math.ceil(2 * (_DEVIATIONS * sampled_share / _RELATIVE_ERROR) ** 2)
+
+
 class _Matrix(NamedTuple):
     """A'A: how many equations each member has, and how many (``weight``) a ``first`` and a ``second`` share."""
 

@@ -22,10 +22,6 @@ from sidewise.operators.skew import by_group_size, max_group_rows
 
 DEFAULT_TOLERANCE = 1e-9
 
-# A task's row limit is meant for rows about this many values wide. A lineup has four besides its targets.
-_ROW_WIDTH = 24
-_LINEUP_WIDTH = 4
-
 
 def minimum_norm(
     equations: DataFrame,
@@ -66,7 +62,8 @@ def solve_lineups(
     """Like ``minimum_norm``, for equations already added up to ``members``, ``weight`` and totals."""
     system = ["_system"]
     limits = {"tolerance": tolerance, "max_iterations": max_iterations}
-    task_size = math.ceil(max_group_rows(lineups.sparkSession) * _ROW_WIDTH / (_LINEUP_WIDTH + len(targets)))
+    # A task solves for one target after the other, so a lineup counts as a row for each.
+    task_size = math.ceil(max_group_rows(lineups.sparkSession) / len(targets))
 
     def solve_free(remaining: DataFrame) -> DataFrame:
         unscaled = partial(conjugate_gradient.solve, keys=system, targets=targets, precondition=False, **limits)

@@ -55,7 +55,8 @@ class Snapshot:
     """A DataFrame computed once and written down.
 
     ``rows`` reads it back. ``totals`` holds the given aggregates, gathered during the write at no
-    extra pass. ``discard`` frees the files early, for loops that would otherwise fill the folder.
+    extra pass. A ``reader`` session may take the place of the frame's own. ``discard`` frees the files
+    early, for loops that would otherwise fill the folder.
     """
 
     def __init__(self, frame: DataFrame, *totals: Column, reader: SparkSession | None = None):

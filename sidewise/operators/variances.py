@@ -1,53 +1,58 @@
 """How much noise in the targets of a least-squares system carries into each member's value.
 
-That factor is the member's diagonal cell in the pseudo-inverse of A'A. It is exact for systems small
-enough to factorise. For a larger one it is estimated by solving for pure noise, using the
-variance-reduced estimator of Sidén, Lindgren, Bolin and Villani (2018): most of each cell is known
-in closed form, and only the part owed to the member's partners is sampled.
+That factor is the member's diagonal cell in the pseudo-inverse of A'A. The method 'exact' factorises
+each system, and fails on one that is too large for that. The method 'sampled' suits any size. It solves
+for pure noise until every factor's square root is within a tenth, using the variance-reduced estimator
+of Sidén, Lindgren, Bolin and Villani (2018): most of each cell is known in closed form, and only the
+part owed to the member's partners is sampled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.operators import least_squares
 from sidewise.operators.components import connected_components
+from sidewise.operators.conjugate_gradient import ConvergenceError
 from sidewise.operators.in_task import systems
 from sidewise.operators.in_task.groups import map_groups
 from sidewise.operators.scratch import Snapshot, materialize
-from sidewise.operators.skew import by_listed_keys, lookup_join
+from sidewise.operators.skew import by_group_size, lookup_join, max_group_rows
 
-_SAMPLES_PER_PASS = 32
+MAX_SAMPLES = 2_048
+MAX_LINEUPS_IN_TASK = 50_000
 _NOISE_TOLERANCE = 1e-4
 
-# Sampling goes on until this many standard deviations of each estimate stay within this share of it,
-# which keeps the estimate's square root within a tenth.
-_DEVIATIONS = 5.0
-_RELATIVE_ERROR = 0.19
-
 
 def variance_factors(
-    equations: DataFrame, keys: Sequence[str], members: str, max_exact_members: int = systems.MAX_DENSE_UNKNOWNS
+    equations: DataFrame, keys: Sequence[str], members: str, method: str = "sampled", max_samples: int = MAX_SAMPLES
 ) -> DataFrame:
     """``keys``, ``member``, its ``variance_factor`` and the exact ``matrix_rank`` of its group.
 
-    ``members`` names an ascending array of one or two distinct ids. Keys must not be null. The factor
-    is sampled only for members that chains of partners link to more than ``max_exact_members``.
+    ``members`` names an ascending array of one or two distinct ids. Keys must not be null. The
+    ``method`` applies to all groups alike. Sampling fails if ``max_samples`` do not settle it.
     """
+    if method not in ("exact", "sampled"):
+        raise ValueError("The method must be 'exact' or 'sampled'")
     lineups = materialize(
         equations.groupBy(*keys, F.col(members).alias("members")).agg(F.count("*").cast("double").alias("weight"))
     )
-    return by_listed_keys(
-        lineups,
-        _too_large(lineups, keys, max_exact_members),
-        partial(_factorised, keys=keys),
-        partial(_by_component, keys=keys, limit=max_exact_members),
-    )
+    output = "member long, variance_factor double, matrix_rank long"
+    if method == "sampled":
+        kernel = partial(systems.sampled_variances, max_samples=max_samples)
+        in_tasks = partial(map_groups, keys=keys, kernel=kernel, output=output)
+        across_tasks = partial(_sampled_across_tasks, keys=keys, max_samples=max_samples)
+        limit = min(MAX_LINEUPS_IN_TASK, max_group_rows(equations.sparkSession))
+        return by_group_size(lineups, keys, in_tasks, across_tasks, limit)
+
+    sizes = lineups.select(*keys, F.explode("members")).distinct().groupBy(*keys).count()
+    if large := sizes.where(F.col("count") > systems.MAX_DENSE_UNKNOWNS).first():
+        raise ValueError(f"{large} has too many members for the method 'exact'; use 'sampled'")
+    return map_groups(lineups, keys, systems.exact_variances, output)
 
 
 def partner_components(lineups: DataFrame, keys: Sequence[str], members: str) -> DataFrame:
@@ -62,58 +67,32 @@ def partner_components(lineups: DataFrame, keys: Sequence[str], members: str) ->
     return connected_components(edges, keys)
 
 
-def _too_large(lineups: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    sizes = lineups.select(*keys, F.explode("members")).distinct().groupBy(*keys).count()
-    return sizes.where(F.col("count") > limit).select(*keys)
-
-
-def _factorised(lineups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    output = "member long, variance_factor double, matrix_rank long"
-    return map_groups(lineups, keys, systems.variance_factors, output)
-
-
-def _by_component(lineups: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """Treat each component as its own system, so that only the really large ones are sampled."""
-    parts = [*keys, "component"]
+def _sampled_across_tasks(lineups: DataFrame, keys: Sequence[str], max_samples: int) -> DataFrame:
     labels = materialize(partner_components(lineups, keys, "members").withColumnRenamed("node", "member"))
-    labelled = materialize(
-        lineups.withColumn("member", F.array_min("members"))
-        .join(labels, [*keys, "member"])
-        .select(*parts, "members", "weight")
-    )
-    factors = by_listed_keys(
-        labelled,
-        _too_large(labelled, parts, limit),
-        lambda small: _factorised(small, parts).select(*keys, "member", "variance_factor"),
-        lambda large: _sampled(large, labels, keys),
-    )
     loses_rank = ~F.col("odd_cycle") & (F.col("member") == F.col("component"))
     ranks = labels.groupBy(*keys).agg(F.count_if(~loses_rank).alias("matrix_rank"))
-    return lookup_join(factors, ranks, keys)
-
 
-def _sampled(lineups: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     unknown = [*keys, "member"]
     determined_share = F.when(F.col("odd_cycle"), 1.0).otherwise(1 - 1 / F.col("nodes"))
     tally = labels.select(*unknown, determined_share.alias("share"), F.lit(0.0).alias("squares"))
-    for done in count(1):
-        samples = done * _SAMPLES_PER_PASS
+    for samples in range(systems.MIN_SAMPLES, max_samples + 1, systems.MIN_SAMPLES):
         sampled_part = F.col("squares") / samples
         factor = (2 * F.col("share") - 1) / F.col("equations") + sampled_part
         state = Snapshot(
-            tally.join(_partner_noise(lineups, keys, seed=done), unknown).selectExpr(
+            tally.join(_partner_noise(lineups, keys, seed=samples), unknown).selectExpr(
                 *unknown, "share", "equations", "squares + new_squares AS squares"
             ),
             F.max(F.try_divide(sampled_part, factor)).alias("sampled_share"),
         )
-        if _DEVIATIONS * (state.totals["sampled_share"] or 0.0) * (2 / samples) ** 0.5 <= _RELATIVE_ERROR:
-            return state.rows.select(*unknown, factor.alias("variance_factor"))
+        if samples >= systems.samples_needed(state.totals["sampled_share"] or 0.0):
+            return lookup_join(state.rows.select(*unknown, factor.alias("variance_factor")), ranks, keys)
         tally = state.rows.drop("equations")
+    raise ConvergenceError(f"Variances have not settled within {max_samples} samples")
 
 
 def _partner_noise(lineups: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     """Solve for noise of unit variance; sum the squared gaps between values and mean own targets."""
-    names = [f"noise{sample}" for sample in range(_SAMPLES_PER_PASS)]
+    names = [f"noise{sample}" for sample in range(systems.MIN_SAMPLES)]
 
     def noise(name: str) -> Column:
         return F.signum(F.xxhash64(F.lit(f"{seed} {name}"), "members")) * F.sqrt("weight")

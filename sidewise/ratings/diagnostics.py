@@ -29,13 +29,17 @@ def fit_quality(matches: DataFrame) -> DataFrame:
     return fit.join(team_counts, "event_id").select("event_id", "sides", "teams", "rmse", "mae", "r_squared")
 
 
-def standard_errors(matches: DataFrame) -> DataFrame:
-    """Each event rating's ``std_error``; null where the event has no more equations than it needs."""
+def standard_errors(matches: DataFrame, method: str = "sampled") -> DataFrame:
+    """Each event rating's ``std_error``; null where the event has no more equations than it needs.
+
+    The ``method`` (see ``variances``) is the same for every event.
+    """
     ratings, factors = run_concurrently(
         matches.sparkSession,
         lambda: materialize(rate_events(matches)),
-        lambda: variance_factors(_equations(matches), ["event_id"], "teams").withColumnRenamed("member", "team_id"),
+        lambda: variance_factors(_equations(matches), ["event_id"], "teams", method),
     )
+    factors = factors.withColumnRenamed("member", "team_id")
     noise = _residuals(matches, ratings).groupBy("event_id").agg(
         F.count("*").alias("sides"), F.sum(F.col("residual") ** 2).alias("squares")
     )

@@ -72,6 +72,7 @@ def in_seasons(rows: DataFrame, events: DataFrame) -> DataFrame:
 def rate_seasons(matches: DataFrame, events: DataFrame) -> DataFrame:
     """One rating per team and season from played matches, with the team's ``event_count``."""
     season_sides = sides(in_seasons(played(matches), events), "season_id", "event_id")
+    season_sides = materialize(season_sides.select("season_id", "event_id", "teams", "score", "opponent_score"))
     event_count = F.count_distinct("event_id").alias("event_count")
     attended = seats(season_sides).groupBy("season_id", "team_id").agg(event_count)
     return attended.join(rate(season_sides, ["season_id"], tolerance=POOLED_TOLERANCE), ["season_id", "team_id"])

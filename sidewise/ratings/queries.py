@@ -89,9 +89,9 @@ def rating_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.fit_quality(_matches(spark, data_dir))
 
 
-def rating_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How uncertain each team's offensive rating at an event is."""
-    return diagnostics.standard_errors(_matches(spark, data_dir))
+def rating_standard_errors(spark: SparkSession, data_dir: str, method: str = "sampled") -> DataFrame:
+    """How uncertain each team's offensive rating at an event is: within a tenth, or by the method 'exact'."""
+    return diagnostics.standard_errors(_matches(spark, data_dir), method)
 
 
 def rating_identifiability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from sidewise.operators import variances
 from sidewise.operators.variances import variance_factors
 from sidewise.ratings import queries
 from sidewise.statements import statement
@@ -72,18 +73,30 @@ def test_standard_errors(spark, folder):
         factors = np.linalg.pinv(matrix.T @ matrix, 1e-10).diagonal()
         errors = np.sqrt(squares / freedom * factors) if freedom else [None] * len(teams)
         expected += [(event, team, freedom, *figures) for team, *figures in zip(teams, opr, errors)]
-    assert_same_rows(queries.rating_standard_errors(spark, folder), expected)
+    assert_same_rows(queries.rating_standard_errors(spark, folder, method="exact"), expected)
 
+    sampled = queries.rating_standard_errors(spark, folder).toArrow()
+    assert_same_rows(sampled.drop_columns("std_error"), [row[:-1] for row in expected])
+    errors = [np.array([row[-1] for row in rows], float) for rows in (rows_of(sampled), expected)]
+    np.testing.assert_allclose(*errors, rtol=0.1, atol=1e-6)
 
-def test_sampled_variances_of_a_large_system_are_within_a_tenth_and_its_rank_is_exact(spark):
+
+@pytest.mark.parametrize("limit", [500_000, 4_000], ids=["in a task", "across tasks"])
+def test_sampled_variances_of_a_large_system_are_within_a_tenth_and_its_rank_is_exact(spark, monkeypatch, limit):
     draw = random.Random(5)
     lineups = [sorted(draw.sample(range(400), 2)) for _ in range(2_400)]
     lineups += [[0, newcomer] for newcomer in range(400, 420)]
     lineups += [[draw.randrange(500, 700), draw.randrange(700, 900)] for _ in range(2_400)]
-    lineups += [[team, team + 1] for team in range(1_000, 1_020)] + [[2_000]]
+    lineups += [[team, team + 1] for team in range(1_000, 1_020)] + [[team] for team in range(2_000, 2_200)]
     members, matrix = design_matrix(lineups)
     normal = matrix.T @ matrix
     equations = frame(spark, "grp int, teams array<long>", [(1, lineup) for lineup in lineups])
-    result = variance_factors(equations, ["grp"], "teams", max_exact_members=100).toPandas().sort_values("member")
+    monkeypatch.setattr(variances, "MAX_LINEUPS_IN_TASK", limit)
+    result = variance_factors(equations, ["grp"], "teams").toPandas().sort_values("member")
     assert list(result.member) == members and set(result.matrix_rank) == {np.linalg.matrix_rank(normal)}
     np.testing.assert_allclose(result.variance_factor**0.5, np.linalg.pinv(normal, 1e-10).diagonal() ** 0.5, rtol=0.1)
+    assert len(members) > 1_000
+    with pytest.raises(Exception, match="not settled within 32 samples"):
+        variance_factors(equations, ["grp"], "teams", max_samples=32).collect()
+    with pytest.raises(ValueError, match="too many members"):
+        variance_factors(equations, ["grp"], "teams", method="exact")
