@@ -1,5 +1,6 @@
 WITH walked AS (
-  SELECT request_id, response_id, records FROM {{scan_paginated}}
+  SELECT request_id, response_id, records FROM (
+    WITH answers AS {{last_answers}}, requests AS (FROM api_requests) FROM {{whole_chains}})
   QUALIFY bool_or(outcome = 'complete') OVER (PARTITION BY request_id)),
 tallies AS (
   SELECT request_id, max((page ->> '$.meta.total')::BIGINT) AS announced, sum(records)::BIGINT AS received,

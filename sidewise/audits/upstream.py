@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +12,10 @@ from sidewise.ingest.batches import current_records
 from sidewise.ingest.chains import walk_chains
 from sidewise.ingest.flatten import flat_matches
 from sidewise.ingest.pages import page_elements, unpack_responses
+from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import materialize
-from sidewise.operators.selection import having_id, without_keys
+from sidewise.operators.selection import having_id
 from sidewise.operators.versions import drop_copies
 from sidewise.plans.freshness import FetchWindow, closed_events
 from sidewise.ratings.sides import SCORES, SLOT_IDS
@@ -50,10 +48,12 @@ def match_rules() -> dict[str, Column]:
 def sort_match_records(feed: DataFrame, store: Store) -> None:
     """Write each fetched record once: whole to the quarantine with the ``rules`` it breaks, or else as sound."""
     broken_rules = F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in match_rules().items())))
-    broken = feed.where(reduce(or_, match_rules().values()))
-    store.set_aside(BROKEN_MATCHES, drop_copies(broken, "seq").withColumn("rules", broken_rules), ["seq"])
-    sound = without_keys(drop_copies(feed, "seq"), store.quarantine(BROKEN_MATCHES).read(), ["seq"])
-    store.table(SOUND_MATCHES).append_new(sound, ["seq"])
+    judged, is_sound = feed.withColumn("rules", broken_rules), F.size("rules") == 0
+    run_concurrently(
+        store.spark,
+        lambda: store.set_aside(BROKEN_MATCHES, drop_copies(judged.where(~is_sound), "seq"), ["seq"]),
+        lambda: store.table(SOUND_MATCHES).append_new(drop_copies(judged.where(is_sound).drop("rules"), "seq"), ["seq"]),
+    )
 
 
 def field_profile(responses: DataFrame) -> DataFrame:

@@ -6,35 +6,38 @@ import argparse
 import json
 import os
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sidewise import defaults, schemas
-from sidewise.ingest.loading import STANDARD_POLICY
 from sidewise.operators.scratch import new_folder
 from sidewise.plans.freshness import FetchWindow
 from sidewise.registry import ready_made
 from sidewise.reports.catalog import describe
-from sidewise.reports.events import EventReport
-from sidewise.reports.exports import export_for_reading
+from sidewise.reports.exports import export_for_reading, export_tables
+from sidewise.reports.store import store_reports
 from sidewise.session import get_session
 from sidewise.sources.dataset import Dataset
 from sidewise.sources.landing import stream_landed
-from sidewise.sources.service import FetchPolicy, HttpTransport
-from sidewise.sources.store import Store
+from sidewise.sources.service import FetchPolicy, HttpTransport, LiveService
+from sidewise.sources.store import MissingTableError, Store
 from sidewise.streaming.pages import merge_pages
 from sidewise.streaming.runner import StreamRun
-from sidewise.sync.refresh import RefreshSettings, refresh
-from sidewise.sync.upstream import FeedUpstream, ServiceUpstream, Upstream
+from sidewise.sync.lookups import ServiceUpstream, UpstreamError
+from sidewise.sync.refresh import OpenPlanError, RefreshSettings, abandon_plan, backfill, refresh
+from sidewise.sync.upstream import FeedUpstream, Upstream
 
 TOKEN_VARIABLE = "SIDEWISE_TOKEN"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except (MissingTableError, OpenPlanError, UpstreamError) as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("list", _list)
+    command("abandon", _abandon, "store")
     command("catalog", _catalog, "store")
     command("export", _export, "store", "target").add_argument("--format", choices=["parquet", "json"], default="json")
     command("stream", _stream, "store", "landing").add_argument("--interval", help="keep running, like '30 seconds'")
@@ -65,15 +69,18 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--feeds", help="a data folder with decoded feeds")
     source.add_argument("--service", help=f"the service's base url; the token is read from {TOKEN_VARIABLE}")
     sync.add_argument("--landing", help="keep the service's answers here; give it again only to resume")
-    sync.add_argument("--max-pages", type=int, default=STANDARD_POLICY.max_pages)
-    sync.add_argument("--lanes", type=int, default=STANDARD_POLICY.lanes, help="calls in flight at once")
-    sync.add_argument("--pause", type=float, default=STANDARD_POLICY.pause_seconds, help="seconds between events")
+    sync.add_argument("--lanes", type=int, default=FetchPolicy.lanes, help="calls in flight at once")
+    sync.add_argument("--pause", type=float, default=FetchPolicy.pause_seconds, help="seconds between events")
     sync.add_argument("--region", default=defaults.REGION)
     sync.add_argument("--since", type=date.fromisoformat, default=defaults.SINCE.date())
     sync.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
     sync.add_argument("--grades", nargs="+", default=defaults.GRADES)
     sync.add_argument("--divisions", type=int, nargs="+", default=defaults.DIVISIONS)
     sync.add_argument("--force", action="store_true", help="load events and teams even if the counts agree")
+    for subparser in (sync, command("backfill", _backfill, "store", "data")):
+        subparser.add_argument("--colors", nargs="+", default=defaults.COLORS)
+        subparser.add_argument("--slots", type=int, default=defaults.SLOTS_PER_SIDE, help="teams per side")
+        subparser.add_argument("--widen", action="store_true", help="keep every colour and slot that upstream brings")
     return parser
 
 
@@ -92,12 +99,30 @@ def _refresh(options: argparse.Namespace) -> None:
     """Bring a store up to date, or finish a refresh that stopped."""
     spark = get_session()
     since = datetime.combine(options.since, time(), timezone.utc)
-    settings = RefreshSettings(
-        options.region, since, FetchWindow(options.as_of), options.grades, options.divisions, force=options.force
+    settings = replace(
+        _match_shape(options),
+        region=options.region,
+        since=since,
+        window=FetchWindow(options.as_of),
+        grades=options.grades,
+        divisions=options.divisions,
+        force=options.force,
     )
     print(json.dumps(asdict(refresh(Store(spark, options.store), _upstream(spark, options), settings))))
 
 
+def _abandon(options: argparse.Namespace) -> None:
+    """Give up a refresh that stopped, so that the next one may have other settings."""
+    print(json.dumps({"abandoned": abandon_plan(Store(get_session(), options.store))}))
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Merge all matches in a data folder's feed into a store, to pick up late corrections."""
+    spark = get_session()
+    change = backfill(Store(spark, options.store), Dataset(spark, options.data).feed("matches"), _match_shape(options))
+    print(json.dumps({"matches": change.batch_rows}))
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Merge the pages that have landed since the last run into a store."""
     spark, run = get_session(), StreamRun(f"{options.store}/checkpoint", options.interval)
@@ -105,9 +130,8 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _report(options: argparse.Namespace) -> None:
-    """Make the summary, leaderboard, schedule, standings and chart series of a store's events."""
-    report = EventReport(**_stored(options.store, "matches", "teams", "rankings"), events=options.event)
-    _deliver(report.tables(), options.output)
+    """Make a store's event directory and ranking summary, and the reports on its events."""
+    _deliver(store_reports(Store(get_session(), options.store), options.event), options.output)
 
 
 def _catalog(options: argparse.Namespace) -> None:
@@ -118,8 +142,13 @@ def _catalog(options: argparse.Namespace) -> None:
 
 def _export(options: argparse.Namespace) -> None:
     """Export a store's tables with plain ids and readable times."""
-    target = Store(get_session(), options.target)
-    print(json.dumps(export_for_reading(_stored(options.store, *schemas.TABLES), target, options.format)))
+    tables = Store(get_session(), options.store).read_all(*schemas.TABLES)
+    print(json.dumps(export_for_reading(tables, options.target, options.format)))
+
+
+def _match_shape(options: argparse.Namespace) -> RefreshSettings:
+    colors, slots = (None, None) if options.widen else (options.colors, options.slots)
+    return RefreshSettings(colors=colors, slots=slots)
 
 
 def _upstream(spark: SparkSession, options: argparse.Namespace) -> Upstream:
@@ -127,23 +156,14 @@ def _upstream(spark: SparkSession, options: argparse.Namespace) -> Upstream:
         return FeedUpstream(Dataset(spark, options.feeds))
     if TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"Set {TOKEN_VARIABLE} to the service's access token")
-    policy = FetchPolicy(STANDARD_POLICY.page_size, options.max_pages, options.lanes, options.pause)
-    landing = options.landing or new_folder(spark, "landing").path
-    return ServiceUpstream(spark, options.service, HttpTransport(os.environ[TOKEN_VARIABLE]), landing, policy)
-
-
-def _stored(root: str, *names: str) -> dict[str, DataFrame]:
-    store = Store(get_session(), root)
-    tables = {name: store.read(name) for name in names}
-    if missing := [name for name, table in tables.items() if table is None]:
-        raise SystemExit(f"{root} has no {', '.join(missing)}; refresh it first")
-    return tables
+    service = LiveService(HttpTransport(os.environ[TOKEN_VARIABLE]), FetchPolicy(options.lanes, options.pause))
+    return ServiceUpstream(spark, options.service, service, options.landing or new_folder(spark, "landing").path)
 
 
 def _deliver(tables: Mapping[str, DataFrame], output: str | None) -> None:
+    if output:
+        print(json.dumps(export_tables(tables, output)))
+        return
     for name, table in tables.items():
         print(name)
-        if output:
-            table.write.parquet(f"{output}/{name}")
-        else:
-            table.show()
+        table.show()

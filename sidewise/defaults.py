@@ -17,10 +17,14 @@ LEAD_DAYS = 2
 GRACE_DAYS = 2
 
 PAGE_SIZE = 250
-MAX_PAGES = 100
+# Ids with the same whole quotient by this number are asked for in one request.
+IDS_PER_REQUEST = 250
 
 # Ratings that differ by no more than this are tied.
 RATING_TIE = 1e-6
 
+SERVICE_URL = "https://results.league.example/v1"
+AUTUMN_TERM = (datetime(2023, 9, 1, tzinfo=timezone.utc), datetime(2024, 1, 13, tzinfo=timezone.utc))
+
 # The day that the ready-made queries take for today, so that their results can be reproduced.
 SNAPSHOT_DAY = date(2024, 1, 15)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -27,11 +30,21 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern, if any."""
-    system, location = _locate(spark, pattern)
-    in_order = system.globStatus(location)
-    return in_order[-1].getPath().toString() if in_order else None
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many files there are in a series numbered from 1 without gaps, found without listing them."""
+    present, absent = 0, 1
+    while exists(spark, path_of(absent)):
+        present, absent = absent, 2 * absent
+    return bisect_left(range(absent), True, present + 1, key=lambda number: not exists(spark, path_of(number))) - 1
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system. An existing one is never replaced."""
+    system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(f"{target} has already been written")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -44,23 +57,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small text file appear whole or not at all. An existing one is never replaced."""
-    system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name} has already been written")
+    move(spark, draft, path)
 
 
 class OwnFolder:
     """A newly made, uniquely named folder: the only kind of path this library ever removes.
 
-    It goes when ``remove`` is called, or else when the application ends.
+    It goes when ``remove`` is called, or else when the application ends, unless ``keep`` is called first.
     """
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
@@ -69,6 +81,9 @@ class OwnFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def keep(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)

@@ -9,6 +9,11 @@ def entries(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
+def whole_number(value: Column) -> Column:
+    """A JSON number without a fraction as a long; null for any other value, also for ``true`` and ``"5"``."""
+    return F.to_json(value).try_cast("long")
+
+
 def json_kind(value: Column) -> Column:
     """'array', 'boolean', 'fraction', 'integer' (any whole number), 'object' or 'string'; null for null."""
     kinds_by_type = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'BIGINT', 'integer')")

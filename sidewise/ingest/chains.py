@@ -7,25 +7,25 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.defaults import MAX_PAGES
 from sidewise.ingest.pages import open_pages, page_fault
-from sidewise.operators.scratch import materialize
-from sidewise.operators.skew import by_group_size, max_group_rows
+from sidewise.operators.scratch import Snapshot, materialize
+from sidewise.operators.skew import by_group_size, lookup_join, max_group_rows
 from sidewise.operators.versions import latest
 
 _PAGE = ["request_id", "url"]
 
 # Spark searches a map from its start, so only this many links of a request are put in one.
-_MAX_LINKS_IN_MAP = 10_000
+_MAX_LINKS_IN_MAP = 2_000
 
 
-def walk_chains(requests: DataFrame, responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+def walk_chains(requests: DataFrame, responses: DataFrame, max_pages: int | None = None) -> DataFrame:
     """One row per step of each request: ``page_no``, ``url``, ``response_id``, ``records``, ``outcome``, ``fault``.
 
     A step takes the request's last answer for its url. Its outcome is 'failed' if there is none or it
-    is not a good page, 'complete' if the page has no link, 'truncated' at ``max_pages``, else 'more'.
+    is not a good page, 'complete' if the page has no link, 'looped' if it links to a page already
+    passed, else 'more'. Given ``max_pages``, every link is followed and that step is 'truncated'.
     """
-    if max_pages < 1:
+    if max_pages is not None and max_pages < 1:
         raise ValueError("max_pages must be at least 1")
     pages = materialize(_last_answers(responses))
     # The request itself is the link that leads to its first page.
@@ -42,7 +42,7 @@ def walk_chains(requests: DataFrame, responses: DataFrame, max_pages: int = MAX_
     outcome = (
         F.when(F.col("records").isNull(), "failed")
         .when(F.col("next_url").isNull(), "complete")
-        .when(F.col("page_no") == max_pages, "truncated")
+        .when(F.col("is_last"), "truncated" if max_pages else "looped")
         .otherwise("more")
     )
     fault = F.when(F.col("response_id").isNull(), "no_response").otherwise(F.col("fault"))
@@ -52,14 +52,32 @@ def walk_chains(requests: DataFrame, responses: DataFrame, max_pages: int = MAX_
 
 
 def unfinished_requests(steps: DataFrame) -> DataFrame:
-    """The last step of every request that failed or was truncated."""
-    return steps.where(F.col("outcome").isin("failed", "truncated"))
+    """The last step of every request that failed, looped or was truncated."""
+    return steps.where(~F.col("outcome").isin("more", "complete"))
 
 
-def accepted_responses(steps: DataFrame, responses: DataFrame) -> DataFrame:
-    """The walked pages of requests that did not fail. Half an event would pass for a whole one."""
-    failed = steps.where(F.col("outcome") == "failed").select("request_id")
-    return responses.join(steps.join(failed, "request_id", "left_anti"), "response_id", "left_semi")
+def follow_links(starts: DataFrame, links: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """The ``page_no`` and ``url`` of every page that each ``request_id`` reaches from its first ``url``.
+
+    ``links`` lead from a ``url`` to a ``next_url``, within a request if they name one. Knowing the
+    first n steps and where n links lead from any page, two joins give the same for 2n, so a chain of
+    any length takes logarithmic time. Without ``max_pages``, no page is passed twice.
+    """
+    page = [name for name in _PAGE if name in links.columns]
+    steps, jumps, reach = starts.selectExpr("request_id", "1L AS page_no", "url"), links, 1
+    while True:
+        onward = steps.join(jumps, page).selectExpr("request_id", f"page_no + {reach} AS page_no", "next_url AS url")
+        longer = steps.unionByName(onward)
+        if max_pages:
+            longer = longer.where(F.col("page_no") <= max_pages)
+        else:
+            longer = longer.groupBy(*_PAGE).agg(F.min("page_no").alias("page_no"))
+        written, reach = Snapshot(longer, F.max("page_no").alias("longest")), 2 * reach
+        steps = written.rows
+        if (written.totals["longest"] or 0) < reach:
+            return steps
+        first_leg = jumps.withColumnRenamed("url", "origin").withColumnRenamed("next_url", "url")
+        jumps = materialize(first_leg.join(jumps, page).drop("url").withColumnRenamed("origin", "url"))
 
 
 def _last_answers(responses: DataFrame) -> DataFrame:
@@ -74,9 +92,9 @@ def _last_answers(responses: DataFrame) -> DataFrame:
     return latest(summaries, _PAGE, ["response_id"])
 
 
-def _follow_in_row(links: DataFrame, max_pages: int) -> DataFrame:
+def _follow_in_row(links: DataFrame, max_pages: int | None) -> DataFrame:
     def step(path: Column, _: Column) -> Column:
-        following = F.try_element_at("next_by_url", F.element_at(path, -1))
+        following = F.try_element_at("next_by_url", F.try_element_at(path, F.lit(-1)))
         return F.when(following.isNull(), path).otherwise(F.array_append(path, following))
 
     is_request = F.col("url").isNull()
@@ -84,23 +102,21 @@ def _follow_in_row(links: DataFrame, max_pages: int) -> DataFrame:
         F.collect_list(F.when(is_request, F.col("next_url"))).alias("first"),
         F.map_from_entries(F.collect_list(F.when(~is_request, F.struct("url", "next_url")))).alias("next_by_url"),
     )
-    further = F.array_repeat(F.lit(0), F.when(F.size("next_by_url") > 0, max_pages - 1).otherwise(0))
+    # As many steps as there are links pass every page, and any further ones go round a loop.
+    link_count = F.size("next_by_url")
+    further = F.when(link_count > 0, max_pages - 1).otherwise(0) if max_pages else link_count
+    path = F.aggregate(F.array_repeat(F.lit(0), further), F.col("first").cast("array<string>"), step)
     return (
         chains.where(F.size("first") > 0)
-        .select("request_id", F.posexplode(F.aggregate(further, F.col("first").cast("array<string>"), step)))
-        .selectExpr("request_id", "pos + 1L AS page_no", "col AS url")
+        .select("request_id", (path if max_pages else F.array_distinct(path)).alias("path"))
+        .select("request_id", F.size("path").alias("pages"), F.posexplode("path"))
+        .selectExpr("request_id", "pos + 1L AS page_no", "col AS url", "pos + 1 = pages AS is_last")
     )
 
 
-def _follow_by_doubling(links: DataFrame, max_pages: int) -> DataFrame:
-    """Knowing the first n steps and where n links lead from any page, two joins give the same for 2n."""
-    steps = links.where(F.col("url").isNull()).selectExpr("request_id", "1L AS page_no", "next_url AS url")
-    jumps = links.where(F.col("url").isNotNull())
-    reach = 1
-    while reach < max_pages:
-        onward = steps.join(jumps, _PAGE).selectExpr("request_id", f"page_no + {reach} AS page_no", "next_url AS url")
-        steps = materialize(steps.unionByName(onward.where(F.col("page_no") <= max_pages)))
-        first_leg = jumps.selectExpr("request_id", "url AS origin", "next_url AS url")
-        jumps = materialize(first_leg.join(jumps, _PAGE).selectExpr("request_id", "origin AS url", "next_url"))
-        reach *= 2
-    return steps
+def _follow_by_doubling(links: DataFrame, max_pages: int | None) -> DataFrame:
+    starts = links.where(F.col("url").isNull()).selectExpr("request_id", "next_url AS url")
+    steps = follow_links(starts, links.where(F.col("url").isNotNull()), max_pages)
+    lengths = steps.groupBy("request_id").agg(F.max("page_no").alias("pages"))
+    measured = lookup_join(steps, lengths, ["request_id"])
+    return measured.selectExpr("request_id", "page_no", "url", "page_no = pages AS is_last")

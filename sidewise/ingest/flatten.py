@@ -15,6 +15,7 @@ from sidewise import schemas
 from sidewise.defaults import COLORS, SLOTS_PER_SIDE
 from sidewise.functions.alliances import alliance_score, alliance_team
 from sidewise.functions.times import parse_instant
+from sidewise.ingest.colors import color_prefix
 
 _ADDRESS_FIELDS = ("region", "postcode", "city")
 
@@ -45,9 +46,9 @@ def flat_matches(
     columns = _flat_columns(schemas.MATCH_RECORD, schemas.MATCH_HEADER)
     seats = {}
     for color in colors:
-        columns.append(alliance_score(alliances, color).alias(f"{color}_score"))
+        columns.append(alliance_score(alliances, color).alias(f"{color_prefix(color)}_score"))
         for slot in range(slots):
-            seat = f"{color}_{slot}"
+            seat = f"{color_prefix(color)}_{slot}"
             seats[seat] = alliance_team(alliances, color, slot)
             columns += [F.col(seat)[part].alias(f"{seat}_{part}") for part in ("id", "name")]
     return records.withColumns(seats).select(*carry, *columns)

@@ -1,16 +1,20 @@
 """Loading pages without declared columns, for the day upstream sends something new.
 
-Each record is broken into a list of named cells, a census of all cells gives every column the type
-that most of its values have, and the lists are then spread over those columns. A value that does not
-fit its column's type is kept as text in a sibling column ``<name>__text``, so it is not lost and no
-stored column ever changes type.
+Each record is broken into a list of cells named by their paths, a census of all cells gives every
+path a column of the type that most of its values have, and the lists are then spread over those
+columns. No value is lost on the way, and no stored column ever changes its type or its path:
+
+- A value that does not fit its column's type is kept as text in the sibling ``<name>__text``.
+- Paths that would get the same name, like ``Name`` and ``name``, get ``<name>__2`` and so on.
+- Paths beyond the limit on columns are kept as text in the one map ``surplus__fields``.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Collection, Mapping
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +22,13 @@ from pyspark.sql import functions as F
 from sidewise.functions.json_values import entries, json_kind
 from sidewise.functions.times import parse_instant
 from sidewise.ingest.batches import PAGE_ORIGIN, page_origin
-from sidewise.ingest.pages import page_elements
+from sidewise.ingest.pages import quarantine_rejects, unpack_responses
+from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.scratch import materialize
 from sidewise.operators.skew import spread
-from sidewise.sources.store import Store
-
-MAX_COLUMNS = 1_000
+from sidewise.sources.store import Store, Table
 
-# Objects nested deeper than this, and lists other than the alliances, are stored as JSON text.
-MAX_DEPTH = 3
+SURPLUS = "surplus__fields"
 
 # For each column type, the types of cell that it can hold.
 _HOLDS = {
@@ -36,75 +38,114 @@ _HOLDS = {
     "timestamp": {"timestamp"},
     "string": {"boolean", "bigint", "double", "timestamp", "string"},
 }
-_ALLIANCES = "array<struct<color string, score variant, teams array<struct<team variant>>>>"
+# Paths are JSON pointers, but for the members of an alliance, whose paths start with this and its colour.
+_ALLIANCE_MARK = "@"
+_OBJECTS = "array<map<string, variant>>"
 
 
-def load_inferred(store: Store, resource: str, responses: DataFrame) -> None:
-    """Merge the last version of each record on the resource's good pages, adding columns as needed."""
-    pages = spread(responses.where(F.col("resource") == resource))
-    elements = page_elements(pages).where(F.col("record_id").isNotNull())
-    # Reversed, so that a search for a key finds the last of its cells.
-    cells = F.reverse(F.transform(_cells(F.col("record")), _typed))
-    listed = elements.select(F.col("record_id").alias("id"), *page_origin(), cells.alias("cells"))
-    records = materialize(listed.withColumn("keys", F.col("cells.key")))
+def load_inferred(
+    store: Store, resource: str, responses: DataFrame, max_columns: int = 1_000, max_depth: int = 3
+) -> None:
+    """Merge the last version of each record on the resource's good pages, adding columns as needed.
 
-    stored = store.read(resource)
+    Besides ``id``, up to ``max_columns`` paths get a column, the most frequent first. Objects nested
+    deeper than ``max_depth``, and lists other than the alliances, are stored as JSON text. Bad
+    responses and records without id go to the quarantine.
+    """
+    has_id = F.col("record_id").isNotNull()
+    # Reversed, so that a search for a path finds the last of its cells.
+    cells = F.reverse(F.transform(_cells(F.col("record"), max_depth), _typed))
+    unpacked = unpack_responses(spread(responses.where(F.col("resource") == resource)))
+    unpacked = unpacked.withColumns({"cells": F.when(has_id, cells), "record": F.when(~has_id, F.to_json("record"))})
+    unpacked = materialize(unpacked.withColumn("paths", F.col("cells.key")))
+    records = unpacked.where(has_id).select(F.col("record_id").alias("id"), *page_origin(), "cells", "paths")
+    run_concurrently(
+        store.spark,
+        lambda: _merge(store.table(resource), records, max_columns),
+        lambda: quarantine_rejects(unpacked, store, prefix=f"{resource}_"),
+    )
+
+
+def _merge(table: Table, records: DataFrame, max_columns: int) -> None:
+    """The table's notes remember which path each column stands for."""
+    stored = table.read()
     stored_types = {} if stored is None else dict(stored.dtypes)
-    columns = [column for name, found in _census(records) for column in found.columns(name, stored_types.get(name))]
-    rows = records.select("id", *PAGE_ORIGIN, *columns)
-    store.table(resource).prepare_newest(rows, ["id"], PAGE_ORIGIN).commit()
+    names = dict(table.version().notes.get("column_names", {}))
+    census = _census(records, names, max_columns)
+    for path in census:
+        if path not in names and len(names) < max_columns:
+            names[path] = _column_name(path, {"id", *names.values()})
+
+    placed = sorted(census.keys() & names.keys(), key=names.get)
+    columns = [column for path in placed for column in _columns(path, names[path], census[path], stored_types)]
+    if len(placed) < len(census):
+        columns.append(_surplus(["/id", *placed]).alias(SURPLUS))
+    table.prepare_newest(records.select("id", *PAGE_ORIGIN, *columns), ["id"], PAGE_ORIGIN).commit(column_names=names)
+
+
+def _columns(path: str, name: str, types: Counter, stored_types: Mapping[str, str]) -> list[Column]:
+    """A path's column, and its sibling for misfits if there are any."""
+    commonest = types.most_common(1)[0][0]
+    column_type = stored_types.get(name, "double" if commonest == "bigint" and types["double"] else commonest)
+    cell = F.get("cells", (F.array_position("paths", path) - 1).cast("int"))
+    if _HOLDS[column_type] >= set(types):
+        return [cell["text"].try_cast(column_type).alias(name)]
+    fits = cell["type"].isin(*_HOLDS[column_type])
+    value, misfit = F.when(fits, cell["text"]).try_cast(column_type), F.when(~fits, cell["text"])
+    return [value.alias(name), misfit.alias(f"{name}__text")]
+
 
+def _surplus(placed: list[str]) -> Column:
+    def is_surplus(cell: Column, index: Column) -> Column:
+        is_last = F.array_position("paths", cell["key"]) == index + 1
+        return ~cell["key"].isin(placed) & cell["type"].isNotNull() & is_last
 
-@dataclass
-class _Field:
-    """What the census found for one column: the keys that feed it, and its number of cells of each type."""
+    return F.map_from_entries(F.transform(F.filter("cells", is_surplus), lambda cell: cell.dropFields("type")))
 
-    keys: set[str] = field(default_factory=set)
-    types: Counter = field(default_factory=Counter)
 
-    def prevailing_type(self) -> str:
-        commonest = self.types.most_common(1)[0][0]
-        return "double" if commonest == "bigint" and self.types["double"] else commonest
+def _cell(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("key"), value.alias("value"))
 
-    def columns(self, name: str, stored_type: str | None) -> list[Column]:
-        """The column, and its sibling for misfits if there are any."""
-        places = (F.nullif(F.array_position("keys", key), F.lit(0)) for key in sorted(self.keys))
-        cell = F.element_at("cells", F.coalesce(*places).cast("int"))
-        column_type = stored_type or self.prevailing_type()
-        if _HOLDS[column_type] >= set(self.types):
-            return [cell["text"].try_cast(column_type).alias(name)]
-        fits = cell["type"].isin(*_HOLDS[column_type])
-        value, misfit = F.when(fits, cell["text"]).try_cast(column_type), F.when(~fits, cell["text"])
-        return [value.alias(name), misfit.alias(f"{name}__text")]
 
+def _step(path: Column, key: Column) -> Column:
+    return F.concat(path, F.lit("/"), F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1")))
 
-def _cell(key: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), value.alias("value"))
 
+def _members(path: Column, members: Column) -> Column:
+    return F.transform(F.map_entries(members), lambda one: _cell(_step(path, one["key"]), one["value"]))
 
-def _cells(record: Column) -> Column:
-    """A record's values under their paths, like ``event_id``; alliances by colour and slot, like ``red_0_id``."""
+
+def _cells(record: Column, max_depth: int) -> Column:
+    """A record's values under their paths, like ``/event/id``; alliances by colour and slot, like ``@/red/0/id``."""
 
     def of_alliance(alliance: Column) -> Column:
-        color, teams = F.coalesce(alliance["color"], F.lit("uncolored")), alliance["teams"]["team"]
-        seats = F.transform(teams, lambda team, slot: _cell(F.concat_ws("_", color, slot), team))
-        return F.array_prepend(F.coalesce(seats, F.array()), _cell(F.concat(color, F.lit("_score")), alliance["score"]))
+        color = F.coalesce(alliance["color"].try_cast("string"), F.lit("uncolored"))
+        side, seats = _step(F.lit(_ALLIANCE_MARK), color), F.try_variant_get(alliance["teams"], "$", _OBJECTS)
+
+        def of_seat(seat: Column, slot: Column) -> Column:
+            beside = _members(F.concat(side, F.lit("/seat/"), slot), F.map_filter(seat, lambda key, _: key != "team"))
+            return F.array_prepend(beside, _cell(F.concat(side, F.lit("/"), slot), seat["team"]))
+
+        own = F.map_filter(alliance, lambda key, _: (key != "color") & ((key != "teams") | seats.isNull()))
+        return F.concat(_members(side, own), F.coalesce(_joined(F.transform(seats, of_seat)), F.array()))
 
     def open_alliances(cell: Column) -> Column:
-        alliances = F.when(cell["key"] == "alliances", F.try_variant_get(cell["value"], "$", _ALLIANCES))
-        return F.coalesce(F.flatten(F.transform(alliances, of_alliance)), F.array(cell))
+        alliances = F.when(cell["key"] == "/alliances", F.try_variant_get(cell["value"], "$", _OBJECTS))
+        return F.coalesce(_joined(F.transform(alliances, of_alliance)), F.array(cell))
 
     def open_object(cell: Column) -> Column:
-        members = F.map_entries(entries(cell["value"]))
-        inner = F.transform(members, lambda one: _cell(F.concat_ws("_", cell["key"], one["key"]), one["value"]))
-        return F.coalesce(inner, F.array(cell))
+        return F.coalesce(_members(cell["key"], entries(cell["value"])), F.array(cell))
 
-    cells = F.map_entries(entries(record))
-    for step in (open_alliances, *[open_object] * (MAX_DEPTH - 1)):
+    cells = _members(F.lit(""), entries(record))
+    for step in (open_alliances, *[open_object] * (max_depth - 1)):
         cells = F.flatten(F.transform(cells, step))
     return cells
 
 
+def _joined(lists: Column) -> Column:
+    return F.flatten(F.array_compact(lists))
+
+
 def _typed(cell: Column) -> Column:
     """A cell as ``key``, ``text`` and ``type``; the last two are null for a null value."""
     text = cell["value"].cast("string")
@@ -123,22 +164,23 @@ def _typed(cell: Column) -> Column:
     return F.struct(cell["key"].alias("key"), text.alias("text"), cell_type.alias("type"))
 
 
-def _census(records: DataFrame) -> list[tuple[str, _Field]]:
-    """The columns other than ``id``, by name. One that is always null does not appear."""
-    counts = records.select(F.inline("cells")).dropna(subset="type").groupBy("key", "type").count()
-    found = sorted(counts.take(MAX_COLUMNS * len(_HOLDS) + 1))
-    if len({row.key for row in found}) > MAX_COLUMNS:
-        raise ValueError(f"The records have over {MAX_COLUMNS} different fields, too many for one table")
-    fields = defaultdict(_Field)
-    for key, cell_type, cell_count in found:
-        fields[_column_name(key)].keys.add(key)
-        fields[_column_name(key)].types[cell_type] += cell_count
-    return [(name, fields[name]) for name in sorted(fields) if name != "id"]
+def _census(records: DataFrame, known: Collection[str], max_columns: int) -> dict[str, Counter]:
+    """The number of cells of each type by path: known paths first, then by frequency, and one more than can fit.
+
+    The id does not appear, nor does a path that is always null.
+    """
+    cells = records.select(F.inline("cells")).where(F.col("type").isNotNull() & (F.col("key") != "/id"))
+    types = F.array_sort(F.collect_list(F.struct("type", "count"))).alias("types")
+    by_path = cells.groupBy("key", "type").count().groupBy("key").agg(types, F.sum("count").alias("cells"))
+    found = by_path.orderBy(~F.col("key").isin(list(known)), F.desc("cells"), "key").take(max(max_columns, len(known)) + 1)
+    return {row.key: Counter(dict(row.types)) for row in found}
 
 
-def _column_name(key: str) -> str:
-    """A name that any format allows. Keys that differ only in case or punctuation share it.
+def _column_name(path: str, taken: Collection[str]) -> str:
+    """A free name that any format allows.
 
-    It never has two underscores in a row, like a sibling column, nor a leading one, like provenance.
+    Its stem never has two underscores in a row, like a sibling column, nor a leading one, like provenance.
     """
-    return re.sub(r"^(?=_|$)", "field", re.sub(r"[\W_]+", "_", key.lower()))
+    words = re.sub(r"(~[01]|[\W_])+", "_", path.removeprefix(_ALLIANCE_MARK).removeprefix("/").lower())
+    stem = re.sub(r"^(?=_|$)", "field", words)
+    return next(name for name in chain([stem], (f"{stem}__{number}" for number in count(2))) if name not in taken)

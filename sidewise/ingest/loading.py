@@ -2,60 +2,70 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise import schemas
-from sidewise.defaults import MAX_PAGES, PAGE_SIZE
+from sidewise import files, schemas
+from sidewise.defaults import PAGE_SIZE
 from sidewise.ingest.batches import PAGE_ORIGIN, page_origin
-from sidewise.ingest.chains import accepted_responses, unfinished_requests, walk_chains
+from sidewise.ingest.chains import unfinished_requests, walk_chains
 from sidewise.ingest.flatten import FLATTENERS
-from sidewise.ingest.pages import decoded_record, quarantine_bad_responses, unpack_responses
+from sidewise.ingest.pages import decoded_record, quarantine_rejects, unpack_responses
 from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import having_id
 from sidewise.sources.landing import land_responses, read_landed
-from sidewise.sources.service import FetchPolicy, Transport, fetch_responses
+from sidewise.sources.service import Service
 from sidewise.sources.store import Store
 
-STANDARD_POLICY = FetchPolicy(PAGE_SIZE, MAX_PAGES)
+log = logging.getLogger(__name__)
 
 
-def fetch_pending(
-    requests: DataFrame, landing: str, transport: Transport, policy: FetchPolicy = STANDARD_POLICY
-) -> DataFrame:
-    """Fetch the requests that have no unbroken chain in the landing folder yet, and land the answers.
+def fetch_pending(requests: DataFrame, landing: str, service: Service, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Fetch the requests that have no complete chain in the landing folder yet, and land the answers.
 
-    Returns the steps of all the requests as they stand afterwards (see ``walk_chains``). Calling it
-    again tries only those that failed.
+    Every request asks for ``page_size`` records a page, whatever its url says. Returns the steps of
+    all the requests as they stand afterwards (see ``walk_chains``). Calling it again tries only those
+    that failed or looped.
     """
+    spark, sized = requests.sparkSession, requests.withColumn("url", with_page_size(F.col("url"), page_size))
+    pending = sized
+    if files.exists(spark, landing):
+        unfinished = unfinished_requests(walk_chains(sized, read_landed(spark, landing)))
+        pending = having_id(sized, "request_id", unfinished.select("request_id"))
+    land_responses(service.fetch(pending), landing)
+    return walk_chains(sized, read_landed(spark, landing))
 
-    def walk() -> DataFrame:
-        return walk_chains(requests, read_landed(requests.sparkSession, landing), policy.max_pages)
 
-    pending = requests
-    if read_landed(requests.sparkSession, landing).inputFiles():
-        pending = having_id(requests, "request_id", walk().where(F.col("outcome") == "failed").select("request_id"))
-    land_responses(fetch_responses(pending, transport, policy), landing)
-    return walk()
+def with_page_size(url: Column, page_size: int) -> Column:
+    """A url with its parameter ``per_page`` set, in the place where it stood or else at the end."""
+    present, wanted = r"(?<=[?&])per_page=[^&]*", f"per_page={page_size}"
+    appended = F.concat(url, F.when(url.contains("?"), "&").otherwise("?"), F.lit(wanted))
+    return F.when(url.rlike(present), F.regexp_replace(url, present, wanted)).otherwise(appended)
 
 
-def load_pages(store: Store, requests: DataFrame, responses: DataFrame, max_pages: int = MAX_PAGES) -> None:
+def load_pages(store: Store, requests: DataFrame, responses: DataFrame, max_pages: int | None = None) -> None:
     """Merge the records of every request that did not fail into the table of its resource.
 
-    Failed and truncated requests are listed in the quarantine table ``requests``, with the reason.
+    A failed request loads nothing, because half an event would pass for a whole one. It is listed
+    with the reason in the quarantine table ``requests``, as are looped and truncated ones.
     """
     steps = materialize(walk_chains(requests, responses, max_pages))
-    accepted = accepted_responses(steps, responses.drop("resource")).join(
-        requests.select("request_id", "resource"), "request_id"
-    )
+    failed = steps.where(F.col("outcome") == "failed").select("request_id")
+    sound = requests.select("request_id", "resource").join(failed, "request_id", "left_anti")
+    walked = steps.join(sound, "request_id").select("response_id", "resource").distinct()
+    accepted = responses.drop("resource").join(walked, "response_id")
+    run_concurrently(store.spark, lambda: merge_responses(store, accepted), lambda: list_unfinished(store, steps))
 
-    def list_unfinished() -> None:
-        store.quarantine("requests").prepare_merge(unfinished_requests(steps), ["request_id"], stale=requests).commit()
 
-    run_concurrently(store.spark, lambda: merge_responses(store, accepted), list_unfinished)
+def list_unfinished(store: Store, steps: DataFrame) -> None:
+    """Bring the quarantine table ``requests`` up to date with how these requests ended."""
+    change = store.quarantine("requests").prepare_merge(unfinished_requests(steps), ["request_id"], stale=steps).commit()
+    if change.batch_rows:
+        log.warning("%d requests did not complete; the reasons are in %s", change.batch_rows, change.table.path)
 
 
 def merge_responses(store: Store, responses: DataFrame) -> None:
@@ -64,20 +74,15 @@ def merge_responses(store: Store, responses: DataFrame) -> None:
     A stored row remembers the page it came from and gives way only to a later one, so responses may
     be merged in any order and more than once. Each body is parsed once.
     """
-    has_id, origin = F.col("record_id").isNotNull(), ["response_id", "position"]
+    has_id = F.col("record_id").isNotNull()
     decoded = {name: F.when(F.col("resource") == name, decoded_record(name)) for name in schemas.TABLES}
     unpacked = materialize(
         unpack_responses(responses).withColumns({**decoded, "record": F.when(~has_id, F.to_json("record"))})
     )
-    without_id = unpacked.where(F.col("position").isNotNull() & ~has_id).select(*origin, "resource", "record")
 
     def merge(resource: str) -> None:
         records = unpacked.where(has_id & (F.col("resource") == resource)).select(*page_origin(), f"{resource}.*")
         store.table(resource).prepare_newest(FLATTENERS[resource](records, PAGE_ORIGIN), ["id"], PAGE_ORIGIN).commit()
 
-    run_concurrently(
-        store.spark,
-        *(partial(merge, resource) for resource in schemas.TABLES),
-        lambda: quarantine_bad_responses(unpacked, store),
-        lambda: store.set_aside("page_records", without_id.distinct(), origin),
-    )
+    merges = (partial(merge, resource) for resource in schemas.TABLES)
+    run_concurrently(store.spark, *merges, lambda: quarantine_rejects(unpacked, store))

@@ -12,25 +12,29 @@ from pyspark.sql import functions as F
 
 from sidewise import schemas
 from sidewise.defaults import DIVISIONS
+from sidewise.functions.json_values import whole_number
 from sidewise.ingest.flatten import FLATTENERS
+from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import Ids, having_id
-from sidewise.operators.versions import latest
+from sidewise.operators.versions import drop_copies
+from sidewise.session import ALLOW_REPEATED_JSON_KEYS
 from sidewise.sources.store import Store
 
 META = schemas.struct(current_page=schemas.LONG, total=schemas.LONG, next_page_url=schemas.TEXT)
 
-_END_MARK = "end of body"
-
 
 def open_pages(responses: DataFrame) -> DataFrame:
     """Add each response's ``meta`` and its undecoded records ``data``; both are null unless it is good.
 
     Spark's JSON parsers stop after the first value and ignore what follows. The body is therefore
-    parsed as the first element of an array, and counts as whole only if the end mark comes second.
+    parsed as the first element of an array, and counts as whole only if its own hash, which it cannot
+    contain, comes second. Spark takes repeated keys only by a session setting, so that is turned on.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get("_parsed", "$[1]", "string") == _END_MARK
+    responses.sparkSession.conf.set(ALLOW_REPEATED_JSON_KEYS, "true")
+    end_mark = F.xxhash64("body").cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end_mark, F.lit("]")))
+    whole = F.try_variant_get("_parsed", "$[1]", "string") == end_mark
     return (
         responses.withColumn("_parsed", F.when(F.col("status") == 200, wrapped))
         .withColumns(
@@ -57,7 +61,7 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
     """One row per element of each good page, and one with a null ``position`` for any other response.
 
     To the responses' columns come ``meta``, ``fault``, ``position``, the undecoded ``record`` and its
-    ``record_id``. Only bad responses keep their body.
+    ``record_id``, which is null unless it is a whole number. Only bad responses keep their body.
     """
     judged = open_pages(responses).withColumns(
         {"fault": page_fault(), "body": F.when(F.col("data").isNull(), F.col("body"))}
@@ -65,7 +69,7 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
     return (
         judged.select("*", F.posexplode_outer("data").alias("position", "record"))
         .withColumn("position", F.col("position").cast("long"))
-        .withColumn("record_id", F.try_variant_get("record", "$.id", "long"))
+        .withColumn("record_id", whole_number(F.try_variant_get("record", "$.id", "variant")))
         .drop("data")
     )
 
@@ -75,15 +79,30 @@ def page_elements(responses: DataFrame) -> DataFrame:
     return unpack_responses(responses).where(F.col("position").isNotNull()).drop("body", "fault")
 
 
-def quarantine_bad_responses(unpacked: DataFrame, store: Store) -> None:
+def quarantine_bad_responses(unpacked: DataFrame, store: Store, prefix: str = "") -> None:
     """Set aside each response that is not a good page, whole and with its ``fault``."""
     bad = unpacked.where(F.col("fault").isNotNull()).select(*schemas.RESPONSES.names, "fault")
-    store.set_aside("responses", bad.distinct(), ["response_id"])
+    store.set_aside(f"{prefix}responses", bad.distinct(), ["response_id"])
+
+
+def quarantine_rejects(unpacked: DataFrame, store: Store, prefix: str = "") -> None:
+    """Set aside bad responses and the elements without id, whose ``record`` is JSON text.
+
+    Loads that run side by side keep their quarantine tables apart by a ``prefix``.
+    """
+    origin = ["response_id", "position"]
+    without_id = unpacked.where("position IS NOT NULL AND record_id IS NULL").select(*origin, "resource", "record")
+    run_concurrently(
+        store.spark,
+        lambda: quarantine_bad_responses(unpacked, store, prefix),
+        lambda: store.set_aside(f"{prefix}page_records", without_id.distinct(), origin),
+    )
 
 
 def decoded_record(resource: str) -> Column:
     """An element's ``record`` as a struct of the resource's declared fields. Other keys are ignored."""
-    return F.try_variant_get("record", "$", schemas.RECORDS[resource].simpleString())
+    decoded = F.try_variant_get("record", "$", schemas.RECORDS[resource].simpleString())
+    return decoded.withField("id", F.col("record_id"))
 
 
 def decode_elements(elements: DataFrame, resource: str, carry: Sequence[Column | str]) -> DataFrame:
@@ -114,9 +133,10 @@ def read_division_pages(
     Where a request got several answers for one url, the last one counts. Links are not checked.
     """
     wanted = requests.where((F.col("resource") == resource) & F.col("division_id").isin(*divisions))
-    answers = having_id(responses, "request_id", having_id(wanted, "event_id", events).select("request_id"))
-    # As one key, so that Spark doesn't make do with the join's partitioning by request.
-    by_page = answers.withColumn("page", F.concat_ws(" ", "request_id", "url"))
-    elements = page_elements(latest(by_page, ["page"], ["response_id"]))
+    asked = having_id(wanted, "event_id", events).select("request_id")
+    last = responses.groupBy("request_id", "url").agg(F.max("response_id").alias("response_id"))
+    # Chosen from the narrow columns, so that a body crosses one shuffle at most.
+    winners = last.join(asked, "request_id").select("response_id")
+    elements = page_elements(drop_copies(responses, "response_id").join(winners, "response_id"))
     origin = ["response_id", "position"]
     return FLATTENERS[resource](decode_elements(elements, resource, origin), origin)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise import schemas
+from sidewise.defaults import AUTUMN_TERM
 from sidewise.functions.labels import event_label
 from sidewise.functions.times import iso_text
 from sidewise.ingest import listings
@@ -15,18 +14,21 @@ from sidewise.ingest.batches import current_records
 from sidewise.ingest.chains import walk_chains
 from sidewise.ingest.flatten import alliance_seats, flat_events, flat_matches, flat_rankings, flat_teams
 from sidewise.ingest.inference import load_inferred
-from sidewise.ingest.loading import load_pages
+from sidewise.ingest.loading import fetch_pending, load_pages
 from sidewise.ingest.pages import read_division_pages, record_index
+from sidewise.ingest.recording import RecordedService
 from sidewise.operators.concurrency import map_concurrently
 from sidewise.operators.fields import append_labelled, conform
+from sidewise.operators.scratch import new_folder
 from sidewise.operators.selection import having_id
-from sidewise.operators.skew import spread
+from sidewise.operators.versions import drop_copies
 from sidewise.reports.catalog import column_profile, row_origins
 from sidewise.sources.dataset import Dataset
 from sidewise.sources.landing import land_responses, read_landed
 from sidewise.sources.store import working_store
 
-AUTUMN_TERM = (datetime(2023, 9, 1, tzinfo=timezone.utc), datetime(2024, 1, 13, tzinfo=timezone.utc))
+# Where the two capped jobs stop a chain. Nothing else has a cap.
+PAGE_CAP = 100
 ROSTER_FIELDS = schemas.TEAMS[: schemas.TEAMS.names.index("city")]
 
 
@@ -42,7 +44,7 @@ def flatten_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched version of every match, with score and team columns by colour and slot."""
-    return flat_matches(spread(Dataset(spark, data_dir).feed("matches")), ["seq"]).distinct()
+    return flat_matches(drop_copies(Dataset(spark, data_dir).feed("matches"), "seq"), ["seq"])
 
 
 def flatten_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,13 @@ def teams_at_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_teams(listings.attending(teams, data.attendance(), data.requested_events()))
 
 
+def fetch_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every request from the recorded service, land the answers as files, and list each request's pages."""
+    data = Dataset(spark, data_dir)
+    landing = f"{new_folder(spark, 'fetch').path}/landing"
+    return fetch_pending(data.requests(), landing, RecordedService(data.service_answers())).drop("response_id")
+
+
 def scan_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses as files, quarantine the bad ones, and list the records on the good ones."""
     store = working_store(spark)
@@ -95,10 +104,10 @@ def scan_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_index(read_landed(spark, landing), store)
 
 
-def scan_paginated(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_paginated(spark: SparkSession, data_dir: str, max_pages: int | None = PAGE_CAP) -> DataFrame:
     """Each request's chain of pages, followed to its end, a failure or the page cap."""
     data = Dataset(spark, data_dir)
-    return walk_chains(data.requests(), data.responses()).drop("fault")
+    return walk_chains(data.requests(), data.responses(), max_pages).drop("fault")
 
 
 def scan_event_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +122,10 @@ def scan_event_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_division_pages(data.requests(), data.responses(), "rankings")
 
 
-def load_pages_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_pages_to_tables(spark: SparkSession, data_dir: str, max_pages: int | None = PAGE_CAP) -> DataFrame:
     """Load the capture into an empty store, and list each stored row with the page it came from."""
     data, store = Dataset(spark, data_dir), working_store(spark)
-    load_pages(store, data.requests(), data.responses())
+    load_pages(store, data.requests(), data.responses(), max_pages)
     return row_origins(store, ["response_id", "position"])
 
 

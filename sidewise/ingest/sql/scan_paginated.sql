@@ -1,8 +1,4 @@
-WITH RECURSIVE answers AS (
-  SELECT request_id, url, response_id, json_array_length(page, '$.data')::BIGINT AS records,
-    page ->> '$.meta.next_page_url' AS link
-  FROM {{opened_pages}}
-  QUALIFY response_id = max(response_id) OVER (PARTITION BY request_id, url)),
+WITH RECURSIVE answers AS {{last_answers}},
 walk AS (
   SELECT request_id, 1::BIGINT AS page_no, url FROM api_requests
   UNION ALL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise.operators.skew import lookup_join
@@ -24,6 +24,14 @@ def having_id(rows: DataFrame, column: str, ids: Ids | None) -> DataFrame:
     return rows.where(F.col(column).isin([ids] if isinstance(ids, int) else list(ids)))
 
 
+def id_table(spark: SparkSession, ids: Ids) -> DataFrame:
+    """Some ids as a DataFrame with the one column ``id``."""
+    if isinstance(ids, DataFrame):
+        return ids.toDF("id")
+    listed = F.lit([ids] if isinstance(ids, int) else list(ids)).cast("array<long>")
+    return spark.range(1).select(F.explode(listed).alias("id"))
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not among those of ``others``, for rows that have been reduced to one per key.
 

@@ -17,6 +17,6 @@ def commit_with_ratings(matches: Change, ratings: Table) -> DataFrame:
     unpublished, so the ratings go first: after a stop between the two, the same call repairs both.
     """
     touched = materialize(at_events(matches.batch.unionByName(matches.replaced)).select("event_id").distinct())
-    ratings.prepare_merge(rate_events(matches.after, touched), ["event_id"], stale=touched).commit()
+    ratings.prepare_merge(rate_events(matches.after_near(touched), touched), ["event_id"], stale=touched).commit()
     matches.commit()
     return touched

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +28,16 @@ _SCHEDULE_COLUMNS = (
 
 
 class EventReport:
-    """The tables that sum up the chosen events, or all. Ratings are solved once, when first needed."""
+    """The tables that sum up the chosen events, or all. Asked for together, they share one solution."""
 
     def __init__(self, matches: DataFrame, teams: DataFrame, rankings: DataFrame, events: Ids | None = None):
         self._matches, self._teams, self._events = matches, teams, events
         self._rankings = having_id(rankings, "event_id", events)
+        self._ratings: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         """All five tables by name."""
+        self._ratings = materialize(self._named_ratings())
         return {
             "summary": self.summary(),
             "leaderboard": self.leaderboard(),
@@ -49,14 +49,15 @@ class EventReport:
     def summary(self) -> DataFrame:
         """Each official ranking beside the team's ratings; the ranking's own name is ``team_name_right``."""
         official = self._rankings.withColumnsRenamed({"id": "ranking_id", "team_name": "team_name_right"})
-        return official.join(self._named_ratings, ["event_id", "team_id"]).select(
+        return official.join(self._ratings or self._named_ratings(), ["event_id", "team_id"]).select(
             "ranking_id", "event_id", "division_id", "team_id", "number", "team_name",
             *RATINGS, "team_name_right", *STANDING_COLUMNS,
         )
 
     def leaderboard(self) -> DataFrame:
         """Each event's teams by offensive rating; tied teams share a position."""
-        ranked = rank_descending(self._named_ratings, ["event_id"], "opr", "position", RATING_TIE)
+        ratings = self._ratings or materialize(self._named_ratings())
+        ranked = rank_descending(ratings, ["event_id"], "opr", "position", RATING_TIE)
         return ranked.select("event_id", "team_id", "position", "number", "team_name", *RATINGS)
 
     def chart_series(self) -> DataFrame:
@@ -71,11 +72,10 @@ class EventReport:
             .selectExpr("ranking_id", "series", "event_id", "team_id", "team_name AS label", "x", "y", "size")
         )
 
-    @cached_property
     def _named_ratings(self) -> DataFrame:
         """Teams that are not stored drop out only here, after they have taken part in the solution."""
         names = self._teams.select(F.col("id").alias("team_id"), "number", team_label().alias("team_name"))
-        return materialize(rate_events(self._matches, self._events).join(names, "team_id"))
+        return rate_events(self._matches, self._events).join(names, "team_id")
 
 
 def schedule(matches: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def directory(events: DataFrame) -> DataFrame:
     return numbered.select("id", "position", "name", "start", event_label().alias("label"))
 
 
-def match_detail(matches: DataFrame, events: DataFrame, chosen: Ids) -> DataFrame:
+def match_detail(matches: DataFrame, events: DataFrame, chosen: Ids | None) -> DataFrame:
     """The whole match rows of the chosen stored events. One without matches gives a single marker row."""
     counts = matches.groupBy("event_id").agg(F.count("*").alias("match_count"))
     wanted = materialize(

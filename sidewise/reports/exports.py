@@ -1,18 +1,23 @@
 """Writing tables out for people and other programs.
 
-An export is a ``Table``: it replaces the earlier one in a single step, once all its files are written.
+An export is a plain folder of files that any reader can open. A new one takes the place of the
+earlier one only when it is wholly written. The earlier files go to the subfolder ``_replaced``, which
+Spark and Arrow pass over, and stay there until their owner removes them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from sidewise import files
 from sidewise.functions.times import readable_text
 from sidewise.operators.concurrency import map_concurrently
-from sidewise.sources.store import Store, Table
+from sidewise.sources.landing import JSON_OPTIONS
+
+FILE_PREFIX = "sidewise-export-"
 
 ID_COLUMNS = ("id", "event_id")
 TIME_COLUMNS = ("start", "end", "started", "updated_at")
@@ -25,15 +30,36 @@ def for_reading(table: DataFrame) -> DataFrame:
     return table.withColumns(formatted)
 
 
-def export_for_reading(tables: Mapping[str, DataFrame], target: Store, file_format: str = "parquet") -> dict[str, int]:
-    """Write each table whole and formatted under its name, and return the row counts."""
+def export(rows: DataFrame, folder: str, file_format: str = "parquet") -> int:
+    """Make the rows the folder's export, and return their number. Files of others in it are left alone."""
+    spark, counter = rows.sparkSession, Observation()
+    draft = files.OwnFolder(spark, f"{folder}/_drafts", "export")
+    writer = rows.observe(counter, F.count("*").alias("rows")).write.mode("append").format(file_format)
+    writer.options(**JSON_OPTIONS if file_format == "json" else {}).save(draft.path)
+    for name in files.list_files(spark, folder):
+        if name.startswith(FILE_PREFIX):
+            files.move(spark, f"{folder}/{name}", f"{folder}/_replaced/{name}")
+    for name in files.list_files(spark, draft.path):
+        files.move(spark, f"{draft.path}/{name}", f"{folder}/{FILE_PREFIX}{name}")
+    draft.remove()
+    return counter.get["rows"]
+
+
+def export_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, int]:
+    """Export each table to the subfolder of its name, and return the row counts."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    counts = map_concurrently(spark, lambda name: export(tables[name], f"{folder}/{name}", file_format), tables)
+    return dict(zip(tables, counts))
 
-    def export(name: str) -> tuple[str, int]:
-        return name, target.table(name, file_format).overwrite(for_reading(tables[name])).batch_rows
 
-    return dict(map_concurrently(target.spark, export, tables))
+def export_for_reading(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, int]:
+    """Like ``export_tables``, with ids and times formatted for people."""
+    return export_tables({name: for_reading(table) for name, table in tables.items()}, folder, file_format)
 
 
 def export_json(records: DataFrame, folder: str) -> DataFrame:
     """Write one JSON object per record, nesting and nulls kept, and return what reads back."""
-    return Table(records.sparkSession, folder, "json").overwrite(records).after
+    export(records, folder, "json")
+    return records.sparkSession.read.schema(records.schema).options(**JSON_OPTIONS).json(folder)

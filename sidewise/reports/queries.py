@@ -11,7 +11,6 @@ from sidewise.operators.fields import append_labelled, conform
 from sidewise.operators.scratch import new_folder
 from sidewise.reports import catalog, events, exports, totals
 from sidewise.sources.dataset import Dataset
-from sidewise.sources.store import working_store
 
 CATALOG_TABLES = (*schemas.TABLES, "awards")
 EXPORTED_TABLES = ("events", "matches", "rankings")
@@ -80,12 +79,13 @@ def store_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export events, matches and rankings for people to read, and list the formatted columns as written."""
-    data, target = Dataset(spark, data_dir), working_store(spark)
+    data, target = Dataset(spark, data_dir), new_folder(spark, "export").path
     counts = exports.export_for_reading({name: data.stored(name) for name in EXPORTED_TABLES}, target)
     formatted = schemas.struct(**dict.fromkeys(exports.ID_COLUMNS + exports.TIME_COLUMNS, schemas.TEXT))
 
     def listing(name: str) -> DataFrame:
-        texts = conform(target.read(name), formatted).toDF(*(f"{column}_text" for column in formatted.names))
+        written = spark.read.parquet(f"{target}/{name}")
+        texts = conform(written, formatted).toDF(*(f"{column}_text" for column in formatted.names))
         return texts.withColumn("table_rows", F.lit(counts[name]).cast("long"))
 
     return append_labelled({name: listing(name) for name in EXPORTED_TABLES}, "table_name")

@@ -105,3 +105,7 @@ REQUESTS = struct(
 RESPONSES = struct(
     response_id=LONG, request_id=LONG, resource=TEXT, url=TEXT, fetched_at=TIME, status=LONG, body=TEXT,
 )
+
+# A recording of the service: what it answers to the first, second, ... try of a url.
+
+ANSWERS = struct(answer_id=LONG, url=TEXT, attempt=LONG, status=LONG, body=TEXT)

@@ -66,6 +66,10 @@ class Dataset:
         """The undecoded responses to those requests."""
         return self._read("api_pages", schemas.RESPONSES)
 
+    def service_answers(self) -> DataFrame:
+        """A recording of what the service answers to each try of a url."""
+        return self._read("service_answers", schemas.ANSWERS)
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

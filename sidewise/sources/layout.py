@@ -1,0 +1,64 @@
+"""Laying a table's rows out in files so that a merge finds the few files that concern it."""
+
+from __future__ import annotations
+
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
+from statistics import median_low
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+# For some columns of a file, the lowest and the highest value.
+Bounds = Mapping[str, Sequence[int]]
+
+MAX_KEY_CELLS = 20_000
+CELLS_PER_FILE = 16
+
+
+def sort_columns(columns: Sequence[str], keys: Sequence[str]) -> list[str]:
+    """Rows change an event at a time, so the event comes first where there is one, and then the keys."""
+    return [name for name in dict.fromkeys(["event_id", *(keys or ["id"])]) if name in columns]
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str], file_count: int) -> DataFrame:
+    """The rows in so many sorted partitions of adjacent values."""
+    if not order:
+        return rows.repartition(file_count)
+    return rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
+
+
+def file_bounds(scan: DataFrame, columns: Sequence[str]) -> dict[str, Bounds]:
+    """By file name, the bounds of those columns that hold integers."""
+    integers = [name for name in columns if isinstance(scan.schema[name].dataType, IntegralType)]
+    if not integers:
+        return {}
+    extremes = (F.array(F.min(name), F.max(name)) for name in integers)
+    return {
+        file: {name: pair for name, pair in zip(integers, pairs) if None not in pair}
+        for file, *pairs in scan.select("_metadata.file_name", *integers).groupBy("file_name").agg(*extremes).collect()
+    }
+
+
+def ruled_out(bounds: Mapping[str, Bounds], wanted: DataFrame) -> set[str]:
+    """Files whose bounds show that none of their rows equals a wanted row in all its columns.
+
+    Wanted values are rounded to cells, each a fraction of a typical file's range, and only the
+    distinct cells are fetched. A column with too many of them is no help, and rules nothing out.
+    """
+    excluded = set()
+    for name in wanted.columns:
+        ranges = {file: known[name] for file, known in bounds.items() if name in known}
+        if len(ranges) < 2:
+            continue
+        shift = (median_low(high - low for low, high in ranges.values()) // CELLS_PER_FILE).bit_length()
+        rounded = wanted.select(F.shiftright(F.col(name).cast("long"), shift)).dropna().distinct()
+        cells = sorted(cell for (cell,) in rounded.take(MAX_KEY_CELLS + 1))
+        if len(cells) <= MAX_KEY_CELLS:
+            excluded |= {
+                file
+                for file, (low, high) in ranges.items()
+                if bisect_left(cells, low >> shift) == bisect_left(cells, (high >> shift) + 1)
+            }
+    return excluded

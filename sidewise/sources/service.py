@@ -13,6 +13,8 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
+from typing import Protocol
 from urllib.parse import parse_qsl, urlencode, urlsplit
 
 import pyarrow as pa
@@ -27,8 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Transport = Callable[[str], tuple[int | None, str | None]]
 
 MAX_LANES = 1_024
+ATTEMPTS = 3
+# A page that is not good is asked for again after a timeout or one of these: a broken body, throttling, a server error.
+PASSING_STATUSES = (200, 429, *range(500, 600))
 
-_RETRY_STATUSES = (None, 429, 500, 502, 503, 504)
 _RESPONSES_PER_BATCH = 64
 _ANSWERS = pa.schema(
     {"response_id": pa.int64(), "request_id": pa.int64(), "resource": pa.string(), "url": pa.string(),
@@ -36,15 +40,23 @@ _ANSWERS = pa.schema(
 )
 
 
+class Service(Protocol):
+    """Something that answers paged requests."""
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """Every answer received while following the requests' page links, failed attempts included.
+
+        A request ends at a page without a link, at one that stays bad, or at a link to a page it has had.
+        """
+
+
 @dataclass(frozen=True)
 class FetchPolicy:
     """How hard to press the service. At most ``lanes`` calls are in flight at any time."""
 
-    page_size: int
-    max_pages: int
     lanes: int = 4
     pause_seconds: float = 5.0
-    attempts: int = 3
+    attempts: int = ATTEMPTS
     backoff_seconds: float = 2.0
 
 
@@ -67,31 +79,28 @@ class HttpTransport:
             return None, None
 
 
-def fetch_responses(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
-    """Every answer received while following the requests' page links, failed attempts included.
+@dataclass(frozen=True)
+class LiveService:
+    """The service behind a transport. It is called when a result is computed, so write that once and read the copy."""
 
-    The service is called when the result is computed, so write it once and read the copy.
-    """
-    if not 1 <= policy.lanes <= MAX_LANES:
-        raise ValueError(f"lanes must be from 1 to {MAX_LANES}")
+    transport: Transport
+    policy: FetchPolicy = FetchPolicy()
 
-    def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lane, answers = _Lane(transport, policy, TaskContext.get().partitionId()), []
-        for batch in batches:
-            for request in batch.to_pylist():
-                answers += lane.follow(request)
-                if len(answers) >= _RESPONSES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(answers, _ANSWERS)
-                    answers = []
-        if answers:
-            yield pa.RecordBatch.from_pylist(answers, _ANSWERS)
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        if not 1 <= self.policy.lanes <= MAX_LANES:
+            raise ValueError(f"lanes must be from 1 to {MAX_LANES}")
+        return (
+            requests.select("request_id", "resource", "event_id", "url")
+            .repartition(self.policy.lanes, "request_id")
+            .mapInArrow(lambda batches: self._run_lane(batches), from_arrow_schema(_ANSWERS))
+            .withColumn("fetched_at", F.expr(f"timestamp_micros(response_id DIV {MAX_LANES})"))
+        )
 
-    return (
-        requests.select("request_id", "resource", "event_id", "url")
-        .repartition(policy.lanes, "request_id")
-        .mapInArrow(run_lane, from_arrow_schema(_ANSWERS))
-        .withColumn("fetched_at", F.expr(f"timestamp_micros(response_id DIV {MAX_LANES})"))
-    )
+    def _run_lane(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lane = _Lane(self.transport, self.policy, TaskContext.get().partitionId())
+        answers = (answer for batch in batches for request in batch.to_pylist() for answer in lane.follow(request))
+        while some := list(islice(answers, _RESPONSES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _ANSWERS)
 
 
 class _Lane:
@@ -105,14 +114,15 @@ class _Lane:
         """Walk one request's pages, after a pause if it is about an event and not the lane's first."""
         if self.microsecond and request["event_id"] is not None:
             time.sleep(self.policy.pause_seconds)
-        url = request["url"]
-        for _ in range(self.policy.max_pages):
+        url, seen = request["url"], set()
+        while url not in seen:
+            seen.add(url)
             for attempt in range(self.policy.attempts):
                 time.sleep(self.policy.backoff_seconds * (2**attempt - 1))
                 status, body = self.transport(self._with_parameters(url, request["url"]))
                 yield {**request, "response_id": self._next_id(), "url": url, "status": status, "body": body}
                 page = _decode(body) if status == 200 else None
-                if page is not None or status not in (200, *_RETRY_STATUSES):
+                if page is not None or status not in (None, *PASSING_STATUSES):
                     break
             url = _next_link(page)
             # A link to another host would be sent the token.
@@ -120,12 +130,10 @@ class _Lane:
                 return
 
     def _with_parameters(self, url: str, first_url: str) -> str:
-        """A link plus the page size and the request's filters, where the service left them out."""
+        """A link plus the request's page size and filters, where the service left them out."""
         parts = urlsplit(url)
         wanted = parse_qsl(urlsplit(first_url).query)
-        if "per_page" not in dict(wanted):
-            wanted.append(("per_page", str(self.policy.page_size)))
-        present = dict(parse_qsl(parts.query))
+        present = {"page", *dict(parse_qsl(parts.query))}
         missing = urlencode([(name, value) for name, value in wanted if name not in present])
         return parts._replace(query="&".join(filter(None, [parts.query, missing]))).geturl()
 

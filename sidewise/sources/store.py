@@ -4,6 +4,9 @@ A write never touches an existing file. It adds new files and then publishes a s
 the files that now make up the table. Readers follow the newest listing, so a write that fails half
 way leaves the old table as it was. There must be only one writer per table at a time.
 
+Large files hold sorted ranges of events or keys, and the listing has their bounds. A merge scans
+only the files that may hold its keys and rewrites only those that do, so its cost follows the batch.
+
 Columns whose names start with an underscore record where a row came from. They are stored like any
 other column but shown only on request.
 """
@@ -11,11 +14,11 @@ other column but shown only on request.
 from __future__ import annotations
 
 import json
+import math
 import posixpath
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +28,18 @@ from sidewise import files
 from sidewise.operators.concurrency import map_concurrently
 from sidewise.operators.fields import widen
 from sidewise.operators.scratch import new_folder
+from sidewise.operators.selection import without_keys
 from sidewise.operators.versions import latest, newer_than
+from sidewise.sources import layout
 
 # Files below this size are rewritten by every merge, so that small batches don't pile up as crumbs.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 MAX_SMALL_FILES = 64
+TARGET_FILE_BYTES = 64 * 1024 * 1024
+
 
-# Write nulls out and keep microseconds, so that JSON reads back without loss.
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+class MissingTableError(LookupError):
+    """A job needs a table that has never been written."""
 
 
 @dataclass(frozen=True)
@@ -43,6 +50,17 @@ class Version:
     schema: dict[str, Any] = field(default_factory=StructType().jsonValue)
     file_sizes: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    file_bounds: dict[str, layout.Bounds] = field(default_factory=dict)
+
+    def with_files(self, added: _Files, removed: Collection[str] = ()) -> Version:
+        sizes = {name: size for name, size in self.file_sizes.items() if name not in removed}
+        bounds = {name: known for name, known in self.file_bounds.items() if name in sizes}
+        return replace(self, file_sizes=sizes | added.sizes, file_bounds=bounds | added.bounds)
+
+
+class _Files(NamedTuple):
+    sizes: dict[str, int]
+    bounds: dict[str, layout.Bounds]
 
 
 @dataclass(frozen=True)
@@ -67,6 +85,10 @@ class Change:
         """The table with the change."""
         return self.table.read_files(self.new, list(self.new.file_sizes))
 
+    def after_near(self, wanted: DataFrame) -> DataFrame:
+        """Like ``Table.read_near``, with the change."""
+        return self.table.read_files(self.new, self.table.files_near(self.new, wanted))
+
     @property
     def batch(self) -> DataFrame:
         """The rows that the change brings, as written."""
@@ -84,17 +106,17 @@ class Change:
 
 @dataclass(frozen=True)
 class Table:
-    """A table kept in the folder ``path``, as Parquet or JSON files."""
+    """A table kept in the folder ``path``."""
 
     spark: SparkSession
     path: str
-    file_format: str = "parquet"
     small_file_bytes: int = SMALL_FILE_BYTES
+    target_file_bytes: int = TARGET_FILE_BYTES
 
     def version(self) -> Version:
         """The current state; its number is 0 if the table has never been written."""
-        listing = files.last_match(self.spark, f"{self.path}/versions/*.json")
-        return Version(**json.loads(files.read_text(self.spark, listing))) if listing else Version()
+        number = files.last_number(self.spark, self._listing)
+        return Version(**json.loads(files.read_text(self.spark, self._listing(number)))) if number else Version()
 
     def read(self, provenance: bool = False) -> DataFrame | None:
         """The current rows, or None if the table does not exist."""
@@ -104,58 +126,65 @@ class Table:
         rows = self.read_files(version, list(version.file_sizes))
         return rows if provenance else rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
+    def read_near(self, wanted: DataFrame) -> DataFrame | None:
+        """With provenance, all rows that equal a wanted row in its columns, and others from the same files."""
+        version = self.version()
+        return self.read_files(version, self.files_near(version, wanted)) if version.number else None
+
     def overwrite(self, rows: DataFrame) -> Change:
-        """Make ``rows`` the whole table. All its files then lie in one new folder."""
+        """Make ``rows`` the whole table."""
         return self.prepare_overwrite(rows).commit()
 
     def prepare_overwrite(self, rows: DataFrame) -> Change:
         """Write the files of an overwrite without publishing it."""
         old = self.version()
-        written, row_count = self._write_counted(rows)
-        return Change(self, old, Version(old.number + 1, rows.schema.jsonValue(), written), list(written), row_count)
+        written, row_count = self._write_batch(rows, keys=())
+        new = Version(old.number + 1, rows.schema.jsonValue()).with_files(written)
+        return Change(self, old, new, list(written.sizes), row_count)
 
     def merge(self, batch: DataFrame, keys: Sequence[str] = ("id",)) -> Change:
         """Insert new keys, replace the rows of known keys by the batch's rows, and keep the rest."""
         return self.prepare_merge(batch, keys).commit()
 
     def prepare_merge(
-        self, batch: DataFrame, keys: Sequence[str] = ("id",), stale: DataFrame | None = None
+        self, batch: DataFrame, keys: Sequence[str] = ("id",), stale: DataFrame | None = None, replacing: bool = True
     ) -> Change:
         """Write the files of a merge without publishing it.
 
         Keys must not be null. Stored rows go if their key is in ``stale``, which is the batch itself
-        unless given; without keys, none go. Columns new in the batch widen the table, and older rows
-        read null in them. Large files without a stale key are not rewritten.
+        unless given; without ``replacing``, none go. Columns new in the batch widen the table, and older
+        rows read null in them. Large files without a stale key are not rewritten.
         """
         old = self.version()
         schema = widen(StructType.fromJson(old.schema), batch.schema)
-        new = replace(old, number=old.number + 1, schema=schema.jsonValue())
-        written, row_count = self._write_counted(batch)
+        written, row_count = self._write_batch(batch, keys)
+        new = replace(old, number=old.number + 1, schema=schema.jsonValue()).with_files(written)
 
-        affected = set()
-        if keys and (row_count or stale is not None):
-            stale = (self.read_files(new, list(written)) if stale is None else stale).select(*keys)
+        affected = []
+        if replacing and (row_count or stale is not None):
+            stale = (self.read_files(new, list(written.sizes)) if stale is None else stale).select(*keys)
             affected = self._affected_files(old, stale)
-        kept = {name: size for name, size in old.file_sizes.items() if name not in affected}
         if affected:
-            kept |= self._write(self.read_files(old, sorted(affected)).join(stale, list(keys), "left_anti"))
-        new = replace(new, file_sizes=kept | written)
-        return Change(self, old, new, list(written), row_count, sorted(affected), keys)
+            kept = self.read_files(old, affected).join(stale, list(keys), "left_anti")
+            new = new.with_files(self._write(kept, keys, [old.file_sizes[name] for name in affected]), set(affected))
+        return Change(self, old, new, list(written.sizes), row_count, affected, keys)
 
     def prepare_newest(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Change:
         """Prepare a merge that leaves each key the one row, stored or new, that is highest in the ``order`` columns."""
-        winners = newer_than(latest(batch, keys, order), self.read(provenance=True), keys, order)
+        winners = newer_than(latest(batch, keys, order), self.read_near(batch.select(*keys)), keys, order)
         return self.prepare_merge(winners, keys)
 
+    def prepare_append(self, rows: DataFrame, keys: Sequence[str]) -> Change:
+        """Prepare to add the rows whose keys the table lacks. Small files are folded once they have piled up."""
+        stored = self.read_near(rows.select(*keys))
+        if stored is not None:
+            rows = without_keys(rows, stored.join(rows.select(*keys), list(keys), "left_semi"), keys)
+        crumbs = sum(size < self.small_file_bytes for size in self.version().file_sizes.values())
+        return self.prepare_merge(rows, keys, replacing=crumbs > MAX_SMALL_FILES)
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> Change:
-        """Add the rows whose keys the table lacks. Once small files have piled up, they are folded together."""
-        old = self.version()
-        if not old.number:
-            return self.overwrite(rows)
-        unseen = rows.join(self.read(provenance=True), list(keys), "left_anti")
-        if sum(size < self.small_file_bytes for size in old.file_sizes.values()) > MAX_SMALL_FILES:
-            return self.merge(unseen, keys)
-        return self.prepare_merge(unseen, keys=()).commit()
+        """Add the rows whose keys the table lacks."""
+        return self.prepare_append(rows, keys).commit()
 
     def annotate(self, **notes: Any) -> None:
         """Publish notes without changing any row."""
@@ -164,8 +193,7 @@ class Table:
 
     def publish(self, version: Version) -> None:
         """Make a state the current one. Fails if another writer has taken its number."""
-        name = f"{version.number:012d}.json"
-        files.publish_text(self.spark, f"{self.path}/versions", name, json.dumps(asdict(version)))
+        files.publish_text(self.spark, self._listing(version.number), json.dumps(asdict(version)))
 
     def retired_files(self) -> list[str]:
         """Files of earlier states and failed writes. They are left for the owner to remove once nothing reads them."""
@@ -179,33 +207,59 @@ class Table:
 
     def read_files(self, version: Version, names: Sequence[str]) -> DataFrame:
         """Some of the table's files, in the columns of a version."""
-        reader = self.spark.read.format(self.file_format).options(**self._options())
-        return reader.schema(StructType.fromJson(version.schema)).load([f"{self.path}/{name}" for name in names])
+        return self._scan(StructType.fromJson(version.schema), names)
 
-    def _affected_files(self, version: Version, stale: DataFrame) -> set[str]:
-        """The small files and those holding a stale key, found by scanning the key columns only."""
+    def files_near(self, version: Version, wanted: DataFrame) -> list[str]:
+        """The files of a version that may hold a row equal to a wanted one in its columns."""
+        excluded = layout.ruled_out(version.file_bounds, wanted)
+        return [name for name in version.file_sizes if name not in excluded]
+
+    def _affected_files(self, version: Version, stale: DataFrame) -> list[str]:
+        """The small files and those holding a stale key. Only key columns of likely files are scanned."""
         small = {name for name, size in version.file_sizes.items() if size < self.small_file_bytes}
-        large = {posixpath.basename(name): name for name in version.file_sizes if name not in small}
+        large = {posixpath.basename(name): name for name in self.files_near(version, stale) if name not in small}
         if not large:
-            return small
+            return sorted(small)
         located = self.read_files(version, list(large.values())).select(
             *stale.columns, F.col("_metadata.file_name").alias("_file")
         )
         hits = located.join(stale, stale.columns, "left_semi").select("_file").distinct()
-        return small | {large[hit["_file"]] for hit in hits.collect()}
-
-    def _write_counted(self, rows: DataFrame) -> tuple[dict[str, int], int]:
-        counter = Observation()
-        return self._write(rows.observe(counter, F.count("*").alias("rows"))), counter.get["rows"]
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.format(self.file_format).options(**self._options()).save(f"{self.path}/{folder}")
-        sizes = files.list_files(self.spark, f"{self.path}/{folder}")
-        return {f"{folder}/{name}": size for name, size in sizes.items()}
-
-    def _options(self) -> dict[str, str]:
-        return JSON_OPTIONS if self.file_format == "json" else {}
+        return sorted(small | {large[hit["_file"]] for hit in hits.collect()})
+
+    def _write_batch(self, rows: DataFrame, keys: Sequence[str]) -> tuple[_Files, int]:
+        """Compute and count rows of unknown size once. They are laid out anew only if they turn out large."""
+        counter, draft = Observation(), files.OwnFolder(self.spark, f"{self.path}/data", "rows")
+        sizes = self._save(rows.observe(counter, F.count("*").alias("rows")), draft)
+        if sum(sizes.values()) < self.small_file_bytes:
+            draft.keep()
+            return _Files(sizes, {}), counter.get["rows"]
+        written = self._write(self._scan(rows.schema, list(sizes)), keys, list(sizes.values()))
+        draft.remove()
+        return written, counter.get["rows"]
+
+    def _write(self, rows: DataFrame, keys: Sequence[str], source_sizes: Sequence[int]) -> _Files:
+        """Write rows that come from files of known sizes, in sorted ranges unless they are few."""
+        order = layout.sort_columns(rows.columns, keys)
+        if sum(source_sizes) >= self.small_file_bytes:
+            needed = math.ceil(sum(source_sizes) / self.target_file_bytes)
+            rows = layout.in_ranges(rows, order, max(needed, sum(size >= self.small_file_bytes for size in source_sizes)))
+        folder = files.OwnFolder(self.spark, f"{self.path}/data", "rows")
+        sizes = self._save(rows, folder)
+        folder.keep()
+        large = {posixpath.basename(name): name for name, size in sizes.items() if size >= self.small_file_bytes}
+        bounds = layout.file_bounds(self._scan(rows.schema, list(large.values())), order) if large else {}
+        return _Files(sizes, {large[name]: known for name, known in bounds.items()})
+
+    def _save(self, rows: DataFrame, folder: files.OwnFolder) -> dict[str, int]:
+        rows.write.mode("append").parquet(folder.path)
+        sizes = files.list_files(self.spark, folder.path)
+        return {f"data/{posixpath.basename(folder.path)}/{name}": size for name, size in sizes.items()}
+
+    def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _listing(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
 
 
 @dataclass(frozen=True)
@@ -214,9 +268,11 @@ class Store:
 
     spark: SparkSession
     root: str
+    small_file_bytes: int = field(default=SMALL_FILE_BYTES, kw_only=True)
+    target_file_bytes: int = field(default=TARGET_FILE_BYTES, kw_only=True)
 
-    def table(self, name: str, file_format: str = "parquet") -> Table:
-        return Table(self.spark, f"{self.root}/{name}", file_format)
+    def table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", self.small_file_bytes, self.target_file_bytes)
 
     def quarantine(self, name: str) -> Table:
         """The table in which unusable input of some kind is set aside."""
@@ -230,6 +286,13 @@ class Store:
         """A table's rows, or None if it does not exist."""
         return self.table(name).read()
 
+    def read_all(self, *names: str) -> dict[str, DataFrame]:
+        """The rows of some tables, all of which must exist."""
+        tables = {name: self.read(name) for name in names}
+        if missing := [name for name, rows in tables.items() if rows is None]:
+            raise MissingTableError(f"{self.root} has no {', '.join(missing)}; refresh it first")
+        return tables
+
     def import_tables(self, tables: Mapping[str, DataFrame]) -> Store:
         """Write each DataFrame as the whole table of its name."""
         map_concurrently(self.spark, lambda name: self.table(name).overwrite(tables[name]), tables)

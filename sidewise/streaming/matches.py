@@ -16,14 +16,14 @@ from sidewise.ingest.flatten import flat_matches
 from sidewise.operators.scratch import materialize
 from sidewise.ratings.sides import SCORES, SLOT_IDS, outcomes, played, seats, sides
 from sidewise.ratings.upkeep import commit_with_ratings
-from sidewise.sources.store import Table
-from sidewise.streaming.runner import StreamRun
+from sidewise.sources.store import Change, Table
+from sidewise.streaming.runner import StreamRun, added_to, added_up
 
 
 def keep_ratings(feed: DataFrame, ratings: Table, current: Table, run: StreamRun) -> StreamingQuery:
     """Keep every team's ratings at every event current."""
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame) -> None:
         commit_with_ratings(current.prepare_newest(batch, ["id"], ["seq"]), ratings)
 
     return run.start(_results(feed), handle)
@@ -37,16 +37,17 @@ def keep_progress(feed: DataFrame, progress: Table, current: Table, run: StreamR
         "id", "seq", "fetched_at", "scored", parse_instant(F.col("started")).alias("started"),
     )
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame) -> None:
         change = current.prepare_newest(batch, [*division, "id"], ["seq"])
-        counts = change.after.groupBy(*division).agg(
+        touched = change.batch.select(*division).distinct()
+        counts = change.after_near(touched).join(touched, division, "left_semi").groupBy(*division).agg(
             F.count("*").alias("match_count"),
             F.count_if("scored").alias("scored_count"),
             (F.count_if("scored") == F.count("*")).alias("complete"),
             F.max("started").alias("last_started"),
             F.max("fetched_at").alias("last_fetched"),
         )
-        progress.merge(counts.join(change.batch.select(*division).distinct(), division), division)
+        progress.merge(counts, division)
         change.commit()
 
     return run.start(fetches, handle)
@@ -56,20 +57,16 @@ def keep_team_records(feed: DataFrame, records: Table, current: Table, run: Stre
     """Keep each team's wins, losses, ties and points current.
 
     A batch adds its results and takes back those that it replaces, so no team's past is read again.
-    The table notes which version of the matches it reflects, which keeps a batch from counting twice.
     """
 
-    def handle(batch: DataFrame, _: int) -> None:
-        change = current.prepare_newest(batch, ["id"], ["seq"])
-        if records.version().notes.get("matches_version") != change.new.number:
-            gained, taken_back = _contributions(change.batch, 1), _contributions(change.replaced, -1)
-            deltas = materialize(_added_up(gained.unionByName(taken_back)))
-            totals, stored = deltas, records.read()
-            if stored is not None:
-                totals = _added_up(deltas.unionByName(stored.join(deltas, "team_id", "left_semi")))
-            remaining = totals.where("wins + losses + ties > 0")
-            records.prepare_merge(remaining, ["team_id"], stale=deltas).commit(matches_version=change.new.number)
-        change.commit()
+    def fold(change: Change) -> Change:
+        gained, taken_back = _contributions(change.batch, 1), _contributions(change.replaced, -1)
+        deltas = materialize(added_up(gained.unionByName(taken_back), ["team_id"]))
+        remaining = added_to(records, deltas, ["team_id"]).where("wins + losses + ties > 0")
+        return records.prepare_merge(remaining, ["team_id"], stale=deltas)
+
+    def handle(batch: DataFrame) -> None:
+        run.fold_once(current.prepare_newest(batch, ["id"], ["seq"]), records, fold)
 
     return run.start(_results(feed), handle)
 
@@ -84,7 +81,3 @@ def _contributions(matches: DataFrame, sign: int) -> DataFrame:
     return seats(sides(played(matches))).select(
         "team_id", *((sign * figure.cast("long")).alias(name) for name, figure in figures.items())
     )
-
-
-def _added_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("team_id").agg(*(F.sum(name).alias(name) for name in rows.columns if name != "team_id"))

@@ -9,19 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from sidewise.functions.times import utc_hour
 from sidewise.ingest.loading import merge_responses
 from sidewise.ingest.pages import open_pages
-from sidewise.sources.store import Store, Table
-from sidewise.streaming.runner import StreamRun
+from sidewise.operators.scratch import materialize
+from sidewise.sources.store import Change, Store, Table
+from sidewise.streaming.runner import StreamRun, added_to
 
 _THROTTLED = 429
 
 
 def merge_pages(responses: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
     """Merge the records on good pages into the four tables as they land, and quarantine the rest."""
-    return run.start(responses, lambda batch, _: merge_responses(store, batch))
+    return run.start(responses, lambda batch: merge_responses(store, batch))
 
 
-def watch_fetcher(responses: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Keep counts of good, throttled and failed responses and of records, per resource and UTC hour."""
+def watch_fetcher(responses: DataFrame, table: Table, seen: Table, run: StreamRun) -> StreamingQuery:
+    """Keep counts of good, throttled and failed responses and of records, per resource and UTC hour.
+
+    ``seen`` gets a narrow row per response, by which one that comes again is known.
+    """
     keys = ["hour_start", "resource"]
     summaries = open_pages(responses).select(
         "response_id",
@@ -30,11 +34,18 @@ def watch_fetcher(responses: DataFrame, table: Table, run: StreamRun) -> Streami
         F.col("status").eqNullSafe(_THROTTLED).alias("throttled"),
         F.array_size("data").alias("records"),
     )
-    hourly = summaries.dropDuplicates(["response_id"]).groupBy(*keys).agg(
-        F.count("*").alias("responses"),
-        F.count("records").alias("good_pages"),
-        F.count_if("throttled").alias("throttled"),
-        F.count_if(F.col("records").isNull() & ~F.col("throttled")).alias("failed"),
-        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-    )
-    return run.start(hourly, lambda changed, _: table.merge(changed, keys), mode="update")
+
+    def fold(fresh: Change) -> Change:
+        hourly = fresh.batch.groupBy(*keys).agg(
+            F.count("*").alias("responses"),
+            F.count("records").alias("good_pages"),
+            F.count_if("throttled").alias("throttled"),
+            F.count_if(F.col("records").isNull() & ~F.col("throttled")).alias("failed"),
+            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        )
+        return table.prepare_merge(added_to(table, hourly, keys), keys)
+
+    def handle(batch: DataFrame) -> None:
+        run.fold_once(seen.prepare_append(materialize(batch.distinct()), ["response_id"]), table, fold)
+
+    return run.start(summaries, handle)

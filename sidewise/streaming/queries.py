@@ -30,14 +30,14 @@ def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher hour by hour: pages and records received, throttling and failures."""
     store, responses = working_store(spark), replay(Dataset(spark, data_dir).responses(), "response_id")
-    pages.watch_fetcher(responses, store.table("health"), _run(store)).awaitTermination()
+    pages.watch_fetcher(responses, store.table("health"), store.table("seen"), _run(store)).awaitTermination()
     return store.read("health")
 
 
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live standings, with each team's movement."""
     store, feed = working_store(spark), replay(Dataset(spark, data_dir).feed("rankings"), "seq")
-    standings.keep_standings(feed, store.table("standings"), _run(store)).awaitTermination()
+    standings.keep_standings(feed, store.table("standings"), store.table("seen"), _run(store)).awaitTermination()
     return store.read("standings")
 
 

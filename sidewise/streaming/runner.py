@@ -1,19 +1,26 @@
-"""Starting a stream whose batches are merged into tables."""
+"""Starting a stream whose batches are merged into tables.
+
+The streams keep their state in tables and none in Spark's state store: it would hold a key per row
+for ever, as no late row may be dropped, and could not thin out copies before its shuffle.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sidewise import files
 from sidewise.operators.scratch import scratch_scope
+from sidewise.sources.store import Change, Table
 
-BatchHandler = Callable[[DataFrame, int], object]
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+class ForeignCheckpointError(RuntimeError):
+    """A table that one stream keeps was given to another."""
 
 
 @dataclass(frozen=True)
@@ -27,32 +34,39 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
-        """Call ``handle`` with each batch and its number. After a stop the last batch may come again."""
+    def start(self, stream: DataFrame, handle: Callable[[DataFrame], object]) -> StreamingQuery:
+        """Call ``handle`` with each batch. After a stop the last batch may come again."""
 
-        def on_batch(batch: DataFrame, number: int) -> None:
+        def on_batch(batch: DataFrame, _: int) -> None:
             with scratch_scope():
-                handle(batch, number)
+                handle(batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-        with _state_defaults(stream.sparkSession):
-            return writer.option("checkpointLocation", self.checkpoint).start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, keep state in one RocksDB per core: it never expires, so not on the heap."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", self.checkpoint).start()
+
+    def fold_once(self, source: Change, result: Table, fold: Callable[[Change], Change]) -> None:
+        """Publish what ``fold`` makes of a change to the stream's own table, and then that change.
+
+        The result notes which version it reflects, so a batch that comes again after a stop between
+        the two is not counted twice. Only the same checkpoint brings the same batch again, so the
+        result notes that too, and refuses any other.
+        """
+        stream = json.loads(files.read_text(result.spark, f"{self.checkpoint}/metadata"))["id"]
+        notes = result.version().notes
+        if notes.get("stream", stream) != stream:
+            raise ForeignCheckpointError(f"{result.path} was started under another checkpoint than {self.checkpoint}")
+        if notes.get("source_version") != source.new.number:
+            fold(source).commit(stream=stream, source_version=source.new.number)
+        source.commit()
+
+
+def added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of all other columns by key."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
+def added_to(table: Table, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The new totals of the keys that have deltas."""
+    stored = table.read_near(deltas.select(*keys))
+    return deltas if stored is None else added_up(deltas.unionByName(stored.join(deltas, list(keys), "left_semi")), keys)

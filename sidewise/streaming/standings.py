@@ -7,33 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sidewise.operators.fields import append_all
-from sidewise.operators.scratch import Snapshot
 from sidewise.operators.versions import newest
-from sidewise.sources.store import Table
+from sidewise.sources.store import Change, Table
 from sidewise.streaming.runner import StreamRun
 
 _KEYS = ["event_id", "division_id", "team_id"]
 _FIGURES = ["rank", "wins", "losses", "ties", "wp", "fetched_at"]
 
 
-def keep_standings(feed: DataFrame, standings: Table, run: StreamRun) -> StreamingQuery:
+def keep_standings(feed: DataFrame, standings: Table, seen: Table, run: StreamRun) -> StreamingQuery:
     """Keep each team's newest standing in a division, with its previous and best rank and its number of fetches.
 
-    Spark's state drops repeated fetches. The table itself holds all else that is needed, a fixed
-    amount per team, and notes the last batch folded in, so that a replayed one is passed over.
+    ``seen`` gets a narrow row per fetch, in ranges of their numbers, by which one that comes again is
+    known. The standings hold all else that is needed, a fixed amount per team.
     """
     fetches = feed.where(F.col("team.id").isNotNull()).selectExpr(
-        "req_event_id AS event_id", "req_division_id AS division_id", "team.id AS team_id", "seq AS _seq", *_FIGURES
+        "seq", "req_event_id", "req_division_id", "team.id AS team_id", *_FIGURES
     )
 
-    def handle(batch: DataFrame, number: int) -> None:
-        # The written copy can be read often without touching the stream's state again, and it belongs
-        # to the table's session, where adaptive execution is not switched off.
-        batch = Snapshot(batch, reader=standings.spark).rows
-        if standings.version().notes.get("batch", -1) < number:
-            standings.prepare_merge(_folded(batch, standings.read(provenance=True)), _KEYS).commit(batch=number)
+    def fold(fresh: Change) -> Change:
+        batch = fresh.batch.toDF("_seq", *_KEYS, *_FIGURES)
+        return standings.prepare_merge(_folded(batch, standings.read_near(batch.select(*_KEYS))), _KEYS)
 
-    return run.start(fetches.dropDuplicates(["_seq"]), handle)
+    def handle(batch: DataFrame) -> None:
+        run.fold_once(seen.prepare_append(batch.distinct(), ["seq"]), standings, fold)
+
+    return run.start(fetches, handle)
 
 
 def _folded(batch: DataFrame, stored: DataFrame | None) -> DataFrame:

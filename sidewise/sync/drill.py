@@ -13,7 +13,7 @@ from sidewise.sync.upstream import Upstream
 def refresh_until(store: Store, upstream: Upstream, settings: RefreshSettings, table: str) -> None:
     """Run or resume a refresh, and cut it off when ``table`` has its new files but is not yet published."""
     with suppress(_Stopped):
-        refresh(_StoppingStore(store.spark, store.root, table), upstream, settings)
+        refresh(_StoppingStore(**vars(store), stop_at=table), upstream, settings)
 
 
 class _Stopped(Exception):
@@ -29,6 +29,6 @@ class _StoppingTable(Table):
 class _StoppingStore(Store):
     stop_at: str
 
-    def table(self, name: str, file_format: str = "parquet") -> Table:
-        table = super().table(name, file_format)
-        return _StoppingTable(table.spark, table.path, file_format) if name == self.stop_at else table
+    def table(self, name: str) -> Table:
+        table = super().table(name)
+        return _StoppingTable(**vars(table)) if name == self.stop_at else table

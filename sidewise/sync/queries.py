@@ -11,16 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise import schemas
-from sidewise.defaults import SNAPSHOT_DAY
+from sidewise.defaults import AUTUMN_TERM, SERVICE_URL, SNAPSHOT_DAY
 from sidewise.ingest.batches import Batch
-from sidewise.operators.fields import append_labelled, conform
+from sidewise.ingest.colors import stored_seats
+from sidewise.ingest.loading import list_unfinished
+from sidewise.ingest.recording import RecordedService
+from sidewise.operators.fields import append_all, append_labelled, conform
 from sidewise.plans.freshness import FetchWindow
 from sidewise.reports.catalog import control_totals, row_origins
+from sidewise.reports.store import deliver_reports, overview
 from sidewise.sources.dataset import Dataset
-from sidewise.sources.store import working_store
+from sidewise.sources.store import Store, working_store
 from sidewise.sync.changes import compare_loaded
 from sidewise.sync.drill import refresh_until
-from sidewise.sync.refresh import RefreshSettings, refresh
+from sidewise.sync.lookups import ServiceUpstream
+from sidewise.sync.refresh import RefreshSettings, backfill, refresh
 from sidewise.sync.upstream import FeedUpstream
 
 SNAPSHOT_SETTINGS = RefreshSettings(window=FetchWindow(SNAPSHOT_DAY))
@@ -83,7 +88,7 @@ def sync_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every fetched match, past all skip rules, to pick up late corrections; show what changed."""
     data = Dataset(spark, data_dir)
-    merge = Batch.of_feed("matches", data.feed("matches")).load(data.working_copy("matches"))
+    merge = backfill(data.working_copy("matches"), data.feed("matches"))
     columns = schemas.MATCHES.names
     return compare_loaded(merge.before, merge.after, F.col("_seq").isNotNull(), columns).select(*columns, "change")
 
@@ -96,7 +101,43 @@ def sink_evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("matches")
 
 
-def _refreshed(data: Dataset, table: str) -> DataFrame:
+def sync_new_colors_and_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seats of all matches after a refresh that widens the table by every colour and slot it meets."""
+    return stored_seats(_refreshed(Dataset(spark, data_dir), "matches", colors=None, slots=None))
+
+
+def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a store, backfill late corrections, deliver all reports from it, and give an overview of them."""
+    data = Dataset(spark, data_dir)
+    store = data.working_copy(*schemas.TABLES)
+    refresh(store, FeedUpstream(data), SNAPSHOT_SETTINGS)
+    backfill(store, data.feed("matches"))
+    return overview(deliver_reports(store, f"{store.root}/reports"), store.read("matches"))
+
+
+def fetch_teams_for_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-school teams that the recorded service lists for the requested events, each once."""
+    data, store = Dataset(spark, data_dir), working_store(spark)
+    listing = _recorded_upstream(data, store).teams_at(data.requested_events())
+    list_unfinished(store, listing.steps)
+    return listing.batch().flat().select(*schemas.TEAMS.names).join(listing.mentions(), "id")
+
+
+def fetch_event_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the recorded service gives for the requested ids, and those it gives for the autumn term."""
+    data, store = Dataset(spark, data_dir), working_store(spark)
+    upstream = _recorded_upstream(data, store)
+    listings = {"ids": upstream.events_by_ids(data.requested_events()), "range": upstream.events_between(*AUTUMN_TERM)}
+    list_unfinished(store, append_all(listing.steps for listing in listings.values()))
+    events = {name: listing.batch().flat().select(*schemas.EVENTS.names) for name, listing in listings.items()}
+    return append_labelled(events, "lookup")
+
+
+def _refreshed(data: Dataset, table: str, **settings) -> DataFrame:
     store = data.working_copy("events", table)
-    refresh(store, FeedUpstream(data), replace(SNAPSHOT_SETTINGS, tables=[table]))
+    refresh(store, FeedUpstream(data), replace(SNAPSHOT_SETTINGS, tables=[table], **settings))
     return store.read(table)
+
+
+def _recorded_upstream(data: Dataset, store: Store) -> ServiceUpstream:
+    return ServiceUpstream(data.spark, SERVICE_URL, RecordedService(data.service_answers()), f"{store.root}/landing")

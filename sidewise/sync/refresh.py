@@ -7,17 +7,20 @@ wrong: with the new events already stored, the counts would agree and the teams
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sidewise import defaults
 from sidewise.ingest.batches import Batch
+from sidewise.ingest.colors import colors_and_slots
 from sidewise.operators.concurrency import map_concurrently, run_concurrently
+from sidewise.operators.scratch import materialize
 from sidewise.plans.freshness import FetchWindow, dimension_gate, pending_fetches
 from sidewise.sources.store import Change, Store
 from sidewise.sync.upstream import Upstream
@@ -31,13 +34,20 @@ LISTING = "refresh/listing"
 PLAN = "refresh/plan"
 
 
+class OpenPlanError(RuntimeError):
+    """A refresh with other settings has stopped half way."""
+
+
 def _today() -> FetchWindow:
     return FetchWindow(datetime.now(timezone.utc).date())
 
 
 @dataclass(frozen=True)
 class RefreshSettings:
-    """What a refresh covers. ``force`` loads events and teams even if the counts agree."""
+    """What a refresh covers. ``force`` loads events and teams even if the counts agree.
+
+    Matches get columns for ``colors`` and ``slots``. None stands for all that the loaded records have.
+    """
 
     region: str = defaults.REGION
     since: datetime = defaults.SINCE
@@ -46,6 +56,12 @@ class RefreshSettings:
     divisions: Sequence[int] = defaults.DIVISIONS
     tables: Sequence[str] = DIMENSIONS + RESULTS
     force: bool = False
+    colors: Sequence[str] | None = defaults.COLORS
+    slots: int | None = defaults.SLOTS_PER_SIDE
+
+    def as_notes(self) -> dict:
+        """The settings as JSON values. The window is left out, since a run may be resumed on a later day."""
+        return json.loads(json.dumps({name: value for name, value in vars(self).items() if name != "window"}, default=str))
 
 
 @dataclass(frozen=True)
@@ -61,17 +77,20 @@ class RefreshReport:
 def refresh(store: Store, upstream: Upstream, settings: RefreshSettings | None = None) -> RefreshReport:
     """Bring the store up to date, or finish the run that stopped. Missing tables are created.
 
-    The tables are written side by side and then published in order, each wholly or not at all.
+    The tables are written side by side and then published in order, each wholly or not at all. A
+    stopped run can only be finished with its own settings or none; ``abandon_plan`` gives it up.
     """
     plan_table = store.table(PLAN)
     if not plan_table.version().notes.get("open"):
         _settle_plan(store, upstream, settings or RefreshSettings())
     plan = plan_table.version().notes
+    if settings and (other := [name for name, value in settings.as_notes().items() if plan["settings"][name] != value]):
+        raise OpenPlanError(f"Refresh {plan['run']} stopped and had other {', '.join(other)}; finish or abandon it first")
 
     due = [name for name in plan["tables"] if store.table(name).version().notes.get("run") != plan["run"]]
     # Upstream is asked for one table at a time, to keep within its rate limit.
     batches = {name: _fetch(store, upstream, name, plan) for name in due if name != "events"}
-    prepared = map_concurrently(store.spark, lambda name: _prepare(store, batches.get(name), plan["run"]), due)
+    prepared = map_concurrently(store.spark, lambda name: _prepare(store, batches.get(name), plan), due)
     for change in prepared:
         change.commit(run=plan["run"], loaded_rows=change.batch_rows)
     plan_table.annotate(open=False)
@@ -82,6 +101,24 @@ def refresh(store: Store, upstream: Upstream, settings: RefreshSettings | None =
     return report
 
 
+def abandon_plan(store: Store) -> bool:
+    """Give up the run that stopped, and say whether there was one. What it has published stays.
+
+    If it still owed events or teams, the next run loads them whatever the counts say.
+    """
+    plan = store.table(PLAN).version().notes
+    if plan.get("open"):
+        due = (name for name in plan["tables"] if store.table(name).version().notes.get("run") != plan["run"])
+        store.table(PLAN).annotate(open=False, owes_dimensions=any(name in DIMENSIONS for name in due))
+    return bool(plan.get("open"))
+
+
+def backfill(store: Store, feed: DataFrame, settings: RefreshSettings | None = None) -> Change:
+    """Merge every match of a feed, past all skip rules, to pick up late corrections."""
+    notes = (settings or RefreshSettings()).as_notes()
+    return _prepare_batch(store, Batch.of_feed("matches", feed), notes, stamp={}).commit()
+
+
 def _settle_plan(store: Store, upstream: Upstream, settings: RefreshSettings) -> None:
     """Write down the listing and the pending events. Publishing the latter opens the run."""
     listing = upstream.events(settings.region, settings.since)
@@ -98,13 +135,13 @@ def _settle_plan(store: Store, upstream: Upstream, settings: RefreshSettings) ->
     gate, change = run_concurrently(
         store.spark, dimension_gate(listed, events).first, lambda: store.table(PLAN).prepare_overwrite(pending)
     )
-    wanted = (DIMENSIONS if gate.needs_sync or settings.force else ()) + RESULTS
+    forced = settings.force or change.old.notes.get("owes_dimensions")
+    wanted = (DIMENSIONS if gate.needs_sync or forced else ()) + RESULTS
     change.commit(
         open=True,
         run=change.new.number,
         tables=[name for name in wanted if name in settings.tables],
-        grades=list(settings.grades),
-        divisions=list(settings.divisions),
+        settings=settings.as_notes(),
         listed_events=gate.upstream_count,
         pending_events=pending_counts.get,
     )
@@ -112,14 +149,23 @@ def _settle_plan(store: Store, upstream: Upstream, settings: RefreshSettings) ->
 
 def _fetch(store: Store, upstream: Upstream, name: str, plan: dict) -> Batch:
     if name == "teams":
-        return upstream.teams(store.read(LISTING).select(F.col("id").alias("event_id")), plan["grades"])
+        return upstream.teams(store.read(LISTING).select(F.col("id").alias("event_id")), plan["settings"]["grades"])
     pending = store.read(PLAN).where(F.col("resource") == name).select("event_id")
-    return upstream.results(name, pending, plan["divisions"])
+    return upstream.results(name, pending, plan["settings"]["divisions"])
 
 
-def _prepare(store: Store, batch: Batch | None, run: int) -> Change:
+def _prepare(store: Store, batch: Batch | None, plan: dict) -> Change:
     """Write the merge of a fetched batch or, given none, of the plan's own listing of events."""
-    stamp = {"_run": F.lit(run).cast("long")}
+    stamp = {"_run": F.lit(plan["run"]).cast("long")}
     if batch is None:
         return store.table("events").prepare_merge(store.table(LISTING).read(provenance=True).withColumns(stamp))
-    return batch.prepare(store, batch.flat().withColumns(stamp))
+    return _prepare_batch(store, batch, plan["settings"], stamp)
+
+
+def _prepare_batch(store: Store, batch: Batch, settings: dict, stamp: dict) -> Change:
+    shape = {name: settings[name] for name in ("colors", "slots")} if batch.resource == "matches" else {}
+    if None in shape.values():
+        batch = replace(batch, winners=materialize(batch.winners))
+        found = dict(zip(shape, colors_and_slots(batch.winners)))
+        shape = {name: found[name] if value is None else value for name, value in shape.items()}
+    return batch.prepare(store, batch.flat(**shape).withColumns(stamp))

@@ -1,4 +1,4 @@
-"""What a refresh asks of upstream, answered from decoded feeds or by the live service."""
+"""What a refresh asks of upstream, and its answers from decoded feeds. For the service itself, see ``lookups``."""
 
 from __future__ import annotations
 
@@ -6,20 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
-from urllib.parse import urlencode
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from sidewise.ingest import listings
 from sidewise.ingest.batches import Batch
-from sidewise.ingest.chains import accepted_responses, unfinished_requests
-from sidewise.ingest.loading import STANDARD_POLICY, fetch_pending
-from sidewise.ingest.pages import page_elements
-from sidewise.operators.scratch import materialize
 from sidewise.sources.dataset import Dataset
-from sidewise.sources.landing import read_landed
-from sidewise.sources.service import FetchPolicy, Transport
 
 
 class Upstream(Protocol):
@@ -51,44 +43,3 @@ class FeedUpstream:
 
     def results(self, resource: str, events: DataFrame, divisions: Sequence[int]) -> Batch:
         return Batch.of_feed(resource, listings.requested_for(self.data.feed(resource), events, divisions))
-
-
-class UpstreamError(RuntimeError):
-    """A request failed, or had more pages than the policy allows."""
-
-
-@dataclass(frozen=True)
-class ServiceUpstream:
-    """The live service at ``base_url``.
-
-    Answers are kept in the folder ``landing`` and never asked for twice. So give a new folder to each
-    refresh, and the same one again to resume after an ``UpstreamError``.
-    """
-
-    spark: SparkSession
-    base_url: str
-    transport: Transport
-    landing: str
-    policy: FetchPolicy = STANDARD_POLICY
-
-    def events(self, region: str, since: datetime) -> Batch:
-        url = f"{self.base_url}/events?{urlencode({'region': region, 'start': since.isoformat()})}"
-        return self._fetch("events", self.spark.sql("SELECT CAST(NULL AS BIGINT) AS event_id"), F.lit(url))
-
-    def teams(self, events: DataFrame, grades: Sequence[str]) -> Batch:
-        filters = urlencode({"grade[]": list(grades), "event[]": ""}, doseq=True)
-        return self._fetch("teams", events, F.concat(F.lit(f"{self.base_url}/teams?{filters}"), "event_id"))
-
-    def results(self, resource: str, events: DataFrame, divisions: Sequence[int]) -> Batch:
-        subjects = events.withColumn("division_id", F.explode(F.lit(list(divisions))))
-        path = F.format_string(f"/events/%d/divisions/%d/{resource}", "event_id", "division_id")
-        return self._fetch(resource, subjects, F.concat(F.lit(self.base_url), path))
-
-    def _fetch(self, resource: str, subjects: DataFrame, url: Column) -> Batch:
-        landing = f"{self.landing}/{resource}"
-        requests = subjects.withColumns({"request_id": F.xxhash64(url), "resource": F.lit(resource), "url": url})
-        steps = materialize(fetch_pending(requests, landing, self.transport, self.policy))
-        if broken := unfinished_requests(steps).first():
-            raise UpstreamError(f"{broken.url} {broken.outcome} ({broken.fault or 'too many pages'})")
-        elements = page_elements(accepted_responses(steps, read_landed(self.spark, landing)))
-        return Batch.of_elements(resource, materialize(elements))

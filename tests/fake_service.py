@@ -16,10 +16,10 @@ def page(records, link=None):
 class FakeService:
     """Gives each url's listed answers in turn, and the last one from then on."""
 
-    def __init__(self, answers):
-        self.answers, self.calls = answers, Counter()
+    def __init__(self, answers, unknown=(404, "not found")):
+        self.answers, self.unknown, self.calls = answers, unknown, Counter()
 
     def __call__(self, url):
-        answers = self.answers.get(url, [(404, url)])
+        answers = self.answers.get(url, [self.unknown])
         self.calls[url] += 1
         return answers[min(self.calls[url], len(answers)) - 1]

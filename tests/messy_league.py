@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from sidewise import schemas
+from sidewise.defaults import SERVICE_URL
 
 FILES = {
     **{f"stored_{name}": schema for name, schema in schemas.TABLES.items()},
@@ -24,6 +25,7 @@ FILES = {
     "attendance": schemas.ATTENDANCE,
     "api_requests": schemas.REQUESTS,
     "api_pages": schemas.RESPONSES,
+    "service_answers": schemas.ANSWERS,
 }
 
 IDS = {
@@ -58,6 +60,7 @@ def generate(seed):
         league.record(schemas.ATTENDANCE) | {"event_id": league.pick(IDS["events"])} for _ in range(150)
     ]
     tables["api_requests"], tables["api_pages"] = league.capture()
+    tables["service_answers"] = league.recording(tables["api_requests"])
     return tables
 
 
@@ -95,6 +98,23 @@ class _League:
         self.random.shuffle(pages)
         return requests[:-1], self.repeated([page | {"response_id": number} for number, page in enumerate(pages)])
 
+    def recording(self, requests):
+        events = sorted({request["event_id"] for request in requests} - {None})
+        listings = {f"https://league.example/{name}?page=1&per_page=250": name for name in schemas.TABLES}
+        listings[f"{SERVICE_URL}/events?start=2023-09-01T00:00:00&end=2024-01-13T00:00:00&per_page=250&page=1"] = "events"
+        for group in ([event for event in events if event < 250], [event for event in events if event >= 250]):
+            asked = "".join(f"id[]={event}&" for event in group)
+            listings[f"{SERVICE_URL}/events?{asked}per_page=250&page=1"] = "events"
+            listings[f"{SERVICE_URL}/teams?{asked.replace('id', 'event')}grade[]=High+School&per_page=250&page=1"] = "teams"
+        answers = []
+        for first, resource in listings.items():
+            urls = [first, *(f"{first}&cursor={self.random.getrandbits(16)}" for _ in range(self.random.randint(1, 4)))]
+            for number, (url, link) in enumerate(zip(urls, [*urls[1:], self.pick([None] * 5 + urls[:1])]), 1):
+                for attempt in self.pick([[1, 2], [1, 2, 3], [1, 1, 3, 4], [2, 3, 4]]):
+                    answers.append({"url": url, "attempt": attempt} | self.response(resource, number, link))
+        self.random.shuffle(answers)
+        return [answer | {"answer_id": number} for number, answer in enumerate(answers)]
+
     def response(self, resource, number, link):
         resource = resource if resource in schemas.RECORDS else "teams"
         records = [self.identified(resource, schemas.RECORDS[resource]) for _ in range(self.random.randint(0, 12))]

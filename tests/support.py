@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import starmap
@@ -101,6 +102,12 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(result):
+    """The columns that go through each exchange of a plan made without adaptive execution."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
 @contextmanager
 def session_settings(spark, settings):
     earlier = {key: spark.conf.get(key, None) for key in settings}

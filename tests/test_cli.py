@@ -4,7 +4,6 @@ import pytest
 
 from sidewise.cli import TOKEN_VARIABLE, main
 from sidewise.registry import ready_made
-from sidewise.sources.store import Store
 
 
 def test_list_describes_every_query(capsys):
@@ -17,7 +16,7 @@ def test_a_query_is_written_where_asked(spark, small_dir, tmp_path):
     assert "skip_matches" in spark.read.parquet(str(tmp_path / "skip_lists")).columns
 
 
-def test_refresh_then_describe_report_and_export(spark, store, small_dir, tmp_path, capsys):
+def test_refresh_then_backfill_describe_report_and_export(spark, store, small_dir, tmp_path, capsys):
     def run(*arguments):
         main(arguments)
         return capsys.readouterr().out
@@ -25,9 +24,18 @@ def test_refresh_then_describe_report_and_export(spark, store, small_dir, tmp_pa
     loaded = json.loads(run("refresh", store.root, "--feeds", small_dir, "--as-of", "2024-01-15"))["loaded_rows"]
     assert min(loaded.values()) > 0
     assert "awards_finalized" in run("catalog", store.root)
-    assert "points_vs_rank" in run("report", store.root)
     assert json.loads(run("export", store.root, str(tmp_path / "export"))) == loaded
-    assert Store(spark, str(tmp_path / "export")).table("events", "json").read().first().start.endswith((" am", " pm"))
+    assert spark.read.json(str(tmp_path / "export/events")).first().start.endswith((" am", " pm"))
+
+    assert json.loads(run("backfill", store.root, small_dir))["matches"] == store.read("matches").count() > loaded["matches"]
+    event, matches = store.read("matches").groupBy("event_id").count().join(
+        store.read("events").selectExpr("id AS event_id"), "event_id"
+    ).first()
+    reported = json.loads(run("report", store.root, "--event", str(event), "--output", str(tmp_path / "reports")))
+    assert (reported["event_directory"], reported["match_detail"]) == (loaded["events"], matches)
+    assert reported["ranking_summary"] == store.read("rankings").select("team_id", "team_name").distinct().count()
+    assert "points_vs_rank" in run("report", store.root)
+    assert json.loads(run("abandon", store.root)) == {"abandoned": False}
 
 
 def test_mistakes_are_explained(store, monkeypatch):

@@ -1,9 +1,6 @@
 from datetime import datetime
 
-import pytest
-
 from sidewise import schemas
-from sidewise.ingest import inference
 from sidewise.ingest.inference import load_inferred
 from sidewise.ingest.loading import merge_responses
 from sidewise.sources.dataset import Dataset
@@ -12,8 +9,8 @@ from tests.fake_service import page
 from tests.support import alliance, assert_same_rows, responses_frame, rows_of
 
 
-def load(store, records):
-    load_inferred(store, "matches", responses_frame(store.spark, [(1, "a", 200, page(records))], "matches"))
+def load(store, records, **limits):
+    load_inferred(store, "matches", responses_frame(store.spark, [(1, "a", 200, page(records))], "matches"), **limits)
     return store.read("matches")
 
 
@@ -56,10 +53,33 @@ def test_keys_that_would_make_hidden_or_empty_names_get_a_prefix(store):
     assert load(store, [{"id": 1, "_links": "a", "": "b"}]).columns == ["id", "field", "field_links"]
 
 
-def test_records_with_endless_field_names_are_refused(store, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="too many"):
-        load(store, [{"id": number, f"field{number}": 1} for number in range(3)])
+def test_keys_that_would_share_a_name_each_get_a_column_and_keep_it(store):
+    load(store, [{"id": 1, "ID": "keep", "name": "a", "Name": "b", "event": {"id": 5}, "event_id": 6}])
+    assert [row.asDict() for row in load(store, [{"id": 2, "name": "c", "event_id": 7}]).orderBy("id").collect()] == [
+        {"id": 1, "id__2": "keep", "name": "b", "name__2": "a", "event_id": 5, "event_id__2": 6},
+        {"id": 2, "id__2": None, "name": None, "name__2": "c", "event_id": None, "event_id__2": 7},
+    ]
+
+
+def test_unknown_keys_of_alliances_and_seats_survive(store):
+    side = {"color": "red", "bonus": 4, "teams": [{"team": {"id": 8}, "sitting": True}, None]}
+    row = load(store, [{"id": 1, "alliances": [side, None], "red": {"bonus": 9}}]).first().asDict()
+    assert row == {"id": 1, "red_0_id": 8, "red_bonus": 9, "red_bonus__2": 4, "red_seat_0_sitting": True}
+
+
+def test_fields_beyond_the_limit_are_kept_in_a_map_and_deep_objects_as_text(store):
+    wide = {f"field{number}": number for number in range(1_001)}
+    records = [{"id": 1, **wide, "a": {"b": {"c": 1}}}, {"id": 2, "a": {"b": {"c": 2}}}]
+    row = load(store, records, max_columns=2, max_depth=2).orderBy("id").first()
+    assert (row.a_b, row.field0) == ('{"c":1}', 0)
+    assert row.surplus__fields == {f"/{key}": str(value) for key, value in wide.items() if value}
+
+
+def test_bad_pages_and_records_without_id_are_set_aside(spark, store):
+    responses = responses_frame(spark, [(1, "a", 200, page([{"id": 1}, {"name": "x"}])), (1, "b", 502, "down")], "matches")
+    load_inferred(store, "matches", responses)
+    assert rows_of(store.quarantine("matches_page_records").read().select("record")) == [('{"name":"x"}',)]
+    assert rows_of(store.quarantine("matches_responses").read().select("body", "fault")) == [("down", "status_502")]
 
 
 def test_inferred_matches_agree_with_the_declared_load(spark, store, small_dir):

@@ -1,12 +1,14 @@
 import pytest
 
 from sidewise import schemas
+from sidewise.audits.upstream import paging_losses
 from sidewise.ingest.chains import walk_chains
-from sidewise.ingest.loading import load_pages
+from sidewise.ingest.loading import load_pages, merge_responses
 from sidewise.ingest.pages import read_division_pages, record_index
+from sidewise.session import ALLOW_REPEATED_JSON_KEYS
 from sidewise.sources.landing import land_responses, read_landed
 from tests.fake_service import page
-from tests.support import frame, requests_frame, responses_frame, rows_of
+from tests.support import frame, requests_frame, responses_frame, rows_of, session_settings
 
 GOOD = page([{"id": 1}])
 
@@ -14,6 +16,7 @@ GOOD = page([{"id": 1}])
 BAD_BODIES = [
     None, "", "<html></html>", GOOD[:-1], GOOD + "}", GOOD + GOOD, GOOD + ",1", f"[{GOOD}]", GOOD.replace('"', "'"),
     '{"data": [NaN]}', '{"data": {"id": 1}}', '{"data": "[]"}', '{"data": null}', '{"message": "later"}',
+    GOOD + ',"end of body"] junk', GOOD + ",0] junk",
 ]
 
 
@@ -32,6 +35,19 @@ def test_an_element_of_the_wrong_shape_keeps_its_row_and_spoils_no_other(spark,
     assert rows_of(index) == [(0, None), (1, None), (2, None), (3, 4)]
 
 
+def test_a_repeated_key_does_not_spoil_a_page(spark, store):
+    responses = responses_frame(spark, [(1, "a", 200, '{"data":[{"id":1,"x":1,"x":2},{"id":2}]}')])
+    with session_settings(spark, {ALLOW_REPEATED_JSON_KEYS: False}):
+        assert rows_of(record_index(responses, store).select("record_id")) == [(1,), (2,)]
+
+
+def test_only_whole_numbers_are_ids(spark, store):
+    ids = [1, 5, True, 5.7, "5", 2**70, 6.0]
+    merge_responses(store, responses_frame(spark, [(1, "a", 200, page([{"id": one, "number": repr(one)} for one in ids]))]))
+    assert rows_of(store.read("teams").select("id", "number")) == [(1, "1"), (5, "5"), (6, "6.0")]
+    assert rows_of(store.quarantine("page_records").read().select("position")) == [(2,), (3,), (4,), (5,)]
+
+
 def test_landed_responses_read_back_unchanged(spark, tmp_path):
     responses = responses_frame(spark, [(1, "a", 200, 'two\nlines "é" \\ 🤖'), (1, "b", None, None), (1, "c", 200, "")])
     land_responses(responses, str(tmp_path))
@@ -62,6 +78,18 @@ def test_chains_end_at_the_last_page_a_failure_or_the_cap(spark, group_limit, li
     ]
 
 
+@pytest.mark.parametrize("limit", [1_000, 1], ids=["in a row", "by doubling"])
+def test_without_a_cap_chains_go_to_their_end_or_to_a_link_back(spark, group_limit, limit):
+    long = [(1, str(number), 200, page([{"id": number}], str(number + 1) if number < 150 else None)) for number in range(1, 151)]
+    loops = [(2, "1", 200, page([], "2")), (2, "2", 200, page([], "3")), (2, "3", 200, page([], "2")), (3, "1", 200, page([], "1"))]
+    requests, responses = requests_frame(spark, ["1"] * 3), responses_frame(spark, long + loops)
+    with group_limit(limit):
+        steps = rows_of(walk_chains(requests, responses).select("request_id", "page_no", "outcome"))
+    assert len(steps) == 154
+    assert [step for step in steps if step[2] != "more"] == [(1, 150, "complete"), (2, 3, "looped"), (3, 1, "looped")]
+    assert rows_of(paging_losses(requests, responses).select("request_id", "received")) == [(1, 150)]
+
+
 def test_loading_rejects_failed_requests_and_can_be_repeated(spark, store):
     requests = requests_frame(spark, ["a"] * 3)
     responses = responses_frame(
@@ -73,7 +101,7 @@ def test_loading_rejects_failed_requests_and_can_be_repeated(spark, store):
         ],
     )
     for _ in range(2):
-        load_pages(store, requests, responses)
+        load_pages(store, requests, responses, max_pages=100)
         assert rows_of(store.read("teams").select("id", "number")) == [(1, "last"), (3, "looping")]
         unfinished = store.quarantine("requests").read().select("request_id", "outcome", "fault")
         assert rows_of(unfinished) == [(2, "failed", "no_response"), (3, "truncated", None)]

@@ -8,15 +8,15 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from sidewise.ingest import loading
 from sidewise.ingest.batches import current_records
-from sidewise.ingest.loading import STANDARD_POLICY
 from sidewise.operators.in_task import blocks, graphs, groups, systems
 from sidewise.operators.skew import lookup_join, spread
 from sidewise.ratings.queries import event_ratings
 from sidewise.registry import ready_made
 from sidewise.sources.dataset import Dataset
-from sidewise.sources.service import HttpTransport
-from tests.support import executed_plan, session_settings
+from sidewise.sources.service import HttpTransport, LiveService
+from tests.support import executed_plan, session_settings, shuffled_columns
 
 
 def test_event_ratings_read_only_what_they_need_and_shuffle_once(spark, messy_dir):
@@ -42,6 +42,19 @@ def test_reports_stay_in_the_jvm_and_off_a_single_partition(spark, small_dir, na
     assert plan.count("parseJson") <= 1
 
 
+def test_page_bodies_cross_one_exchange_at_most(spark, store, small_dir, monkeypatch):
+    data, loaded = Dataset(spark, small_dir), []
+    monkeypatch.setattr(loading, "merge_responses", lambda _, responses: loaded.append(responses))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        loading.load_pages(store, data.requests(), data.responses())
+        for rows in (*loaded, ready_made()["scan_event_matches"](spark, small_dir)):
+            assert sum("body" in columns for columns in shuffled_columns(rows)) == 1
+
+
+def test_matches_are_flattened_with_one_exchange(spark, small_dir):
+    assert executed_plan(ready_made()["flatten_matches"](spark, small_dir)).count("Exchange ") == 1
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -60,6 +73,6 @@ def test_a_scan_with_enough_splits_is_not_shuffled_to_spread_it(spark):
 
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
-    shipped = (groups.map_groups, systems.minimum_norm, graphs.components, blocks.Step, HttpTransport, STANDARD_POLICY)
+    shipped = (groups.map_groups, systems.minimum_norm, graphs.components, blocks.Step, HttpTransport, LiveService)
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'sidewise' not in sys.modules"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)

@@ -1,12 +1,14 @@
 from dataclasses import replace
 from datetime import date
 
+import pytest
+
 from sidewise import schemas
 from sidewise.plans.freshness import FetchWindow, pending_fetches
 from sidewise.sources.dataset import Dataset
 from sidewise.sync.drill import refresh_until
 from sidewise.sync.queries import SNAPSHOT_SETTINGS
-from sidewise.sync.refresh import refresh
+from sidewise.sync.refresh import OpenPlanError, abandon_plan, refresh
 from sidewise.sync.upstream import FeedUpstream
 from tests import messy_league
 from tests.support import assert_matches_statement, assert_same_rows, frame, rows_of, utc
@@ -79,6 +81,17 @@ def test_settings_choose_what_loads_and_equal_counts_keep_edits_out_unless_force
     assert [store.quarantine(f"{name}_without_id").read().count() for name in ("events", "matches")] == [1, 1]
 
 
+def test_a_stopped_refresh_refuses_other_settings_until_it_is_abandoned_and_owed_teams_still_load(spark, store, tmp_path):
+    upstream, settings = small_upstream(spark, tmp_path / "feeds", "Open"), replace(SNAPSHOT_SETTINGS, region="North")
+    refresh_until(store, upstream, settings, "teams")
+    changed = replace(settings, grades=["College"], slots=3)
+    with pytest.raises(OpenPlanError, match="grades, slots"):
+        refresh(store, upstream, changed)
+    assert abandon_plan(store) and not abandon_plan(store)
+    refresh(store, upstream, changed)
+    assert rows_of(store.read("teams").select("id")) == [(10,)] and "blue_2_id" in store.read("matches").columns
+
+
 def test_after_each_stop_every_table_is_wholly_old_or_wholly_new(spark, messy_dir):
     data = Dataset(spark, messy_dir)
     store, upstream, names = data.working_copy(*schemas.TABLES), FeedUpstream(data), list(schemas.TABLES)

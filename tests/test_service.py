@@ -5,41 +5,48 @@ from dataclasses import replace
 
 import pytest
 
-from sidewise.ingest.loading import STANDARD_POLICY, fetch_pending
+from sidewise import schemas
+from sidewise.ingest.loading import fetch_pending, list_unfinished
+from sidewise.ingest.recording import RecordedService
+from sidewise.sources.dataset import Dataset
 from sidewise.sources.landing import read_landed
-from sidewise.sources.service import HttpTransport, fetch_responses
+from sidewise.sources.service import FetchPolicy, HttpTransport, LiveService
+from sidewise.sync.lookups import ServiceUpstream, UpstreamError
 from sidewise.sync.refresh import RefreshSettings, refresh
-from sidewise.sync.upstream import ServiceUpstream, UpstreamError
 from tests.fake_service import FakeService, page
-from tests.support import alliance, requests_frame, rows_of
+from tests.support import alliance, frame, requests_frame, rows_of, utc
 
 HOST = "https://league.example"
-QUICK = replace(STANDARD_POLICY, pause_seconds=0, backoff_seconds=0)
+QUICK = FetchPolicy(pause_seconds=0, backoff_seconds=0)
 
 # Made up for the test; it opens nothing.
 TOKEN = "not-a-real-token"
 
 
+def live(answers):
+    return LiveService(FakeService(answers), QUICK)
+
+
 def fetched(spark, urls, answers, policy=QUICK, **fields):
-    responses = fetch_responses(requests_frame(spark, urls, **fields), FakeService(answers), policy)
+    responses = LiveService(FakeService(answers), policy).fetch(requests_frame(spark, urls, **fields))
     return rows_of(responses.select("response_id", "url", "status", "fetched_at"))
 
 
 def test_links_are_followed_with_page_size_and_filters_and_passing_faults_are_retried(spark):
-    first, second = f"{HOST}/teams?grade=A", f"{HOST}/teams?page=2"
+    first, second = f"{HOST}/teams?grade=A&per_page=250", f"{HOST}/teams?page=2"
     answers = {
-        f"{first}&per_page=250": [(429, "slow down"), (200, '{"data": ['), (200, page([], second))],
+        first: [(429, "slow down"), (200, '{"data": ['), (200, page([], second))],
         f"{second}&grade=A&per_page=250": [(None, None), (200, page([]))],
     }
     calls = [row[1:3] for row in fetched(spark, [first], answers)]
     assert calls == [(first, 429), (first, 200), (first, 200), (second, None), (second, 200)]
 
 
-def test_fetching_stops_at_the_cap_at_a_refusal_and_at_a_link_to_another_host(spark):
+def test_fetching_stops_at_a_loop_at_a_refusal_and_at_a_link_to_another_host(spark):
     loop, refused, foreign = (f"{HOST}/{name}?per_page=25" for name in ("loop", "refused", "foreign"))
     answers = {loop: [(200, page([], loop))], foreign: [(200, page([], "https://other.example/?per_page=25"))]}
-    calls = fetched(spark, [loop, refused, foreign], answers, replace(QUICK, max_pages=2))
-    assert sorted(row[1] for row in calls) == [foreign, loop, loop, refused]
+    calls = fetched(spark, [loop, refused, foreign], answers)
+    assert sorted(row[1] for row in calls) == [foreign, loop, refused]
 
 
 def test_a_lane_pauses_between_events(spark):
@@ -48,15 +55,63 @@ def test_a_lane_pauses_between_events(spark):
 
 
 def test_a_second_fetch_asks_only_for_what_failed(spark, tmp_path):
-    a, b = f"{HOST}/a?per_page=25", f"{HOST}/b?per_page=25"
+    a, b = f"{HOST}/a?per_page=250", f"{HOST}/b?per_page=250"
     requests, landing, good = requests_frame(spark, [a, b]), str(tmp_path / "landing"), [(200, page([]))]
-    steps = fetch_pending(requests, landing, FakeService({a: good}), QUICK)
+    steps = fetch_pending(requests, landing, live({a: good}))
     assert rows_of(steps.select("request_id", "outcome")) == [(1, "complete"), (2, "failed")]
-    steps = fetch_pending(requests, landing, FakeService({a: good, b: good}), QUICK)
+    steps = fetch_pending(requests, landing, live({a: good, b: good}))
     assert rows_of(steps.select("request_id", "outcome")) == [(1, "complete"), (2, "complete")]
     assert rows_of(read_landed(spark, landing).select("url", "status")) == [(a, 200), (b, 200), (b, 404)]
 
 
+def test_a_long_chain_is_fetched_to_its_end_at_the_full_page_size(spark, tmp_path):
+    urls = [f"{HOST}/teams?per_page=250&page={number}" for number in range(1, 151)]
+    answers = {url: [(200, page([{}], link))] for url, link in zip(urls, [*urls[1:], None])}
+    recorded = frame(spark, schemas.ANSWERS, [(n, url, 1, *answers[url][0]) for n, url in enumerate(urls)])
+    for name, service in {"live": live(answers), "recorded": RecordedService(recorded)}.items():
+        steps = fetch_pending(requests_frame(spark, [f"{HOST}/teams?per_page=25&page=1"]), str(tmp_path / name), service)
+        expected = [(number, url, "more" if number < 150 else "complete") for number, url in enumerate(urls, 1)]
+        assert rows_of(steps.select("page_no", "url", "outcome")) == expected
+
+
+def test_a_recording_gives_the_very_answers_that_the_live_fetcher_would_get(spark, small_dir, tmp_path):
+    data, answers = Dataset(spark, small_dir), {}
+    for row in data.service_answers().collect():
+        answers.setdefault(row.url, [(None, None)] * 5)[row.attempt - 1] = (row.status, row.body)
+    requests = data.requests().where("url LIKE '%per_page=250%'").dropDuplicates(["url"])
+    landed = []
+    for service in (LiveService(FakeService(answers, unknown=(None, None)), QUICK), RecordedService(data.service_answers())):
+        landing = str(tmp_path / type(service).__name__)
+        assert {row.outcome for row in fetch_pending(requests, landing, service).collect()} >= {"complete", "more"}
+        landed.append(rows_of(read_landed(spark, landing).select("url", "status", "body")))
+    assert landed[0] == landed[1]
+
+
+def test_teams_of_neighbouring_events_share_a_listing_and_broken_listings_are_reported(spark, store, tmp_path):
+    def url(*events):
+        return f"{HOST}/teams?{''.join(f'event[]={event}&' for event in events)}grade[]=College&per_page=250&page=1"
+
+    answers = {
+        url(3, 7): [(200, page([{"id": 1, "number": "early"}, {"id": 2, "number": "a"}, {"id": 2, "number": "b"}]))],
+        url(250): [(200, page([{"id": 1, "number": "late"}]))],
+        url(500): [(200, page([{"id": 3}], url(500)))],
+    }
+    listing = ServiceUpstream(spark, HOST, live(answers), str(tmp_path)).teams_at([7, 250, 3, 7, 500, 750], ["College"])
+    teams = listing.batch().flat().join(listing.mentions(), "id")
+    assert rows_of(teams.select("id", "number", "listings")) == [(1, "late", 2), (2, "b", 1)]
+    list_unfinished(store, listing.steps)
+    reasons = store.quarantine("requests").read().select("url", "outcome", "fault")
+    assert rows_of(reasons) == [(url(500), "looped", None), (url(750), "failed", "status_404")]
+
+
+def test_events_are_looked_up_by_id_and_by_range(spark, tmp_path):
+    found = {"id[]=3&id[]=7": 3, "start=2023-09-01T00:00:00&end=2023-10-01T12:00:00": 4}
+    answers = {f"{HOST}/events?{asked}&per_page=250&page=1": [(200, page([{"id": one}]))] for asked, one in found.items()}
+    upstream = ServiceUpstream(spark, HOST, live(answers), str(tmp_path))
+    assert upstream.events_by_ids([7, 3]).whole().flat().first().id == 3
+    assert upstream.events_between(utc(2023, 9, 1), utc(2023, 10, 1, 12)).whole().flat().first().id == 4
+
+
 def test_http_transport_sends_the_token_and_turns_faults_into_answers(monkeypatch):
     class Answer(io.BytesIO):
         status = 200
@@ -80,17 +135,17 @@ def test_a_refresh_from_the_service_fails_loudly_and_resumes(spark, store, tmp_p
     match = {"id": 5, "event": {"id": 7}, "alliances": [alliance("red", 30, 1, 2), alliance("blue", 70, 3, 4)]}
     records = {
         "events?region=North&start=2023-01-01T00%3A00%3A00%2B00%3A00&": [{"id": 7, "name": "Open"}],
-        "teams?grade%5B%5D=High+School&event%5B%5D=7&": [{"id": 1}, {"id": 2}],
+        "teams?event[]=7&grade[]=High+School&": [{"id": 1}, {"id": 2}],
         "events/7/divisions/1/matches?": [match],
         "events/7/divisions/1/rankings?": [{"id": 9, "event": {"id": 7}}],
     }
-    *early, last = [(f"{HOST}/{path}per_page=250", [(200, page(data))]) for path, data in records.items()]
+    *early, last = [(f"{HOST}/{path}per_page=250&page=1", [(200, page(data))]) for path, data in records.items()]
 
     def run(answers):
-        upstream = ServiceUpstream(spark, HOST, FakeService(dict(answers)), str(tmp_path / "landing"), QUICK)
+        upstream = ServiceUpstream(spark, HOST, live(dict(answers)), str(tmp_path / "landing"))
         return refresh(store, upstream, RefreshSettings(region="North"))
 
-    with pytest.raises(UpstreamError, match="rankings failed"):
+    with pytest.raises(UpstreamError, match="rankings.* failed"):
         run(early)
     assert run([last]).loaded_rows == {"events": 1, "teams": 2, "matches": 1, "rankings": 1}
     assert rows_of(store.read("matches").select("id", "event_id", "blue_score", "red_1_name")) == [(5, 7, 70, "T2")]

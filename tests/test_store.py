@@ -1,13 +1,14 @@
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sidewise.reports.exports import export_json
+from sidewise import files, schemas
+from sidewise.ingest.batches import Batch
+from sidewise.reports.exports import export_for_reading, export_json
 from sidewise.sources import store as store_module
-from sidewise.sources.store import Table
+from sidewise.sources.store import Store, Table
 from tests.support import frame, rows_of
 
 PAIRS = "id long, value string"
@@ -72,6 +73,40 @@ def test_large_files_without_a_merged_key_are_not_rewritten(spark, tmp_path):
     assert rows_of(table.read()) == [(key, "new" if key in (15, 40) else "old") for key in range(41)]
 
 
+def match_feed(spark, ids, event):
+    empty = {field.name: F.lit(None).cast(field.dataType) for field in schemas.MATCH_FEED}
+    filled = {"seq": F.col("id"), "id": F.col("id"), "event": F.struct(event.alias("id"), F.lit("code").alias("code"))}
+    return Batch.of_feed("matches", spark.range(ids.start, ids.stop).withColumns(empty | filled))
+
+
+def test_merging_one_event_rewrites_two_files_at_most_and_a_moved_match_leaves_no_row_behind(spark, tmp_path):
+    store = Store(spark, str(tmp_path), small_file_bytes=0, target_file_bytes=16_000)
+    loaded = match_feed(spark, range(32_000), F.col("id") % 500).load(store)
+    assert len(loaded.new.file_sizes) >= 16 and not store.table("matches").retired_files()
+    one_event = match_feed(spark, range(32_000), F.col("id") % 500).narrowed(lambda rows: rows.where("event.id = 77"))
+    assert 1 <= len(one_event.load(store).rewritten_files) <= 2
+
+    match_feed(spark, range(5, 6), F.lit(499).cast("long")).load(store)
+    assert rows_of(store.read("matches").where("id = 5").select("event_id")) == [(499,)]
+    assert store.read("matches").count() == 32_000
+
+
+def test_files_are_ruled_out_by_their_bounds_before_any_is_scanned(spark, tmp_path):
+    table = Table(spark, str(tmp_path), small_file_bytes=0)
+    table.overwrite(spark.range(-4_000, 4_000).repartition(8))
+    near = table.read_near(frame(spark, "id long", [(-3_990,), (3_990,), (10**12,)]))
+    assert len(near.inputFiles()) == 2 and near.where("abs(id) = 3990").count() == 2
+
+
+def test_the_current_version_is_found_in_a_few_probes(table, monkeypatch):
+    for number in range(2, 41):
+        table.annotate(step=number)
+        assert table.version().number == number
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda spark, path: probes.append(path) or exists(spark, path))
+    assert table.version().notes == {"step": 40} and len(probes) <= 12
+
+
 def test_append_new_skips_known_keys_and_folds_small_files(spark, table, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_SMALL_FILES", 3)
     changes = [table.append_new(frame(spark, PAIRS, [(1, "again"), (key, "new")]), ["id"]) for key in (3, 4, 5, 6)]
@@ -84,6 +119,16 @@ def test_a_json_export_writes_nulls_and_replaces_the_earlier_one(spark, tmp_path
     export_json(frame(spark, schema, [(9, None)]), str(tmp_path))
     records = [{"id": 1, "place": {"code": "007", "city": None}}, {"id": 2, "place": None}]
     export_json(frame(spark, schema, records), str(tmp_path))
-    files = [Path(name.removeprefix("file://")) for name in Table(spark, str(tmp_path), "json").read().inputFiles()]
-    assert len({file.parent for file in files}) == 1
-    assert [json.loads(line) for file in sorted(files) for line in file.read_text().splitlines()] == records
+    assert [json.loads(line) for file in sorted(tmp_path.glob("*.json")) for line in file.open()] == records
+    for recursive in (False, True):
+        assert rows_of(spark.read.json(str(tmp_path), recursiveFileLookup=recursive).select("id")) == [(1,), (2,)]
+
+
+def test_an_export_deletes_nothing_and_leaves_other_files_alone(spark, tmp_path):
+    export_for_reading({"events": spark.range(9, 10, 1, 1)}, str(tmp_path))
+    assert export_for_reading({"events": spark.range(2)}, str(tmp_path)) == {"events": 2}
+    assert rows_of(spark.read.parquet(str(tmp_path / "events"))) == [("0",), ("1",)]
+    assert len(list(tmp_path.glob("events/_replaced/*.parquet"))) == 1
+    (tmp_path / "events/notes.txt").write_text("mine")
+    export_for_reading({"events": spark.range(1)}, str(tmp_path))
+    assert (tmp_path / "events/notes.txt").read_text() == "mine"

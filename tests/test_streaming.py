@@ -10,6 +10,7 @@ from sidewise.sources.landing import land_responses, stream_landed
 from sidewise.sources.store import Table
 from sidewise.statements import statement
 from sidewise.streaming import matches, pages, standings
+from sidewise.streaming.replay import replay
 from sidewise.streaming.runner import StreamRun
 from tests.fake_service import page
 from tests.support import assert_matches_statement, assert_same_rows, responses_frame, rows_of, run_sql
@@ -59,14 +60,26 @@ def test_match_streams(spark, store, messy_dir, rough_run, name, published):
 
 @pytest.mark.parametrize("published", [False, True], ids=["before the table", "after the table"])
 def test_standings(spark, store, messy_dir, rough_run, published):
-    feed, table = Dataset(spark, messy_dir).feed("rankings"), store.table("standings")
-    rough_run(feed, "seq", lambda stream, run: standings.keep_standings(stream, table, run), table, published)
+    feed, table, seen = Dataset(spark, messy_dir).feed("rankings"), store.table("standings"), store.table("seen")
+    rough_run(feed, "seq", lambda stream, run: standings.keep_standings(stream, table, seen, run), table, published)
     assert_matches_statement(table.read(), "stream_standings", messy_dir)
 
 
+def test_standings_refuse_a_foreign_checkpoint(spark, store, messy_dir, tmp_path):
+    def drain(checkpoint):
+        feed = replay(Dataset(spark, messy_dir).feed("rankings"), "seq", batches=1)
+        run = StreamRun(str(tmp_path / checkpoint))
+        standings.keep_standings(feed, store.table("standings"), store.table("seen"), run).awaitTermination()
+
+    drain("first")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        drain("second")
+    assert_matches_statement(store.read("standings"), "stream_standings", messy_dir)
+
+
 def test_fetch_health(spark, store, messy_dir, rough_run):
-    responses, table = Dataset(spark, messy_dir).responses(), store.table("health")
-    rough_run(responses, "response_id", lambda stream, run: pages.watch_fetcher(stream, table, run), table, True)
+    responses, table, seen = Dataset(spark, messy_dir).responses(), store.table("health"), store.table("seen")
+    rough_run(responses, "response_id", lambda stream, run: pages.watch_fetcher(stream, table, seen, run), table, True)
     assert_matches_statement(table.read(), "stream_fetch_health", messy_dir)
 
 
