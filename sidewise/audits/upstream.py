@@ -48,11 +48,12 @@ def match_rules() -> dict[str, Column]:
 def sort_match_records(feed: DataFrame, store: Store) -> None:
     """Write each fetched record once: whole to the quarantine with the ``rules`` it breaks, or else as sound."""
     broken_rules = F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in match_rules().items())))
-    judged, is_sound = feed.withColumn("rules", broken_rules), F.size("rules") == 0
+    judged = feed.withColumn("rules", broken_rules)
+    broken, sound = (drop_copies(judged.where(which), "seq") for which in ("size(rules) > 0", "size(rules) = 0"))
     run_concurrently(
         store.spark,
-        lambda: store.set_aside(BROKEN_MATCHES, drop_copies(judged.where(~is_sound), "seq"), ["seq"]),
-        lambda: store.table(SOUND_MATCHES).append_new(drop_copies(judged.where(is_sound).drop("rules"), "seq"), ["seq"]),
+        lambda: store.set_aside(BROKEN_MATCHES, broken, ["seq"]),
+        lambda: store.table(SOUND_MATCHES).append_new(sound.drop("rules"), ["seq"]),
     )
 
 

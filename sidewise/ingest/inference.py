@@ -172,8 +172,8 @@ def _census(records: DataFrame, known: Collection[str], max_columns: int) -> dic
     cells = records.select(F.inline("cells")).where(F.col("type").isNotNull() & (F.col("key") != "/id"))
     types = F.array_sort(F.collect_list(F.struct("type", "count"))).alias("types")
     by_path = cells.groupBy("key", "type").count().groupBy("key").agg(types, F.sum("count").alias("cells"))
-    found = by_path.orderBy(~F.col("key").isin(list(known)), F.desc("cells"), "key").take(max(max_columns, len(known)) + 1)
-    return {row.key: Counter(dict(row.types)) for row in found}
+    ranked = by_path.orderBy(~F.col("key").isin(list(known)), F.desc("cells"), "key")
+    return {row.key: Counter(dict(row.types)) for row in ranked.take(max(max_columns, len(known)) + 1)}
 
 
 def _column_name(path: str, taken: Collection[str]) -> str:

@@ -63,9 +63,10 @@ def load_pages(store: Store, requests: DataFrame, responses: DataFrame, max_page
 
 def list_unfinished(store: Store, steps: DataFrame) -> None:
     """Bring the quarantine table ``requests`` up to date with how these requests ended."""
-    change = store.quarantine("requests").prepare_merge(unfinished_requests(steps), ["request_id"], stale=steps).commit()
+    table = store.quarantine("requests")
+    change = table.prepare_merge(unfinished_requests(steps), ["request_id"], stale=steps).commit()
     if change.batch_rows:
-        log.warning("%d requests did not complete; the reasons are in %s", change.batch_rows, change.table.path)
+        log.warning("%d requests did not complete; the reasons are in %s", change.batch_rows, table.path)
 
 
 def merge_responses(store: Store, responses: DataFrame) -> None:

@@ -31,8 +31,8 @@ class RecordedService:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         tries = materialize(self._tries())
-        endings = tries.where("is_final").groupBy("url")
-        endings = materialize(endings.agg(F.min("attempt").alias("last"), F.min_by("link", "attempt").alias("next_url")))
+        ending = F.min("attempt").alias("last"), F.min_by("link", "attempt").alias("next_url")
+        endings = materialize(tries.where("is_final").groupBy("url").agg(*ending))
 
         made = F.sequence(F.lit(1), F.coalesce("last", F.lit(self.attempts)))
         calls = materialize(

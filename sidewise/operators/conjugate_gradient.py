@@ -145,7 +145,7 @@ class _BlockedSystem:
     def advance(self, state: Snapshot, alpha: np.ndarray, beta: np.ndarray, precondition: bool) -> Snapshot:
         """Write the state after one more step, with its dot products and largest residuals as totals."""
         step = blocks.Step(alpha, beta, precondition, self.partitions, self.stride)
-        copies = state.rows.selectExpr("block", "chunks", "diagonal", "vectors", "explode(sequence(0, chunks - 1)) chunk")
+        copies = state.rows.drop("products", "residuals").selectExpr("*", "explode(sequence(0, chunks - 1)) AS chunk")
         paired = self.chunks.join(self._placed(copies).hint("shuffle_hash"), _CHUNK, "right")
         mail = paired.mapInArrow(step.send, blocks.MAIL).repartitionById(self.partitions, "part")
         return Snapshot(
@@ -164,7 +164,7 @@ class _BlockedSystem:
         self.chunks.unpersist()
 
     def _number_unknowns(self, seats: DataFrame) -> tuple[DataFrame, int, int]:
-        """Each unknown's ``block`` and ``index`` in it, the partitions that the work is worth, and the largest block."""
+        """Each unknown's ``block`` and ``index`` in it, how many partitions to use, and the largest block."""
         spark, unknown = seats.sparkSession, [*self.keys, "member"]
         unknowns = Snapshot(
             seats.groupBy(*unknown).agg(

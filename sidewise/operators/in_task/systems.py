@@ -70,7 +70,8 @@ def sampled_variances(group: pa.RecordBatch, max_samples: int) -> dict[str, np.n
         count = max(min(wanted - samples, _MAX_NOISE_CELLS // len(ids)), MIN_SAMPLES)
         signs = 2 * random.integers(0, 2, (len(low), count), np.int8) - 1
         totals = np.add.reduceat(signs[turn[lineup]] * spread[:, None], firsts).T
-        squares, samples = squares + ((solve(matrix, totals) - totals / matrix.diagonal) ** 2).sum(axis=0), samples + count
+        squares += ((solve(matrix, totals) - totals / matrix.diagonal) ** 2).sum(axis=0)
+        samples += count
         wanted = samples_needed(np.max(squares / (known * samples + squares)))
     return {"member": members, "variance_factor": known + squares / samples, "matrix_rank": np.full(len(members), rank)}
 

@@ -40,7 +40,9 @@ def deliver_reports(store: Store, folder: str, chosen: Ids | None = None) -> dic
 
 def overview(reports: Mapping[str, DataFrame], matches: DataFrame) -> DataFrame:
     """Each row of the event summary beside its event's place in the directory and its team's in the ranking summary."""
-    listed = reports["event_directory"].selectExpr("id AS event_id", "label AS event_label", "position AS event_position")
+    listed = reports["event_directory"].selectExpr(
+        "id AS event_id", "label AS event_label", "position AS event_position"
+    )
     counts = matches.groupBy("event_id").agg(F.count("*").alias("match_count"))
     events = counts.join(listed, "event_id", "left")
     # Structs compare equal even where their fields are null.

@@ -242,7 +242,8 @@ class Table:
         order = layout.sort_columns(rows.columns, keys)
         if sum(source_sizes) >= self.small_file_bytes:
             needed = math.ceil(sum(source_sizes) / self.target_file_bytes)
-            rows = layout.in_ranges(rows, order, max(needed, sum(size >= self.small_file_bytes for size in source_sizes)))
+            as_before = sum(size >= self.small_file_bytes for size in source_sizes)
+            rows = layout.in_ranges(rows, order, max(needed, as_before))
         folder = files.OwnFolder(self.spark, f"{self.path}/data", "rows")
         sizes = self._save(rows, folder)
         folder.keep()

@@ -69,4 +69,6 @@ def added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def added_to(table: Table, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The new totals of the keys that have deltas."""
     stored = table.read_near(deltas.select(*keys))
-    return deltas if stored is None else added_up(deltas.unionByName(stored.join(deltas, list(keys), "left_semi")), keys)
+    if stored is None:
+        return deltas
+    return added_up(deltas.unionByName(stored.join(deltas, list(keys), "left_semi")), keys)

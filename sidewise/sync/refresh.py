@@ -61,7 +61,8 @@ class RefreshSettings:
 
     def as_notes(self) -> dict:
         """The settings as JSON values. The window is left out, since a run may be resumed on a later day."""
-        return json.loads(json.dumps({name: value for name, value in vars(self).items() if name != "window"}, default=str))
+        lasting = {name: value for name, value in vars(self).items() if name != "window"}
+        return json.loads(json.dumps(lasting, default=str))
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ def refresh(store: Store, upstream: Upstream, settings: RefreshSettings | None =
         _settle_plan(store, upstream, settings or RefreshSettings())
     plan = plan_table.version().notes
     if settings and (other := [name for name, value in settings.as_notes().items() if plan["settings"][name] != value]):
-        raise OpenPlanError(f"Refresh {plan['run']} stopped and had other {', '.join(other)}; finish or abandon it first")
+        raise OpenPlanError(f"Refresh {plan['run']} stopped and had other {', '.join(other)}; finish or abandon it")
 
     due = [name for name in plan["tables"] if store.table(name).version().notes.get("run") != plan["run"]]
     # Upstream is asked for one table at a time, to keep within its rate limit.

@@ -101,11 +101,11 @@ class _League:
     def recording(self, requests):
         events = sorted({request["event_id"] for request in requests} - {None})
         listings = {f"https://league.example/{name}?page=1&per_page=250": name for name in schemas.TABLES}
-        listings[f"{SERVICE_URL}/events?start=2023-09-01T00:00:00&end=2024-01-13T00:00:00&per_page=250&page=1"] = "events"
+        lookups = {"start=2023-09-01T00:00:00&end=2024-01-13T00:00:00&": "events"}
         for group in ([event for event in events if event < 250], [event for event in events if event >= 250]):
             asked = "".join(f"id[]={event}&" for event in group)
-            listings[f"{SERVICE_URL}/events?{asked}per_page=250&page=1"] = "events"
-            listings[f"{SERVICE_URL}/teams?{asked.replace('id', 'event')}grade[]=High+School&per_page=250&page=1"] = "teams"
+            lookups |= {asked: "events", f"{asked.replace('id', 'event')}grade[]=High+School&": "teams"}
+        listings |= {f"{SERVICE_URL}/{name}?{asked}per_page=250&page=1": name for asked, name in lookups.items()}
         answers = []
         for first, resource in listings.items():
             urls = [first, *(f"{first}&cursor={self.random.getrandbits(16)}" for _ in range(self.random.randint(1, 4)))]

@@ -27,10 +27,10 @@ def test_refresh_then_backfill_describe_report_and_export(spark, store, small_di
     assert json.loads(run("export", store.root, str(tmp_path / "export"))) == loaded
     assert spark.read.json(str(tmp_path / "export/events")).first().start.endswith((" am", " pm"))
 
-    assert json.loads(run("backfill", store.root, small_dir))["matches"] == store.read("matches").count() > loaded["matches"]
-    event, matches = store.read("matches").groupBy("event_id").count().join(
-        store.read("events").selectExpr("id AS event_id"), "event_id"
-    ).first()
+    backfilled = json.loads(run("backfill", store.root, small_dir))["matches"]
+    assert backfilled == store.read("matches").count() > loaded["matches"]
+    stored_events = store.read("events").selectExpr("id AS event_id")
+    event, matches = store.read("matches").join(stored_events, "event_id").groupBy("event_id").count().first()
     reported = json.loads(run("report", store.root, "--event", str(event), "--output", str(tmp_path / "reports")))
     assert (reported["event_directory"], reported["match_detail"]) == (loaded["events"], matches)
     assert reported["ranking_summary"] == store.read("rankings").select("team_id", "team_name").distinct().count()

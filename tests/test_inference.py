@@ -76,8 +76,8 @@ def test_fields_beyond_the_limit_are_kept_in_a_map_and_deep_objects_as_text(stor
 
 
 def test_bad_pages_and_records_without_id_are_set_aside(spark, store):
-    responses = responses_frame(spark, [(1, "a", 200, page([{"id": 1}, {"name": "x"}])), (1, "b", 502, "down")], "matches")
-    load_inferred(store, "matches", responses)
+    answers = [(1, "a", 200, page([{"id": 1}, {"name": "x"}])), (1, "b", 502, "down")]
+    load_inferred(store, "matches", responses_frame(spark, answers, "matches"))
     assert rows_of(store.quarantine("matches_page_records").read().select("record")) == [('{"name":"x"}',)]
     assert rows_of(store.quarantine("matches_responses").read().select("body", "fault")) == [("down", "status_502")]
 

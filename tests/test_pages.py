@@ -43,7 +43,8 @@ def test_a_repeated_key_does_not_spoil_a_page(spark, store):
 
 def test_only_whole_numbers_are_ids(spark, store):
     ids = [1, 5, True, 5.7, "5", 2**70, 6.0]
-    merge_responses(store, responses_frame(spark, [(1, "a", 200, page([{"id": one, "number": repr(one)} for one in ids]))]))
+    body = page([{"id": one, "number": repr(one)} for one in ids])
+    merge_responses(store, responses_frame(spark, [(1, "a", 200, body)]))
     assert rows_of(store.read("teams").select("id", "number")) == [(1, "1"), (5, "5"), (6, "6.0")]
     assert rows_of(store.quarantine("page_records").read().select("position")) == [(2,), (3,), (4,), (5,)]
 
@@ -80,8 +81,9 @@ def test_chains_end_at_the_last_page_a_failure_or_the_cap(spark, group_limit, li
 
 @pytest.mark.parametrize("limit", [1_000, 1], ids=["in a row", "by doubling"])
 def test_without_a_cap_chains_go_to_their_end_or_to_a_link_back(spark, group_limit, limit):
-    long = [(1, str(number), 200, page([{"id": number}], str(number + 1) if number < 150 else None)) for number in range(1, 151)]
-    loops = [(2, "1", 200, page([], "2")), (2, "2", 200, page([], "3")), (2, "3", 200, page([], "2")), (3, "1", 200, page([], "1"))]
+    long = [(1, str(n), 200, page([{"id": n}], str(n + 1) if n < 150 else None)) for n in range(1, 151)]
+    links = [(2, "1", "2"), (2, "2", "3"), (2, "3", "2"), (3, "1", "1")]
+    loops = [(request, url, 200, page([], link)) for request, url, link in links]
     requests, responses = requests_frame(spark, ["1"] * 3), responses_frame(spark, long + loops)
     with group_limit(limit):
         steps = rows_of(walk_chains(requests, responses).select("request_id", "page_no", "outcome"))

@@ -81,7 +81,7 @@ def test_settings_choose_what_loads_and_equal_counts_keep_edits_out_unless_force
     assert [store.quarantine(f"{name}_without_id").read().count() for name in ("events", "matches")] == [1, 1]
 
 
-def test_a_stopped_refresh_refuses_other_settings_until_it_is_abandoned_and_owed_teams_still_load(spark, store, tmp_path):
+def test_a_stopped_refresh_refuses_other_settings_until_abandoned_and_owed_teams_still_load(spark, store, tmp_path):
     upstream, settings = small_upstream(spark, tmp_path / "feeds", "Open"), replace(SNAPSHOT_SETTINGS, region="North")
     refresh_until(store, upstream, settings, "teams")
     changed = replace(settings, grades=["College"], slots=3)

@@ -68,8 +68,9 @@ def test_a_long_chain_is_fetched_to_its_end_at_the_full_page_size(spark, tmp_pat
     urls = [f"{HOST}/teams?per_page=250&page={number}" for number in range(1, 151)]
     answers = {url: [(200, page([{}], link))] for url, link in zip(urls, [*urls[1:], None])}
     recorded = frame(spark, schemas.ANSWERS, [(n, url, 1, *answers[url][0]) for n, url in enumerate(urls)])
+    requests = requests_frame(spark, [f"{HOST}/teams?per_page=25&page=1"])
     for name, service in {"live": live(answers), "recorded": RecordedService(recorded)}.items():
-        steps = fetch_pending(requests_frame(spark, [f"{HOST}/teams?per_page=25&page=1"]), str(tmp_path / name), service)
+        steps = fetch_pending(requests, str(tmp_path / name), service)
         expected = [(number, url, "more" if number < 150 else "complete") for number, url in enumerate(urls, 1)]
         assert rows_of(steps.select("page_no", "url", "outcome")) == expected
 
@@ -79,8 +80,8 @@ def test_a_recording_gives_the_very_answers_that_the_live_fetcher_would_get(spar
     for row in data.service_answers().collect():
         answers.setdefault(row.url, [(None, None)] * 5)[row.attempt - 1] = (row.status, row.body)
     requests = data.requests().where("url LIKE '%per_page=250%'").dropDuplicates(["url"])
-    landed = []
-    for service in (LiveService(FakeService(answers, unknown=(None, None)), QUICK), RecordedService(data.service_answers())):
+    landed, transport = [], FakeService(answers, unknown=(None, None))
+    for service in (LiveService(transport, QUICK), RecordedService(data.service_answers())):
         landing = str(tmp_path / type(service).__name__)
         assert {row.outcome for row in fetch_pending(requests, landing, service).collect()} >= {"complete", "more"}
         landed.append(rows_of(read_landed(spark, landing).select("url", "status", "body")))
@@ -106,7 +107,7 @@ def test_teams_of_neighbouring_events_share_a_listing_and_broken_listings_are_re
 
 def test_events_are_looked_up_by_id_and_by_range(spark, tmp_path):
     found = {"id[]=3&id[]=7": 3, "start=2023-09-01T00:00:00&end=2023-10-01T12:00:00": 4}
-    answers = {f"{HOST}/events?{asked}&per_page=250&page=1": [(200, page([{"id": one}]))] for asked, one in found.items()}
+    answers = {f"{HOST}/events?{asked}&per_page=250&page=1": [(200, page([{"id": n}]))] for asked, n in found.items()}
     upstream = ServiceUpstream(spark, HOST, live(answers), str(tmp_path))
     assert upstream.events_by_ids([7, 3]).whole().flat().first().id == 3
     assert upstream.events_between(utc(2023, 9, 1), utc(2023, 10, 1, 12)).whole().flat().first().id == 4
