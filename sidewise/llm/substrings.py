@@ -129,7 +129,7 @@ def _fetch(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
     held = "filter(wanted, one -> one.start >= start AND one.end <= start + octet_length(text))"
     content = "substr(text, one.start - start + 1, one.end - one.start)"
     segments = f"inline(transform({held}, one -> struct(one.anchor AS anchor, one.start AS start, {content} AS text)))"
-    return attach(pieces, wanted, TEXT_KEY).selectExpr(*TEXT_KEY, segments)
+    return pieces.join(wanted, TEXT_KEY).selectExpr(*TEXT_KEY, segments)
 
 
 def _index(segments: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
