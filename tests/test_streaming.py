@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from sidewise import schemas
 from sidewise.sources.dataset import Dataset
 from sidewise.sources.landing import land_responses, stream_landed
-from sidewise.sources.store import Table
+from sidewise.sources.store import Store, Table
 from sidewise.statements import statement
 from sidewise.streaming import matches, pages, standings
 from sidewise.streaming.replay import replay
 from sidewise.streaming.runner import StreamRun
 from tests.fake_service import page
-from tests.support import assert_matches_statement, assert_same_rows, responses_frame, rows_of, run_sql
+from tests.support import assert_matches_statement, assert_same_rows, frame, responses_frame, rows_of, run_sql
 
 MATCH_STREAMS = {
     "stream_live_ratings": matches.keep_ratings,
@@ -65,6 +65,19 @@ def test_standings(spark, store, messy_dir, rough_run, published):
     assert_matches_statement(table.read(), "stream_standings", messy_dir)
 
 
+def test_a_batch_of_one_division_reads_and_counts_only_that_division(spark, tmp_path, monkeypatch):
+    store, landing = Store(spark, str(tmp_path), small_file_bytes=0, target_file_bytes=4_000), str(tmp_path / "landing")
+    merged, merge = [], Table.merge
+    monkeypatch.setattr(Table, "merge", lambda table, rows, keys: merged.append(rows) or merge(table, rows, keys))
+    for numbers in (range(4_000), [4_007]):
+        rows = [{"seq": n, "id": n, "req_event_id": n % 40, "req_division_id": 1} for n in numbers]
+        frame(spark, schemas.MATCH_FEED, rows).write.mode("append").parquet(landing)
+        feed, run = spark.readStream.schema(schemas.MATCH_FEED).parquet(landing), StreamRun(str(tmp_path / "run"))
+        matches.keep_progress(feed, store.table("progress"), store.table("current"), run).awaitTermination()
+    assert rows_of(merged[-1].select("event_id", "match_count")) == [(7, 101)]
+    assert len(merged[-1].inputFiles()) <= 3 < len(store.read("current").inputFiles()) / 2
+
+
 def test_standings_refuse_a_foreign_checkpoint(spark, store, messy_dir, tmp_path):
     def drain(checkpoint):
         feed = replay(Dataset(spark, messy_dir).feed("rankings"), "seq", batches=1)
