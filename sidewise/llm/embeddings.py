@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sidewise.llm.frames import distilled, on_all_cores
 from sidewise.llm.kernels.arrays import mix, union_find
-from sidewise.llm.linking import groups_of, random_tile, shared_buckets
+from sidewise.llm.linking import groups_of, random_tile
 from sidewise.operators.in_task.groups import map_groups
 from sidewise.operators.scratch import Snapshot, materialize
 from sidewise.operators.skew import lookup_join
@@ -123,7 +123,7 @@ def _search(points: DataFrame, tables: HashTables, settings: EmbeddingSettings)
     space = F.xxhash64("label", F.size("embedding")).alias("space")
     points = points.select("id", "original", "copies", space, "embedding")
     entries = on_all_cores(points).mapInArrow(partial(_hash, tables=tables), "id long, buckets array<long>")
-    members = shared_buckets(materialize(entries).select("id", F.explode("buckets").alias("bucket")))
+    members = _shared_buckets(materialize(entries).select("id", F.explode("buckets").alias("bucket")))
 
     tiles = F.ceil(F.col("members") / settings.tile_rows).cast("int")
     others = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other")
@@ -135,6 +135,17 @@ def _search(points: DataFrame, tables: HashTables, settings: EmbeddingSettings)
     return materialize(found.drop(*cell))
 
 
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The rows of ``id`` and ``bucket`` that have company, with the bucket's number of ``members``.
+
+    Close copies meet in many tables. Of buckets with the very same members only the first stays.
+    """
+    roster = F.bit_xor(F.xxhash64("id")).alias("roster")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), roster).where("members > 1")
+    distinct = buckets.groupBy("members", "roster").agg(F.min("bucket").alias("bucket"))
+    return materialize(lookup_join(entries, distinct.drop("roster"), ["bucket"]))
+
+
 def _units(embeddings: pa.ListArray) -> np.ndarray:
     """Vectors of one length, normalised. Scaling them first keeps the squares within range."""
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)

@@ -1,4 +1,4 @@
-"""Steps that both kinds of near-duplicate search share: from hash buckets to cells, and from links to groups."""
+"""Steps that both kinds of near-duplicate search share: tiling candidates, and grouping links."""
 
 from __future__ import annotations
 
@@ -7,18 +7,6 @@ from pyspark.sql import functions as F
 
 from sidewise.operators.components import connected_components
 from sidewise.operators.scratch import materialize
-from sidewise.operators.skew import lookup_join
-
-
-def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The rows of ``id`` and ``bucket`` that have company, with the bucket's ``members`` and ``first`` id.
-
-    Close copies meet in many buckets. Of those with the very same members only the lowest stays.
-    """
-    roster = F.bit_xor(F.xxhash64("id")).alias("roster")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("first"), roster)
-    distinct = buckets.where("members > 1").groupBy("members", "first", "roster").agg(F.min("bucket").alias("bucket"))
-    return materialize(lookup_join(entries, distinct.drop("roster"), ["bucket"]))
 
 
 def random_tile(group: str, tiles: Column) -> Column:

@@ -1,11 +1,12 @@
 """Near-duplicate documents by SuperMinHash signatures, banding, exact verification and union-find.
 
-Candidate pairs are never listed. Documents meet in cells of bounded size, where their full shingle
-sets are compared and only a spanning forest of the links comes out. That happens twice:
+Candidate pairs are never listed. The buckets that have the same first document form its circle; they
+mostly hold the same copies. Documents meet in cells of bounded size, where their full shingle sets
+are compared and only a spanning forest of the links comes out. That happens twice:
 
-1. Each candidate goes to one home cell, with the first document of all its buckets. This joins
+1. Each candidate goes to one home cell, with the first document of all its circles. This joins
    almost all copies, however many there are, at linear cost.
-2. Buckets whose members are still apart are tiled, and all that is outside the bucket's largest
+2. Circles whose members are still apart are tiled, and all that is outside the circle's largest
    group is compared with everything else in it, so no link in any bucket is lost.
 """
 
@@ -25,7 +26,7 @@ from sidewise.llm.frames import attach, distilled, on_all_cores
 from sidewise.llm.kernels.arrays import binary_column, mix, sums_between, union_find
 from sidewise.llm.kernels.superminhash import band_hashes, overlaps, shingle_sets, signatures
 from sidewise.llm.kernels.texts import Texts, slabs
-from sidewise.llm.linking import groups_of, random_tile, shared_buckets
+from sidewise.llm.linking import groups_of, random_tile
 from sidewise.operators.in_task.groups import map_groups
 from sidewise.operators.scratch import materialize
 from sidewise.operators.skew import lookup_join
@@ -83,7 +84,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     original = F.coalesce("original", "id")
     originals = attach(linkable, copied, ["digest"], "left").where(original == F.col("id"))
     share_of_tile = F.greatest(F.lit(1 / settings.tile_docs), F.col("size") / settings.tile_shingles)
-    members = shared_buckets(originals.select("id", share_of_tile.alias("load"), F.explode("buckets").alias("bucket")))
+    members = _circles(originals.select("id", share_of_tile.alias("load"), F.explode("buckets").alias("bucket")))
 
     candidates = on_all_cores(attach(texts, members.select("id").distinct(), ["id"]))
     sets = materialize(candidates.mapInArrow(partial(_sets, settings=settings), "id long, shingles binary").distinct())
@@ -112,9 +113,16 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     return attach(rows, affected, ["doc_id"], "left_anti").union(repeated).select("row.*")
 
 
+def _circles(entries: DataFrame) -> DataFrame:
+    """The documents that share a bucket with another, under the first id in it as their ``circle``."""
+    buckets = entries.groupBy("bucket").agg(F.min("id").alias("circle"), F.count("*").alias("members"))
+    shared = lookup_join(entries, buckets.where("members > 1"), ["bucket"])
+    return materialize(shared.select("circle", "id", "load").distinct())
+
+
 def _home_cells(members: DataFrame) -> DataFrame:
     """Each candidate's one cell, and the leaders once more in each cell of their followers."""
-    followers = members.groupBy("id").agg(F.min("first").alias("leader"), F.max("load").alias("load"))
+    followers = members.groupBy("id").agg(F.min("circle").alias("leader"), F.max("load").alias("load"))
     tiles = followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("tiles"))
     tile = random_tile("leader", F.col("tiles"))
     homes = lookup_join(followers, tiles, ["leader"]).select("id", "leader", F.xxhash64("leader", tile).alias("cell"))
@@ -122,24 +130,24 @@ def _home_cells(members: DataFrame) -> DataFrame:
 
 
 def _remaining_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """A cell for each two tiles of a bucket, unless both hold only its largest group."""
+    """A cell for each two tiles of a circle, unless both hold only its largest group."""
     grouped = materialize(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    parts = grouped.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
-    split = parts.groupBy("bucket").agg(
+    parts = grouped.groupBy("circle", "component").agg(F.sum("load").alias("load"))
+    split = parts.groupBy("circle").agg(
         F.count("*").alias("parts"), F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("total")
     )
     stray_tiles = F.ceil(F.col("total") - F.col("main.load")).cast("int").alias("stray_tiles")
     main_tiles = F.ceil("main.load").cast("int").alias("main_tiles")
-    split = split.where("parts > 1").select("bucket", F.col("main.component").alias("main"), stray_tiles, main_tiles)
+    split = split.where("parts > 1").select("circle", F.col("main.component").alias("main"), stray_tiles, main_tiles)
 
     in_main, strays, mains = F.col("component") == F.col("main"), F.col("stray_tiles"), F.col("main_tiles")
-    tile = F.when(in_main, strays + random_tile("bucket", mains)).otherwise(random_tile("bucket", strays))
+    tile = F.when(in_main, strays + random_tile("circle", mains)).otherwise(random_tile("circle", strays))
     others = F.sequence(F.lit(0), F.when(in_main, strays).otherwise(strays + mains) - 1)
     return (
-        lookup_join(grouped, split, ["bucket"])
-        .select("id", "bucket", tile.alias("tile"), F.explode(others).alias("other"))
+        lookup_join(grouped, split, ["circle"])
+        .select("id", "circle", tile.alias("tile"), F.explode(others).alias("other"))
         .where("tile != other")
-        .select(F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"), "id")
+        .select(F.xxhash64("circle", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"), "id")
         .distinct()
     )
 
