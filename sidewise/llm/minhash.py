@@ -7,7 +7,8 @@ are compared and only a spanning forest of the links comes out. That happens twi
 1. Each candidate goes to one home cell, with the first document of all its circles. This joins
    almost all copies, however many there are, at linear cost.
 2. Circles whose members are still apart are tiled, and all that is outside the circle's largest
-   group is compared with everything else in it, so no link in any bucket is lost.
+   group is compared with everything else in it, so no link in any bucket is lost. A common
+   passage can crowd a circle with unrelated documents; those are first ruled out by counting.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from sidewise.llm.kernels.texts import Texts, slabs
 from sidewise.llm.linking import groups_of, random_tile
 from sidewise.operators.in_task.groups import map_groups
 from sidewise.operators.scratch import materialize
-from sidewise.operators.skew import lookup_join
+from sidewise.operators.skew import by_listed_keys, lookup_join
 
 SKETCH_SLAB_BYTES = 2 << 20
 MAX_BAND_ROWS = 16
@@ -55,6 +56,10 @@ class MinHashSettings:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise ValueError("The threshold must lie above 0 and up to 1, and a shingle needs a word")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
     @property
     def band_rows(self) -> int:
         lengths = range(1, MAX_BAND_ROWS + 1)
@@ -90,7 +95,11 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     sets = materialize(candidates.mapInArrow(partial(_sets, settings=settings), "id long, shingles binary").distinct())
     same_set = linkable.join(copied, "digest").selectExpr("id", "original AS root")
     groups = groups_of(materialize(_verify(_home_cells(members), sets, settings).union(same_set)))
-    late = materialize(_verify(_remaining_cells(members, groups), sets, settings))
+
+    grouped = materialize(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    crowded = _split_circles(grouped).where("stray_tiles > 1").select("circle")
+    grouped = by_listed_keys(grouped, crowded, lambda rows: rows, partial(_without_loners, sets, settings))
+    late = materialize(_verify(_remaining_cells(grouped), sets, settings))
     if not _joins_groups(late, groups).isEmpty():
         groups = groups_of(late.union(groups))
 
@@ -129,22 +138,35 @@ def _home_cells(members: DataFrame) -> DataFrame:
     return homes.selectExpr("cell", "stack(2, id, leader) AS id").distinct()
 
 
-def _remaining_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """A cell for each two tiles of a circle, unless both hold only its largest group."""
-    grouped = materialize(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+def _split_circles(grouped: DataFrame) -> DataFrame:
+    """The circles of several groups, with the largest as ``main`` and the tiles that it and the others need."""
     parts = grouped.groupBy("circle", "component").agg(F.sum("load").alias("load"))
     split = parts.groupBy("circle").agg(
         F.count("*").alias("parts"), F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("total")
     )
     stray_tiles = F.ceil(F.col("total") - F.col("main.load")).cast("int").alias("stray_tiles")
     main_tiles = F.ceil("main.load").cast("int").alias("main_tiles")
-    split = split.where("parts > 1").select("circle", F.col("main.component").alias("main"), stray_tiles, main_tiles)
+    return split.where("parts > 1").select("circle", F.col("main.component").alias("main"), stray_tiles, main_tiles)
 
+
+def _without_loners(sets: DataFrame, settings: MinHashSettings, members: DataFrame) -> DataFrame:
+    """A set can link with no member if the shingles that only it has keep it below the threshold."""
+    own = sets.join(members, "id", "left_semi").withColumn("set", F.xxhash64("id", "shingles"))
+    by_shingle = own.mapInArrow(_elements, "set long, shingle long").groupBy("shingle")
+    private = by_shingle.agg(F.count("*").alias("sets"), F.min("set").alias("set")).where("sets = 1")
+    size, least = F.octet_length("shingles") / 8, settings.exact_threshold
+    hopeful = (size - F.coalesce("count", F.lit(0))) * least.denominator >= size * least.numerator
+    hopefuls = own.join(private.groupBy("set").count(), "set", "left").where(hopeful).select("id")
+    return materialize(members.join(hopefuls, "id", "left_semi"))
+
+
+def _remaining_cells(grouped: DataFrame) -> DataFrame:
+    """A cell for each two tiles of a circle, unless both hold only its largest group."""
     in_main, strays, mains = F.col("component") == F.col("main"), F.col("stray_tiles"), F.col("main_tiles")
     tile = F.when(in_main, strays + random_tile("circle", mains)).otherwise(random_tile("circle", strays))
     others = F.sequence(F.lit(0), F.when(in_main, strays).otherwise(strays + mains) - 1)
     return (
-        lookup_join(grouped, split, ["circle"])
+        lookup_join(grouped, _split_circles(grouped), ["circle"])
         .select("id", "circle", tile.alias("tile"), F.explode(others).alias("other"))
         .where("tile != other")
         .select(F.xxhash64("circle", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"), "id")
@@ -153,7 +175,7 @@ def _remaining_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _verify(cells: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    kernel = partial(_spanning_links, threshold=Fraction(str(settings.threshold)))
+    kernel = partial(_spanning_links, threshold=settings.exact_threshold)
     return map_groups(cells.join(sets, "id"), ["cell"], kernel, "id long, root long").drop("cell")
 
 
@@ -187,6 +209,13 @@ def _sets(batches: Iterable[pa.RecordBatch], settings: MinHashSettings) -> Itera
         yield pa.record_batch({"id": slab["id"], "shingles": sets})
 
 
+def _elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, borders = Texts.of(batch["shingles"])
+        holders = np.repeat(batch["set"].to_numpy(), np.diff(borders) // 8)
+        yield pa.record_batch({"set": holders, "shingle": data.view(np.int64)})
+
+
 def _spanning_links(cell: pa.RecordBatch, threshold: Fraction) -> dict[str, np.ndarray]:
     data, borders = Texts.of(cell["shingles"])
     ids, sizes = cell["id"].to_numpy(), np.diff(borders) // 8
