@@ -13,7 +13,9 @@ CLASHING = [
     "rule", "content", "original", "model", "language", "side", "pair", "score", "bucket", "count",
 ]
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "a\x0bb\x0cc\u00a0d\u2003e", "\x00 \x00", "Ärzte 🤖 ｚ\n\nÄrzte 🤖 ｚ", "x" * 5_000]
+ODD_TEXTS = [
+    None, "", " \t\r\n", "one", "a\x0bb\x0cc\u00a0d\u2003e", "\x00 \x00", "Ärzte 🤖 ｚ\n\nÄrzte 🤖 ｚ", "x" * 5_000,
+]
 
 SYLLABLES = {
     "aa": "ka lo mi nu pe ra so ti".split(),

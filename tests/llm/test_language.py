@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from sidewise.llm import queries
 from sidewise.llm.kernels.ppm import ContextTree, grams_of
@@ -18,7 +17,8 @@ from tests.support import rows_of
 
 def contexts_and_symbols(text, order):
     padded = b"\xff" * order + text.encode()
-    return [([padded[at - depth : at] for depth in range(order, -1, -1)], padded[at]) for at in range(order, len(padded))]
+    for at in range(order, len(padded)):
+        yield [padded[at - depth : at] for depth in range(order, -1, -1)], padded[at]
 
 
 def plain_code_length(training, text, order):
@@ -43,9 +43,10 @@ def plain_code_length(training, text, order):
 def test_code_lengths_and_scores_equal_those_of_a_plain_coder(spark, order):
     draw = random.Random(8)
     training = {lang: [prose(draw, 40, lang) for _ in range(5)] for lang in SYLLABLES}
-    labelled = [(0, text, lang) for lang, texts in training.items() for text in texts] + [(1, "unlabelled", None), (2, None, "dd")]
+    labelled = [(0, text, lang) for lang, texts in training.items() for text in texts]
+    model = train_language_model(documents(spark, [*labelled, (1, "unlabelled", None), (2, None, "dd")]), order)
     texts = [prose(draw, 30, lang) for lang in SYLLABLES] + ["z", "i", "Ärzte 🤖 \x00"]
-    for row in identify_language(documents(spark, texts), train_language_model(documents(spark, labelled), order)).collect():
+    for row in identify_language(documents(spark, texts), model).collect():
         bits = {lang: plain_code_length(known, texts[row.doc_id], order) for lang, known in training.items()}
         best = min(bits, key=bits.get)
         score = 1 / sum(2 ** (bits[best] - other) for other in bits.values())
@@ -78,5 +79,5 @@ def test_empty_tables(spark):
 
 def test_the_ready_made_query_is_right_on_held_out_documents(spark, medium_dir):
     predicted = queries.document_languages(spark, medium_dir).join(read_table(spark, medium_dir, "documents"), "doc_id")
-    count, right = predicted.where("held_out").agg(F.count("*"), F.count_if(F.col("lang") == F.col("lang_pred"))).first()
-    assert count > 200 and right > 0.98 * count
+    right = [row.lang == row.lang_pred for row in predicted.where("held_out").collect()]
+    assert len(right) > 200 and np.mean(right) > 0.98

@@ -22,7 +22,8 @@ def brute_force(texts, size, threshold):
         return {tuple(found[at : at + size]) for at in range(max(len(found) - size + 1, 1)) if found}
 
     sets, least = {doc_id: shingles(text) for doc_id, text in texts.items()}, Fraction(str(threshold))
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])]
+    pairs = combinations(sets.items(), 2)
+    links = [(a, b) for (a, own), (b, other) in pairs if own and len(own & other) >= least * len(own | other)]
     return [(one, len(sets[one]), first, one == first) for one, first in sorted(components(sets, links).items())]
 
 
@@ -87,7 +88,8 @@ def test_stopping_early_gives_the_signature_of_full_shuffles():
 def test_signatures_are_unbiased_and_vary_less_than_plain_minhash():
     slots, trials = 128, 2_000
     unions = mix(np.arange(40 * trials)).reshape(trials, 40)
-    first, second = (signatures(half.ravel(), 30 * np.arange(trials + 1), slots, 0) for half in (unions[:, :30], unions[:, 10:]))
+    borders = 30 * np.arange(trials + 1)
+    first, second = (signatures(half.ravel(), borders, slots, 0) for half in (unions[:, :30], unions[:, 10:]))
     estimates = (first == second).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.7 * 0.5 * 0.5 / slots

@@ -68,7 +68,8 @@ def test_sources_meet_their_targets_whatever_the_layout_and_the_copies_are_deliv
 
     again = recipe.standard_mix(docs.repartition(3)).documents()
     assert again.columns == docs.columns
-    assert Counter(row.doc_id for row in again.collect()) == Counter(row.doc_id for row in selection for _ in row.taken_for)
+    copies = Counter(row.doc_id for row in selection for _ in row.taken_for)
+    assert Counter(row.doc_id for row in again.collect()) == copies
 
 
 def test_empty_tables_and_too_many_patterns(spark):

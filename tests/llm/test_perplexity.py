@@ -46,22 +46,25 @@ class PlainKneserNey:
         return chance
 
     def perplexity(self, text):
-        chances = [self.chance(gram) / (SPELLINGS_PER_SHAPE if gram[-1] == "<rare>" else 1) for gram in self.trigrams(text)]
+        grams = self.trigrams(text)
+        chances = [self.chance(gram) / (SPELLINGS_PER_SHAPE if gram[-1] == "<rare>" else 1) for gram in grams]
         return math.exp(-sum(map(math.log, chances)) / len(chances))
 
 
 def test_sharded_perplexities_equal_those_of_a_plain_model_of_the_other_half(spark):
     draw = random.Random(6)
-    rows = [(number - 50, prose(draw, draw.randrange(150), lang), lang) for number, lang in enumerate(["aa", "bb"] * 80)]
+    rows = [(n - 50, prose(draw, draw.randrange(150), lang), lang) for n, lang in enumerate(["aa", "bb"] * 80)]
     docs = documents(spark, rows + [(2**62 + number, prose(draw, 80, "cc"), None) for number in range(20)])
     halved = docs.select("doc_id", "text", "lang", F.pmod(F.xxhash64("text"), 2).alias("half")).collect()
+    trusted = [row for row in halved if row.doc_id % 5]
     models = {
-        (lang, half): PlainKneserNey([row.text for row in halved if (row.lang, row.half) == (lang, half) and row.doc_id % 5])
+        (lang, half): PlainKneserNey([row.text for row in trusted if (row.lang, row.half) == (lang, half)])
         for lang in ("aa", "bb", None)
         for half in (0, 1)
     }
     model = models["aa", 0]
-    assert sum(model.chance(("ka", "lo", word)) for word in [*model.words, "<rare>", "</s>", "<unknown>"]) == pytest.approx(1)
+    outcomes = [*model.words, "<rare>", "</s>", "<unknown>"]
+    assert sum(model.chance(("ka", "lo", word)) for word in outcomes) == pytest.approx(1)
     expected = {row.doc_id: models[row.lang, 1 - row.half].perplexity(row.text) for row in halved}
     scored = perplexities(docs, train_trigram_model(docs.where("doc_id % 5 != 0")))
     assert dict(scored.collect()) == pytest.approx(expected, rel=0.003)
@@ -70,10 +73,12 @@ def test_sharded_perplexities_equal_those_of_a_plain_model_of_the_other_half(spa
 def test_junk_goes_by_its_own_language_and_odd_rows_have_their_verdicts(spark):
     draw = random.Random(7)
     clean = [(number, prose(draw, 200, lang), lang) for number, lang in enumerate(["aa", "bb"] * 100)]
-    stay = [(300, prose(draw, 300_000), "aa"), (301, "no model", "zz"), (302, "none", None), (None, "no id", "aa"), clean[0]]
+    stay = [(300, prose(draw, 300_000), "aa"), (301, "no model", "zz"), (302, "none", None)]
+    stay += [(None, "no id", "aa"), clean[0]]
     # Junk, made up for the test.
     go = [(400, "BUY!! NOW$$ " * 50, "aa"), (401, prose(draw, 200, "bb"), "aa"), (402, None, "aa"), (403, " ", "zz")]
-    docs, trusted = documents(spark, clean + stay + go), frame(spark, "doc_id long", [(n,) for n in [*range(120), 0, None]])
+    docs = documents(spark, clean + stay + go)
+    trusted = frame(spark, "doc_id long", [(n,) for n in [*range(120), 0, None]])
     kept = drop_low_quality(docs, trusted)
     assert kept.columns == docs.columns
     assert Counter(doc_id for (doc_id,) in rows_of(kept.select("doc_id"))) == Counter(row[0] for row in clean + stay)

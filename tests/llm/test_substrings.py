@@ -75,8 +75,9 @@ def test_removed_bytes_equal_a_brute_force_search(spark, group_limit, limit):
     texts = [*ODD_TEXTS, long, long[131_000:131_200], "ab" * 30, "é" * 25, unique_prose(3, 8) * 2]
     for number in range(60):
         cut = sorted(draw.choices(range(len(passage)), k=2)) if number % 2 else (0, None)
-        texts.append(unique_prose(100 + number, draw.randrange(20)) + passage[slice(*cut)] + unique_prose(200 + number, 9))
-    texts += [f"<{unique_prose(4, 9)[:length]}>" for length in (39, 39 + 1)] + [unique_prose(5, 20)] * 30
+        before, after = unique_prose(100 + number, draw.randrange(20)), unique_prose(200 + number, 9)
+        texts.append(before + passage[slice(*cut)] + after)
+    texts += [f"<{unique_prose(4, 9)[:length]}>" for length in (38, 39, 40)] + [unique_prose(5, 20)] * 30
     rows = [*enumerate(texts), (900, unique_prose(6, 20)), (900, unique_prose(6, 20)), (None, passage)]
     with group_limit(limit):
         assert rows_of(remove_repeats(documents(spark, rows), 40)) == brute_force(rows, 40)

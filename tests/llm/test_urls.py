@@ -12,6 +12,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import executed_plan, frame, rows_of
 
 BUCKETS, PENALTY = 1_024, 1e-4
+RULES = [UrlRule(ALLOW, "com", "/"), UrlRule(BLOCK, "example.com", "/en/"), UrlRule(ALLOW, "www.example.com", "/en/")]
 
 
 def labelled(count, seed):
@@ -47,7 +48,7 @@ def test_held_out_urls_are_told_apart(spark, classifier):
 
 
 def test_the_weights_minimise_the_loss_and_give_the_scores(examples, classifier):
-    rows = examples.select("blocked", "url", hashed_ngrams(*url_parts(F.col("url")), BUCKETS).alias("features")).collect()
+    rows = examples.withColumn("features", hashed_ngrams(*url_parts(F.col("url")), BUCKETS)).collect()
     design = np.zeros((len(rows), BUCKETS + 1))
     for line, row in zip(design, rows):
         line[row.features], line[-1] = len(row.features) ** -0.5, 1
@@ -59,7 +60,6 @@ def test_the_weights_minimise_the_loss_and_give_the_scores(examples, classifier)
 
 
 def test_the_longest_fitting_rule_wins_and_odd_urls_are_parsed(spark, classifier):
-    rules = [UrlRule(ALLOW, "com", "/"), UrlRule(BLOCK, "example.com", "/en/"), UrlRule(ALLOW, "www.example.com", "/en/")]
     expected = {
         "https://casino.COM/jackpot": ("casino.com", "/jackpot", "com/"),
         "x://a.example.com/en/Page?q=/fr/#top": ("a.example.com", "/en/Page", "example.com/en/"),
@@ -71,7 +71,7 @@ def test_the_longest_fitting_rule_wins_and_odd_urls_are_parsed(spark, classifier
         "example.com/en/": ("", "", None),
         None: ("", "", None),
     }
-    judged = judge_urls(pages(spark, expected), classifier, rules).orderBy("page_id").collect()
+    judged = judge_urls(pages(spark, expected), classifier, RULES).orderBy("page_id").collect()
     assert [(row.host, row.path, row.rule) for row in judged] == list(expected.values())
     assert [row.verdict for row in judged[:4]] == [ALLOW, BLOCK, ALLOW, ALLOW]
     assert all(row.verdict == (BLOCK if row.block_chance > 0.5 else ALLOW) for row in judged[4:])
