@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidewise.llm.frames import attach, shuffle_partitions
+from sidewise.llm.frames import attach, map_batches, shuffle_partitions
 from sidewise.llm.kernels.arrays import mix
 from sidewise.llm.kernels.parcels import PARCEL_SCHEMA, Tally, read_counts, send_counts
 from sidewise.operators.scratch import materialize, scratch_scope
@@ -44,7 +44,7 @@ def partial_counts(rows: DataFrame, keys_of: KeySource, address_of: Callable[[np
                 tally = Tally()
         yield flushed(tally)
 
-    return rows.mapInArrow(count, PARCEL_SCHEMA)
+    return map_batches(rows, count, PARCEL_SCHEMA)
 
 
 def total_counts(parcels: DataFrame, finish: Finish, schema: str) -> DataFrame:
@@ -57,7 +57,7 @@ def total_counts(parcels: DataFrame, finish: Finish, schema: str) -> DataFrame:
                 tally.add(*read_counts(parcel))
             yield finish(address, *tally.totals())
 
-    return parcels.repartition("address").sortWithinPartitions("address").mapInArrow(merge, schema)
+    return map_batches(parcels.repartition("address").sortWithinPartitions("address"), merge, schema)
 
 
 def frequent_keys(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.llm.frames import distilled, on_all_cores
+from sidewise.llm.frames import distilled, map_batches, on_all_cores
 from sidewise.llm.kernels.arrays import mix, union_find
 from sidewise.llm.linking import groups_of, random_tile
 from sidewise.operators.in_task.groups import map_groups
@@ -122,7 +122,7 @@ def _search(points: DataFrame, tables: HashTables, settings: EmbeddingSettings)
     """For each cell and each of its distinct vectors that has links there: their number and a ``root``."""
     space = F.xxhash64("label", F.size("embedding")).alias("space")
     points = points.select("id", "original", "copies", space, "embedding")
-    entries = on_all_cores(points).mapInArrow(partial(_hash, tables=tables), "id long, buckets array<long>")
+    entries = map_batches(on_all_cores(points), partial(_hash, tables=tables), "id long, buckets array<long>")
     members = _shared_buckets(materialize(entries).select("id", F.explode("buckets").alias("bucket")))
 
     tiles = F.ceil(F.col("members") / settings.tile_rows).cast("int")

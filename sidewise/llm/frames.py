@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import wraps
 from typing import ParamSpec
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,11 @@ from sidewise.operators.scratch import Snapshot, new_folder, scratch_scope
 MAX_BROADCAST_BYTES = "spark.sidewise.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 16 << 20
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_ARROW_BATCH_BYTES = 8 << 20
+
 Arguments = ParamSpec("Arguments")
+BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -28,6 +33,25 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """Like ``mapInArrow``, within a small and steady amount of memory outside the heap.
+
+    Spark's own batches of ten thousand texts are many times larger than a task works on at once, so
+    the session gets a limit unless it has one. Workers outlive their tasks, so what the allocators
+    would hold on to is given back as the work goes on.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, str(DEFAULT_ARROW_BATCH_BYTES))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in function(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def attach(wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join findings to the rows that hold the texts.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.llm.counting import GROUP_SHIFT, frequent_keys
-from sidewise.llm.frames import collect_at_most, on_all_cores
+from sidewise.llm.frames import collect_at_most, map_batches, on_all_cores
 from sidewise.llm.kernels.ppm import ContextTree, grams_of
 from sidewise.llm.kernels.texts import Texts, slabs
 
@@ -72,7 +72,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     lettered = F.when(F.col("text").rlike(r"\p{L}") & F.lit(bool(model.counts)), F.col("text"))
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), lettered.alias("text")))
     schema = "doc_id long, lang_pred string, score double, code_bits double"
-    return texts.mapInArrow(partial(_identify, counts=counts, order=model.order), schema)
+    return map_batches(texts, partial(_identify, counts=counts, order=model.order), schema)
 
 
 def _gram_keys(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.llm.frames import attach, distilled, on_all_cores
+from sidewise.llm.frames import attach, distilled, map_batches, on_all_cores
 from sidewise.llm.kernels.arrays import binary_column, mix, sums_between, union_find
 from sidewise.llm.kernels.superminhash import band_hashes, overlaps, shingle_sets, signatures
 from sidewise.llm.kernels.texts import Texts, slabs
@@ -80,7 +80,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     schema = "id long, size long, digest binary, buckets array<long>"
-    sketches = materialize(on_all_cores(texts).mapInArrow(partial(_sketch, settings=settings), schema))
+    sketches = materialize(map_batches(on_all_cores(texts), partial(_sketch, settings=settings), schema))
 
     # Of the documents with one and the same set, only the first is searched for.
     linkable = sketches.where("id IS NOT NULL AND size > 0")
@@ -92,7 +92,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     members = _circles(originals.select("id", share_of_tile.alias("load"), F.explode("buckets").alias("bucket")))
 
     candidates = on_all_cores(attach(texts, members.select("id").distinct(), ["id"]))
-    sets = materialize(candidates.mapInArrow(partial(_sets, settings=settings), "id long, shingles binary").distinct())
+    sets = map_batches(candidates, partial(_sets, settings=settings), "id long, shingles binary")
+    sets = materialize(sets.distinct())
     same_set = linkable.join(copied, "digest").selectExpr("id", "original AS root")
     groups = groups_of(materialize(_verify(_home_cells(members), sets, settings).union(same_set)))
 
@@ -152,7 +153,7 @@ def _split_circles(grouped: DataFrame) -> DataFrame:
 def _without_loners(sets: DataFrame, settings: MinHashSettings, members: DataFrame) -> DataFrame:
     """A set can link with no member if the shingles that only it has keep it below the threshold."""
     own = sets.join(members, "id", "left_semi").withColumn("set", F.xxhash64("id", "shingles"))
-    by_shingle = own.mapInArrow(_elements, "set long, shingle long").groupBy("shingle")
+    by_shingle = map_batches(own, _elements, "set long, shingle long").groupBy("shingle")
     private = by_shingle.agg(F.count("*").alias("sets"), F.min("set").alias("set")).where("sets = 1")
     size, least = F.octet_length("shingles") / 8, settings.exact_threshold
     hopeful = (size - F.coalesce("count", F.lit(0))) * least.denominator >= size * least.numerator

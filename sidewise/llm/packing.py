@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidewise.llm.frames import attach, on_all_cores
+from sidewise.llm.frames import attach, map_batches, on_all_cores
 from sidewise.llm.kernels.arrays import binary_column
 from sidewise.llm.kernels.texts import slabs
 from sidewise.llm.vocabulary import SharedTokenizer
@@ -41,8 +41,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
         raise ValueError("A window must hold at least one token")
     tokenize = partial(_tokenize, tokenizer=SharedTokenizer(docs.sparkSession, tokenizer_path), end_id=end_id)
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), "text"))
+    schema = "doc_id long, part long, within long, doc_tokens long, ids binary"
     # Written down, so that both passes see the same offsets even if a task has to run again.
-    tokens = materialize(texts.mapInArrow(tokenize, "doc_id long, part long, within long, doc_tokens long, ids binary"))
+    tokens = materialize(map_batches(texts, tokenize, schema))
 
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     bases = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.llm.counting import MAX_KEYS_IN_TASK, frequent_keys, partial_counts, total_counts, tuples
-from sidewise.llm.frames import on_all_cores, shuffle_partitions
+from sidewise.llm.frames import map_batches, on_all_cores, shuffle_partitions
 from sidewise.llm.kernels import kneser_ney as kn
 from sidewise.llm.kernels.arrays import borders_of, find, mix, run_borders, sums_between
 from sidewise.llm.kernels.parcels import (
@@ -109,7 +109,7 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), other_half.alias("model"), "text").dropna())
     shared = {"vocabulary": model.vocabulary, "smoothing": model.smoothing}
 
-    requests = texts.mapInArrow(partial(_requests, shards=model.shards, lanes=lanes, **shared), PARCEL_SCHEMA)
+    requests = map_batches(texts, partial(_requests, shards=model.shards, lanes=lanes, **shared), PARCEL_SCHEMA)
     first_lanes = F.from_json(F.lit(str(lanes.tolist())), "array<long>")
     address = F.explode(F.sequence(first_lanes[F.col("shard")], first_lanes[F.col("shard") + 1] - 1))
     joined = (
@@ -118,7 +118,7 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
         .repartition("address")
         .sortWithinPartitions("address", "order")
     )
-    answers = joined.mapInArrow(partial(_answers, partitions=partitions, **shared), PARCEL_SCHEMA)
+    answers = map_batches(joined, partial(_answers, partitions=partitions, **shared), PARCEL_SCHEMA)
     sums = total_counts(answers, _document_sums, "doc_id long, cost long, tokens long")
     return sums.groupBy("doc_id").agg(F.exp(F.sum("cost") / F.sum("tokens") / COST_UNITS).alias("perplexity"))
 

@@ -58,7 +58,9 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySett
     )
 
 
-def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
     surprising = judge_quality(docs, trusted_ids, settings).where("NOT kept AND perplexity >= threshold")
     rows = docs.where(F.col("text").rlike(WORD)).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
@@ -79,5 +81,6 @@ def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
         return F.min(F.when(F.col(name) >= share, F.col("step")))
 
     lower, upper = quantile("all", 0.25), quantile("all", 0.75)
-    limit = F.greatest(F.floor(upper + settings.fence * (upper - lower)), quantile("trusted", settings.trusted_quantile))
+    fence = F.floor(upper + settings.fence * (upper - lower))
+    limit = F.greatest(fence, quantile("trusted", settings.trusted_quantile))
     return counts.withColumns(shares).groupBy("key").agg(limit.alias("limit"))

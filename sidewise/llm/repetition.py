@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.llm.frames import on_all_cores
+from sidewise.llm.frames import map_batches, on_all_cores
 from sidewise.llm.kernels.arrays import GOLDEN, borders_of, mix, occurs_again, owners
 from sidewise.llm.kernels.texts import Texts, Words, ngram_hashes, slabs
 
@@ -75,7 +75,7 @@ def measure_repetition(docs: DataFrame, ngram_sizes: Sequence[int] = tuple(NGRAM
     names = [*MEASURES, *(f"dup_{size}gram_chars" for size in sizes)]
     schema = ", ".join(f"{name} long" for name in ["doc_id", *names])
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), "text"))
-    return texts.mapInArrow(partial(_measure, sizes=sizes, names=names), schema)
+    return map_batches(texts, partial(_measure, sizes=sizes, names=names), schema)
 
 
 def _measure(batches: Iterable[pa.RecordBatch], sizes: list[int], names: list[str]) -> Iterator[pa.RecordBatch]:

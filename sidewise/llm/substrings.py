@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.llm.frames import attach, distilled, on_all_cores
+from sidewise.llm.frames import attach, distilled, map_batches, on_all_cores
 from sidewise.llm.kernels.anchors import anchored_segments, merged_spans
 from sidewise.llm.kernels.bwt import repeated_starts
 from sidewise.llm.kernels.texts import Texts, slabs
@@ -32,6 +32,7 @@ SHARD_BYTES = 1 << 19
 
 # Ids may be null or repeated, so a text is named by its id and a hash of its content.
 TEXT_KEY = ["id", "version"]
+SPAN = [*TEXT_KEY, "start", "end"]
 SPAN_SCHEMA = "id long, version long, start int, end int"
 
 
@@ -98,30 +99,26 @@ def _spans_by_text(texts: DataFrame, min_length: int) -> DataFrame:
     )
     spans = _repeated_spans(slices, min_length, anchor_length=(min_length + 3) // 4)
     by_text = spans.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return by_text.mapInArrow(_merge, "id long, version long, spans array<struct<start int, end int>>")
+    return map_batches(by_text, _merge, "id long, version long, spans array<struct<start int, end int>>")
 
 
 def _repeated_spans(pieces: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
     """Spans that together cover the repeated windows of ``pieces``, which hold ``text`` from a ``start`` on."""
     cut = partial(_cut, min_length=min_length, anchor_length=anchor_length)
-    segments = materialize(pieces.mapInArrow(cut, f"{SPAN_SCHEMA}, anchor long, digest long, copies long"))
+    segments = materialize(map_batches(pieces, cut, f"{SPAN_SCHEMA}, anchor long, digest long, copies long"))
     within_piece, segments = segments.where("anchor IS NULL"), segments.where("anchor IS NOT NULL")
 
     anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("anchored")).where("anchored > 1")
     shared = materialize(lookup_join(segments, anchors, ["anchor"]))
-    place = F.xxhash64(*TEXT_KEY, "start")
-    distinct = materialize(
-        shared.groupBy("anchor", "digest", "anchored").agg(
-            F.sum("copies").alias("copies"), *(F.min_by(name, place).alias(name) for name in [*TEXT_KEY, "start", "end"])
-        )
-    )
+    one_place = (F.min_by(name, F.xxhash64(*TEXT_KEY, "start")).alias(name) for name in SPAN)
+    distinct = shared.groupBy("anchor", "digest", "anchored").agg(F.sum("copies").alias("copies"), *one_place)
+    distinct = materialize(distinct)
     copied = shared.join(distinct.where("copies > 1"), ["anchor", "digest"], "left_semi")
 
     wanted = distinct.where("copies < anchored").groupBy(*TEXT_KEY)
     wanted = wanted.agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted"))
     indexed = _index(_fetch(pieces, wanted), min_length, anchor_length)
-    columns = [*TEXT_KEY, "start", "end"]
-    return within_piece.select(columns).union(copied.select(columns)).union(indexed)
+    return within_piece.select(SPAN).union(copied.select(SPAN)).union(indexed)
 
 
 def _fetch(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
