@@ -9,22 +9,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from sidewise.llm.kernels.arrays import borders_of, ranges
+from sidewise.llm.kernels.arrays import binary_column
+from sidewise.llm.kernels.texts import Texts
 
 MAX_MEMO_BYTES = 64 << 20
-WORDS_PER_CALL = 256
-TEXTS_PER_CALL = 64
-MARK = "`"
+WORDS_PER_TEXT = 128
+TEXTS_PER_CALL = 16
 
-# Made-up text that shows whether a tokenizer looks across white space.
-PROBE = " One  can't\ttell, 12 34\r\nÉté\x0b<s> .\x0c. end\n"
+# A word of one token, put between other words to tell their ids apart.
+MARK = " `"
+# The words that keep their edges beside a mark: they start and end as ``_word_starts`` requires.
+MARKABLE = r"(?s)^[ \n].*[!-~\x{C0}-\x{7FF}]$"
+# Made-up text that shows whether a tokenizer looks across the edges of words.
+PROBE = " One  can't\ttell, 12 34\r\nÉté à\x0b<s> .\x0c. etc... e.g. it's.\n\nso,the end.\n"
 
 
 class Encoder:
     """Gives the ids that ``Tokenizer.encode`` gives without special tokens, padding or truncation.
 
-    If the tokenizer drops white space, a word has the same ids wherever it stands. Each distinct
-    word is then encoded once and remembered, which is several times faster.
+    Most tokenizers first split a text at white space and punctuation, so a word has the same ids
+    wherever it stands. Each distinct word is then encoded once and remembered, which is much faster.
     """
 
     def __init__(self, definition: str, specials_as_text: bool = False):
@@ -34,47 +38,65 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._by_word = self._whole([PROBE]).flatten().equals(self._whole(PROBE.split()).flatten())
-        self._mark = self._whole([MARK]).values.to_numpy()
+        self._mark = self._whole(pa.array([MARK])).values.to_numpy()
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self.by_word: bool = self._word_by_word(pa.array([PROBE])).equals(self._whole(pa.array([PROBE])))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the borders between the texts. A null text has no ids."""
-        texts = texts.cast(pa.string()).fill_null("")
-        if not self._by_word:
-            ids = self._in_calls(self._whole, texts, TEXTS_PER_CALL)
-            return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.values.dictionary_encode()
-        ids, which = self._remembered(coded.dictionary), coded.indices.to_numpy()
-        starts, lengths = ids.offsets.to_numpy()[which], ids.value_lengths().to_numpy()[which]
-        return ids.values.to_numpy()[ranges(starts, lengths)], borders_of(lengths)[words.offsets.to_numpy()]
+        ids = (self._word_by_word if self.by_word else self._whole)(texts.cast(pa.string()).fill_null(""))
+        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+    def _word_by_word(self, column: pa.Array) -> pa.ListArray:
+        texts = Texts.of(column)
+        starts = _word_starts(texts)
+        words = binary_column(texts.data, starts).view(pa.string()).dictionary_encode()
+        ids = self._remembered(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(starts, texts.borders)), ids.values)
 
     def _remembered(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A full memo takes no more: the frequent words came early."""
         asked = pc.index_in(self._known_words, words)
         places = np.full(len(words), -1)
         places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._in_calls(self._words, new, WORDS_PER_CALL)])
+
+        unknown = np.flatnonzero(places < 0)
+        markable = pc.match_substring_regex(words.take(unknown), MARKABLE).to_numpy(zero_copy_only=False)
+        unknown, count = np.append(unknown[markable], unknown[~markable]), markable.sum()
+        places[unknown], new = len(self._known_words) + np.arange(len(unknown)), words.take(unknown)
+        ids = pa.concat_arrays([self._known_ids, self._marked(new[:count]), self._whole(new[count:])])
         if ids.nbytes + self._known_words.nbytes + new.nbytes <= MAX_MEMO_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
         return ids.take(places)
 
-    def _whole(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-
-    def _words(self, words: list[str]) -> pa.ListArray:
-        """One text of words and marks encodes faster than the words alone, unless a word holds the mark itself."""
-        ids = self._whole([f" {MARK} ".join([*words, ""])]).values.to_numpy()
-        marks = np.flatnonzero(ids == ids[-1:])
-        if len(marks) != len(words) or not np.array_equal(ids[-1:], self._mark):
+    def _marked(self, words: pa.Array) -> pa.ListArray:
+        """Texts of words and marks in turn encode faster than the words alone, unless a word holds the mark."""
+        marked = pc.binary_join_element_wise(words, MARK, "")
+        lines = pa.ListArray.from_arrays([*range(0, len(words), WORDS_PER_TEXT), len(words)], marked)
+        ids = self._whole(pc.binary_join(lines, "")).values.to_numpy()
+        marks = np.flatnonzero(np.isin(ids, self._mark))
+        if len(self._mark) != 1 or len(marks) != len(words):
             return self._whole(words)
         return pa.ListArray.from_arrays(np.append(0, marks - np.arange(len(marks))), np.delete(ids, marks))
 
-    @staticmethod
-    def _in_calls(encode, texts: pa.Array, step: int) -> pa.ListArray:
-        return pa.concat_arrays([encode(texts[at : at + step].to_pylist()) for at in range(0, len(texts) or 1, step)])
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
+        parts = []
+        for at in range(0, max(len(texts), 1), TEXTS_PER_CALL):
+            some = texts[at : at + TEXTS_PER_CALL].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
+        return pa.concat_arrays(parts)
+
+
+def _word_starts(texts: Texts) -> np.ndarray:
+    """The borders of the texts, each space or line feed after a visible character of one or two bytes,
+    and each full stop or comma after a small letter."""
+    before, here = texts.data[:-1], texts.data[1:]
+    after_visible = before - ord("!") <= ord("~") - ord("!")
+    after_visible[1:] |= before[:-1] - 0xC3 <= 0xDF - 0xC3
+    starts = np.zeros(len(texts.data) + 1, bool)
+    starts[1:-1] = after_visible & ((here == ord(" ")) | (here == ord("\n")))
+    starts[1:-1] |= (before - ord("a") < 26) & ((here == ord(".")) | (here == ord(",")))
+    starts[texts.borders] = True
+    return np.flatnonzero(starts)

@@ -17,6 +17,7 @@ from sidewise.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 PIECES = [" ", "\n", "\x0b", "\x1c", "\x85", "\u00a0", "\u0301", "ΑΣ", "İ", "'s", "`", "a`b", "12", "<|endoftext|>"]
+PIECES += ["so", ".", ",", "é", "  "]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=4), max_size=12).map("".join), max_size=5)
 
 
@@ -32,9 +33,10 @@ def assert_same_ids(encoders, texts):
     assert [ids[start:stop].tolist() for start, stop in zip(borders, borders[1:])] == expected
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=500)
 @given(TEXTS)
 def test_the_encoder_gives_the_tokenizers_own_ids(encoders, texts):
+    assert encoders[0].by_word
     assert_same_ids(encoders, texts)
 
 
@@ -47,8 +49,10 @@ def test_a_full_memo_changes_no_id(encoders, monkeypatch):
 
 def test_sequences_are_full_and_give_back_every_document(spark):
     draw, path = random.Random(10), tokenizer_file(recipe.PACKING_TOKENIZER)
-    rows = [*enumerate(ODD_TEXTS + [prose(draw, length) for length in (*range(60), 50_000)]), (3, "one"), (None, "no id")]
-    sequences = assemble_sequences(pack_documents(documents(spark, rows), path, 1, 64), 0, 64).orderBy("sequence_id").collect()
+    texts = ODD_TEXTS + [prose(draw, length) for length in (*range(60), 50_000)]
+    rows = [*enumerate(texts), (3, "one"), (None, "no id")]
+    pieces = pack_documents(documents(spark, rows), path, end_id=1, window=64)
+    sequences = assemble_sequences(pieces, pad_id=0, window=64).orderBy("sequence_id").collect()
     assert [row.sequence_id for row in sequences] == list(range(len(sequences)))
     assert {row.length for row in sequences[:-1]} == {64}
 
@@ -74,6 +78,7 @@ def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark,
 
 
 def test_piece_records_carry_the_checksum_of_their_ids(spark):
-    records = recipe.piece_records(recipe.standard_packing(documents(spark, ["a " * 3_000])), "ids").orderBy("start").collect()
+    pieces = recipe.standard_packing(documents(spark, ["a " * 3_000]))
+    records = recipe.piece_records(pieces, "ids").orderBy("start").collect()
     assert [(row.start, row.length, row.doc_tokens) for row in records] == [(0, 2048, 3_001), (2048, 953, 3_001)]
     assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in records)
