@@ -90,13 +90,13 @@ def train_url_classifier(
     distinct = labelled.select("url", F.col("blocked").cast("boolean").cast("double")).dropna().distinct()
     sample = distinct.orderBy(F.xxhash64("url", "blocked")).limit(max_examples)
     with scratch_scope():
-        features = hashed_ngrams(*url_parts(F.col("url")), buckets)
-        examples = materialize(sample.select("blocked", features.alias("features"))).coalesce(1)
-        count = max(examples.count(), 1)
+        featured = sample.withColumn("features", hashed_ngrams(*url_parts(F.col("url")), buckets))
+        cells = materialize(_design_matrix(featured, intercept=buckets)).coalesce(1)
+        count = max(cells.where(F.col("at") == buckets).count(), 1)
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            sums = _loss_sums(examples, UrlClassifier(weights)) / count
-            return sums[-1] + penalty * weights @ weights / 2, sums[:-1] + penalty * weights
+            loss, gradient = _loss_and_gradient(cells, weights)
+            return loss / count + penalty * weights @ weights / 2, gradient / count + penalty * weights
 
         return UrlClassifier(_minimize(objective, np.zeros(buckets + 1), max_passes))
 
@@ -121,31 +121,40 @@ def judge_urls(pages: DataFrame, classifier: UrlClassifier, rules: Sequence[UrlR
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     rule = F.coalesce(*map(fitting, longest_first), F.lit(None).cast("struct<name string, verdict string>"))
-    chance = _sigmoid(classifier.margin(hashed_ngrams(host, path, len(classifier.weights) - 1)))
+    chance = 1 / (1 + F.exp(-classifier.margin(hashed_ngrams(host, path, len(classifier.weights) - 1))))
     verdict = F.coalesce("rule.verdict", F.when(F.col("block_chance") > 0.5, BLOCK).otherwise(ALLOW))
     return parsed.withColumns({"rule": rule, "block_chance": chance}).select(
         "page_id", "host", "path", F.col("rule.name").alias("rule"), verdict.alias("verdict"), "block_chance"
     )
 
 
-def _sigmoid(margin: Column) -> Column:
-    return (1 + F.tanh(margin / 2)) / 2
+def _design_matrix(examples: DataFrame, intercept: int) -> DataFrame:
+    """A row with the ``value`` of each example ``at`` each of its buckets and at the intercept."""
+    cells = examples.select(
+        F.xxhash64("url", "blocked").alias("example"),
+        "blocked",
+        F.size("features").alias("length"),
+        F.explode(F.array_append("features", intercept)).alias("at"),
+    )
+    return cells.withColumn("value", F.when(F.col("at") == intercept, 1.0).otherwise(1 / F.sqrt("length")))
 
 
-def _loss_sums(examples: DataFrame, classifier: UrlClassifier) -> np.ndarray:
-    """The gradient of the summed log loss by bucket and for the intercept, and then that loss."""
-    intercept, margin, blocked = len(classifier.weights) - 1, F.col("margin"), F.col("blocked")
-    loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - blocked * margin
-    scored = examples.withColumn("margin", classifier.margin(F.col("features")))
-    scored = scored.select("features", (_sigmoid(margin) - blocked).alias("error"), loss.alias("loss"))
+def _loss_and_gradient(cells: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log loss summed over the examples, and its gradient.
 
-    at, error = F.col("at"), F.col("error")
-    term = F.when(at < intercept, error / F.sqrt(F.size("features"))).when(at == intercept, error).otherwise(F.col("loss"))
-    terms = scored.withColumn("at", F.explode(F.concat("features", F.lit([intercept, intercept + 1]))))
-    sums = np.zeros(intercept + 2)
-    for position, total in terms.groupBy("at").agg(F.sum(term)).collect():
-        sums[position] = total
-    return sums
+    The weights come as a table of fixed size. As a literal they would be kept in the text of every pass's plan.
+    """
+    listed = "SELECT posexplode(from_json(json, 'array<double>')) AS (at, weight) FROM VALUES (?) AS weights (json)"
+    weighted = cells.join(F.broadcast(cells.sparkSession.sql(listed, [json.dumps(weights.tolist())])), "at")
+    scored = weighted.withColumn("margin", F.expr("sum(weight * value) OVER (PARTITION BY example)"))
+    sums = scored.groupBy("at").agg(
+        F.expr("sum(((1 + tanh(margin / 2)) / 2 - blocked) * value)"),
+        F.expr("sum(greatest(margin, 0) + log1p(exp(-abs(margin))) - blocked * margin)"),
+    )
+    gradient, losses = np.zeros((2, len(weights)))
+    for at, slope, loss in sums.collect():
+        gradient[at], losses[at] = slope, loss
+    return losses[-1], gradient
 
 
 def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, passes: int) -> np.ndarray:
