@@ -24,6 +24,9 @@ NGRAM_SIZES = (3, 4, 5)
 CURVATURE_PAIRS = 10
 GRADIENT_TOLERANCE = 1e-4
 
+# Gives a function's value and gradient at a point.
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 
 class UrlRule(NamedTuple):
     """A verdict for a lower-case host and its subdomains, on the paths that start with ``path``."""
@@ -57,22 +60,20 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def hashed_ngrams(host: Column, path: Column, buckets: int) -> Column:
-    """The distinct hash buckets of the character n-grams of host and path, which are hashed apart."""
+    """The distinct hash buckets of the character n-grams of host and path.
 
-    def of(name: str, text: Column) -> Column:
-        def grams(characters: Column) -> Column:
-            def at(_: Column, start: Column) -> Column:
-                hashes = (F.xxhash64(F.lit(name), F.slice(characters, start + 1, size)) for size in NGRAM_SIZES)
-                return F.array(*(F.pmod(value, buckets).cast("int") for value in hashes))
+    All separators read as a space, so what is learned about a word in a host also holds in a path.
+    """
 
-            return F.flatten(F.transform(characters, at))
+    def grams(characters: Column) -> Column:
+        def at(_: Column, start: Column) -> Column:
+            hashes = (F.xxhash64(F.slice(characters, start + 1, size)) for size in NGRAM_SIZES)
+            return F.array(*(F.pmod(value, buckets).cast("int") for value in hashes))
 
-        # Separators all read as a space, so a word looks the same wherever it stands.
-        spaced = F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[\s./_-]+", " ")
-        # The one-element array binds the split text, which would otherwise be split again for each n-gram.
-        return F.transform(F.array(F.split(spaced, "")), grams)[0]
+        return F.flatten(F.transform(characters, at))
 
-    return F.array_union(of("host", host), of("path", path))
+    spaced = (F.regexp_replace(F.format_string(" %s ", F.lower(part)), r"[\s./_-]+", " ") for part in (host, path))
+    return F.array_distinct(F.flatten(F.transform(F.array(*(F.split(part, "") for part in spaced)), grams)))
 
 
 def train_url_classifier(
@@ -157,7 +158,7 @@ def _loss_and_gradient(cells: DataFrame, weights: np.ndarray) -> tuple[float, np
     return losses[-1], gradient
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, passes: int) -> np.ndarray:
+def _minimize(objective: Objective, point: np.ndarray, passes: int) -> np.ndarray:
     """Limited-memory BFGS with backtracking, which needs far fewer passes than gradient descent."""
     value, gradient = objective(point)
     history: list[tuple[np.ndarray, np.ndarray]] = []
