@@ -1,4 +1,7 @@
-"""Formatting pairs of a chosen and a rejected conversation for preference training."""
+"""Formatting pairs of a chosen and a rejected conversation for preference training.
+
+Turns are compared by their hashes, so the texts cross a single shuffle.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sidewise.llm.frames import attach, map_batches
 from sidewise.llm.kernels.arrays import borders_of, ranges
 from sidewise.llm.vocabulary import SharedTokenizer
+from sidewise.operators.scratch import materialize
 from sidewise.operators.skew import lookup_join
 
 # The ChatML markers around a turn. Their ids are the first two past the tokenizer's vocabulary.
@@ -44,47 +49,64 @@ def format_preferences(
 
     A row covers ``turns_per_row`` turn numbers, so an endless conversation comes in several rows,
     to be joined in the order of ``part``. Repeated rows count once. If rows of one side and turn
-    differ, the least stands and the turn is in dispute. A null turn comes first, a null role is
-    ``unknown``, a null text is empty, and null ids make one pair. A missing side has no turns. Other
-    columns are ignored.
+    differ, the one of lowest hash stands and the turn is in dispute. A null turn comes first, a null
+    role is ``unknown``, a null text is empty, and null ids make one pair. A missing side has no
+    turns. Other columns are ignored.
     """
-    turns = _aligned_turns(chosen, rejected)
-    last_answers = [F.max(F.when(F.col(f"{side}.role") == LEARNED_ROLE, F.col("turn"))) for side in SIDES]
-    fork = F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn")))
-    usable = (last_answers[0] >= fork) & (last_answers[1] >= fork) & ~F.bool_or("disputed")
-    forks = turns.groupBy("pair").agg(fork.alias("fork"), F.coalesce(usable, F.lit(False)).alias("usable"))
+    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+    aligned = materialize(_aligned_hashes(turns))
+    part = F.expr(f"greatest(turn, 0) DIV {turns_per_row}").alias("part")
+    forks = lookup_join(aligned.select("pair", part).distinct(), _forks(aligned), ["pair"])
 
-    def listed(side: str, wanted: Column) -> Column:
-        turn = F.when(wanted & F.col(side).isNotNull(), F.struct("turn", f"{side}.role", f"{side}.text"))
-        return F.array_sort(F.collect_list(turn))
+    standing = F.when(F.col("side") == "chosen", F.col("chosen")).otherwise(F.col("rejected"))
+    settled = attach(turns, aligned.where("disputed"), ["pair", "turn"], "left")
+    settled = settled.where(standing.isNull() | (standing == F.col("hash")))
+    gathered = settled.groupBy("pair", part).agg(F.collect_set(F.struct("turn", "side", "role", "text")).alias("turns"))
 
-    shared = F.coalesce(F.col("turn") < F.col("fork"), F.lit(True))
-    lists = {"prompt": listed("chosen", shared)} | {side: listed(side, ~shared) for side in SIDES}
+    def listed(side: str, shared: bool) -> Column:
+        def wanted(turn: Column) -> Column:
+            return (turn["side"] == side) & (F.coalesce(turn["turn"] < F.col("fork"), F.lit(True)) == shared)
+
+        return F.sort_array(F.filter("turns", wanted))
+
+    lists = {"prompt": listed("chosen", shared=True)} | {side: listed(side, shared=False) for side in SIDES}
     parts = (
-        lookup_join(turns, forks, ["pair"])
-        .groupBy("pair.conv_id", F.expr(f"greatest(turn, 0) DIV {turns_per_row}").alias("part"), "usable")
-        .agg(*(column.alias(f"{name}_list") for name, column in lists.items()))
+        gathered.join(forks, ["pair", "part"])
+        .select("pair.conv_id", "part", "usable", *(column.alias(f"{name}_list") for name, column in lists.items()))
         .withColumn("prompt_turns", F.size("prompt_list"))
         .withColumns({name: _rendered(F.col(f"{name}_list")) for name in lists})
     )
     tokenizer = SharedTokenizer(chosen.sparkSession, tokenizer_path, specials_as_text=True)
-    return parts.mapInArrow(partial(_tokenize, tokenizer=tokenizer), SCHEMA)
+    return map_batches(parts, partial(_tokenize, tokenizer=tokenizer), SCHEMA)
 
 
-def _aligned_turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """A row per pair and turn number, with what either side says there."""
-    role, text = F.coalesce("role", F.lit(MISSING_ROLE)), F.coalesce("text", F.lit(""))
-    pair = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("pair")
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(MISSING_TURN)).alias("turn")
-    said = F.struct(role.alias("role"), text.alias("text")).alias("said")
-    first, second = (
-        rows.select(pair, turn, F.lit(side).alias("side"), said) for side, rows in zip(SIDES, (chosen, rejected))
-    )
-    own = {side: F.when(F.col("side") == side, F.col("said")) for side in SIDES}
-    versions = [F.when(F.col("side") == side, F.xxhash64("said")) for side in SIDES]
-    disputed = F.greatest(F.lit(False), *(F.min(version) != F.max(version) for version in versions))
-    by_turn = first.union(second).groupBy("pair", "turn")
-    return by_turn.agg(*(F.min(own[side]).alias(side) for side in SIDES), disputed.alias("disputed"))
+def _turns(conversations: DataFrame, side: str) -> DataFrame:
+    """One side's turns without nulls. The id goes into a struct, as those compare equal even with a null inside."""
+    return conversations.select(
+        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("pair"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(MISSING_TURN)).alias("turn"),
+        F.lit(side).alias("side"),
+        F.coalesce("role", F.lit(MISSING_ROLE)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    ).withColumn("hash", F.xxhash64("role", "text"))
+
+
+def _aligned_hashes(turns: DataFrame) -> DataFrame:
+    """A row per pair and turn number, with the hash of what each side says and whether that is an answer."""
+    figures, disputed = [], F.lit(False)
+    for side in SIDES:
+        own = F.when(F.col("side") == side, F.col("hash"))
+        figures += [F.min(own).alias(side), F.min_by(F.col("role") == LEARNED_ROLE, own).alias(f"{side}_answers")]
+        disputed |= ~F.min(own).eqNullSafe(F.max(own))
+    return turns.groupBy("pair", "turn").agg(*figures, disputed.alias("disputed"))
+
+
+def _forks(aligned: DataFrame) -> DataFrame:
+    """Each pair's first turn at which the sides differ, and whether it is usable."""
+    fork = F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn")))
+    chosen, rejected = (F.max(F.when(F.col(f"{side}_answers"), F.col("turn"))) >= fork for side in SIDES)
+    usable = F.coalesce(chosen & rejected & ~F.bool_or("disputed"), F.lit(False))
+    return aligned.groupBy("pair").agg(fork.alias("fork"), usable.alias("usable"))
 
 
 def _rendered(turns: Column) -> Column:
@@ -108,7 +130,8 @@ def _tokenize(batches: Iterable[pa.RecordBatch], tokenizer: SharedTokenizer) ->
 def _ids_and_mask(lists: pa.ListArray, tokenizer: SharedTokenizer) -> tuple[pa.ListArray, pa.ListArray]:
     """Lay out each turn from six pieces that are tokenized apart, so no token straddles the edge of the mask."""
     turns = lists.flatten()
-    ids, borders = tokenizer.encoder().encode(pa.concat_arrays([pa.array(["\n"]), turns.field("role"), turns.field("text")]))
+    texts = pa.concat_arrays([pa.array(["\n"]), turns.field("role"), turns.field("text")])
+    ids, borders = tokenizer.encoder().encode(texts)
     ids, borders = np.append([tokenizer.size, tokenizer.size + 1], ids).astype(np.int32), np.append([0, 1], borders + 2)
 
     start, end, line_feed, role = 0, 1, 2, 3 + np.arange(len(turns))

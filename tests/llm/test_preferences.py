@@ -8,6 +8,7 @@ from sidewise.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame
 
+TURNS = "conv_id long, turn long, role string, text string"
 OPENING = [("system", "Be brief."), ("user", "Two and two?"), ("assistant", "Four."), ("user", "Sûr? 🤖")]
 
 
@@ -32,7 +33,7 @@ def rendered(turns):
 
 
 def formatted(spark, path, chosen, rejected, **options):
-    sides = (frame(spark, "conv_id long, turn long, role string, text string", rows[::-1]) for rows in (chosen, rejected))
+    sides = (frame(spark, TURNS, rows[::-1]) for rows in (chosen, rejected))
     return format_preferences(*map(with_clashing_columns, sides), path, **options).orderBy("conv_id", "part").collect()
 
 
@@ -58,21 +59,25 @@ def test_odd_pairs_have_their_results(spark, path):
     rejected = numbered(1, OPENING) + numbered(2, [no]) + numbered(3, OPENING)
     chosen += [(5, 0, *yes), (5, 0, "assistant", "maybe"), (None, None, None, None), (None, 7, *yes)]
     rejected += [(5, 0, *no), (None, None, None, None), (None, 7, *no)]
-    assert [(row.conv_id, row.usable, row.prompt, row.chosen, row.rejected) for row in formatted(spark, path, chosen, rejected)] == [
+    (stands,) = spark.sql("SELECT min_by(text, xxhash64('assistant', text)) FROM VALUES 'yes', 'maybe' t(text)").first()
+    rows = formatted(spark, path, chosen, rejected)
+    assert [(row.conv_id, row.usable, row.prompt, row.chosen, row.rejected) for row in rows] == [
         (None, True, rendered([("unknown", "")]), rendered([yes]), rendered([no])),
         (1, False, rendered(OPENING), "", ""),
         (2, True, "", rendered([yes]), rendered([no])),
         (3, False, rendered(OPENING), rendered([yes]), ""),
         (4, False, "", rendered([yes]), ""),
-        (5, False, "", rendered([("assistant", "maybe")]), rendered([no])),
+        (5, False, "", rendered([("assistant", stands)]), rendered([no])),
     ]
     assert formatted(spark, path, [], []) == []
 
 
 def test_an_endless_conversation_comes_whole_in_bounded_rows(spark, path, decode):
-    shared = [("user" if number % 2 else "assistant", f"turn {number}") for number in range(25)] + [("user", "long " * 50_000)]
+    shared = [("user" if number % 2 else "assistant", f"turn {number}") for number in range(25)]
+    shared.append(("user", "long " * 50_000))
     good, bad = [("assistant", "yes")] + shared[:20], [("assistant", "no")] + shared[:20]
     rows = formatted(spark, path, numbered(1, shared + good), numbered(1, shared + bad), turns_per_row=10)
     assert [row.part for row in rows] == list(range(5)) and all(row.usable for row in rows)
     for name, turns in {"prompt": shared, "chosen": good, "rejected": bad}.items():
-        assert "".join(row[name] for row in rows) == "".join(decode(row[f"{name}_ids"]) for row in rows) == rendered(turns)
+        assert "".join(row[name] for row in rows) == rendered(turns)
+        assert "".join(decode(row[f"{name}_ids"]) for row in rows) == rendered(turns)
