@@ -32,7 +32,7 @@ class LanguageModel:
 
 
 def languages_of(docs: DataFrame) -> list[str]:
-    """The distinct non-null values of ``lang``, in order."""
+    """The distinct non-null values of ``lang``, in order. More than ``MAX_LANGUAGES`` are an error."""
     found = collect_at_most(docs.select("lang").dropna().distinct(), MAX_LANGUAGES, "languages")
     return sorted(row.lang for row in found)
 

@@ -34,13 +34,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
     sequence, ``doc_offset`` of the document in the stream, and ``ids`` as little-endian unsigned
     32-bit integers. Only the last sequence is not full. The stream follows the order of the input.
 
-    A null or empty text is just ``end_id``. Rows that are repeated or have a null id are packed like
-    any other, and ``doc_offset`` tells them apart. Other columns are ignored.
+    A null or empty text is just ``end_id``, and invalid bytes read as U+FFFD. Rows that are repeated or
+    have a null id are packed like any other, and ``doc_offset`` tells them apart. Other columns are ignored.
     """
     if window < 1:
         raise ValueError("A window must hold at least one token")
     tokenize = partial(_tokenize, tokenizer=SharedTokenizer(docs.sparkSession, tokenizer_path), end_id=end_id)
-    texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), "text"))
+    texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")))
     schema = "doc_id long, part long, within long, doc_tokens long, ids binary"
     # Written down, so that both passes see the same offsets even if a task has to run again.
     tokens = materialize(map_batches(texts, tokenize, schema))

@@ -82,3 +82,10 @@ def test_piece_records_carry_the_checksum_of_their_ids(spark):
     records = recipe.piece_records(pieces, "ids").orderBy("start").collect()
     assert [(row.start, row.length, row.doc_tokens) for row in records] == [(0, 2048, 3_001), (2048, 953, 3_001)]
     assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in records)
+
+
+def test_invalid_bytes_read_as_the_replacement_character(spark):
+    # A corrupted text, made up for the test.
+    docs = spark.sql("SELECT * FROM VALUES (1, string(X'61FF62')), (2, 'a\ufffdb') AS docs (doc_id, text)")
+    broken, mended = recipe.standard_packing(docs).collect()
+    assert broken.ids == mended.ids
