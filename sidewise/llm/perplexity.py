@@ -115,7 +115,7 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     joined = (
         model.tables.select(address.alias("address"), "parcel", "order")
         .union(requests.withColumn("order", F.lit(REQUEST)))
-        .repartition("address")
+        .repartitionById(int(lanes[-1]), F.col("address").cast("int"))
         .sortWithinPartitions("address", "order")
     )
     answers = map_batches(joined, partial(_answers, partitions=partitions, **shared), PARCEL_SCHEMA)
