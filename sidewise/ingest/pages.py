@@ -101,13 +101,14 @@ def quarantine_rejects(unpacked: DataFrame, store: Store, prefix: str = "") -> N
 
 def decoded_record(resource: str) -> Column:
     """An element's ``record`` as a struct of the resource's declared fields. Other keys are ignored."""
-    decoded = F.try_variant_get("record", "$", schemas.RECORDS[resource].simpleString())
-    return decoded.withField("id", F.col("record_id"))
+    return F.try_variant_get("record", "$", schemas.RECORDS[resource].simpleString())
 
 
 def decode_elements(elements: DataFrame, resource: str, carry: Sequence[Column | str]) -> DataFrame:
-    """The ``carry`` columns and the declared fields of each element's record."""
-    return elements.withColumn("record", decoded_record(resource)).select(*carry, "record.*")
+    """The ``carry`` columns and the declared fields of each element's record, with ``record_id`` as its id."""
+    fields = (f"record.{name}" for name in schemas.RECORDS[resource].names if name != "id")
+    decoded = elements.withColumn("record", decoded_record(resource))
+    return decoded.select(*carry, F.col("record_id").alias("id"), *fields)
 
 
 def record_index(responses: DataFrame, store: Store) -> DataFrame:
