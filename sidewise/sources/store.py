@@ -178,7 +178,7 @@ class Table:
         """Prepare to add the rows whose keys the table lacks. Small files are folded once they have piled up."""
         stored = self.read_near(rows.select(*keys))
         if stored is not None:
-            rows = without_keys(rows, stored.join(rows.select(*keys), list(keys), "left_semi"), keys)
+            rows = without_keys(rows, stored, keys)
         crumbs = sum(size < self.small_file_bytes for size in self.version().file_sizes.values())
         return self.prepare_merge(rows, keys, replacing=crumbs > MAX_SMALL_FILES)
 
