@@ -15,6 +15,26 @@ def random_tile(group: str, tiles: Column) -> Column:
 
 
 def groups_of(links: DataFrame) -> DataFrame:
-    """For each ``id`` in the links between ``id`` and ``root``, the smallest id it reaches, as ``component``."""
-    edges = links.where("id != root").selectExpr("id AS a", "root AS b", "false AS odd")
-    return materialize(connected_components(edges).selectExpr("node AS id", "component"))
+    """The smallest id that each ``id`` reaches over the links between ``id`` and ``root``, as ``component``.
+
+    An id without a row is its own. Links come as stars, so most ids hang on one smaller neighbour and
+    just take its label. Only the rest needs a search.
+    """
+    edges = links.where("id != root").selectExpr("greatest(id, root) AS id", "least(id, root) AS root")
+    ends = edges.selectExpr("stack(2, id, root, root, id) AS (id, other)")
+    neighbours = ends.groupBy("id").agg(F.min("other").alias("root"), F.max("other").alias("highest"))
+    leaves = materialize(neighbours.where("root = highest AND root < id").selectExpr("id", "root AS component"))
+    core = merged_groups(materialize(edges.join(leaves, "id", "left_anti")))
+    return materialize(relabelled(leaves, core).union(core))
+
+
+def merged_groups(links: DataFrame) -> DataFrame:
+    """Like ``groups_of``, for links that are contracted already: by union-find in a task if they fit in one."""
+    edges = links.selectExpr("0 AS graph", "id AS a", "root AS b", "false AS odd")
+    return materialize(connected_components(edges, ["graph"]).selectExpr("node AS id", "component"))
+
+
+def relabelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows with their ``component`` replaced by the group that this id belongs to."""
+    joined = rows.join(groups.selectExpr("id AS component", "component AS merged"), "component", "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).select(*rows.columns)

@@ -27,9 +27,9 @@ from sidewise.llm.frames import attach, distilled, map_batches, on_all_cores
 from sidewise.llm.kernels.arrays import binary_column, mix, sums_between, union_find
 from sidewise.llm.kernels.superminhash import band_hashes, overlaps, shingle_sets, signatures
 from sidewise.llm.kernels.texts import Texts, slabs
-from sidewise.llm.linking import groups_of, random_tile
+from sidewise.llm.linking import groups_of, merged_groups, random_tile, relabelled
 from sidewise.operators.in_task.groups import map_groups
-from sidewise.operators.scratch import materialize
+from sidewise.operators.scratch import Snapshot, materialize
 from sidewise.operators.skew import by_listed_keys, lookup_join
 
 SKETCH_SLAB_BYTES = 2 << 20
@@ -85,31 +85,23 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     # Of the documents with one and the same set, only the first is searched for.
     linkable = sketches.where("id IS NOT NULL AND size > 0")
     copied = linkable.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("rows"))
-    copied = materialize(copied.where("rows > 1").drop("rows"))
-    original = F.coalesce("original", "id")
-    originals = attach(linkable, copied, ["digest"], "left").where(original == F.col("id"))
+    linkable = attach(linkable, copied.where("rows > 1").drop("rows"), ["digest"], "left")
+    originals = linkable.where("coalesce(original, id) = id")
     share_of_tile = F.greatest(F.lit(1 / settings.tile_docs), F.col("size") / settings.tile_shingles)
     members = _circles(originals.select("id", share_of_tile.alias("load"), F.explode("buckets").alias("bucket")))
 
     candidates = on_all_cores(attach(texts, members.select("id").distinct(), ["id"]))
     sets = map_batches(candidates, partial(_sets, settings=settings), "id long, shingles binary")
     sets = materialize(sets.distinct())
-    same_set = linkable.join(copied, "digest").selectExpr("id", "original AS root")
+    same_set = linkable.selectExpr("id", "original AS root").dropna()
     groups = groups_of(materialize(_verify(_home_cells(members), sets, settings).union(same_set)))
 
-    grouped = materialize(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    crowded = _split_circles(grouped).where("stray_tiles > 1").select("circle")
-    grouped = by_listed_keys(grouped, crowded, lambda rows: rows, partial(_without_loners, sets, settings))
-    late = materialize(_verify(_remaining_cells(grouped), sets, settings))
-    if not _joins_groups(late, groups).isEmpty():
-        groups = groups_of(late.union(groups))
-
-    component = F.coalesce("component", "id")
-    return sketches.join(groups, "id", "left").select(
-        F.col("id").alias("doc_id"),
-        F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
+    grouped = materialize(relabelled(members.withColumn("component", F.col("id")), groups))
+    merges = merged_groups(materialize(_verify(_remaining_cells(grouped, sets, settings), sets, settings)))
+
+    labelled = relabelled(relabelled(sketches.selectExpr("id", "size", "id AS component"), groups), merges)
+    return labelled.selectExpr(
+        "id AS doc_id", "size AS n_shingles", "component AS component_id", "component <=> id AS kept"
     )
 
 
@@ -131,12 +123,15 @@ def _circles(entries: DataFrame) -> DataFrame:
 
 
 def _home_cells(members: DataFrame) -> DataFrame:
-    """Each candidate's one cell, and the leaders once more in each cell of their followers."""
+    """Each candidate's one cell. A leader and two of its followers are in all its cells, to tie them together."""
     followers = members.groupBy("id").agg(F.min("circle").alias("leader"), F.max("load").alias("load"))
-    tiles = followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("tiles"))
-    tile = random_tile("leader", F.col("tiles"))
-    homes = lookup_join(followers, tiles, ["leader"]).select("id", "leader", F.xxhash64("leader", tile).alias("cell"))
-    return homes.selectExpr("cell", "stack(2, id, leader) AS id").distinct()
+    hubs = F.array("leader", F.min_by("id", F.xxhash64("id")), F.max_by("id", F.xxhash64("id"))).alias("hubs")
+    leaders = materialize(followers.groupBy("leader").agg(F.ceil(F.sum("load")).cast("int").alias("tiles"), hubs))
+    homes = followers.join(leaders, "leader").where(~F.array_contains("hubs", F.col("id")))
+    homes = homes.select("leader", random_tile("leader", F.col("tiles")).alias("tile"), "id")
+    everywhere = leaders.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
+    placed = homes.union(everywhere.select("leader", "tile", F.explode(F.array_distinct("hubs"))))
+    return placed.selectExpr("xxhash64(leader, tile) AS cell", "id", "id AS component")
 
 
 def _split_circles(grouped: DataFrame) -> DataFrame:
@@ -161,32 +156,31 @@ def _without_loners(sets: DataFrame, settings: MinHashSettings, members: DataFra
     return materialize(members.join(hopefuls, "id", "left_semi"))
 
 
-def _remaining_cells(grouped: DataFrame) -> DataFrame:
+def _remaining_cells(grouped: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """A cell for each two tiles of a circle, unless both hold only its largest group."""
+    split = Snapshot(_split_circles(grouped), F.bool_or(F.col("stray_tiles") > 1).alias("crowded"))
+    if split.totals["crowded"]:
+        crowded = split.rows.where("stray_tiles > 1").select("circle")
+        grouped = by_listed_keys(grouped, crowded, lambda rows: rows, partial(_without_loners, sets, settings))
+        split = Snapshot(_split_circles(grouped))
+
     in_main, strays, mains = F.col("component") == F.col("main"), F.col("stray_tiles"), F.col("main_tiles")
     tile = F.when(in_main, strays + random_tile("circle", mains)).otherwise(random_tile("circle", strays))
     others = F.sequence(F.lit(0), F.when(in_main, strays).otherwise(strays + mains) - 1)
     return (
-        lookup_join(grouped, _split_circles(grouped), ["circle"])
-        .select("id", "circle", tile.alias("tile"), F.explode(others).alias("other"))
+        grouped.join(split.rows, "circle")
+        .select("id", "component", "circle", tile.alias("tile"), F.explode(others).alias("other"))
         .where("tile != other")
-        .select(F.xxhash64("circle", F.least("tile", "other"), F.greatest("tile", "other")).alias("cell"), "id")
-        .distinct()
+        .selectExpr("xxhash64(circle, least(tile, other), greatest(tile, other)) AS cell", "id", "component")
     )
 
 
 def _verify(cells: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Links between the components of the documents that meet in a cell."""
     kernel = partial(_spanning_links, threshold=settings.exact_threshold)
     return map_groups(cells.join(sets, "id"), ["cell"], kernel, "id long, root long").drop("cell")
 
 
-def _joins_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """The links whose ends are not yet in one group."""
-    at_root = groups.selectExpr("id AS root", "component AS other")
-    ends = links.join(groups, "id", "left").join(at_root, "root", "left")
-    return ends.where("coalesce(component, id) != coalesce(other, root)")
-
-
 def _sketch(batches: Iterable[pa.RecordBatch], settings: MinHashSettings) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches, SKETCH_SLAB_BYTES):
         shingles, borders = shingle_sets(Texts.of(slab["text"]), settings.shingle_words)
@@ -218,10 +212,10 @@ def _elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spanning_links(cell: pa.RecordBatch, threshold: Fraction) -> dict[str, np.ndarray]:
+    """Hang each component under the smallest one that it is linked with in the cell."""
     data, borders = Texts.of(cell["shingles"])
-    ids, sizes = cell["id"].to_numpy(), np.diff(borders) // 8
-    shared = np.triu(overlaps(data.view(np.uint64), borders // 8), 1)
-    union = sizes[:, None] + sizes - shared
-    linked = (shared > 0) & (shared * threshold.denominator >= union * threshold.numerator)
-    roots = ids[union_find(len(ids), *np.nonzero(linked))]
+    sizes, shared = np.diff(borders) // 8, np.triu(overlaps(data.view(np.uint64), borders // 8), 1)
+    a, b = np.nonzero(shared * threshold.denominator >= (sizes[:, None] + sizes - shared) * threshold.numerator)
+    ids, node = np.unique(cell["component"].to_numpy(), return_inverse=True)
+    roots = ids[union_find(len(ids), node[a], node[b])]
     return {"id": ids[roots != ids], "root": roots[roots != ids]}
