@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import wraps
+from functools import reduce, wraps
 from typing import ParamSpec
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sidewise.operators.scratch import Snapshot, new_folder, scratch_scope
+from sidewise.operators.scratch import Snapshot, materialize, new_folder, scratch_scope
 
 MAX_BROADCAST_BYTES = "spark.sidewise.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 16 << 20
 
+# A Bloom filter is a table of numbered 64-bit words, and a key sets three bits in one of them. About
+# one absent key in 130 passes at the lighter load, and one in 6 at the heavier.
+BLOOM_ROW_BYTES = 16
+BLOOM_BITS_PER_KEY = 3
+MIN_KEYS_PER_WORD, MAX_KEYS_PER_WORD = 4, 16
+
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 DEFAULT_ARROW_BATCH_BYTES = 8 << 20
 
@@ -28,7 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input that has fewer partitions than there are cores. A larger one is not shuffled."""
+    """Deal out a scan that has fewer partitions than there are cores. A larger one is not shuffled.
+
+    An adaptive plan sizes its own partitions, and asking for their number would run its shuffles twice.
+    """
+    if rows._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
@@ -53,15 +64,38 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFr
 
 
 def attach(wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join findings to the rows that hold the texts.
+    """Join findings to the rows that hold the texts, by an inner, left, left semi or left anti join.
 
     The findings are written down and measured. Up to ``spark.sidewise.maxBroadcastBytes`` they are
-    broadcast, so that no text moves; beyond it both sides are shuffled.
+    broadcast, so that no text moves. Beyond it, a Bloom filter of their keys is broadcast within the
+    same limit, and only the texts that pass it are shuffled. If even that would not fit, all are.
     """
-    written = Snapshot(narrow, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes"))
+    keys, size = list(keys), F.octet_length(F.to_json(F.struct("*")))
+    written = Snapshot(narrow, F.sum(size).alias("bytes"), F.count("*").alias("rows"))
     limit = int(wide.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    fits = (written.totals["bytes"] or 0) <= limit
-    return wide.join(F.broadcast(written.rows) if fits else written.rows, list(keys), how)
+    if (written.totals["bytes"] or 0) <= limit:
+        return wide.join(F.broadcast(written.rows), keys, how)
+
+    words = min(written.totals["rows"] // MIN_KEYS_PER_WORD + 1, limit // BLOOM_ROW_BYTES)
+    hashed_alike = wide.select(keys).dtypes == narrow.select(keys).dtypes
+    if written.totals["rows"] > words * MAX_KEYS_PER_WORD or not hashed_alike:
+        return wide.join(written.rows, keys, how)
+    possible, unmatched = _split_by_bloom_filter(wide, written.rows, keys, words)
+    joined = possible.join(written.rows, keys, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _split_by_bloom_filter(
+    wide: DataFrame, narrow: DataFrame, keys: Sequence[str], words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``wide`` whose keys may be in ``narrow``, and those whose keys surely are not."""
+    hashed = F.xxhash64(*keys)
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(BLOOM_BITS_PER_KEY))
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
+    word = F.shiftrightunsigned(hashed, 6 * BLOOM_BITS_PER_KEY) % words
+    bloom = F.broadcast(materialize(narrow.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return wide.join(bloom, passes, "left_semi"), wide.join(bloom, passes, "left_anti")
 
 
 def distilled(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:

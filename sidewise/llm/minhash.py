@@ -78,9 +78,9 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     with a null id, which is kept and has a null component. Rows that share an id are one document,
     which has the links of all their texts. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = on_all_cores(docs.select(F.col("doc_id").cast("long").alias("id"), "text"))
     schema = "id long, size long, digest binary, buckets array<long>"
-    sketches = materialize(map_batches(on_all_cores(texts), partial(_sketch, settings=settings), schema))
+    sketches = materialize(map_batches(texts, partial(_sketch, settings=settings), schema))
 
     # Of the documents with one and the same set, only the first is searched for.
     linkable = sketches.where("id IS NOT NULL AND size > 0")
@@ -90,7 +90,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     share_of_tile = F.greatest(F.lit(1 / settings.tile_docs), F.col("size") / settings.tile_shingles)
     members = _circles(originals.select("id", share_of_tile.alias("load"), F.explode("buckets").alias("bucket")))
 
-    candidates = on_all_cores(attach(texts, members.select("id").distinct(), ["id"]))
+    candidates = attach(texts, members.select("id").distinct(), ["id"])
     sets = map_batches(candidates, partial(_sets, settings=settings), "id long, shingles binary")
     sets = materialize(sets.distinct())
     same_set = linkable.selectExpr("id", "original AS root").dropna()
