@@ -39,7 +39,7 @@ from sidewise.llm.kernels.parcels import (
 )
 from sidewise.llm.kernels.texts import Texts, slabs
 from sidewise.llm.language import language_number, languages_of
-from sidewise.operators.scratch import materialize
+from sidewise.operators.scratch import Snapshot, materialize
 
 WORDS_PER_SHARD = 1_500_000
 REQUEST_SLAB_BYTES = 4 << 20
@@ -74,8 +74,10 @@ def train_trigram_model(trusted: DataFrame, vocabulary_size: int = 16_000) -> Tr
     if not 0 < vocabulary_size <= kn.START:
         raise ValueError(f"The vocabulary must have between 1 and {kn.START} entries")
     context = trusted.sparkSession.sparkContext
-    languages = languages_of(trusted)
-    texts = on_all_cores(trusted.select(_model_number(languages).alias("model"), "text").dropna())
+    # Trusted texts are usually picked from a far larger corpus, which each pass would read again.
+    picked = Snapshot(trusted.select("lang", "text"))
+    languages = languages_of(picked.rows)
+    texts = on_all_cores(picked.rows.select(_model_number(languages).alias("model"), "text").dropna())
 
     entries, counts = frequent_keys(texts, _entries, vocabulary_size, min_count=2)
     vocabulary = context.broadcast((entries, kn.rank_entries(entries, counts)))
@@ -84,6 +86,7 @@ def train_trigram_model(trusted: DataFrame, vocabulary_size: int = 16_000) -> Tr
 
     counted = partial_counts(texts, partial(_trusted_trigrams, vocabulary=vocabulary), shards.of_trigrams)
     trigrams = materialize(total_counts(counted, _trigram_table, TABLE_SCHEMA))
+    picked.discard()
     # Below the highest order, an n-gram counts once for each distinct word that it was seen after.
     continued = partial_counts(trigrams.select("parcel"), _continued_bigrams, lambda keys: shards.of_bigrams(keys)[0])
     tables = trigrams.union(materialize(total_counts(continued, partial(_bigram_tables, shards=shards), TABLE_SCHEMA)))

@@ -42,12 +42,15 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySett
     """
     doc_id = F.col("doc_id").cast("long")
     docs = docs.select(doc_id, "lang", F.when(F.col("text").rlike(WORD), F.col("text")).alias("text"))
-    marked = attach(docs, trusted_ids.select(doc_id, F.lit(True).alias("trusted")).distinct(), ["doc_id"], "left")
-    scores = perplexities(docs, train_trigram_model(marked.where("trusted"), settings.vocabulary_size))
-
-    rows = marked.selectExpr("doc_id", "struct(lang) AS key", "trusted IS NOT NULL AS trusted", "text IS NULL AS blank")
-    step = F.ceil(STEPS_PER_NAT * F.log("perplexity"))
-    scored = materialize(rows.join(scores, "doc_id", "left").withColumn("step", step))
+    trusted_ids = trusted_ids.select(doc_id).distinct()
+    model = train_trigram_model(attach(docs, trusted_ids, ["doc_id"], "left_semi"), settings.vocabulary_size)
+
+    scored = materialize(
+        docs.selectExpr("doc_id", "struct(lang) AS key", "text IS NULL AS blank")
+        .join(perplexities(docs, model), "doc_id", "left")
+        .join(trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+        .withColumns({"trusted": F.col("trusted").isNotNull(), "step": F.ceil(STEPS_PER_NAT * F.log("perplexity"))})
+    )
     return attach(scored, _limits(scored, settings), ["key"], "left").select(
         "doc_id",
         "key.lang",
