@@ -5,6 +5,7 @@ import re
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import starmap
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -15,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from sidewise import schemas
 from sidewise.statements import statement
-from tests.messy_league import FILES
 
 
 def utc(*parts):
@@ -75,8 +75,8 @@ def assert_same_rows(actual, expected, tolerance=1e-6):
 def run_sql(folder, sql):
     """The result of DuckDB SQL over the files of a data folder."""
     with duckdb.connect() as connection:
-        for name in FILES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
