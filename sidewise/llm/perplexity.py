@@ -100,7 +100,7 @@ def train_trigram_model(trusted: DataFrame, vocabulary_size: int = 16_000) -> Tr
 
 
 def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
-    """The ``perplexity`` of each ``doc_id``, over all its words and the end of its ``text``.
+    """The ``perplexity`` of each ``doc_id``, over its ``tokens``: all its words and the end of its ``text``.
 
     Rows that share an id are scored as one document. There is no row for a null id or text, nor
     where the trusted text left no model for the ``lang``. Other columns are ignored.
@@ -123,7 +123,8 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     )
     answers = map_batches(joined, partial(_answers, partitions=partitions, **shared), PARCEL_SCHEMA)
     sums = total_counts(answers, _document_sums, "doc_id long, cost long, tokens long")
-    return sums.groupBy("doc_id").agg(F.exp(F.sum("cost") / F.sum("tokens") / COST_UNITS).alias("perplexity"))
+    perplexity = F.exp(F.sum("cost") / F.sum("tokens") / COST_UNITS)
+    return sums.groupBy("doc_id").agg(perplexity.alias("perplexity"), F.sum("tokens").alias("tokens"))
 
 
 def _model_number(languages: list[str]) -> Column:

@@ -21,11 +21,14 @@ class QualitySettings:
     """A language's threshold lies ``fence`` interquartile ranges above the third quartile of all its
     documents' log-perplexities, and never below the ``trusted_quantile`` of its trusted ones.
 
-    Unlike a fixed percentile, this drops no set share: a clean language keeps everything.
+    Unlike a fixed percentile, this drops no set share: a clean language keeps everything. In a text
+    of a few words, one rare word would decide. So each text is judged as if it had ``prior_words``
+    more of its language's median cost, which raises the threshold of short ones.
     """
 
     fence: float = 3.0
     trusted_quantile: float = 0.99
+    prior_words: int = 10
     vocabulary_size: int = 16_000
 
 
@@ -33,7 +36,8 @@ class QualitySettings:
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """Train on the documents whose ``doc_id`` is trusted, and judge all of them by ``text`` and ``lang``.
 
-    Returns ``doc_id``, ``lang``, ``trusted``, ``perplexity``, the language's ``threshold`` and ``kept``.
+    Returns ``doc_id``, ``lang``, ``trusted``, ``perplexity``, the ``threshold`` for its language and
+    length, and ``kept``.
 
     Every row gives one row, and rows that share an id share a perplexity. A text that is null or has
     no word is rejected. A row that cannot be scored, as its id is null or its language has too little
@@ -51,13 +55,14 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySett
         .join(trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
         .withColumns({"trusted": F.col("trusted").isNotNull(), "step": F.ceil(STEPS_PER_NAT * F.log("perplexity"))})
     )
+    limit = F.col("limit") + F.floor((F.col("limit") - F.col("median")) * settings.prior_words / F.col("tokens"))
     return attach(scored, _limits(scored, settings), ["key"], "left").select(
         "doc_id",
         "key.lang",
         "trusted",
         "perplexity",
-        F.exp(F.col("limit") / STEPS_PER_NAT).alias("threshold"),
-        (~F.col("blank") & F.coalesce(F.col("step") <= F.col("limit"), F.lit(True))).alias("kept"),
+        F.exp(limit / STEPS_PER_NAT).alias("threshold"),
+        (~F.col("blank") & F.coalesce(F.col("step") <= limit, F.lit(True))).alias("kept"),
     )
 
 
@@ -71,7 +76,7 @@ def drop_low_quality(
 
 
 def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
-    """The highest step that each language keeps, from a histogram of all its documents."""
+    """Each language's median step and the highest that it keeps, from a histogram of all its documents."""
     counts = scored.dropna(subset=["step"]).groupBy("key", "step")
     counts = counts.agg(F.count("*").alias("all"), F.count_if("trusted").alias("trusted"))
     language = Window.partitionBy("key")
@@ -86,4 +91,4 @@ def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
     lower, upper = quantile("all", 0.25), quantile("all", 0.75)
     fence = F.floor(upper + settings.fence * (upper - lower))
     limit = F.greatest(fence, quantile("trusted", settings.trusted_quantile))
-    return counts.withColumns(shares).groupBy("key").agg(limit.alias("limit"))
+    return counts.withColumns(shares).groupBy("key").agg(limit.alias("limit"), quantile("all", 0.5).alias("median"))

@@ -66,8 +66,9 @@ def test_sharded_perplexities_equal_those_of_a_plain_model_of_the_other_half(spa
     outcomes = [*model.words, "<rare>", "</s>", "<unknown>"]
     assert sum(model.chance(("ka", "lo", word)) for word in outcomes) == pytest.approx(1)
     expected = {row.doc_id: models[row.lang, 1 - row.half].perplexity(row.text) for row in halved}
-    scored = perplexities(docs, train_trigram_model(docs.where("doc_id % 5 != 0")))
-    assert dict(scored.collect()) == pytest.approx(expected, rel=0.003)
+    scored = perplexities(docs, train_trigram_model(docs.where("doc_id % 5 != 0"))).collect()
+    assert {row.doc_id: row.perplexity for row in scored} == pytest.approx(expected, rel=0.003)
+    assert {row.doc_id: row.tokens for row in scored} == {row.doc_id: len(row.text.split()) + 1 for row in halved}
 
 
 def test_junk_goes_by_its_own_language_and_odd_rows_have_their_verdicts(spark):
@@ -84,6 +85,16 @@ def test_junk_goes_by_its_own_language_and_odd_rows_have_their_verdicts(spark):
     assert Counter(doc_id for (doc_id,) in rows_of(kept.select("doc_id"))) == Counter(row[0] for row in clean + stay)
 
 
+def test_a_few_rare_words_do_not_reject_a_short_text_but_junk_does(spark):
+    draw = random.Random(8)
+    clean = [(number, prose(draw, draw.randrange(20, 300)), "aa") for number in range(200)]
+    # Two long words of the language, and junk, made up for the test.
+    docs = documents(spark, clean + [(300, "kalomi nupera", "aa"), (301, "BUY!! NOW$$", "aa")])
+    judged = {row.doc_id: row for row in judge_quality(docs, docs.where("doc_id < 200")).collect()}
+    assert judged[0].threshold < judged[300].perplexity <= judged[300].threshold
+    assert [doc_id for doc_id, row in judged.items() if not row.kept] == [301]
+
+
 @pytest.mark.parametrize("texts", [[], ["some words"]], ids=["no documents", "no trusted documents"])
 def test_without_trusted_text_nothing_is_scored(spark, texts):
     judged = judge_quality(documents(spark, texts), frame(spark, "doc_id long", []))
