@@ -18,8 +18,9 @@ STEPS_PER_NAT = 32
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """A language's threshold lies ``fence`` interquartile ranges above the third quartile of all its
-    documents' log-perplexities, and never below the ``trusted_quantile`` of its trusted ones.
+    """A language's threshold lies ``fence`` interquartile ranges above the third quartile of the held-out
+    log-perplexities of its distinct trusted texts, and never below their ``trusted_quantile``. Other
+    documents have no say in it, so no amount of junk can loosen it.
 
     Unlike a fixed percentile, this drops no set share: a clean language keeps everything. In a text
     of a few words, one rare word would decide. So each text is judged as if it had ``prior_words``
@@ -41,8 +42,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySett
 
     Every row gives one row, and rows that share an id share a perplexity. A text that is null or has
     no word is rejected. A row that cannot be scored, as its id is null or its language has too little
-    trusted text, has a null perplexity and is kept. A null language is a language of its own. A tie
-    with the threshold is kept. Other columns are ignored.
+    trusted text, has a null perplexity or threshold and is kept. A null language is a language of its
+    own. A tie with the threshold is kept. Other columns are ignored.
     """
     doc_id = F.col("doc_id").cast("long")
     docs = docs.select(doc_id, "lang", F.when(F.col("text").rlike(WORD), F.col("text")).alias("text"))
@@ -50,7 +51,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySett
     model = train_trigram_model(attach(docs, trusted_ids, ["doc_id"], "left_semi"), settings.vocabulary_size)
 
     scored = materialize(
-        docs.selectExpr("doc_id", "struct(lang) AS key", "text IS NULL AS blank")
+        docs.selectExpr("doc_id", "struct(lang) AS key", "text IS NULL AS blank", "xxhash64(text) AS digest")
         .join(perplexities(docs, model), "doc_id", "left")
         .join(trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
         .withColumns({"trusted": F.col("trusted").isNotNull(), "step": F.ceil(STEPS_PER_NAT * F.log("perplexity"))})
@@ -76,19 +77,16 @@ def drop_low_quality(
 
 
 def _limits(scored: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Each language's median step and the highest that it keeps, from a histogram of all its documents."""
-    counts = scored.dropna(subset=["step"]).groupBy("key", "step")
-    counts = counts.agg(F.count("*").alias("all"), F.count_if("trusted").alias("trusted"))
+    """Each language's median step and the highest that it keeps, from a histogram of its distinct trusted texts."""
+    trusted = scored.where("trusted AND NOT blank").dropna(subset=["step"])
+    counts = trusted.groupBy("key", "step").agg(F.count_distinct("digest").alias("texts"))
     language = Window.partitionBy("key")
-    shares = {
-        name: F.try_divide(F.sum(name).over(language.orderBy("step")), F.sum(name).over(language))
-        for name in ("all", "trusted")
-    }
+    shares = counts.withColumn("share", F.sum("texts").over(language.orderBy("step")) / F.sum("texts").over(language))
 
-    def quantile(name: str, share: float) -> Column:
-        return F.min(F.when(F.col(name) >= share, F.col("step")))
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("share") >= share, F.col("step")))
 
-    lower, upper = quantile("all", 0.25), quantile("all", 0.75)
+    lower, upper = quantile(0.25), quantile(0.75)
     fence = F.floor(upper + settings.fence * (upper - lower))
-    limit = F.greatest(fence, quantile("trusted", settings.trusted_quantile))
-    return counts.withColumns(shares).groupBy("key").agg(limit.alias("limit"), quantile("all", 0.5).alias("median"))
+    limit = F.greatest(fence, quantile(settings.trusted_quantile))
+    return shares.groupBy("key").agg(limit.alias("limit"), quantile(0.5).alias("median"))

@@ -95,6 +95,25 @@ def test_a_few_rare_words_do_not_reject_a_short_text_but_junk_does(spark):
     assert [doc_id for doc_id, row in judged.items() if not row.kept] == [301]
 
 
+def test_copies_of_junk_in_a_third_of_the_rows_go_and_move_no_threshold(spark):
+    draw = random.Random(9)
+    clean = [(number, prose(draw, 200), "aa") for number in range(200)]
+    # Junk, made up for the test.
+    junk = [(number, "BUY!! NOW$$ " * 50, "aa") for number in range(200, 300)]
+    trusted = frame(spark, "doc_id long", [(n,) for n in range(120)])
+    flooded = judge_quality(documents(spark, clean + junk), trusted)
+    assert {row.doc_id for row in flooded.where("NOT kept").collect()} == set(range(200, 300))
+    assert rows_of(flooded.where("doc_id < 200")) == rows_of(judge_quality(documents(spark, clean), trusted))
+
+
+def test_copies_of_a_trusted_text_count_once_for_the_threshold(spark):
+    draw = random.Random(10)
+    clean = [(number, prose(draw, 200), "aa") for number in range(200)]
+    # Junk that is trusted by mistake, made up for the test.
+    docs = documents(spark, clean + [(number, "BUY!! NOW$$ " * 50, "aa") for number in range(200, 300)])
+    assert {row.doc_id for row in judge_quality(docs, docs).where("NOT kept").collect()} == set(range(200, 300))
+
+
 @pytest.mark.parametrize("texts", [[], ["some words"]], ids=["no documents", "no trusted documents"])
 def test_without_trusted_text_nothing_is_scored(spark, texts):
     judged = judge_quality(documents(spark, texts), frame(spark, "doc_id long", []))
