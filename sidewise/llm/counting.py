@@ -1,6 +1,6 @@
-"""Counting 64-bit keys over a whole corpus. Tasks add up what they can and shuffle parcels of counts.
+"""Counting integer keys over a whole corpus. Tasks add up what they can and shuffle parcels of counts.
 
-The top 16 bits of a key name its group, such as the language whose n-gram it is.
+The top 16 bits of a 64-bit key name its group, such as the language whose n-gram it is.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sidewise.llm.frames import attach, map_batches, shuffle_partitions
 from sidewise.llm.kernels.arrays import mix
-from sidewise.llm.kernels.parcels import PARCEL_SCHEMA, Tally, read_counts, send_counts
+from sidewise.llm.kernels.parcels import PARCEL_SCHEMA, Tally, count_keys, parcel_rows, read_counts, send_counts
 from sidewise.operators.scratch import materialize, scratch_scope
 
 GROUP_SHIFT = 48
@@ -34,11 +34,11 @@ def partial_counts(rows: DataFrame, keys_of: KeySource, address_of: Callable[[np
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flushed(full: Tally) -> pa.RecordBatch:
             keys, counts = full.totals()
-            return send_counts(keys, counts, address_of(keys))
+            return send_counts(keys, counts, address_of(keys)) if len(counts) else parcel_rows([])
 
         tally = Tally()
         for occurrences in keys_of(batches):
-            tally.add(*np.unique(occurrences, return_counts=True))
+            tally.add(*count_keys(occurrences))
             if tally.distinct > MAX_KEYS_IN_TASK:
                 yield flushed(tally)
                 tally = Tally()
@@ -60,6 +60,24 @@ def total_counts(parcels: DataFrame, finish: Finish, schema: str) -> DataFrame:
     return map_batches(parcels.repartition("address").sortWithinPartitions("address"), merge, schema)
 
 
+def key_totals(rows: DataFrame, keys_of: KeySource, min_count: int = 1) -> DataFrame:
+    """Each 64-bit ``key`` that occurs at least ``min_count`` times, with its ``total``."""
+
+    def as_rows(_: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        common = counts >= min_count
+        return pa.record_batch({"key": keys[common].view(np.int64), "total": counts[common]})
+
+    shards = shuffle_partitions(rows.sparkSession)
+    return total_counts(partial_counts(rows, keys_of, lambda keys: mix(keys) % shards), as_rows, "key long, total long")
+
+
+def fetch_sorted(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Fetch a column of 64-bit keys and one of values, in the order of the keys."""
+    keys, values = (column.to_numpy() for column in pairs.toArrow().columns)
+    order = np.argsort(keys.view(np.uint64))
+    return keys.view(np.uint64)[order], values[order]
+
+
 def frequent_keys(
     rows: DataFrame, keys_of: KeySource, per_group: int, min_count: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -67,15 +85,8 @@ def frequent_keys(
 
     Keys that tie at the cut are all left out, so the result does not depend on the partitioning.
     """
-
-    def as_rows(_: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        common = counts >= min_count
-        return pa.record_batch({"key": keys[common].view(np.int64), "total": counts[common]})
-
-    shards = shuffle_partitions(rows.sparkSession)
-    parcels = partial_counts(rows, keys_of, lambda keys: mix(keys) % shards)
     with scratch_scope():
-        totals = materialize(total_counts(parcels, as_rows, "key long, total long"))
+        totals = materialize(key_totals(rows, keys_of, min_count))
         totals = totals.withColumn("group", F.shiftrightunsigned("key", GROUP_SHIFT))
         cuts = (
             totals.groupBy("group", "total")
@@ -85,10 +96,7 @@ def frequent_keys(
             .groupBy("group")
             .agg(F.min("total").alias("cut"))
         )
-        kept = attach(totals, cuts, ["group"]).where("total >= cut").select("key", "total").toArrow()
-    keys = kept["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], kept["total"].to_numpy()[order]
+        return fetch_sorted(attach(totals, cuts, ["group"]).where("total >= cut").select("key", "total"))
 
 
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -1,24 +1,27 @@
 """Word trigrams as integers, and interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-A key has four fields of 16 bits: the model, the previous word, the word before that, and the word.
-Dropping the last field gives the context, and clearing context fields gives the lower orders.
+A key has four fields of 32 bits: the model, the previous word, the word before that, and the word.
+Dropping the last field gives the context, and dropping context fields gives the lower orders.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-from sidewise.llm.kernels.arrays import borders_of, find, ranges, run_borders
+from sidewise.llm.kernels.arrays import borders_of, find, owners, ranges, run_borders
 from sidewise.llm.kernels.texts import Texts
 
-FIELD = 0xFFFF
-MODEL_SHIFT, PREVIOUS_SHIFT, EARLIER_SHIFT = 48, 32, 16
-BIGRAM_MASK = 0xFFFF_FFFF_0000_FFFF
-UNIGRAM_MASK = 0xFFFF_0000_0000_FFFF
+MODEL, PREVIOUS, EARLIER, WORD = range(4)
+BIGRAM = [MODEL, PREVIOUS, WORD]
+
+# After these markers, ids number the entries of a model's vocabulary from the most frequent one down.
+START, END, UNKNOWN, FIRST_ID = range(4)
 
-START, END, UNKNOWN = FIELD - 2, FIELD - 1, FIELD
-# Marks an entry of the vocabulary as a word, as against the shape that stands in for rare words.
-IS_WORD = 1 << 32
+# An entry's 64-bit key holds its model, and either this mark and the hash of a word, or a shape.
+IS_WORD = 1 << 52
+ENTRY_MODEL_SHIFT = 53
 
 # The discounts for counts of 0, 1, 2 and more where the counts of counts give no valid estimate.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -28,36 +31,50 @@ LETTER, CAPITAL, DIGIT, PUNCTUATION, SYMBOL, FIRST_CAPITAL = 1, 2, 4, 8, 16, 32
 SENTENCE_PUNCTUATION = b".,;:?!'\"()-"
 
 
+class Lookup(NamedTuple):
+    """Sorted keys and their values."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> Lookup:
+        """From pairs that come in any order, and any number of times."""
+        keys, firsts = np.unique(keys.view(np.uint64), return_index=True)
+        return cls(keys, values[firsts])
+
+    def get(self, wanted: np.ndarray, default: int) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(wanted), default)
+        places = find(self.keys, wanted)
+        return np.where(places < 0, default, self.values[places])
+
+
 def entry_keys(texts: Texts, models: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's own key and the key of its shape under its text's model, and the borders between texts."""
     words = texts.words()
     kinds = _byte_kinds()[texts.data]
     kinds[words.starts[kinds[words.starts] == CAPITAL]] = FIRST_CAPITAL
-    model = np.repeat(models.astype(np.uint64) << MODEL_SHIFT, np.diff(words.borders))
-    spelling = IS_WORD | texts.hashes(words.starts, words.ends) >> 32
+    model = np.repeat(models.astype(np.uint64) << ENTRY_MODEL_SHIFT, np.diff(words.borders))
+    spelling = IS_WORD | texts.hashes(words.starts, words.ends) & IS_WORD - 1
     return model | spelling, model | np.bitwise_or.reduceat(kinds, words.starts), words.borders
 
 
-def rank_entries(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Number the sorted entries of each model's vocabulary from the most frequent one down."""
-    ids = np.empty(len(keys), np.uint16)
-    ids[np.lexsort((-counts, keys >> MODEL_SHIFT))] = ranges(0, np.diff(run_borders(keys >> MODEL_SHIFT)))
-    return ids
-
-
-def trigrams(texts: Texts, models: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A trigram, without its model, for each word and for the end of each text; and their number by text."""
+def trigrams(texts: Texts, models: np.ndarray, common: Lookup, rare: Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """A trigram for each word and for the end of each text, by the ids of both look-ups; and their number by text."""
     entries, shapes, borders = entry_keys(texts, models)
-    places = find(keys, entries)
-    places[places < 0] = find(keys, shapes[places < 0])
+    ids = common.get(entries, UNKNOWN)
+    for lookup, keys in ((rare, entries), (common, shapes)):
+        missing = ids == UNKNOWN
+        ids[missing] = lookup.get(keys[missing], UNKNOWN)
 
     counts = np.diff(borders)
     firsts = borders_of(counts + 3)
-    stream = np.full(firsts[-1], START, np.uint64)
-    stream[ranges(firsts[:-1] + 2, counts)] = np.append(ids, np.uint16(UNKNOWN))[places]
+    stream = np.full(firsts[-1], START, np.uint32)
+    stream[ranges(firsts[:-1] + 2, counts)] = ids
     stream[firsts[1:] - 1] = END
-    grams = stream[1:-1] << PREVIOUS_SHIFT | stream[:-2] << EARLIER_SHIFT | stream[2:]
-    return grams[stream[2:] != START], counts + 1
+    at, model = np.flatnonzero(stream != START), np.repeat(models.astype(np.uint32), counts + 1)
+    return np.stack([model, stream[at - 1], stream[at - 2], stream[at]]), counts + 1
 
 
 def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -73,17 +90,26 @@ class Order:
     """The sorted n-grams of one order and their counts. Each context that is here is here in full."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        borders = run_borders(keys >> EARLIER_SHIFT)
-        taken = discounts[keys >> MODEL_SHIFT, np.minimum(counts, 3)]
+        # A trie with a level for each field. A path is the number of its parent node and the field's value.
+        self._levels, nodes = [], np.zeros(len(counts), np.int64)
+        for field in keys[:-1]:
+            paths = nodes << 32 | field
+            borders = run_borders(paths)
+            self._levels.append(paths[borders[:-1]])
+            nodes = owners(borders)
+        self._grams = nodes << 32 | keys[-1]
+        taken = discounts[keys[MODEL], np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, borders[:-1])
-        self._keys, self._contexts = keys, keys[borders[:-1]] >> EARLIER_SHIFT
         # The last entries answer for what was never seen.
         self._own = np.append((counts - taken) / np.repeat(totals, np.diff(borders)), 0.0)
         self._passed_on = np.append(np.add.reduceat(taken, borders[:-1]) / totals, 1.0)
 
     def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The discounted frequency of each n-gram, plus its context's freed mass spread by the lower order."""
-        return self._own[find(self._keys, keys)] + self._passed_on[find(self._contexts, keys >> EARLIER_SHIFT)] * lower
+        nodes = np.zeros(len(lower), np.int64)
+        for level, field in zip(self._levels, keys):
+            nodes = find(level, nodes << 32 | field)
+        return self._own[find(self._grams, nodes << 32 | keys[-1])] + self._passed_on[nodes] * lower
 
 
 class Shards:
@@ -100,21 +126,27 @@ class Shards:
     def of_trigrams(self, keys: np.ndarray) -> np.ndarray:
         low, width = self._stretch(keys)
         # The multiplier is 2 ** 16 over the golden ratio, which spreads the most frequent words evenly.
-        scattered = ((keys >> EARLIER_SHIFT) * 40503 & FIELD).view(np.int64)
+        scattered = keys[EARLIER] * 40503 & 0xFFFF
         return (low + (width * scattered >> 16)) >> 16
 
     def of_bigrams(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and the last shard that need each bigram."""
         low, width = self._stretch(keys)
-        return low >> 16, (low + (width * FIELD >> 16)) >> 16
+        return low >> 16, (low + (width * 0xFFFF >> 16)) >> 16
 
     def _stretch(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """In 65536ths of a shard. The markers rank after the last word."""
-        mass = np.append(0, np.cumsum(1 / np.arange(1, self._size + 4)))
-        edges = (mass / mass[-1] * ((self.count << 16) - 1)).astype(np.int64)
-        previous = (keys >> PREVIOUS_SHIFT & FIELD).view(np.int64)
-        rank = np.where(previous < START, previous, previous - START + self._size)
-        return edges[rank], np.diff(edges)[rank]
+        ranks = self._size + FIRST_ID
+        rank = (keys[PREVIOUS].astype(np.int64) - FIRST_ID) % ranks + 1
+        scale = ((self.count << 16) - 1) / _octaves(ranks + 1)
+        low, high = ((_octaves(edge) * scale).astype(np.int64) for edge in (rank, rank + 1))
+        return low, high - low
+
+
+def _octaves(values: np.ndarray | int) -> np.ndarray:
+    """The binary logarithm, straight between powers of two, so that every machine rounds it alike."""
+    fraction, exponent = np.frexp(values)
+    return exponent + 2 * fraction - 2
 
 
 def _byte_kinds() -> np.ndarray:

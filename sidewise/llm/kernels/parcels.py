@@ -2,6 +2,8 @@
 
 A Spark row per n-gram costs some twenty bytes. A parcel holds all the entries that a task has for
 one address in a single row, at two or three bytes each.
+
+Keys are 64-bit integers. Wider ones are given as a matrix, with a row for each of their 32-bit fields.
 """
 
 from __future__ import annotations
@@ -60,6 +62,23 @@ def gaps(values: np.ndarray) -> np.ndarray:
     return np.diff(values.astype(np.uint64, copy=False), prepend=np.uint64(0))
 
 
+def field_gaps(keys: np.ndarray) -> np.ndarray:
+    """For sorted wide keys, each field's gap where the fields before it stay the same, and elsewhere its value."""
+    steps = np.diff(keys, prepend=np.uint32(0))
+    np.copyto(steps[1:], keys[1:], where=np.logical_or.accumulate(steps[:-1] != 0))
+    return steps
+
+
+def from_field_gaps(steps: Sequence[np.ndarray]) -> np.ndarray:
+    """The keys given to ``field_gaps``."""
+    keys, changed = np.empty((len(steps), len(steps[0])), np.uint32), np.zeros(len(steps[0]), bool)
+    for field, step in zip(keys, steps):
+        sums = np.cumsum(step)
+        field[:] = sums - np.maximum.accumulate((sums - step) * changed)
+        changed |= step != 0
+    return keys
+
+
 def by_address(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each address with the positions that have it, in their order."""
     addresses = addresses.astype(np.min_scalar_type(int(addresses.max(initial=0))))
@@ -76,34 +95,64 @@ def parcel_rows(addressed: Sequence[tuple[int, bytes]]) -> pa.RecordBatch:
 
 def send_counts(keys: np.ndarray, counts: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
     """One parcel of keys and counts for each address."""
-    return parcel_rows([(address, pack(gaps(keys[own]), counts[own])) for address, own in by_address(addresses)])
+    return parcel_rows([(address, pack_counts(keys[..., own], counts[own])) for address, own in by_address(addresses)])
+
+
+def pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted keys and their counts as a parcel."""
+    return pack(gaps(keys), counts) if keys.ndim == 1 else pack(*field_gaps(keys), counts)
 
 
 def read_counts(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts in a parcel of ``send_counts``."""
-    steps, counts = unpack(parcel)
-    return np.cumsum(steps), counts.view(np.int64)
+    """The keys and counts given to ``pack_counts``."""
+    *steps, counts = unpack(parcel)
+    return np.cumsum(steps[0]) if len(steps) == 1 else from_field_gaps(steps), counts.view(np.int64)
+
+
+def count_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how often each occurs."""
+    if keys.ndim == 1:
+        return np.unique(keys, return_counts=True)
+    order, borders = sorted_runs(keys, stable=False)
+    return keys.take(order[borders[:-1]], axis=-1), np.diff(borders)
 
 
 class Tally:
     """Sums of counts by key, in memory proportional to the number of distinct keys."""
 
     def __init__(self) -> None:
-        self._parts = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        self._parts: list[tuple[np.ndarray, np.ndarray]] = []
         self._waiting = 0
         self.distinct = 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self._parts.append((keys, counts))
-        self._waiting += len(keys)
+        self._waiting += len(counts)
         if self._waiting > max(self.distinct, MIN_MERGE_ENTRIES):
             self.totals()
 
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct keys in order, and their sums."""
-        keys, counts = (np.concatenate(column) for column in zip(*self._parts))
-        order = np.argsort(keys, kind="stable")
-        borders = run_borders(keys[order])
-        self._parts = [(keys[order[borders[:-1]]], sums_between(counts[order], borders))]
+        if not self._parts:
+            return np.empty(0, np.uint64), np.empty(0, np.int64)
+        keys, counts = (np.concatenate(column, axis=-1) for column in zip(*self._parts))
+        self._parts.clear()
+        order, borders = sorted_runs(keys, stable=True)
+        self._parts = [(keys.take(order[borders[:-1]], axis=-1), sums_between(counts[order], borders))]
         self._waiting, self.distinct = 0, len(borders) - 1
         return self._parts[0]
+
+
+def sorted_runs(keys: np.ndarray, stable: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and the borders of the runs of equal ones in it.
+
+    Fields are joined into one integer. Where they would overflow it, their rank stands for those so far.
+    """
+    joined, *fields = np.atleast_2d(keys)
+    for field in fields:
+        width = int(field.max(initial=0)).bit_length()
+        if int(joined.max(initial=0)).bit_length() + width > 64:
+            joined = np.unique(joined, return_inverse=True)[1]
+        joined = joined.astype(np.uint64, copy=False) << width | field
+    order = np.argsort(joined, stable=stable)
+    return order, run_borders(joined[order])

@@ -1,8 +1,8 @@
 """A sharded Kneser-Ney trigram model of trusted text, and the perplexity of documents under it.
 
 Trigram and bigram counts grow with the trusted text and stay in a table of shards. Documents send
-their trigram counts to those shards and get back sums of log-probabilities. Only what the size of
-the vocabulary bounds is broadcast: the vocabulary itself, the unigram counts and the discounts.
+their trigram counts to those shards and get back sums of log-probabilities. The vocabulary grows
+too. Its common words and their unigram counts are broadcast, and the rest are joined to the texts.
 
 A model would recognise the texts that it was trained on. So each language has two, each trained on
 half of its trusted texts, and every text is scored by the one that cannot have seen it.
@@ -22,27 +22,42 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.llm.counting import MAX_KEYS_IN_TASK, frequent_keys, partial_counts, total_counts, tuples
-from sidewise.llm.frames import map_batches, on_all_cores, shuffle_partitions
+from sidewise.llm.counting import (
+    MAX_KEYS_IN_TASK,
+    fetch_sorted,
+    key_totals,
+    partial_counts,
+    total_counts,
+    tuples,
+)
+from sidewise.llm.frames import attach, map_batches, on_all_cores, shuffle_partitions
 from sidewise.llm.kernels import kneser_ney as kn
-from sidewise.llm.kernels.arrays import borders_of, find, mix, run_borders, sums_between
+from sidewise.llm.kernels.arrays import borders_of, find, mix, owners, run_borders, sums_between
 from sidewise.llm.kernels.parcels import (
     PARCEL_SCHEMA,
     Tally,
     by_address,
+    count_keys,
+    field_gaps,
+    from_field_gaps,
     gaps,
     pack,
+    pack_counts,
     parcel_rows,
     read_counts,
     send_counts,
+    sorted_runs,
     unpack,
 )
 from sidewise.llm.kernels.texts import Texts, slabs
 from sidewise.llm.language import language_number, languages_of
+from sidewise.operators.ordered import running
 from sidewise.operators.scratch import Snapshot, materialize
 
+MAX_BROADCAST_WORDS = 2_000_000
 WORDS_PER_SHARD = 1_500_000
 REQUEST_SLAB_BYTES = 4 << 20
+TRIGRAMS_PER_LOOKUP = 1 << 18
 # A shape stands for this many equally likely rare words.
 SPELLINGS_PER_SHAPE = 1 << 20
 # Costs are whole multiples of a nat's 256th, so that their sums don't depend on the order of adding.
@@ -51,39 +66,65 @@ COST_UNITS = 256
 TABLE_SCHEMA = "shard long, order int, copy boolean, load long, parcel binary"
 REQUEST = 4
 
+# A summary key holds a model, then zero and the id of a unigram, or an order and a count.
+MODEL_SHIFT, ORDER_SHIFT = 48, 32
+
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``tables`` has the trigram and bigram counts by shard, ``loads`` the trusted words of each shard."""
+    """``tables`` has the trigram and bigram counts by shard, ``loads`` the trusted words of each shard.
+
+    ``rare`` has the words that ``vocabulary`` has no room for, if any: their ``key``, ``id`` and unigram ``total``.
+    """
 
     languages: list[str]
     shards: kn.Shards
     tables: DataFrame
     loads: np.ndarray
     vocabulary: Broadcast
+    rare: DataFrame | None
     smoothing: Broadcast
 
 
-def train_trigram_model(trusted: DataFrame, vocabulary_size: int = 16_000) -> TrigramModel:
+@dataclass(frozen=True)
+class _Smoothing:
+    """The counts of the common unigrams, and the keys of the shapes. By model, the sum of all unigram counts
+    and what their discounts give to any word. And the discounts by order less one, model and count."""
+
+    unigrams: kn.Lookup
+    shapes: np.ndarray
+    totals: np.ndarray
+    spread: np.ndarray
+    discounts: np.ndarray
+
+
+def train_trigram_model(trusted: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> TrigramModel:
     """Count the trigrams of every whole ``text``, apart for each ``lang``; null is a language too.
 
     Words are runs of anything but ASCII white space, with their case and punctuation. A model knows
-    its ``vocabulary_size`` most frequent ones. Any other stands for its shape, such as "capitals
-    and symbols", at a fixed further cost. Null texts teach nothing, and repeated rows count again.
+    all that it has seen twice. Any other stands for its shape, such as "capitals and symbols", at a
+    fixed further cost. Null texts teach nothing, and repeated rows count again.
+
+    Words beyond ``max_broadcast_words`` are looked up by a join, which is slower and gives the same scores.
     """
-    if not 0 < vocabulary_size <= kn.START:
-        raise ValueError(f"The vocabulary must have between 1 and {kn.START} entries")
     context = trusted.sparkSession.sparkContext
     # Trusted texts are usually picked from a far larger corpus, which each pass would read again.
     picked = Snapshot(trusted.select("lang", "text"))
     languages = languages_of(picked.rows)
     texts = on_all_cores(picked.rows.select(_model_number(languages).alias("model"), "text").dropna())
 
-    entries, counts = frequent_keys(texts, _entries, vocabulary_size, min_count=2)
-    vocabulary = context.broadcast((entries, kn.rank_entries(entries, counts)))
-    words = int(counts[entries & kn.IS_WORD == 0].sum())
-    shards = kn.Shards(words // WORDS_PER_SHARD + context.defaultParallelism, vocabulary_size)
-
+    entries = _numbered_entries(texts)
+    sizes, words = np.zeros((2, 2 * len(languages) + 2), np.int64)
+    for model, *found in entries.groupBy("model").agg(F.count("*"), F.expr("sum(if(shape, total, 0))")).collect():
+        sizes[model], words[model] = found
+    shards = kn.Shards(int(words.sum()) // WORDS_PER_SHARD + context.defaultParallelism, int(sizes.max()))
+    common, rare = entries, None
+    if sizes.sum() > max_broadcast_words:
+        fits = F.col("shape") | (F.col("rank") <= max_broadcast_words // int(np.count_nonzero(sizes)))
+        common, rare = entries.where(fits), entries.where(~fits).select("key", "id", "unigram")
+    vocabulary = context.broadcast(kn.Lookup(*fetch_sorted(common.select("key", "id"))))
+
+    texts = _with_rare_words(texts, vocabulary, rare)
     counted = partial_counts(texts, partial(_trusted_trigrams, vocabulary=vocabulary), shards.of_trigrams)
     trigrams = materialize(total_counts(counted, _trigram_table, TABLE_SCHEMA))
     picked.discard()
@@ -91,12 +132,16 @@ def train_trigram_model(trusted: DataFrame, vocabulary_size: int = 16_000) -> Tr
     continued = partial_counts(trigrams.select("parcel"), _continued_bigrams, lambda keys: shards.of_bigrams(keys)[0])
     tables = trigrams.union(materialize(total_counts(continued, partial(_bigram_tables, shards=shards), TABLE_SCHEMA)))
 
-    summary = frequent_keys(tables.where("NOT copy").select("order", "parcel"), _summary_keys, 2 * kn.FIELD)
+    summary = materialize(key_totals(tables.where("NOT copy").select("order", "parcel"), _summary_keys))
+    unigrams = summary.where(_summary_order() == 0).withColumnRenamed("key", "unigram")
+    if rare is not None:
+        rare, unigrams = materialize(rare.join(unigrams, "unigram")), unigrams.join(rare, "unigram", "left_anti")
+    shapes, _ = fetch_sorted(entries.where("shape").select("unigram", "id"))
+    smoothing = _Smoothing(kn.Lookup(*fetch_sorted(unigrams)), shapes, *_discounting(summary, sizes))
     loads = np.zeros(shards.count, np.int64)
     for row in trigrams.select("shard", "load").collect():
         loads[row.shard] = row.load
-    smoothing = context.broadcast(_smoothing(*summary, models=2 * len(languages) + 2))
-    return TrigramModel(languages, shards, tables, loads, vocabulary, smoothing)
+    return TrigramModel(languages, shards, tables, loads, vocabulary, rare, context.broadcast(smoothing))
 
 
 def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
@@ -110,6 +155,7 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
     lanes = borders_of(model.loads * partitions // max(model.loads.sum(), 1) + 1)
     other_half = _model_number(model.languages).bitwiseXOR(1)
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), other_half.alias("model"), "text").dropna())
+    texts = _with_rare_words(texts, model.vocabulary, model.rare)
     shared = {"vocabulary": model.vocabulary, "smoothing": model.smoothing}
 
     requests = map_batches(texts, partial(_requests, shards=model.shards, lanes=lanes, **shared), PARCEL_SCHEMA)
@@ -121,7 +167,7 @@ def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
         .repartitionById(int(lanes[-1]), F.col("address").cast("int"))
         .sortWithinPartitions("address", "order")
     )
-    answers = map_batches(joined, partial(_answers, partitions=partitions, **shared), PARCEL_SCHEMA)
+    answers = map_batches(joined, partial(_answers, partitions=partitions, smoothing=model.smoothing), PARCEL_SCHEMA)
     sums = total_counts(answers, _document_sums, "doc_id long, cost long, tokens long")
     perplexity = F.exp(F.sum("cost") / F.sum("tokens") / COST_UNITS)
     return sums.groupBy("doc_id").agg(perplexity.alias("perplexity"), F.sum("tokens").alias("tokens"))
@@ -138,11 +184,50 @@ def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield from kn.entry_keys(Texts.of(slab["text"]), slab["model"].to_numpy())[:2]
 
 
+def _numbered_entries(texts: DataFrame) -> DataFrame:
+    """Every word and shape that a model has seen twice. Words seen once teach it how likely new ones are."""
+    totals = key_totals(texts, _entries, min_count=2)
+    totals = materialize(totals.withColumn("model", F.shiftrightunsigned("key", kn.ENTRY_MODEL_SHIFT)))
+    ranked = running(totals, ["model"], [F.desc("total"), "key"], "rank")
+    number, shape = F.col("rank") + (kn.FIRST_ID - 1), F.col("key").bitwiseAND(kn.IS_WORD) == 0
+    unigram = F.shiftleft("model", MODEL_SHIFT) + number
+    return materialize(ranked.withColumns({"id": number, "unigram": unigram, "shape": shape}))
+
+
+def _with_rare_words(texts: DataFrame, vocabulary: Broadcast, rare: DataFrame | None) -> DataFrame:
+    """Add the list of the ``rare`` entries that occur in each text. A list with more entries does no harm."""
+    if rare is None:
+        return texts
+    texts = texts.withColumn("digest", F.xxhash64("model", "text"))
+    wanted = map_batches(texts, partial(_uncommon_words, vocabulary=vocabulary), "digest long, key long")
+    found = wanted.join(rare, "key").groupBy("digest").agg(F.collect_set(F.struct(*rare.columns)).alias("rare"))
+    return attach(texts, found, ["digest"], "left")
+
+
+def _uncommon_words(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+    for slab in slabs(batches):
+        keys, _, borders = kn.entry_keys(Texts.of(slab["text"]), slab["model"].to_numpy())
+        words = pa.table({"digest": slab["digest"].take(owners(borders)), "key": keys.view(np.int64)})
+        uncommon = words.filter(find(vocabulary.value.keys, keys) < 0)
+        yield from uncommon.group_by(["digest", "key"], use_threads=False).aggregate([]).to_batches()
+
+
+def _rare_lookup(slab: pa.RecordBatch, key: str, value: str) -> kn.Lookup:
+    """Two fields of the rare entries that came with the texts."""
+    if "rare" not in slab.schema.names:
+        return kn.Lookup(np.empty(0, np.uint64), np.empty(0, np.int64))
+    entries = slab["rare"].flatten()
+    return kn.Lookup.of(entries.field(key).to_numpy(), entries.field(value).to_numpy())
+
+
+def _trigrams(slab: pa.RecordBatch, vocabulary: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    rare = _rare_lookup(slab, "key", "id")
+    return kn.trigrams(Texts.of(slab["text"]), slab["model"].to_numpy(), vocabulary.value, rare)
+
+
 def _trusted_trigrams(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[np.ndarray]:
     for slab in slabs(batches):
-        models = slab["model"].to_numpy().astype(np.uint64)
-        grams, counts = kn.trigrams(Texts.of(slab["text"]), models, *vocabulary.value)
-        yield np.repeat(models << kn.MODEL_SHIFT, counts) | grams
+        yield _trigrams(slab, vocabulary)[0]
 
 
 def _trigram_table(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -151,104 +236,146 @@ def _trigram_table(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.Recor
 
 def _continued_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for (parcel,) in tuples(batches):
-        yield read_counts(parcel)[0] & kn.BIGRAM_MASK
+        yield read_counts(parcel)[0][kn.BIGRAM]
 
 
 def _bigram_tables(home: int, keys: np.ndarray, counts: np.ndarray, shards: kn.Shards) -> pa.RecordBatch:
     last = shards.of_bigrams(keys)[1]
-    needing = range(home, last.max() + 1)
-    return pa.concat_batches([_table_row(at, 2, at > home, keys[last >= at], counts[last >= at]) for at in needing])
+    needed = ((at, last >= at) for at in range(home, last.max() + 1))
+    return pa.concat_batches([_table_row(at, 2, at > home, keys[:, own], counts[own]) for at, own in needed])
 
 
 def _table_row(shard: int, order: int, copy: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     described = {"shard": [shard], "order": pa.array([order], pa.int32()), "copy": [copy], "load": [counts.sum()]}
-    return pa.record_batch(described | {"parcel": [pack(gaps(keys), counts)]})
+    return pa.record_batch(described | {"parcel": [pack_counts(keys, counts)]})
+
+
+def _unigram_keys(models: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return models.astype(np.uint64) << MODEL_SHIFT | ids
 
 
 def _summary_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Unigram keys, and for counts of counts keys with the order and the count in place of two words."""
+    """Unigram keys, and for counts of counts keys with the order and the count in place of the word."""
     for order, parcel in tuples(batches):
         keys, counts = read_counts(parcel)
-        model = keys >> kn.MODEL_SHIFT << kn.MODEL_SHIFT
-        yield (model | order << kn.PREVIOUS_SHIFT | counts.view(np.uint64))[counts <= 4]
+        yield (_unigram_keys(keys[kn.MODEL], counts.view(np.uint64)) | order << ORDER_SHIFT)[counts <= 4]
         if order == 2:
-            yield keys & kn.UNIGRAM_MASK
+            yield _unigram_keys(keys[kn.MODEL], keys[-1])
 
 
-def _smoothing(keys: np.ndarray, totals: np.ndarray, models: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The unigrams, their counts, and the discounts by order less one, model and count."""
-    model, order = keys >> kn.MODEL_SHIFT, keys >> kn.PREVIOUS_SHIFT & kn.FIELD
-    unigram, higher = order == 0, order > 0
-    rare = unigram & (totals <= 4)
-    counts_of_counts = np.zeros((3, models, 4), np.int64)
-    np.add.at(counts_of_counts[0], (model[rare], totals[rare] - 1), 1)
-    counts_of_counts[order[higher] - 1, model[higher], (keys[higher] & kn.FIELD) - 1] = totals[higher]
-    return keys[unigram], totals[unigram], np.array([kn.estimate_discounts(rows) for rows in counts_of_counts])
+def _summary_order() -> Column:
+    return F.shiftright(F.col("key") % (1 << MODEL_SHIFT), ORDER_SHIFT)
+
+
+def _discounting(summary: DataFrame, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``totals``, ``spread`` and ``discounts`` of the smoothing, over all words, common or rare."""
+    count = F.when(_summary_order() == 0, F.least("total", F.lit(5))).otherwise(F.col("key") % (1 << ORDER_SHIFT))
+    classes = summary.groupBy(F.shiftright("key", MODEL_SHIFT), _summary_order(), count)
+    totals, counts_of_counts = np.zeros(len(sizes), np.int64), np.zeros((3, len(sizes), 5), np.int64)
+    for model, order, times, keys, total in classes.agg(F.count("*"), F.sum("total")).collect():
+        if order:
+            counts_of_counts[order - 1, model, times - 1] = total
+        else:
+            counts_of_counts[0, model, times - 1] = keys
+            totals[model] += total
+    discounts = np.array([kn.estimate_discounts(rows[:, :4]) for rows in counts_of_counts])
+    freed = (counts_of_counts[0] * discounts[0][:, [1, 2, 3, 3, 3]]).sum(axis=1)
+    # Besides the entries, the end of a text and an unknown shape can follow.
+    return totals, freed / (sizes + 2), discounts
 
 
 def _requests(
     batches: Iterable[pa.RecordBatch], shards: kn.Shards, lanes: np.ndarray, vocabulary: Broadcast, smoothing: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """For each lane, the documents that have trigrams there, and those trigrams with their counts."""
-    trained = np.unique(smoothing.value[0] >> kn.MODEL_SHIFT).view(np.int64)
+    """For each lane, the documents that have trigrams there, and those trigrams with their counts.
+
+    A trigram that ends in a rare word brings that word's unigram count along.
+    """
+    trained = np.flatnonzero(smoothing.value.totals)
     for slab in slabs(batches, REQUEST_SLAB_BYTES):
         slab = slab.filter(np.isin(slab["model"].to_numpy(), trained)).sort_by("doc_id")
         ids, models = slab["doc_id"].to_numpy(), slab["model"].to_numpy()
-        grams, lengths = kn.trigrams(Texts.of(slab["text"]), models, *vocabulary.value)
-        numbered = np.repeat(np.arange(len(ids), dtype=np.uint64) << kn.MODEL_SHIFT, lengths) | grams
-        grams, counts = np.unique(numbered, return_counts=True)
-        rows, shard = grams >> kn.MODEL_SHIFT, shards.of_trigrams(grams)
+        grams, lengths = _trigrams(slab, vocabulary)
+        # A row has one model, so its number can take that field.
+        grams[kn.MODEL] = np.repeat(np.arange(len(ids)), lengths)
+        grams, counts = count_keys(grams)
+        rows, shard = grams[kn.MODEL], shards.of_trigrams(grams)
+        rare_counts = _rare_lookup(slab, "unigram", "total").get(_unigram_keys(models[rows], grams[kn.WORD]), 0)
         addresses = lanes[shard] + (mix(ids) >> 1).view(np.int64)[rows] % np.diff(lanes)[shard]
 
         parcels = []
         for address, own in by_address(addresses):
             borders = run_borders(rows[own])
             askers = rows[own[borders[:-1]]]
-            fields = (grams[own] >> shift & kn.FIELD for shift in (kn.PREVIOUS_SHIFT, kn.EARLIER_SHIFT, 0))
-            parcels.append((address, pack(gaps(ids[askers]), models[askers], np.diff(borders), *fields, counts[own])))
+            asked = grams.take(own, axis=1)
+            fields = (field_gaps(asked[:2])[1], asked[kn.EARLIER], asked[kn.WORD], counts[own], rare_counts[own])
+            parcels.append((address, pack(gaps(ids[askers]), models[askers], np.diff(borders), *fields)))
         yield parcel_rows(parcels)
 
 
-def _answers(
-    batches: Iterable[pa.RecordBatch], partitions: int, vocabulary: Broadcast, smoothing: Broadcast
-) -> Iterator[pa.RecordBatch]:
+def _answers(batches: Iterable[pa.RecordBatch], partitions: int, smoothing: Broadcast) -> Iterator[pa.RecordBatch]:
     """Join each lane's requests, as they stream by, to the counts that came first.
 
     Costs go to even addresses and token counts to odd ones. Neighbouring ids travel together.
     """
-    unigram_keys, unigram_counts, discounts = smoothing.value
-    unigrams = kn.Order(unigram_keys, unigram_counts, discounts[0])
-    entries, ids = vocabulary.value
-    uniform = 1 / (np.bincount((entries >> kn.MODEL_SHIFT).view(np.int64), minlength=discounts.shape[1]) + 2)
-    shapes = np.sort((entries >> kn.MODEL_SHIFT << kn.MODEL_SHIFT | ids)[entries & kn.IS_WORD == 0])
+    smooth: _Smoothing = smoothing.value
 
     def sent(sums: list[Tally]) -> Iterator[pa.RecordBatch]:
         for kind, (askers, totals) in enumerate(tally.totals() for tally in sums):
             yield send_counts(askers, totals, mix(askers >> 10) % partitions * 2 + kind)
 
     for _, lane in groupby(tuples(batches), itemgetter(0)):
-        tables, orders, sums = {2: Tally(), 3: Tally()}, {}, [Tally(), Tally()]
-        for _, parcel, order in lane:
+        tables, sums = {2: Tally(), 3: Tally()}, [Tally(), Tally()]
+        for order, table in tables.items():
+            table.add(np.empty((order + 1, 0), np.uint32), np.empty(0, np.int64))
+        for order, rows in groupby(lane, itemgetter(2)):
+            parcels = map(itemgetter(1), rows)
             if order != REQUEST:
-                tables[order].add(*read_counts(parcel))
+                for parcel in parcels:
+                    tables[order].add(*read_counts(parcel))
                 continue
-            orders = orders or {n: kn.Order(*tables.pop(n).totals(), discounts[n - 1]) for n in (2, 3)}
-            steps, models, lengths, previous, earlier, word, counts = unpack(parcel)
-            model, counts = np.repeat(models, lengths.view(np.int64)), counts.view(np.int64)
-            keys = model << kn.MODEL_SHIFT | previous << kn.PREVIOUS_SHIFT | earlier << kn.EARLIER_SHIFT | word
-
-            chance = unigrams.interpolate(keys & kn.UNIGRAM_MASK, uniform[model])
-            chance = orders[3].interpolate(keys, orders[2].interpolate(keys & kn.BIGRAM_MASK, chance))
-            chance[(word == kn.UNKNOWN) | (find(shapes, keys & kn.UNIGRAM_MASK) >= 0)] /= SPELLINGS_PER_SHAPE
-            costs = np.rint(-COST_UNITS * np.log(chance)).astype(np.int64) * counts
-            for tally, values in zip(sums, (costs, counts)):
-                tally.add(np.cumsum(steps), sums_between(values, borders_of(lengths.view(np.int64))))
-            if sums[0].distinct > MAX_KEYS_IN_TASK:
-                yield from sent(sums)
-                sums = [Tally(), Tally()]
+            orders = {n: kn.Order(*tables.pop(n).totals(), smooth.discounts[n - 1]) for n in (2, 3)}
+            for askers, lengths, keys, counts, rare_counts in _gathered_requests(parcels):
+                for tally, values in zip(sums, (_costs(keys, rare_counts, orders, smooth) * counts, counts)):
+                    tally.add(askers, sums_between(values, borders_of(lengths)))
+                if sums[0].distinct > MAX_KEYS_IN_TASK:
+                    yield from sent(sums)
+                    sums = [Tally(), Tally()]
         yield from sent(sums)
 
 
+def _gathered_requests(parcels: Iterable[bytes]) -> Iterator[list[np.ndarray]]:
+    """Of many parcels at a time: document ids, their numbers of trigrams, those, their counts and rare counts."""
+    parts, size = [], 0
+    for parcel in parcels:
+        steps, models, lengths, previous_gaps, earlier, word, *counts = unpack(parcel)
+        lengths = lengths.view(np.int64)
+        rows, previous = from_field_gaps([gaps(owners(borders_of(lengths))), previous_gaps])
+        keys = np.array([models[rows], previous, earlier, word], np.uint32)
+        parts.append((np.cumsum(steps), lengths, keys, *(column.view(np.int64) for column in counts)))
+        size += len(word)
+        if size >= TRIGRAMS_PER_LOOKUP:
+            yield [np.concatenate(column, axis=-1) for column in zip(*parts)]
+            parts, size = [], 0
+    if parts:
+        yield [np.concatenate(column, axis=-1) for column in zip(*parts)]
+
+
+def _costs(keys: np.ndarray, rare_counts: np.ndarray, orders: dict[int, kn.Order], smooth: _Smoothing) -> np.ndarray:
+    """The cost of each trigram. Distinct ones are looked up once and in order, which spares the cache."""
+    order, borders = sorted_runs(keys, stable=False)
+    firsts = order[borders[:-1]]
+    keys = keys.take(firsts, axis=1)
+    model, unigrams = keys[kn.MODEL], _unigram_keys(keys[kn.MODEL], keys[kn.WORD])
+    seen = smooth.unigrams.get(unigrams, 0) + rare_counts[firsts]
+    chance = (seen - smooth.discounts[0, model, np.minimum(seen, 3)] + smooth.spread[model]) / smooth.totals[model]
+    chance = orders[3].interpolate(keys, orders[2].interpolate(keys[kn.BIGRAM], chance))
+    chance[(keys[kn.WORD] == kn.UNKNOWN) | (find(smooth.shapes, unigrams) >= 0)] /= SPELLINGS_PER_SHAPE
+    costs = np.empty(len(order), np.int64)
+    costs[order] = np.repeat(np.rint(-COST_UNITS * np.log(chance)), np.diff(borders))
+    return costs
+
+
 def _document_sums(address: int, ids: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
     tokens = totals * (address % 2)
     return pa.record_batch({"doc_id": ids.view(np.int64), "cost": totals - tokens, "tokens": tokens})

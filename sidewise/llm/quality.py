@@ -30,7 +30,6 @@ class QualitySettings:
     fence: float = 3.0
     trusted_quantile: float = 0.99
     prior_words: int = 10
-    vocabulary_size: int = 16_000
 
 
 @distilled
@@ -48,7 +47,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySett
     doc_id = F.col("doc_id").cast("long")
     docs = docs.select(doc_id, "lang", F.when(F.col("text").rlike(WORD), F.col("text")).alias("text"))
     trusted_ids = trusted_ids.select(doc_id).distinct()
-    model = train_trigram_model(attach(docs, trusted_ids, ["doc_id"], "left_semi"), settings.vocabulary_size)
+    model = train_trigram_model(attach(docs, trusted_ids, ["doc_id"], "left_semi"))
 
     scored = materialize(
         docs.selectExpr("doc_id", "struct(lang) AS key", "text IS NULL AS blank", "xxhash64(text) AS digest")

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sidewise.llm import counting
-from sidewise.llm.kernels.parcels import gaps, pack, unpack
+from sidewise.llm.kernels.parcels import count_keys, gaps, pack, pack_counts, read_counts, unpack
 
 
 @given(st.lists(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 300)), max_size=3))
@@ -14,6 +14,12 @@ def test_parcels_give_back_their_columns(columns):
     assert [np.cumsum(column).tolist() for column in unpack(parcel)] == columns
 
 
+@given(st.lists(st.tuples(*[st.integers(0, 2**32 - 1) | st.sampled_from([0, 1, 2**32 - 1])] * 4)))
+def test_wide_keys_are_counted_and_packed_without_loss(grams):
+    keys, counts = read_counts(pack_counts(*count_keys(np.array(grams * 2, np.uint32).reshape(-1, 4).T)))
+    assert list(zip(map(tuple, keys.T.tolist()), counts.tolist())) == sorted(Counter(grams * 2).items())
+
+
 def test_each_group_keeps_its_most_frequent_keys_and_no_part_of_a_tie(spark, monkeypatch):
     monkeypatch.setattr(counting, "MAX_KEYS_IN_TASK", 2)
     other = 1 << counting.GROUP_SHIFT

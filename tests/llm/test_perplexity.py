@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +73,34 @@ def test_sharded_perplexities_equal_those_of_a_plain_model_of_the_other_half(spa
     assert {row.doc_id: row.tokens for row in scored} == {row.doc_id: len(row.text.split()) + 1 for row in halved}
 
 
+def assert_perplexities_of_a_plain_model(docs, trusted, **options):
+    half = F.pmod(F.xxhash64("text"), 2).alias("half")
+    taught = trusted.select("text", half).collect()
+    models = [PlainKneserNey([row.text for row in taught if row.half == own]) for own in (0, 1)]
+    rows = docs.select("doc_id", "text", half).collect()
+    expected = {row.doc_id: models[1 - row.half].perplexity(row.text) for row in rows}
+    scored = perplexities(docs, train_trigram_model(trusted, **options)).collect()
+    assert {row.doc_id: row.perplexity for row in scored} == pytest.approx(expected, rel=0.003)
+    return models
+
+
+def test_every_word_seen_twice_is_modelled_however_many_there_are(spark):
+    words = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 70_000)]
+    # Trailing spaces send the same words to both halves.
+    trusted = documents(spark, [(number, " ".join(words) + " " * number, "aa") for number in range(10)])
+    texts = [words[:40], words[30_000:30_040], words[-40:], words[:-40:-1], ["never", "taught", *words[-5:]]]
+    docs = documents(spark, [(number, " ".join(text), "aa") for number, text in enumerate(texts)])
+    assert [len(model.words) for model in assert_perplexities_of_a_plain_model(docs, trusted)] == [70_000, 70_000]
+
+
+def test_words_beyond_the_broadcast_are_scored_like_all_others(spark, group_limit):
+    draw = random.Random(11)
+    texts = [prose(draw, draw.randrange(150)) for _ in range(100)] + ["", "ka", "never taught"]
+    docs = documents(spark, [(number, text, "aa") for number, text in enumerate(texts + texts[:3])])
+    with group_limit(100):
+        assert_perplexities_of_a_plain_model(docs, docs.where("doc_id < 80"), max_broadcast_words=20)
+
+
 def test_junk_goes_by_its_own_language_and_odd_rows_have_their_verdicts(spark):
     draw = random.Random(7)
     clean = [(number, prose(draw, 200, lang), lang) for number, lang in enumerate(["aa", "bb"] * 100)]
