@@ -79,12 +79,15 @@ def fetch_sorted(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def frequent_keys(
-    rows: DataFrame, keys_of: KeySource, per_group: int, min_count: int = 1
+    rows: DataFrame, keys_of: KeySource, per_group: int | None, min_count: int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
     """Count all keys, and fetch each group's ``per_group`` most frequent ones, in order, with their counts.
 
     Keys that tie at the cut are all left out, so the result does not depend on the partitioning.
+    With None for a number, all keys are fetched.
     """
+    if per_group is None:
+        return fetch_sorted(key_totals(rows, keys_of, min_count))
     with scratch_scope():
         totals = materialize(key_totals(rows, keys_of, min_count))
         totals = totals.withColumn("group", F.shiftrightunsigned("key", GROUP_SHIFT))

@@ -30,8 +30,8 @@ def grams_of(texts: Texts, order: int) -> np.ndarray:
 
 
 class _Level(NamedTuple):
-    """The nodes of one depth: counts by gram; and by context their sum, their number, and what those
-    same symbols count in the parent."""
+    """The nodes of one depth: counts by gram; and by context their sum, the weight of an escape, and
+    what those same symbols count in the parent."""
 
     grams: np.ndarray
     counts: np.ndarray
@@ -42,21 +42,30 @@ class _Level(NamedTuple):
 
 
 class ContextTree:
-    """The frozen statistics of one language."""
+    """The frozen statistics of one language, from all its grams.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    If only some are ``kept``, the others of full length are coded by an escape, which gets their weight.
+    They still count in their contexts and in all shorter ones, so a kept gram's code length is unchanged.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, kept: np.ndarray | None = None):
         self._levels: list[_Level] = []
         for depth in range(order + 1):
             shorter, inverse = np.unique(_cut(grams, depth), return_inverse=True)
             summed = np.bincount(inverse, counts).astype(np.int64)
             borders = run_borders(shorter >> 8)
+            weights = np.repeat(sums_between(summed + 1, borders), np.diff(borders))
+            if depth == order and kept is not None:
+                stays = np.isin(shorter, kept)
+                shorter, summed, weights = shorter[stays], summed[stays], weights[stays]
+                borders = run_borders(shorter >> 8)
             in_parent = np.ones_like(summed)
             if depth:
                 parent = self._levels[-1]
                 in_parent = parent.counts[find(parent.grams, _cut(shorter, depth - 1))]
             contexts = shorter[borders[:-1]] >> 8
             totals, excluded = sums_between(summed, borders), sums_between(in_parent, borders)
-            self._levels.append(_Level(shorter, summed, contexts, totals, np.diff(borders), excluded))
+            self._levels.append(_Level(shorter, summed, contexts, totals, weights[borders[:-1]] - totals, excluded))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each gram's symbol.

@@ -25,10 +25,11 @@ SCORING_SLAB_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, byte grams of ``order + 1`` bytes and their counts."""
+    """For each language, byte grams of ``order + 1`` bytes with their counts, and the tree that codes by them."""
 
     order: int
     counts: dict[str, tuple[np.ndarray, np.ndarray]]
+    trees: dict[str, ContextTree]
 
 
 def languages_of(docs: DataFrame) -> list[str]:
@@ -43,21 +44,30 @@ def language_number(languages: Sequence[str]) -> Column:
     return F.nullif(F.array_position(listed, F.col("lang")), F.lit(0)) - 1
 
 
-def train_language_model(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModel:
+def train_language_model(labelled: DataFrame, order: int = 3, max_grams: int | None = None) -> LanguageModel:
     """Count the byte contexts of every whole ``text`` under its ``lang``.
 
-    ``max_grams`` bounds the model that is broadcast: each language keeps its equal share of them,
-    the most frequent ones, and codes the rest by escaping to shorter contexts. Rows with a null
-    language or without text teach nothing, and repeated rows count again.
+    The model holds every gram, unless ``max_grams`` asks for a smaller broadcast. Each language then
+    keeps its equal share of the longest ones, the most frequent, and codes the rest by escaping to
+    shorter contexts, which are always counted over all text. Rows with a null language or without
+    text teach nothing, and repeated rows count again.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}")
     languages = languages_of(labelled)
-    texts = labelled.select(language_number(languages).alias("language"), "text").dropna()
-    share = max_grams // max(len(languages), 1)
-    keys, counts = frequent_keys(on_all_cores(texts), partial(_gram_keys, order=order), share)
-    groups, grams = np.divmod(keys, 1 << GROUP_SHIFT)
-    return LanguageModel(order, {languages[n]: (grams[groups == n], counts[groups == n]) for n in np.unique(groups)})
+    texts = on_all_cores(labelled.select(language_number(languages).alias("language"), "text").dropna())
+
+    def counted(share: int | None) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        keys, counts = frequent_keys(texts, partial(_gram_keys, order=order), share)
+        groups, grams = np.divmod(keys, 1 << GROUP_SHIFT)
+        return {language: (grams[groups == n], counts[groups == n]) for n, language in enumerate(languages)}
+
+    whole = {language: found for language, found in counted(None).items() if len(found[0])}
+    if max_grams is None:
+        return LanguageModel(order, whole, {language: ContextTree(*whole[language], order) for language in whole})
+    kept = counted(max_grams // max(len(languages), 1))
+    trees = {language: ContextTree(*whole[language], order, kept[language][0]) for language in whole}
+    return LanguageModel(order, {language: kept[language] for language in whole}, trees)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -68,11 +78,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     letter, and every text if the model is empty, is ``und`` with score 0 and null bits. Every row
     gives one row, also if it is repeated or its id is null. Other columns are ignored.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(model.counts)
+    trees = docs.sparkSession.sparkContext.broadcast(model.trees)
     lettered = F.when(F.col("text").rlike(r"\p{L}") & F.lit(bool(model.counts)), F.col("text"))
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), lettered.alias("text")))
     schema = "doc_id long, lang_pred string, score double, code_bits double"
-    return map_batches(texts, partial(_identify, counts=counts, order=model.order), schema)
+    return map_batches(texts, partial(_identify, shared=trees, order=model.order), schema)
 
 
 def _gram_keys(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
@@ -82,8 +92,8 @@ def _gram_keys(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[np.nda
         yield np.repeat(groups, np.diff(texts.borders)) | grams_of(texts, order)
 
 
-def _identify(batches: Iterable[pa.RecordBatch], counts: Broadcast, order: int) -> Iterator[pa.RecordBatch]:
-    trees = {language: ContextTree(*counted, order) for language, counted in sorted(counts.value.items())}
+def _identify(batches: Iterable[pa.RecordBatch], shared: Broadcast, order: int) -> Iterator[pa.RecordBatch]:
+    trees = dict(sorted(shared.value.items()))
     names = pa.array([*trees, UNDETERMINED])
     for slab in slabs(batches, SCORING_SLAB_BYTES):
         texts = Texts.of(slab["text"])

@@ -53,9 +53,10 @@ def test_code_lengths_and_scores_equal_those_of_a_plain_coder(spark, order):
         assert row[1:] == (best, pytest.approx(score), pytest.approx(bits[best]))
 
 
-def test_the_chances_of_all_bytes_sum_to_one_in_any_context():
+@pytest.mark.parametrize("kept", [None, slice(None, None, 2), slice(0)], ids=["whole", "half", "no gram"])
+def test_the_chances_of_all_bytes_sum_to_one_in_any_context(kept):
     grams, counts = np.unique(grams_of(Texts.of(pa.array(["abracadabra", "cadbury"])), 2), return_counts=True)
-    tree = ContextTree(grams.astype(np.uint64), counts, 2)
+    tree = ContextTree(grams.astype(np.uint64), counts, 2, grams[kept] if kept else None)
     for context in (b"ra", b"za", b"zz", b"\xff\xff"):
         following = np.arange(256, dtype=np.uint64) | int.from_bytes(context) << 8
         assert np.exp2(-tree.bits(following)).sum() == pytest.approx(1)
@@ -71,6 +72,25 @@ def test_odd_rows_ties_and_a_bounded_model(spark):
     ]
 
 
+def test_a_bounded_model_codes_by_the_statistics_of_all_training_text(spark):
+    training = ["abab" * 50] * 3 + ["abac", "abaz", "xyz"]
+    model = train_language_model(documents(spark, [(0, text, "aa") for text in training]), max_grams=5)
+    assert len(model.counts["aa"][0]) == 5
+    texts = ["ababab", "q", "qyz"]
+    bits = dict(identify_language(documents(spark, texts), model).select("doc_id", "code_bits").collect())
+    plain = [plain_code_length(training, text, 3) for text in texts]
+    assert bits[0] == pytest.approx(plain[0])
+    # After an unknown byte, the next two are coded in short contexts that only dropped grams hold.
+    assert bits[2] - bits[1] == pytest.approx(plain[2] - plain[1])
+
+
+def test_no_gram_is_dropped_unless_a_bound_is_given(spark):
+    # Random characters, made up for the test.
+    text = np.random.default_rng(1).integers(33, 127, 2_200_000, np.uint8).tobytes().decode()
+    grams, counts = train_language_model(documents(spark, [(1, text, "aa")])).counts["aa"]
+    assert len(grams) > 2_000_000 and counts.sum() == len(text)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert rows_of(identify_language(documents(spark, ["words"]), model)) == [(0, "und", 0, None)]
