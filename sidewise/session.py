@@ -1,12 +1,16 @@
-"""A Spark session with the settings that suit this library's jobs."""
+"""A Spark session with the settings that suit this library's jobs, and a way to lend some to any other session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 ALLOW_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,11 +21,17 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows an object to repeat a key; the last value counts.
     ALLOW_REPEATED_JSON_KEYS: "true",
+    # Ten thousand wide rows, Spark's own batch, are many times more than a task works on at once.
+    ARROW_BATCH_BYTES: "8m",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_lock = Lock()
+_own_values: dict[tuple[SparkSession, str], str | None] = {}
+_borrowers: Counter = Counter()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
@@ -29,3 +39,28 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def borrowed_setting(spark: SparkSession, key: str, value: str) -> Iterator[str | None]:
+    """Give a session a setting for the work done inside, and yield the value that it has otherwise.
+
+    Threads may borrow the same value at the same time. The last one to leave puts the session's own back.
+    """
+    loan = (spark, key)
+    with _lock:
+        if not _borrowers[loan]:
+            _own_values[loan] = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+        _borrowers[loan] += 1
+    try:
+        yield _own_values[loan]
+    finally:
+        with _lock:
+            _borrowers[loan] -= 1
+            if not _borrowers[loan]:
+                del _borrowers[loan]
+                if (own := _own_values.pop(loan)) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, own)
