@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce, wraps
 from typing import ParamSpec
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise.operators.scratch import Snapshot, materialize, new_folder, scratch_scope
+from sidewise.session import ARROW_BATCH_BYTES, SETTINGS, borrowed_setting
 
 MAX_BROADCAST_BYTES = "spark.sidewise.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 16 << 20
@@ -21,8 +23,7 @@ BLOOM_ROW_BYTES = 16
 BLOOM_BITS_PER_KEY = 3
 MIN_KEYS_PER_WORD, MAX_KEYS_PER_WORD = 4, 16
 
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-DEFAULT_ARROW_BATCH_BYTES = 8 << 20
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Arguments = ParamSpec("Arguments")
 BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
@@ -33,6 +34,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes of findings or of a model that may be sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Limit the bytes of an Arrow batch for the jobs run inside, unless the session has a limit of its own."""
+    return borrowed_setting(spark, ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES]))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer partitions than there are cores. A larger one is not shuffled.
 
@@ -47,12 +58,8 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """Like ``mapInArrow``, within a small and steady amount of memory outside the heap.
 
-    Spark's own batches of ten thousand texts are many times larger than a task works on at once, so
-    the session gets a limit unless it has one. Workers outlive their tasks, so what the allocators
-    would hold on to is given back as the work goes on.
+    Workers outlive their tasks, so what the allocators would hold on to is given back as the work goes on.
     """
-    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, str(DEFAULT_ARROW_BATCH_BYTES))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in function(batches):
@@ -72,7 +79,7 @@ def attach(wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "
     """
     keys, size = list(keys), F.octet_length(F.to_json(F.struct("*")))
     written = Snapshot(narrow, F.sum(size).alias("bytes"), F.count("*").alias("rows"))
-    limit = int(wide.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    limit = max_broadcast_bytes(wide.sparkSession)
     if (written.totals["bytes"] or 0) <= limit:
         return wide.join(F.broadcast(written.rows), keys, how)
 
@@ -104,7 +111,7 @@ def distilled(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, D
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         folder = new_folder(rows.sparkSession, "result")
-        with scratch_scope():
+        with scratch_scope(), small_batches(rows.sparkSession):
             result = operator(rows, *arguments, **options)
             result.write.mode("append").parquet(folder.path)
         return rows.sparkSession.read.schema(result.schema).parquet(folder.path)
@@ -112,6 +119,21 @@ def distilled(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, D
     return run
 
 
+def in_waves(spark: SparkSession, count: int, wave: Callable[[int], DataFrame]) -> DataFrame:
+    """All rows of ``wave(0)`` to ``wave(count - 1)``, computed one after the other.
+
+    Each result is written down, after which the shuffle files and scratch tables behind it are freed.
+    So the disks hold one wave at a time, and a lost executor sets back only the wave under way.
+    """
+    folder = new_folder(spark, "waves")
+    with borrowed_setting(spark, FREE_SHUFFLE_FILES, "true"), small_batches(spark):
+        for number in range(count):
+            with scratch_scope():
+                result = wave(number)
+                result.write.mode("append").parquet(folder.path)
+    return spark.read.schema(result.schema).parquet(folder.path)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
     """Fetch a table that must be small, and fail rather than cut it off if it is not."""
     head = rows.limit(limit + 1).collect()
