@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise.llm import recipe
 from sidewise.llm.embeddings import EmbeddingSettings, near_duplicate_vectors
 from sidewise.llm.frames import attach
 from sidewise.llm.language import identify_language, train_language_model
+from sidewise.llm.licences import scan_licences
 from sidewise.llm.minhash import MinHashSettings, near_duplicates
+from sidewise.llm.notices import MENTIONS
 from sidewise.llm.quality import judge_quality
 from sidewise.llm.recipe import read_table
 from sidewise.llm.repetition import judge_repetition
@@ -68,3 +70,22 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the well-labelled ones, and whether its language keeps it."""
     return judge_quality(read_table(spark, data_dir, "documents"), recipe.trusted_ids(spark, data_dir))
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences and best score. The base columns count only bare mentions of the main families."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    mentions = F.filter("matches", lambda match: match["template"].isin([template.name for template in MENTIONS]))
+    return scan_licences(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(mentions).cast("long").alias("n_base"),
+        F.array_min(mentions["word"]).alias("first_word"),
+        F.array_max(mentions["word"]).alias("last_word"),
+        labels(mentions).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
