@@ -11,7 +11,7 @@ from sidewise.functions.times import parse_instant
 from sidewise.ingest.batches import current_records
 from sidewise.ingest.chains import walk_chains
 from sidewise.ingest.flatten import flat_matches
-from sidewise.ingest.pages import page_elements, unpack_responses
+from sidewise.ingest.pages import opens_pages, page_elements, unpack_responses
 from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import materialize
@@ -57,6 +57,7 @@ def sort_match_records(feed: DataFrame, store: Store) -> None:
     )
 
 
+@opens_pages
 def field_profile(responses: DataFrame) -> DataFrame:
     """Per resource and top-level key of its records: how often it is there or null, and its kinds of value."""
     elements = page_elements(drop_copies(responses, "response_id"))
@@ -78,6 +79,7 @@ def field_profile(responses: DataFrame) -> DataFrame:
     )
 
 
+@opens_pages
 def paging_losses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """For each request whose chain is complete, the records that upstream announced against those that came.
 

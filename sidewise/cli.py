@@ -5,18 +5,19 @@ from __future__ import annotations
 import argparse
 import json
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from sidewise import defaults, schemas
-from sidewise.operators.scratch import new_folder
+from sidewise.ingest.loading import fetch_pending, list_unfinished
+from sidewise.operators.scratch import materialize, new_folder
 from sidewise.plans.freshness import FetchWindow
 from sidewise.registry import ready_made
 from sidewise.reports.catalog import describe
-from sidewise.reports.exports import export_for_reading, export_tables
+from sidewise.reports.exports import ForeignFilesError, export, export_for_reading, export_tables
 from sidewise.reports.store import store_reports
 from sidewise.session import get_session
 from sidewise.sources.dataset import Dataset
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (MissingTableError, OpenPlanError, UpstreamError) as error:
+    except (ForeignFilesError, MissingTableError, OpenPlanError, UpstreamError) as error:
         raise SystemExit(str(error)) from error
 
 
@@ -54,6 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     command("abandon", _abandon, "store")
     command("catalog", _catalog, "store")
+    command("rebucket", _rebucket, "store")
+    command("retired", _retired, "store")
     command("export", _export, "store", "target").add_argument("--format", choices=["parquet", "json"], default="json")
     command("stream", _stream, "store", "landing").add_argument("--interval", help="keep running, like '30 seconds'")
 
@@ -69,8 +72,13 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--feeds", help="a data folder with decoded feeds")
     source.add_argument("--service", help=f"the service's base url; the token is read from {TOKEN_VARIABLE}")
     sync.add_argument("--landing", help="keep the service's answers here; give it again only to resume")
-    sync.add_argument("--lanes", type=int, default=FetchPolicy.lanes, help="calls in flight at once")
-    sync.add_argument("--pause", type=float, default=FetchPolicy.pause_seconds, help="seconds between events")
+    fetch = command("fetch", _fetch, "store", "requests", "landing")
+    fetch.add_argument("--no-retry", action="store_true", help="leave out requests that the service has failed")
+    for subparser in (sync, fetch):
+        subparser.add_argument("--lanes", type=int, default=FetchPolicy.lanes, help="calls in flight at once")
+        subparser.add_argument("--pause", type=float, default=FetchPolicy.pause_seconds, help="seconds between events")
+        subparser.add_argument("--wave", type=int, default=FetchPolicy.wave_requests, help="requests landed together")
+        subparser.add_argument("--repeat-filters", action="store_true", help="add the first page's filters to links")
     sync.add_argument("--region", default=defaults.REGION)
     sync.add_argument("--since", type=date.fromisoformat, default=defaults.SINCE.date())
     sync.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
@@ -92,7 +100,11 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    _deliver({options.name: ready_made()[options.name](get_session(), options.data)}, options.output)
+    result = ready_made()[options.name](get_session(), options.data)
+    if options.output:
+        print(json.dumps({options.name: export(result, f"{options.output}/{options.name}")}))
+    else:
+        result.show()
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -111,6 +123,29 @@ def _refresh(options: argparse.Namespace) -> None:
     print(json.dumps(asdict(refresh(Store(spark, options.store), _upstream(spark, options), settings))))
 
 
+def _fetch(options: argparse.Namespace) -> None:
+    """Land the service's answers to a Parquet table of requests, going on where an earlier run stopped."""
+    spark, service = get_session(), _live_service(options)
+    requests = spark.read.schema(schemas.REQUESTS).parquet(options.requests)
+    steps = materialize(fetch_pending(requests, options.landing, service, retry=not options.no_retry))
+    list_unfinished(Store(spark, options.store), steps)
+    print(json.dumps(dict(steps.where("outcome != 'more'").groupBy("outcome").count().collect())))
+
+
+def _rebucket(options: argparse.Namespace) -> None:
+    """Write a store's tables anew in the buckets that the session's settings ask for."""
+    store = Store(get_session(), options.store)
+    print(json.dumps({name: store.table(name).rebucket().batch_rows for name in store.read_all(*schemas.TABLES)}))
+
+
+def _retired(options: argparse.Namespace) -> None:
+    """List the folders of a store's tables that may be removed once no running job reads them."""
+    store = Store(get_session(), options.store)
+    for name in schemas.TABLES:
+        for folder in store.table(name).retired_folders():
+            print(folder)
+
+
 def _abandon(options: argparse.Namespace) -> None:
     """Give up a refresh that stopped, so that the next one may have other settings."""
     print(json.dumps({"abandoned": abandon_plan(Store(get_session(), options.store))}))
@@ -131,7 +166,13 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _report(options: argparse.Namespace) -> None:
     """Make a store's event directory and ranking summary, and the reports on its events."""
-    _deliver(store_reports(Store(get_session(), options.store), options.event), options.output)
+    reports = store_reports(Store(get_session(), options.store), options.event)
+    if options.output:
+        print(json.dumps(export_tables(reports, options.output)))
+        return
+    for name, table in reports.items():
+        print(name)
+        table.show()
 
 
 def _catalog(options: argparse.Namespace) -> None:
@@ -154,16 +195,14 @@ def _match_shape(options: argparse.Namespace) -> RefreshSettings:
 def _upstream(spark: SparkSession, options: argparse.Namespace) -> Upstream:
     if options.feeds:
         return FeedUpstream(Dataset(spark, options.feeds))
-    if TOKEN_VARIABLE not in os.environ:
-        raise SystemExit(f"Set {TOKEN_VARIABLE} to the service's access token")
-    service = LiveService(HttpTransport(os.environ[TOKEN_VARIABLE]), FetchPolicy(options.lanes, options.pause))
-    return ServiceUpstream(spark, options.service, service, options.landing or new_folder(spark, "landing").path)
+    landing = options.landing or new_folder(spark, "landing").path
+    return ServiceUpstream(spark, options.service, _live_service(options), landing)
 
 
-def _deliver(tables: Mapping[str, DataFrame], output: str | None) -> None:
-    if output:
-        print(json.dumps(export_tables(tables, output)))
-        return
-    for name, table in tables.items():
-        print(name)
-        table.show()
+def _live_service(options: argparse.Namespace) -> LiveService:
+    if TOKEN_VARIABLE not in os.environ:
+        raise SystemExit(f"Set {TOKEN_VARIABLE} to the service's access token")
+    policy = FetchPolicy(
+        options.lanes, options.pause, wave_requests=options.wave, repeat_filters=options.repeat_filters
+    )
+    return LiveService(HttpTransport(os.environ[TOKEN_VARIABLE]), policy)

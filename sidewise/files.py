@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -21,25 +19,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """Names and sizes of a folder's files, without hidden ones. A missing folder has none."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return {}
-    sizes = {status.getPath().getName(): status.getLen() for status in system.listStatus(location)}
-    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root, without a closing slash."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that fit a glob pattern."""
+    system, location = _locate(spark, pattern)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    # Joined in the JVM, as fetching them one by one takes a call each.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
 
-def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
-    """How many files there are in a series numbered from 1 without gaps, found without listing them."""
-    present, absent = 0, 1
-    while exists(spark, path_of(absent)):
-        present, absent = absent, 2 * absent
-    return bisect_left(range(absent), True, present + 1, key=lambda number: not exists(spark, path_of(number))) - 1
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they are there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file another path on the same file system. An existing one is never replaced."""
+    """Give a folder another path on the same file system, in one step. An existing one is never replaced."""
     system, old = _locate(spark, source)
     _, new = _locate(spark, target)
     system.mkdirs(new.getParent())
@@ -57,32 +59,36 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small text file appear whole or not at all. An existing one is never replaced."""
-    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file. An existing one is never replaced."""
+    system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, path)
 
 
 class OwnFolder:
     """A newly made, uniquely named folder: the only kind of path this library ever removes.
 
-    It goes when ``remove`` is called, or else when the application ends, unless ``keep`` is called first.
+    It goes when ``remove`` is called, or else when the application ends, unless it is published first.
     """
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = f"{parent}/sidewise-{purpose}-{uuid.uuid4().hex}"
+        self._spark, self.path = spark, f"{parent}/sidewise-{purpose}-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
-    def keep(self) -> None:
+    def publish(self, target: str) -> None:
+        """Make the folder appear whole at ``target``, where it stays for good. Fails if something is there."""
+        move(self._spark, self.path, target)
+        # Where another writer came in between, some file systems put the folder inside theirs.
+        if exists(self._spark, f"{target}/{posixpath.basename(self.path)}"):
+            raise FileExistsError(f"{target} has already been written")
         self._system.cancelDeleteOnExit(self._location)
+        self.path = target
 
     def remove(self) -> None:
         self._system.delete(self._location, True)

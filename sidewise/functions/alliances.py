@@ -6,18 +6,16 @@ from pyspark.sql import functions as F
 from sidewise.defaults import COLORS
 
 
-def alliance_score(alliances: Column, color: str) -> Column:
-    """The score of the last alliance of a colour."""
-    of_color = F.filter(alliances, lambda alliance: alliance["color"] == color)
-    return F.try_element_at(of_color, F.lit(-1))["score"]
-
-
-def alliance_team(alliances: Column, color: str, slot: int) -> Column:
-    """The team at a position, from the last alliance of a colour whose list is that long."""
-    long_enough = F.filter(
-        alliances, lambda alliance: (alliance["color"] == color) & (F.size(alliance["teams"]) > slot)
-    )
-    return F.try_element_at(long_enough, F.lit(-1))["teams"][slot]["team"]
+def alliance_of(alliances: Column, color: Column) -> Column:
+    """The last alliance of a colour, or null. Where earlier ones list more teams, those fill the further slots."""
+
+    def overlaid(earlier: Column, later: Column) -> Column:
+        own, under = (F.coalesce(alliance["teams"], F.array()) for alliance in (later, earlier))
+        teams = F.concat(own, F.slice(under, F.size(own) + 1, F.size(under)))
+        return F.when(earlier.isNull(), later).otherwise(later.withField("teams", teams))
+
+    none = F.get(alliances, -1)
+    return F.aggregate(F.filter(alliances, lambda alliance: alliance["color"] == color), none, overlaid)
 
 
 def side_teams(color: str) -> Column:

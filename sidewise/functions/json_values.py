@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
 
 
 def entries(value: Column) -> Column:
@@ -14,6 +15,36 @@ def whole_number(value: Column) -> Column:
     return F.to_json(value).try_cast("long")
 
 
+def strictly_typed(column: str, kind: DataType) -> Column:
+    """A JSON value as a declared type, with null for each number or flag inside that is anything else.
+
+    A plain cast would invent values: 2 for ``2.9``, 1 for ``true``, true for ``7``. Text fields take any
+    value as it is written, which loses nothing.
+    """
+    # The one-element array makes Spark open the value once rather than for each field.
+    opened = f"try_variant_get(`{column}`, '$', '{_undecided(kind).simpleString()}')"
+    return F.expr(f"transform(array({opened}), opened -> {_decided('opened', kind)})[0]")
+
+
+def _undecided(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _undecided(field.dataType)) for field in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_undecided(kind.elementType))
+    return kind if isinstance(kind, StringType) else VariantType()
+
+
+def _decided(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        fields = (f"'{field.name}', {_decided(f'{value}.`{field.name}`', field.dataType)}" for field in kind)
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, element -> {_decided('element', kind.elementType)})"
+    if isinstance(kind, BooleanType):
+        return f"try_element_at(map('true', true, 'false', false), to_json({value}))"
+    return value if isinstance(kind, StringType) else f"try_cast(to_json({value}) AS {kind.simpleString()})"
+
+
 def json_kind(value: Column) -> Column:
     """'array', 'boolean', 'fraction', 'integer' (any whole number), 'object' or 'string'; null for null."""
     kinds_by_type = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'BIGINT', 'integer')")

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.ingest.flatten import FLATTENERS
-from sidewise.ingest.pages import decode_elements
 from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.versions import latest
 from sidewise.sources.store import Change, Store
@@ -41,12 +40,6 @@ class Batch:
     def of_feed(cls, resource: str, feed: DataFrame) -> Batch:
         return cls.of_records(resource, feed.withColumnRenamed("seq", "_seq"), FEED_ORIGIN)
 
-    @classmethod
-    def of_elements(cls, resource: str, elements: DataFrame) -> Batch:
-        """The resource's records among the elements of pages."""
-        records = decode_elements(elements.where(F.col("resource") == resource), resource, page_origin())
-        return cls.of_records(resource, records, PAGE_ORIGIN)
-
     @classmethod
     def of_records(cls, resource: str, records: DataFrame, origin: Sequence[str]) -> Batch:
         has_id = F.col("id").isNotNull()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.ingest.pages import open_pages, page_fault
+from sidewise.ingest.pages import open_pages, page_fault, repeated_keys_allowed
 from sidewise.operators.scratch import Snapshot, materialize
 from sidewise.operators.skew import by_group_size, lookup_join, max_group_rows
 from sidewise.operators.versions import latest
@@ -27,7 +27,8 @@ def walk_chains(requests: DataFrame, responses: DataFrame, max_pages: int | None
     """
     if max_pages is not None and max_pages < 1:
         raise ValueError("max_pages must be at least 1")
-    pages = materialize(_last_answers(responses))
+    with repeated_keys_allowed(responses):
+        pages = materialize(_last_answers(responses))
     # The request itself is the link that leads to its first page.
     links = pages.where(F.col("next_url").isNotNull()).select(*_PAGE, "next_url").unionByName(
         requests.select("request_id", F.lit(None).cast("string").alias("url"), F.col("url").alias("next_url"))

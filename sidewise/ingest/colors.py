@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
+from collections.abc import Sequence
+from urllib.parse import unquote_to_bytes
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.defaults import COLORS, SLOTS_PER_SIDE
 
-MAX_SEATS = 1_000
-
 _EMPTY_COLOR = "%"
 
 
@@ -24,15 +23,19 @@ def color_prefix(color: str) -> str:
     return encoded.decode() or _EMPTY_COLOR
 
 
-def colors_and_slots(records: DataFrame) -> tuple[list[str], int]:
-    """The standard colours followed by all others in some match records, and the most slots that a side needs."""
-    alliances = records.select(F.inline("alliances")).where(F.col("color").isNotNull())
-    found = dict(alliances.groupBy("color").agg(F.max(F.array_size("teams"))).take(MAX_SEATS))
-    colors = [*COLORS, *sorted(found.keys() - set(COLORS))]
-    slots = max([SLOTS_PER_SIDE, *filter(None, found.values())])
-    if len(colors) * slots > MAX_SEATS:
-        raise ValueError(f"The records' colours and slots make over {MAX_SEATS} seats, too many for one table")
-    return colors, slots
+def slots_by_color(records: DataFrame, colors: Sequence[str] | None = None) -> dict[str, int]:
+    """The slots that each colour needs for the longest of its alliances in some match records.
+
+    Without ``colors``, the standard ones come first and then all others that the records have. Standard
+    colours keep their usual slots, and any other has at least one. One long side widens only its own colour.
+    """
+    alliances = records.select(F.inline("alliances"))
+    wanted = F.col("color").isNotNull() if colors is None else F.col("color").isin(*colors)
+    longest = dict(alliances.where(wanted).groupBy("color").agg(F.max(F.array_size("teams"))).collect())
+    return {
+        color: max(longest.get(color) or 0, SLOTS_PER_SIDE if color in COLORS else 1)
+        for color in ([*COLORS, *sorted(longest)] if colors is None else colors)
+    }
 
 
 def stored_seats(matches: DataFrame) -> DataFrame:
@@ -41,17 +44,14 @@ def stored_seats(matches: DataFrame) -> DataFrame:
     A side with a score but no first team keeps its row for slot 0, so that the score is not lost.
     """
 
-    def seat(prefix: str, slot: str) -> Column:
-        return F.struct(
-            F.lit("" if prefix == _EMPTY_COLOR else unquote(prefix)).alias("color"),
-            F.lit(int(slot)).cast("long").alias("slot"),
-            "event_id",
-            F.col(f"{prefix}_score").alias("score"),
-            F.col(f"{prefix}_{slot}_id").alias("team_id"),
-            F.col(f"{prefix}_{slot}_name").alias("team_name"),
-        )
+    def seat(prefix: str, slot: str) -> str:
+        color = b"" if prefix == _EMPTY_COLOR else unquote_to_bytes(prefix)
+        return f"""struct(
+            string(X'{color.hex()}') AS color, {slot}L AS slot, event_id, `{prefix}_score` AS score,
+            `{prefix}_{slot}_id` AS team_id, `{prefix}_{slot}_name` AS team_name
+        )"""
 
     named = filter(None, (re.fullmatch(r"([^_]+)_(\d+)_id", name) for name in matches.columns))
-    return matches.select("id", F.inline(F.array(*(seat(*parts.groups()) for parts in named)))).where(
-        "team_id IS NOT NULL OR team_name IS NOT NULL OR slot = 0 AND score IS NOT NULL"
-    )
+    seats = ", ".join(seat(*parts.groups()) for parts in named)
+    taken = "seat.team_id IS NOT NULL OR seat.team_name IS NOT NULL OR seat.slot = 0 AND seat.score IS NOT NULL"
+    return matches.selectExpr("id", f"inline(filter(array({seats}), seat -> {taken}))")

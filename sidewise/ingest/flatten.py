@@ -5,15 +5,15 @@ Whatever is absent or unreadable becomes null. Columns named in ``carry`` are ke
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sidewise import schemas
 from sidewise.defaults import COLORS, SLOTS_PER_SIDE
-from sidewise.functions.alliances import alliance_score, alliance_team
+from sidewise.functions.alliances import alliance_of
 from sidewise.functions.times import parse_instant
 from sidewise.ingest.colors import color_prefix
 
@@ -22,36 +22,39 @@ _ADDRESS_FIELDS = ("region", "postcode", "city")
 
 def flat_events(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Event records in the columns of the events table."""
-    return records.select(*carry, *_flat_columns(schemas.EVENT_RECORD, schemas.EVENTS))
+    return _flattened(records, schemas.EVENT_RECORD, schemas.EVENTS, carry)
 
 
 def flat_teams(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Team records in the columns of the teams table."""
-    return records.select(*carry, *_flat_columns(schemas.TEAM_RECORD, schemas.TEAMS))
+    return _flattened(records, schemas.TEAM_RECORD, schemas.TEAMS, carry)
 
 
 def flat_rankings(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Ranking records in the columns of the rankings table."""
-    return records.select(*carry, *_flat_columns(schemas.RANKING_RECORD, schemas.RANKINGS))
+    return _flattened(records, schemas.RANKING_RECORD, schemas.RANKINGS, carry)
 
 
 def flat_matches(
-    records: DataFrame, carry: Sequence[str] = (), colors: Sequence[str] = COLORS, slots: int = SLOTS_PER_SIDE
+    records: DataFrame,
+    carry: Sequence[str] = (),
+    colors: Sequence[str] = COLORS,
+    slots: int | Mapping[str, int] = SLOTS_PER_SIDE,
 ) -> DataFrame:
     """Match records with a score column per colour, and an id and a name column per colour and slot.
 
-    Where a colour is listed twice, later values overwrite earlier ones.
+    ``slots`` is one number for all colours or one for each. Where a record lists a colour twice, later
+    values overwrite earlier ones.
     """
-    alliances = F.col("alliances")
-    columns = _flat_columns(schemas.MATCH_RECORD, schemas.MATCH_HEADER)
-    seats = {}
-    for color in colors:
-        columns.append(alliance_score(alliances, color).alias(f"{color_prefix(color)}_score"))
-        for slot in range(slots):
-            seat = f"{color_prefix(color)}_{slot}"
-            seats[seat] = alliance_team(alliances, color, slot)
-            columns += [F.col(seat)[part].alias(f"{seat}_{part}") for part in ("id", "name")]
-    return records.withColumns(seats).select(*carry, *columns)
+    columns = []
+    for number, color in enumerate(colors):
+        side, prefix = f"_sides[{number}]", color_prefix(color)
+        columns.append(f"{side}.score AS `{prefix}_score`")
+        for slot in range(slots if isinstance(slots, int) else slots[color]):
+            team = f"get({side}.teams, {slot}).team"
+            columns += [f"{team}.{part} AS `{prefix}_{slot}_{part}`" for part in ("id", "name")]
+    sides = F.transform(F.lit(list(colors)), lambda color: alliance_of(F.col("alliances"), color))
+    return _flattened(records.withColumn("_sides", sides), schemas.MATCH_RECORD, schemas.MATCH_HEADER, carry, columns)
 
 
 FLATTENERS = {"events": flat_events, "teams": flat_teams, "matches": flat_matches, "rankings": flat_rankings}
@@ -76,15 +79,19 @@ def alliance_seats(records: DataFrame) -> DataFrame:
     )
 
 
-def _flat_columns(record: StructType, table: StructType) -> list[Column]:
-    """A field of the same name is copied, ``x_y`` comes from ``x.y``, and time text is parsed."""
-    columns = []
-    for field in table:
-        if field.name in record.names:
-            value = F.col(field.name)
-        elif field.name in _ADDRESS_FIELDS:
-            value = F.col(f"location.{field.name}")
-        else:
-            value = F.col(field.name.replace("_", "."))
-        columns.append((parse_instant(value) if field.dataType == schemas.TIME else value).alias(field.name))
-    return columns
+def _flattened(
+    records: DataFrame, record: StructType, table: StructType, carry: Sequence[str], further: Sequence[str] = ()
+) -> DataFrame:
+    """A field of the same name is copied, ``x_y`` comes from ``x.y``, and time text is parsed.
+
+    Columns are given as SQL text, which takes far fewer calls to the JVM than building each one.
+    """
+
+    def source(name: str) -> str:
+        if name in record.names:
+            return f"`{name}`"
+        return f"location.{name}" if name in _ADDRESS_FIELDS else name.replace("_", ".")
+
+    times = {field.name: parse_instant(F.col(field.name)) for field in table if field.dataType == schemas.TIME}
+    columns = (f"{source(name)} AS `{name}`" for name in table.names)
+    return records.withColumns(times).selectExpr(*carry, *columns, *further)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sidewise.functions.json_values import entries, json_kind
 from sidewise.functions.times import parse_instant
 from sidewise.ingest.batches import PAGE_ORIGIN, page_origin
-from sidewise.ingest.pages import quarantine_rejects, unpack_responses
+from sidewise.ingest.pages import quarantine_rejects, repeated_keys_allowed, unpack_responses
 from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.scratch import materialize
 from sidewise.operators.skew import spread
@@ -55,9 +55,10 @@ def load_inferred(
     has_id = F.col("record_id").isNotNull()
     # Reversed, so that a search for a path finds the last of its cells.
     cells = F.reverse(F.transform(_cells(F.col("record"), max_depth), _typed))
-    unpacked = unpack_responses(spread(responses.where(F.col("resource") == resource)))
-    unpacked = unpacked.withColumns({"cells": F.when(has_id, cells), "record": F.when(~has_id, F.to_json("record"))})
-    unpacked = materialize(unpacked.withColumn("paths", F.col("cells.key")))
+    kept = {"cells": F.when(has_id, cells), "record": F.when(~has_id, F.to_json("record"))}
+    with repeated_keys_allowed(responses):
+        unpacked = unpack_responses(spread(responses.where(F.col("resource") == resource))).withColumns(kept)
+        unpacked = materialize(unpacked.withColumn("paths", F.col("cells.key")))
     records = unpacked.where(has_id).select(F.col("record_id").alias("id"), *page_origin(), "cells", "paths")
     run_concurrently(
         store.spark,
@@ -70,7 +71,7 @@ def _merge(table: Table, records: DataFrame, max_columns: int) -> None:
     """The table's notes remember which path each column stands for."""
     stored = table.read()
     stored_types = {} if stored is None else dict(stored.dtypes)
-    names = dict(table.version().notes.get("column_names", {}))
+    names = dict(table.state().notes.get("column_names", {}))
     census = _census(records, names, max_columns)
     for path in census:
         if path not in names and len(names) < max_columns:

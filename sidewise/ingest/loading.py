@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from functools import partial
+from time import sleep
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +15,10 @@ from sidewise.defaults import PAGE_SIZE
 from sidewise.ingest.batches import PAGE_ORIGIN, page_origin
 from sidewise.ingest.chains import unfinished_requests, walk_chains
 from sidewise.ingest.flatten import FLATTENERS
-from sidewise.ingest.pages import decoded_record, quarantine_rejects, unpack_responses
+from sidewise.ingest.pages import decoded_record, quarantine_rejects, repeated_keys_allowed, unpack_responses
 from sidewise.operators.concurrency import run_concurrently
-from sidewise.operators.scratch import materialize
+from sidewise.operators.ordered import running
+from sidewise.operators.scratch import Snapshot, materialize, scratch_scope
 from sidewise.operators.selection import having_id
 from sidewise.sources.landing import land_responses, read_landed
 from sidewise.sources.service import Service
@@ -24,22 +27,44 @@ from sidewise.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def fetch_pending(requests: DataFrame, landing: str, service: Service, page_size: int = PAGE_SIZE) -> DataFrame:
+def fetch_pending(
+    requests: DataFrame, landing: str, service: Service, page_size: int = PAGE_SIZE, retry: bool = True
+) -> DataFrame:
     """Fetch the requests that have no complete chain in the landing folder yet, and land the answers.
 
-    Every request asks for ``page_size`` records a page, whatever its url says. Returns the steps of
-    all the requests as they stand afterwards (see ``walk_chains``). Calling it again tries only those
-    that failed or looped.
+    Every request asks for ``page_size`` records a page, whatever its url says. Requests go in waves,
+    each landed before the next begins, so the folder itself is the record of progress: after a stop,
+    the same call goes on with the wave that was under way. It also tries again the requests that the
+    service failed or led into a loop, unless ``retry`` is off.
+
+    Returns the steps of all the requests as they stand afterwards (see ``walk_chains``).
     """
     spark, sized = requests.sparkSession, requests.withColumn("url", with_page_size(F.col("url"), page_size))
     pending = sized
     if files.exists(spark, landing):
         unfinished = unfinished_requests(walk_chains(sized, read_landed(spark, landing)))
-        pending = having_id(sized, "request_id", unfinished.select("request_id"))
-    land_responses(service.fetch(pending), landing)
+        wanted = unfinished if retry else unfinished.where(F.col("response_id").isNull())
+        pending = having_id(sized, "request_id", wanted.select("request_id"))
+    for number, wave in enumerate(_waves(pending, service.policy.wave_requests), 1):
+        if number > 1:
+            sleep(service.policy.pause_seconds)
+        with scratch_scope():
+            land_responses(service.fetch(wave), landing)
+        log.info("Wave %d of requests has landed in %s", number, landing)
     return walk_chains(sized, read_landed(spark, landing))
 
 
+def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The requests in runs of ``size``: listings first, and then event by event."""
+    pending = Snapshot(requests, F.count("*").alias("requests"))
+    if pending.totals["requests"] > size:
+        queue = materialize(running(pending.rows, [], ["event_id", "request_id"], "_place"))
+        for before in range(0, pending.totals["requests"], size):
+            yield queue.where(F.col("_place").between(before + 1, before + size)).drop("_place")
+    elif pending.totals["requests"]:
+        yield pending.rows
+
+
 def with_page_size(url: Column, page_size: int) -> Column:
     """A url with its parameter ``per_page`` set, in the place where it stood or else at the end."""
     present, wanted = r"(?<=[?&])per_page=[^&]*", f"per_page={page_size}"
@@ -73,17 +98,22 @@ def merge_responses(store: Store, responses: DataFrame) -> None:
     """Merge the records on good pages into the four tables; quarantine bad responses and records without id.
 
     A stored row remembers the page it came from and gives way only to a later one, so responses may
-    be merged in any order and more than once. Each body is parsed once.
+    be merged in any order and more than once. Each body is parsed once, and a table for which
+    there are no records is left alone.
     """
     has_id = F.col("record_id").isNotNull()
     decoded = {name: F.when(F.col("resource") == name, decoded_record(name)) for name in schemas.TABLES}
-    unpacked = materialize(
-        unpack_responses(responses).withColumns({**decoded, "record": F.when(~has_id, F.to_json("record"))})
-    )
+    counts = (F.count_if(has_id & (F.col("resource") == name)).alias(name) for name in schemas.TABLES)
+    with repeated_keys_allowed(responses):
+        rows = unpack_responses(responses).withColumns({**decoded, "record": F.when(~has_id, F.to_json("record"))})
+        unpacked = Snapshot(rows, *counts)
 
     def merge(resource: str) -> None:
-        records = unpacked.where(has_id & (F.col("resource") == resource)).select(*page_origin(), f"{resource}.*")
-        store.table(resource).prepare_newest(FLATTENERS[resource](records, PAGE_ORIGIN), ["id"], PAGE_ORIGIN).commit()
+        table = store.table(resource)
+        if unpacked.totals[resource] or not table.state().generation:
+            records = unpacked.rows.where(has_id & (F.col("resource") == resource))
+            flat = FLATTENERS[resource](records.select(*page_origin(), f"{resource}.*"), PAGE_ORIGIN)
+            table.prepare_newest(flat, ["id"], PAGE_ORIGIN).commit()
 
     merges = (partial(merge, resource) for resource in schemas.TABLES)
-    run_concurrently(store.spark, *merges, lambda: quarantine_rejects(unpacked, store))
+    run_concurrently(store.spark, *merges, lambda: quarantine_rejects(unpacked.rows, store))

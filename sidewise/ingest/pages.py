@@ -5,33 +5,54 @@ A page is good if it has status 200 and its body is wholly valid JSON with a ``d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise import schemas
 from sidewise.defaults import DIVISIONS
-from sidewise.functions.json_values import whole_number
+from sidewise.functions.json_values import strictly_typed, whole_number
 from sidewise.ingest.flatten import FLATTENERS
 from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import Ids, having_id
 from sidewise.operators.versions import drop_copies
-from sidewise.session import ALLOW_REPEATED_JSON_KEYS
+from sidewise.session import ALLOW_REPEATED_JSON_KEYS, borrowed_setting
 from sidewise.sources.store import Store
 
 META = schemas.struct(current_page=schemas.LONG, total=schemas.LONG, next_page_url=schemas.TEXT)
 
 
+def repeated_keys_allowed(responses: DataFrame) -> AbstractContextManager:
+    """The context in which to open pages and write down what comes of them.
+
+    JSON lets an object repeat a key, which Spark accepts only by a setting. The session has it while inside.
+    """
+    return borrowed_setting(responses.sparkSession, ALLOW_REPEATED_JSON_KEYS, "true")
+
+
+def opens_pages(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in ``repeated_keys_allowed``. Its result stays lazy if the session has that setting anyway."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with repeated_keys_allowed(rows) as own_setting:
+            result = job(rows, *arguments, **options)
+            return result if own_setting == "true" else materialize(result)
+
+    return run
+
+
 def open_pages(responses: DataFrame) -> DataFrame:
     """Add each response's ``meta`` and its undecoded records ``data``; both are null unless it is good.
 
     Spark's JSON parsers stop after the first value and ignore what follows. The body is therefore
     parsed as the first element of an array, and counts as whole only if its own hash, which it cannot
-    contain, comes second. Spark takes repeated keys only by a session setting, so that is turned on.
+    contain, comes second. For repeated keys, see ``repeated_keys_allowed``.
     """
-    responses.sparkSession.conf.set(ALLOW_REPEATED_JSON_KEYS, "true")
     end_mark = F.xxhash64("body").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end_mark, F.lit("]")))
     whole = F.try_variant_get("_parsed", "$[1]", "string") == end_mark
@@ -100,15 +121,16 @@ def quarantine_rejects(unpacked: DataFrame, store: Store, prefix: str = "") -> N
 
 
 def decoded_record(resource: str) -> Column:
-    """An element's ``record`` as a struct of the resource's declared fields. Other keys are ignored."""
-    return F.try_variant_get("record", "$", schemas.RECORDS[resource].simpleString())
+    """An element's ``record`` as a struct of the resource's declared fields. Other keys are ignored.
+
+    A value of the wrong kind, like a fraction or ``true`` for a score, reads as null and spoils no other field.
+    """
+    return strictly_typed("record", schemas.RECORDS[resource])
 
 
 def decode_elements(elements: DataFrame, resource: str, carry: Sequence[Column | str]) -> DataFrame:
-    """The ``carry`` columns and the declared fields of each element's record, with ``record_id`` as its id."""
-    fields = (f"record.{name}" for name in schemas.RECORDS[resource].names if name != "id")
-    decoded = elements.withColumn("record", decoded_record(resource))
-    return decoded.select(*carry, F.col("record_id").alias("id"), *fields)
+    """The ``carry`` columns and the declared fields of each element's record."""
+    return elements.withColumn("record", decoded_record(resource)).select(*carry, "record.*")
 
 
 def record_index(responses: DataFrame, store: Store) -> DataFrame:
@@ -116,12 +138,14 @@ def record_index(responses: DataFrame, store: Store) -> DataFrame:
 
     Bad responses go to the store's quarantine.
     """
-    unpacked = materialize(unpack_responses(responses).drop("record"))
+    with repeated_keys_allowed(responses):
+        unpacked = materialize(unpack_responses(responses).drop("record"))
     quarantine_bad_responses(unpacked, store)
     columns = ("response_id", "position", "request_id", "resource", "meta.current_page", "meta.total", "record_id")
     return unpacked.where(F.col("position").isNotNull()).select(*columns).distinct()
 
 
+@opens_pages
 def read_division_pages(
     requests: DataFrame,
     responses: DataFrame,

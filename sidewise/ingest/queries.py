@@ -14,17 +14,18 @@ from sidewise.ingest.batches import current_records
 from sidewise.ingest.chains import walk_chains
 from sidewise.ingest.flatten import alliance_seats, flat_events, flat_matches, flat_rankings, flat_teams
 from sidewise.ingest.inference import load_inferred
-from sidewise.ingest.loading import fetch_pending, load_pages
+from sidewise.ingest.loading import fetch_pending, list_unfinished, load_pages
 from sidewise.ingest.pages import read_division_pages, record_index
 from sidewise.ingest.recording import RecordedService
 from sidewise.operators.concurrency import map_concurrently
 from sidewise.operators.fields import append_labelled, conform
-from sidewise.operators.scratch import new_folder
+from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import having_id
 from sidewise.operators.versions import drop_copies
 from sidewise.reports.catalog import column_profile, row_origins
 from sidewise.sources.dataset import Dataset
 from sidewise.sources.landing import land_responses, read_landed
+from sidewise.sources.service import Service
 from sidewise.sources.store import working_store
 
 # Where the two capped jobs stop a chain. Nothing else has a cap.
@@ -89,11 +90,17 @@ def teams_at_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_teams(listings.attending(teams, data.attendance(), data.requested_events()))
 
 
-def fetch_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every request from the recorded service, land the answers as files, and list each request's pages."""
-    data = Dataset(spark, data_dir)
-    landing = f"{new_folder(spark, 'fetch').path}/landing"
-    return fetch_pending(data.requests(), landing, RecordedService(data.service_answers())).drop("response_id")
+def fetch_api_pages(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
+    """Fetch every request, land the answers as files, and list each request's pages as they read back.
+
+    The folder's recording answers unless a ``service`` is given. A ``fault`` is 'timeout', 'bad_status' or
+    'bad_body'. Requests that fail or loop are also listed in the quarantine, with the very status.
+    """
+    data, store = Dataset(spark, data_dir), working_store(spark)
+    service = service or RecordedService(data.service_answers())
+    steps = materialize(fetch_pending(data.requests(), f"{store.root}/landing", service))
+    list_unfinished(store, steps)
+    return steps.drop("response_id").withColumn("fault", F.regexp_replace("fault", "^status_.*", "bad_status"))
 
 
 def scan_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,29 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.ingest.chains import follow_links
-from sidewise.ingest.pages import open_pages
+from sidewise.ingest.pages import open_pages, repeated_keys_allowed
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import materialize
 from sidewise.operators.versions import latest
-from sidewise.sources.service import ATTEMPTS, MAX_LANES, PASSING_STATUSES
+from sidewise.sources.service import MAX_LANES, PASSING_STATUSES, FetchPolicy
 
 
 @dataclass(frozen=True)
 class RecordedService:
     """``answers`` has the ``status`` and ``body`` for each ``url`` and ``attempt``; a missing row is a timeout.
 
-    If a try is recorded twice, the higher ``answer_id`` counts. A recording is not rationed, so there are no pauses.
+    If a try is recorded twice, the higher ``answer_id`` counts. A recording is not rationed, so its waves
+    are large and it needs no pauses.
     """
 
     answers: DataFrame
-    attempts: int = ATTEMPTS
+    policy: FetchPolicy = FetchPolicy(pause_seconds=0, wave_requests=10_000_000)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        tries = materialize(self._tries())
+        with repeated_keys_allowed(self.answers):
+            tries = materialize(self._tries())
         ending = F.min("attempt").alias("last"), F.min_by("link", "attempt").alias("next_url")
         endings = materialize(tries.where("is_final").groupBy("url").agg(*ending))
 
-        made = F.sequence(F.lit(1), F.coalesce("last", F.lit(self.attempts)))
+        made = F.sequence(F.lit(1), F.coalesce("last", F.lit(self.policy.attempts)))
         calls = materialize(
             follow_links(requests, endings.select("url", "next_url").dropna())
             .join(endings, "url", "left")
@@ -53,7 +55,7 @@ class RecordedService:
     def _tries(self) -> DataFrame:
         """Each try's link and whether it ends the trying. Bodies are parsed where they are read."""
         is_good = F.col("data").isNotNull()
-        judged = open_pages(self.answers.where(F.col("attempt").between(1, self.attempts))).select(
+        judged = open_pages(self.answers.where(F.col("attempt").between(1, self.policy.attempts))).select(
             "url",
             "attempt",
             "answer_id",

@@ -5,6 +5,6 @@ requests AS (
          ELSE url || if(contains(url, '?'), '&', '?') || 'per_page=250' END AS url
   FROM api_requests)
 SELECT request_id, page_no, url, records, outcome,
-  CASE WHEN status IS NULL THEN 'timeout' WHEN status <> 200 THEN 'status_' || status
+  CASE WHEN status IS NULL THEN 'timeout' WHEN status <> 200 THEN 'bad_status'
        WHEN records IS NULL THEN 'bad_body' END AS fault
 FROM {{whole_chains}}

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 def conform(batch: DataFrame, wanted: StructType) -> DataFrame:
     """Exactly the wanted fields: top-level ones that exist unchanged, the others as typed nulls."""
-    absent = {
-        field.name: F.lit(None).cast(field.dataType) for field in wanted if field.name not in batch.columns
-    }
+    if batch.columns == wanted.names:
+        return batch
+    present = set(batch.columns)
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in wanted if field.name not in present}
     return batch.withColumns(absent).select(*wanted.names)
 
 

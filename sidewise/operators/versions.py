@@ -28,14 +28,12 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     return latest(rows, [key], [key])
 
 
-def newer_than(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+def newer_than(batch: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The batch rows that no stored row equals or beats in ``version``.
 
     Merging only these makes the outcome independent of arrival order and of replays. A stored row
     without a version loses to any batch row.
     """
-    if stored is None or not set(version) <= set(stored.columns):
-        return batch
     # Narrowed first: a small batch can be broadcast for a semi join, but not for its own outer join.
     rivals = stored.dropna(subset=list(version)).join(batch.select(*keys), list(keys), "left_semi")
     known = rivals.select(*keys, F.struct(*version).alias("_known"))

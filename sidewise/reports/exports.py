@@ -1,15 +1,18 @@
 """Writing tables out for people and other programs.
 
-An export is a plain folder of files that any reader can open. A new one takes the place of the
-earlier one only when it is wholly written. The earlier files go to the subfolder ``_replaced``, which
-Spark and Arrow pass over, and stay there until their owner removes them.
+An export is a plain folder that any reader can open. It is written as a draft beside its place, and
+takes that place by two renames of whole folders: the earlier export moves to ``_replaced``, where it
+stays until its owner removes it, and the draft moves in. A reader finds the earlier export, the new
+one or, between the two renames, none; never a part or a mixture.
 """
 
 from __future__ import annotations
 
+import json
+import posixpath
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise import files
@@ -17,12 +20,19 @@ from sidewise.functions.times import readable_text
 from sidewise.operators.concurrency import map_concurrently
 from sidewise.sources.landing import JSON_OPTIONS
 
-FILE_PREFIX = "sidewise-export-"
+# Marks a folder as an export, and has its format and each table's rows as JSON. Spark and Arrow pass over it.
+MANIFEST = "_EXPORT"
+# The name of the only table of an export that has no subfolders.
+ONLY_TABLE = "."
 
 ID_COLUMNS = ("id", "event_id")
 TIME_COLUMNS = ("start", "end", "started", "updated_at")
 
 
+class ForeignFilesError(FileExistsError):
+    """The folder for an export holds something that no export has put there."""
+
+
 def for_reading(table: DataFrame) -> DataFrame:
     """A table with its ids as plain digits and its main times like '5 Jan 2024, 3:04 pm'."""
     formatted = {name: F.col(name).cast("string") for name in ID_COLUMNS if name in table.columns}
@@ -31,27 +41,36 @@ def for_reading(table: DataFrame) -> DataFrame:
 
 
 def export(rows: DataFrame, folder: str, file_format: str = "parquet") -> int:
-    """Make the rows the folder's export, and return their number. Files of others in it are left alone."""
-    spark, counter = rows.sparkSession, Observation()
-    draft = files.OwnFolder(spark, f"{folder}/_drafts", "export")
-    writer = rows.observe(counter, F.count("*").alias("rows")).write.mode("append").format(file_format)
-    writer.options(**JSON_OPTIONS if file_format == "json" else {}).save(draft.path)
-    for name in files.list_files(spark, folder):
-        if name.startswith(FILE_PREFIX):
-            files.move(spark, f"{folder}/{name}", f"{folder}/_replaced/{name}")
-    for name in files.list_files(spark, draft.path):
-        files.move(spark, f"{draft.path}/{name}", f"{folder}/{FILE_PREFIX}{name}")
-    draft.remove()
-    return counter.get["rows"]
+    """Make the rows the folder's export, and return their number."""
+    return export_tables({ONLY_TABLE: rows}, folder, file_format)[ONLY_TABLE]
 
 
 def export_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, int]:
-    """Export each table to the subfolder of its name, and return the row counts."""
+    """Export each table to the subfolder of its name, all in one switch, and return the row counts.
+
+    A folder that holds files of others is refused, since they would move with it.
+    """
     if not tables:
         return {}
     spark = next(iter(tables.values())).sparkSession
-    counts = map_concurrently(spark, lambda name: export(tables[name], f"{folder}/{name}", file_format), tables)
-    return dict(zip(tables, counts))
+    folder = files.full_path(spark, folder)
+    _refuse_foreign_files(spark, folder)
+    draft = files.OwnFolder(spark, f"{posixpath.dirname(folder)}/_drafts", "export")
+
+    def write(name: str) -> int:
+        counter = Observation()
+        writer = tables[name].observe(counter, F.count("*").alias("rows")).write.mode("append").format(file_format)
+        writer.options(**JSON_OPTIONS if file_format == "json" else {}).save(f"{draft.path}/{name}")
+        return counter.get["rows"]
+
+    try:
+        counts = dict(zip(tables, map_concurrently(spark, write, tables)))
+        files.write_text(spark, f"{draft.path}/{MANIFEST}", json.dumps({"format": file_format, "rows": counts}))
+        _switch(spark, draft, folder)
+    except Exception:
+        draft.remove()
+        raise
+    return counts
 
 
 def export_for_reading(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, int]:
@@ -63,3 +82,32 @@ def export_json(records: DataFrame, folder: str) -> DataFrame:
     """Write one JSON object per record, nesting and nulls kept, and return what reads back."""
     export(records, folder, "json")
     return records.sparkSession.read.schema(records.schema).options(**JSON_OPTIONS).json(folder)
+
+
+def exported_rows(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The row counts of the tables of the export in a folder; empty if there is none."""
+    manifest = f"{folder}/{MANIFEST}"
+    return json.loads(files.read_text(spark, manifest))["rows"] if files.exists(spark, manifest) else {}
+
+
+def _refuse_foreign_files(spark: SparkSession, folder: str) -> None:
+    tables = exported_rows(spark, folder)
+    own = {*tables, MANIFEST, "_SUCCESS"} if tables else set()
+    for name in map(posixpath.basename, files.matching(spark, f"{folder}/*")):
+        if name not in own and not (ONLY_TABLE in tables and name.startswith("part-")):
+            raise ForeignFilesError(f"{folder} holds {name}, which is not part of an export; choose another folder")
+
+
+def _switch(spark: SparkSession, draft: files.OwnFolder, folder: str) -> None:
+    """If the draft cannot move in, the earlier export comes back."""
+    if not files.exists(spark, folder):
+        draft.publish(folder)
+        return
+    parent, name = posixpath.split(folder)
+    aside = f"{parent}/_replaced/{name}-before-{posixpath.basename(draft.path)}"
+    files.move(spark, folder, aside)
+    try:
+        draft.publish(folder)
+    except Exception:
+        files.move(spark, aside, folder)
+        raise

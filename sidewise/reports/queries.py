@@ -79,7 +79,7 @@ def store_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export events, matches and rankings for people to read, and list the formatted columns as written."""
-    data, target = Dataset(spark, data_dir), new_folder(spark, "export").path
+    data, target = Dataset(spark, data_dir), _export_folder(spark)
     counts = exports.export_for_reading({name: data.stored(name) for name in EXPORTED_TABLES}, target)
     formatted = schemas.struct(**dict.fromkeys(exports.ID_COLUMNS + exports.TIME_COLUMNS, schemas.TEXT))
 
@@ -94,7 +94,7 @@ def raw_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current nested team records as JSON, and list their main fields as read back."""
     teams = current_records(Dataset(spark, data_dir).feed("teams")).select(*schemas.TEAM_RECORD.names)
-    return exports.export_json(teams, new_folder(spark, "export").path).select(
+    return exports.export_json(teams, _export_folder(spark)).select(
         "id", "number", "team_name", "robot_name", "organization", "registered", "grade",
         F.col("location").isNotNull().alias("has_location"),
         "location.address_1", "location.city", "location.postcode", "location.coordinates.*",
@@ -102,5 +102,9 @@ def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _export_folder(spark: SparkSession) -> str:
+    return f"{new_folder(spark, 'export').path}/latest"
+
+
 def _report(data: Dataset, event_id: int | None = None) -> events.EventReport:
     return events.EventReport(data.stored("matches"), data.stored("teams"), data.stored("rankings"), event_id)

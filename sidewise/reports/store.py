@@ -32,7 +32,7 @@ def store_reports(store: Store, chosen: Ids | None = None) -> dict[str, DataFram
 
 
 def deliver_reports(store: Store, folder: str, chosen: Ids | None = None) -> dict[str, DataFrame]:
-    """Export the reports to subfolders of their names, in place of earlier ones, and return them as written."""
+    """Export the reports to subfolders of their names, in one switch from the earlier ones; return them as written."""
     reports = store_reports(store, chosen)
     export_tables(reports, folder)
     return {name: store.spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in reports.items()}

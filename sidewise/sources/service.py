@@ -29,7 +29,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Transport = Callable[[str], tuple[int | None, str | None]]
 
 MAX_LANES = 1_024
-ATTEMPTS = 3
 # A page that is not good is asked for again after a timeout or one of these: a broken body, throttling, a server error.
 PASSING_STATUSES = (200, 429, *range(500, 600))
 
@@ -40,9 +39,32 @@ _ANSWERS = pa.schema(
 )
 
 
+@dataclass(frozen=True)
+class FetchPolicy:
+    """How hard to press the service. At most ``lanes`` calls are in flight at any time.
+
+    Answers are landed after every ``wave_requests`` requests, which is the most that a failure can make
+    the service answer twice. Links are followed unchanged. For a service whose links leave out the
+    page size and filters, ``repeat_filters`` adds those of the first page.
+    """
+
+    lanes: int = 4
+    pause_seconds: float = 5.0
+    attempts: int = 3
+    backoff_seconds: float = 2.0
+    wave_requests: int = 200
+    repeat_filters: bool = False
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.lanes <= MAX_LANES or min(self.attempts, self.wave_requests) < 1:
+            raise ValueError(f"There must be 1 to {MAX_LANES} lanes, and at least one attempt and request per wave")
+
+
 class Service(Protocol):
     """Something that answers paged requests."""
 
+    policy: FetchPolicy
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Every answer received while following the requests' page links, failed attempts included.
 
@@ -50,16 +72,6 @@ class Service(Protocol):
         """
 
 
-@dataclass(frozen=True)
-class FetchPolicy:
-    """How hard to press the service. At most ``lanes`` calls are in flight at any time."""
-
-    lanes: int = 4
-    pause_seconds: float = 5.0
-    attempts: int = ATTEMPTS
-    backoff_seconds: float = 2.0
-
-
 @dataclass(frozen=True)
 class HttpTransport:
     """GET with a bearer token, which is not passed on when the service redirects."""
@@ -87,8 +99,6 @@ class LiveService:
     policy: FetchPolicy = FetchPolicy()
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        if not 1 <= self.policy.lanes <= MAX_LANES:
-            raise ValueError(f"lanes must be from 1 to {MAX_LANES}")
         return (
             requests.select("request_id", "resource", "event_id", "url")
             .repartition(self.policy.lanes, "request_id")
@@ -117,9 +127,10 @@ class _Lane:
         url, seen = request["url"], set()
         while url not in seen:
             seen.add(url)
+            asked = self._with_parameters(url, request["url"]) if self.policy.repeat_filters else url
             for attempt in range(self.policy.attempts):
                 time.sleep(self.policy.backoff_seconds * (2**attempt - 1))
-                status, body = self.transport(self._with_parameters(url, request["url"]))
+                status, body = self.transport(asked)
                 yield {**request, "response_id": self._next_id(), "url": url, "status": status, "body": body}
                 page = _decode(body) if status == 200 else None
                 if page is not None or status not in (None, *PASSING_STATUSES):

@@ -1,11 +1,14 @@
-"""Keyed tables on plain Parquet, which has no MERGE and cannot be overwritten while it is read.
+"""Keyed tables as partitioned Parquet, which has no MERGE and cannot be overwritten while it is read.
 
-A write never touches an existing file. It adds new files and then publishes a small JSON listing of
-the files that now make up the table. Readers follow the newest listing, so a write that fails half
-way leaves the old table as it was. There must be only one writer per table at a time.
+A table is partitioned into buckets of neighbouring events, or of neighbouring keys if it has no
+events. A merge reads the buckets that it touches, by Spark's partition pruning, and writes them anew
+into a draft folder. One rename makes that the next generation::
 
-Large files hold sorted ranges of events or keys, and the listing has their bounds. A merge scans
-only the files that may hold its keys and rewrites only those that do, so its cost follows the batch.
+    matches/_generation=1/_bucket=0/   _bucket=1/   _bucket=2/
+    matches/_generation=2/             _bucket=1/
+
+Each bucket is read from the last generation that has it. So a write that fails half way leaves the old
+table as it was, and earlier readers keep their view. There must be only one writer per table at a time.
 
 Columns whose names start with an underscore record where a row came from. They are stored like any
 other column but shown only on request.
@@ -14,28 +17,26 @@ other column but shown only on request.
 from __future__ import annotations
 
 import json
-import math
-import posixpath
-from collections.abc import Collection, Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, NamedTuple
+from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sidewise import files
 from sidewise.operators.concurrency import map_concurrently
-from sidewise.operators.fields import widen
-from sidewise.operators.scratch import new_folder
+from sidewise.operators.fields import append_all, conform, widen
+from sidewise.operators.scratch import Snapshot, materialize, new_folder
 from sidewise.operators.selection import without_keys
 from sidewise.operators.versions import latest, newer_than
-from sidewise.sources import layout
+from sidewise.sources.buckets import BUCKET, Bucketing
 
-# Files below this size are rewritten by every merge, so that small batches don't pile up as crumbs.
-SMALL_FILE_BYTES = 8 * 1024 * 1024
-MAX_SMALL_FILES = 64
-TARGET_FILE_BYTES = 64 * 1024 * 1024
+GENERATION = "_generation"
+DESCRIPTION = "_table.json"
 
 
 class MissingTableError(LookupError):
@@ -43,66 +44,80 @@ class MissingTableError(LookupError):
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table. ``notes`` are facts that writers publish together with the rows."""
-
-    number: int = 0
-    schema: dict[str, Any] = field(default_factory=StructType().jsonValue)
-    file_sizes: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-    file_bounds: dict[str, layout.Bounds] = field(default_factory=dict)
+class State:
+    """A table as of one ``generation``, which is 0 if it has never been written.
 
-    def with_files(self, added: _Files, removed: Collection[str] = ()) -> Version:
-        sizes = {name: size for name, size in self.file_sizes.items() if name not in removed}
-        bounds = {name: known for name, known in self.file_bounds.items() if name in sizes}
-        return replace(self, file_sizes=sizes | added.sizes, file_bounds=bounds | added.bounds)
+    ``notes`` are facts that writers publish together with the rows. ``homes`` says which generation holds each bucket.
+    """
 
+    generation: int = 0
+    schema: StructType = field(default_factory=StructType)
+    bucketing: Bucketing = Bucketing()
+    notes: dict[str, Any] = field(default_factory=dict)
+    homes: dict[int, int] = field(default_factory=dict)
 
-class _Files(NamedTuple):
-    sizes: dict[str, int]
-    bounds: dict[str, layout.Bounds]
+    def near(self, wanted: DataFrame) -> Column:
+        """A filter that reaches the scan and passes all rows that equal a wanted row in its columns."""
+        return self.bucketing.near(wanted, len(self.homes))
 
 
 @dataclass(frozen=True)
 class Change:
-    """A write whose files are in place but which readers don't see until ``commit``."""
+    """A write whose ``buckets`` are in a draft folder, which readers don't see until ``commit``."""
 
     table: Table
-    old: Version
-    new: Version
-    batch_files: Sequence[str]
-    batch_rows: int
-    rewritten_files: Sequence[str] = ()
+    old: State
+    new: State
+    draft: files.OwnFolder
     keys: Sequence[str] = ()
+    buckets: Sequence[int] = ()
+    totals: Mapping[str, Any] = field(default_factory=dict)
+    brought: Callable[[], DataFrame] | None = None
 
     @property
     def before(self) -> DataFrame:
         """The table without the change, in the new columns."""
-        return self.table.read_files(self.new, list(self.old.file_sizes))
+        return self._before().drop(BUCKET)
 
     @property
     def after(self) -> DataFrame:
-        """The table with the change."""
-        return self.table.read_files(self.new, list(self.new.file_sizes))
+        """The table with the change. Committing moves the draft, so ask again afterwards."""
+        return self._after().drop(BUCKET)
 
     def after_near(self, wanted: DataFrame) -> DataFrame:
         """Like ``Table.read_near``, with the change."""
-        return self.table.read_files(self.new, self.table.files_near(self.new, wanted))
+        return self._after().where(self.new.near(wanted)).drop(BUCKET)
 
     @property
     def batch(self) -> DataFrame:
-        """The rows that the change brings, as written."""
-        return self.table.read_files(self.new, self.batch_files)
+        """The rows that the change brings, in the table's columns."""
+        return self._brought if self.brought else self.after
+
+    @property
+    def batch_rows(self) -> int:
+        return self.totals["rows"] if "rows" in self.totals else self.batch.count()
 
     @property
     def replaced(self) -> DataFrame:
         """The stored rows that have the key of a batch row."""
-        return self.table.read_files(self.new, self.rewritten_files).join(self.batch, list(self.keys), "left_semi")
+        touched = self._before().where(F.col(BUCKET).isin(*self.buckets)).drop(BUCKET)
+        return touched.join(self.batch, list(self.keys), "left_semi")
 
     def commit(self, **notes: Any) -> Change:
-        self.table.publish(replace(self.new, notes={**self.new.notes, **notes}))
+        self.table.publish(replace(self, new=replace(self.new, notes={**self.new.notes, **notes})))
         return self
 
+    @cached_property
+    def _brought(self) -> DataFrame:
+        return conform(self.brought(), self.new.schema)
+
+    def _before(self) -> DataFrame:
+        return self.table.scan(replace(self.old, schema=self.new.schema))
+
+    def _after(self) -> DataFrame:
+        written = _read_buckets(self.table.spark, self.new.schema, self.draft.path, [self.draft.path])
+        return self._before().where(~F.col(BUCKET).isin(*self.buckets)).unionByName(written)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -110,77 +125,103 @@ class Table:
 
     spark: SparkSession
     path: str
-    small_file_bytes: int = SMALL_FILE_BYTES
-    target_file_bytes: int = TARGET_FILE_BYTES
 
-    def version(self) -> Version:
-        """The current state; its number is 0 if the table has never been written."""
-        number = files.last_number(self.spark, self._listing)
-        return Version(**json.loads(files.read_text(self.spark, self._listing(number)))) if number else Version()
+    def state(self) -> State:
+        """The table as it is now."""
+        folders = self._folders()
+        if not folders:
+            return State()
+        generation = max(folders)
+        described = json.loads(files.read_text(self.spark, f"{self._folder(generation)}/{DESCRIPTION}"))
+        schema, bucketing = StructType.fromJson(described["schema"]), Bucketing(**described["bucketing"])
+        homes = {bucket: number for number in sorted(folders) for bucket in folders[number]}
+        return State(generation, schema, bucketing, described["notes"], homes)
+
+    def scan(self, state: State) -> DataFrame:
+        """The rows of a state, with provenance and with the partition column."""
+        folders = [f"{self._folder(home)}/{BUCKET}={bucket}" for bucket, home in state.homes.items()]
+        return _read_buckets(self.spark, state.schema, self.path, folders)
 
     def read(self, provenance: bool = False) -> DataFrame | None:
         """The current rows, or None if the table does not exist."""
-        version = self.version()
-        if not version.number:
-            return None
-        rows = self.read_files(version, list(version.file_sizes))
-        return rows if provenance else rows.drop(*(name for name in rows.columns if name.startswith("_")))
+        state = self.state()
+        hidden = [] if provenance else [name for name in state.schema.names if name.startswith("_")]
+        return self.scan(state).drop(BUCKET, *hidden) if state.generation else None
 
     def read_near(self, wanted: DataFrame) -> DataFrame | None:
-        """With provenance, all rows that equal a wanted row in its columns, and others from the same files."""
-        version = self.version()
-        return self.read_files(version, self.files_near(version, wanted)) if version.number else None
+        """With provenance, all rows that equal a wanted row in its columns, and some of their neighbours."""
+        state = self.state()
+        return self.scan(state).where(state.near(wanted)).drop(BUCKET) if state.generation else None
 
     def overwrite(self, rows: DataFrame) -> Change:
         """Make ``rows`` the whole table."""
         return self.prepare_overwrite(rows).commit()
 
-    def prepare_overwrite(self, rows: DataFrame) -> Change:
-        """Write the files of an overwrite without publishing it."""
-        old = self.version()
-        written, row_count = self._write_batch(rows, keys=())
-        new = Version(old.number + 1, rows.schema.jsonValue()).with_files(written)
-        return Change(self, old, new, list(written.sizes), row_count)
+    def prepare_overwrite(self, rows: DataFrame, keys: Sequence[str] = ("id",), *totals: Column) -> Change:
+        """Write an overwrite without publishing it. The aggregates in ``totals`` are gathered on the way.
+
+        ``keys`` are those of later merges. A table that will have none needs no keys, and then has one bucket.
+        """
+        old = self.state()
+        new = State(old.generation + 1, rows.schema, Bucketing.suiting(rows, keys))
+        return self._write(old, new, keys, rows, old.homes.keys(), F.count("*").alias("rows"), *totals)
+
+    def rebucket(self) -> Change:
+        """Write the table anew in the buckets that the session's settings now ask for."""
+        state = self.state()
+        return self.prepare_overwrite(self.read(provenance=True), [state.bucketing.column, "id"]).commit(**state.notes)
 
     def merge(self, batch: DataFrame, keys: Sequence[str] = ("id",)) -> Change:
         """Insert new keys, replace the rows of known keys by the batch's rows, and keep the rest."""
         return self.prepare_merge(batch, keys).commit()
 
-    def prepare_merge(
-        self, batch: DataFrame, keys: Sequence[str] = ("id",), stale: DataFrame | None = None, replacing: bool = True
-    ) -> Change:
-        """Write the files of a merge without publishing it.
+    def prepare_merge(self, batch: DataFrame, keys: Sequence[str] = ("id",), stale: DataFrame | None = None) -> Change:
+        """Write a merge without publishing it.
 
         Keys must not be null. Stored rows go if their key is in ``stale``, which is the batch itself
-        unless given; without ``replacing``, none go. Columns new in the batch widen the table, and older
-        rows read null in them. Large files without a stale key are not rewritten.
+        unless given. Columns new in the batch widen the table, and older rows read null in them. Only
+        the buckets that gain or lose a row are rewritten.
         """
-        old = self.version()
-        schema = widen(StructType.fromJson(old.schema), batch.schema)
-        written, row_count = self._write_batch(batch, keys)
-        new = replace(old, number=old.number + 1, schema=schema.jsonValue()).with_files(written)
-
-        affected = []
-        if replacing and (row_count or stale is not None):
-            stale = (self.read_files(new, list(written.sizes)) if stale is None else stale).select(*keys)
-            affected = self._affected_files(old, stale)
-        if affected:
-            kept = self.read_files(old, affected).join(stale, list(keys), "left_anti")
-            new = new.with_files(self._write(kept, keys, [old.file_sizes[name] for name in affected]), set(affected))
-        return Change(self, old, new, list(written.sizes), row_count, affected, keys)
+        old, new = self._states(batch, keys)
+        counted = F.count("*").alias("rows")
+        if not old.homes:
+            return self._write(old, new, keys, batch, (), counted)
+        staged = Snapshot(batch, counted, F.collect_set(new.bucketing.of_row(batch)).alias("buckets"))
+        going, touched = (staged.rows if stale is None else stale).select(*keys), set(staged.totals["buckets"])
+        # A key that moves to another event leaves a row behind in a bucket that the batch does not name.
+        if old.homes.keys() - touched and (stale is not None or touched and new.bucketing.column not in keys):
+            touched |= _listed(self._holding(old, going).where(~F.col(BUCKET).isin(*touched)))
+        if not touched:
+            return Change(self, old, new, self._draft(), keys, totals=staged.totals, brought=lambda: staged.rows)
+        kept = self._rows_in(new, touched).join(going, list(keys), "left_anti")
+        change = self._write(old, new, keys, append_all([staged.rows, kept]), touched)
+        return replace(change, totals=staged.totals, brought=lambda: staged.rows)
 
     def prepare_newest(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Change:
-        """Prepare a merge that leaves each key the one row, stored or new, that is highest in the ``order`` columns."""
-        winners = newer_than(latest(batch, keys, order), self.read_near(batch.select(*keys)), keys, order)
-        return self.prepare_merge(winners, keys)
+        """Prepare a merge that leaves each key the one row, stored or new, that is highest in the ``order`` columns.
+
+        The batch is read more than once, so materialize it first if it is costly to compute.
+        """
+        old, new = self._states(batch, keys)
+        if not old.homes:
+            return self._write(old, new, keys, latest(batch, keys, order), ())
+        touched = self._touched(old, batch, keys)
+        stored, arriving = self._rows_in(new, touched), batch.select(*keys)
+        rivals, kept = (stored.join(arriving, list(keys), how) for how in ("left_semi", "left_anti"))
+        winners = latest(append_all([rivals, batch]), keys, order)
+        change = self._write(old, new, keys, kept.unionByName(winners), touched)
+        return replace(change, brought=lambda: materialize(newer_than(latest(batch, keys, order), stored, keys, order)))
 
     def prepare_append(self, rows: DataFrame, keys: Sequence[str]) -> Change:
-        """Prepare to add the rows whose keys the table lacks. Small files are folded once they have piled up."""
-        stored = self.read_near(rows.select(*keys))
-        if stored is not None:
-            rows = without_keys(rows, stored, keys)
-        crumbs = sum(size < self.small_file_bytes for size in self.version().file_sizes.values())
-        return self.prepare_merge(rows, keys, replacing=crumbs > MAX_SMALL_FILES)
+        """Prepare to add the rows whose keys the table lacks. They are read more than once."""
+        old, new = self._states(rows, keys)
+        if not old.homes:
+            return self._write(old, new, keys, rows, ())
+        touched = self._touched(old, rows, keys)
+        stored = self._rows_in(new, touched)
+        unknown = without_keys(rows, stored, keys)
+        change = self._write(old, new, keys, append_all([stored, unknown]), touched)
+        return replace(change, brought=lambda: materialize(unknown))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> Change:
         """Add the rows whose keys the table lacks."""
@@ -188,79 +229,89 @@ class Table:
 
     def annotate(self, **notes: Any) -> None:
         """Publish notes without changing any row."""
-        old = self.version()
-        self.publish(replace(old, number=old.number + 1, notes={**old.notes, **notes}))
-
-    def publish(self, version: Version) -> None:
-        """Make a state the current one. Fails if another writer has taken its number."""
-        files.publish_text(self.spark, self._listing(version.number), json.dumps(asdict(version)))
-
-    def retired_files(self) -> list[str]:
-        """Files of earlier states and failed writes. They are left for the owner to remove once nothing reads them."""
-        data, current = f"{self.path}/data", self.version().file_sizes
-        names = (
-            f"data/{folder}/{name}"
-            for folder in files.list_files(self.spark, data)
-            for name in files.list_files(self.spark, f"{data}/{folder}")
-        )
-        return [f"{self.path}/{name}" for name in names if name not in current]
-
-    def read_files(self, version: Version, names: Sequence[str]) -> DataFrame:
-        """Some of the table's files, in the columns of a version."""
-        return self._scan(StructType.fromJson(version.schema), names)
-
-    def files_near(self, version: Version, wanted: DataFrame) -> list[str]:
-        """The files of a version that may hold a row equal to a wanted one in its columns."""
-        excluded = layout.ruled_out(version.file_bounds, wanted)
-        return [name for name in version.file_sizes if name not in excluded]
-
-    def _affected_files(self, version: Version, stale: DataFrame) -> list[str]:
-        """The small files and those holding a stale key. Only key columns of likely files are scanned."""
-        small = {name for name, size in version.file_sizes.items() if size < self.small_file_bytes}
-        large = {posixpath.basename(name): name for name in self.files_near(version, stale) if name not in small}
-        if not large:
-            return sorted(small)
-        located = self.read_files(version, list(large.values())).select(
-            *stale.columns, F.col("_metadata.file_name").alias("_file")
-        )
-        hits = located.join(stale, stale.columns, "left_semi").select("_file").distinct()
-        return sorted(small | {large[hit["_file"]] for hit in hits.collect()})
-
-    def _write_batch(self, rows: DataFrame, keys: Sequence[str]) -> tuple[_Files, int]:
-        """Compute and count rows of unknown size once. They are laid out anew only if they turn out large."""
-        counter, draft = Observation(), files.OwnFolder(self.spark, f"{self.path}/data", "rows")
-        sizes = self._save(rows.observe(counter, F.count("*").alias("rows")), draft)
-        if sum(sizes.values()) < self.small_file_bytes:
-            draft.keep()
-            return _Files(sizes, {}), counter.get["rows"]
-        written = self._write(self._scan(rows.schema, list(sizes)), keys, list(sizes.values()))
-        draft.remove()
-        return written, counter.get["rows"]
-
-    def _write(self, rows: DataFrame, keys: Sequence[str], source_sizes: Sequence[int]) -> _Files:
-        """Write rows that come from files of known sizes, in sorted ranges unless they are few."""
-        order = layout.sort_columns(rows.columns, keys)
-        if sum(source_sizes) >= self.small_file_bytes:
-            needed = math.ceil(sum(source_sizes) / self.target_file_bytes)
-            as_before = sum(size >= self.small_file_bytes for size in source_sizes)
-            rows = layout.in_ranges(rows, order, max(needed, as_before))
-        folder = files.OwnFolder(self.spark, f"{self.path}/data", "rows")
-        sizes = self._save(rows, folder)
-        folder.keep()
-        large = {posixpath.basename(name): name for name, size in sizes.items() if size >= self.small_file_bytes}
-        bounds = layout.file_bounds(self._scan(rows.schema, list(large.values())), order) if large else {}
-        return _Files(sizes, {large[name]: known for name, known in bounds.items()})
-
-    def _save(self, rows: DataFrame, folder: files.OwnFolder) -> dict[str, int]:
-        rows.write.mode("append").parquet(folder.path)
-        sizes = files.list_files(self.spark, folder.path)
-        return {f"data/{posixpath.basename(folder.path)}/{name}": size for name, size in sizes.items()}
-
-    def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _listing(self, number: int) -> str:
-        return f"{self.path}/versions/{number:012d}.json"
+        old = self.state()
+        Change(self, old, replace(old, generation=old.generation + 1), self._draft()).commit(**notes)
+
+    def publish(self, change: Change) -> None:
+        """Switch to a change's generation. Fails if another writer has taken its number."""
+        state = change.new
+        described = {"schema": state.schema.jsonValue(), "bucketing": asdict(state.bucketing), "notes": state.notes}
+        files.write_text(self.spark, f"{change.draft.path}/{DESCRIPTION}", json.dumps(described))
+        change.draft.publish(self._folder(state.generation))
+
+    def retired_folders(self) -> list[str]:
+        """Folders that later generations have replaced. They are for the owner to remove once nothing reads them."""
+        state, retired = self.state(), []
+        needed = {state.generation, *state.homes.values()}
+        for number, buckets in sorted(self._folders().items()):
+            replaced = [f"{self._folder(number)}/{BUCKET}={one}" for one in buckets if state.homes[one] != number]
+            retired += replaced if number in needed else [self._folder(number)]
+        return retired
+
+    def _states(self, batch: DataFrame, keys: Sequence[str]) -> tuple[State, State]:
+        """The current state, and the next one as far as it is known before a batch is written."""
+        old = self.state()
+        bucketing = old.bucketing if old.homes else Bucketing.suiting(batch, keys)
+        return old, State(old.generation + 1, widen(old.schema, batch.schema), bucketing, old.notes, old.homes)
+
+    def _rows_in(self, state: State, buckets: Collection[int]) -> DataFrame:
+        return self.scan(state).where(F.col(BUCKET).isin(*buckets)).drop(BUCKET)
+
+    def _holding(self, state: State, keys: DataFrame) -> DataFrame:
+        """The bucket of each stored row that has one of the keys. Only the key columns are scanned."""
+        return self.scan(state).where(state.near(keys)).join(keys, keys.columns, "left_semi").select(BUCKET)
+
+    def _touched(self, state: State, batch: DataFrame, keys: Sequence[str]) -> set[int]:
+        """The buckets that a batch's rows belong in or that hold their keys. A lone bucket is not worth the search."""
+        if len(state.homes) == 1:
+            return set(state.homes)
+        buckets = batch.select(state.bucketing.of_row(batch))
+        if state.bucketing.column not in keys:
+            buckets = buckets.union(self._holding(state, batch.select(*keys)))
+        return _listed(buckets)
+
+    def _write(
+        self, old: State, new: State, keys: Sequence[str], rows: DataFrame, replacing: Collection[int], *totals: Column
+    ) -> Change:
+        """Write rows in place of some buckets. Spark splits a large bucket over tasks and gives small ones to one.
+
+        Files are sorted, so that Parquet's own statistics serve filters on events and keys.
+        """
+        draft, observation, rows = self._draft(), Observation(), conform(rows, new.schema)
+        placed = rows.withColumn(BUCKET, new.bucketing.of_row(rows)).hint("rebalance", BUCKET)
+        observed = placed.observe(observation, *totals) if totals else placed
+        order = [name for name in dict.fromkeys([new.bucketing.column, *keys]) if name in new.schema.names]
+        observed.sortWithinPartitions(BUCKET, *order).write.mode("append").partitionBy(BUCKET).parquet(draft.path)
+
+        written = {int(path.rpartition("=")[2]) for path in files.matching(self.spark, f"{draft.path}/{BUCKET}=*")}
+        emptied = (old.homes.keys() & replacing) - written
+        for bucket in emptied:
+            files.make_folder(self.spark, f"{draft.path}/{BUCKET}={bucket}")
+        new = replace(new, homes=old.homes | dict.fromkeys(written | emptied, new.generation))
+        return Change(self, old, new, draft, keys, sorted(written | emptied), observation.get if totals else {})
+
+    def _draft(self) -> files.OwnFolder:
+        return files.OwnFolder(self.spark, f"{self.path}/_drafts", "rows")
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/{GENERATION}={generation}"
+
+    def _folders(self) -> dict[int, list[int]]:
+        """The buckets of each generation."""
+        folders: dict[int, list[int]] = {}
+        for path in files.matching(self.spark, f"{self.path}/{GENERATION}=*/*"):
+            number, bucket = re.search(rf"=(\d+)/(?:{BUCKET}=(\d+)|[^/]*)$", path).groups()
+            folders.setdefault(int(number), []).extend([int(bucket)] if bucket else [])
+        return folders
+
+
+def _listed(buckets: DataFrame) -> set[int]:
+    return {bucket for (bucket,) in buckets.distinct().collect()}
+
+
+def _read_buckets(spark: SparkSession, schema: StructType, base: str, folders: Sequence[str]) -> DataFrame:
+    reader = spark.read.schema(StructType([*schema, StructField(BUCKET, IntegerType())]))
+    return reader.option("basePath", base).parquet(*folders).drop(GENERATION)
 
 
 @dataclass(frozen=True)
@@ -269,11 +320,9 @@ class Store:
 
     spark: SparkSession
     root: str
-    small_file_bytes: int = field(default=SMALL_FILE_BYTES, kw_only=True)
-    target_file_bytes: int = field(default=TARGET_FILE_BYTES, kw_only=True)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", self.small_file_bytes, self.target_file_bytes)
+        return Table(self.spark, f"{self.root}/{name}")
 
     def quarantine(self, name: str) -> Table:
         """The table in which unusable input of some kind is set aside."""

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sidewise.functions.times import utc_hour
 from sidewise.ingest.loading import merge_responses
-from sidewise.ingest.pages import open_pages
+from sidewise.ingest.pages import open_pages, repeated_keys_allowed
 from sidewise.operators.scratch import materialize
+from sidewise.operators.skew import spread
 from sidewise.sources.store import Change, Store, Table
 from sidewise.streaming.runner import StreamRun, added_to
 
@@ -18,7 +19,7 @@ _THROTTLED = 429
 
 def merge_pages(responses: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
     """Merge the records on good pages into the four tables as they land, and quarantine the rest."""
-    return run.start(responses, lambda batch: merge_responses(store, batch))
+    return run.start(responses, lambda batch: merge_responses(store, spread(batch)))
 
 
 def watch_fetcher(responses: DataFrame, table: Table, seen: Table, run: StreamRun) -> StreamingQuery:
@@ -27,13 +28,6 @@ def watch_fetcher(responses: DataFrame, table: Table, seen: Table, run: StreamRu
     ``seen`` gets a narrow row per response, by which one that comes again is known.
     """
     keys = ["hour_start", "resource"]
-    summaries = open_pages(responses).select(
-        "response_id",
-        utc_hour(F.col("fetched_at")).alias("hour_start"),
-        "resource",
-        F.col("status").eqNullSafe(_THROTTLED).alias("throttled"),
-        F.array_size("data").alias("records"),
-    )
 
     def fold(fresh: Change) -> Change:
         hourly = fresh.batch.groupBy(*keys).agg(
@@ -46,6 +40,18 @@ def watch_fetcher(responses: DataFrame, table: Table, seen: Table, run: StreamRu
         return table.prepare_merge(added_to(table, hourly, keys), keys)
 
     def handle(batch: DataFrame) -> None:
-        run.fold_once(seen.prepare_append(materialize(batch.distinct()), ["response_id"]), table, fold)
+        run.fold_once(seen.prepare_append(_summaries(batch), ["hour_start", "response_id"]), table, fold)
 
-    return run.start(summaries, handle)
+    return run.start(responses, handle)
+
+
+def _summaries(responses: DataFrame) -> DataFrame:
+    with repeated_keys_allowed(responses):
+        summaries = open_pages(responses).select(
+            "response_id",
+            utc_hour(F.col("fetched_at")).alias("hour_start"),
+            "resource",
+            F.col("status").eqNullSafe(_THROTTLED).alias("throttled"),
+            F.array_size("data").alias("records"),
+        )
+        return materialize(summaries.distinct())

@@ -48,16 +48,16 @@ class StreamRun:
     def fold_once(self, source: Change, result: Table, fold: Callable[[Change], Change]) -> None:
         """Publish what ``fold`` makes of a change to the stream's own table, and then that change.
 
-        The result notes which version it reflects, so a batch that comes again after a stop between
+        The result notes which generation it reflects, so a batch that comes again after a stop between
         the two is not counted twice. Only the same checkpoint brings the same batch again, so the
         result notes that too, and refuses any other.
         """
         stream = json.loads(files.read_text(result.spark, f"{self.checkpoint}/metadata"))["id"]
-        notes = result.version().notes
+        notes = result.state().notes
         if notes.get("stream", stream) != stream:
             raise ForeignCheckpointError(f"{result.path} was started under another checkpoint than {self.checkpoint}")
-        if notes.get("source_version") != source.new.number:
-            fold(source).commit(stream=stream, source_version=source.new.number)
+        if notes.get("source_generation") != source.new.generation:
+            fold(source).commit(stream=stream, source_generation=source.new.generation)
         source.commit()
 
 

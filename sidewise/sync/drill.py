@@ -5,13 +5,13 @@ from __future__ import annotations
 from contextlib import suppress
 from dataclasses import dataclass
 
-from sidewise.sources.store import Store, Table, Version
+from sidewise.sources.store import Change, Store, Table
 from sidewise.sync.refresh import RefreshSettings, refresh
 from sidewise.sync.upstream import Upstream
 
 
 def refresh_until(store: Store, upstream: Upstream, settings: RefreshSettings, table: str) -> None:
-    """Run or resume a refresh, and cut it off when ``table`` has its new files but is not yet published."""
+    """Run or resume a refresh, and cut it off when ``table`` has its new buckets but is not yet published."""
     with suppress(_Stopped):
         refresh(_StoppingStore(**vars(store), stop_at=table), upstream, settings)
 
@@ -21,7 +21,7 @@ class _Stopped(Exception):
 
 
 class _StoppingTable(Table):
-    def publish(self, version: Version) -> None:
+    def publish(self, change: Change) -> None:
         raise _Stopped
 
 

@@ -14,7 +14,7 @@ from sidewise.defaults import GRADES, IDS_PER_REQUEST, PAGE_SIZE
 from sidewise.ingest.batches import PAGE_ORIGIN, Batch, page_origin
 from sidewise.ingest.chains import unfinished_requests
 from sidewise.ingest.loading import fetch_pending
-from sidewise.ingest.pages import decode_elements, page_elements
+from sidewise.ingest.pages import decode_elements, page_elements, repeated_keys_allowed
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import Ids, id_table
 from sidewise.operators.versions import latest
@@ -109,6 +109,7 @@ class ServiceUpstream:
 
         complete = requests.join(steps.where(F.col("outcome") == "complete"), "request_id", "left_semi")
         pages = steps.join(complete, "request_id").select("response_id", "_subject", F.col("page_no").alias("_page_no"))
-        elements = page_elements(read_landed(self.spark, landing).join(pages, "response_id"))
-        records = decode_elements(elements, resource, ["_subject", "_page_no", *page_origin()])
-        return Listing(resource, steps, materialize(records))
+        responses = read_landed(self.spark, landing).join(pages, "response_id")
+        with repeated_keys_allowed(responses):
+            records = decode_elements(page_elements(responses), resource, ["_subject", "_page_no", *page_origin()])
+            return Listing(resource, steps, materialize(records))

@@ -13,12 +13,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewise import defaults
 from sidewise.ingest.batches import Batch
-from sidewise.ingest.colors import colors_and_slots
+from sidewise.ingest.colors import slots_by_color
 from sidewise.operators.concurrency import map_concurrently, run_concurrently
 from sidewise.operators.scratch import materialize
 from sidewise.plans.freshness import FetchWindow, dimension_gate, pending_fetches
@@ -46,7 +46,8 @@ def _today() -> FetchWindow:
 class RefreshSettings:
     """What a refresh covers. ``force`` loads events and teams even if the counts agree.
 
-    Matches get columns for ``colors`` and ``slots``. None stands for all that the loaded records have.
+    Matches get columns for ``colors`` and ``slots``. None stands for all that the loaded records have,
+    with slots counted for each colour on its own.
     """
 
     region: str = defaults.REGION
@@ -82,13 +83,13 @@ def refresh(store: Store, upstream: Upstream, settings: RefreshSettings | None =
     stopped run can only be finished with its own settings or none; ``abandon_plan`` gives it up.
     """
     plan_table = store.table(PLAN)
-    if not plan_table.version().notes.get("open"):
+    if not plan_table.state().notes.get("open"):
         _settle_plan(store, upstream, settings or RefreshSettings())
-    plan = plan_table.version().notes
+    plan = plan_table.state().notes
     if settings and (other := [name for name, value in settings.as_notes().items() if plan["settings"][name] != value]):
         raise OpenPlanError(f"Refresh {plan['run']} stopped and had other {', '.join(other)}; finish or abandon it")
 
-    due = [name for name in plan["tables"] if store.table(name).version().notes.get("run") != plan["run"]]
+    due = [name for name in plan["tables"] if store.table(name).state().notes.get("run") != plan["run"]]
     # Upstream is asked for one table at a time, to keep within its rate limit.
     batches = {name: _fetch(store, upstream, name, plan) for name in due if name != "events"}
     prepared = map_concurrently(store.spark, lambda name: _prepare(store, batches.get(name), plan), due)
@@ -96,7 +97,7 @@ def refresh(store: Store, upstream: Upstream, settings: RefreshSettings | None =
         change.commit(run=plan["run"], loaded_rows=change.batch_rows)
     plan_table.annotate(open=False)
 
-    loaded = {name: store.table(name).version().notes["loaded_rows"] for name in plan["tables"]}
+    loaded = {name: store.table(name).state().notes["loaded_rows"] for name in plan["tables"]}
     report = RefreshReport(plan["run"], plan["listed_events"], plan["pending_events"], loaded)
     log.info("%s", report)
     return report
@@ -107,9 +108,9 @@ def abandon_plan(store: Store) -> bool:
 
     If it still owed events or teams, the next run loads them whatever the counts say.
     """
-    plan = store.table(PLAN).version().notes
+    plan = store.table(PLAN).state().notes
     if plan.get("open"):
-        due = (name for name in plan["tables"] if store.table(name).version().notes.get("run") != plan["run"])
+        due = (name for name in plan["tables"] if store.table(name).state().notes.get("run") != plan["run"])
         store.table(PLAN).annotate(open=False, owes_dimensions=any(name in DIMENSIONS for name in due))
     return bool(plan.get("open"))
 
@@ -127,24 +128,24 @@ def _settle_plan(store: Store, upstream: Upstream, settings: RefreshSettings) ->
         store.spark, lambda: store.table(LISTING).overwrite(listing.flat()), lambda: listing.set_aside(store)
     )
 
-    listed, events, pending_counts = store.read(LISTING), store.read("events"), Observation()
-    pending = (
-        pending_fetches(listed, events, {name: store.read(name) for name in RESULTS}, settings.window)
-        .where(F.col("resource").isin(*settings.tables))
-        .observe(pending_counts, *(F.count_if(F.col("resource") == name).alias(name) for name in RESULTS))
-    )
+    listed, events = store.read(LISTING), store.read("events")
+    pending = pending_fetches(listed, events, {name: store.read(name) for name in RESULTS}, settings.window)
+    pending = pending.where(F.col("resource").isin(*settings.tables))
+    counts = (F.count_if(F.col("resource") == name).alias(name) for name in RESULTS)
     gate, change = run_concurrently(
-        store.spark, dimension_gate(listed, events).first, lambda: store.table(PLAN).prepare_overwrite(pending)
+        store.spark,
+        dimension_gate(listed, events).first,
+        lambda: store.table(PLAN).prepare_overwrite(pending, ["event_id", "resource"], *counts),
     )
     forced = settings.force or change.old.notes.get("owes_dimensions")
     wanted = (DIMENSIONS if gate.needs_sync or forced else ()) + RESULTS
     change.commit(
         open=True,
-        run=change.new.number,
+        run=change.new.generation,
         tables=[name for name in wanted if name in settings.tables],
         settings=settings.as_notes(),
         listed_events=gate.upstream_count,
-        pending_events=pending_counts.get,
+        pending_events={name: change.totals[name] for name in RESULTS},
     )
 
 
@@ -167,6 +168,6 @@ def _prepare_batch(store: Store, batch: Batch, settings: dict, stamp: dict) -> C
     shape = {name: settings[name] for name in ("colors", "slots")} if batch.resource == "matches" else {}
     if None in shape.values():
         batch = replace(batch, winners=materialize(batch.winners))
-        found = dict(zip(shape, colors_and_slots(batch.winners)))
-        shape = {name: found[name] if value is None else value for name, value in shape.items()}
+        found = slots_by_color(batch.winners, shape["colors"])
+        shape = {"colors": list(found), "slots": found if shape["slots"] is None else shape["slots"]}
     return batch.prepare(store, batch.flat(**shape).withColumns(stamp))

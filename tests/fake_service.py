@@ -23,3 +23,18 @@ class FakeService:
         answers = self.answers.get(url, [self.unknown])
         self.calls[url] += 1
         return answers[min(self.calls[url], len(answers)) - 1]
+
+
+class LoggingService(FakeService):
+    """Also notes each call in a file, which outlives the task. Asking for ``fatal`` ends the task."""
+
+    def __init__(self, answers, log, fatal=None):
+        super().__init__(answers)
+        self.log, self.fatal = log, fatal
+
+    def __call__(self, url):
+        if url == self.fatal:
+            raise RuntimeError("executor lost")
+        with open(self.log, "a") as log:
+            log.write(f"{url}\n")
+        return super().__call__(url)

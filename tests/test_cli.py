@@ -2,8 +2,11 @@ import json
 
 import pytest
 
+from sidewise import cli
 from sidewise.cli import TOKEN_VARIABLE, main
 from sidewise.registry import ready_made
+from tests.fake_service import FakeService, page
+from tests.support import requests_frame
 
 
 def test_list_describes_every_query(capsys):
@@ -36,6 +39,19 @@ def test_refresh_then_backfill_describe_report_and_export(spark, store, small_di
     assert reported["ranking_summary"] == store.read("rankings").select("team_id", "team_name").distinct().count()
     assert "points_vs_rank" in run("report", store.root)
     assert json.loads(run("abandon", store.root)) == {"abandoned": False}
+    assert json.loads(run("rebucket", store.root)) == loaded | {"matches": backfilled}
+    assert f"{store.root}/events/_generation=1" in run("retired", store.root).splitlines()
+
+
+def test_fetch_lands_the_answers_and_reports_what_failed(spark, store, tmp_path, capsys, monkeypatch):
+    urls = [f"https://league.example/{name}?per_page=250" for name in ("known", "unknown")]
+    requests_frame(spark, urls).write.parquet(str(tmp_path / "requests"))
+    # A token made up for the test; it opens nothing.
+    monkeypatch.setenv(TOKEN_VARIABLE, "not-a-real-token")
+    monkeypatch.setattr(cli, "HttpTransport", lambda token: FakeService({urls[0]: [(200, page([]))]}))
+    main(["fetch", store.root, str(tmp_path / "requests"), str(tmp_path / "landing"), "--pause", "0"])
+    assert json.loads(capsys.readouterr().out) == {"complete": 1, "failed": 1}
+    assert store.quarantine("requests").read().first().fault == "status_404"
 
 
 def test_mistakes_are_explained(store, monkeypatch):

@@ -1,14 +1,14 @@
 import pytest
 
 from sidewise import schemas
-from sidewise.audits.upstream import paging_losses
+from sidewise.audits.upstream import field_profile, paging_losses
 from sidewise.ingest.chains import walk_chains
 from sidewise.ingest.loading import load_pages, merge_responses
 from sidewise.ingest.pages import read_division_pages, record_index
 from sidewise.session import ALLOW_REPEATED_JSON_KEYS
 from sidewise.sources.landing import land_responses, read_landed
 from tests.fake_service import page
-from tests.support import frame, requests_frame, responses_frame, rows_of, session_settings
+from tests.support import alliance, frame, requests_frame, responses_frame, rows_of, session_settings
 
 GOOD = page([{"id": 1}])
 
@@ -19,6 +19,12 @@ BAD_BODIES = [
     GOOD + ',"end of body"] junk', GOOD + ",0] junk",
 ]
 
+# What upstream might send for a whole number, and what that reads as.
+WHOLE_NUMBERS = [
+    (7, 7), (-7, -7), (6.0, 6), (2**63 - 1, 2**63 - 1), (2**63, None), (2.9, None), (True, None), (False, None),
+    ("5", None), ([5], None), ({"n": 5}, None), (None, None),
+]
+
 
 def test_only_whole_json_with_a_data_array_is_good_and_the_rest_is_quarantined(spark, store):
     bad = [(200, body) for body in BAD_BODIES] + [(500, GOOD), (None, GOOD)]
@@ -35,10 +41,48 @@ def test_an_element_of_the_wrong_shape_keeps_its_row_and_spoils_no_other(spark,
     assert rows_of(index) == [(0, None), (1, None), (2, None), (3, 4)]
 
 
-def test_a_repeated_key_does_not_spoil_a_page(spark, store):
-    responses = responses_frame(spark, [(1, "a", 200, '{"data":[{"id":1,"x":1,"x":2},{"id":2}]}')])
-    with session_settings(spark, {ALLOW_REPEATED_JSON_KEYS: False}):
+def test_a_repeated_key_does_not_spoil_a_page_and_the_session_keeps_its_setting(spark, store):
+    responses = responses_frame(spark, [(1, "a", 200, '{"data":[{"id":1,"wp":1,"wp":2},{"id":2}]}')], "rankings")
+    requests = requests_frame(spark, ["a"], "rankings", division_id=1)
+    with session_settings(spark, {ALLOW_REPEATED_JSON_KEYS: "false"}):
         assert rows_of(record_index(responses, store).select("record_id")) == [(1,), (2,)]
+        load_pages(store, requests, responses)
+        for rankings in (store.read("rankings"), read_division_pages(requests, responses, "rankings")):
+            assert rows_of(rankings.select("id", "wp")) == [(1, 2), (2, None)]
+        assert rows_of(field_profile(responses).select("field", "present")) == [("id", 2), ("wp", 1)]
+        assert spark.conf.get(ALLOW_REPEATED_JSON_KEYS) == "false"
+
+
+def decoded(spark, resource, records):
+    responses = responses_frame(spark, [(1, "a", 200, page(records))], resource)
+    return read_division_pages(requests_frame(spark, ["a"], resource, division_id=1), responses, resource)
+
+
+def test_a_score_that_is_no_whole_number_reads_as_null_and_spoils_nothing_else(spark):
+    records = [
+        {"round": sent, "event": {"id": sent, "code": "E"}, "alliances": [alliance("red", sent, sent, 8)]}
+        for sent, _ in WHOLE_NUMBERS
+    ]
+    columns = ["position", "round", "event_id", "red_score", "red_0_id", "red_1_id", "event_code"]
+    expected = [(position, *[read] * 4, 8, "E") for position, (_, read) in enumerate(WHOLE_NUMBERS)]
+    assert rows_of(decoded(spark, "matches", records).select(columns)) == expected
+
+
+def test_ranks_and_counts_that_are_no_whole_numbers_read_as_null_in_scans_and_in_loads(spark, store):
+    counts = [name for name in schemas.STANDING_COLUMNS if name != "average_points"]
+    records = [{"id": number, **dict.fromkeys(counts, sent)} for number, (sent, _) in enumerate(WHOLE_NUMBERS)]
+    merge_responses(store, responses_frame(spark, [(1, "a", 200, page(records))], "rankings"))
+    expected = [(number, *[read] * len(counts)) for number, (_, read) in enumerate(WHOLE_NUMBERS)]
+    for rankings in (decoded(spark, "rankings", records), store.read("rankings")):
+        assert rows_of(rankings.select("id", *counts)) == expected
+
+
+def test_only_flags_are_flags_and_only_numbers_are_averages(spark):
+    sent = [True, False, 43, 57.5, "true", "NaN", None, [1]]
+    flags = decoded(spark, "matches", [{"scored": one} for one in sent]).select("position", "scored")
+    assert [read for _, read in rows_of(flags)] == [True, False, *[None] * 6]
+    averages = decoded(spark, "rankings", [{"average_points": one} for one in sent])
+    assert [read for _, read in rows_of(averages["position", "average_points"])] == [None, None, 43, 57.5, *[None] * 4]
 
 
 def test_only_whole_numbers_are_ids(spark, store):

@@ -4,8 +4,10 @@ import urllib.request
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from sidewise import schemas
+from sidewise.ingest import loading
 from sidewise.ingest.loading import fetch_pending, list_unfinished
 from sidewise.ingest.recording import RecordedService
 from sidewise.sources.dataset import Dataset
@@ -13,7 +15,7 @@ from sidewise.sources.landing import read_landed
 from sidewise.sources.service import FetchPolicy, HttpTransport, LiveService
 from sidewise.sync.lookups import ServiceUpstream, UpstreamError
 from sidewise.sync.refresh import RefreshSettings, refresh
-from tests.fake_service import FakeService, page
+from tests.fake_service import FakeService, LoggingService, page
 from tests.support import alliance, frame, requests_frame, rows_of, utc
 
 HOST = "https://league.example"
@@ -32,14 +34,15 @@ def fetched(spark, urls, answers, policy=QUICK, **fields):
     return rows_of(responses.select("response_id", "url", "status", "fetched_at"))
 
 
-def test_links_are_followed_with_page_size_and_filters_and_passing_faults_are_retried(spark):
+def test_links_are_followed_unchanged_or_with_the_filters_and_passing_faults_are_retried(spark):
     first, second = f"{HOST}/teams?grade=A&per_page=250", f"{HOST}/teams?page=2"
     answers = {
         first: [(429, "slow down"), (200, '{"data": ['), (200, page([], second))],
         f"{second}&grade=A&per_page=250": [(None, None), (200, page([]))],
     }
-    calls = [row[1:3] for row in fetched(spark, [first], answers)]
+    calls = [row[1:3] for row in fetched(spark, [first], answers, replace(QUICK, repeat_filters=True))]
     assert calls == [(first, 429), (first, 200), (first, 200), (second, None), (second, 200)]
+    assert fetched(spark, [first], answers | {second: [(403, "as linked")]})[-1][1:3] == (second, 403)
 
 
 def test_fetching_stops_at_a_loop_at_a_refusal_and_at_a_link_to_another_host(spark):
@@ -64,6 +67,33 @@ def test_a_second_fetch_asks_only_for_what_failed(spark, tmp_path):
     assert rows_of(read_landed(spark, landing).select("url", "status")) == [(a, 200), (b, 200), (b, 404)]
 
 
+def test_after_a_lost_task_a_rerun_goes_on_with_the_unfinished_wave(spark, tmp_path):
+    urls = [f"{HOST}/{number}?per_page=250" for number in range(9)]
+    refused, answers = urls[1], {url: [(200, page([{}]))] for url in urls[:1] + urls[2:]}
+    requests, landing = requests_frame(spark, urls), str(tmp_path / "landing")
+
+    def asked(run, fatal=None, **options):
+        (tmp_path / run).touch()
+        service = LiveService(LoggingService(answers, str(tmp_path / run), fatal), replace(QUICK, wave_requests=3))
+        steps = fetch_pending(requests, landing, service, **options)
+        assert rows_of(steps.where("outcome != 'complete'").select("url", "fault")) == [(refused, "status_404")]
+        return sorted((tmp_path / run).read_text().split())
+
+    with pytest.raises(PySparkException, match="executor lost"):
+        asked("first run", fatal=urls[7])
+    assert rows_of(read_landed(spark, landing).select("url")) == [(url,) for url in urls[:6]]
+    assert asked("second run", retry=False) == urls[6:]
+    assert asked("third run", retry=False) == []
+    assert asked("fourth run") == [refused]
+
+
+def test_the_pause_between_events_also_parts_the_waves(spark, tmp_path, monkeypatch):
+    pauses, service = [], LiveService(FakeService({}), replace(QUICK, pause_seconds=7, wave_requests=1))
+    monkeypatch.setattr(loading, "sleep", pauses.append)
+    fetch_pending(requests_frame(spark, [HOST] * 3, event_id=1), str(tmp_path / "landing"), service)
+    assert pauses == [7, 7]
+
+
 def test_a_long_chain_is_fetched_to_its_end_at_the_full_page_size(spark, tmp_path):
     urls = [f"{HOST}/teams?per_page=250&page={number}" for number in range(1, 151)]
     answers = {url: [(200, page([{}], link))] for url, link in zip(urls, [*urls[1:], None])}

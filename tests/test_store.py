@@ -1,4 +1,7 @@
-import json
+import random
+import re
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,11 +9,11 @@ from pyspark.sql import functions as F
 
 from sidewise import files, schemas
 from sidewise.ingest.batches import Batch
-from sidewise.reports.exports import export_for_reading, export_json
-from sidewise.sources import store as store_module
-from sidewise.sources.store import Store, Table
-from tests.support import frame, rows_of
+from sidewise.sources.buckets import EVENTS_PER_BUCKET, MAX_BUCKETS
+from sidewise.sources.store import Table
+from tests.support import executed_plan, frame, rows_of, session_settings
 
+GAMES = "id long, event_id long, seq long"
 PAIRS = "id long, value string"
 
 
@@ -21,6 +24,15 @@ def table(spark, store):
     return table
 
 
+@pytest.fixture
+def games(spark, tmp_path):
+    """Ten games at each of forty events, in four buckets of ten events."""
+    games = Table(spark, str(tmp_path / "folder with spaces, and a comma"))
+    with session_settings(spark, {EVENTS_PER_BUCKET: 10}):
+        games.overwrite(spark.range(400).selectExpr("id", "id DIV 10 AS event_id", "0L AS seq"))
+    return games
+
+
 def test_a_missing_table_is_none_and_an_empty_one_has_its_columns(spark, store):
     assert store.read("pairs") is None
     store.table("pairs").merge(frame(spark, PAIRS, []))
@@ -64,13 +76,37 @@ def test_the_second_of_two_writers_fails(spark, table):
         second.commit()
 
 
-def test_large_files_without_a_merged_key_are_not_rewritten(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "folder with spaces"), small_file_bytes=0)
-    table.overwrite(spark.range(0, 40, 1, 4).withColumn("value", F.lit("old")))
-    change = table.merge(frame(spark, PAIRS, [(15, "new"), (40, "new")]))
-    assert len(change.rewritten_files) == 1 and len(change.old.file_sizes.keys() & change.new.file_sizes.keys()) == 3
-    assert table.retired_files() == [f"{table.path}/{change.rewritten_files[0]}"]
-    assert rows_of(table.read()) == [(key, "new" if key in (15, 40) else "old") for key in range(41)]
+def test_a_stop_before_the_switch_leaves_the_old_table_and_hinders_no_later_merge(spark, table, monkeypatch):
+    def power_cut(*_):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(files, "move", power_cut)
+        table.merge(frame(spark, PAIRS, [(1, "lost")]))
+    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
+    assert rows_of(table.merge(frame(spark, PAIRS, [(2, "c")])).after) == [(1, "a"), (2, "c")]
+
+
+@pytest.mark.parametrize("versioned", [False, True], ids=["merge", "merge of the newest"])
+def test_a_merge_reads_the_rows_it_keeps_through_a_partition_filter(spark, games, monkeypatch, versioned):
+    written, write = [], Table._write
+    monkeypatch.setattr(Table, "_write", lambda *given: written.append(given[4]) or write(*given))
+    batch = frame(spark, GAMES, [(150, 15, 1), (400, 16, 1)])
+    change = games.prepare_newest(batch, ["id"], ["seq"]).commit() if versioned else games.merge(batch)
+
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", executed_plan(written[0]))
+    assert {re.sub(r"#\d+", "", one) for one in filters if one} == {"isnotnull(_bucket), (_bucket = 1)"}
+    assert change.buckets == [1] and games.state().homes == {0: 1, 1: 2, 2: 1, 3: 1}
+    assert rows_of(games.read().where("seq = 1")) == rows_of(batch) and games.read().count() == 401
+
+
+def test_reading_near_some_events_opens_no_file_of_another_bucket(spark, games):
+    # Files corrupted for the test: reading one would fail.
+    for file in Path(games.path).glob("*/_bucket=[12]/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    near = games.read_near(frame(spark, "event_id long", [(3,), (39,), (10**12,)]))
+    assert {row.event_id // 10 for row in near.collect()} == {0, 3}
+    assert games.merge(frame(spark, GAMES, [(0, 3, 1)]), ["event_id"]).buckets == [0]
 
 
 def match_feed(spark, ids, event):
@@ -79,56 +115,74 @@ def match_feed(spark, ids, event):
     return Batch.of_feed("matches", spark.range(ids.start, ids.stop).withColumns(empty | filled))
 
 
-def test_merging_one_event_rewrites_two_files_at_most_and_a_moved_match_leaves_no_row_behind(spark, tmp_path):
-    store = Store(spark, str(tmp_path), small_file_bytes=0, target_file_bytes=16_000)
-    loaded = match_feed(spark, range(32_000), F.col("id") % 500).load(store)
-    assert len(loaded.new.file_sizes) >= 16 and not store.table("matches").retired_files()
-    one_event = match_feed(spark, range(32_000), F.col("id") % 500).narrowed(lambda rows: rows.where("event.id = 77"))
-    assert 1 <= len(one_event.load(store).rewritten_files) <= 2
+def test_merging_one_event_rewrites_only_its_bucket_and_that_of_a_moved_match(spark, store):
+    everything = match_feed(spark, range(32_000), F.col("id") % 500)
+    with session_settings(spark, {EVENTS_PER_BUCKET: 25}):
+        assert len(everything.load(store).buckets) == 20 and not store.table("matches").retired_folders()
+    assert everything.narrowed(lambda rows: rows.where("event.id = 77")).load(store).buckets == [3]
 
-    match_feed(spark, range(5, 6), F.lit(499).cast("long")).load(store)
+    assert match_feed(spark, range(5, 6), F.lit(499).cast("long")).load(store).buckets == [0, 19]
     assert rows_of(store.read("matches").where("id = 5").select("event_id")) == [(499,)]
     assert store.read("matches").count() == 32_000
 
 
-def test_files_are_ruled_out_by_their_bounds_before_any_is_scanned(spark, tmp_path):
-    table = Table(spark, str(tmp_path), small_file_bytes=0)
-    table.overwrite(spark.range(-4_000, 4_000).repartition(8))
-    near = table.read_near(frame(spark, "id long", [(-3_990,), (3_990,), (10**12,)]))
-    assert len(near.inputFiles()) == 2 and near.where("abs(id) = 3990").count() == 2
-
-
-def test_the_current_version_is_found_in_a_few_probes(table, monkeypatch):
-    for number in range(2, 41):
-        table.annotate(step=number)
-        assert table.version().number == number
-    probes, exists = [], files.exists
-    monkeypatch.setattr(files, "exists", lambda spark, path: probes.append(path) or exists(spark, path))
-    assert table.version().notes == {"step": 40} and len(probes) <= 12
-
-
-def test_append_new_skips_known_keys_and_folds_small_files(spark, table, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SMALL_FILES", 3)
-    changes = [table.append_new(frame(spark, PAIRS, [(1, "again"), (key, "new")]), ["id"]) for key in (3, 4, 5, 6)]
+def test_among_many_buckets_the_search_for_moved_keys_is_narrowed_to_their_range(spark, games):
+    state = games.state()
+    near = state.bucketing.near(frame(spark, "id long", [(7,), (9,)]), stored_buckets=10_000)
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in executed_plan(games.scan(state).where(near))
+
+
+def test_random_merges_leave_what_a_dictionary_would_hold(spark, store):
+    draw, table, expected = random.Random(4), store.table("games"), {}
+    events = [None, -(2**63), -3, 0, 1, 2, 5, 9, 2**63 - 1]
+    with session_settings(spark, {EVENTS_PER_BUCKET: 2, MAX_BUCKETS: 4}):
+        for step in range(9):
+            rows = [(key, draw.choice(events), 9 * draw.randrange(9) + step) for key in draw.sample(range(9), 4)]
+            batch, before = frame(spark, GAMES, rows), dict(expected)
+            if step % 3 == 0:
+                change = table.prepare_merge(batch)
+            elif step % 3 == 1:
+                change = table.prepare_newest(batch.union(batch), ["id"], ["seq"])
+                rows = [row for row in rows if row[0] not in before or row[2] > before[row[0]][2]]
+            else:
+                change, rows = table.prepare_append(batch, ["id"]), [row for row in rows if row[0] not in before]
+            expected |= {row[0]: row for row in rows}
+            assert rows_of(change.batch) == sorted(rows)
+            assert rows_of(change.replaced) == sorted(before[row[0]] for row in rows if row[0] in before)
+            assert rows_of(change.after) == rows_of(change.commit().table.read()) == sorted(expected.values())
+
+
+def test_a_bucket_that_loses_all_its_rows_stays_empty_also_once_retired_folders_are_gone(spark, games):
+    games.prepare_merge(frame(spark, GAMES, []), stale=spark.range(100, 200)).commit()
+    games.merge(frame(spark, GAMES, [(0, 0, 1)]))
+    games.merge(frame(spark, GAMES, [(0, 0, 2)]))
+    retired = ["_generation=1/_bucket=0", "_generation=1/_bucket=1", "_generation=3"]
+    assert games.retired_folders() == [f"{games.path}/{folder}" for folder in retired]
+    for folder in games.retired_folders():
+        shutil.rmtree(folder)
+    assert rows_of(games.read()) == [(key, key // 10, 2 * (key == 0)) for key in [*range(100), *range(200, 400)]]
+    assert rows_of(games.overwrite(frame(spark, PAIRS, [(1, "a")])).table.read()) == [(1, "a")]
+
+
+def test_a_table_keeps_its_buckets_until_it_is_rebucketed(spark, games):
+    games.annotate(run=7)
+    with session_settings(spark, {EVENTS_PER_BUCKET: 20}):
+        assert games.merge(frame(spark, GAMES, [(399, 39, 1)])).buckets == [3]
+        before = rows_of(games.read())
+        games.rebucket()
+    assert rows_of(games.read()) == before and games.state().notes == {"run": 7}
+    assert games.merge(frame(spark, GAMES, [(399, 39, 2)])).buckets == [1]
+
+
+def test_an_event_with_most_of_the_rows_is_written_by_several_tasks(spark, store):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 4 = 0, 5000, 1) AS event_id")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 40_000}):
+        written = store.table("games").overwrite(rows).after.inputFiles()
+    assert sum("_bucket=0/" in file for file in written) >= 3
+
+
+def test_append_new_skips_known_keys_and_piles_up_no_small_files(spark, table):
+    for key in (3, 4, 5, 6):
+        table.append_new(frame(spark, PAIRS, [(1, "again"), (key, "new")]), ["id"])
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "new"), (4, "new"), (5, "new"), (6, "new")]
-    assert not changes[0].rewritten_files and any(change.rewritten_files for change in changes)
-
-
-def test_a_json_export_writes_nulls_and_replaces_the_earlier_one(spark, tmp_path):
-    schema = "id long, place struct<code string, city string>"
-    export_json(frame(spark, schema, [(9, None)]), str(tmp_path))
-    records = [{"id": 1, "place": {"code": "007", "city": None}}, {"id": 2, "place": None}]
-    export_json(frame(spark, schema, records), str(tmp_path))
-    assert [json.loads(line) for file in sorted(tmp_path.glob("*.json")) for line in file.open()] == records
-    for recursive in (False, True):
-        assert rows_of(spark.read.json(str(tmp_path), recursiveFileLookup=recursive).select("id")) == [(1,), (2,)]
-
-
-def test_an_export_deletes_nothing_and_leaves_other_files_alone(spark, tmp_path):
-    export_for_reading({"events": spark.range(9, 10, 1, 1)}, str(tmp_path))
-    assert export_for_reading({"events": spark.range(2)}, str(tmp_path)) == {"events": 2}
-    assert rows_of(spark.read.parquet(str(tmp_path / "events"))) == [("0",), ("1",)]
-    assert len(list(tmp_path.glob("events/_replaced/*.parquet"))) == 1
-    (tmp_path / "events/notes.txt").write_text("mine")
-    export_for_reading({"events": spark.range(1)}, str(tmp_path))
-    assert (tmp_path / "events/notes.txt").read_text() == "mine"
+    assert len(table.read().inputFiles()) == 1

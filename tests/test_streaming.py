@@ -1,19 +1,31 @@
 """A stream that gets rows out of order, crashes, restarts and sees rows twice must still end right."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sidewise import schemas
+from sidewise.sources.buckets import EVENTS_PER_BUCKET
 from sidewise.sources.dataset import Dataset
 from sidewise.sources.landing import land_responses, stream_landed
-from sidewise.sources.store import Store, Table
+from sidewise.sources.store import Table
 from sidewise.statements import statement
 from sidewise.streaming import matches, pages, standings
 from sidewise.streaming.replay import replay
 from sidewise.streaming.runner import StreamRun
 from tests.fake_service import page
-from tests.support import assert_matches_statement, assert_same_rows, frame, responses_frame, rows_of, run_sql
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    responses_frame,
+    rows_of,
+    run_sql,
+    session_settings,
+)
 
 MATCH_STREAMS = {
     "stream_live_ratings": matches.keep_ratings,
@@ -65,17 +77,24 @@ def test_standings(spark, store, messy_dir, rough_run, published):
     assert_matches_statement(table.read(), "stream_standings", messy_dir)
 
 
-def test_a_batch_of_one_division_reads_and_counts_only_that_division(spark, tmp_path, monkeypatch):
-    store, landing = Store(spark, str(tmp_path), small_file_bytes=0, target_file_bytes=4_000), str(tmp_path / "landing")
-    merged, merge = [], Table.merge
-    monkeypatch.setattr(Table, "merge", lambda table, rows, keys: merged.append(rows) or merge(table, rows, keys))
+def test_a_batch_of_one_division_reads_and_counts_only_that_division(spark, store, tmp_path, monkeypatch):
+    merged, merge, landing = [], Table.merge, str(tmp_path / "landing")
+
+    def watched(table, rows, keys):
+        merged.append((rows_of(rows.select("event_id", "match_count")), executed_plan(rows)))
+        return merge(table, rows, keys)
+
+    monkeypatch.setattr(Table, "merge", watched)
     for numbers in (range(4_000), [4_007]):
         rows = [{"seq": n, "id": n, "req_event_id": n % 40, "req_division_id": 1} for n in numbers]
         frame(spark, schemas.MATCH_FEED, rows).write.mode("append").parquet(landing)
         feed, run = spark.readStream.schema(schemas.MATCH_FEED).parquet(landing), StreamRun(str(tmp_path / "run"))
-        matches.keep_progress(feed, store.table("progress"), store.table("current"), run).awaitTermination()
-    assert rows_of(merged[-1].select("event_id", "match_count")) == [(7, 101)]
-    assert len(merged[-1].inputFiles()) <= 3 < len(store.read("current").inputFiles()) / 2
+        with session_settings(spark, {EVENTS_PER_BUCKET: 4}):
+            matches.keep_progress(feed, store.table("progress"), store.table("current"), run).awaitTermination()
+    counts, plan = merged[-1]
+    assert counts == [(7, 101)] and re.search(r"PartitionFilters: \[[^\]]*\(_bucket#\d+ = 1\)", plan)
+    for name in ("current", "progress"):
+        assert store.table(name).state().homes == dict.fromkeys(range(10), 1) | {1: 2}
 
 
 def test_standings_refuse_a_foreign_checkpoint(spark, store, messy_dir, tmp_path):
@@ -121,3 +140,4 @@ def test_a_later_run_takes_only_new_files_and_a_late_page_does_not_win(spark, st
         assert rows_taken() == 1
     assert rows_taken() == 0
     assert rows_of(store.read("teams").select("id", "number")) == [(1, "new"), (2, "old")]
+    assert store.table("teams").state().generation == 2 and store.table("matches").state().generation == 1
