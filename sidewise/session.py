@@ -25,6 +25,10 @@ SETTINGS = {
     ARROW_BATCH_BYTES: "8m",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of a stream merges several tables, which takes more generated classes than the hundred that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs add no jars of their own, so streams can share the compiled classes of the session that starts them.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
