@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from functools import reduce, wraps
-from typing import ParamSpec
+from typing import Generic, ParamSpec, TypeVar
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,25 @@ MIN_KEYS_PER_WORD, MAX_KEYS_PER_WORD = 4, 16
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Arguments = ParamSpec("Arguments")
+Value = TypeVar("Value")
 BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
+class Shared(Generic[Value]):
+    """A broadcast that takes the classes of its value along, so that executors need no copy of the library."""
+
+    def __init__(self, spark: SparkSession, value: Value):
+        self._broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    @property
+    def value(self) -> Value:
+        """Unpacked once in each worker."""
+        held = self._broadcast.value
+        if "value" not in held:
+            held["value"] = pickle.loads(held.pop("pickled"))
+        return held["value"]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -39,9 +57,15 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager:
-    """Limit the bytes of an Arrow batch for the jobs run inside, unless the session has a limit of its own."""
-    return borrowed_setting(spark, ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES]))
+@contextmanager
+def frugal_jobs(spark: SparkSession) -> Iterator[None]:
+    """For jobs that write their results down: each frees its shuffle files as it ends, and Arrow batches are small.
+
+    A session's own limit on batches stands, and it has all its own settings again afterwards.
+    """
+    batch_bytes = spark.conf.get(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])
+    with borrowed_setting(spark, ARROW_BATCH_BYTES, batch_bytes), borrowed_setting(spark, FREE_SHUFFLE_FILES, "true"):
+        yield
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -111,7 +135,7 @@ def distilled(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, D
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         folder = new_folder(rows.sparkSession, "result")
-        with scratch_scope(), small_batches(rows.sparkSession):
+        with scratch_scope(), frugal_jobs(rows.sparkSession):
             result = operator(rows, *arguments, **options)
             result.write.mode("append").parquet(folder.path)
         return rows.sparkSession.read.schema(result.schema).parquet(folder.path)
@@ -126,7 +150,7 @@ def in_waves(spark: SparkSession, count: int, wave: Callable[[int], DataFrame])
     So the disks hold one wave at a time, and a lost executor sets back only the wave under way.
     """
     folder = new_folder(spark, "waves")
-    with borrowed_setting(spark, FREE_SHUFFLE_FILES, "true"), small_batches(spark):
+    with frugal_jobs(spark):
         for number in range(count):
             with scratch_scope():
                 result = wave(number)
@@ -134,8 +158,10 @@ def in_waves(spark: SparkSession, count: int, wave: Callable[[int], DataFrame])
     return spark.read.schema(result.schema).parquet(folder.path)
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
-    """Fetch a table that must be small, and fail rather than cut it off if it is not."""
+def collect_at_most(rows: DataFrame, limit: int | None, what: str) -> list:
+    """Fetch a table of totals. Given a limit, fail rather than cut it off there."""
+    if limit is None:
+        return rows.collect()
     head = rows.limit(limit + 1).collect()
     if len(head) > limit:
         raise ValueError(f"There are more than {limit} {what}")

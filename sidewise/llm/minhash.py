@@ -76,7 +76,9 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
 
     Every row gives one row. A text that is null or has no word links with nothing. So does a row
     with a null id, which is kept and has a null component. Rows that share an id are one document,
-    which has the links of all their texts. Other columns are ignored.
+    which has the links of all their texts, so repeated rows change nothing. A tie with the threshold
+    links. A very long text is shingled whole in one task, in memory proportional to its length. An
+    empty table gives no rows. Other columns are ignored.
     """
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long").alias("id"), "text"))
     schema = "id long, size long, digest binary, buckets array<long>"

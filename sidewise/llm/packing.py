@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidewise.llm.frames import attach, map_batches, on_all_cores
+from sidewise.llm.frames import attach, frugal_jobs, map_batches, on_all_cores
 from sidewise.llm.kernels.arrays import binary_column
 from sidewise.llm.kernels.texts import slabs
 from sidewise.llm.vocabulary import SharedTokenizer
@@ -35,7 +35,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
     32-bit integers. Only the last sequence is not full. The stream follows the order of the input.
 
     A null or empty text is just ``end_id``, and invalid bytes read as U+FFFD. Rows that are repeated or
-    have a null id are packed like any other, and ``doc_offset`` tells them apart. Other columns are ignored.
+    have a null id are packed like any other, and ``doc_offset`` tells them apart; nothing is ranked, so
+    there are no ties. A very long text is tokenized whole in one task, in memory proportional to its
+    length, and spans as many sequences as it needs. An empty table gives no pieces. Other columns are ignored.
     """
     if window < 1:
         raise ValueError("A window must hold at least one token")
@@ -43,7 +45,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")))
     schema = "doc_id long, part long, within long, doc_tokens long, ids binary"
     # Written down, so that both passes see the same offsets even if a task has to run again.
-    tokens = materialize(map_batches(texts, tokenize, schema))
+    with frugal_jobs(docs.sparkSession):
+        tokens = materialize(map_batches(texts, tokenize, schema))
 
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     bases = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))

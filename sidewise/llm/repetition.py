@@ -39,7 +39,11 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
 
     ``base_failed`` marks texts that are too short or have too many words in repeated windows, null
     and empty ones among them. ``exceeded`` names the coverage measures above their limit. A text
-    with neither is ``kept``.
+    with neither is ``kept``, so one that ties with a limit passes it.
+
+    Every row gives one row, also if it is repeated or its id is null, and an empty table gives none. A
+    very long text is measured whole in one task, in memory proportional to its length. Other columns
+    are ignored.
     """
 
     def above(part: str, whole: str, limit: float) -> Column:
