@@ -6,19 +6,19 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sidewise.llm.kernels.arrays import FIRST_MULTIPLIER, GOLDEN, SECOND_MULTIPLIER, mix, ranges
+from sidewise.llm.kernels.arrays import FIRST_MULTIPLIER, GOLDEN, SECOND_MULTIPLIER, ranges, run_borders
 from sidewise.llm.kernels.texts import Texts
 
 POSITION_MASK = np.uint64(0xFFFFFFFF)
 
 
 class Segments(NamedTuple):
-    """Byte spans, with a hash of their anchor and a hash of their content."""
+    """Runs of windows, by where they start and stop starting; with a hash of their anchor and its number of places."""
 
     starts: np.ndarray
-    ends: np.ndarray
+    stops: np.ndarray
     anchors: np.ndarray
-    digests: np.ndarray
+    places: np.ndarray
 
 
 def anchored_segments(texts: Texts, window: int, anchor_length: int) -> Segments:
@@ -26,23 +26,29 @@ def anchored_segments(texts: Texts, window: int, anchor_length: int) -> Segments
 
     A window's anchor is its substring of ``anchor_length`` with the lowest hash, the first one in a
     tie (winnowing; Schleimer, Wilkerson and Aiken, 2003). Neighbouring windows mostly choose the
-    same place, and a segment spans all those that do. Every window lies in exactly one segment.
+    same anchor, and a segment has up to ``window`` of those that do. Every window lies in exactly one.
+
+    Equal windows choose their anchor at different places, so one with a single place has no partner.
     """
     hashes = _substring_hashes(texts, anchor_length)
-    places = (hashes & ~POSITION_MASK) | np.arange(len(hashes), dtype=np.uint64)
-    chosen = _sliding_minimum(places, window - anchor_length + 1)
+    ranked = (hashes & ~POSITION_MASK) | np.arange(len(hashes), dtype=np.uint64)
+    chosen = _sliding_minimum(ranked, window - anchor_length + 1)
 
     within_text = np.ones(len(chosen), bool)
     inner_borders = texts.borders[1:-1]
     within_text[ranges(inner_borders - window + 1, np.full(len(inner_borders), window - 1))] = False
     changes = np.ones(len(chosen) + 1, bool)
     changes[1:-1] = (chosen[1:] != chosen[:-1]) | (within_text[1:] != within_text[:-1])
-    starts, ends = np.flatnonzero(changes[:-1] & within_text), np.flatnonzero(changes[1:] & within_text) + window
-
-    digests = mix(ends - starts)
-    for offset in range(0, 2 * window, anchor_length):
-        digests = mix(digests + hashes[np.minimum(starts + offset, ends - anchor_length)])
-    return Segments(starts, ends, hashes[chosen[starts] & POSITION_MASK], digests)
+    starts, stops = np.flatnonzero(changes[:-1] & within_text), np.flatnonzero(changes[1:] & within_text) + 1
+    anchors = hashes[chosen[starts] & POSITION_MASK]
+
+    # Text with a short period has the same anchor at place after place.
+    runs = np.union1d(run_borders(anchors), np.searchsorted(starts, texts.borders))
+    starts, stops, anchors = starts[runs[:-1]], stops[runs[1:] - 1], anchors[runs[:-1]]
+    parts = (stops - starts - 1) // window + 1
+    run = np.repeat(np.arange(len(parts)), parts)
+    starts = starts[run] + window * ranges(0, parts)
+    return Segments(starts, np.minimum(starts + window, stops[run]), anchors[run], np.diff(runs)[run])
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,31 +6,44 @@ and Schnattinger (2013), which finds them by increasing value and so can stop at
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from math import inf
+
 import numpy as np
 
-from sidewise.llm.kernels.arrays import owners, ranges, run_borders
+from sidewise.llm.kernels.arrays import owners, ranges, run_borders, sums_between
 from sidewise.llm.kernels.texts import Texts
 
 END = 0
 
 
-def repeated_starts(texts: Texts, min_length: int) -> np.ndarray:
-    """The positions in ``texts.data``, in order, from which ``min_length`` bytes also start elsewhere."""
+def repeated_starts(texts: Texts, counted: Mapping[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """For some lengths, the positions in ``texts.data`` from which so many bytes also start elsewhere.
+
+    ``counted`` says for each length how many of each text's first positions take part. One expansion
+    serves all the lengths, and stops at the greatest.
+    """
     symbols = np.insert(texts.data.astype(np.uint16) + 1, texts.borders[1:], END)
-    suffixes = suffix_array(symbols)
-    shares = common_prefixes(symbols[suffixes - 1], min_length) == min_length
-    repeated = np.zeros(len(symbols), bool)
-    repeated[suffixes[shares[:-1] | shares[1:]]] = True
-    return np.flatnonzero(repeated[symbols != END])
+    suffixes = suffix_array(symbols, max(counted))
+    shared = common_prefixes(symbols[suffixes - 1], max(counted))
+    for length, positions in counted.items():
+        takes_part, repeated = np.zeros((2, len(symbols)), bool)
+        takes_part[ranges(texts.borders[:-1] + np.arange(len(positions)), positions)] = True
+        intervals = np.flatnonzero(shared < length)
+        repeated[suffixes] = np.repeat(sums_between(takes_part[suffixes], intervals) > 1, np.diff(intervals))
+        yield length, np.flatnonzero((repeated & takes_part)[symbols != END])
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort suffixes by prefix doubling. Every string closes with ``END``, and those sort by position."""
+def suffix_array(symbols: np.ndarray, depth: float = inf) -> np.ndarray:
+    """Sort suffixes by prefix doubling. Every string closes with ``END``, and those sort by position.
+
+    Suffixes that agree in ``depth`` symbols may stay in any order. No interval of a shorter string parts them.
+    """
     size, ends = len(symbols), symbols == END
     rank = np.where(ends, np.cumsum(ends) - 1, symbols.astype(np.int64) + ends.sum())
     width = (size + int(symbols.max())).bit_length()
     suffixes, tied, step = np.arange(size), np.arange(size), 1
-    while len(tied):
+    while len(tied) and step < max(depth, 2):
         starts = suffixes[tied]
         keys, order = _sorted(rank[starts] << width | rank[np.minimum(starts + step, size - 1)], 2 * width)
         suffixes[tied] = starts = starts[order]

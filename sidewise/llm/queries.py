@@ -56,14 +56,19 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
-    cut = remove_repeats(read_table(spark, data_dir, "documents"), min_length=400)
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    A passage of fifty words can be shorter than that. ``n_repeated`` counts the bytes in repeats of 200
+    or more, whether they were removed or not, and so shows which documents share such passages.
+    """
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), min_length=400, report_length=recipe.PASSAGE_BYTES)
     return cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.expr("aggregate(reported, 0L, (sum, span) -> sum + span.end - span.start)").alias("n_repeated"),
     )
 
 

@@ -9,11 +9,23 @@ from pyspark.sql import functions as F
 
 from sidewise.llm.mixing import Mix, MixSettings, mix_sources
 from sidewise.llm.packing import pack_documents
+from sidewise.llm.urls import ALLOW, BLOCK, UrlRule
 from sidewise.llm.vocabulary import tokenizer_file
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX = MixSettings(volume=1.5, max_epochs=2)
 
+# Well below the length of fifty words, and well above that of a stock phrase.
+PASSAGE_BYTES = 200
+
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
+
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 SEQUENCE_TOKENS = 2048

@@ -1,17 +1,18 @@
 """Exact substring deduplication with a sharded suffix array and Burrows-Wheeler transform.
 
-No machine can index a whole corpus, and shards of documents would miss what they share. So texts
-are cut into segments by content, such that equal windows get the same anchor, and the index is
-sharded by anchor. Each shard is complete: it holds every occurrence of each of its windows.
-
-Segments are counted before their bytes move. One whose anchor is unique has no partner to find, and
-equal segments enter the index once. An anchor that still gathers too many, as at the edge of a very
-common passage, has its segments cut again by longer anchors.
+No machine can index a whole corpus, and shards of documents would miss what they share. So each window
+gets an anchor from its content, and the index is sharded by anchor. A shard is then complete: it holds
+every occurrence of each of its windows.
+
+Hashes only decide where a window goes, and spare those whose anchor occurs nowhere else. Every repeat
+is found by the interval expansion in a shard. Stretches that are equal byte for byte enter it as two
+representatives, whose spans are carried back to all of them. An anchor that still gathers too many,
+as at the edge of a very common passage, has its stretches cut again by longer anchors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -23,32 +24,43 @@ from sidewise.llm.frames import attach, distilled, map_batches, on_all_cores
 from sidewise.llm.kernels.anchors import anchored_segments, merged_spans
 from sidewise.llm.kernels.bwt import repeated_starts
 from sidewise.llm.kernels.texts import Texts, slabs
-from sidewise.operators.in_task.groups import map_groups
+from sidewise.operators.in_task.groups import map_gathered
 from sidewise.operators.scratch import Snapshot, materialize
 from sidewise.operators.skew import by_group_size, lookup_join, max_group_rows
 
 SLICE_BYTES = 1 << 17
 SHARD_BYTES = 1 << 19
+SHARDS_PER_TASK = 4
+
+# Anchors with at most so many places share a route if one place of each lies in the same so many bytes of a text.
+# Copies of a passage then reach their shard in long stretches, instead of in segments that overlap several times.
+FEW_PLACES, HOME_BYTES = 64, 4_096
 
 # Ids may be null or repeated, so a text is named by its id and a hash of its content.
 TEXT_KEY = ["id", "version"]
-SPAN = [*TEXT_KEY, "start", "end"]
-SPAN_SCHEMA = "id long, version long, start int, end int"
+# A piece has a ``text`` from a ``start`` on. It answers for the windows at its first ``owned`` bytes, of its
+# ``shortest`` length, by which they are anchored, and of its ``longest``.
+SHAPE = ["owned", "shortest", "longest"]
+PIECE_KEY = [*TEXT_KEY, "shortest", "start"]
+SEGMENT_SCHEMA = "id long, version long, shortest int, start int, stop int, anchor long, places long"
+SPAN_SCHEMA = "id long, version long, length int, start int, end int"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 400, report_length: int | None = None) -> DataFrame:
     """Remove every byte covered by a string of ``min_length`` bytes that also starts somewhere else.
 
     Texts are UTF-8 bytes. Matches never cross documents, but may lie in one and may overlap. All
-    occurrences go, and all are judged on the input. Returns ``doc_id``, ``n_bytes``, the maximal
-    removed ``spans`` as ``start`` and ``end``, and the ``kept`` bytes.
+    occurrences go, so there is no tie to break, and all are judged on the input. Returns ``doc_id``,
+    ``n_bytes``, the maximal removed ``spans`` as ``start`` and ``end``, and the ``kept`` bytes. Given a
+    shorter ``report_length``, the same search also lists the spans ``reported`` at that length.
 
-    Every row gives one row, also if its id is null. A null text is empty. Repeated rows repeat each
-    other. Other columns are ignored.
+    Every row gives one row, also if its id is null, and an empty table gives none. A null text is
+    empty. A very long one is searched in slices. Repeated rows repeat each other. Other columns are ignored.
     """
-    rows = _with_spans(docs, min_length)
+    reported = {} if report_length is None else {"reported": report_length}
+    rows = _with_spans(docs, {"spans": min_length, **reported})
     size = F.octet_length("text").cast("long").alias("n_bytes")
-    return rows.select("row.doc_id", size, "spans", _kept_bytes("spans").alias("kept"))
+    return rows.select("row.doc_id", size, "spans", _kept_bytes("spans").alias("kept"), *reported)
 
 
 def strip_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
@@ -63,12 +75,13 @@ def strip_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     widened = f"transform(spans, span -> struct({whole.format('start', -1)} AS start, {whole.format('end', 1)} AS end))"
     untouched = F.size("spans") == 0
     text = F.when(untouched, F.col("row.text")).otherwise(_kept_bytes(widened).cast("string"))
-    rows = _with_spans(docs, min_length).where(untouched | (text != ""))
+    rows = _with_spans(docs, {"spans": min_length}).where(untouched | (text != ""))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, min_length: int) -> DataFrame:
-    if min_length < 1:
+def _with_spans(docs: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """Each ``row`` with a column of spans for each of one or two named lengths."""
+    if min(lengths.values()) < 1:
         raise ValueError("A repeat must be at least one byte long")
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -76,8 +89,8 @@ def _with_spans(docs: DataFrame, min_length: int) -> DataFrame:
         F.xxhash64("text").alias("version"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
     )
-    spans = _spans_by_text(rows.select(*TEXT_KEY, "text"), min_length)
-    return attach(rows, spans, TEXT_KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    spans = _spans_by_text(rows.select(*TEXT_KEY, "text"), lengths)
+    return attach(rows, spans, TEXT_KEY, "left").withColumns({name: F.coalesce(name, F.array()) for name in lengths})
 
 
 def _kept_bytes(spans: str) -> Column:
@@ -89,107 +102,142 @@ def _kept_bytes(spans: str) -> Column:
 
 
 @distilled
-def _spans_by_text(texts: DataFrame, min_length: int) -> DataFrame:
+def _spans_by_text(texts: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
     """Long texts are first sliced, with an overlap that leaves each window in exactly one slice."""
-    last_start = F.octet_length("text") - min_length
-    slices = (
-        on_all_cores(texts.where(last_start >= 0))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(SLICE_BYTES))))
-        .withColumn("text", F.col("text").substr(F.col("start") + 1, F.lit(SLICE_BYTES + min_length - 1)))
+    shortest, longest = min(lengths.values()), max(lengths.values())
+    windows, start = F.octet_length("text") - shortest + 1, F.col("start")
+    slices = on_all_cores(texts.where(windows > 0))
+    slices = slices.withColumn("start", F.explode(F.sequence(F.lit(0), windows - 1, F.lit(SLICE_BYTES)))).withColumns(
+        {
+            "text": F.col("text").substr(start + 1, F.lit(SLICE_BYTES + longest - 1)),
+            "owned": F.least(windows - start, F.lit(SLICE_BYTES)),
+            "shortest": F.lit(shortest),
+            "longest": F.lit(longest),
+        }
     )
-    spans = _repeated_spans(slices, min_length, anchor_length=(min_length + 3) // 4)
-    by_text = spans.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return map_batches(by_text, _merge, "id long, version long, spans array<struct<start int, end int>>")
-
-
-def _repeated_spans(pieces: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
-    """Spans that together cover the repeated windows of ``pieces``, which hold ``text`` from a ``start`` on."""
-    cut = partial(_cut, min_length=min_length, anchor_length=anchor_length)
-    segments = materialize(map_batches(pieces, cut, f"{SPAN_SCHEMA}, anchor long, digest long, copies long"))
-    within_piece, segments = segments.where("anchor IS NULL"), segments.where("anchor IS NOT NULL")
-
-    anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("anchored")).where("anchored > 1")
-    shared = materialize(lookup_join(segments, anchors, ["anchor"]))
-    one_place = (F.min_by(name, F.xxhash64(*TEXT_KEY, "start")).alias(name) for name in SPAN)
-    distinct = shared.groupBy("anchor", "digest", "anchored").agg(F.sum("copies").alias("copies"), *one_place)
-    distinct = materialize(distinct)
-    copied = shared.join(distinct.where("copies > 1"), ["anchor", "digest"], "left_semi")
-
-    wanted = distinct.where("copies < anchored").groupBy(*TEXT_KEY)
-    wanted = wanted.agg(F.collect_list(F.struct("anchor", "start", "end")).alias("wanted"))
-    indexed = _index(_fetch(pieces, wanted), min_length, anchor_length)
-    return within_piece.select(SPAN).union(copied.select(SPAN)).union(indexed)
+    found = (
+        F.collect_set(F.when(F.col("length") == length, F.struct("start", "end"))).alias(name)
+        for name, length in lengths.items()
+    )
+    by_text = _repeated_spans(slices, slack=3 * shortest // 4).groupBy(*TEXT_KEY).agg(*found)
+    listed = ", ".join(f"{name} array<struct<start int, end int>>" for name in lengths)
+    return map_batches(by_text, _merge, f"id long, version long, {listed}")
 
 
-def _fetch(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the wanted segments, each from the piece that holds it."""
-    held = "filter(wanted, one -> one.start >= start AND one.end <= start + octet_length(text))"
-    content = "substr(text, one.start - start + 1, one.end - one.start)"
-    segments = f"inline(transform({held}, one -> struct(one.anchor AS anchor, one.start AS start, {content} AS text)))"
-    return pieces.join(wanted, TEXT_KEY).selectExpr(*TEXT_KEY, segments)
+def _repeated_spans(pieces: DataFrame, slack: int) -> DataFrame:
+    """Spans that together cover the pieces' repeated windows. Anchors are ``slack`` bytes shorter than those."""
+    stretches = materialize(_fetch(pieces, _wanted_stretches(pieces, slack)))
+    classes = stretches.groupBy("label", "route", *SHAPE, "text").count()
+    classes = Snapshot(classes, F.sum(F.least("count", F.lit(2)) * F.octet_length("text")).alias("bytes"))
 
-
-def _index(segments: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
-    spark = segments.sparkSession
-    written = Snapshot(segments, F.sum(F.octet_length("text")).alias("bytes"))
-    shards = (written.totals["bytes"] or 0) // SHARD_BYTES + spark.sparkContext.defaultParallelism
+    def representatives(some: DataFrame) -> DataFrame:
+        twice = "explode(sequence(1, least(count, 2)))"
+        return some.selectExpr("label.*", "0 AS start", "route", *SHAPE, "text", twice)
 
     def in_shards(ordinary: DataFrame) -> DataFrame:
-        sharded = ordinary.select(F.pmod(F.xxhash64("anchor"), shards).alias("shard"), *TEXT_KEY, "start", "text")
-        return map_groups(sharded, ["shard"], partial(_search, min_length=min_length), SPAN_SCHEMA).drop("shard")
+        return _index(representatives(ordinary), classes.totals["bytes"] or 0)
 
     def cut_again(crowded: DataFrame) -> DataFrame:
-        # This ends: once the anchor is the whole window, it has one distinct segment.
-        longer = min_length - (min_length - anchor_length) // 8
-        return _repeated_spans(crowded.drop("anchor"), min_length, longer)
-
-    most = min(max(SHARD_BYTES // (2 * min_length), 2), max_group_rows(spark))
-    return by_group_size(written.rows, ["anchor"], in_shards, cut_again, most)
+        # Each length goes its own way from here, as stretches that agree in short windows still differ in long ones.
+        length = F.col("length")
+        owned = F.least("owned", F.octet_length("text") - length + 1)
+        parted = representatives(crowded).withColumn("length", F.explode(F.array_distinct(F.array(*SHAPE[1:]))))
+        parted = parted.withColumns({"owned": owned, "shortest": length, "longest": length})
+        return _repeated_spans(parted.where("owned > 0"), slack // 8)
+
+    # Without slack an anchor is a whole window, so its stretches differ in nothing but their length.
+    most = min(SHARD_BYTES >> 10, max_group_rows(pieces.sparkSession))
+    found = by_group_size(classes.rows, ["route"], in_shards, cut_again, most) if slack else in_shards(classes.rows)
+    spans = F.collect_set(F.struct("length", "start", "end")).alias("spans")
+    members = lookup_join(stretches, found.groupBy(F.struct(*TEXT_KEY).alias("label")).agg(spans), ["label"])
+    moved = "struct(span.length AS length, start + span.start AS start, start + span.end AS end)"
+    return members.selectExpr(*TEXT_KEY, f"inline(transform(spans, span -> {moved}))")
+
+
+def _wanted_stretches(pieces: DataFrame, slack: int) -> DataFrame:
+    """By piece, the runs of windows that may have a partner: the ``heads`` and ``tails`` of those with one route."""
+    cores = pieces.selectExpr(*PIECE_KEY, "substr(text, 1, owned + shortest - 1) AS text")
+    segments = Snapshot(map_batches(cores, partial(_cut, slack=slack), SEGMENT_SCHEMA))
+    home = F.min(F.xxhash64(*TEXT_KEY, "shortest", F.expr(f"start DIV {HOME_BYTES}")))
+    route = F.when(F.sum("places") <= FEW_PLACES, home).otherwise(F.col("anchor")).alias("route")
+    routes = segments.rows.groupBy("anchor").agg(route, F.sum("places").alias("all")).where("all > 1").drop("all")
+
+    routed = lookup_join(segments.rows, routes, ["anchor"]).selectExpr(
+        *TEXT_KEY, "shortest", f"start - start % {SLICE_BYTES} AS start", "struct(start, stop, route) AS part"
+    )
+    breaks = "filter(parts, (part, n) -> NOT (get(parts, {0}).{1} <=> part.{2} AND get(parts, {0}).route = part.route))"
+    wanted = materialize(
+        routed.groupBy(*PIECE_KEY)
+        .agg(F.sort_array(F.collect_set("part")).alias("parts"))
+        .withColumn("heads", F.expr(breaks.format("n - 1", "stop", "start")))
+        .withColumn("tails", F.expr(breaks.format("n + 1", "start", "stop"))["stop"])
+        .drop("parts")
+    )
+    segments.discard()
+    return wanted
 
 
-def _cut(batches: Iterable[pa.RecordBatch], min_length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    """A row per distinct segment of each piece. What its own copies cover comes as spans without anchor."""
-    for slab in slabs(batches, SLICE_BYTES):
-        texts = Texts.of(slab["text"])
-        starts, ends, anchors, digests = anchored_segments(texts, min_length, anchor_length)
-        piece = np.searchsorted(texts.borders, starts, "right") - 1
-        _, first, kind, copies = np.unique_all(digests + piece.view(np.uint64))
-        described = {"anchor": anchors[first].view(np.int64), "digest": digests[first].view(np.int64), "copies": copies}
-        yield pa.record_batch(_located(slab, texts, piece[first], starts[first], ends[first]) | described)
+def _fetch(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bytes of the wanted stretches, with a ``label`` of 128 bits by which a class's spans find its members."""
+    holders = attach(pieces, wanted.select(PIECE_KEY), PIECE_KEY, "left_semi").join(wanted, PIECE_KEY)
+    content = "substr(text, head.start - start + 1, stop - head.start + longest - 1)"
+    stretch = f"struct(head.route AS route, head.start AS start, stop - head.start AS owned, {content} AS text)"
+    stretches = holders.selectExpr(
+        *TEXT_KEY, "shortest", "longest", f"inline(zip_with(heads, tails, (head, stop) -> {stretch}))"
+    )
+    fields = ["route", *SHAPE, "text"]
+    label = F.struct(F.xxhash64(*fields).alias("id"), F.xxhash64(*reversed(fields)).alias("version"))
+    return stretches.withColumn("label", label)
 
-        again = copies[kind] > 1
-        if again.any():
-            spans = _covered(slab, texts, starts[again], ends[again])
-            yield pa.record_batch(spans | dict.fromkeys(described, pa.nulls(len(spans["id"]), pa.int64())))
 
+def _index(stretches: DataFrame, size: int) -> DataFrame:
+    """Indexing costs far more than reading, so tasks are counted from the shards and not left to adaptive execution."""
+    tasks = size // (SHARDS_PER_TASK * SHARD_BYTES) + stretches.sparkSession.sparkContext.defaultParallelism
+    shard = F.pmod(F.hash("route"), tasks * (size // (tasks * SHARD_BYTES) + 1)).alias("shard")
+    sharded = stretches.select(shard, *TEXT_KEY, *SHAPE, "text").repartitionById(tasks, "shard")
+    return map_gathered(sharded, ["shard"], _search, SPAN_SCHEMA).drop("shard")
 
-def _search(shard: pa.RecordBatch, min_length: int) -> dict[str, np.ndarray]:
-    texts = Texts.of(shard["text"])
-    starts = repeated_starts(texts, min_length)
-    return _covered(shard, texts, starts, starts + min_length)
 
+def _cut(batches: Iterable[pa.RecordBatch], slack: int) -> Iterator[pa.RecordBatch]:
+    for slab in slabs(batches, SLICE_BYTES):
+        windows = slab["shortest"].to_numpy()
+        for window in np.unique(windows).tolist():
+            pieces = slab.filter(windows == window)
+            texts = Texts.of(pieces["text"])
+            starts, stops, anchors, places = anchored_segments(texts, window, window - slack)
+            piece = np.searchsorted(texts.borders, starts, "right") - 1
+            shift = (pieces["start"].to_numpy() - texts.borders[:-1])[piece]
+            located = {"start": (starts + shift).astype(np.int32), "stop": (stops + shift).astype(np.int32)}
+            named = {name: pieces[name].take(piece) for name in (*TEXT_KEY, "shortest")}
+            yield pa.record_batch(named | located | {"anchor": anchors.view(np.int64), "places": places})
+
+
+def _search(shard: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The spans that the repeated windows of each length cover in each stretch."""
+    texts, (owned, shortest, longest) = Texts.of(shard["text"]), (shard[name].to_numpy() for name in SHAPE)
+    counted = {n: owned * ((shortest == n) | (longest == n)) for n in np.union1d(shortest, longest).tolist()}
+    found = []
+    for length, starts in repeated_starts(texts, counted):
+        row = np.searchsorted(texts.borders, starts, "right") - 1
+        row, starts, ends = _merged_by_row(row, starts - texts.borders[row], starts - texts.borders[row] + length)
+        found.append((row, np.full(len(row), length, np.int32), starts, ends))
+    row, *spans = map(np.concatenate, zip(*found))
+    return {name: shard[name].to_numpy()[row] for name in TEXT_KEY} | dict(zip(["length", "start", "end"], spans))
 
-def _covered(pieces: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
-    """Merge spans of ``texts.data``. Moving each piece up by its number keeps the pieces from touching."""
-    piece = np.searchsorted(texts.borders, starts, "right") - 1
-    starts, ends = merged_spans(starts + piece, ends + piece)
-    piece = np.searchsorted(texts.borders + np.arange(len(texts.borders)), starts, "right") - 1
-    return _located(pieces, texts, piece, starts - piece, ends - piece)
 
+def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged(lists: pa.ListArray) -> pa.ListArray:
+        ends = (lists.flatten().field(name).to_numpy() for name in ("start", "end"))
+        row, *spans = _merged_by_row(lists.value_parent_indices().to_numpy(), *ends)
+        borders = np.searchsorted(row, np.arange(len(lists) + 1))
+        return pa.ListArray.from_arrays(borders, pa.StructArray.from_arrays(spans, ["start", "end"]))
 
-def _located(
-    pieces: pa.RecordBatch, texts: Texts, piece: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> dict[str, np.ndarray]:
-    """Spans of ``texts.data`` as spans of the whole texts that the pieces came from."""
-    shift = (pieces["start"].to_numpy() - texts.borders[:-1])[piece]
-    key = {name: pieces[name].to_numpy()[piece] for name in TEXT_KEY}
-    return key | {"start": (starts + shift).astype(np.int32), "end": (ends + shift).astype(np.int32)}
+    for batch in batches:
+        columns = [batch[name] if name in TEXT_KEY else merged(batch[name]) for name in batch.column_names]
+        yield pa.record_batch(columns, batch.column_names)
 
 
-def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans, row = batch["spans"].flatten(), batch["spans"].value_parent_indices().to_numpy().astype(np.int64)
-        starts, ends = merged_spans(*((row << 32) + spans.field(name).to_numpy() for name in ("start", "end")))
-        merged = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
-        borders = np.searchsorted(starts >> 32, np.arange(batch.num_rows + 1))
-        yield batch.select(TEXT_KEY).append_column("spans", pa.ListArray.from_arrays(borders, merged))
+def _merged_by_row(row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    far_apart = row.astype(np.int64) << 32
+    starts, ends = merged_spans(far_apart + starts, far_apart + ends)
+    return starts >> 32, starts.astype(np.int32), ends.astype(np.int32)

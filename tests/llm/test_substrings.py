@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sidewise.llm import queries
+from sidewise.llm.kernels import bwt
 from sidewise.llm.kernels.anchors import anchored_segments
 from sidewise.llm.kernels.bwt import END, common_prefixes, repeated_starts, suffix_array
 from sidewise.llm.kernels.texts import Texts
@@ -49,10 +50,13 @@ def test_interval_expansion_gives_common_prefixes_up_to_the_limit(strings, limit
     assert in_order == sorted(suffixes)
     shared = [min(len(os.path.commonprefix(pair)), limit) for pair in zip(in_order, in_order[1:])]
     assert common_prefixes(symbols[order - 1], limit).tolist() == [0, *shared, 0]
+    assert common_prefixes(symbols[suffix_array(symbols, limit) - 1], limit).tolist() == [0, *shared, 0]
 
-    counts = window_counts(strings, limit)
-    repeated = [counts[text[at : at + limit]] > 1 for text in strings for at in range(len(text))]
-    assert repeated_starts(Texts.of(pa.array(strings)), limit).tolist() == np.flatnonzero(repeated).tolist()
+    everywhere = dict.fromkeys([limit, (limit + 1) // 2], np.array([len(text) for text in strings]))
+    for length, starts in repeated_starts(Texts.of(pa.array(strings)), everywhere):
+        counts = window_counts(strings, length)
+        repeated = [counts[text[at : at + length]] > 1 for text in strings for at in range(len(text))]
+        assert starts.tolist() == np.flatnonzero(repeated).tolist()
 
 
 @settings(deadline=None)
@@ -60,17 +64,20 @@ def test_interval_expansion_gives_common_prefixes_up_to_the_limit(strings, limit
 def test_every_window_lies_in_one_segment_and_equal_windows_share_an_anchor(strings, anchor_length, slack):
     window = anchor_length + slack
     strings = [text.ljust(window, b"a") for text in strings]
-    data, seen, anchors, digests = b"".join(strings), Counter(), {}, {}
-    for start, end, anchor, digest in zip(*anchored_segments(Texts.of(pa.array(strings)), window, anchor_length)):
-        assert digests.setdefault(digest, data[start:end]) == data[start:end]
-        for content, count in window_counts([data[start:end]], window).items():
+    data, seen, anchors, places = b"".join(strings), Counter(), {}, Counter()
+    for start, stop, anchor, here in zip(*anchored_segments(Texts.of(pa.array(strings)), window, anchor_length)):
+        assert 0 < stop - start <= window
+        places[anchor] += here
+        for content, count in window_counts([data[start : stop + window - 1]], window).items():
             seen[content] += count
             assert anchors.setdefault(content, anchor) == anchor
     assert seen == window_counts(strings, window)
+    assert all(places[anchors[content]] > 1 for content, count in seen.items() if count > 1)
 
 
-@pytest.mark.parametrize("limit", [500_000, 3], ids=["ordinary anchors", "crowded anchors"])
-def test_removed_bytes_equal_a_brute_force_search(spark, group_limit, limit):
+@pytest.fixture(scope="module")
+def rows():
+    """Copies of whole texts, of passages and of their parts, loops, and odd texts."""
     draw, passage, long = random.Random(5), unique_prose(1, 30), unique_prose(2, 45_000)
     texts = [*ODD_TEXTS, long, long[131_000:131_200], "ab" * 30, "é" * 25, unique_prose(3, 8) * 2]
     for number in range(60):
@@ -78,16 +85,30 @@ def test_removed_bytes_equal_a_brute_force_search(spark, group_limit, limit):
         before, after = unique_prose(100 + number, draw.randrange(20)), unique_prose(200 + number, 9)
         texts.append(before + passage[slice(*cut)] + after)
     texts += [f"<{unique_prose(4, 9)[:length]}>" for length in (38, 39, 40)] + [unique_prose(5, 20)] * 30
-    rows = [*enumerate(texts), (900, unique_prose(6, 20)), (900, unique_prose(6, 20)), (None, passage)]
+    return [*enumerate(texts), (900, unique_prose(6, 20)), (900, unique_prose(6, 20)), (None, passage)]
+
+
+def test_removed_bytes_equal_a_brute_force_search(spark, rows):
+    assert rows_of(remove_repeats(documents(spark, rows), 40)) == brute_force(rows, 40)
+
+
+@pytest.mark.parametrize("limit", [500_000, 3], ids=["ordinary anchors", "crowded anchors"])
+def test_one_search_removes_at_one_length_and_reports_at_another(spark, rows, group_limit, limit):
+    expected = [(*removed, reported[2]) for removed, reported in zip(brute_force(rows, 40), brute_force(rows, 24))]
     with group_limit(limit):
-        assert rows_of(remove_repeats(documents(spark, rows), 40)) == brute_force(rows, 40)
+        assert rows_of(remove_repeats(documents(spark, rows), 40, report_length=24)) == expected
+
+
+def test_nothing_is_removed_unless_the_interval_expansion_finds_it(spark, rows, monkeypatch):
+    monkeypatch.setattr(bwt, "common_prefixes", lambda transform, limit: np.zeros(len(transform) + 1, int))
+    assert not any(row.spans for row in remove_repeats(documents(spark, rows), 40).collect())
 
 
 def test_the_ready_made_query_equals_a_brute_force_search(spark, small_dir):
     rows = sorted(read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
     assert rows_of(queries.repeated_substrings(spark, small_dir)) == [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), size - len(unreported))
+        for (doc_id, size, spans, kept), (*_, unreported) in zip(brute_force(rows, 400), brute_force(rows, 200))
     ]
 
 
