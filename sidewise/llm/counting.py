@@ -6,45 +6,99 @@ The top 16 bits of a 64-bit key name its group, such as the language whose n-gra
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidewise.llm.frames import attach, map_batches, shuffle_partitions
 from sidewise.llm.kernels.arrays import mix
 from sidewise.llm.kernels.parcels import PARCEL_SCHEMA, Tally, count_keys, parcel_rows, read_counts, send_counts
-from sidewise.operators.scratch import materialize, scratch_scope
+from sidewise.operators.scratch import scratch_scope
 
 GROUP_SHIFT = 48
 MAX_KEYS_IN_TASK = 1 << 20
-
+FAN_OUT = 256
+# One address takes about this many occurrences, which bounds its distinct keys.
+OCCURRENCES_PER_ADDRESS = 1 << 23
+
+Counts = tuple[np.ndarray, np.ndarray]
+Addressing = Callable[[np.ndarray], np.ndarray]
+# These take the rows of a task, or the parcels that a stand-in has got, and a ``hop``. They give parcels.
+Sender = Forwarder = Callable[..., Iterable[pa.RecordBatch]]
+# Takes the rows of a task and gives keys with their counts.
+CountSource = Callable[[Iterable[pa.RecordBatch]], Iterable[Counts]]
 # Takes the rows of a task and gives arrays with one key for each occurrence.
 KeySource = Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]
 # Takes an address with its sorted keys and their total counts, and gives result rows.
 Finish = Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
-def partial_counts(rows: DataFrame, keys_of: KeySource, address_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Count keys within each task, so that a hot key leaves it as one entry, and pack them by address."""
+@dataclass(frozen=True)
+class Hop:
+    """One step on a parcel's way: to a task that stands in for ``stride`` neighbouring addresses."""
+
+    stride: int
+
+    def __call__(self, addresses: np.ndarray) -> np.ndarray:
+        """The stand-in depends only on the sending task, so a task that runs again sends the same way."""
+        return addresses - addresses % self.stride + TaskContext.get().partitionId() % self.stride
+
+
+def routed(rows: DataFrame, send: Sender, forward: Forwarder, addresses: int) -> DataFrame:
+    """Parcels for so many addresses, of which no task packs for more than ``FAN_OUT`` at a time.
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flushed(full: Tally) -> pa.RecordBatch:
-            keys, counts = full.totals()
-            return send_counts(keys, counts, address_of(keys)) if len(counts) else parcel_rows([])
+    With more, parcels would shrink to single entries. They then go by way of stand-ins, which repack them.
+    """
+    strides = [1]
+    while strides[-1] * FAN_OUT < addresses:
+        strides.append(strides[-1] * FAN_OUT)
+
+    def repack(batches: Iterable[pa.RecordBatch], hop: Hop) -> Iterator[pa.RecordBatch]:
+        for _, arrived in groupby(tuples(batches), itemgetter(0)):
+            yield from forward(map(itemgetter(1), arrived), hop=hop)
+
+    parcels = map_batches(rows, partial(send, hop=Hop(strides.pop())), PARCEL_SCHEMA)
+    for stride in reversed(strides):
+        parcels = map_batches(_by_address(parcels), partial(repack, hop=Hop(stride)), PARCEL_SCHEMA)
+    return parcels
 
-        tally = Tally()
-        for occurrences in keys_of(batches):
-            tally.add(*count_keys(occurrences))
-            if tally.distinct > MAX_KEYS_IN_TASK:
-                yield flushed(tally)
-                tally = Tally()
-        yield flushed(tally)
 
-    return map_batches(rows, count, PARCEL_SCHEMA)
+def tallied(counted: Iterable[Counts], address_of: Addressing, hop: Hop) -> Iterator[pa.RecordBatch]:
+    """Add up counts by key, so that a hot key leaves the task as one entry, and pack them by address."""
+
+    def flushed(full: Tally) -> pa.RecordBatch:
+        keys, counts = full.totals()
+        return send_counts(keys, counts, hop(address_of(keys))) if len(counts) else parcel_rows([])
+
+    tally = Tally()
+    for keys, counts in counted:
+        tally.add(keys, counts)
+        if tally.distinct > MAX_KEYS_IN_TASK:
+            yield flushed(tally)
+            tally = Tally()
+    yield flushed(tally)
+
+
+def partial_sums(rows: DataFrame, counts_of: CountSource, address_of: Addressing, addresses: int) -> DataFrame:
+    """Parcels of each task's sums by key. ``address_of`` gives each key one of so many ``addresses``."""
+    return routed(
+        rows,
+        lambda batches, hop: tallied(counts_of(batches), address_of, hop),
+        lambda parcels, hop: tallied(map(read_counts, parcels), address_of, hop),
+        addresses,
+    )
+
+
+def partial_counts(rows: DataFrame, keys_of: KeySource, address_of: Addressing, addresses: int) -> DataFrame:
+    """Like ``partial_sums``, for single occurrences."""
+    return partial_sums(rows, lambda batches: map(count_keys, keys_of(batches)), address_of, addresses)
 
 
 def total_counts(parcels: DataFrame, finish: Finish, schema: str) -> DataFrame:
@@ -57,18 +111,22 @@ def total_counts(parcels: DataFrame, finish: Finish, schema: str) -> DataFrame:
                 tally.add(*read_counts(parcel))
             yield finish(address, *tally.totals())
 
-    return map_batches(parcels.repartition("address").sortWithinPartitions("address"), merge, schema)
+    return map_batches(_by_address(parcels), merge, schema)
 
 
-def key_totals(rows: DataFrame, keys_of: KeySource, min_count: int = 1) -> DataFrame:
-    """Each 64-bit ``key`` that occurs at least ``min_count`` times, with its ``total``."""
+def key_totals(rows: DataFrame, keys_of: KeySource, occurrences: int, min_count: int = 1) -> DataFrame:
+    """Each 64-bit ``key`` that occurs at least ``min_count`` times, with its ``total``.
+
+    A bound on the ``occurrences`` sets the number of addresses, so that the keys of each fit in a task.
+    """
 
     def as_rows(_: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         common = counts >= min_count
         return pa.record_batch({"key": keys[common].view(np.int64), "total": counts[common]})
 
-    shards = shuffle_partitions(rows.sparkSession)
-    return total_counts(partial_counts(rows, keys_of, lambda keys: mix(keys) % shards), as_rows, "key long, total long")
+    addresses = max(shuffle_partitions(rows.sparkSession), occurrences // OCCURRENCES_PER_ADDRESS)
+    parcels = partial_counts(rows, keys_of, lambda keys: mix(keys) % addresses, addresses)
+    return total_counts(parcels, as_rows, "key long, total long")
 
 
 def fetch_sorted(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -78,18 +136,12 @@ def fetch_sorted(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.uint64)[order], values[order]
 
 
-def frequent_keys(
-    rows: DataFrame, keys_of: KeySource, per_group: int | None, min_count: int = 1
-) -> tuple[np.ndarray, np.ndarray]:
-    """Count all keys, and fetch each group's ``per_group`` most frequent ones, in order, with their counts.
+def frequent_keys(totals: DataFrame, per_group: int) -> Counts:
+    """Fetch each group's ``per_group`` most frequent keys from ``key_totals``, in order, with their counts.
 
     Keys that tie at the cut are all left out, so the result does not depend on the partitioning.
-    With None for a number, all keys are fetched.
     """
-    if per_group is None:
-        return fetch_sorted(key_totals(rows, keys_of, min_count))
     with scratch_scope():
-        totals = materialize(key_totals(rows, keys_of, min_count))
         totals = totals.withColumn("group", F.shiftrightunsigned("key", GROUP_SHIFT))
         cuts = (
             totals.groupBy("group", "total")
@@ -107,3 +159,7 @@ def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for row in zip(*batch.columns):
             yield tuple(value.as_py() for value in row)
+
+
+def _by_address(parcels: DataFrame) -> DataFrame:
+    return parcels.repartition("address").sortWithinPartitions("address")

@@ -19,9 +19,8 @@ BIGRAM = [MODEL, PREVIOUS, WORD]
 # After these markers, ids number the entries of a model's vocabulary from the most frequent one down.
 START, END, UNKNOWN, FIRST_ID = range(4)
 
-# An entry's 64-bit key holds its model, and either this mark and the hash of a word, or a shape.
-IS_WORD = 1 << 52
-ENTRY_MODEL_SHIFT = 53
+# An entry's 64-bit key holds its model in the top bits, and then the hash of a word and this mark, or a shape.
+IS_WORD = 1
 
 # The discounts for counts of 0, 1, 2 and more where the counts of counts give no valid estimate.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -50,21 +49,28 @@ class Lookup(NamedTuple):
         return np.where(places < 0, default, self.values[places])
 
 
-def entry_keys(texts: Texts, models: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Vocabulary(NamedTuple):
+    """The ids of entries by their keys, in which the model stands ``shift`` bits up."""
+
+    ids: Lookup
+    shift: int
+
+
+def entry_keys(texts: Texts, models: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's own key and the key of its shape under its text's model, and the borders between texts."""
     words = texts.words()
     kinds = _byte_kinds()[texts.data]
     kinds[words.starts[kinds[words.starts] == CAPITAL]] = FIRST_CAPITAL
-    model = np.repeat(models.astype(np.uint64) << ENTRY_MODEL_SHIFT, np.diff(words.borders))
-    spelling = IS_WORD | texts.hashes(words.starts, words.ends) & IS_WORD - 1
-    return model | spelling, model | np.bitwise_or.reduceat(kinds, words.starts), words.borders
+    model = np.repeat(models.astype(np.uint64) << shift, np.diff(words.borders))
+    spelling = IS_WORD | texts.hashes(words.starts, words.ends) >> 64 - shift
+    return model | spelling, model | np.bitwise_or.reduceat(kinds, words.starts) << 1, words.borders
 
 
-def trigrams(texts: Texts, models: np.ndarray, common: Lookup, rare: Lookup) -> tuple[np.ndarray, np.ndarray]:
+def trigrams(texts: Texts, models: np.ndarray, common: Vocabulary, rare: Lookup) -> tuple[np.ndarray, np.ndarray]:
     """A trigram for each word and for the end of each text, by the ids of both look-ups; and their number by text."""
-    entries, shapes, borders = entry_keys(texts, models)
-    ids = common.get(entries, UNKNOWN)
-    for lookup, keys in ((rare, entries), (common, shapes)):
+    entries, shapes, borders = entry_keys(texts, models, common.shift)
+    ids = common.ids.get(entries, UNKNOWN)
+    for lookup, keys in ((rare, entries), (common.ids, shapes)):
         missing = ids == UNKNOWN
         ids[missing] = lookup.get(keys[missing], UNKNOWN)
 

@@ -12,13 +12,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.llm.counting import GROUP_SHIFT, frequent_keys
-from sidewise.llm.frames import collect_at_most, map_batches, on_all_cores
+from sidewise.llm.counting import GROUP_SHIFT, fetch_sorted, frequent_keys, key_totals
+from sidewise.llm.frames import map_batches, on_all_cores
 from sidewise.llm.kernels.ppm import ContextTree, grams_of
 from sidewise.llm.kernels.texts import Texts, slabs
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 MAX_ORDER = 5
 SCORING_SLAB_BYTES = 2 << 20
 
@@ -33,8 +32,8 @@ class LanguageModel:
 
 
 def languages_of(docs: DataFrame) -> list[str]:
-    """The distinct non-null values of ``lang``, in order. More than ``MAX_LANGUAGES`` are an error."""
-    found = collect_at_most(docs.select("lang").dropna().distinct(), MAX_LANGUAGES, "languages")
+    """The distinct non-null values of ``lang``, in order."""
+    found = docs.select("lang").dropna().distinct().collect()
     return sorted(row.lang for row in found)
 
 
@@ -58,7 +57,8 @@ def train_language_model(labelled: DataFrame, order: int = 3, max_grams: int | N
     texts = on_all_cores(labelled.select(language_number(languages).alias("language"), "text").dropna())
 
     def counted(share: int | None) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        keys, counts = frequent_keys(texts, partial(_gram_keys, order=order), share)
+        totals = key_totals(texts, partial(_gram_keys, order=order), 0)
+        keys, counts = fetch_sorted(totals) if share is None else frequent_keys(totals, share)
         groups, grams = np.divmod(keys, 1 << GROUP_SHIFT)
         return {language: (grams[groups == n], counts[groups == n]) for n, language in enumerate(languages)}
 

@@ -1,8 +1,8 @@
 """A sharded Kneser-Ney trigram model of trusted text, and the perplexity of documents under it.
 
 Trigram and bigram counts grow with the trusted text and stay in a table of shards. Documents send
-their trigram counts to those shards and get back sums of log-probabilities. The vocabulary grows
-too. Its common words and their unigram counts are broadcast, and the rest are joined to the texts.
+their trigram counts to those shards, in waves, and get back sums of log-probabilities. The vocabulary
+grows too. Its common words and their unigram counts are broadcast, and the rest are joined to the texts.
 
 A model would recognise the texts that it was trained on. So each language has two, each trained on
 half of its trusted texts, and every text is scored by the one that cannot have seen it.
@@ -18,23 +18,24 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.llm.counting import (
-    MAX_KEYS_IN_TASK,
+    Counts,
+    Hop,
     fetch_sorted,
     key_totals,
     partial_counts,
+    partial_sums,
+    routed,
     total_counts,
     tuples,
 )
-from sidewise.llm.frames import attach, map_batches, on_all_cores, shuffle_partitions
+from sidewise.llm.frames import Shared, attach, in_waves, map_batches, on_all_cores, shuffle_partitions
 from sidewise.llm.kernels import kneser_ney as kn
 from sidewise.llm.kernels.arrays import borders_of, find, mix, owners, run_borders, sums_between
 from sidewise.llm.kernels.parcels import (
-    PARCEL_SCHEMA,
     Tally,
     by_address,
     count_keys,
@@ -45,7 +46,6 @@ from sidewise.llm.kernels.parcels import (
     pack_counts,
     parcel_rows,
     read_counts,
-    send_counts,
     sorted_runs,
     unpack,
 )
@@ -67,12 +67,12 @@ TABLE_SCHEMA = "shard long, order int, copy boolean, load long, parcel binary"
 REQUEST = 4
 
 # A summary key holds a model, then zero and the id of a unigram, or an order and a count.
-MODEL_SHIFT, ORDER_SHIFT = 48, 32
+MODEL_SHIFT, ORDER_SHIFT = 34, 32
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``tables`` has the trigram and bigram counts by shard, ``loads`` the trusted words of each shard.
+    """``tables`` has the trigram and bigram counts by shard, and ``load`` is the sum of the trigram counts.
 
     ``rare`` has the words that ``vocabulary`` has no room for, if any: their ``key``, ``id`` and unigram ``total``.
     """
@@ -80,10 +80,10 @@ class TrigramModel:
     languages: list[str]
     shards: kn.Shards
     tables: DataFrame
-    loads: np.ndarray
-    vocabulary: Broadcast
+    load: int
+    vocabulary: Shared
     rare: DataFrame | None
-    smoothing: Broadcast
+    smoothing: Shared
 
 
 @dataclass(frozen=True)
@@ -98,6 +98,27 @@ class _Smoothing:
     discounts: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Lanes:
+    """The tasks that answer requests: one for each shard, and after those, helpers for the busy shards.
+
+    ``helped`` has the shard of each helper, in order. With them, no context is a hot key.
+    """
+
+    shards: kn.Shards
+    helped: np.ndarray
+
+    @property
+    def count(self) -> int:
+        return self.shards.count + len(self.helped)
+
+    def of_trigrams(self, keys: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        shard = self.shards.of_trigrams(keys)
+        helpers = np.bincount(self.helped, minlength=self.shards.count)
+        choice = draws % (helpers[shard] + 1)
+        return np.where(choice, self.shards.count + borders_of(helpers)[shard] + choice - 1, shard)
+
+
 def train_trigram_model(trusted: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> TrigramModel:
     """Count the trigrams of every whole ``text``, apart for each ``lang``; null is a language too.
 
@@ -107,70 +128,82 @@ def train_trigram_model(trusted: DataFrame, max_broadcast_words: int = MAX_BROAD
 
     Words beyond ``max_broadcast_words`` are looked up by a join, which is slower and gives the same scores.
     """
-    context = trusted.sparkSession.sparkContext
+    spark = trusted.sparkSession
     # Trusted texts are usually picked from a far larger corpus, which each pass would read again.
-    picked = Snapshot(trusted.select("lang", "text"))
-    languages = languages_of(picked.rows)
+    picked = Snapshot(trusted.select("lang", "text"), F.sum(F.octet_length("text")).alias("bytes"))
+    languages = list(languages_of(picked.rows))
     texts = on_all_cores(picked.rows.select(_model_number(languages).alias("model"), "text").dropna())
 
-    entries = _numbered_entries(texts)
     sizes, words = np.zeros((2, 2 * len(languages) + 2), np.int64)
+    shift = 64 - len(sizes).bit_length()
+    entries = _numbered_entries(texts, shift, most_words=(picked.totals["bytes"] or 0) // 2)
     for model, *found in entries.groupBy("model").agg(F.count("*"), F.expr("sum(if(shape, total, 0))")).collect():
         sizes[model], words[model] = found
-    shards = kn.Shards(int(words.sum()) // WORDS_PER_SHARD + context.defaultParallelism, int(sizes.max()))
+    shards = kn.Shards(int(words.sum()) // WORDS_PER_SHARD + spark.sparkContext.defaultParallelism, int(sizes.max()))
     common, rare = entries, None
     if sizes.sum() > max_broadcast_words:
         fits = F.col("shape") | (F.col("rank") <= max_broadcast_words // int(np.count_nonzero(sizes)))
         common, rare = entries.where(fits), entries.where(~fits).select("key", "id", "unigram")
-    vocabulary = context.broadcast(kn.Lookup(*fetch_sorted(common.select("key", "id"))))
+    vocabulary = Shared(spark, kn.Vocabulary(kn.Lookup(*fetch_sorted(common.select("key", "id"))), shift))
 
     texts = _with_rare_words(texts, vocabulary, rare)
-    counted = partial_counts(texts, partial(_trusted_trigrams, vocabulary=vocabulary), shards.of_trigrams)
-    trigrams = materialize(total_counts(counted, _trigram_table, TABLE_SCHEMA))
+    counted = partial_counts(texts, partial(_trusted_trigrams, vocabulary=vocabulary), shards.of_trigrams, shards.count)
+    highest = Snapshot(total_counts(counted, _trigram_table, TABLE_SCHEMA), F.sum("load").alias("load"))
+    trigrams, load = highest.rows, highest.totals["load"] or 0
     picked.discard()
     # Below the highest order, an n-gram counts once for each distinct word that it was seen after.
-    continued = partial_counts(trigrams.select("parcel"), _continued_bigrams, lambda keys: shards.of_bigrams(keys)[0])
+    continued = partial_counts(
+        trigrams.select("parcel"), _continued_bigrams, lambda keys: shards.of_bigrams(keys)[0], shards.count
+    )
     tables = trigrams.union(materialize(total_counts(continued, partial(_bigram_tables, shards=shards), TABLE_SCHEMA)))
 
-    summary = materialize(key_totals(tables.where("NOT copy").select("order", "parcel"), _summary_keys))
+    originals = tables.where("NOT copy").select("order", "parcel")
+    summary = materialize(key_totals(originals, _summary_keys, int(sizes.sum())))
     unigrams = summary.where(_summary_order() == 0).withColumnRenamed("key", "unigram")
     if rare is not None:
         rare, unigrams = materialize(rare.join(unigrams, "unigram")), unigrams.join(rare, "unigram", "left_anti")
     shapes, _ = fetch_sorted(entries.where("shape").select("unigram", "id"))
     smoothing = _Smoothing(kn.Lookup(*fetch_sorted(unigrams)), shapes, *_discounting(summary, sizes))
-    loads = np.zeros(shards.count, np.int64)
-    for row in trigrams.select("shard", "load").collect():
-        loads[row.shard] = row.load
-    return TrigramModel(languages, shards, tables, loads, vocabulary, rare, context.broadcast(smoothing))
+    return TrigramModel(languages, shards, tables, load, vocabulary, rare, Shared(spark, smoothing))
 
 
-def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
+def perplexities(docs: DataFrame, model: TrigramModel, waves: int = 3) -> DataFrame:
     """The ``perplexity`` of each ``doc_id``, over its ``tokens``: all its words and the end of its ``text``.
 
     Rows that share an id are scored as one document. There is no row for a null id or text, nor
     where the trusted text left no model for the ``lang``. Other columns are ignored.
+
+    Requests take about as much disk as the texts. The more ``waves``, the less of that is needed at a time.
     """
-    partitions = shuffle_partitions(docs.sparkSession)
-    # A shard is served by several tasks in proportion to its load, so that no context is a hot key.
-    lanes = borders_of(model.loads * partitions // max(model.loads.sum(), 1) + 1)
+    spark = docs.sparkSession
+    partitions = shuffle_partitions(spark)
+    # A shard gets helpers in proportion to its load, so there are about ``partitions`` in all waves.
+    helpers = F.expr(f"int(load * {partitions} DIV {waves * max(model.load, 1)})")
+    helped = model.tables.where("order = 3").select(F.explode(F.array_repeat("shard", helpers)))
+    lanes = _Lanes(model.shards, np.sort(helped.toArrow()[0].to_numpy()))
+    copies = pa.table({"shard": lanes.helped, "address": np.arange(model.shards.count, lanes.count)})
+    tables = model.tables.selectExpr("shard AS address", "parcel", "order").union(
+        model.tables.join(F.broadcast(spark.createDataFrame(copies)), "shard").select("address", "parcel", "order")
+    )
+
     other_half = _model_number(model.languages).bitwiseXOR(1)
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), other_half.alias("model"), "text").dropna())
-    texts = _with_rare_words(texts, model.vocabulary, model.rare)
-    shared = {"vocabulary": model.vocabulary, "smoothing": model.smoothing}
-
-    requests = map_batches(texts, partial(_requests, shards=model.shards, lanes=lanes, **shared), PARCEL_SCHEMA)
-    first_lanes = F.from_json(F.lit(str(lanes.tolist())), "array<long>")
-    address = F.explode(F.sequence(first_lanes[F.col("shard")], first_lanes[F.col("shard") + 1] - 1))
-    joined = (
-        model.tables.select(address.alias("address"), "parcel", "order")
-        .union(requests.withColumn("order", F.lit(REQUEST)))
-        .repartitionById(int(lanes[-1]), F.col("address").cast("int"))
-        .sortWithinPartitions("address", "order")
-    )
-    answers = map_batches(joined, partial(_answers, partitions=partitions, smoothing=model.smoothing), PARCEL_SCHEMA)
-    sums = total_counts(answers, _document_sums, "doc_id long, cost long, tokens long")
-    perplexity = F.exp(F.sum("cost") / F.sum("tokens") / COST_UNITS)
-    return sums.groupBy("doc_id").agg(perplexity.alias("perplexity"), F.sum("tokens").alias("tokens"))
+    ask = partial(_requests, lanes=lanes, vocabulary=model.vocabulary, smoothing=model.smoothing)
+
+    def wave(number: int) -> DataFrame:
+        own = _with_rare_words(texts.where(F.pmod(F.xxhash64("doc_id"), waves) == number), model.vocabulary, model.rare)
+        requests = routed(own, ask, partial(_forwarded_requests, lanes=lanes), lanes.count)
+        joined = (
+            tables.union(requests.withColumn("order", F.lit(REQUEST)))
+            .repartitionById(lanes.count, F.col("address").cast("int"))
+            .sortWithinPartitions("address", "order")
+        )
+        answer, home = partial(_answers, smoothing=model.smoothing), partial(_home_of_sums, addresses=partitions)
+        answers = partial_sums(joined, answer, home, partitions)
+        return total_counts(answers, _document_sums, "doc_id long, cost long, tokens long")
+
+    perplexity = F.exp(F.col("cost") / F.col("tokens") / COST_UNITS)
+    return in_waves(spark, waves, wave).select("doc_id", perplexity.alias("perplexity"), "tokens")
 
 
 def _model_number(languages: list[str]) -> Column:
@@ -179,22 +212,22 @@ def _model_number(languages: list[str]) -> Column:
     return 2 * language + F.pmod(F.xxhash64("text"), 2)
 
 
-def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _entries(batches: Iterable[pa.RecordBatch], shift: int) -> Iterator[np.ndarray]:
     for slab in slabs(batches):
-        yield from kn.entry_keys(Texts.of(slab["text"]), slab["model"].to_numpy())[:2]
+        yield from kn.entry_keys(Texts.of(slab["text"]), slab["model"].to_numpy(), shift)[:2]
 
 
-def _numbered_entries(texts: DataFrame) -> DataFrame:
+def _numbered_entries(texts: DataFrame, shift: int, most_words: int) -> DataFrame:
     """Every word and shape that a model has seen twice. Words seen once teach it how likely new ones are."""
-    totals = key_totals(texts, _entries, min_count=2)
-    totals = materialize(totals.withColumn("model", F.shiftrightunsigned("key", kn.ENTRY_MODEL_SHIFT)))
+    totals = key_totals(texts, partial(_entries, shift=shift), most_words, min_count=2)
+    totals = materialize(totals.withColumn("model", F.shiftrightunsigned("key", shift)))
     ranked = running(totals, ["model"], [F.desc("total"), "key"], "rank")
     number, shape = F.col("rank") + (kn.FIRST_ID - 1), F.col("key").bitwiseAND(kn.IS_WORD) == 0
     unigram = F.shiftleft("model", MODEL_SHIFT) + number
     return materialize(ranked.withColumns({"id": number, "unigram": unigram, "shape": shape}))
 
 
-def _with_rare_words(texts: DataFrame, vocabulary: Broadcast, rare: DataFrame | None) -> DataFrame:
+def _with_rare_words(texts: DataFrame, vocabulary: Shared, rare: DataFrame | None) -> DataFrame:
     """Add the list of the ``rare`` entries that occur in each text. A list with more entries does no harm."""
     if rare is None:
         return texts
@@ -204,11 +237,11 @@ def _with_rare_words(texts: DataFrame, vocabulary: Broadcast, rare: DataFrame |
     return attach(texts, found, ["digest"], "left")
 
 
-def _uncommon_words(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+def _uncommon_words(batches: Iterable[pa.RecordBatch], vocabulary: Shared) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
-        keys, _, borders = kn.entry_keys(Texts.of(slab["text"]), slab["model"].to_numpy())
+        keys, _, borders = kn.entry_keys(Texts.of(slab["text"]), slab["model"].to_numpy(), vocabulary.value.shift)
         words = pa.table({"digest": slab["digest"].take(owners(borders)), "key": keys.view(np.int64)})
-        uncommon = words.filter(find(vocabulary.value.keys, keys) < 0)
+        uncommon = words.filter(find(vocabulary.value.ids.keys, keys) < 0)
         yield from uncommon.group_by(["digest", "key"], use_threads=False).aggregate([]).to_batches()
 
 
@@ -220,12 +253,12 @@ def _rare_lookup(slab: pa.RecordBatch, key: str, value: str) -> kn.Lookup:
     return kn.Lookup.of(entries.field(key).to_numpy(), entries.field(value).to_numpy())
 
 
-def _trigrams(slab: pa.RecordBatch, vocabulary: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+def _trigrams(slab: pa.RecordBatch, vocabulary: Shared) -> tuple[np.ndarray, np.ndarray]:
     rare = _rare_lookup(slab, "key", "id")
     return kn.trigrams(Texts.of(slab["text"]), slab["model"].to_numpy(), vocabulary.value, rare)
 
 
-def _trusted_trigrams(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[np.ndarray]:
+def _trusted_trigrams(batches: Iterable[pa.RecordBatch], vocabulary: Shared) -> Iterator[np.ndarray]:
     for slab in slabs(batches):
         yield _trigrams(slab, vocabulary)[0]
 
@@ -285,47 +318,52 @@ def _discounting(summary: DataFrame, sizes: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _requests(
-    batches: Iterable[pa.RecordBatch], shards: kn.Shards, lanes: np.ndarray, vocabulary: Broadcast, smoothing: Broadcast
+    batches: Iterable[pa.RecordBatch], lanes: _Lanes, vocabulary: Shared, smoothing: Shared, hop: Hop
 ) -> Iterator[pa.RecordBatch]:
-    """For each lane, the documents that have trigrams there, and those trigrams with their counts.
-
-    A trigram that ends in a rare word brings that word's unigram count along.
-    """
+    """Each document's trigrams with their counts. One that ends in a rare word brings that word's count along."""
     trained = np.flatnonzero(smoothing.value.totals)
     for slab in slabs(batches, REQUEST_SLAB_BYTES):
         slab = slab.filter(np.isin(slab["model"].to_numpy(), trained)).sort_by("doc_id")
         ids, models = slab["doc_id"].to_numpy(), slab["model"].to_numpy()
         grams, lengths = _trigrams(slab, vocabulary)
-        # A row has one model, so its number can take that field.
         grams[kn.MODEL] = np.repeat(np.arange(len(ids)), lengths)
         grams, counts = count_keys(grams)
-        rows, shard = grams[kn.MODEL], shards.of_trigrams(grams)
-        rare_counts = _rare_lookup(slab, "unigram", "total").get(_unigram_keys(models[rows], grams[kn.WORD]), 0)
-        addresses = lanes[shard] + (mix(ids) >> 1).view(np.int64)[rows] % np.diff(lanes)[shard]
+        last_words = _unigram_keys(models[grams[kn.MODEL]], grams[kn.WORD])
+        rare_counts = _rare_lookup(slab, "unigram", "total").get(last_words, 0)
+        yield _request_parcels(ids, models, grams, [counts, rare_counts], lanes, hop)
 
-        parcels = []
-        for address, own in by_address(addresses):
-            borders = run_borders(rows[own])
-            askers = rows[own[borders[:-1]]]
-            asked = grams.take(own, axis=1)
-            fields = (field_gaps(asked[:2])[1], asked[kn.EARLIER], asked[kn.WORD], counts[own], rare_counts[own])
-            parcels.append((address, pack(gaps(ids[askers]), models[askers], np.diff(borders), *fields)))
-        yield parcel_rows(parcels)
 
+def _forwarded_requests(parcels: Iterable[bytes], lanes: _Lanes, hop: Hop) -> Iterator[pa.RecordBatch]:
+    for ids, lengths, grams, *counts in _gathered_requests(parcels):
+        borders = borders_of(lengths)
+        models, grams[kn.MODEL] = grams[kn.MODEL, borders[:-1]], owners(borders)
+        yield _request_parcels(ids, models, grams, counts, lanes, hop)
 
-def _answers(batches: Iterable[pa.RecordBatch], partitions: int, smoothing: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Join each lane's requests, as they stream by, to the counts that came first.
 
-    Costs go to even addresses and token counts to odd ones. Neighbouring ids travel together.
+def _request_parcels(
+    ids: np.ndarray, models: np.ndarray, grams: np.ndarray, counts: list[np.ndarray], lanes: _Lanes, hop: Hop
+) -> pa.RecordBatch:
+    """For each address, the documents that have trigrams there, and those trigrams with their counts.
+
+    A document has one model, so in ``grams`` its number among the ``ids`` takes that field.
     """
-    smooth: _Smoothing = smoothing.value
+    rows, parcels = grams[kn.MODEL], []
+    for address, own in by_address(hop(lanes.of_trigrams(grams, (mix(ids) >> 1).view(np.int64)[rows]))):
+        borders = run_borders(rows[own])
+        askers, asked = rows[own[borders[:-1]]], grams.take(own, axis=1)
+        fields = (field_gaps(asked[:2])[1], asked[kn.EARLIER], asked[kn.WORD], *(column[own] for column in counts))
+        parcels.append((address, pack(gaps(ids[askers]), models[askers], np.diff(borders), *fields)))
+    return parcel_rows(parcels)
+
 
-    def sent(sums: list[Tally]) -> Iterator[pa.RecordBatch]:
-        for kind, (askers, totals) in enumerate(tally.totals() for tally in sums):
-            yield send_counts(askers, totals, mix(askers >> 10) % partitions * 2 + kind)
+def _answers(batches: Iterable[pa.RecordBatch], smoothing: Shared) -> Iterator[Counts]:
+    """Join each lane's requests, as they stream by, to the counts that came first, and sum them by document.
 
+    A sum's key has the two halves of the id, and then 0 for the cost or 1 for the tokens.
+    """
+    smooth: _Smoothing = smoothing.value
     for _, lane in groupby(tuples(batches), itemgetter(0)):
-        tables, sums = {2: Tally(), 3: Tally()}, [Tally(), Tally()]
+        tables = {2: Tally(), 3: Tally()}
         for order, table in tables.items():
             table.add(np.empty((order + 1, 0), np.uint32), np.empty(0, np.int64))
         for order, rows in groupby(lane, itemgetter(2)):
@@ -335,13 +373,19 @@ def _answers(batches: Iterable[pa.RecordBatch], partitions: int, smoothing: Broa
                     tables[order].add(*read_counts(parcel))
                 continue
             orders = {n: kn.Order(*tables.pop(n).totals(), smooth.discounts[n - 1]) for n in (2, 3)}
-            for askers, lengths, keys, counts, rare_counts in _gathered_requests(parcels):
-                for tally, values in zip(sums, (_costs(keys, rare_counts, orders, smooth) * counts, counts)):
-                    tally.add(askers, sums_between(values, borders_of(lengths)))
-                if sums[0].distinct > MAX_KEYS_IN_TASK:
-                    yield from sent(sums)
-                    sums = [Tally(), Tally()]
-        yield from sent(sums)
+            for ids, lengths, keys, counts, rare_counts in _gathered_requests(parcels):
+                for kind, values in enumerate((_costs(keys, rare_counts, orders, smooth) * counts, counts)):
+                    sum_keys = np.array([ids >> 32, ids, np.full_like(ids, kind)]).astype(np.uint32)
+                    yield sum_keys, sums_between(values, borders_of(lengths))
+
+
+def _home_of_sums(keys: np.ndarray, addresses: int) -> np.ndarray:
+    """Neighbouring ids travel together, which packs them tighter."""
+    return mix(_document_ids(keys) >> 10) % addresses
+
+
+def _document_ids(keys: np.ndarray) -> np.ndarray:
+    return (keys[0].astype(np.uint64) << 32 | keys[1]).view(np.int64)
 
 
 def _gathered_requests(parcels: Iterable[bytes]) -> Iterator[list[np.ndarray]]:
@@ -376,6 +420,5 @@ def _costs(keys: np.ndarray, rare_counts: np.ndarray, orders: dict[int, kn.Order
     return costs
 
 
-def _document_sums(address: int, ids: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
-    tokens = totals * (address % 2)
-    return pa.record_batch({"doc_id": ids.view(np.int64), "cost": totals - tokens, "tokens": tokens})
+def _document_sums(_: int, keys: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": _document_ids(keys[:, ::2]), "cost": totals[::2], "tokens": totals[1::2]})

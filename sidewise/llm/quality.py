@@ -42,7 +42,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualitySett
     Every row gives one row, and rows that share an id share a perplexity. A text that is null or has
     no word is rejected. A row that cannot be scored, as its id is null or its language has too little
     trusted text, has a null perplexity or threshold and is kept. A null language is a language of its
-    own. A tie with the threshold is kept. Other columns are ignored.
+    own, and there may be any number of languages. A tie with the threshold is kept. A very long text is
+    scored whole, in memory proportional to its length. An empty table gives no rows. Other columns are ignored.
     """
     doc_id = F.col("doc_id").cast("long")
     docs = docs.select(doc_id, "lang", F.when(F.col("text").rlike(WORD), F.col("text")).alias("text"))

@@ -28,5 +28,18 @@ def test_each_group_keeps_its_most_frequent_keys_and_no_part_of_a_tie(spark, mon
     def keys_of(batches):
         return (np.array(once, np.uint64) for batch in batches for _ in range(batch.num_rows))
 
-    keys, counts = counting.frequent_keys(spark.range(10), keys_of, per_group=3)
+    keys, counts = counting.frequent_keys(counting.key_totals(spark.range(10), keys_of, 200), per_group=3)
     assert dict(zip(keys.tolist(), counts.tolist())) == {1: 50, 2: 40, 3: 30, other + 1: 30}
+
+
+def test_a_task_packs_few_parcels_however_many_addresses_there_are(spark, monkeypatch):
+    steps, map_batches = [], counting.map_batches
+    monkeypatch.setattr(counting, "FAN_OUT", 8)
+    monkeypatch.setattr(counting, "map_batches", lambda *given: steps.append(map_batches(*given)) or steps[-1])
+
+    def keys_of(batches):
+        return (np.arange(5_000, dtype=np.uint64) for _ in batches)
+
+    totals = counting.key_totals(spark.range(0, 3, 1, 3), keys_of, 500 * counting.OCCURRENCES_PER_ADDRESS)
+    assert dict(totals.collect()) == dict.fromkeys(range(5_000), 3)
+    assert [parcels.count() for parcels in steps[:2]] == [3 * 8, 3 * 63]

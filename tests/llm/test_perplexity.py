@@ -7,9 +7,9 @@ from string import ascii_lowercase
 import pytest
 from pyspark.sql import functions as F
 
-from sidewise.llm import queries
+from sidewise.llm import counting, perplexity, queries
 from sidewise.llm.perplexity import SPELLINGS_PER_SHAPE, perplexities, train_trigram_model
-from sidewise.llm.quality import drop_low_quality, judge_quality
+from sidewise.llm.quality import STEPS_PER_NAT, QualitySettings, drop_low_quality, judge_quality
 from sidewise.llm.recipe import read_table
 from tests.llm.corpus import documents, prose
 from tests.support import frame, rows_of
@@ -101,6 +101,32 @@ def test_words_beyond_the_broadcast_are_scored_like_all_others(spark, group_limi
         assert_perplexities_of_a_plain_model(docs, docs.where("doc_id < 80"), max_broadcast_words=20)
 
 
+def test_scores_depend_neither_on_waves_nor_on_shards_nor_on_stand_ins(spark, monkeypatch):
+    draw = random.Random(12)
+    docs = documents(spark, [(number - 30, prose(draw, draw.randrange(150)), "aa") for number in range(100)])
+    expected = rows_of(perplexities(docs, train_trigram_model(docs), waves=1))
+    monkeypatch.setattr(counting, "FAN_OUT", 4)
+    monkeypatch.setattr(perplexity, "WORDS_PER_SHARD", 700)
+    assert rows_of(perplexities(docs, train_trigram_model(docs), waves=2)) == expected
+
+
+def test_1100_languages_each_get_their_own_model(spark):
+    rows = [(20 * lang + n, f"word{lang} " * 5 + " " * n, f"l{lang}") for lang in range(1_100) for n in range(20)]
+    docs = documents(spark, [(0, "word1099 " * 5, "l1099"), (1, "word1099 " * 5, "l999"), (2, "word999 " * 5, "l999")])
+    own, foreign, alike = rows_of(perplexities(docs, train_trigram_model(documents(spark, rows)), waves=1))
+    assert max(own[1], alike[1]) < 3 < 1_000 < foreign[1]
+
+
+def test_a_text_that_ties_with_the_threshold_is_kept(spark):
+    draw = random.Random(13)
+    docs = documents(spark, [(number, prose(draw, 100), "aa") for number in range(100)])
+    judged = judge_quality(docs, docs, QualitySettings(fence=0, trusted_quantile=0.75, prior_words=0)).collect()
+    steps = [math.ceil(STEPS_PER_NAT * math.log(row.perplexity)) for row in judged]
+    limit = sorted(steps)[74]
+    assert [row.threshold for row in judged] == pytest.approx([math.exp(limit / STEPS_PER_NAT)] * 100)
+    assert [row.kept for row in judged] == [step <= limit for step in steps] and limit + 1 in steps
+
+
 def test_junk_goes_by_its_own_language_and_odd_rows_have_their_verdicts(spark):
     draw = random.Random(7)
     clean = [(number, prose(draw, 200, lang), lang) for number, lang in enumerate(["aa", "bb"] * 100)]
