@@ -1,16 +1,20 @@
 """Near-duplicate vectors by Euclidean p-stable hashing (Datar et al., 2004) and exact cosine checks.
 
 On unit vectors a cosine threshold is a distance threshold. Each table buckets the vectors by a few
-quantised Gaussian projections. A bucket is cut into tiles and every two tiles meet in a cell, which
-returns a count and one spanning link per vector instead of pairs. A pair counts in the first table
-in which it collides.
+quantised Gaussian projections, and vectors that share a bucket get their cosine checked.
+
+The tables come in two tiers, so that a vector is not shuffled once for each. A few coarse ones, sized
+for each label, cut it into buckets of about a task's size. The many fine ones are applied inside the
+tasks. A coarse bucket that is still too large is cut into tiles, of which every two meet in a cell. A
+cell returns a count and one spanning link per vector instead of pairs, and a pair counts in the first
+coarse table in which it collides.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.llm.frames import distilled, map_batches, on_all_cores
+from sidewise.llm.frames import attach, distilled, in_waves, map_batches, on_all_cores
 from sidewise.llm.kernels.arrays import mix, union_find
 from sidewise.llm.linking import groups_of, random_tile
 from sidewise.operators.in_task.groups import map_groups
@@ -28,6 +32,8 @@ from sidewise.operators.skew import lookup_join
 TABLE_BITS = 12
 HASHING_ROWS = 1024
 MIN_PROJECTIONS = 10
+CHECKED_ROWS = 128
+TABLES_PER_WAVE = 4
 
 
 @dataclass(frozen=True)
@@ -35,14 +41,15 @@ class EmbeddingSettings:
     """Vectors are linked if their cosine is at least ``threshold``.
 
     A pair right at the threshold is found with the chance ``recall``, and closer ones more surely.
-    ``relative_width`` is the quantisation step as a multiple of that pair's distance.
+    ``relative_width`` is the quantisation step as a multiple of that pair's distance. A task holds
+    about two times ``tile_rows`` vectors at most.
     """
 
     threshold: float = 0.93
     recall: float = 0.999
     relative_width: float = 3.0
     seed: int = 0
-    tile_rows: int = 512
+    tile_rows: int = 8_192
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
@@ -50,28 +57,39 @@ class EmbeddingSettings:
 
 
 class HashTables:
-    """Enough projections per table that a vector expects no unrelated company, and enough tables for the recall."""
+    """Enough projections per table that among ``rows`` a vector expects no unrelated company, and enough
+    tables for the recall. ``coarse`` ones have the projections that send a vector to the fewest cells."""
 
-    def __init__(self, settings: EmbeddingSettings, rows: int):
-        self._seed = settings.seed
+    def __init__(self, settings: EmbeddingSettings, rows: int, coarse: bool = False):
+        self._seed = [settings.seed, coarse]
         self._width = settings.relative_width * math.sqrt(2 - 2 * settings.threshold)
         near, unrelated = collision_chance(settings.relative_width), collision_chance(self._width / math.sqrt(2))
-        self.projections = max(MIN_PROJECTIONS, math.ceil(math.log(max(rows, 1), 1 / unrelated)))
-        while (count := math.ceil(math.log1p(-settings.recall) / math.log1p(-(near**self.projections)))) >> TABLE_BITS:
-            self.projections -= 1
-        self.count = count
+
+        def tables(projections: int) -> int:
+            return math.ceil(math.log1p(-settings.recall) / math.log1p(-(near**projections))) if projections else 1
+
+        def cells(projections: int) -> float:
+            return tables(projections) * max(rows * unrelated**projections / settings.tile_rows, 1)
+
+        most = max(MIN_PROJECTIONS, math.ceil(math.log(max(rows, 1), 1 / unrelated)))
+        possible = [projections for projections in range(most + 1) if not tables(projections) >> TABLE_BITS]
+        self.projections = min(possible, key=cells) if coarse else possible[-1]
+        self.count = tables(self.projections)
         self._by_dimension: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def keys(self, units: np.ndarray, tables: int) -> np.ndarray:
         """The bucket of each unit vector in the first so many tables."""
         directions, shifts = self._projections(units.shape[1])
-        used = tables * self.projections
-        steps = np.floor(units @ directions[:used].T + shifts[:used]).astype(np.int64)
-        return steps.reshape(len(units), tables, self.projections) @ mix(np.arange(self.projections)).view(np.int64)
+        used, factors = tables * self.projections, mix(np.arange(self.projections)).view(np.int64)
+        keys = []
+        for some in np.split(units, range(HASHING_ROWS, len(units), HASHING_ROWS)):
+            steps = np.floor(some @ directions[:used].T + shifts[:used]).astype(np.int64)
+            keys.append(steps.reshape(len(some), tables, self.projections) @ factors)
+        return np.concatenate(keys)
 
     def _projections(self, dimension: int) -> tuple[np.ndarray, np.ndarray]:
         if dimension not in self._by_dimension:
-            random, total = np.random.default_rng([self._seed, dimension]), self.count * self.projections
+            random, total = np.random.default_rng([*self._seed, dimension]), self.count * self.projections
             self._by_dimension[dimension] = random.normal(0, 1 / self._width, (total, dimension)), random.random(total)
         return self._by_dimension[dimension]
 
@@ -90,8 +108,9 @@ def near_duplicate_vectors(vectors: DataFrame, settings: EmbeddingSettings = Emb
 
     Every row gives one row. It links with nothing if its label or id is null, or if its vector is
     null, empty, zero or has a null or non-finite component; a null id is kept, with a null component.
-    Vectors of different lengths never link. Repeated rows link with each other, and rows that share
-    an id share a component. Other columns are ignored.
+    Vectors may be of any length, but those of different lengths never link. A tie with the threshold
+    links. Repeated rows link with each other, and rows that share an id share a component. An empty
+    table gives no rows. Other columns are ignored.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
@@ -101,10 +120,10 @@ def near_duplicate_vectors(vectors: DataFrame, settings: EmbeddingSettings = Emb
 
     distinct = rows.dropna(subset=["content"]).groupBy("content", "label", "embedding")
     distinct = distinct.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
-    points = Snapshot(distinct.withColumn("id", F.xxhash64("content", "original")), F.count("*").alias("rows"))
-    found = _search(points.rows, HashTables(settings, points.totals["rows"]), settings)
+    points = materialize(distinct.withColumn("id", F.xxhash64("content", "original")))
+    found = _search(points, settings)
 
-    named = lookup_join(rows.select("vec_id", "content"), points.rows.drop("label", "embedding"), ["content"], "left")
+    named = lookup_join(rows.select("vec_id", "content"), points.drop("label", "embedding"), ["content"], "left")
     named = materialize(named.drop("content"))
     links = found.selectExpr("original AS id", "root").union(named.selectExpr("vec_id", "original"))
     groups = groups_of(materialize(links.distinct())).withColumnRenamed("id", "vec_id")
@@ -118,73 +137,91 @@ def near_duplicate_vectors(vectors: DataFrame, settings: EmbeddingSettings = Emb
     )
 
 
-def _search(points: DataFrame, tables: HashTables, settings: EmbeddingSettings) -> DataFrame:
+def _search(points: DataFrame, settings: EmbeddingSettings) -> DataFrame:
     """For each cell and each of its distinct vectors that has links there: their number and a ``root``."""
+    # A pair has to pass both tiers.
+    tier = replace(settings, recall=math.sqrt(settings.recall))
     space = F.xxhash64("label", F.size("embedding")).alias("space")
-    points = points.select("id", "original", "copies", space, "embedding")
-    entries = map_batches(on_all_cores(points), partial(_hash, tables=tables), "id long, buckets array<long>")
-    members = _shared_buckets(materialize(entries).select("id", F.explode("buckets").alias("bucket")))
-
-    tiles = F.ceil(F.col("members") / settings.tile_rows).cast("int")
-    others = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other")
-    cells = members.select("id", "bucket", random_tile("bucket", tiles).alias("tile"), others)
-    cells = cells.selectExpr("id", "bucket", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high")
-    cell = ["bucket", "space", "low", "high"]
-    compare = partial(_compare, tables=tables, threshold=settings.threshold)
-    found = map_groups(cells.join(points, "id"), cell, compare, "id long, original long, links long, root long")
-    return materialize(found.drop(*cell))
-
-
-def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """The rows of ``id`` and ``bucket`` that have company, with the bucket's number of ``members``.
-
-    Close copies meet in many tables. Of buckets with the very same members only the first stays.
-    """
-    roster = F.bit_xor(F.xxhash64("id")).alias("roster")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), roster).where("members > 1")
-    distinct = buckets.groupBy("members", "roster").agg(F.min("bucket").alias("bucket"))
-    return materialize(lookup_join(entries, distinct.drop("roster"), ["bucket"]))
-
-
-def _units(embeddings: pa.ListArray) -> np.ndarray:
-    """Vectors of one length, normalised. Scaling them first keeps the squares within range."""
+    points = on_all_cores(points.select("id", "original", "copies", space, "embedding"))
+    points = attach(points, points.groupBy("space").agg(F.count("*").alias("population")), ["space"])
+    hashed = map_batches(points, partial(_hash, settings=tier), f"{points.schema.toDDL()}, buckets array<long>")
+    hashed = Snapshot(hashed, F.max(F.size("buckets")).alias("tables"))
+    compare = partial(_compare, settings=tier, fine=HashTables(tier, 2 * settings.tile_rows))
+
+    def wave(number: int) -> DataFrame:
+        buckets = F.slice("buckets", number * TABLES_PER_WAVE + 1, TABLES_PER_WAVE)
+        entries = hashed.rows.withColumn("bucket", F.explode(buckets)).drop("buckets")
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+        tiles = F.ceil(F.col("members") / settings.tile_rows).cast("int")
+        cells = (
+            attach(entries, sizes, ["bucket"])
+            .withColumn("tile", random_tile("bucket", tiles))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+            .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        )
+        cell = ["bucket", "space", "low", "high"]
+        return map_groups(cells, cell, compare, "id long, original long, links long, root long").drop(*cell)
+
+    return in_waves(points.sparkSession, math.ceil((hashed.totals["tables"] or 1) / TABLES_PER_WAVE), wave)
+
+
+def _scaled(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of one dimension and their lengths. A power of two keeps the squares in range and rounds nothing."""
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return vectors, np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def _hash(batches: Iterable[pa.RecordBatch], tables: HashTables) -> Iterator[pa.RecordBatch]:
-    """A bucket's leading bits are the number of its table."""
-    numbers = np.arange(tables.count) << 63 - TABLE_BITS
+def _hash(batches: Iterable[pa.RecordBatch], settings: EmbeddingSettings) -> Iterator[pa.RecordBatch]:
+    """Add each vector's coarse buckets. A bucket's leading bits are the number of its table."""
     for batch in batches:
-        lengths = batch["embedding"].value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            alike = batch.filter(lengths == length)
-            for at in range(0, alike.num_rows, HASHING_ROWS):
-                rows = alike.slice(at, HASHING_ROWS)
-                keys = mix(tables.keys(_units(rows["embedding"]), tables.count) + rows["space"].to_numpy()[:, None])
-                buckets = numbers | (keys >> TABLE_BITS + 1).view(np.int64)
-                listed = pa.ListArray.from_arrays(tables.count * np.arange(rows.num_rows + 1), buckets.ravel())
-                yield pa.record_batch({"id": rows["id"], "buckets": listed})
-
-
-def _compare(cell: pa.RecordBatch, tables: HashTables, threshold: float) -> dict[str, np.ndarray]:
-    units, tile = _units(cell["embedding"]), cell["tile"].to_numpy()
-    low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
+        shapes = np.column_stack([batch["population"].to_numpy(), batch["embedding"].value_lengths().to_numpy()])
+        for shape in np.unique(shapes, axis=0):
+            rows, tables = batch.filter((shapes == shape).all(axis=1)), HashTables(settings, shape[0], coarse=True)
+            keys = tables.keys(np.divide(*_scaled(rows["embedding"])), tables.count) + rows["space"].to_numpy()[:, None]
+            buckets = np.arange(tables.count) << 63 - TABLE_BITS | (mix(keys) >> TABLE_BITS + 1).view(np.int64)
+            listed = pa.ListArray.from_arrays(tables.count * np.arange(rows.num_rows + 1), buckets.ravel())
+            yield rows.append_column("buckets", listed)
+
+
+def _compare(cell: pa.RecordBatch, settings: EmbeddingSettings, fine: HashTables) -> dict[str, np.ndarray]:
+    ids, originals, copies, tile = (cell[name].to_numpy() for name in ("id", "original", "copies", "tile"))
+    low, high, bucket, population = (cell[name][0].as_py() for name in ("low", "high", "bucket", "population"))
     left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
-    a, b = np.nonzero(units[left] @ units[right].T >= threshold)
-    once = (a < b) | (low != high)
-    a, b = left[a[once]], right[b[once]]
-    if len(a):
-        for earlier in tables.keys(units, cell["bucket"][0].as_py() >> 63 - TABLE_BITS).T:
-            apart = earlier[a] != earlier[b]
+    vectors, lengths = _scaled(cell["embedding"])
+    earlier = HashTables(settings, population, coarse=True).keys(vectors / lengths, bucket >> 63 - TABLE_BITS)
+    collisions = _collisions(fine.keys(vectors / lengths, fine.count), left, right)
+
+    links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for at in range(0, len(left), CHECKED_ROWS):
+        rows, bits = left[at : at + CHECKED_ROWS], collisions[at : at + CHECKED_ROWS].view(np.uint8)
+        collided = np.unpackbits(bits, axis=1, count=len(right), bitorder="little").view(bool)
+        collided &= (rows[:, None] < right) | (low != high)
+        needed = collided.any(axis=0)
+        columns = right[needed]
+        cosines = vectors[rows] @ vectors[columns].T / (lengths[rows] * lengths[columns].T)
+        a, b = np.nonzero(collided[:, needed] & (cosines >= settings.threshold))
+        a, b = rows[a], columns[b]
+        for keys in earlier.T:
+            apart = keys[a] != keys[b]
             a, b = a[apart], b[apart]
-            if not len(a):
-                break
-    if not len(a):
-        return dict.fromkeys(["id", "original", "links", "root"], a)
-
-    ids, originals, copies = (cell[name].to_numpy() for name in ("id", "original", "copies"))
-    links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
-    found = {"id": ids, "original": originals, "links": links, "root": originals[union_find(len(ids), a, b)]}
+        links += (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
+        root = union_find(len(ids), root[a], root[b])[root]
+    found = {"id": ids, "original": originals, "links": links, "root": originals[root]}
     return {name: column[links > 0] for name, column in found.items()}
+
+
+def _collisions(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each left vector, a bit for every right one that is in its bucket in any table.
+
+    A bucket's members are such a set of bits too, so one that holds many near copies lists no pairs.
+    """
+    words = len(right) // 64 + 1
+    collisions, places = np.zeros((len(left), words), "<u8"), np.arange(len(right), dtype=np.uint64)[:, None]
+    step = (1 << 20) // (len(keys) * words) + 1
+    for some in np.split(mix(keys + np.arange(keys.shape[1])), range(step, keys.shape[1], step), axis=1):
+        distinct, buckets = np.unique_inverse(some)
+        members = np.zeros((len(distinct), words), "<u8")
+        np.bitwise_or.at(members, (buckets[right], places // 64), 1 << places % 64)
+        collisions |= np.bitwise_or.reduce(members[buckets[left].T])
+    return collisions

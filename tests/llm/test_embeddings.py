@@ -23,7 +23,7 @@ def random_units(random, count):
     return drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize("tile_rows", [512, 9], ids=["whole buckets", "many tiles"])
+@pytest.mark.parametrize("tile_rows", [512, 40, 9], ids=["whole labels", "tiles", "coarse tables and tiles"])
 def test_links_and_groups_equal_those_of_all_pairs(spark, tile_rows):
     random = np.random.default_rng(3)
     centres = random_units(random, 60)
@@ -48,6 +48,29 @@ def test_pairs_at_the_threshold_collide_as_often_as_promised(rows):
     assert (own == far).any(axis=1).mean() < 0.01
 
 
+def test_recall_at_the_threshold_holds_through_both_tiers(spark):
+    random, settings = np.random.default_rng(5), EmbeddingSettings(recall=0.95, tile_rows=100)
+    units = random_units(random, 1_500)
+    points = np.concatenate([units, at_cosine(random, units, 0.930_1)])
+    assert HashTables(settings, len(points), coarse=True).count > 1
+    found = near_duplicate_vectors(vectors(spark, [(n, point, 0) for n, point in enumerate(points.tolist())]), settings)
+    linked = [(vec_id % len(units), component) for vec_id, links, component, _ in rows_of(found) if links]
+    assert 0.93 < len(linked) / len(points) < 0.99 and all(first == component for first, component in linked)
+
+
+def test_a_vector_is_shuffled_once_in_a_small_label_and_far_less_than_once_a_table_in_a_huge_one():
+    assert HashTables(EmbeddingSettings(), 8_000, coarse=True).count == 1
+    coarse, single_tier = (HashTables(EmbeddingSettings(), 10**9, coarse).count for coarse in (True, False))
+    assert coarse < single_tier / 10
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    # The second vector has the length 100.
+    axis, tied, below = [1.0, 0, 0, 0, 0], [93.0, 35, 10, 5, 1], [93.0, 35, 10, 5, 1.001]
+    rows = [(0, axis, 1), (1, tied, 1), (2, axis, 2), (3, below, 2)]
+    assert [row[1] for row in rows_of(near_duplicate_vectors(vectors(spark, rows)))] == [1, 1, 0, 0]
+
+
 def test_odd_rows_link_with_nothing_and_repeated_ones_with_each_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(odd + odd)]
