@@ -46,13 +46,25 @@ class ContextTree:
 
     If only some are ``kept``, the others of full length are coded by an escape, which gets their weight.
     They still count in their contexts and in all shorter ones, so a kept gram's code length is unchanged.
+
+    Given the counts of all the language's ``symbols``, the grams that follow certain bytes are enough
+    to code whatever follows those bytes: only the root of the tree depends on any others.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, kept: np.ndarray | None = None):
+    def __init__(
+        self,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        order: int,
+        kept: np.ndarray | None = None,
+        symbols: np.ndarray | None = None,
+    ):
         self._levels: list[_Level] = []
         for depth in range(order + 1):
             shorter, inverse = np.unique(_cut(grams, depth), return_inverse=True)
             summed = np.bincount(inverse, counts).astype(np.int64)
+            if depth == 0 and symbols is not None:
+                shorter, summed = np.flatnonzero(symbols).astype(np.uint64), symbols[symbols > 0]
             borders = run_borders(shorter >> 8)
             weights = np.repeat(sums_between(summed + 1, borders), np.diff(borders))
             if depth == order and kept is not None:

@@ -1,40 +1,106 @@
-"""Language identification by compression: a text is in the language whose model codes it shortest."""
+"""Language identification by compression: a text is in the language whose model codes it shortest.
+
+The counts stay in a table. If they measure little enough, their trees are broadcast and no text moves.
+Otherwise the trees are cut into shards, by language and by the byte before the symbol, and each text
+sends its grams there. Code lengths are added up as integers, so both ways give the very same result.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidewise.llm.counting import GROUP_SHIFT, fetch_sorted, frequent_keys, key_totals
-from sidewise.llm.frames import map_batches, on_all_cores
-from sidewise.llm.kernels.ppm import ContextTree, grams_of
+from sidewise.llm.counting import GROUP_SHIFT, fetch_sorted, frequent_keys, key_totals, tuples
+from sidewise.llm.frames import (
+    Shared,
+    frugal_jobs,
+    in_waves,
+    map_batches,
+    max_broadcast_bytes,
+    on_all_cores,
+    shuffle_partitions,
+)
+from sidewise.llm.kernels.arrays import borders_of, mix, owners, sums_between
+from sidewise.llm.kernels.parcels import (
+    PARCEL_SCHEMA,
+    Tally,
+    count_keys,
+    field_gaps,
+    from_field_gaps,
+    pack,
+    parcel_rows,
+    read_counts,
+    send_counts,
+    unpack,
+)
+from sidewise.llm.kernels.ppm import ALPHABET, ContextTree, grams_of
 from sidewise.llm.kernels.texts import Texts, slabs
+from sidewise.operators.scratch import Snapshot
 
 UNDETERMINED = "und"
 MAX_ORDER = 5
 SCORING_SLAB_BYTES = 2 << 20
+UNITS_PER_BIT = 1 << 24
+
+GRAM_BYTES = 16
+GRAMS_PER_SHARD = 1 << 20
+# A few bytes precede most symbols, so more parts than this would not be smaller ones.
+MAX_BYTE_PARTS = 16
+
+# Ids may be null or repeated, so a text is named by a hash of its id and one of its content.
+TEXT_KEY = ["id", "version"]
+VERDICT_SCHEMA = "lang_pred string, score double, code_bits double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, byte grams of ``order + 1`` bytes with their counts, and the tree that codes by them."""
+    """``grams`` has ``size`` rows, each with the ``total`` of a ``key``: a language's number and ``order + 1`` bytes.
+
+    If the model is pruned, ``kept`` has the keys that stay, in order.
+    """
 
     order: int
-    counts: dict[str, tuple[np.ndarray, np.ndarray]]
-    trees: dict[str, ContextTree]
+    languages: list[str]
+    grams: DataFrame
+    size: int
+    kept: np.ndarray | None = None
+
+    @property
+    def counts(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Each language's kept grams with their counts, fetched for inspection."""
+        keys, totals = fetch_sorted(self.grams)
+        stays = np.isin(keys, keys if self.kept is None else self.kept)
+        return {name: _of_language(keys[stays], n, totals[stays]) for n, name in enumerate(self.languages)}
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """A shard has one of ``parts`` sets of preceding bytes, for one of ``groups`` runs of ``width`` languages."""
+
+    parts: int
+    groups: int
+    width: int
+
+    def part_of(self, grams: np.ndarray) -> np.ndarray:
+        return (mix(grams >> 8 & 0xFF) % self.parts).astype(np.intp)
+
+    def of_keys(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> GROUP_SHIFT).astype(np.intp) // self.width * self.parts + self.part_of(keys)
 
 
-def languages_of(docs: DataFrame) -> list[str]:
-    """The distinct non-null values of ``lang``, in order."""
-    found = docs.select("lang").dropna().distinct().collect()
-    return sorted(row.lang for row in found)
+def languages_of(docs: DataFrame) -> dict[str, int]:
+    """The non-null values of ``lang``, in order, with the bytes of their ``text``."""
+    sizes = docs.where("lang IS NOT NULL").groupBy("lang").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)))
+    return dict(sorted(sizes.collect()))
 
 
 def language_number(languages: Sequence[str]) -> Column:
@@ -44,45 +110,83 @@ def language_number(languages: Sequence[str]) -> Column:
 
 
 def train_language_model(labelled: DataFrame, order: int = 3, max_grams: int | None = None) -> LanguageModel:
-    """Count the byte contexts of every whole ``text`` under its ``lang``.
+    """Count the byte contexts of every whole ``text`` under its ``lang``. A key has room for 65,536 languages.
 
-    The model holds every gram, unless ``max_grams`` asks for a smaller broadcast. Each language then
-    keeps its equal share of the longest ones, the most frequent, and codes the rest by escaping to
-    shorter contexts, which are always counted over all text. Rows with a null language or without
-    text teach nothing, and repeated rows count again.
+    The model holds every gram, unless ``max_grams`` asks for a smaller one. Each language then keeps
+    its equal share of the longest ones, the most frequent, and codes the rest by escaping to shorter
+    contexts, which are always counted over all text. Rows with a null language or without text teach
+    nothing, so an empty table gives an empty model. Repeated rows count again.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}")
-    languages = languages_of(labelled)
+    sizes = languages_of(labelled)
+    languages = [language for language, size in sizes.items() if size]
+    if len(languages) > 1 << 64 - GROUP_SHIFT:
+        raise ValueError(f"There are {len(languages)} values of lang, more than a key has room for")
     texts = on_all_cores(labelled.select(language_number(languages).alias("language"), "text").dropna())
+    with frugal_jobs(labelled.sparkSession):
+        totals = key_totals(texts, partial(_gram_keys, order=order), sum(sizes.values()))
+        grams = Snapshot(totals, F.count("*").alias("size"))
+    kept = None if max_grams is None else frequent_keys(grams.rows, max_grams // max(len(languages), 1))[0]
+    return LanguageModel(order, languages, grams.rows, grams.totals["size"], kept)
 
-    def counted(share: int | None) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        totals = key_totals(texts, partial(_gram_keys, order=order), 0)
-        keys, counts = fetch_sorted(totals) if share is None else frequent_keys(totals, share)
-        groups, grams = np.divmod(keys, 1 << GROUP_SHIFT)
-        return {language: (grams[groups == n], counts[groups == n]) for n, language in enumerate(languages)}
 
-    whole = {language: found for language, found in counted(None).items() if len(found[0])}
-    if max_grams is None:
-        return LanguageModel(order, whole, {language: ContextTree(*whole[language], order) for language in whole})
-    kept = counted(max_grams // max(len(languages), 1))
-    trees = {language: ContextTree(*whole[language], order, kept[language][0]) for language in whole}
-    return LanguageModel(order, {language: kept[language] for language in whole}, trees)
-
-
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Code the whole ``text`` of each row under every language, without a shuffle.
+def identify_language(docs: DataFrame, model: LanguageModel, waves: int = 3) -> DataFrame:
+    """Code the whole ``text`` of each row under every language.
 
     Returns ``doc_id``, ``lang_pred``, its ``score`` (the posterior probability under equal priors)
-    and its ``code_bits``. A tie goes to the language that sorts first. A text that is null or has no
-    letter, and every text if the model is empty, is ``und`` with score 0 and null bits. Every row
-    gives one row, also if it is repeated or its id is null. Other columns are ignored.
+    and its ``code_bits``. A tie goes to the language that sorts first. A text that is null, empty or
+    has no letter, and every text if the model is empty, is ``und`` with score 0 and null bits. A very
+    long one takes memory in proportion to its length. Every row gives one row, also if it is repeated
+    or its id is null, and an empty table gives none. Other columns are ignored.
+
+    A model above ``spark.sidewise.maxBroadcastBytes`` is sharded, and the texts then go to it in ``waves``.
     """
-    trees = docs.sparkSession.sparkContext.broadcast(model.trees)
-    lettered = F.when(F.col("text").rlike(r"\p{L}") & F.lit(bool(model.counts)), F.col("text"))
+    spark = docs.sparkSession
+    lettered = F.when(F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages)), F.col("text"))
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), lettered.alias("text")))
-    schema = "doc_id long, lang_pred string, score double, code_bits double"
-    return map_batches(texts, partial(_identify, shared=trees, order=model.order), schema)
+    if GRAM_BYTES * model.size > max_broadcast_bytes(spark):
+        return _identify_in_shards(texts, model, waves)
+    trees = _trees(*fetch_sorted(model.grams), range(len(model.languages)), model.order, model.kept)
+    identify = partial(_identify, trees=Shared(spark, trees), languages=model.languages, order=model.order)
+    return map_batches(texts, identify, f"doc_id long, {VERDICT_SCHEMA}")
+
+
+def _identify_in_shards(texts: DataFrame, model: LanguageModel, waves: int) -> DataFrame:
+    """Each shard is served by as many tasks as the session's partitions allow, so no frequent byte is a hot key."""
+    spark, count = texts.sparkSession, len(model.languages)
+    wanted = model.size // GRAMS_PER_SHARD + 1
+    width = -(-count // (wanted // MAX_BYTE_PARTS + 1))
+    shards = _Shards(min(wanted, MAX_BYTE_PARTS), -(-count // width), width)
+    cells = shards.parts * shards.groups
+    lanes = shuffle_partitions(spark) // (waves * cells) + 1
+
+    symbols = np.zeros((count, ALPHABET), np.int64)
+    by_symbol = model.grams.groupBy(F.shiftrightunsigned("key", GROUP_SHIFT), F.col("key").bitwiseAND(0xFF))
+    languages, present, totals = (column.to_numpy() for column in by_symbol.sum("total").toArrow().columns)
+    symbols[languages, present] = totals
+    answer = partial(_answers, shards=shards, order=model.order, roots=Shared(spark, (model.kept, symbols)))
+
+    def copied(parcels: DataFrame, times: int, step: int, is_request: bool) -> DataFrame:
+        addresses = f"explode(sequence(address, address + {(times - 1) * step}, {step})) AS address"
+        return parcels.selectExpr(addresses, f"{is_request} AS is_request", "parcel")
+
+    tables = map_batches(model.grams, partial(_table_parcels, shards=shards), PARCEL_SCHEMA)
+    named = texts.withColumns({"id": F.xxhash64("doc_id"), "version": F.xxhash64("text")})
+
+    def wave(number: int) -> DataFrame:
+        own = named.where(F.col("text").isNotNull() & (F.pmod("id", waves) == number))
+        requests = map_batches(own, partial(_requests, shards=shards, lanes=lanes, order=model.order), PARCEL_SCHEMA)
+        joined = copied(tables, lanes, cells, False).union(copied(requests, shards.groups, shards.parts, True))
+        joined = joined.repartitionById(lanes * cells, F.col("address").cast("int"))
+        schema = "id long, version long, shard int, units array<long>"
+        answers = map_batches(joined.sortWithinPartitions("address", "is_request"), answer, schema)
+        units = F.flatten(F.sort_array(F.collect_set(F.struct("shard", "units")))["units"]).alias("units")
+        decide = partial(_decide, shards=shards, languages=model.languages)
+        return map_batches(answers.groupBy(*TEXT_KEY).agg(units), decide, f"id long, version long, {VERDICT_SCHEMA}")
+
+    decided = named.join(in_waves(spark, waves, wave), TEXT_KEY, "left")
+    return decided.select("doc_id", "lang_pred", "score", "code_bits").fillna({"lang_pred": UNDETERMINED, "score": 0.0})
 
 
 def _gram_keys(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
@@ -92,23 +196,114 @@ def _gram_keys(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[np.nda
         yield np.repeat(groups, np.diff(texts.borders)) | grams_of(texts, order)
 
 
-def _identify(batches: Iterable[pa.RecordBatch], shared: Broadcast, order: int) -> Iterator[pa.RecordBatch]:
-    trees = dict(sorted(shared.value.items()))
-    names = pa.array([*trees, UNDETERMINED])
+def _of_language(keys: np.ndarray, number: int, *beside: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One language's grams among sorted keys, and the same stretch of other arrays."""
+    first, grams = np.uint64(number << GROUP_SHIFT), np.uint64((1 << GROUP_SHIFT) - 1)
+    own = slice(np.searchsorted(keys, first), np.searchsorted(keys, first | grams, "right"))
+    return keys[own] & grams, *(values[own] for values in beside)
+
+
+def _trees(
+    keys: np.ndarray,
+    totals: np.ndarray,
+    numbers: Iterable[int],
+    order: int,
+    kept: np.ndarray | None,
+    symbols: np.ndarray | None = None,
+) -> list[ContextTree]:
+    def tree(number: int) -> ContextTree:
+        stay = None if kept is None else _of_language(kept, number)[0]
+        root = None if symbols is None else symbols[number]
+        return ContextTree(*_of_language(keys, number, totals), order, stay, root)
+
+    return list(map(tree, numbers))
+
+
+def _units(tree: ContextTree, grams: np.ndarray) -> np.ndarray:
+    return np.rint(UNITS_PER_BIT * tree.bits(grams)).astype(np.int64)
+
+
+def _distinct_grams(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams, and which one stands at each byte. Statistics are frozen, so each is looked up once."""
+    encoded = pa.array(grams_of(texts, order)).dictionary_encode()
+    return encoded.dictionary.to_numpy().astype(np.uint64), encoded.indices.to_numpy().astype(np.intp)
+
+
+def _verdicts(units: np.ndarray, languages: Sequence[str], coded: np.ndarray) -> dict[str, pa.Array]:
+    """From the code lengths by language and text, for the rows that are ``coded``."""
+    best, score, shortest = np.full(len(coded), len(languages)), np.zeros(len(coded)), np.zeros(len(coded))
+    if coded.any():
+        bits = units / UNITS_PER_BIT
+        best[coded], shortest[coded] = bits.argmin(axis=0), bits.min(axis=0)
+        score[coded] = 1 / np.exp2(shortest[coded] - bits).cumsum(axis=0)[-1]
+    names = pa.array([*languages, UNDETERMINED])
+    return {"lang_pred": names.take(best), "score": pa.array(score), "code_bits": pa.array(shortest, mask=~coded)}
+
+
+def _identify(
+    batches: Iterable[pa.RecordBatch], trees: Shared, languages: Sequence[str], order: int
+) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches, SCORING_SLAB_BYTES):
         texts = Texts.of(slab["text"])
-        coded = np.diff(texts.borders) > 0
-        best, score, shortest = np.full(len(coded), len(trees)), np.zeros(len(coded)), np.zeros(len(coded))
-        if coded.any():
-            bits = _code_lengths(grams_of(texts, order), texts.borders[:-1][coded], trees.values())
-            best[coded], shortest[coded] = bits.argmin(axis=0), bits.min(axis=0)
-            score[coded] = 1 / np.exp2(shortest[coded] - bits).sum(axis=0)
-        columns = [slab["doc_id"], names.take(best), score, pa.array(shortest, mask=~coded)]
-        yield pa.record_batch(columns, ["doc_id", "lang_pred", "score", "code_bits"])
-
-
-def _code_lengths(grams: np.ndarray, starts: np.ndarray, trees: Iterable[ContextTree]) -> np.ndarray:
-    """Bits by language and text. Statistics are frozen, so each distinct gram is looked up once."""
-    encoded = pa.array(grams).dictionary_encode()
-    distinct, which = encoded.dictionary.to_numpy().astype(np.uint64), encoded.indices.to_numpy().astype(np.intp)
-    return np.array([np.add.reduceat(tree.bits(distinct)[which], starts) for tree in trees])
+        coded, (distinct, which) = np.diff(texts.borders) > 0, _distinct_grams(texts, order)
+        starts = texts.borders[:-1][coded]
+        units = np.array([np.add.reduceat(_units(tree, distinct)[which], starts) for tree in trees.value])
+        yield pa.record_batch({"doc_id": slab["doc_id"]} | _verdicts(units, languages, coded))
+
+
+def _table_parcels(batches: Iterable[pa.RecordBatch], shards: _Shards) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, totals = (column.to_numpy().view(np.uint64) for column in batch.sort_by("key").columns)
+        yield send_counts(keys, totals, shards.of_keys(keys))
+
+
+def _requests(batches: Iterable[pa.RecordBatch], shards: _Shards, lanes: int, order: int) -> Iterator[pa.RecordBatch]:
+    """For each part, a slab's distinct grams there and how often each text has each of them."""
+    first_address = TaskContext.get().partitionId() % lanes * shards.parts * shards.groups
+    for slab in slabs(batches):
+        texts = Texts.of(slab["text"])
+        distinct, which = _distinct_grams(texts, order)
+        # By part, and the frequent ones first, so that a text's grams have close numbers.
+        in_order = np.lexsort([-np.bincount(which), shards.part_of(distinct)])
+        pairs, counts = count_keys(np.array([owners(texts.borders), np.argsort(in_order)[which]], np.uint32))
+        borders = borders_of(np.bincount(shards.part_of(distinct), minlength=shards.parts)).tolist()
+
+        parcels, names = [], [slab[name].to_numpy() for name in TEXT_KEY]
+        for address, (low, high) in enumerate(pairwise(borders), first_address):
+            own = (pairs[1] >= low) & (pairs[1] < high)
+            asked = field_gaps(np.array([pairs[0, own], pairs[1, own] - low]))
+            parcels.append((address, pack(*names, distinct[in_order[low:high]], *asked, counts[own])))
+        yield parcel_rows(parcels)
+
+
+def _answers(batches: Iterable[pa.RecordBatch], shards: _Shards, order: int, roots: Shared) -> Iterator[pa.RecordBatch]:
+    """Code each lane's requests, as they stream by, with the trees of the counts that came first."""
+    kept, symbols = roots.value
+    for address, lane in groupby(tuples(batches), itemgetter(0)):
+        shard, table, trees = address % (shards.parts * shards.groups), Tally(), None
+        numbers = range(len(symbols))[shard // shards.parts * shards.width :][: shards.width]
+        for _, is_request, parcel in lane:
+            if is_request:
+                trees = trees or _trees(*table.totals(), numbers, order, kept, symbols)
+                yield _answer(parcel, trees, shard, shards.width)
+            else:
+                table.add(*read_counts(parcel))
+
+
+def _answer(parcel: bytes, trees: Sequence[ContextTree], shard: int, width: int) -> pa.RecordBatch:
+    ids, versions, grams, *steps, counts = unpack(parcel)
+    text, which = from_field_gaps(steps)
+    borders, units = np.searchsorted(text, np.arange(len(ids) + 1)), np.zeros((len(ids), width), np.int64)
+    for column, tree in zip(units.T, trees):
+        column[:] = sums_between(_units(tree, grams)[which] * counts.view(np.int64), borders)
+    listed = pa.ListArray.from_arrays(width * np.arange(len(ids) + 1), units.ravel())
+    columns = [ids.view(np.int64), versions.view(np.int64), np.full(len(ids), shard, np.int32), listed]
+    return pa.record_batch(columns, [*TEXT_KEY, "shard", "units"])
+
+
+def _decide(batches: Iterable[pa.RecordBatch], shards: _Shards, languages: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        by_shard = batch["units"].flatten().to_numpy().reshape(-1, shards.groups, shards.parts, shards.width)
+        units = by_shard.sum(axis=2).reshape(batch.num_rows, -1).T[: len(languages)]
+        verdicts = _verdicts(units, languages, np.ones(batch.num_rows, bool))
+        yield pa.record_batch({name: batch[name] for name in TEXT_KEY} | verdicts)

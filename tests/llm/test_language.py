@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sidewise.llm import queries
+from sidewise.llm import language, queries
+from sidewise.llm.frames import MAX_BROADCAST_BYTES
 from sidewise.llm.kernels.ppm import ContextTree, grams_of
 from sidewise.llm.kernels.texts import Texts
 from sidewise.llm.language import identify_language, train_language_model
 from sidewise.llm.recipe import read_table
-from tests.llm.corpus import SYLLABLES, documents, prose
-from tests.support import rows_of
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
+from tests.support import rows_of, session_settings
 
 
 def contexts_and_symbols(text, order):
@@ -91,6 +92,28 @@ def test_no_gram_is_dropped_unless_a_bound_is_given(spark):
     assert len(grams) > 2_000_000 and counts.sum() == len(text)
 
 
+@pytest.mark.parametrize("order, max_grams, per_shard", [(3, None, 60), (2, 300, 150), (0, None, 1 << 20)])
+def test_a_model_too_large_to_broadcast_gives_the_very_same_scores(spark, monkeypatch, order, max_grams, per_shard):
+    draw = random.Random(10)
+    labelled = documents(spark, [(0, prose(draw, 300, lang), lang) for lang in SYLLABLES])
+    model = train_language_model(labelled, order, max_grams)
+    texts = [prose(draw, draw.randrange(1, 5), lang) for lang in list(SYLLABLES) * 10] + ["i", "é", *ODD_TEXTS]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2])])
+    expected = rows_of(identify_language(docs, model))
+
+    monkeypatch.setattr(language, "GRAMS_PER_SHARD", per_shard)
+    monkeypatch.delattr(language, "fetch_sorted")
+    with session_settings(spark, {MAX_BROADCAST_BYTES: 0}):
+        assert rows_of(identify_language(docs, model, waves=2)) == expected
+
+
+def test_600_languages_are_learned(spark):
+    rows = [(number, f"word {number} of its own", f"l{number}") for number in range(600)]
+    docs = documents(spark, rows)
+    predicted = identify_language(docs, train_language_model(docs)).select("doc_id", "lang_pred")
+    assert rows_of(predicted) == [(number, lang) for number, _, lang in rows]
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert rows_of(identify_language(documents(spark, ["words"]), model)) == [(0, "und", 0, None)]
