@@ -5,8 +5,11 @@ The network has a node per membership pattern and per source, never per document
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+
+from sidewise.llm.kernels.arrays import borders_of, owners, ranges
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -33,52 +36,75 @@ def route_words(
     its size costs more per word than the last, so the cost is convex and piecewise linear: nothing
     is repeated while fresh words could serve, and repetition is spread evenly.
 
-    This is the method of successive shortest paths. Only a path's first arc has a cost, so the
-    shortest paths are those from the cheapest step that still reaches an open quota.
+    This is the method of successive shortest paths. Only a path's first arc has a cost, so all the
+    shortest paths together are a maximum flow from the words of the cheapest step. Arcs that carry
+    nothing are left out of the result.
     """
-    network = _Network(quotas)
-    given = dict.fromkeys(sizes, 0)
+    number = {source: n for n, source in enumerate(quotas)}
+    members = np.array([number[source] for pattern in sizes for source in pattern], np.intp)
+    network = _Network(borders_of(np.array([*map(len, sizes)], np.intp)), members, [*quotas.values()])
+    words, given = np.array([*sizes.values()], np.int64), np.zeros(len(sizes), np.int64)
     for step in range(1, max_epochs * steps_per_epoch + 1):
-        for pattern, size in sizes.items():
-            given[pattern] += network.push(pattern, size * step // steps_per_epoch - given[pattern])
-    return {pattern: {source: network.inflow[source].get(pattern, 0) for source in pattern} for pattern in sizes}
+        allowed = words * step // steps_per_epoch
+        given = allowed - network.absorb(allowed - given)
+
+    flows: dict[Pattern, dict[Source, int]] = {pattern: {} for pattern in sizes}
+    patterns, sources, used = list(sizes), list(quotas), np.flatnonzero(network.flow)
+    for giver, taker, amount in zip(*(column[used].tolist() for column in (network.giver, members, network.flow))):
+        flows[patterns[giver]][sources[taker]] = amount
+    return flows
 
 
 class _Network:
-    """The residual network: a pattern can feed any of its sources, and take back what it has fed."""
-
-    def __init__(self, quotas: Mapping[Source, int]):
-        self.inflow: dict[Source, dict[Pattern, int]] = defaultdict(lambda: defaultdict(int))
-        self._wanted = dict(quotas)
-        self._dead_ends: set[Source] = set()
-
-    def push(self, pattern: Pattern, supply: int) -> int:
-        """Send up to ``supply`` words from a pattern along augmenting paths, and say how many went."""
-        sent = 0
-        while sent < supply and (path := self._path(pattern)):
-            taken_back = [(later, source) for (_, source), (later, _) in zip(path, path[1:])]
-            end = path[-1][1]
-            amount = min(supply - sent, self._wanted[end], *(self.inflow[to][giver] for giver, to in taken_back))
-            for giver, source in path:
-                self.inflow[source][giver] += amount
-            for giver, source in taken_back:
-                self.inflow[source][giver] -= amount
-            self._wanted[end] -= amount
-            sent += amount
-        return sent
-
-    def _path(self, start: Pattern) -> list[tuple[Pattern, Source]] | None:
-        """The forward arcs of a way to an open quota, by breadth-first search."""
-        seen = {source for source in start if source not in self._dead_ends}
-        queue = deque([(start, source)] for source in start if source in seen)
-        while queue:
-            path = queue.popleft()
-            reached = path[-1][1]
-            if self._wanted[reached]:
-                return path
-            for giver, amount in self.inflow[reached].items():
-                onward = [source for source in giver if amount and source not in seen and source not in self._dead_ends]
-                seen.update(onward)
-                queue.extend([*path, (giver, source)] for source in onward)
-        self._dead_ends |= seen
-        return None
+    """Arcs from patterns to their sources, as arrays. The arcs of a pattern lie between two of the ``borders``.
+
+    A source that wants more takes fresh words from its patterns, or takes over what they give to another
+    source, which then wants that much more itself. So unmet demand travels from source to source towards
+    fresh words, as in the push-relabel method, and all the arcs of a source move in one step.
+    """
+
+    def __init__(self, borders: np.ndarray, takers: np.ndarray, quotas: Sequence[int]):
+        self.giver, self.flow = owners(borders), np.zeros(len(takers), np.int64)
+        self._borders, self._taker, self._wanted = borders, takers, np.array(quotas, np.int64)
+        self._arcs_of = np.split(np.argsort(takers, stable=True), np.cumsum(np.bincount(takers, minlength=len(quotas))))
+
+    def absorb(self, fresh: np.ndarray) -> np.ndarray:
+        """Route as many of each pattern's ``fresh`` words as can be, and return what is left of them."""
+        while True:
+            layers, distance, via = self._search(fresh)
+            if not layers:
+                return fresh
+            for depth, layer in reversed(list(enumerate(layers))):
+                for source in layer[self._wanted[layer] > 0]:
+                    arcs = self._arcs_of[source][distance[self.giver[self._arcs_of[source]]] == depth]
+                    stock, places = (self.flow, via[self.giver[arcs]]) if depth else (fresh, self.giver[arcs])
+                    taken = np.diff(np.minimum(borders_of(stock[places]), self._wanted[source]))
+                    stock[places] -= taken
+                    self.flow[arcs] += taken
+                    self._wanted[source] -= taken.sum()
+                    if depth:
+                        np.add.at(self._wanted, self._taker[places], taken)
+
+    def _search(self, fresh: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The sources by their distance from fresh words, up to the farthest that wants more, if any does.
+
+        Also each pattern's distance, and the arc by which it gives to a source one step closer. Where
+        fresh words can be taken directly, the search ends there.
+        """
+        distance, via = np.full((2, len(fresh)), -1)
+        unseen, patterns, layers = np.ones(len(self._wanted), bool), np.flatnonzero(fresh), []
+        while len(patterns):
+            distance[patterns] = len(layers)
+            arcs = ranges(self._borders[patterns], self._borders[patterns + 1] - self._borders[patterns])
+            layer = np.flatnonzero(unseen & (np.bincount(self._taker[arcs], minlength=len(unseen)) > 0))
+            unseen[layer] = False
+            layers.append(layer)
+            if not len(layer) or self._wanted[layers[0]].any():
+                break
+            arcs = np.concatenate([self._arcs_of[source] for source in layer])
+            arcs = arcs[(self.flow[arcs] > 0) & (distance[self.giver[arcs]] < 0)]
+            patterns, firsts = np.unique(self.giver[arcs], return_index=True)
+            via[patterns] = arcs[firsts]
+        while layers and not self._wanted[layers[-1]].any():
+            layers.pop()
+        return layers, distance, via

@@ -33,13 +33,14 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 @dataclass(frozen=True)
 class MixSettings:
     """``volume`` is the size of the mix as a multiple of the corpus, and ``max_epochs`` the most
-    times that a document is taken. More than ``max_patterns`` membership patterns are an error."""
+    times that a document is taken. The flow is solved in one process, in time and memory that follow the
+    number of membership patterns. A caller who expects few can make more than ``max_patterns`` an error."""
 
     volume: float = 1.0
     max_epochs: int = 4
     seed: int = 0
     steps_per_epoch: int = 16
-    max_patterns: int = 100_000
+    max_patterns: int | None = None
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,9 @@ def mix_sources(
     more than their documents may give. The same seed gives the same mix however the rows are laid out.
 
     Null is a source like any other, and a source without weight gets nothing. A null or empty array
-    belongs nowhere and is not taken. A null text has size 0. Ids may be null. Repeated rows all
-    count, and are taken or left together. Other columns play no part.
+    belongs nowhere and is not taken. A null or empty text has size 0. A very long one is taken whole or
+    left, whichever comes closer to the target, and taken in a tie. Ids may be null. Repeated rows all
+    count, and are taken or left together. An empty table gives an empty mix. Other columns play no part.
     """
     listed = F.col(membership) if dict(docs.dtypes)[membership].startswith("array") else F.array(membership)
     pattern = F.array_sort(F.array_distinct(F.coalesce(listed.cast("array<string>"), F.array())))

@@ -1,6 +1,7 @@
 import random
+import time
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -9,12 +10,26 @@ from hypothesis import strategies as st
 from sidewise.llm import queries, recipe
 from sidewise.llm.flows import capped_shares, route_words
 from sidewise.llm.mixing import MixSettings, mix_sources
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, words
 from tests.support import frame, rows_of
 
 PATTERNS = [("a",), ("b",), ("a", "b"), ("b", "c"), ("a", "b", "c")]
 
 
+def plain_targets(sizes):
+    """Share out by weight, fix every source that is above its cap there, and start again."""
+    weights = {source: (3, 1, 2)[number % 3] for number, source in enumerate(sorted(sizes))}
+    capped = {}
+    while True:
+        free = {source: weight for source, weight in weights.items() if source not in capped}
+        left = 1.5 * sum(sizes.values()) - sum(capped.values())
+        shares = {source: left * weight / sum(free.values()) for source, weight in free.items()}
+        above = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        if not above:
+            return capped | shares
+        capped |= above
+
+
 def test_what_lies_above_a_cap_is_shared_again():
     weights, caps = {"a": 3, "b": 1, "c": 2, "d": 0}, {"a": 10, "b": 500, "c": 50, "d": 9, "e": 9}
     assert capped_shares(120, weights, caps) == {"a": 10, "b": 60, "c": 50, "d": 0, "e": 0}
@@ -42,6 +57,36 @@ def test_the_flow_is_as_large_and_as_cheap_as_any(sizes, quotas):
     assert merit(routed) == max(merit(dict(zip(sizes, flows))) for flows in product(*map(options, sizes)))
 
 
+@settings(deadline=None)
+@given(
+    st.dictionaries(st.frozensets(st.sampled_from("abcdef"), max_size=3).map(tuple), st.integers(0, 40), max_size=12),
+    st.fixed_dictionaries(dict.fromkeys("abcdef", st.integers(0, 120))),
+)
+def test_at_every_price_the_flow_equals_the_smallest_cut(sizes, quotas):
+    routed = route_words(sizes, quotas, max_epochs=3, steps_per_epoch=2)
+    assert sum(map(Counter, routed.values()), Counter()) <= Counter(quotas)
+    assert all(set(flow) <= set(pattern) and min(flow.values(), default=1) > 0 for pattern, flow in routed.items())
+    for step in range(1, 7):
+        allowed = {pattern: size * step // 2 for pattern, size in sizes.items()}
+        cuts = (
+            sum(quotas[source] for source in full) + sum(allowed[one] for one in sizes if set(one) - set(full))
+            for count in range(7)
+            for full in combinations(quotas, count)
+        )
+        assert sum(min(sum(routed[one].values()), allowed[one]) for one in sizes) == min(cuts)
+
+
+def test_over_100_000_overlapping_patterns_are_routed_within_a_minute():
+    draw, sources = random.Random(3), [f"s{number}" for number in range(40)]
+    sizes = {tuple(sorted(draw.sample(sources, draw.randint(1, 9)))): draw.randrange(10**6) for _ in range(180_000)}
+    weights = {source: 1.15**number for number, source in enumerate(sources)}
+    shares = capped_shares(2 * sum(sizes.values()), weights, dict.fromkeys(sources, 10**12))
+    quotas, started = {source: round(share) for source, share in shares.items()}, time.process_time()
+    routed = route_words(sizes, quotas, max_epochs=4, steps_per_epoch=16)
+    assert len(sizes) > 100_000 and time.process_time() - started < 60
+    assert {source: sum(flow.get(source, 0) for flow in routed.values()) for source in sources} == quotas
+
+
 def test_shared_documents_go_where_they_save_repetition(spark):
     memberships = [["web"]] * 300 + [["web", "books"], ["books", "web", "web"]] * 50 + [["books"]] * 20 + [None, []]
     rows = [(number, f"{number} " * 10, tags) for number, tags in enumerate(memberships)]
@@ -72,6 +117,12 @@ def test_sources_meet_their_targets_whatever_the_layout_and_the_copies_are_deliv
     assert Counter(row.doc_id for row in again.collect()) == copies
 
 
+@pytest.mark.parametrize("volume, copies", [(1.4, 1), (1.5, 2)])
+def test_a_very_long_text_is_taken_whole_and_also_in_a_tie(spark, volume, copies):
+    mix = mix_sources(documents(spark, [(1, "word " * 2_000_000, None, "x")]), {"x": 1}, MixSettings(volume=volume))
+    assert rows_of(mix.selection().select("size", "taken")) == [(2_000_000, copies * 2_000_000)]
+
+
 def test_empty_tables_and_too_many_patterns(spark):
     mix = recipe.standard_mix(documents(spark, []))
     assert mix.selection().collect() == mix.documents().collect() == []
@@ -83,3 +134,8 @@ def test_the_ready_made_query_comes_within_half_a_document_of_every_target(spark
     mixed = queries.source_mix(spark, medium_dir).join(recipe.read_table(spark, medium_dir, "documents"), "doc_id")
     by_source = mixed.groupBy("source").agg({"taken": "sum", "target": "max", "size": "max"})
     assert rows_of(by_source.where("abs(`sum(taken)` - `max(target)`) > `max(size)` / 2 + 1")) == []
+
+    sizes = Counter()
+    for source, text in mixed.select("source", "text").collect():
+        sizes[source] += len(words(text))
+    assert dict(by_source.select("source", "max(target)").collect()) == pytest.approx(plain_targets(sizes))
