@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sidewise.llm.frames import attach, map_batches
 from sidewise.llm.kernels.arrays import borders_of, ranges
 from sidewise.llm.vocabulary import SharedTokenizer
+from sidewise.operators.ordered import running
 from sidewise.operators.scratch import materialize
 from sidewise.operators.skew import lookup_join
 
@@ -36,7 +37,7 @@ SCHEMA = """
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, tokenizer_path: str, turns_per_row: int = 256
+    chosen: DataFrame, rejected: DataFrame, tokenizer_path: str, turns_per_row: int | None = None
 ) -> DataFrame:
     """Split each pair into the turns that both start with and the two completions that follow.
 
@@ -47,21 +48,30 @@ def format_preferences(
     the marker that ends it. A marker's string inside a text is tokenized as text. A pair is
     ``usable`` if both completions have such a turn and no turn is in dispute.
 
-    A row covers ``turns_per_row`` turn numbers, so an endless conversation comes in several rows,
-    to be joined in the order of ``part``. Repeated rows count once. If rows of one side and turn
-    differ, the one of lowest hash stands and the turn is in dispute. A null turn comes first, a null
-    role is ``unknown``, a null text is empty, and null ids make one pair. A missing side has no
-    turns. Other columns are ignored.
+    Each pair gives one row, with ``part`` 0, however many turns it has and however long their texts.
+    Where a conversation may be too large for a row, ``turns_per_row`` cuts it after every so many
+    turns into parts, which are to be joined in order and of which ``usable`` describes the whole.
+
+    Repeated rows count once. If rows tie in side and turn but differ, the one of lowest hash stands and
+    the turn is in dispute. A null turn comes first, a null role is ``unknown``, a null text is empty,
+    and null ids make one pair. A missing side has no turns, and empty tables give no rows. Other
+    columns are ignored.
     """
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
     aligned = materialize(_aligned_hashes(turns))
-    part = F.expr(f"greatest(turn, 0) DIV {turns_per_row}").alias("part")
-    forks = lookup_join(aligned.select("pair", part).distinct(), _forks(aligned), ["pair"])
-
     standing = F.when(F.col("side") == "chosen", F.col("chosen")).otherwise(F.col("rejected"))
     settled = attach(turns, aligned.where("disputed"), ["pair", "turn"], "left")
     settled = settled.where(standing.isNull() | (standing == F.col("hash")))
-    gathered = settled.groupBy("pair", part).agg(F.collect_set(F.struct("turn", "side", "role", "text")).alias("turns"))
+
+    said = F.collect_set(F.struct("turn", "side", "role", "text")).alias("turns")
+    if turns_per_row is None:
+        gathered = settled.groupBy("pair").agg(said).join(_forks(aligned), "pair").withColumn("part", F.expr("0L"))
+    else:
+        numbered = running(aligned.select("pair", "turn"), ["pair"], ["turn"], "number")
+        cuts = materialize(numbered.selectExpr("pair", "turn", f"(number - 1) DIV {turns_per_row} AS part"))
+        forks = lookup_join(cuts.select("pair", "part").distinct(), _forks(aligned), ["pair"])
+        gathered = attach(settled, cuts, ["pair", "turn"]).groupBy("pair", "part").agg(said)
+        gathered = gathered.join(forks, ["pair", "part"])
 
     def listed(side: str, shared: bool) -> Column:
         def wanted(turn: Column) -> Column:
@@ -71,8 +81,7 @@ def format_preferences(
 
     lists = {"prompt": listed("chosen", shared=True)} | {side: listed(side, shared=False) for side in SIDES}
     parts = (
-        gathered.join(forks, ["pair", "part"])
-        .select("pair.conv_id", "part", "usable", *(column.alias(f"{name}_list") for name, column in lists.items()))
+        gathered.select("pair.conv_id", "part", "usable", *(lists[name].alias(f"{name}_list") for name in lists))
         .withColumn("prompt_turns", F.size("prompt_list"))
         .withColumns({name: _rendered(F.col(f"{name}_list")) for name in lists})
     )

@@ -1,5 +1,8 @@
 """All conversations here are made up for the tests."""
 
+import os
+import random
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -53,6 +56,33 @@ def test_the_common_turns_are_the_prompt_and_only_later_answers_are_learned(spar
     assert sum(decode([one]).startswith("<|") for one in learned("chosen")) == 2
 
 
+def test_pairs_equal_those_of_a_plain_prefix_search_and_have_one_row_each(spark, path):
+    draw, tokenizer = random.Random(1), Tokenizer.from_file(path)
+    start, end = tokenizer.get_vocab_size(), tokenizer.get_vocab_size() + 1
+
+    def drawn(first, count):
+        numbers = sorted(draw.sample(range(first, first + count + 1), count))
+        return [(1_000 * n, draw.choice(["user", "assistant"]), draw.choice(["Yes.", " no", ""])) for n in numbers]
+
+    def ids_and_mask(turns):
+        ids, mask = [], []
+        for _, role, text in turns:
+            name, line_feed, said = (tokenizer.encode(one, add_special_tokens=False).ids for one in (role, "\n", text))
+            for piece, learned in (([start, *name, *line_feed], False), ([*said, end], True), (line_feed, False)):
+                ids, mask = ids + piece, mask + [learned and role == "assistant"] * len(piece)
+        return ids, mask
+
+    openings = [drawn(0, length) for length in [300, *draw.choices(range(1, 4), k=120)]]
+    pairs = [[opening + drawn(400, draw.randrange(4)) for _ in range(2)] for opening in openings]
+    sides = ([(conv_id, *turn) for conv_id, pair in enumerate(pairs) for turn in pair[side]] for side in (0, 1))
+    for row, pair in zip(formatted(spark, path, *sides), pairs, strict=True):
+        prompt = os.path.commonprefix(pair)
+        chosen, rejected = (ids_and_mask(side[len(prompt) :]) for side in pair)
+        assert (row.prompt_turns, row.prompt_ids) == (len(prompt), ids_and_mask(prompt)[0])
+        assert ((row.chosen_ids, row.chosen_mask), (row.rejected_ids, row.rejected_mask)) == (chosen, rejected)
+        assert row.usable == (any(chosen[1]) and any(rejected[1]))
+
+
 def test_odd_pairs_have_their_results(spark, path):
     yes, no = ("assistant", "yes"), ("assistant", "no")
     chosen = numbered(1, OPENING) + numbered(2, [yes]) + numbered(3, OPENING + [yes]) + numbered(4, [yes])
