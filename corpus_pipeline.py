@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages of ``sidewise.llm`` operators.
 
 A stage takes the session, its predecessor's documents and the data folder. All but the last return
-the columns of ``documents``. Nulls, repeated rows and empty tables are treated as each operator
-states, and further columns are left behind.
+the columns of ``documents``. In every stage an empty table gives an empty table, and further columns
+are left behind, whatever their names.
 """
 
 from __future__ import annotations
@@ -18,34 +18,51 @@ from sidewise.operators.scratch import new_folder, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# Well below the length of fifty words, and well above that of a stock phrase.
-MIN_REPEAT_BYTES = 200
-
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without words, and those that a model of the well-labelled ones finds too surprising."""
+    """Drop documents that a model of the well-labelled ones finds too surprising.
+
+    Null and empty texts go too, and very long ones are scored whole. A tie with the threshold stays, as
+    does a row with a null id or a language without a model. Repeated rows stay or go together.
+    """
     return drop_low_quality(docs.select(*DOCUMENT_COLUMNS), recipe.trusted_ids(spark, sf_dir))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80 percent of their five-word shingles."""
+    """Keep the first of each group of documents that share 80 percent of their five-word shingles, or more.
+
+    Null and empty texts and rows with a null id are copies of nothing, and stay. Very long texts are
+    compared whole. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, drop documents that consist of such, and count characters anew."""
-    return strip_repeats(docs.select(*DOCUMENT_COLUMNS), MIN_REPEAT_BYTES).withColumn(
+    """Cut out every passage that occurs twice, drop documents that consist of such, and count characters anew.
+
+    All occurrences go, so there are no ties, and repeated rows of a passage's length go as well. Null and
+    empty texts stay as they are, null ids are like any other, and very long texts are searched in slices.
+    """
+    return strip_repeats(docs.select(*DOCUMENT_COLUMNS), recipe.PASSAGE_BYTES).withColumn(
         "n_chars", F.length("text").cast("long")
     )
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, so that sources meet their targets; in a seeded order."""
+    """Take each document up to twice, under its own id, so that sources meet their targets; in a seeded order.
+
+    Null is a source like any other, and null and empty texts weigh nothing. A very long text is taken
+    whole or left, and taken in a tie. Repeated rows are taken or left together.
+    """
     return recipe.standard_mix(docs.select(*DOCUMENT_COLUMNS)).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all tokens into sequences, and return each piece of a document with its place and its ids."""
+    """Cut all tokens into sequences, and return each piece of a document with its place and its ids.
+
+    A null or empty text is just the closing id, and a very long one spans many sequences. Rows keep their
+    order, so there are no ties, and repeated ones are packed again.
+    """
     return recipe.piece_records(recipe.standard_packing(docs), "ids")
 
 
