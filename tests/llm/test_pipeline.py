@@ -1,7 +1,9 @@
+import os
 import random
 import subprocess
 import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
@@ -60,3 +62,10 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     )
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'sidewise' not in sys.modules"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)
+
+
+def test_every_operator_runs_on_workers_that_cannot_import_the_package(small_dir, tmp_path):
+    root = str(Path(corpus_pipeline.__file__).parent)
+    job = f"import sys; sys.path.append({root!r}); from tests.llm.bare_workers import main; main({small_dir!r})"
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", job], cwd=tmp_path, env=environment, check=True, timeout=900)
