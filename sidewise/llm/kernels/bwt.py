@@ -39,18 +39,26 @@ def suffix_array(symbols: np.ndarray, depth: float = inf) -> np.ndarray:
 
     Suffixes that agree in ``depth`` symbols may stay in any order. No interval of a shorter string parts them.
     """
-    size, ends = len(symbols), symbols == END
-    rank = np.where(ends, np.cumsum(ends) - 1, symbols.astype(np.int64) + ends.sum())
-    width = (size + int(symbols.max())).bit_length()
-    suffixes, tied, step = np.arange(size), np.arange(size), 1
-    while len(tied) and step < max(depth, 2):
-        starts = suffixes[tied]
-        keys, order = _sorted(rank[starts] << width | rank[np.minimum(starts + step, size - 1)], 2 * width)
-        suffixes[tied] = starts = starts[order]
-        first = np.ones(len(keys) + 1, bool)
-        first[1:-1] = keys[1:] != keys[:-1]
-        rank[starts] = np.maximum.accumulate(tied * first[:-1])
-        tied, step = tied[~(first[:-1] & first[1:])], 2 * step
+    size = len(symbols)
+    prefixes, step, bits = _prefixes(symbols)
+    keys, suffixes = _sorted(prefixes, bits)
+    # A prefix that has reached its string's end is in its place already.
+    opens = np.ones(size + 1, bool)
+    opens[1:-1] = (keys[1:] != keys[:-1]) | (keys[1:] % (1 << bits // step) == END)
+    rank = np.empty(size, np.int32)
+    rank[suffixes] = np.maximum.accumulate(np.arange(size) * opens[:-1])
+
+    while step < depth and len(tied := np.flatnonzero(~(opens[:-1] & opens[1:]))):
+        # Inside copies, most groups of tied suffixes stay together. Only those that part are sorted.
+        following, first = rank[step:][suffixes[tied]], opens[tied]
+        group, parts = np.cumsum(first), np.zeros(len(tied), bool)
+        parts[group[1:][(following[1:] != following[:-1]) & ~first[1:]]] = True
+        moving = np.flatnonzero(parts[group])
+        keys, order = _sorted(group[moving] << size.bit_length() | following[moving], 2 * size.bit_length())
+        rows = tied[moving]
+        suffixes[rows] = starts = suffixes[rows][order]
+        opens[rows] = first = np.diff(keys, prepend=-1) != 0
+        rank[starts], step = np.maximum.accumulate(rows * first), 2 * step
     return suffixes
 
 
@@ -73,27 +81,47 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     above = np.where((transform[above] == symbol) & (above < runs[:-1]), above, -1).astype(np.int32)
     below = np.where((transform[below] == symbol) & (below >= runs[1:]), below, size).astype(np.int32)
     above[symbol == END], below[symbol == END] = size, -1
-    shift = backward[runs[:-1]] - runs[:-1]
+    shift, reach = backward[runs[:-1]] - runs[:-1], np.where(symbol == END, 0, runs[1:])
 
     borders = np.union1d(np.arange(np.count_nonzero(transform == END)), run_borders(transform[by_symbol]))
     lengths = np.full(size + 1, limit, np.min_scalar_type(limit))
     lengths[borders] = 0
-    starts, stops = borders[:-1].astype(np.int32), borders[1:].astype(np.int32)
+    starts, stops = borders[:-1], borders[1:]
     for length in range(1, limit):
         if not len(starts):
             break
+        # Most intervals lie within one run, and just move as a whole.
         first_run = run_of[starts]
-        counts = run_of[stops - 1] - first_run + 1
-        run, start, stop = ranges(first_run, counts), np.repeat(starts, counts), np.repeat(stops, counts)
+        whole = stops <= reach[first_run]
+        moved = shift[first_run[whole]]
+        whole_starts, whole_stops, mixed = starts[whole] + moved, stops[whole] + moved, np.flatnonzero(~whole)
+
+        counts = run_of[stops[mixed] - 1] - first_run[mixed] + 1
+        run, start, stop = ranges(first_run[mixed], counts), starts[mixed].repeat(counts), stops[mixed].repeat(counts)
         moved = shift[run]
-        starts = np.sort((np.maximum(runs[run], start) + moved)[above[run] < start])
-        stops = np.sort((np.minimum(runs[run + 1], stop) + moved)[below[run] >= stop])
+        starts = np.append(whole_starts, np.sort((np.maximum(runs[run], start) + moved)[above[run] < start]))
+        stops = np.append(whole_stops, np.sort((np.minimum(runs[run + 1], stop) + moved)[below[run] >= stop]))
         new = lengths[stops] == limit
         starts, stops = starts[new], stops[new]
         lengths[stops] = length
     return lengths
 
 
+def _prefixes(symbols: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """The first symbols of each suffix as one number, with nothing after an ``END``; their count and their bits."""
+    codes = np.cumsum(np.bincount(symbols) > 0) - 1
+    width = max(int(codes[-1]).bit_length(), 1)
+    count = (63 - len(symbols).bit_length()) // width
+    coded = np.pad(codes.astype(np.uint16)[symbols], (0, count))
+    prefixes, going = np.zeros(len(symbols), np.int64), True
+    for offset in range(count):
+        symbol = coded[offset : offset + len(symbols)] * going
+        prefixes <<= width
+        prefixes |= symbol
+        going = symbol != END
+    return prefixes, count, count * width
+
+
 def _sorted(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys and their positions. Sorting both as one integer is fastest, where they fit in one."""
     bits = len(keys).bit_length()

@@ -195,7 +195,7 @@ def _index(stretches: DataFrame, size: int) -> DataFrame:
     tasks = size // (SHARDS_PER_TASK * SHARD_BYTES) + stretches.sparkSession.sparkContext.defaultParallelism
     shard = F.pmod(F.hash("route"), tasks * (size // (tasks * SHARD_BYTES) + 1)).alias("shard")
     sharded = stretches.select(shard, *TEXT_KEY, *SHAPE, "text").repartitionById(tasks, "shard")
-    return map_gathered(sharded, ["shard"], _search, SPAN_SCHEMA).drop("shard")
+    return materialize(map_gathered(sharded, ["shard"], _search, SPAN_SCHEMA).drop("shard"))
 
 
 def _cut(batches: Iterable[pa.RecordBatch], slack: int) -> Iterator[pa.RecordBatch]:
