@@ -1,6 +1,7 @@
 """Allowing and blocking URLs: explicit rules first, then logistic regression on character n-grams.
 
-Parsing, features, gradients and scores are all Spark SQL expressions, so executors run no Python.
+Parsing, features and scores are all Spark SQL expressions, so executors run no Python. The weights are
+fitted where the job starts, to the features of a bounded number of labelled URLs.
 """
 
 from __future__ import annotations
@@ -12,17 +13,15 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sidewise.operators.scratch import materialize, scratch_scope
-
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 NGRAM_SIZES = (3, 4, 5)
 
 CURVATURE_PAIRS = 10
-GRADIENT_TOLERANCE = 1e-4
+GRADIENT_TOLERANCE = 1e-6
 
 # Gives a function's value and gradient at a point.
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
@@ -81,25 +80,18 @@ def train_url_classifier(
     buckets: int = 1 << 14,
     penalty: float = 1e-5,
     max_examples: int = 20_000,
-    max_passes: int = 40,
+    max_passes: int = 10_000,
 ) -> UrlClassifier:
     """Fit an L2-regularised logistic regression to the columns ``url`` and ``blocked``.
 
-    Of the distinct rows without nulls, the ``max_examples`` with the lowest hash are used. Each pass
-    is one aggregation that returns at most a number per bucket. Without examples, nothing is blocked.
+    Of the distinct rows without nulls, the ``max_examples`` with the lowest hash are used. Their features
+    are fetched once and fitted to convergence; it is an error if ``max_passes`` over them are not enough.
+    Without examples, nothing is blocked.
     """
     distinct = labelled.select("url", F.col("blocked").cast("boolean").cast("double")).dropna().distinct()
     sample = distinct.orderBy(F.xxhash64("url", "blocked")).limit(max_examples)
-    with scratch_scope():
-        featured = sample.withColumn("features", hashed_ngrams(*url_parts(F.col("url")), buckets))
-        cells = materialize(_design_matrix(featured, intercept=buckets)).coalesce(1)
-        count = max(cells.where(F.col("at") == buckets).count(), 1)
-
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, gradient = _loss_and_gradient(cells, weights)
-            return loss / count + penalty * weights @ weights / 2, gradient / count + penalty * weights
-
-        return UrlClassifier(_minimize(objective, np.zeros(buckets + 1), max_passes))
+    examples = sample.select("blocked", hashed_ngrams(*url_parts(F.col("url")), buckets).alias("features")).collect()
+    return UrlClassifier(_minimize(_penalised_loss(examples, buckets, penalty), np.zeros(buckets + 1), max_passes))
 
 
 def judge_urls(pages: DataFrame, classifier: UrlClassifier, rules: Sequence[UrlRule] = ()) -> DataFrame:
@@ -109,8 +101,9 @@ def judge_urls(pages: DataFrame, classifier: UrlClassifier, rules: Sequence[UrlR
     and the classifier's ``block_chance``, which blocks above one half where no rule fits. Of rules
     equally long, the first listed wins.
 
-    Every row gives one row, also if it is repeated or its id is null. A null or malformed URL has an
-    empty host and path, and is scored as such. Other columns are ignored.
+    Every row gives one row, also if it is repeated or its id is null, and an empty table gives none. A
+    null, empty or malformed URL has an empty host and path, and is scored as such. A very long one is
+    scored whole, in time proportional to its length. Other columns are ignored.
     """
     host, path = url_parts(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -129,33 +122,21 @@ def judge_urls(pages: DataFrame, classifier: UrlClassifier, rules: Sequence[UrlR
     )
 
 
-def _design_matrix(examples: DataFrame, intercept: int) -> DataFrame:
-    """A row with the ``value`` of each example ``at`` each of its buckets and at the intercept."""
-    cells = examples.select(
-        F.xxhash64("url", "blocked").alias("example"),
-        "blocked",
-        F.size("features").alias("length"),
-        F.explode(F.array_append("features", intercept)).alias("at"),
-    )
-    return cells.withColumn("value", F.when(F.col("at") == intercept, 1.0).otherwise(1 / F.sqrt("length")))
+def _penalised_loss(examples: Sequence[Row], buckets: int, penalty: float) -> Objective:
+    """The mean log loss of the examples plus the penalty. The intercept is one more feature that all of them have."""
+    blocked = np.array([example.blocked for example in examples])
+    lengths = np.array([len(example.features) for example in examples], np.intp)
+    row = np.repeat(np.arange(len(examples)), lengths + 1)
+    at = np.array([bucket for example in examples for bucket in (*example.features, buckets)], np.intp)
+    value, count = np.where(at == buckets, 1, np.maximum(lengths, 1)[row] ** -0.5), max(len(examples), 1)
 
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = np.bincount(row, weights[at] * value, len(examples))
+        loss = (np.logaddexp(0, margins) - blocked * margins).sum()
+        slopes = np.bincount(at, ((1 + np.tanh(margins / 2)) / 2 - blocked)[row] * value, len(weights))
+        return loss / count + penalty * weights @ weights / 2, slopes / count + penalty * weights
 
-def _loss_and_gradient(cells: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The log loss summed over the examples, and its gradient.
-
-    The weights come as a table of fixed size. As a literal they would be kept in the text of every pass's plan.
-    """
-    listed = "SELECT posexplode(from_json(json, 'array<double>')) AS (at, weight) FROM VALUES (?) AS weights (json)"
-    weighted = cells.join(F.broadcast(cells.sparkSession.sql(listed, [json.dumps(weights.tolist())])), "at")
-    scored = weighted.withColumn("margin", F.expr("sum(weight * value) OVER (PARTITION BY example)"))
-    sums = scored.groupBy("at").agg(
-        F.expr("sum(((1 + tanh(margin / 2)) / 2 - blocked) * value)"),
-        F.expr("sum(greatest(margin, 0) + log1p(exp(-abs(margin))) - blocked * margin)"),
-    )
-    gradient, losses = np.zeros((2, len(weights)))
-    for at, slope, loss in sums.collect():
-        gradient[at], losses[at] = slope, loss
-    return losses[-1], gradient
+    return objective
 
 
 def _minimize(objective: Objective, point: np.ndarray, passes: int) -> np.ndarray:
@@ -165,7 +146,7 @@ def _minimize(objective: Objective, point: np.ndarray, passes: int) -> np.ndarra
     step = -gradient
     for _ in range(passes):
         if np.linalg.norm(gradient) < GRADIENT_TOLERANCE:
-            break
+            return point
         new_value, new_gradient = objective(point + step)
         if new_value > value + 1e-4 * gradient @ step:
             step = step / 2
@@ -181,4 +162,4 @@ def _minimize(objective: Objective, point: np.ndarray, passes: int) -> np.ndarra
         step = step * (moved @ change) / (change @ change)
         for (moved, change), share in zip(history, reversed(shares)):
             step = step + (share - change @ step / (moved @ change)) * moved
-    return point
+    raise ArithmeticError(f"The gradient is still {np.linalg.norm(gradient):.1e} after {passes} passes")

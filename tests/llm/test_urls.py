@@ -2,12 +2,13 @@
 
 import random
 import re
+from functools import reduce
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+import xxhash
 
-from sidewise.llm.urls import ALLOW, BLOCK, UrlRule, hashed_ngrams, judge_urls, train_url_classifier, url_parts
+from sidewise.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, train_url_classifier
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import executed_plan, frame, rows_of
 
@@ -25,6 +26,14 @@ def labelled(count, seed):
     return rows
 
 
+def plain_features(url):
+    """The buckets of all n-grams of host and path, by slicing strings. Spark seeds its hash with 42."""
+    parts = (re.sub(r"[\s./_-]+", " ", f" {part.lower()} ") for part in re.search("://([^/?#]*)([^?#]*)", url).groups())
+    grams = {part[at : at + size] for part in parts for at in range(len(part)) for size in (3, 4, 5)}
+    hashes = (reduce(lambda seed, one: xxhash.xxh64_intdigest(one.encode(), seed), gram, 42) for gram in grams)
+    return sorted({value % BUCKETS for value in hashes})
+
+
 def pages(spark, urls):
     rows = [url if isinstance(url, tuple) else (number, url) for number, url in enumerate(urls)]
     return with_clashing_columns(frame(spark, "page_id long, url string", rows))
@@ -48,13 +57,14 @@ def test_held_out_urls_are_told_apart(spark, classifier):
 
 
 def test_the_weights_minimise_the_loss_and_give_the_scores(examples, classifier):
-    rows = examples.withColumn("features", hashed_ngrams(*url_parts(F.col("url")), BUCKETS)).collect()
+    rows = examples.collect()
     design = np.zeros((len(rows), BUCKETS + 1))
     for line, row in zip(design, rows):
-        line[row.features], line[-1] = len(row.features) ** -0.5, 1
+        features = plain_features(row.url)
+        line[features], line[-1] = len(features) ** -0.5, 1
     chances = 1 / (1 + np.exp(-design @ classifier.weights))
     gradient = design.T @ (chances - [row.blocked for row in rows]) / len(rows) + PENALTY * classifier.weights
-    assert np.linalg.norm(gradient) < 2e-4
+    assert np.linalg.norm(gradient) < 1e-6
     scored = judge_urls(pages(examples.sparkSession, [row.url for row in rows]), classifier).orderBy("page_id")
     np.testing.assert_allclose([row.block_chance for row in scored.collect()], chances)
 
@@ -77,6 +87,17 @@ def test_the_longest_fitting_rule_wins_and_odd_urls_are_parsed(spark, classifier
     assert all(row.verdict == (BLOCK if row.block_chance > 0.5 else ALLOW) for row in judged[4:])
 
 
+def test_of_equally_long_rules_the_first_listed_wins(spark, classifier):
+    rules = [UrlRule(BLOCK, "a.com", "/"), UrlRule(ALLOW, "com", "/en")]
+    for listed in (rules, rules[::-1]):
+        assert judge_urls(pages(spark, ["http://a.com/en"]), classifier, listed).first().verdict == listed[0].verdict
+
+
+def test_training_that_does_not_converge_is_an_error(examples):
+    with pytest.raises(ArithmeticError, match="after 3 passes"):
+        train_url_classifier(examples, BUCKETS, max_passes=3)
+
+
 def test_judging_needs_no_python_and_no_shuffle(spark, classifier):
     many = spark.range(3).selectExpr("id AS page_id", "'https://a.example/' || id AS url")
     assert not re.search("Python|Arrow|Pandas|RDD|Exchange", executed_plan(judge_urls(many, classifier)))
