@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidewise.llm import recipe
+from sidewise.llm.frames import shrink_heaps
 from sidewise.llm.minhash import drop_near_duplicates
 from sidewise.llm.quality import drop_low_quality
 from sidewise.llm.substrings import strip_repeats
@@ -34,6 +35,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Null and empty texts and rows with a null id are copies of nothing, and stay. Very long texts are
     compared whole. Of repeated rows one stays.
     """
+    shrink_heaps(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -43,6 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     All occurrences go, so there are no ties, and repeated rows of a passage's length go as well. Null and
     empty texts stay as they are, null ids are like any other, and very long texts are searched in slices.
     """
+    shrink_heaps(spark)
     return strip_repeats(docs.select(*DOCUMENT_COLUMNS), recipe.PASSAGE_BYTES).withColumn(
         "n_chars", F.length("text").cast("long")
     )
@@ -63,6 +66,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is just the closing id, and a very long one spans many sequences. Rows keep their
     order, so there are no ties, and repeated ones are packed again.
     """
+    shrink_heaps(spark)
     return recipe.piece_records(recipe.standard_packing(docs), "ids")
 
 

@@ -68,6 +68,16 @@ def frugal_jobs(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def shrink_heaps(spark: SparkSession) -> None:
+    """Have the executors collect their garbage, with one task each.
+
+    A JVM holds on to the heap that an earlier job made it touch. The Python workers of the next job live
+    within the same memory limit, and only a collection gives them that room back.
+    """
+    executors = max(len(spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()) - 1, 1)
+    spark.range(0, executors, 1, executors).selectExpr("java_method('java.lang.System', 'gc')").collect()
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer partitions than there are cores. A larger one is not shuffled.
 
