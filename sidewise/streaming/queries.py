@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sidewise import schemas
+from sidewise.operators.concurrency import run_concurrently
 from sidewise.sources.dataset import Dataset
 from sidewise.sources.store import Store, Table, working_store
 from sidewise.streaming import matches, pages, standings
@@ -22,8 +23,10 @@ from sidewise.streaming.runner import StreamRun
 def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all landed pages into a copy of the four stored tables, and return the matches."""
     data = Dataset(spark, data_dir)
-    store = data.working_copy(*schemas.TABLES)
-    pages.merge_pages(replay(data.responses(), "response_id"), store, _run(store)).awaitTermination()
+    store, responses = run_concurrently(
+        spark, lambda: data.working_copy(*schemas.TABLES), lambda: replay(data.responses(), "response_id")
+    )
+    pages.merge_pages(responses, store, _run(store)).awaitTermination()
     return store.read("matches")
 
 
