@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--lanes", type=int, default=FetchPolicy.lanes, help="calls in flight at once")
         subparser.add_argument("--pause", type=float, default=FetchPolicy.pause_seconds, help="seconds between events")
         subparser.add_argument("--wave", type=int, default=FetchPolicy.wave_requests, help="requests landed together")
+        subparser.add_argument("--leg", type=int, default=FetchPolicy.leg_pages, help="pages of one landed together")
         subparser.add_argument("--repeat-filters", action="store_true", help="add the first page's filters to links")
     sync.add_argument("--region", default=defaults.REGION)
     sync.add_argument("--since", type=date.fromisoformat, default=defaults.SINCE.date())
@@ -203,6 +204,10 @@ def _live_service(options: argparse.Namespace) -> LiveService:
     if TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"Set {TOKEN_VARIABLE} to the service's access token")
     policy = FetchPolicy(
-        options.lanes, options.pause, wave_requests=options.wave, repeat_filters=options.repeat_filters
+        options.lanes,
+        options.pause,
+        wave_requests=options.wave,
+        leg_pages=options.leg,
+        repeat_filters=options.repeat_filters,
     )
     return LiveService(HttpTransport(os.environ[TOKEN_VARIABLE]), policy)

@@ -21,7 +21,7 @@ from sidewise.operators.ordered import running
 from sidewise.operators.scratch import Snapshot, materialize, scratch_scope
 from sidewise.operators.selection import having_id
 from sidewise.sources.landing import land_responses, read_landed
-from sidewise.sources.service import Service
+from sidewise.sources.service import PASSING_STATUSES, PATH, Service
 from sidewise.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -37,23 +37,51 @@ def fetch_pending(
     the same call goes on with the wave that was under way. It also tries again the requests that the
     service failed or led into a loop, unless ``retry`` is off.
 
+    A request goes on at the page where it broke off, so a long listing is not fetched twice. After a loop
+    or a refusal it starts over, since its links may have expired.
+
     Returns the steps of all the requests as they stand afterwards (see ``walk_chains``).
     """
     spark, sized = requests.sparkSession, requests.withColumn("url", with_page_size(F.col("url"), page_size))
     pending = sized
     if files.exists(spark, landing):
-        unfinished = unfinished_requests(walk_chains(sized, read_landed(spark, landing)))
-        wanted = unfinished if retry else unfinished.where(F.col("response_id").isNull())
-        pending = having_id(sized, "request_id", wanted.select("request_id"))
+        pending = _left_to_do(sized, materialize(walk_chains(sized, read_landed(spark, landing))), retry)
+        pending = pending if service.walks_in_legs else pending.drop(PATH)
     for number, wave in enumerate(_waves(pending, service.policy.wave_requests), 1):
         if number > 1:
             sleep(service.policy.pause_seconds)
         with scratch_scope():
-            land_responses(service.fetch(wave), landing)
+            _land_wave(wave, landing, service)
         log.info("Wave %d of requests has landed in %s", number, landing)
     return walk_chains(sized, read_landed(spark, landing))
 
 
+def _left_to_do(requests: DataFrame, steps: DataFrame, retry: bool) -> DataFrame:
+    """The unfinished requests, with the ``PATH`` of each that can go on where it broke off."""
+    ends, fault = unfinished_requests(steps), F.col("fault")
+    wanted = ends if retry else ends.where(F.col("response_id").isNull())
+    refused = fault.startswith("status_") & ~fault.isin([f"status_{status}" for status in PASSING_STATUSES])
+    broken_off = wanted.where((F.col("outcome") == "failed") & ~refused).select("request_id")
+    path = F.sort_array(F.collect_list(F.struct("page_no", "url")))["url"].alias(PATH)
+    paths = having_id(steps, "request_id", broken_off).groupBy("request_id").agg(path)
+    return having_id(requests, "request_id", wanted.select("request_id")).join(paths, "request_id", "left")
+
+
+def _land_wave(wave: DataFrame, landing: str, service: Service) -> None:
+    """Follow some requests to their ends, and land each leg before the next is asked for."""
+    if not service.walks_in_legs:
+        land_responses(service.fetch(wave), landing)
+        return
+    going = wave
+    while True:
+        answers = Snapshot(service.fetch(going), F.count(PATH).alias("under_way"))
+        land_responses(answers.rows, landing)
+        if not answers.totals["under_way"]:
+            return
+        going = wave.drop(PATH).join(answers.rows.select("request_id", PATH).dropna(), "request_id")
+        sleep(service.policy.pause_seconds)
+
+
 def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
     """The requests in runs of ``size``: listings first, and then event by event."""
     pending = Snapshot(requests, F.count("*").alias("requests"))

@@ -24,11 +24,12 @@ class RecordedService:
     """``answers`` has the ``status`` and ``body`` for each ``url`` and ``attempt``; a missing row is a timeout.
 
     If a try is recorded twice, the higher ``answer_id`` counts. A recording is not rationed, so its waves
-    are large and it needs no pauses.
+    are large, it needs no pauses, and every walk goes from the first page to the last.
     """
 
     answers: DataFrame
     policy: FetchPolicy = FetchPolicy(pause_seconds=0, wave_requests=10_000_000)
+    walks_in_legs = False
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         with repeated_keys_allowed(self.answers):

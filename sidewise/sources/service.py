@@ -32,10 +32,13 @@ MAX_LANES = 1_024
 # A page that is not good is asked for again after a timeout or one of these: a broken body, throttling, a server error.
 PASSING_STATUSES = (200, 429, *range(500, 600))
 
+# How far a request has got: the urls of the pages that it has had, and last the one to ask for next.
+PATH = "_path"
+
 _RESPONSES_PER_BATCH = 64
 _ANSWERS = pa.schema(
     {"response_id": pa.int64(), "request_id": pa.int64(), "resource": pa.string(), "url": pa.string(),
-     "status": pa.int64(), "body": pa.string()}
+     "status": pa.int64(), "body": pa.string(), PATH: pa.list_(pa.string())}
 )
 
 
@@ -43,9 +46,10 @@ _ANSWERS = pa.schema(
 class FetchPolicy:
     """How hard to press the service. At most ``lanes`` calls are in flight at any time.
 
-    Answers are landed after every ``wave_requests`` requests, which is the most that a failure can make
-    the service answer twice. Links are followed unchanged. For a service whose links leave out the
-    page size and filters, ``repeat_filters`` adds those of the first page.
+    Answers are landed after every ``wave_requests`` requests, and within those after every ``leg_pages``
+    pages of a long one. That is the most that a failure can make the service answer twice. Links are
+    followed unchanged. For a service whose links leave out the page size and filters, ``repeat_filters``
+    adds those of the first page.
     """
 
     lanes: int = 4
@@ -53,17 +57,23 @@ class FetchPolicy:
     attempts: int = 3
     backoff_seconds: float = 2.0
     wave_requests: int = 200
+    leg_pages: int = 100
     repeat_filters: bool = False
 
     def __post_init__(self) -> None:
-        if not 1 <= self.lanes <= MAX_LANES or min(self.attempts, self.wave_requests) < 1:
-            raise ValueError(f"There must be 1 to {MAX_LANES} lanes, and at least one attempt and request per wave")
+        if not 1 <= self.lanes <= MAX_LANES or min(self.attempts, self.wave_requests, self.leg_pages) < 1:
+            raise ValueError(f"There must be 1 to {MAX_LANES} lanes, and at least one attempt, request and page a wave")
 
 
 class Service(Protocol):
-    """Something that answers paged requests."""
+    """Something that answers paged requests.
+
+    One that ``walks_in_legs`` takes up a request at the ``PATH`` that comes with it. If it breaks off
+    before the end, the request's last answer has the ``PATH`` to go on with.
+    """
 
     policy: FetchPolicy
+    walks_in_legs: bool
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Every answer received while following the requests' page links, failed attempts included.
@@ -97,10 +107,12 @@ class LiveService:
 
     transport: Transport
     policy: FetchPolicy = FetchPolicy()
+    walks_in_legs = True
 
     def fetch(self, requests: DataFrame) -> DataFrame:
+        path = F.col(PATH) if PATH in requests.columns else F.array("url").alias(PATH)
         return (
-            requests.select("request_id", "resource", "event_id", "url")
+            requests.select("request_id", "resource", "event_id", "url", path)
             .repartition(self.policy.lanes, "request_id")
             .mapInArrow(lambda batches: self._run_lane(batches), from_arrow_schema(_ANSWERS))
             .withColumn("fetched_at", F.expr(f"timestamp_micros(response_id DIV {MAX_LANES})"))
@@ -121,24 +133,35 @@ class _Lane:
         self.microsecond = 0
 
     def follow(self, request: dict) -> Iterator[dict]:
-        """Walk one request's pages, after a pause if it is about an event and not the lane's first."""
+        """Walk one leg of a request's pages, after a pause if it is about an event and not the lane's first."""
         if self.microsecond and request["event_id"] is not None:
             time.sleep(self.policy.pause_seconds)
-        url, seen = request["url"], set()
-        while url not in seen:
-            seen.add(url)
-            asked = self._with_parameters(url, request["url"]) if self.policy.repeat_filters else url
-            for attempt in range(self.policy.attempts):
-                time.sleep(self.policy.backoff_seconds * (2**attempt - 1))
-                status, body = self.transport(asked)
-                yield {**request, "response_id": self._next_id(), "url": url, "status": status, "body": body}
-                page = _decode(body) if status == 200 else None
-                if page is not None or status not in (None, *PASSING_STATUSES):
-                    break
-            url = _next_link(page)
-            # A link to another host would be sent the token.
-            if url is None or urlsplit(url)[:2] != urlsplit(request["url"])[:2]:
+        # A link to another host would be sent the token.
+        first_url, path = request["url"], request.pop(PATH)
+        if not (path and _same_host(path[-1], first_url)):
+            path = [first_url]
+        seen = set(path)
+        for pages_left in reversed(range(self.policy.leg_pages)):
+            answers, link = self._ask(request, path[-1])
+            if link in seen or not _same_host(link, first_url):
+                yield from answers
                 return
+            seen.add(link)
+            path.append(link)
+            answers[-1][PATH] = None if pages_left else path
+            yield from answers
+
+    def _ask(self, request: dict, url: str) -> tuple[list[dict], str | None]:
+        """The answers to all tries of one page, and its link if it is good."""
+        answers, asked = [], self._with_parameters(url, request["url"]) if self.policy.repeat_filters else url
+        for attempt in range(self.policy.attempts):
+            time.sleep(self.policy.backoff_seconds * (2**attempt - 1))
+            status, body = self.transport(asked)
+            answers.append({**request, "response_id": self._next_id(), "url": url, "status": status, "body": body})
+            page = _decode(body) if status == 200 else None
+            if page is not None or status not in (None, *PASSING_STATUSES):
+                break
+        return answers, _next_link(page)
 
     def _with_parameters(self, url: str, first_url: str) -> str:
         """A link plus the request's page size and filters, where the service left them out."""
@@ -166,3 +189,10 @@ def _next_link(page: dict | None) -> str | None:
     meta = page.get("meta") if page else None
     link = meta.get("next_page_url") if isinstance(meta, dict) else None
     return link if isinstance(link, str) else None
+
+
+def _same_host(link: str | None, first_url: str) -> bool:
+    try:
+        return link is not None and urlsplit(link)[:2] == urlsplit(first_url)[:2]
+    except ValueError:
+        return False
