@@ -7,7 +7,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType
+
+# The types that hold every value of another. Spark reads Parquet files of the narrow type as any of them.
+WIDER_TYPES = {
+    "tinyint": ("smallint", "int", "bigint", "double"),
+    "smallint": ("int", "bigint", "double"),
+    "int": ("bigint", "double"),
+    "float": ("double",),
+}
 
 
 def conform(batch: DataFrame, wanted: StructType) -> DataFrame:
@@ -29,11 +37,38 @@ def append_labelled(batches: Mapping[str, DataFrame], label: str) -> DataFrame:
     return append_all(batch.select(F.lit(name).alias(label), "*") for name, batch in batches.items())
 
 
-def widen(schema: StructType, incoming: StructType) -> StructType:
-    """A schema followed by the incoming fields that it lacks. No field may change its type."""
-    known = {field.name: field.dataType.simpleString() for field in schema}
+def widen(schema: StructType, incoming: StructType, parent: str = "") -> StructType:
+    """The schema that holds the rows of both without loss, and in which files written in the first can be read.
+
+    Fields match whatever their case. New ones come last, inside structs and arrays too, but one that is
+    all null and has no type waits until it gets one. A number takes the wider of its two types. Any other
+    change of type is an error.
+    """
+    fields = {field.name.lower(): field for field in schema}
     for field in incoming:
-        kind = field.dataType.simpleString()
-        if known.get(field.name, kind) != kind:
-            raise TypeError(f"Column {field.name} is {known[field.name]}, but the batch brings {kind}")
-    return StructType([*schema, *(field for field in incoming if field.name not in known)])
+        if not isinstance(field.dataType, NullType):
+            known = fields.setdefault(field.name.lower(), field)
+            kind = _wider_type(known.dataType, field.dataType, parent + known.name)
+            fields[field.name.lower()] = StructField(known.name, kind, metadata=known.metadata)
+    return StructType(list(fields.values()))
+
+
+def cast_up(batch: DataFrame, widened: StructType) -> DataFrame:
+    """A batch's own columns, under the names and in the types that ``widen`` has given them."""
+    own = {name.lower() for name in batch.columns}
+    wanted = StructType([field for field in widened if field.name.lower() in own])
+    fits = dict(batch.dtypes) == {field.name: field.dataType.simpleString() for field in wanted}
+    return batch if fits else batch.to(wanted.toNullable())
+
+
+def _wider_type(known: DataType, incoming: DataType, name: str) -> DataType:
+    if isinstance(known, StructType) and isinstance(incoming, StructType):
+        return widen(known, incoming, f"{name}.")
+    if isinstance(known, ArrayType) and isinstance(incoming, ArrayType):
+        return ArrayType(_wider_type(known.elementType, incoming.elementType, name))
+    old, new = known.simpleString(), incoming.simpleString()
+    if old == new or old in WIDER_TYPES.get(new, ()) or isinstance(incoming, NullType):
+        return known
+    if new in WIDER_TYPES.get(old, ()):
+        return incoming
+    raise TypeError(f"Column {name} is {old}, but the batch brings {new}")

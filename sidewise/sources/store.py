@@ -29,7 +29,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sidewise import files
 from sidewise.operators.concurrency import map_concurrently
-from sidewise.operators.fields import append_all, conform, widen
+from sidewise.operators.fields import append_all, cast_up, conform, widen
 from sidewise.operators.scratch import Snapshot, materialize, new_folder
 from sidewise.operators.selection import without_keys
 from sidewise.operators.versions import latest, newer_than
@@ -179,10 +179,10 @@ class Table:
         """Write a merge without publishing it.
 
         Keys must not be null. Stored rows go if their key is in ``stale``, which is the batch itself
-        unless given. Columns new in the batch widen the table, and older rows read null in them. Only
-        the buckets that gain or lose a row are rewritten.
+        unless given. New fields and wider numbers widen the table (see ``widen``), and older rows read null
+        in what they lack. Only the buckets that gain or lose a row are rewritten.
         """
-        old, new = self._states(batch, keys)
+        old, new, batch = self._admit(batch, keys)
         counted = F.count("*").alias("rows")
         if not old.homes:
             return self._write(old, new, keys, batch, (), counted)
@@ -202,7 +202,7 @@ class Table:
 
         The batch is read more than once, so materialize it first if it is costly to compute.
         """
-        old, new = self._states(batch, keys)
+        old, new, batch = self._admit(batch, keys)
         if not old.homes:
             return self._write(old, new, keys, latest(batch, keys, order), ())
         touched = self._touched(old, batch, keys)
@@ -214,7 +214,7 @@ class Table:
 
     def prepare_append(self, rows: DataFrame, keys: Sequence[str]) -> Change:
         """Prepare to add the rows whose keys the table lacks. They are read more than once."""
-        old, new = self._states(rows, keys)
+        old, new, rows = self._admit(rows, keys)
         if not old.homes:
             return self._write(old, new, keys, rows, ())
         touched = self._touched(old, rows, keys)
@@ -248,11 +248,13 @@ class Table:
             retired += replaced if number in needed else [self._folder(number)]
         return retired
 
-    def _states(self, batch: DataFrame, keys: Sequence[str]) -> tuple[State, State]:
-        """The current state, and the next one as far as it is known before a batch is written."""
+    def _admit(self, batch: DataFrame, keys: Sequence[str]) -> tuple[State, State, DataFrame]:
+        """The current state, the next one as far as it is known before a write, and the batch in its types."""
         old = self.state()
+        schema = widen(old.schema, batch.schema)
+        batch = cast_up(batch, schema)
         bucketing = old.bucketing if old.homes else Bucketing.suiting(batch, keys)
-        return old, State(old.generation + 1, widen(old.schema, batch.schema), bucketing, old.notes, old.homes)
+        return old, State(old.generation + 1, schema, bucketing, old.notes, old.homes), batch
 
     def _rows_in(self, state: State, buckets: Collection[int]) -> DataFrame:
         return self.scan(state).where(F.col(BUCKET).isin(*buckets)).drop(BUCKET)

@@ -45,7 +45,7 @@ def test_merge_inserts_replaces_whole_keeps_and_can_be_repeated(spark, table):
         assert rows_of(table.read()) == [(1, "a"), (2, None), (3, "d")]
 
 
-def test_new_columns_widen_the_table_but_types_never_change(spark, table):
+def test_new_columns_widen_the_table_but_text_never_becomes_a_number(spark, table):
     table.merge(frame(spark, "id long, extra int, _origin int", [(2, 5, 9)]))
     assert rows_of(table.read()) == [(1, "a", None), (2, None, 5)]
     assert table.read(provenance=True).columns == ["id", "value", "extra", "_origin"]
