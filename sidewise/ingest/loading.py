@@ -15,7 +15,14 @@ from sidewise.defaults import PAGE_SIZE
 from sidewise.ingest.batches import PAGE_ORIGIN, page_origin
 from sidewise.ingest.chains import unfinished_requests, walk_chains
 from sidewise.ingest.flatten import FLATTENERS
-from sidewise.ingest.pages import decoded_record, quarantine_rejects, repeated_keys_allowed, unpack_responses
+from sidewise.ingest.pages import (
+    BAD_RECORDS,
+    BAD_RESPONSES,
+    decoded_record,
+    quarantine_rejects,
+    repeated_keys_allowed,
+    unpack_responses,
+)
 from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import Snapshot, materialize, scratch_scope
@@ -127,21 +134,27 @@ def merge_responses(store: Store, responses: DataFrame) -> None:
 
     A stored row remembers the page it came from and gives way only to a later one, so responses may
     be merged in any order and more than once. Each body is parsed once, and a table for which
-    there are no records is left alone.
+    there are no records is left alone, as is the quarantine if all is sound.
     """
     has_id = F.col("record_id").isNotNull()
     decoded = {name: F.when(F.col("resource") == name, decoded_record(name)) for name in schemas.TABLES}
     counts = (F.count_if(has_id & (F.col("resource") == name)).alias(name) for name in schemas.TABLES)
+    rejects = F.count_if(F.col("fault").isNotNull() | F.col("position").isNotNull() & ~has_id).alias("rejects")
     with repeated_keys_allowed(responses):
         rows = unpack_responses(responses).withColumns({**decoded, "record": F.when(~has_id, F.to_json("record"))})
-        unpacked = Snapshot(rows, *counts)
+        unpacked = Snapshot(rows, *counts, rejects)
 
     def merge(resource: str) -> None:
         table = store.table(resource)
-        if unpacked.totals[resource] or not table.state().generation:
+        if unpacked.totals[resource] or not table.exists():
             records = unpacked.rows.where(has_id & (F.col("resource") == resource))
             flat = FLATTENERS[resource](records.select(*page_origin(), f"{resource}.*"), PAGE_ORIGIN)
             table.prepare_newest(flat, ["id"], PAGE_ORIGIN).commit()
 
+    def set_aside() -> None:
+        quarantines = map(store.quarantine, (BAD_RESPONSES, BAD_RECORDS))
+        if unpacked.totals["rejects"] or not all(table.exists() for table in quarantines):
+            quarantine_rejects(unpacked.rows, store)
+
     merges = (partial(merge, resource) for resource in schemas.TABLES)
-    run_concurrently(store.spark, *merges, lambda: quarantine_rejects(unpacked.rows, store))
+    run_concurrently(store.spark, *merges, set_aside)

@@ -25,6 +25,9 @@ from sidewise.sources.store import Store
 
 META = schemas.struct(current_page=schemas.LONG, total=schemas.LONG, next_page_url=schemas.TEXT)
 
+# The quarantine tables for bad responses, and for elements without an id.
+BAD_RESPONSES, BAD_RECORDS = "responses", "page_records"
+
 
 def repeated_keys_allowed(responses: DataFrame) -> AbstractContextManager:
     """The context in which to open pages and write down what comes of them.
@@ -103,7 +106,7 @@ def page_elements(responses: DataFrame) -> DataFrame:
 def quarantine_bad_responses(unpacked: DataFrame, store: Store, prefix: str = "") -> None:
     """Set aside each response that is not a good page, whole and with its ``fault``."""
     bad = unpacked.where(F.col("fault").isNotNull()).select(*schemas.RESPONSES.names, "fault")
-    store.set_aside(f"{prefix}responses", bad.distinct(), ["response_id"])
+    store.set_aside(prefix + BAD_RESPONSES, bad.distinct(), ["response_id"])
 
 
 def quarantine_rejects(unpacked: DataFrame, store: Store, prefix: str = "") -> None:
@@ -116,7 +119,7 @@ def quarantine_rejects(unpacked: DataFrame, store: Store, prefix: str = "") -> N
     run_concurrently(
         store.spark,
         lambda: quarantine_bad_responses(unpacked, store, prefix),
-        lambda: store.set_aside(f"{prefix}page_records", without_id.distinct(), origin),
+        lambda: store.set_aside(prefix + BAD_RECORDS, without_id.distinct(), origin),
     )
 
 

@@ -126,14 +126,18 @@ class Table:
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return self._last_generation() > 0
+
     def state(self) -> State:
-        """The table as it is now."""
-        folders = self._folders()
-        if not folders:
+        """The table as it is now. Only generations that still hold a bucket are opened, however many there were."""
+        generation = self._last_generation()
+        if not generation:
             return State()
-        generation = max(folders)
         described = json.loads(files.read_text(self.spark, f"{self._folder(generation)}/{DESCRIPTION}"))
         schema, bucketing = StructType.fromJson(described["schema"]), Bucketing(**described["bucketing"])
+        folders = self._folders(described.get("generations"))
         homes = {bucket: number for number in sorted(folders) for bucket in folders[number]}
         return State(generation, schema, bucketing, described["notes"], homes)
 
@@ -236,6 +240,7 @@ class Table:
         """Switch to a change's generation. Fails if another writer has taken its number."""
         state = change.new
         described = {"schema": state.schema.jsonValue(), "bucketing": asdict(state.bucketing), "notes": state.notes}
+        described["generations"] = sorted({state.generation, *state.homes.values()})
         files.write_text(self.spark, f"{change.draft.path}/{DESCRIPTION}", json.dumps(described))
         change.draft.publish(self._folder(state.generation))
 
@@ -298,12 +303,19 @@ class Table:
     def _folder(self, generation: int) -> str:
         return f"{self.path}/{GENERATION}={generation}"
 
-    def _folders(self) -> dict[int, list[int]]:
-        """The buckets of each generation."""
+    def _last_generation(self) -> int:
+        paths = files.matching(self.spark, f"{self.path}/{GENERATION}=*")
+        return max((int(path.rpartition("=")[2]) for path in paths), default=0)
+
+    def _folders(self, generations: Collection[int] | None = None) -> dict[int, list[int]]:
+        """The buckets of some generations, none of which may be missing, or else of all."""
         folders: dict[int, list[int]] = {}
-        for path in files.matching(self.spark, f"{self.path}/{GENERATION}=*/*"):
+        numbers = "{" + ",".join(map(str, generations)) + "}" if generations else "*"
+        for path in files.matching(self.spark, f"{self.path}/{GENERATION}={numbers}/*"):
             number, bucket = re.search(rf"=(\d+)/(?:{BUCKET}=(\d+)|[^/]*)$", path).groups()
             folders.setdefault(int(number), []).extend([int(bucket)] if bucket else [])
+        if lost := set(generations or ()) - folders.keys():
+            raise FileNotFoundError(f"{self._folder(min(lost))} holds current rows, but is gone")
         return folders
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from sidewise import files, schemas
 from sidewise.ingest.batches import Batch
+from sidewise.ingest.loading import merge_responses
 from sidewise.sources.buckets import EVENTS_PER_BUCKET, MAX_BUCKETS
 from sidewise.sources.store import Table
+from tests.fake_service import page
 from tests.support import executed_plan, frame, rows_of, session_settings
 
 GAMES = "id long, event_id long, seq long"
@@ -164,6 +166,23 @@ def test_a_bucket_that_loses_all_its_rows_stays_empty_also_once_retired_folders_
     assert rows_of(games.overwrite(frame(spark, PAIRS, [(1, "a")])).table.read()) == [(1, "a")]
 
 
+def test_opening_a_table_looks_into_no_generation_that_has_been_replaced(spark, games, monkeypatch):
+    games.merge(frame(spark, GAMES, [(0, 0, 1)]))
+    for run in range(20):
+        games.annotate(run=run)
+    listed, matching = [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *given: listed.extend(matching(*given)) or matching(*given))
+    assert games.state().homes == {0: 2, 1: 1, 2: 1, 3: 1}
+    assert set(re.findall(r"_generation=(\d+)/", " ".join(listed))) == {"1", "2", "22"}
+
+
+def test_a_generation_that_was_removed_too_early_is_an_error_and_not_a_shorter_table(spark, games):
+    games.merge(frame(spark, GAMES, [(0, 0, 1)]))
+    shutil.rmtree(f"{games.path}/_generation=1")
+    with pytest.raises(FileNotFoundError, match="_generation=1 "):
+        games.read()
+
+
 def test_a_table_keeps_its_buckets_until_it_is_rebucketed(spark, games):
     games.annotate(run=7)
     with session_settings(spark, {EVENTS_PER_BUCKET: 20}):
@@ -186,3 +205,16 @@ def test_append_new_skips_known_keys_and_piles_up_no_small_files(spark, table):
         table.append_new(frame(spark, PAIRS, [(1, "again"), (key, "new")]), ["id"])
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "new"), (4, "new"), (5, "new"), (6, "new")]
     assert len(table.read().inputFiles()) == 1
+
+
+def test_sound_pages_of_one_resource_rewrite_neither_other_tables_nor_the_quarantine(spark, store):
+    tables = [store.table("teams"), store.table("events"), store.quarantine("page_records")]
+
+    def generations_after(number, records):
+        response = {"response_id": number, "resource": "teams", "status": 200, "body": page(records)}
+        merge_responses(store, frame(spark, schemas.RESPONSES, [response]))
+        return [table.state().generation for table in tables]
+
+    assert generations_after(1, [{"id": 1}]) == [1, 1, 1]
+    assert generations_after(2, [{"id": 2}]) == [2, 1, 1]
+    assert generations_after(3, [{"number": "7A"}]) == [2, 1, 2]
