@@ -1,8 +1,8 @@
 """Mining hard negatives: rows of another label that score nearly as high with an anchor as its positives do.
 
-Vectors are quantised and packed into bit planes once. Anchors then come in waves of bounded size, and
-each wave meets every block of candidates, first to find the positives and then the negatives. Every
-score is exact, and only the best few of each anchor leave a block.
+Vectors are quantised and packed into bit planes once. Anchors then come in waves of measured size, and
+each wave is broadcast to the candidates where they lie, first to find the positives and then the
+negatives. Every score is exact, and only the best few of each anchor leave a task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from sidewise.llm.frames import distilled, in_waves, map_batches, on_all_cores
 from sidewise.llm.kernels.arrays import binary_column, borders_of
 from sidewise.llm.kernels.bitplanes import SubsetSums, group_count, pack_planes, unpack_planes
 from sidewise.llm.kernels.texts import Texts
-from sidewise.operators.in_task.groups import map_gathered
+from sidewise.operators.ordered import running
 from sidewise.operators.scratch import Snapshot, materialize
 from sidewise.operators.versions import latest
 
@@ -42,7 +43,8 @@ class MiningSettings:
 
     A negative scores from ``lowest_percent`` to ``highest_percent`` of its positive: one below is too
     easy, and one above may well be a positive with a wrong label. Components are multiplied by ``scale``
-    and rounded down. A task holds about ``anchor_bytes`` and ``candidate_bytes`` of packed vectors.
+    and rounded down. A wave has ``anchor_bytes`` of packed vectors and one more vector at most, and a task
+    holds about ``candidate_bytes`` beside it.
     """
 
     positives: int = 5
@@ -85,48 +87,50 @@ def mine_hard_negatives(
     rows = map_batches(on_all_cores(known), partial(_pack, scale=settings.scale), PACKED_SCHEMA)
     rows = latest(rows.withColumn("content", F.xxhash64(*rows.columns)), ["id"], ["content"]).drop("content")
     size = F.octet_length("planes") + ROW_OVERHEAD_BYTES
-    packed = Snapshot(rows, F.sum(size).alias("all"), F.sum(F.when(F.col("is_anchor"), size)).alias("anchors"))
+    packed = Snapshot(rows, F.sum(F.when(F.col("is_anchor"), size)).alias("anchors"))
 
     waves = (packed.totals["anchors"] or 0) // settings.anchor_bytes + 1
-    blocks = (packed.totals["all"] or 0) // settings.candidate_bytes + spark.sparkContext.defaultParallelism
+    anchors, candidates = packed.rows.where("is_anchor"), on_all_cores(packed.rows)
+    if waves == 1:
+        return _triples(anchors, candidates, settings)
+    queue = materialize(running(anchors, [], ["id"], "place", sums={"bytes": size}))
 
     def wave(number: int) -> DataFrame:
-        anchors = packed.rows.where(F.col("is_anchor") & (F.pmod(F.xxhash64("id"), waves) == number))
-        return _triples(anchors, packed.rows, blocks, settings)
+        first = number * settings.anchor_bytes
+        own = queue.where(F.col("bytes").between(first, first + settings.anchor_bytes - 1))
+        return _triples(own.select(anchors.columns), candidates, settings)
 
     return in_waves(spark, waves, wave)
 
 
-def _triples(anchors: DataFrame, candidates: DataFrame, blocks: int, settings: MiningSettings) -> DataFrame:
+def _triples(anchors: DataFrame, candidates: DataFrame, settings: MiningSettings) -> DataFrame:
     unbounded = F.expr(f"array(struct({NO_SCORE + 1}L AS low, {MAX_SCORE}L AS high))")
-    positives = _best(anchors.withColumn("bands", unbounded), candidates, blocks, settings.positives, same_label=True)
-    positives = materialize(
-        positives.selectExpr("anchor_id", "rank - 1 AS band", "id AS positive_id", "score AS positive_score")
-    )
+    positives = _best(anchors.withColumn("bands", unbounded), candidates, settings, same_label=True)
+    positives = positives.selectExpr("anchor_id", "rank - 1 AS band", "id AS positive_id", "score AS positive_score")
 
     hundredth = "CAST(positive_score AS DECIMAL(19)) * 0.01"
     low, high = f"ceil({hundredth} * {settings.lowest_percent})", f"floor({hundredth} * {settings.highest_percent})"
     bands = F.sort_array(F.collect_list(F.expr(f"struct(band, bigint({low}) AS low, bigint({high}) AS high)")))
     banded = anchors.join(positives.groupBy(F.col("anchor_id").alias("id")).agg(bands.alias("bands")), "id")
-    negatives = _best(banded, candidates, blocks, settings.negatives, same_label=False)
+    negatives = _best(banded, candidates, settings, same_label=False)
     return negatives.join(positives, ["anchor_id", "band"]).selectExpr(
         "anchor_id", "positive_id", "rank", "id AS negative_id", "positive_score", "score AS negative_score"
     )
 
 
-def _best(anchors: DataFrame, candidates: DataFrame, blocks: int, count: int, same_label: bool) -> DataFrame:
-    """The ``count`` best candidates in each of the anchors' ``bands``, with their ``rank``.
+def _best(anchors: DataFrame, candidates: DataFrame, settings: MiningSettings, same_label: bool) -> DataFrame:
+    """The best candidates in each of a wave's ``bands``, with their ``rank``.
 
-    Candidates are dealt to blocks by id, so neither a large label nor a group of copies crowds one.
+    Candidates are scored in the tasks that read them, so neither a large label nor a group of copies crowds one.
     """
-    dealt = candidates.withColumn("block", F.pmod(F.hash("id"), blocks)).unionByName(
-        anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), allowMissingColumns=True
-    )
-    search = partial(_search_block, count=count, same_label=same_label)
-    schema = ", ".join(f"{name} long" for name in FOUND_COLUMNS)
-    found = map_gathered(dealt.repartitionById(blocks, "block"), ["block"], search, schema).drop("block")
+    count = settings.positives if same_label else settings.negatives
+    wave = anchors.sparkSession.sparkContext.broadcast(anchors.toArrow().combine_chunks())
+    search = partial(_search, wave=wave, block_bytes=settings.candidate_bytes, count=count, same_label=same_label)
+    found = map_batches(candidates, search, ", ".join(f"{name} long" for name in FOUND_COLUMNS))
     rank = F.row_number().over(Window.partitionBy("anchor_id", "band").orderBy(F.desc("score"), "id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= count)
+    best = materialize(found.withColumn("rank", rank).where(F.col("rank") <= count))
+    wave.destroy()
+    return best
 
 
 def _pack(batches: Iterable[pa.RecordBatch], scale: int) -> Iterator[pa.RecordBatch]:
@@ -149,12 +153,33 @@ def _pack(batches: Iterable[pa.RecordBatch], scale: int) -> Iterator[pa.RecordBa
             yield pa.record_batch({name: rows[name].filter(usable) for name in ("id", "label", "is_anchor")} | packed)
 
 
-def _search_block(block: pa.RecordBatch, count: int, same_label: bool) -> dict[str, np.ndarray]:
-    asks, dimensions = block["bands"].is_valid().to_numpy(zero_copy_only=False), block["dimension"].to_numpy()
+def _search(
+    batches: Iterable[pa.RecordBatch], wave: Broadcast[pa.Table], block_bytes: int, count: int, same_label: bool
+) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches, block_bytes):
+        for anchors in wave.value.to_batches():
+            yield pa.record_batch(_search_block(anchors, block, count, same_label))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches joined to about ``size`` bytes, so that the tables of an anchor serve many candidates."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            yield pa.concat_batches(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _search_block(wave: pa.RecordBatch, block: pa.RecordBatch, count: int, same_label: bool) -> dict[str, np.ndarray]:
+    asked, offered = wave["dimension"].to_numpy(), block["dimension"].to_numpy()
     found = [np.empty((len(FOUND_COLUMNS), 0), np.int64)]
-    for dimension in np.unique(dimensions[asks]):
-        candidates = block.filter(~asks & (dimensions == dimension)).sort_by("id")
-        for anchors in _slices(block.filter(asks & (dimensions == dimension)).sort_by("label"), ANCHORS_AT_ONCE):
+    for dimension in np.intersect1d(asked, offered):
+        candidates = block.filter(offered == dimension).sort_by("id")
+        for anchors in _slices(wave.filter(asked == dimension).sort_by("label"), ANCHORS_AT_ONCE):
             eligible = candidates.filter(np.isin(candidates["label"], anchors["label"])) if same_label else candidates
             found.append(_best_in_bands(anchors, eligible, count, same_label))
     return dict(zip(FOUND_COLUMNS, np.concatenate(found, axis=1)))
