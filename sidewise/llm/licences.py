@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -60,23 +60,49 @@ def scan_licences(
     null or empty text has no words and no matches. A very long text costs time and memory in
     proportion to its length, however many notices it holds. Other columns are ignored.
     """
+    scanned, matches = _scan(docs, templates, settings)
+    return attach(scanned, matches, TEXT_KEY, "left").select(
+        "doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches")
+    )
+
+
+def drop_licensed(
+    docs: DataFrame,
+    refused: Collection[str],
+    templates: Sequence[Template] = TEMPLATES,
+    settings: ScanSettings = ScanSettings(),
+) -> DataFrame:
+    """The documents, with all their columns, in which ``scan_licences`` finds none of the ``refused`` labels.
+
+    Null and empty texts stay, repeated rows stay or go together, and rows that share an id or have none
+    are each judged by their own text. A label that no template has is an error, since it would drop nothing.
+    """
+    if unknown := set(refused) - {template.label for template in templates}:
+        raise ValueError(f"No template has the label {', '.join(sorted(unknown))}")
+    _, matches = _scan(docs, [template for template in templates if template.label in refused], settings)
+    rows = docs.select(F.struct("*").alias("row"), *_text_key())
+    return attach(rows, matches.select(TEXT_KEY), TEXT_KEY, "left_anti").select("row.*")
+
+
+def _text_key() -> list[Column]:
+    return [F.struct("doc_id").alias("id"), F.xxhash64("text").alias("version")]
+
+
+def _scan(docs: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> tuple[DataFrame, DataFrame]:
+    """Each row with its ``n_words``, and the ``matches`` of each text that has any."""
     spark, texts = docs.sparkSession, on_all_cores(docs.select("doc_id", "text"))
     postings, described = _index(templates, word_weights(texts, templates), settings)
     reach = max((len(phrase) - 1 for template in templates for phrase in template.parsed()[1]), default=0)
     scanned = materialize(
         texts.withColumn("words", licence_words(F.col("text"))).select(
             "doc_id",
-            F.struct("doc_id").alias("id"),
-            F.xxhash64("text").alias("version"),
+            *_text_key(),
             F.size("words").cast("long").alias("n_words"),
             _rare_words(F.col("words"), sorted({posting["word"] for posting in postings}), reach).alias("rare"),
         )
     )
     candidates = _intersect(_look_up(scanned, _constant_table(spark, postings, POSTING_SCHEMA)), settings.slack)
-    matches = _verify(candidates, _constant_table(spark, described, TEMPLATE_SCHEMA), settings.min_score)
-    return attach(scanned, matches, TEXT_KEY, "left").select(
-        "doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches")
-    )
+    return scanned, _verify(candidates, _constant_table(spark, described, TEMPLATE_SCHEMA), settings.min_score)
 
 
 def licence_words(text: Column) -> Column:
@@ -159,10 +185,14 @@ def _look_up(scanned: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _intersect(hits: DataFrame, slack: int) -> DataFrame:
-    """For each start, the postings and the key phrases that point to it or to a start close by."""
-    by_start = hits.repartition(*TEXT_KEY).groupBy(*TEXT_KEY, "template", "start")
+    """For each start, the postings and the key phrases that point to it or to a start close by.
+
+    Hits are merged before a text's are brought together, so a row that is repeated very often crowds no task.
+    """
+    merged = F.bit_or("bit").alias("here"), F.bit_or("phrase_bit").alias("phrases_here")
+    by_start = hits.groupBy(*TEXT_KEY, "template", "start").agg(*merged).repartition(*TEXT_KEY)
     close_by = Window.partitionBy(*TEXT_KEY, "template").orderBy("start").rangeBetween(-slack, slack)
-    return by_start.agg(F.bit_or("bit").alias("here"), F.bit_or("phrase_bit").alias("phrases_here")).withColumns(
+    return by_start.withColumns(
         {"found": F.bit_or("here").over(close_by), "phrases_found": F.bit_or("phrases_here").over(close_by)}
     )
 

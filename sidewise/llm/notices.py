@@ -108,4 +108,12 @@ NOTICES = (
     Template("reservation", "all-rights-reserved", "[All rights reserved]"),
 )
 
-TEMPLATES = MENTIONS + NOTICES
+# The SPDX identifiers by which source files name those licences in one line, and their labels.
+_SPDX_LABELS = {
+    **{label: label for label in (*_GNU_LICENCES, "apache-2.0", "isc", "mit", "mpl-2.0", "unlicense")},
+    "bsd-2-clause": "bsd",
+    "bsd-3-clause": "bsd",
+}
+TAGS = tuple(Template(f"{tag} tag", label, f"[SPDX-License-Identifier: {tag}]") for tag, label in _SPDX_LABELS.items())
+
+TEMPLATES = MENTIONS + NOTICES + TAGS

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from sidewise.llm import licences, queries
-from sidewise.llm.licences import ScanSettings, scan_licences
+from sidewise.llm.licences import ScanSettings, drop_licensed, scan_licences
 from sidewise.llm.notices import TEMPLATES, Template
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_matches_statement, executed_plan, rows_of, session_settings, shuffled_columns
@@ -79,6 +79,9 @@ def test_a_notice_may_be_edited_but_its_key_phrases_may_not(spark):
         gpl.replace("GNU General", "GNU Lesser General"): {"lgpl-3.0"},
         wording("bsd grant").replace("are permitted", "are not permitted"): set(),
         "Photo: CC BY-NC 4.0; all_rights_reserved": {"cc-by", "cc-by-nc", "all-rights-reserved"},
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": {"lgpl-2.1"},
+        "# SPDX-License-Identifier: BSD-3-Clause": {"bsd"},
+        "An SPDX license identifier such as MIT": set(),
         "submit license, license MIT, MİT license, MIT license, apache licenses": set(),
     }
     assert [{match[2] for match in matches} for _, matches in scanned(spark, expected)] == list(expected.values())
@@ -103,6 +106,16 @@ def test_every_row_gives_one_row_and_an_empty_table_none(spark):
     assert scanned(spark, []) == [] and scanned(spark, ["cc by"], []) == [(2, [])]
 
 
+def test_documents_under_a_refused_licence_go_and_the_others_keep_all_their_columns(spark):
+    going = [(1, "CC BY-NC 4.0"), (1, "CC BY-NC 4.0"), (None, "MIT License. All rights reserved.")]
+    staying = [(1, "CC BY 4.0"), (2, ""), (3, wording("mit grant")), (None, None)]
+    kept = drop_licensed(documents(spark, going + staying), ["cc-by-nc", "all-rights-reserved"])
+    assert kept.dtypes == documents(spark, staying).dtypes and rows_of(kept.select("doc_id", "text")) == staying
+    assert drop_licensed(documents(spark, []), ["mit"]).isEmpty()
+    with pytest.raises(ValueError, match="cc-nc"):
+        drop_licensed(kept, ["cc-nc"])
+
+
 def test_a_template_needs_a_key_phrase(spark):
     with pytest.raises(ValueError, match="no key phrase"):
         scanned(spark, [], [Template("vague", "v", "some words")])
@@ -116,8 +129,9 @@ def test_the_scan_runs_no_python_and_shuffles_no_text(spark, monkeypatch):
     with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
         steps.append(scan_licences(docs))
         assert not any(re.search("Python|Arrow|Pandas|RDD", executed_plan(step)) for step in steps)
-        (shuffled,) = (columns for step in steps for columns in shuffled_columns(step))
-    assert shuffled == ["id", "version", "template", "start", "bit", "phrase_bit"]
+        merged_in_tasks, gathered = (columns for step in steps for columns in shuffled_columns(step))
+    assert merged_in_tasks == ["id", "version", "template", "start", "bit_or", "bit_or"]
+    assert gathered == ["id", "version", "template", "start", "here", "phrases_here"]
 
 
 def test_the_ready_made_query_finds_every_mention_and_adds_versions(spark, medium_dir):
