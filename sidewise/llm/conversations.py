@@ -11,8 +11,9 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
-from operator import add, itemgetter
+from operator import add
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from sidewise.llm.frames import map_batches
 from sidewise.llm.kernels import edits
 from sidewise.llm.kernels.auction import Arc, Auction, Layer, merged_layer
 from sidewise.llm.kernels.edits import DELETE, INSERT, KEEP, OUTSIDE, STATES, EditCosts
+from sidewise.llm.kernels.texts import Texts
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import Snapshot, materialize
 from sidewise.operators.skew import by_group_size, lookup_join, max_group_rows
@@ -40,6 +42,7 @@ BLOCK_LAYERS = 32
 ROW_ORDER = ["turn", "role", "text", "copy"]
 LAYER_SCHEMA = "array<struct<source int, target int, cost long>>"
 AUDIT_COUNTS = ("gaps", *FAULTS, "illegal", "cost")
+BEYOND_LONG = 2**63
 
 
 def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> DataFrame:
@@ -80,7 +83,7 @@ def audit_repairs(edited: DataFrame) -> DataFrame:
     task, which keeps only a letter of each. ``gaps`` is null if it is beyond the range of a long.
     """
     figures = [F.col("fault").eqNullSafe(fault).alias(fault) for fault in FAULTS]
-    line = F.concat("repaired_role", F.lit(":"), "text").cast("binary").alias("line")
+    line = F.coalesce(F.concat(F.lit("\n"), "repaired_role", F.lit(":"), "text"), F.lit("")).alias("line")
     in_order = edited.repartition("conv_id").sortWithinPartitions("conv_id", "position", "step")
     counts = ", ".join(f"{name} long" for name in AUDIT_COUNTS)
     schema = f"conv_id {dict(edited.dtypes)['conv_id']}, {counts}, audit string, repaired_sha256 string"
@@ -251,13 +254,18 @@ def _audit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The last conversation of a batch stays open, as the next batch may go on with it."""
     current: _Audit | None = None
     for batch in batches:
-        finished, id_type = [], batch["conv_id"].type
-        for conv_id, rows in groupby(zip(*(column.to_pylist() for column in batch.columns)), itemgetter(0)):
+        finished, id_type, stop = [], batch["conv_id"].type, 0
+        letters, lines = Texts.of(batch["edit"]), Texts.of(batch["line"])
+        # A conversation spans fewer than 2 ** 64 turns, so differences of unsigned running totals are exact.
+        figures = [column.cast(pa.uint64()).fill_null(BEYOND_LONG) for column in batch.columns[-len(AUDIT_COUNTS) :]]
+        totals = np.pad(np.column_stack(figures), ((1, 0), (0, 0))).cumsum(axis=0)
+        for conv_id, rows in groupby(batch["conv_id"].to_pylist()):
             if current and current.conv_id != conv_id:
                 finished.append(current)
                 current = None
-            current = current or _Audit(conv_id)
-            current.extend(rows)
+            current, start, stop = current or _Audit(conv_id), stop, stop + len(list(rows))
+            joined = (texts.data[texts.borders[start] : texts.borders[stop]].data for texts in (letters, lines))
+            current.extend((totals[stop] - totals[start]).tolist(), *joined)
         if finished:
             yield _audit_rows(finished, id_type)
     if current:
@@ -269,21 +277,21 @@ class _Audit:
 
     def __init__(self, conv_id: object):
         self.conv_id, self.counts = conv_id, [0] * len(AUDIT_COUNTS)
-        self.letters, self.digest, self._separator = bytearray(), hashlib.sha256(), b""
+        self.letters, self.digest, self._has_lines = bytearray(), hashlib.sha256(), False
 
-    def extend(self, rows: Iterable[tuple]) -> None:
-        for _, letter, line, missing, *figures in rows:
-            self.counts = list(map(add, self.counts, [2**63 if missing is None else missing, *figures]))
-            self.letters += letter.encode()
-            if line is not None:
-                self.digest.update(self._separator + line)
-                self._separator = b"\n"
+    def extend(self, counts: Sequence[int], letters: memoryview, lines: memoryview) -> None:
+        """Take in a run of edits. Each line comes with a line feed before it, which the very first one loses."""
+        self.counts = list(map(add, self.counts, counts))
+        self.letters += letters
+        if lines:
+            self.digest.update(lines if self._has_lines else lines[1:])
+            self._has_lines = True
 
 
 def _audit_rows(audits: Sequence[_Audit], id_type: pa.DataType) -> pa.RecordBatch:
     columns = {"conv_id": pa.array([audit.conv_id for audit in audits], id_type)}
     for name, counts in zip(AUDIT_COUNTS, zip(*(audit.counts for audit in audits))):
-        columns[name] = pa.array([count if count < 2**63 else None for count in counts], pa.int64())
+        columns[name] = pa.array([count if count < BEYOND_LONG else None for count in counts], pa.int64())
     columns["audit"] = [audit.letters.decode() for audit in audits]
     columns["repaired_sha256"] = [audit.digest.hexdigest() for audit in audits]
     return pa.record_batch(columns)
