@@ -6,12 +6,13 @@ import argparse
 import json
 import os
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import SparkSession
 
 from sidewise import defaults, schemas
+from sidewise.ingest.colors import ANY_SHAPE, MatchShape
 from sidewise.ingest.loading import fetch_pending, list_unfinished
 from sidewise.operators.scratch import materialize, new_folder
 from sidewise.plans.freshness import FetchWindow
@@ -58,7 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     command("rebucket", _rebucket, "store")
     command("retired", _retired, "store")
     command("export", _export, "store", "target").add_argument("--format", choices=["parquet", "json"], default="json")
-    command("stream", _stream, "store", "landing").add_argument("--interval", help="keep running, like '30 seconds'")
+    stream = command("stream", _stream, "store", "landing")
+    stream.add_argument("--interval", help="keep running, like '30 seconds'")
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=ready_made(), metavar="name", help="one of those that 'list' shows")
@@ -86,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--grades", nargs="+", default=defaults.GRADES)
     sync.add_argument("--divisions", type=int, nargs="+", default=defaults.DIVISIONS)
     sync.add_argument("--force", action="store_true", help="load events and teams even if the counts agree")
-    for subparser in (sync, command("backfill", _backfill, "store", "data")):
+    for subparser in (sync, stream, command("backfill", _backfill, "store", "data")):
         subparser.add_argument("--colors", nargs="+", default=defaults.COLORS)
         subparser.add_argument("--slots", type=int, default=defaults.SLOTS_PER_SIDE, help="teams per side")
         subparser.add_argument("--widen", action="store_true", help="keep every colour and slot that upstream brings")
@@ -112,8 +114,8 @@ def _refresh(options: argparse.Namespace) -> None:
     """Bring a store up to date, or finish a refresh that stopped."""
     spark = get_session()
     since = datetime.combine(options.since, time(), timezone.utc)
-    settings = replace(
-        _match_shape(options),
+    settings = RefreshSettings(
+        **asdict(_match_shape(options)),
         region=options.region,
         since=since,
         window=FetchWindow(options.as_of),
@@ -154,15 +156,16 @@ def _abandon(options: argparse.Namespace) -> None:
 
 def _backfill(options: argparse.Namespace) -> None:
     """Merge all matches in a data folder's feed into a store, to pick up late corrections."""
-    spark = get_session()
-    change = backfill(Store(spark, options.store), Dataset(spark, options.data).feed("matches"), _match_shape(options))
+    spark, settings = get_session(), RefreshSettings(**asdict(_match_shape(options)))
+    change = backfill(Store(spark, options.store), Dataset(spark, options.data).feed("matches"), settings)
     print(json.dumps({"matches": change.batch_rows}))
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Merge the pages that have landed since the last run into a store."""
     spark, run = get_session(), StreamRun(f"{options.store}/checkpoint", options.interval)
-    merge_pages(stream_landed(spark, options.landing), Store(spark, options.store), run).awaitTermination()
+    responses = stream_landed(spark, options.landing)
+    merge_pages(responses, Store(spark, options.store), run, _match_shape(options)).awaitTermination()
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -188,9 +191,8 @@ def _export(options: argparse.Namespace) -> None:
     print(json.dumps(export_for_reading(tables, options.target, options.format)))
 
 
-def _match_shape(options: argparse.Namespace) -> RefreshSettings:
-    colors, slots = (None, None) if options.widen else (options.colors, options.slots)
-    return RefreshSettings(colors=colors, slots=slots)
+def _match_shape(options: argparse.Namespace) -> MatchShape:
+    return ANY_SHAPE if options.widen else MatchShape(options.colors, options.slots)
 
 
 def _upstream(spark: SparkSession, options: argparse.Namespace) -> Upstream:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,31 @@ from sidewise.defaults import COLORS, SLOTS_PER_SIDE
 _EMPTY_COLOR = "%"
 
 
+@dataclass(frozen=True)
+class MatchShape:
+    """The ``colors`` and ``slots`` that loaded matches get columns for.
+
+    None stands for all that the loaded records have, with slots counted for each colour on its own.
+    """
+
+    colors: Sequence[str] | None = COLORS
+    slots: int | None = SLOTS_PER_SIDE
+
+    @property
+    def follows_records(self) -> bool:
+        return self.colors is None or self.slots is None
+
+    def settled(self, records: DataFrame) -> dict:
+        """The colours and slots with which to flatten some records. Those are read only if the shape follows them."""
+        if not self.follows_records:
+            return {"colors": self.colors, "slots": self.slots}
+        found = slots_by_color(records, self.colors)
+        return {"colors": list(found), "slots": found if self.slots is None else self.slots}
+
+
+STANDARD_SHAPE, ANY_SHAPE = MatchShape(), MatchShape(None, None)
+
+
 def color_prefix(color: str) -> str:
     """What a colour's column names start with.
 

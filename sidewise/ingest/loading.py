@@ -14,6 +14,7 @@ from sidewise import files, schemas
 from sidewise.defaults import PAGE_SIZE
 from sidewise.ingest.batches import PAGE_ORIGIN, page_origin
 from sidewise.ingest.chains import unfinished_requests, walk_chains
+from sidewise.ingest.colors import STANDARD_SHAPE, MatchShape
 from sidewise.ingest.flatten import FLATTENERS
 from sidewise.ingest.pages import (
     BAD_RECORDS,
@@ -107,7 +108,13 @@ def with_page_size(url: Column, page_size: int) -> Column:
     return F.when(url.rlike(present), F.regexp_replace(url, present, wanted)).otherwise(appended)
 
 
-def load_pages(store: Store, requests: DataFrame, responses: DataFrame, max_pages: int | None = None) -> None:
+def load_pages(
+    store: Store,
+    requests: DataFrame,
+    responses: DataFrame,
+    max_pages: int | None = None,
+    shape: MatchShape = STANDARD_SHAPE,
+) -> None:
     """Merge the records of every request that did not fail into the table of its resource.
 
     A failed request loads nothing, because half an event would pass for a whole one. It is listed
@@ -118,7 +125,9 @@ def load_pages(store: Store, requests: DataFrame, responses: DataFrame, max_page
     sound = requests.select("request_id", "resource").join(failed, "request_id", "left_anti")
     walked = steps.join(sound, "request_id").select("response_id", "resource").distinct()
     accepted = responses.drop("resource").join(walked, "response_id")
-    run_concurrently(store.spark, lambda: merge_responses(store, accepted), lambda: list_unfinished(store, steps))
+    run_concurrently(
+        store.spark, lambda: merge_responses(store, accepted, shape), lambda: list_unfinished(store, steps)
+    )
 
 
 def list_unfinished(store: Store, steps: DataFrame) -> None:
@@ -129,12 +138,15 @@ def list_unfinished(store: Store, steps: DataFrame) -> None:
         log.warning("%d requests did not complete; the reasons are in %s", change.batch_rows, table.path)
 
 
-def merge_responses(store: Store, responses: DataFrame) -> None:
+def merge_responses(store: Store, responses: DataFrame, shape: MatchShape = STANDARD_SHAPE) -> None:
     """Merge the records on good pages into the four tables; quarantine bad responses and records without id.
 
     A stored row remembers the page it came from and gives way only to a later one, so responses may
     be merged in any order and more than once. Each body is parsed once, and a table for which
     there are no records is left alone, as is the quarantine if all is sound.
+
+    A ``shape`` that follows the records is taken from all versions of a match, those that lose included,
+    so the table ends with the same columns however the responses are cut into batches.
     """
     has_id = F.col("record_id").isNotNull()
     decoded = {name: F.when(F.col("resource") == name, decoded_record(name)) for name in schemas.TABLES}
@@ -148,7 +160,9 @@ def merge_responses(store: Store, responses: DataFrame) -> None:
         table = store.table(resource)
         if unpacked.totals[resource] or not table.exists():
             records = unpacked.rows.where(has_id & (F.col("resource") == resource))
-            flat = FLATTENERS[resource](records.select(*page_origin(), f"{resource}.*"), PAGE_ORIGIN)
+            records = records.select(*page_origin(), f"{resource}.*")
+            options = shape.settled(records) if resource == "matches" else {}
+            flat = FLATTENERS[resource](records, PAGE_ORIGIN, **options)
             table.prepare_newest(flat, ["id"], PAGE_ORIGIN).commit()
 
     def set_aside() -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sidewise.functions.times import utc_hour
+from sidewise.ingest.colors import STANDARD_SHAPE, MatchShape
 from sidewise.ingest.loading import merge_responses
 from sidewise.ingest.pages import open_pages, repeated_keys_allowed
 from sidewise.operators.scratch import materialize
@@ -17,9 +18,14 @@ from sidewise.streaming.runner import StreamRun, added_to
 _THROTTLED = 429
 
 
-def merge_pages(responses: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
-    """Merge the records on good pages into the four tables as they land, and quarantine the rest."""
-    return run.start(responses, lambda batch: merge_responses(store, spread(batch)))
+def merge_pages(
+    responses: DataFrame, store: Store, run: StreamRun, shape: MatchShape = STANDARD_SHAPE
+) -> StreamingQuery:
+    """Merge the records on good pages into the four tables as they land, and quarantine the rest.
+
+    A streamed match replaces its row whole, so a table with further colours or slots needs a ``shape`` that has them.
+    """
+    return run.start(responses, lambda batch: merge_responses(store, spread(batch), shape))
 
 
 def watch_fetcher(responses: DataFrame, table: Table, seen: Table, run: StreamRun) -> StreamingQuery:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sidewise import schemas
+from sidewise.ingest.colors import ANY_SHAPE, STANDARD_SHAPE, MatchShape, stored_seats
 from sidewise.operators.concurrency import run_concurrently
 from sidewise.sources.dataset import Dataset
 from sidewise.sources.store import Store, Table, working_store
@@ -22,12 +23,12 @@ from sidewise.streaming.runner import StreamRun
 
 def refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all landed pages into a copy of the four stored tables, and return the matches."""
-    data = Dataset(spark, data_dir)
-    store, responses = run_concurrently(
-        spark, lambda: data.working_copy(*schemas.TABLES), lambda: replay(data.responses(), "response_id")
-    )
-    pages.merge_pages(responses, store, _run(store)).awaitTermination()
-    return store.read("matches")
+    return _streamed_matches(Dataset(spark, data_dir), STANDARD_SHAPE)
+
+
+def stream_new_colors_and_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seats of all matches after a stream of pages that widens the table by every colour and slot it meets."""
+    return stored_seats(_streamed_matches(Dataset(spark, data_dir), ANY_SHAPE))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,14 @@ def stream_team_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_matches(Dataset(spark, data_dir), matches.keep_team_records)
 
 
+def _streamed_matches(data: Dataset, shape: MatchShape) -> DataFrame:
+    store, responses = run_concurrently(
+        data.spark, lambda: data.working_copy(*schemas.TABLES), lambda: replay(data.responses(), "response_id")
+    )
+    pages.merge_pages(responses, store, _run(store), shape).awaitTermination()
+    return store.read("matches")
+
+
 def _follow_matches(data: Dataset, keep: Callable[[DataFrame, Table, Table, StreamRun], StreamingQuery]) -> DataFrame:
     store, feed = working_store(data.spark), replay(data.feed("matches"), "seq")
     keep(feed, store.table("result"), store.table("current"), _run(store)).awaitTermination()

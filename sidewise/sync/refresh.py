@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sidewise import defaults
 from sidewise.ingest.batches import Batch
-from sidewise.ingest.colors import slots_by_color
+from sidewise.ingest.colors import MatchShape
 from sidewise.operators.concurrency import map_concurrently, run_concurrently
 from sidewise.operators.scratch import materialize
 from sidewise.plans.freshness import FetchWindow, dimension_gate, pending_fetches
@@ -165,9 +165,9 @@ def _prepare(store: Store, batch: Batch | None, plan: dict) -> Change:
 
 
 def _prepare_batch(store: Store, batch: Batch, settings: dict, stamp: dict) -> Change:
-    shape = {name: settings[name] for name in ("colors", "slots")} if batch.resource == "matches" else {}
-    if None in shape.values():
+    if batch.resource != "matches":
+        return batch.prepare(store, batch.flat().withColumns(stamp))
+    shape = MatchShape(settings["colors"], settings["slots"])
+    if shape.follows_records:
         batch = replace(batch, winners=materialize(batch.winners))
-        found = slots_by_color(batch.winners, shape["colors"])
-        shape = {"colors": list(found), "slots": found if shape["slots"] is None else shape["slots"]}
-    return batch.prepare(store, batch.flat(**shape).withColumns(stamp))
+    return batch.prepare(store, batch.flat(**shape.settled(batch.winners)).withColumns(stamp))

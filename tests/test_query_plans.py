@@ -44,7 +44,7 @@ def test_reports_stay_in_the_jvm_and_off_a_single_partition(spark, small_dir, na
 
 def test_page_bodies_cross_one_exchange_at_most(spark, store, small_dir, monkeypatch):
     data, loaded = Dataset(spark, small_dir), []
-    monkeypatch.setattr(loading, "merge_responses", lambda _, responses: loaded.append(responses))
+    monkeypatch.setattr(loading, "merge_responses", lambda _, responses, shape: loaded.append(responses))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
         loading.load_pages(store, data.requests(), data.responses())
         for rows in (*loaded, ready_made()["scan_event_matches"](spark, small_dir)):

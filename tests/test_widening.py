@@ -1,9 +1,12 @@
 """The matches table takes whatever colours and slots upstream brings."""
 
 from sidewise import schemas
+from sidewise.cli import main
 from sidewise.ingest.colors import stored_seats
+from sidewise.sources.landing import land_responses
 from sidewise.sync.refresh import RefreshSettings, backfill
-from tests.support import alliance, frame, rows_of
+from tests.fake_service import page
+from tests.support import alliance, frame, responses_frame, rows_of
 
 
 def load(store, matches, colors=None, slots=None):
@@ -44,3 +47,18 @@ def test_either_colours_or_slots_may_be_fixed(store):
     sides = {1: [alliance("red", 1, 1, 2, 3), alliance("green", 2, 4, 5, 6, 7)]}
     assert [seat[4] for seat in seats(load(store, sides, colors=["red"]))] == [1, 2, 3]
     assert [seat[4] for seat in seats(load(store, sides, slots=1))] == [4, 1]
+
+
+def test_a_widening_stream_keeps_the_third_team_of_a_corrected_match_and_takes_new_colours(spark, store, tmp_path):
+    load(store, {1: [alliance("red", 3, 7, 8, 9)]})
+    versions = [
+        [{"id": 1, "alliances": [alliance("gold", 1, 2)]}, {"id": 2, "alliances": [alliance("green", 6, 4, 5)]}],
+        [{"id": 1, "alliances": [alliance("red", 30, 7, 8, 9)]}],
+    ]
+    responses = responses_frame(spark, [(1, "a", 200, page(records)) for records in versions], "matches")
+    for response_id in (2, 1):
+        land_responses(responses.where(f"response_id = {response_id}"), str(tmp_path / "landing"))
+        main(["stream", store.root, str(tmp_path / "landing"), "--widen"])
+    corrected = [(1, "red", slot, 30, 7 + slot) for slot in range(3)]
+    assert seats(store.read("matches")) == [*corrected, (2, "green", 0, 6, 4), (2, "green", 1, 6, 5)]
+    assert "gold_0_id" in store.read("matches").columns
