@@ -19,7 +19,7 @@ from sidewise.plans.freshness import FetchWindow
 from sidewise.registry import ready_made
 from sidewise.reports.catalog import describe
 from sidewise.reports.exports import ForeignFilesError, export, export_for_reading, export_tables
-from sidewise.reports.store import store_reports
+from sidewise.reports.store import event_extract, store_reports
 from sidewise.session import get_session
 from sidewise.sources.dataset import Dataset
 from sidewise.sources.landing import stream_landed
@@ -58,14 +58,16 @@ def _parser() -> argparse.ArgumentParser:
     command("catalog", _catalog, "store")
     command("rebucket", _rebucket, "store")
     command("retired", _retired, "store")
-    command("export", _export, "store", "target").add_argument("--format", choices=["parquet", "json"], default="json")
+    extract = command("export", _export, "store", "target")
+    extract.add_argument("--format", choices=["parquet", "json"], default="json")
     stream = command("stream", _stream, "store", "landing")
     stream.add_argument("--interval", help="keep running, like '30 seconds'")
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=ready_made(), metavar="name", help="one of those that 'list' shows")
     report = command("report", _report, "store")
-    report.add_argument("--event", type=int, nargs="+", help="event ids; all events if left out")
+    for subparser in (extract, report):
+        subparser.add_argument("--event", type=int, nargs="+", help="event ids; all events if left out")
     for subparser in (query, report):
         subparser.add_argument("--output", help="write Parquet under this folder instead of showing the first rows")
 
@@ -186,8 +188,8 @@ def _catalog(options: argparse.Namespace) -> None:
 
 
 def _export(options: argparse.Namespace) -> None:
-    """Export a store's tables with plain ids and readable times."""
-    tables = Store(get_session(), options.store).read_all(*schemas.TABLES)
+    """Export a store's tables, or their part for some events, with plain ids and readable times."""
+    tables = event_extract(Store(get_session(), options.store), options.event)
     print(json.dumps(export_for_reading(tables, options.target, options.format)))
 
 

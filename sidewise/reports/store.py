@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewise import schemas
+from sidewise.ingest.colors import stored_seats
 from sidewise.operators.concurrency import run_concurrently
-from sidewise.operators.selection import Ids
+from sidewise.operators.selection import Ids, having_id
 from sidewise.operators.skew import lookup_join
 from sidewise.reports.events import EventReport, directory, match_detail
 from sidewise.reports.exports import export_tables
@@ -19,18 +20,32 @@ from sidewise.sources.store import Store
 
 def store_reports(store: Store, chosen: Ids | None = None) -> dict[str, DataFrame]:
     """The event directory and the ranking summary, and for the chosen events or all their match detail,
-    summary, leaderboard, schedule, standings and chart series. The store is only read."""
-    events, teams, matches, rankings = store.read_all(*schemas.TABLES).values()
+    summary, leaderboard, schedule, standings and chart series. Those open only the chosen events' buckets."""
+    events, teams, matches, rankings = store.read_all(*schemas.TABLES, events=chosen).values()
+    all_rankings = rankings if chosen is None else store.read("rankings")
     per_event, listed, totals, detail = run_concurrently(
         store.spark,
         EventReport(matches, teams, rankings, chosen).tables,
         lambda: directory(events),
-        lambda: team_totals(rankings),
+        lambda: team_totals(all_rankings),
         lambda: match_detail(matches, events, chosen),
     )
     return {"event_directory": listed, "ranking_summary": totals, "match_detail": detail, **per_event}
 
 
+def event_extract(store: Store, chosen: Ids | None = None) -> dict[str, DataFrame]:
+    """The four tables cut down to the chosen events, with the teams that play in any slot or are ranked there.
+
+    Without a choice they are whole.
+    """
+    tables = store.read_all(*schemas.TABLES, events=chosen)
+    if chosen is None:
+        return tables
+    present = stored_seats(tables["matches"]).select("team_id").union(tables["rankings"].select("team_id")).distinct()
+    events, teams = having_id(tables["events"], "id", chosen), having_id(tables["teams"], "id", present)
+    return tables | {"events": events, "teams": teams}
+
+
 def deliver_reports(store: Store, folder: str, chosen: Ids | None = None) -> dict[str, DataFrame]:
     """Export the reports to subfolders of their names, in one switch from the earlier ones; return them as written."""
     reports = store_reports(store, chosen)

@@ -31,7 +31,7 @@ from sidewise import files
 from sidewise.operators.concurrency import map_concurrently
 from sidewise.operators.fields import append_all, cast_up, conform, widen
 from sidewise.operators.scratch import Snapshot, materialize, new_folder
-from sidewise.operators.selection import without_keys
+from sidewise.operators.selection import Ids, having_id, id_table, without_keys
 from sidewise.operators.versions import latest, newer_than
 from sidewise.sources.buckets import BUCKET, Bucketing
 
@@ -146,11 +146,20 @@ class Table:
         folders = [f"{self._folder(home)}/{BUCKET}={bucket}" for bucket, home in state.homes.items()]
         return _read_buckets(self.spark, state.schema, self.path, folders)
 
-    def read(self, provenance: bool = False) -> DataFrame | None:
-        """The current rows, or None if the table does not exist."""
+    def read(self, provenance: bool = False, events: Ids | None = None) -> DataFrame | None:
+        """The current rows, or None if the table does not exist.
+
+        Given ``events``, a table with an ``event_id`` gives only their rows, and opens only their buckets.
+        """
         state = self.state()
+        if not state.generation:
+            return None
+        rows = self.scan(state)
+        if events is not None and "event_id" in state.schema.names:
+            near = state.near(id_table(self.spark, events).toDF("event_id"))
+            rows = having_id(rows.where(near), "event_id", events)
         hidden = [] if provenance else [name for name in state.schema.names if name.startswith("_")]
-        return self.scan(state).drop(BUCKET, *hidden) if state.generation else None
+        return rows.drop(BUCKET, *hidden)
 
     def read_near(self, wanted: DataFrame) -> DataFrame | None:
         """With provenance, all rows that equal a wanted row in its columns, and some of their neighbours."""
@@ -350,9 +359,9 @@ class Store:
         """A table's rows, or None if it does not exist."""
         return self.table(name).read()
 
-    def read_all(self, *names: str) -> dict[str, DataFrame]:
-        """The rows of some tables, all of which must exist."""
-        tables = {name: self.read(name) for name in names}
+    def read_all(self, *names: str, events: Ids | None = None) -> dict[str, DataFrame]:
+        """The rows of some tables, all of which must exist. For ``events``, see ``Table.read``."""
+        tables = {name: self.table(name).read(events=events) for name in names}
         if missing := [name for name, rows in tables.items() if rows is None]:
             raise MissingTableError(f"{self.root} has no {', '.join(missing)}; refresh it first")
         return tables

@@ -129,7 +129,9 @@ def _settle_plan(store: Store, upstream: Upstream, settings: RefreshSettings) ->
     )
 
     listed, events = store.read(LISTING), store.read("events")
-    pending = pending_fetches(listed, events, {name: store.read(name) for name in RESULTS}, settings.window)
+    event_ids = listed.selectExpr("id AS event_id")
+    results = map_concurrently(store.spark, lambda name: store.table(name).read_near(event_ids), RESULTS)
+    pending = pending_fetches(listed, events, dict(zip(RESULTS, results)), settings.window)
     pending = pending.where(F.col("resource").isin(*settings.tables))
     counts = (F.count_if(F.col("resource") == name).alias(name) for name in RESULTS)
     gate, change = run_concurrently(
