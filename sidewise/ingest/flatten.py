@@ -79,19 +79,20 @@ def alliance_seats(records: DataFrame) -> DataFrame:
     )
 
 
+def field_path(record: StructType, column: str) -> str:
+    """Where a record has a flat column's value, as SQL: in the field of that name, or else for ``x_y`` in ``x.y``."""
+    if column in record.names:
+        return f"`{column}`"
+    return f"location.{column}" if column in _ADDRESS_FIELDS else column.replace("_", ".")
+
+
 def _flattened(
     records: DataFrame, record: StructType, table: StructType, carry: Sequence[str], further: Sequence[str] = ()
 ) -> DataFrame:
-    """A field of the same name is copied, ``x_y`` comes from ``x.y``, and time text is parsed.
+    """Each column is copied from its ``field_path``, and time text is parsed.
 
     Columns are given as SQL text, which takes far fewer calls to the JVM than building each one.
     """
-
-    def source(name: str) -> str:
-        if name in record.names:
-            return f"`{name}`"
-        return f"location.{name}" if name in _ADDRESS_FIELDS else name.replace("_", ".")
-
     times = {field.name: parse_instant(F.col(field.name)) for field in table if field.dataType == schemas.TIME}
-    columns = (f"{source(name)} AS `{name}`" for name in table.names)
+    columns = (f"{field_path(record, name)} AS `{name}`" for name in table.names)
     return records.withColumns(times).selectExpr(*carry, *columns, *further)

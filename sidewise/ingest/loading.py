@@ -15,7 +15,7 @@ from sidewise.defaults import PAGE_SIZE
 from sidewise.ingest.batches import PAGE_ORIGIN, page_origin
 from sidewise.ingest.chains import unfinished_requests, walk_chains
 from sidewise.ingest.colors import STANDARD_SHAPE, MatchShape
-from sidewise.ingest.flatten import FLATTENERS
+from sidewise.ingest.flatten import FLATTENERS, field_path
 from sidewise.ingest.pages import (
     BAD_RECORDS,
     BAD_RESPONSES,
@@ -28,6 +28,7 @@ from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import Snapshot, materialize, scratch_scope
 from sidewise.operators.selection import having_id
+from sidewise.sources.buckets import Bucketing
 from sidewise.sources.landing import land_responses, read_landed
 from sidewise.sources.service import PASSING_STATUSES, PATH, Service
 from sidewise.sources.store import Store
@@ -150,20 +151,20 @@ def merge_responses(store: Store, responses: DataFrame, shape: MatchShape = STAN
     """
     has_id = F.col("record_id").isNotNull()
     decoded = {name: F.when(F.col("resource") == name, decoded_record(name)) for name in schemas.TABLES}
-    counts = (F.count_if(has_id & (F.col("resource") == name)).alias(name) for name in schemas.TABLES)
+    states = {name: store.table(name).state() for name in schemas.TABLES}
+    buckets = (_buckets_of_records(name, state.bucketing).alias(name) for name, state in states.items())
     rejects = F.count_if(F.col("fault").isNotNull() | F.col("position").isNotNull() & ~has_id).alias("rejects")
     with repeated_keys_allowed(responses):
         rows = unpack_responses(responses).withColumns({**decoded, "record": F.when(~has_id, F.to_json("record"))})
-        unpacked = Snapshot(rows, *counts, rejects)
+        unpacked = Snapshot(rows, *buckets, rejects)
 
     def merge(resource: str) -> None:
-        table = store.table(resource)
-        if unpacked.totals[resource] or not table.exists():
+        if unpacked.totals[resource] or not states[resource].generation:
             records = unpacked.rows.where(has_id & (F.col("resource") == resource))
             records = records.select(*page_origin(), f"{resource}.*")
             options = shape.settled(records) if resource == "matches" else {}
             flat = FLATTENERS[resource](records, PAGE_ORIGIN, **options)
-            table.prepare_newest(flat, ["id"], PAGE_ORIGIN).commit()
+            store.table(resource).prepare_newest(flat, ["id"], PAGE_ORIGIN, unpacked.totals[resource]).commit()
 
     def set_aside() -> None:
         quarantines = map(store.quarantine, (BAD_RESPONSES, BAD_RECORDS))
@@ -172,3 +173,11 @@ def merge_responses(store: Store, responses: DataFrame, shape: MatchShape = STAN
 
     merges = (partial(merge, resource) for resource in schemas.TABLES)
     run_concurrently(store.spark, *merges, set_aside)
+
+
+def _buckets_of_records(resource: str, bucketing: Bucketing) -> Column:
+    """An aggregate: the buckets in which the flat rows of a resource's decoded records belong."""
+    is_loaded = bucketing.column in schemas.TABLES[resource].names
+    value = f"{resource}.{field_path(schemas.RECORDS[resource], bucketing.column)}" if is_loaded else "NULL"
+    is_own = F.expr(f"resource = '{resource}' AND record_id IS NOT NULL")
+    return F.collect_set(F.when(is_own, bucketing.of_value(value)))

@@ -42,9 +42,11 @@ class Bucketing:
 
     def of_row(self, rows: DataFrame) -> Column:
         """The bucket of each of the rows."""
-        if self.column not in rows.columns:
-            return F.lit(0)
-        return F.expr(f"int(coalesce(pmod(try_cast(`{self.column}` AS BIGINT) DIV {self.span}, {self.count}), 0))")
+        return self.of_value(f"`{self.column}`") if self.column in rows.columns else F.lit(0)
+
+    def of_value(self, value: str) -> Column:
+        """The bucket of a row whose column will have the value of a SQL expression."""
+        return F.expr(f"int(coalesce(pmod(try_cast({value} AS BIGINT) DIV {self.span}, {self.count}), 0))")
 
     def near(self, wanted: DataFrame, stored_buckets: int) -> Column:
         """A filter that passes the wanted rows and reaches the scan.

@@ -202,23 +202,28 @@ class Table:
         staged = Snapshot(batch, counted, F.collect_set(new.bucketing.of_row(batch)).alias("buckets"))
         going, touched = (staged.rows if stale is None else stale).select(*keys), set(staged.totals["buckets"])
         # A key that moves to another event leaves a row behind in a bucket that the batch does not name.
-        if old.homes.keys() - touched and (stale is not None or touched and new.bucketing.column not in keys):
-            touched |= _listed(self._holding(old, going).where(~F.col(BUCKET).isin(*touched)))
+        if stale is not None or touched and new.bucketing.column not in keys:
+            touched |= self._others_holding(old, going, touched)
         if not touched:
             return Change(self, old, new, self._draft(), keys, totals=staged.totals, brought=lambda: staged.rows)
         kept = self._rows_in(new, touched).join(going, list(keys), "left_anti")
         change = self._write(old, new, keys, append_all([staged.rows, kept]), touched)
         return replace(change, totals=staged.totals, brought=lambda: staged.rows)
 
-    def prepare_newest(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Change:
+    def prepare_newest(
+        self, batch: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: Collection[int] | None = None
+    ) -> Change:
         """Prepare a merge that leaves each key the one row, stored or new, that is highest in the ``order`` columns.
 
-        The batch is read more than once, so materialize it first if it is costly to compute.
+        The batch is read more than once, so materialize it first if it is costly to compute. A caller that
+        has gathered the ``buckets`` of all its rows on that occasion spares the table the search for them.
         """
         old, new, batch = self._admit(batch, keys)
         if not old.homes:
             return self._write(old, new, keys, latest(batch, keys, order), ())
-        touched = self._touched(old, batch, keys)
+        touched = self._touched(old, batch, keys) if buckets is None else set(buckets)
+        if buckets and old.bucketing.column not in keys:
+            touched |= self._others_holding(old, batch.select(*keys), touched)
         stored, arriving = self._rows_in(new, touched), batch.select(*keys)
         rivals, kept = (stored.join(arriving, list(keys), how) for how in ("left_semi", "left_anti"))
         winners = latest(append_all([rivals, batch]), keys, order)
@@ -277,6 +282,12 @@ class Table:
         """The bucket of each stored row that has one of the keys. Only the key columns are scanned."""
         return self.scan(state).where(state.near(keys)).join(keys, keys.columns, "left_semi").select(BUCKET)
 
+    def _others_holding(self, state: State, keys: DataFrame, known: Collection[int]) -> set[int]:
+        """The buckets beyond the known ones that hold any of the keys. If there are no others, nothing is read."""
+        if state.homes.keys() <= set(known):
+            return set()
+        return _listed(self._holding(state, keys).where(~F.col(BUCKET).isin(*known)))
+
     def _touched(self, state: State, batch: DataFrame, keys: Sequence[str]) -> set[int]:
         """The buckets that a batch's rows belong in or that hold their keys. A lone bucket is not worth the search."""
         if len(state.homes) == 1:

@@ -218,3 +218,22 @@ def test_sound_pages_of_one_resource_rewrite_neither_other_tables_nor_the_quaran
     assert generations_after(1, [{"id": 1}]) == [1, 1, 1]
     assert generations_after(2, [{"id": 2}]) == [2, 1, 1]
     assert generations_after(3, [{"number": "7A"}]) == [2, 1, 2]
+
+
+def test_pages_rewrite_their_own_buckets_and_those_of_moved_matches_and_search_only_the_rest(spark, store, monkeypatch):
+    with session_settings(spark, {EVENTS_PER_BUCKET: 10}):
+        match_feed(spark, range(40), F.col("id")).load(store)
+    searches, holding = [], Table._holding
+    monkeypatch.setattr(Table, "_holding", lambda *given: searches.append(given) or holding(*given))
+
+    def homes_after(number, events):
+        records = [{"id": match, "event": {"id": event}} for match, event in events.items()]
+        response = {"response_id": number, "resource": "matches", "status": 200, "body": page(records)}
+        merge_responses(store, frame(spark, schemas.RESPONSES, [response]))
+        return store.table("matches").state().homes
+
+    assert homes_after(1, {15: 55, 40: None, None: 30}) == {0: 2, 1: 2, 2: 1, 3: 1, 5: 2} and len(searches) == 1
+    everywhere = {1: 11, 11: 21, 21: 31, 31: 51, 41: 1}
+    assert homes_after(2, everywhere) == dict.fromkeys([0, 1, 2, 3, 5], 3) and len(searches) == 1
+    expected = {match: match for match in range(40)} | {15: 55, 40: None} | everywhere
+    assert rows_of(store.read("matches").select("id", "event_id")) == sorted(expected.items())
