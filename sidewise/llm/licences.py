@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sidewise.llm.frames import attach, on_all_cores
+from sidewise.llm.frames import attach
 from sidewise.llm.notices import LICENCE_WORD, TEMPLATES, Template
 from sidewise.operators.scratch import materialize
 
@@ -90,7 +90,7 @@ def _text_key() -> list[Column]:
 
 def _scan(docs: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> tuple[DataFrame, DataFrame]:
     """Each row with its ``n_words``, and the ``matches`` of each text that has any."""
-    spark, texts = docs.sparkSession, on_all_cores(docs.select("doc_id", "text"))
+    spark, texts = docs.sparkSession, _dealt_out(docs.select("doc_id", "text"))
     postings, described = _index(templates, word_weights(texts, templates), settings)
     reach = max((len(phrase) - 1 for template in templates for phrase in template.parsed()[1]), default=0)
     scanned = materialize(
@@ -105,6 +105,13 @@ def _scan(docs: DataFrame, templates: Sequence[Template], settings: ScanSettings
     return scanned, _verify(candidates, _constant_table(spark, described, TEMPLATE_SCHEMA), settings.min_score)
 
 
+def _dealt_out(texts: DataFrame) -> DataFrame:
+    """Spread texts that would leave most cores idle. Only partitions with rows count, and counting reads no text."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    filled = texts.select(F.spark_partition_id()).distinct().count()
+    return texts.repartition(cores) if 2 * filled < cores else texts
+
+
 def licence_words(text: Column) -> Column:
     """The words of a text with A to Z in lower case. For plain ASCII, the far quicker ``lower`` does the same."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -126,6 +126,7 @@ def test_the_scan_runs_no_python_and_shuffles_no_text(spark, monkeypatch):
     monkeypatch.setattr(licences, "materialize", lambda rows: steps.append(rows) or materialize(rows))
     monkeypatch.setattr(licences, "attach", lambda *sides: steps.append(sides[1]) or attach(*sides))
     docs = spark.range(0, 64, 1, 64).selectExpr("id AS doc_id", "'MIT License ' || id AS text")
+    monkeypatch.setattr(type(docs), "rdd", property(lambda _: pytest.fail("the scan left Spark SQL")))
     with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
         steps.append(scan_licences(docs))
         assert not any(re.search("Python|Arrow|Pandas|RDD", executed_plan(step)) for step in steps)
