@@ -17,12 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidewise.llm.frames import distilled, in_waves, map_batches, on_all_cores
+from sidewise.llm.frames import attach, distilled, in_waves, map_batches, on_all_cores
 from sidewise.llm.kernels.arrays import binary_column, borders_of
 from sidewise.llm.kernels.bitplanes import SubsetSums, group_count, pack_planes, unpack_planes
 from sidewise.llm.kernels.texts import Texts
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import Snapshot, materialize
+from sidewise.operators.skew import lookup_join
 from sidewise.operators.versions import latest
 
 # No inner product of two vectors with squared lengths below this can overflow a long.
@@ -103,6 +104,33 @@ def mine_hard_negatives(
     return in_waves(spark, waves, wave)
 
 
+def training_examples(triples: DataFrame, passages: DataFrame) -> DataFrame:
+    """Mined triples as a row per anchor and positive, with the ``text`` that ``passages`` has for each ``vec_id``.
+
+    Returns ``anchor_id``, ``positive_id``, the texts ``anchor`` and ``positive``, and the ``negatives`` by
+    ``rank``, each with its ``negative_id``, its ``text`` and the ``margin`` by which the positive beats it.
+
+    A triple is left out if one of its texts is missing, null or empty, so empty tables give no rows. Very
+    long texts are kept whole. Of passages that share an id, the text that sorts last counts, and repeated
+    triples count once. Other columns are ignored. Only passages that a triple names are reduced and joined,
+    and the triples of a negative that serves very many anchors are split over tasks.
+    """
+    margin = F.try_subtract("positive_score", "negative_score").alias("margin")
+    rows = triples.select("anchor_id", "positive_id", "rank", "negative_id", margin).distinct()
+    named = rows.select(F.explode(F.array("anchor_id", "positive_id", "negative_id")).alias("id")).distinct()
+    texts = passages.select(F.col("vec_id").cast("long").alias("id"), "text").where("text != ''")
+    texts = materialize(latest(attach(texts, named, ["id"], "left_semi"), ["id"], ["text"]))
+
+    def with_text(rows: DataFrame, role: str) -> DataFrame:
+        return lookup_join(rows, texts.toDF(f"{role}_id", role), [f"{role}_id"])
+
+    negatives = F.sort_array(F.collect_list(F.expr("struct(rank, negative_id, negative AS text, margin)")))
+    pairs = with_text(rows, "negative").groupBy("anchor_id", "positive_id").agg(negatives.alias("negatives"))
+    return with_text(with_text(pairs, "positive"), "anchor").select(
+        "anchor_id", "positive_id", "anchor", "positive", "negatives"
+    )
+
+
 def _triples(anchors: DataFrame, candidates: DataFrame, settings: MiningSettings) -> DataFrame:
     unbounded = F.expr(f"array(struct({NO_SCORE + 1}L AS low, {MAX_SCORE}L AS high))")
     positives = _best(anchors.withColumn("bands", unbounded), candidates, settings, same_label=True)
