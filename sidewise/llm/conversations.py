@@ -68,6 +68,18 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts()) -> Da
     return by_group_size(rows, ["conv_id"], partial(_as_a_whole, costs=costs), in_blocks, most)
 
 
+def drop_costly_repairs(edited: DataFrame, max_cost_per_turn: float = 1.0) -> DataFrame:
+    """The edits of the conversations that are worth keeping: their repair costs at most so much per turn left.
+
+    A tie stays, and a conversation of which nothing is left goes. Null ids make one conversation, which like
+    any other may be of any length. An empty table gives no rows, and other columns are kept.
+    """
+    rows = materialize(edited.select(F.struct("conv_id").alias("key"), F.struct("*").alias("row")))
+    totals = rows.groupBy("key").agg(F.try_divide(F.sum("row.cost"), F.count_if(F.col("row.edit") != DELETE)))
+    cheap = totals.toDF("key", "per_turn").where(F.col("per_turn") <= max_cost_per_turn)
+    return lookup_join(rows, cheap.select("key"), ["key"], "left_semi").select("row.*")
+
+
 def repaired_turns(edited: DataFrame) -> DataFrame:
     """The conversations that the edits leave, as ``conv_id``, ``turn`` from 0, ``role`` and ``text``."""
     left = materialize(edited.where(F.col("edit") != DELETE))

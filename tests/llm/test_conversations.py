@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sidewise.llm.conversations import audit_repairs, repair_conversations, repaired_turns
+from sidewise.llm.conversations import audit_repairs, drop_costly_repairs, repair_conversations, repaired_turns
 from sidewise.llm.kernels.auction import Arc, Auction, merged_layer
 from sidewise.llm.kernels.edits import EditCosts
 from tests.llm.corpus import with_clashing_columns
@@ -138,3 +138,20 @@ def test_an_empty_table_needs_no_repair_and_insertions_must_cost_something(spark
     assert edited.collect() == audit_repairs(edited).collect() == repaired_turns(edited).collect() == []
     with pytest.raises(ValueError, match="insertion"):
         EditCosts(insert=0)
+
+
+def test_conversations_go_whole_if_their_repair_costs_too_much_per_turn(spark):
+    draw = random.Random(8)
+    conversations = {number: rough_conversation(draw, draw.randrange(1, 9)) for number in range(60)}
+    sound = [(0, "user", "Ready?"), (1, "assistant", "Yes.")]
+    conversations |= {60: [(0, "user", " ")], 61: sound * 2, None: [*sound, sound[-1]]}
+
+    def is_cheap(rows):
+        *_, cost, letters, _ = plain_audit(rows)
+        return cost <= len(letters.replace("D", ""))
+
+    edited = repaired(spark, [(conv_id, *row) for conv_id, own in conversations.items() for row in own])
+    kept = drop_costly_repairs(with_clashing_columns(edited))
+    expected = [(conv_id, *plain_audit(own)) for conv_id, own in conversations.items() if is_cheap(own)]
+    assert rows_of(audit_repairs(kept)) == expected and 5 < len(expected) < 55 and expected[-1][0] is None
+    assert kept.columns == with_clashing_columns(edited).columns and drop_costly_repairs(kept.limit(0)).isEmpty()
