@@ -28,12 +28,17 @@ def map_gathered(rows: DataFrame, keys: Sequence[str], kernel: Kernel, output: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
+            if unfinished and _continues(unfinished[0], batch, keys):
+                unfinished.append(batch)
+                continue
             batch = pa.concat_batches([*unfinished, batch])
             starts = _group_starts(batch, keys)
             if len(starts) > 1:
                 yield _apply(kernel, batch, keys, starts)
             unfinished = [batch.slice(starts[-1])]
-        for batch in unfinished:
+        if unfinished:
+            batch = pa.concat_batches(unfinished)
+            unfinished.clear()
             yield _apply(kernel, batch, keys, np.array([0, batch.num_rows]))
 
     schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(output)])
@@ -51,6 +56,12 @@ def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return run_starts(*codes)
 
 
+def _continues(group: pa.RecordBatch, batch: pa.RecordBatch, keys: Sequence[str]) -> bool:
+    """Whether a sorted batch lies wholly in the group before it. Such batches are joined only once, at its end."""
+    ends = pa.concat_batches([group.slice(0, 1), batch.slice(max(batch.num_rows - 1, 0))])
+    return len(_group_starts(ends, keys)) == 1
+
+
 def _apply(kernel: Kernel, batch: pa.RecordBatch, keys: Sequence[str], borders: np.ndarray) -> pa.RecordBatch:
     results = [kernel(batch.slice(start, stop - start)) for start, stop in zip(borders, borders[1:])]
     names = list(results[0])
