@@ -11,7 +11,8 @@ from pyspark.sql.types import IntegralType
 
 BUCKET = "_bucket"
 
-EVENTS_PER_BUCKET, DEFAULT_EVENTS_PER_BUCKET = "spark.sidewise.eventsPerBucket", 1_024
+# Each bucket costs a folder to list and a file to write, commit and open. That pays from some ten MB of matches on.
+EVENTS_PER_BUCKET, DEFAULT_EVENTS_PER_BUCKET = "spark.sidewise.eventsPerBucket", 16_384
 MAX_BUCKETS, DEFAULT_MAX_BUCKETS = "spark.sidewise.maxBuckets", 4_096
 
 # An event has about this many matches, teams or fetches, so a bucket takes that many times more of their ids.

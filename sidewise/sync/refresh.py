@@ -79,8 +79,9 @@ class RefreshReport:
 def refresh(store: Store, upstream: Upstream, settings: RefreshSettings | None = None) -> RefreshReport:
     """Bring the store up to date, or finish the run that stopped. Missing tables are created.
 
-    The tables are written side by side and then published in order, each wholly or not at all. A
-    stopped run can only be finished with its own settings or none; ``abandon_plan`` gives it up.
+    Tables are published in order, each wholly or not at all. Events and teams are written side by side,
+    and the far larger results only once those are published, so an early stop wastes none of their work.
+    A stopped run can only be finished with its own settings or none; ``abandon_plan`` gives it up.
     """
     plan_table = store.table(PLAN)
     if not plan_table.state().notes.get("open"):
@@ -90,11 +91,8 @@ def refresh(store: Store, upstream: Upstream, settings: RefreshSettings | None =
         raise OpenPlanError(f"Refresh {plan['run']} stopped and had other {', '.join(other)}; finish or abandon it")
 
     due = [name for name in plan["tables"] if store.table(name).state().notes.get("run") != plan["run"]]
-    # Upstream is asked for one table at a time, to keep within its rate limit.
-    batches = {name: _fetch(store, upstream, name, plan) for name in due if name != "events"}
-    prepared = map_concurrently(store.spark, lambda name: _prepare(store, batches.get(name), plan), due)
-    for change in prepared:
-        change.commit(run=plan["run"], loaded_rows=change.batch_rows)
+    for phase in (DIMENSIONS, RESULTS):
+        _load(store, upstream, [name for name in due if name in phase], plan)
     plan_table.annotate(open=False)
 
     loaded = {name: store.table(name).state().notes["loaded_rows"] for name in plan["tables"]}
@@ -151,6 +149,13 @@ def _settle_plan(store: Store, upstream: Upstream, settings: RefreshSettings) ->
     )
 
 
+def _load(store: Store, upstream: Upstream, names: Sequence[str], plan: dict) -> None:
+    # Upstream is asked for one table at a time, to keep within its rate limit.
+    batches = {name: _fetch(store, upstream, name, plan) for name in names if name != "events"}
+    for change in map_concurrently(store.spark, lambda name: _prepare(store, batches.get(name), plan), names):
+        change.commit(run=plan["run"], loaded_rows=change.batch_rows)
+
+
 def _fetch(store: Store, upstream: Upstream, name: str, plan: dict) -> Batch:
     if name == "teams":
         return upstream.teams(store.read(LISTING).select(F.col("id").alias("event_id")), plan["settings"]["grades"])

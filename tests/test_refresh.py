@@ -107,3 +107,13 @@ def test_after_each_stop_every_table_is_wholly_old_or_wholly_new(spark, messy_di
         assert_new_up_to(names.index(stop))
     refresh(store, upstream, SNAPSHOT_SETTINGS)
     assert_new_up_to(len(names))
+
+
+def test_a_stop_before_the_teams_has_cost_no_work_on_results(spark, store, tmp_path, monkeypatch):
+    asked, results = [], FeedUpstream.results
+    monkeypatch.setattr(FeedUpstream, "results", lambda *given: asked.append(given[1]) or results(*given))
+    upstream, settings = small_upstream(spark, tmp_path / "feeds", "Open"), replace(SNAPSHOT_SETTINGS, region="North")
+    refresh_until(store, upstream, settings, "teams")
+    assert asked == []
+    assert refresh(store, upstream, settings).loaded_rows == {"events": 1, "teams": 1, "matches": 1, "rankings": 0}
+    assert asked == ["matches", "rankings"]

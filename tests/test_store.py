@@ -237,3 +237,8 @@ def test_pages_rewrite_their_own_buckets_and_those_of_moved_matches_and_search_o
     assert homes_after(2, everywhere) == dict.fromkeys([0, 1, 2, 3, 5], 3) and len(searches) == 1
     expected = {match: match for match in range(40)} | {15: 55, 40: None} | everywhere
     assert rows_of(store.read("matches").select("id", "event_id")) == sorted(expected.items())
+
+
+def test_thousands_of_small_events_do_not_scatter_over_many_small_files(spark, store):
+    games = store.table("games").overwrite(spark.range(60_000).selectExpr("id", "id AS event_id"))
+    assert len(games.after.inputFiles()) <= 4 and games.after.count() == 60_000
