@@ -32,8 +32,10 @@ from sidewise.operators.concurrency import map_concurrently
 from sidewise.operators.fields import append_all, cast_up, conform, widen
 from sidewise.operators.scratch import Snapshot, materialize, new_folder
 from sidewise.operators.selection import Ids, having_id, id_table, without_keys
+from sidewise.operators.skew import Method
 from sidewise.operators.versions import latest, newer_than
 from sidewise.sources.buckets import BUCKET, Bucketing
+from sidewise.sources.in_place import lie_together, split_in_place
 
 GENERATION = "_generation"
 DESCRIPTION = "_table.json"
@@ -179,6 +181,14 @@ class Table:
         new = State(old.generation + 1, rows.schema, Bucketing.suiting(rows, keys))
         return self._write(old, new, keys, rows, old.homes.keys(), F.count("*").alias("rows"), *totals)
 
+    def import_rows(self, rows: DataFrame) -> Change:
+        """Like ``overwrite``, for rows that may be read twice. They are shuffled only if their buckets lie mixed."""
+        old, keys = self.state(), ("id",)
+        new = State(old.generation + 1, rows.schema, Bucketing.suiting(rows, keys))
+        if not lie_together(rows, new.bucketing.of_row(rows)):
+            return self.overwrite(rows)
+        return self._write(old, new, keys, rows.limit(0), old.homes.keys(), unmoved=rows).commit()
+
     def rebucket(self) -> Change:
         """Write the table anew in the buckets that the session's settings now ask for."""
         state = self.state()
@@ -206,8 +216,7 @@ class Table:
             touched |= self._others_holding(old, going, touched)
         if not touched:
             return Change(self, old, new, self._draft(), keys, totals=staged.totals, brought=lambda: staged.rows)
-        kept = self._rows_in(new, touched).join(going, list(keys), "left_anti")
-        change = self._write(old, new, keys, append_all([staged.rows, kept]), touched)
+        change = self._rewrite(old, new, touched, going, lambda _: staged.rows)
         return replace(change, totals=staged.totals, brought=lambda: staged.rows)
 
     def prepare_newest(
@@ -297,15 +306,40 @@ class Table:
             buckets = buckets.union(self._holding(state, batch.select(*keys)))
         return _listed(buckets)
 
+    def _rewrite(
+        self, old: State, new: State, buckets: Collection[int], going: DataFrame, successors: Method
+    ) -> Change:
+        """Write some buckets anew, with the stored rows whose keys are ``going`` replaced by their ``successors``."""
+        stored, keys = self._rows_in(new, buckets), going.columns
+        if split := split_in_place(stored, going):
+            gone, kept = split
+            return self._write(old, new, keys, successors(gone), buckets, unmoved=kept)
+        gone, kept = (stored.join(going, keys, how) for how in ("left_semi", "left_anti"))
+        return self._write(old, new, keys, append_all([successors(gone), kept]), buckets)
+
     def _write(
-        self, old: State, new: State, keys: Sequence[str], rows: DataFrame, replacing: Collection[int], *totals: Column
+        self,
+        old: State,
+        new: State,
+        keys: Sequence[str],
+        rows: DataFrame,
+        replacing: Collection[int],
+        *totals: Column,
+        unmoved: DataFrame | None = None,
     ) -> Change:
         """Write rows in place of some buckets. Spark splits a large bucket over tasks and gives small ones to one.
 
-        Files are sorted, so that Parquet's own statistics serve filters on events and keys.
+        Further rows that are ``unmoved`` are written by the tasks that read them. Files are sorted, so that
+        Parquet's own statistics serve filters on events and keys.
         """
-        draft, observation, rows = self._draft(), Observation(), conform(rows, new.schema)
-        placed = rows.withColumn(BUCKET, new.bucketing.of_row(rows)).hint("rebalance", BUCKET)
+
+        def with_bucket(some: DataFrame) -> DataFrame:
+            some = conform(some, new.schema)
+            return some.withColumn(BUCKET, new.bucketing.of_row(some))
+
+        draft, observation, placed = self._draft(), Observation(), with_bucket(rows).hint("rebalance", BUCKET)
+        if unmoved is not None:
+            placed = placed.unionByName(with_bucket(unmoved))
         observed = placed.observe(observation, *totals) if totals else placed
         order = [name for name in dict.fromkeys([new.bucketing.column, *keys]) if name in new.schema.names]
         observed.sortWithinPartitions(BUCKET, *order).write.mode("append").partitionBy(BUCKET).parquet(draft.path)
@@ -379,7 +413,7 @@ class Store:
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> Store:
         """Write each DataFrame as the whole table of its name."""
-        map_concurrently(self.spark, lambda name: self.table(name).overwrite(tables[name]), tables)
+        map_concurrently(self.spark, lambda name: self.table(name).import_rows(tables[name]), tables)
         return self
 
 
