@@ -11,7 +11,7 @@ from sidewise.operators import least_squares
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import Ids, having_id
-from sidewise.operators.skew import lookup_join
+from sidewise.operators.skew import measured_lookup
 from sidewise.ratings.sides import SCORES, SLOT_IDS, at_events, played, playing_order, seats, sides, with_scores
 
 RATINGS = ("opr", "dpr", "ccwm")
@@ -81,12 +81,14 @@ def rate_seasons(matches: DataFrame, events: DataFrame) -> DataFrame:
 def rate_by_stage(matches: DataFrame, stages: int) -> DataFrame:
     """Event ratings as they stood after each of ``stages`` equal parts of the schedule."""
     usable = with_scores(at_events(matches)).select("id", "event_id", "round", "matchnum", *SCORES, *SLOT_IDS)
-    lengths = usable.groupBy("event_id").agg(F.count("*").alias("length"))
+    lengths = measured_lookup(usable.groupBy("event_id").agg(F.count("*").alias("length")))
+    numbered = running(usable, ["event_id"], playing_order(), "turn").join(lengths, "event_id")
+    # Each match is written down once, and repeated for its stages only when it is read.
     staged = (
-        lookup_join(running(usable, ["event_id"], playing_order(), "turn"), lengths, ["event_id"])
+        materialize(numbered.drop("round", "matchnum"))
         .withColumn("stage", F.explode(F.expr(f"sequence(1L, {stages}L)")))
         .withColumn("matches_used", F.expr(f"(length * stage + {stages - 1}) DIV {stages}"))
         .where(F.col("turn") <= F.col("matches_used"))
     )
     keys = ["event_id", "stage", "matches_used"]
-    return rate(sides(materialize(staged.select("id", *keys, *SCORES, *SLOT_IDS)), *keys), keys)
+    return rate(sides(staged, *keys), keys)
