@@ -29,6 +29,7 @@ _DEVIATIONS = 5.5
 _RELATIVE_ERROR = 0.19
 MIN_SAMPLES = 32
 _MAX_NOISE_CELLS = 1 << 21
+_MAX_RESPONSE_LINEUPS = 400
 
 
 def minimum_norm(group: pa.RecordBatch, targets: Sequence[str]) -> dict[str, np.ndarray]:
@@ -63,14 +64,24 @@ def sampled_variances(group: pa.RecordBatch, max_samples: int) -> dict[str, np.n
     spread, random = np.sqrt(group["weight"].to_numpy())[lineup], np.random.default_rng(0)
     solve = _solve_dense if len(members) <= MAX_DENSE_UNKNOWNS else _solve_sparse
 
+    def gaps(signs: np.ndarray) -> np.ndarray:
+        totals = np.add.reduceat(signs[turn[lineup]] * spread[:, None], firsts).T
+        return solve(matrix, totals) - totals / matrix.diagonal
+
+    # Gaps are linear in the noise, so a small system is solved once, for a unit of noise on each lineup.
+    response = None
+    if len(low) <= _MAX_RESPONSE_LINEUPS:
+        units = np.zeros((len(low), len(members)))
+        units[turn[lineup], np.searchsorted(members, ids[seats])] = spread
+        response = solve(matrix, units) - units / matrix.diagonal
+
     squares, samples, wanted = 0.0, 0, MIN_SAMPLES
     while samples < wanted:
         if wanted > max_samples:
             raise ArithmeticError(f"Variances have not settled within {max_samples} samples")
         count = max(min(wanted - samples, _MAX_NOISE_CELLS // len(ids)), MIN_SAMPLES)
         signs = 2 * random.integers(0, 2, (len(low), count), np.int8) - 1
-        totals = np.add.reduceat(signs[turn[lineup]] * spread[:, None], firsts).T
-        squares += ((solve(matrix, totals) - totals / matrix.diagonal) ** 2).sum(axis=0)
+        squares += ((gaps(signs) if response is None else signs.astype(float).T @ response) ** 2).sum(axis=0)
         samples += count
         wanted = samples_needed(np.max(squares / (known * samples + squares)))
     return {"member": members, "variance_factor": known + squares / samples, "matrix_rank": np.full(len(members), rank)}

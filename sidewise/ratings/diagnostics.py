@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.functions.alliances import match_teams
+from sidewise.operators.colocation import within_groups
 from sidewise.operators.components import connected_components
 from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.scratch import materialize
@@ -19,7 +20,9 @@ def fit_quality(matches: DataFrame) -> DataFrame:
     """How well each event's offensive ratings explain its scores: ``rmse``, ``mae`` and ``r_squared``."""
     ratings = materialize(rate_events(matches))
     mean_square = F.avg(F.col("residual") ** 2)
-    fit = _residuals(matches, ratings).groupBy("event_id").agg(
+    fit = _residual_totals(
+        matches,
+        ratings,
         F.count("*").alias("sides"),
         F.sqrt(mean_square).alias("rmse"),
         F.avg(F.abs("residual")).alias("mae"),
@@ -40,8 +43,8 @@ def standard_errors(matches: DataFrame, method: str = "sampled") -> DataFrame:
         lambda: variance_factors(_equations(matches), ["event_id"], "teams", method),
     )
     factors = factors.withColumnRenamed("member", "team_id")
-    noise = _residuals(matches, ratings).groupBy("event_id").agg(
-        F.count("*").alias("sides"), F.sum(F.col("residual") ** 2).alias("squares")
+    noise = _residual_totals(
+        matches, ratings, F.count("*").alias("sides"), F.sum(F.col("residual") ** 2).alias("squares")
     )
     freedom = F.col("sides") - F.col("matrix_rank")
     return lookup_join(ratings.join(factors, ["event_id", "team_id"]), noise, ["event_id"]).select(
@@ -74,6 +77,12 @@ def _equations(matches: DataFrame) -> DataFrame:
     return sides(at_events(matches), "event_id").where(F.size("teams") > 0)
 
 
-def _residuals(matches: DataFrame, ratings: DataFrame) -> DataFrame:
-    fitted = sum_over_teams(_equations(matches), F.col("teams"), ratings, ["event_id"], {"opr": None})
-    return fitted.select("event_id", "score", (F.col("score") - F.col("opr")).alias("residual"))
+def _residual_totals(matches: DataFrame, ratings: DataFrame, *totals: Column) -> DataFrame:
+    """Aggregates over the ``score`` and the ``residual`` of each event's sides."""
+
+    def add_up(some: DataFrame, rated: DataFrame, event: list[str]) -> DataFrame:
+        equations = sides(some, *event).where(F.size("teams") > 0)
+        fitted = sum_over_teams(equations, F.col("teams"), rated, event, {"opr": None})
+        return fitted.withColumn("residual", F.col("score") - F.col("opr")).groupBy(*event).agg(*totals)
+
+    return within_groups(add_up, at_events(matches), ratings, ["event_id"])

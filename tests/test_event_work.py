@@ -22,3 +22,9 @@ def test_a_match_is_written_down_once_for_all_stages(matches, monkeypatch):
     monkeypatch.setattr(Snapshot, "__init__", lambda *given: write(*given) or sizes.append(given[0].rows.count()))
     assert not rate_by_stage(matches, 4).isEmpty()
     assert max(sizes) <= matches.count()
+
+
+def test_sides_meet_their_ratings_without_a_shuffle_for_each_slot(spark, matches):
+    with session_settings(spark, AS_IF_LARGE):
+        exchanges = shuffled_columns(standard_errors(matches))
+    assert exchanges and not any("score" in columns or "_team" in columns for columns in exchanges)
