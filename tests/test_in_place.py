@@ -56,3 +56,10 @@ def test_a_merge_shuffles_only_keys_and_treats_null_and_repeated_ones_like_a_joi
     assert rows_of(table.read()) == rows_of(frame(spark, f"{GAMES}, note string", expected))
     # Only the batch may cross an exchange with all columns.
     assert sum("note" in columns for columns in shuffled) <= 1
+
+
+def test_replacing_whole_events_leaves_the_other_rows_out_of_the_shuffle(spark, store, shuffled):
+    table, stale = stored_games(store, shuffled), spark.range(9, 20).toDF("event_id")
+    table.prepare_merge(frame(spark, GAMES, [(900, 9, 6)]), ["event_id"], stale=stale).commit()
+    assert rows_of(table.read()) == [*STORED[:90], *STORED[200:], (900, 9, 6, None)]
+    assert sum("note" in columns for columns in shuffled) <= 1
