@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sidewise.defaults import COLORS, QUALIFICATION_ROUND, RATING_TIE
 from sidewise.functions.alliances import side_teams
+from sidewise.operators.colocation import within_groups
 from sidewise.operators.ordered import rank_descending
 from sidewise.operators.scratch import materialize
 from sidewise.operators.versions import latest
@@ -59,10 +60,14 @@ def schedule_strength(ratings: DataFrame, matches: DataFrame) -> DataFrame:
 
     Meeting is mutual, so each seat looks up only its own rating and hands it to the others.
     """
-    given = meetings(seats(sides(matches, "event_id")).join(ratings, _EVENT_TEAM))
+    return within_groups(_strength_of_meetings, at_events(matches), ratings, ["event_id"])
+
+
+def _strength_of_meetings(matches: DataFrame, ratings: DataFrame, event: list[str]) -> DataFrame:
+    given = meetings(seats(sides(matches, *event)).join(ratings, [*event, "team_id"]))
     is_self = F.col("team_id") == F.col("other_id")
     roles = {"partner": ~is_self & F.col("same_side"), "opponent": ~is_self & ~F.col("same_side")}
-    return given.groupBy("event_id", "other_id").agg(
+    return given.groupBy(*event, "other_id").agg(
         *(F.count_if(holds).alias(f"{role}_count") for role, holds in roles.items()),
         F.max(F.when(is_self, F.col("opr"))).alias("opr"),
         *(F.avg(F.when(holds, F.col("opr"))).alias(f"{role}_opr") for role, holds in roles.items()),

@@ -28,3 +28,11 @@ def test_sides_meet_their_ratings_without_a_shuffle_for_each_slot(spark, matches
     with session_settings(spark, AS_IF_LARGE):
         exchanges = shuffled_columns(standard_errors(matches))
     assert exchanges and not any("score" in columns or "_team" in columns for columns in exchanges)
+
+
+def test_meetings_are_added_up_where_their_event_lies_unless_it_is_too_large(spark, matches, messy_dir, group_limit):
+    ratings = materialize(rate_events(matches))
+    with session_settings(spark, AS_IF_LARGE):
+        assert len(shuffled_columns(schedule_strength(ratings, matches))) == 2
+    with group_limit(20):
+        assert_matches_statement(schedule_strength(ratings, matches), "strength_of_schedule", messy_dir)
