@@ -75,6 +75,7 @@ class Change:
     buckets: Sequence[int] = ()
     totals: Mapping[str, Any] = field(default_factory=dict)
     brought: Callable[[], DataFrame] | None = None
+    marked: DataFrame | None = None
 
     @property
     def before(self) -> DataFrame:
@@ -101,7 +102,9 @@ class Change:
 
     @property
     def replaced(self) -> DataFrame:
-        """The stored rows that have the key of a batch row."""
+        """The stored rows that have the key of a batch row. A merge that has ``marked`` them spares the search."""
+        if self.marked is not None:
+            return self.marked
         touched = self._before().where(F.col(BUCKET).isin(*self.buckets)).drop(BUCKET)
         return touched.join(self.batch, list(self.keys), "left_semi")
 
@@ -217,7 +220,8 @@ class Table:
         if not touched:
             return Change(self, old, new, self._draft(), keys, totals=staged.totals, brought=lambda: staged.rows)
         change = self._rewrite(old, new, touched, going, lambda _: staged.rows)
-        return replace(change, totals=staged.totals, brought=lambda: staged.rows)
+        marked = change.marked if stale is None else None
+        return replace(change, totals=staged.totals, brought=lambda: staged.rows, marked=marked)
 
     def prepare_newest(
         self, batch: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: Collection[int] | None = None
@@ -313,7 +317,7 @@ class Table:
         stored, keys = self._rows_in(new, buckets), going.columns
         if split := split_in_place(stored, going):
             gone, kept = split
-            return self._write(old, new, keys, successors(gone), buckets, unmoved=kept)
+            return replace(self._write(old, new, keys, successors(gone), buckets, unmoved=kept), marked=gone)
         gone, kept = (stored.join(going, keys, how) for how in ("left_semi", "left_anti"))
         return self._write(old, new, keys, append_all([successors(gone), kept]), buckets)
 

@@ -90,7 +90,7 @@ def backfill_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     merge = backfill(data.working_copy("matches"), data.feed("matches"))
     columns = schemas.MATCHES.names
-    return compare_loaded(merge.before, merge.after, F.col("_seq").isNotNull(), columns).select(*columns, "change")
+    return compare_loaded(merge.replaced, merge.after, F.col("_seq").isNotNull(), columns).select(*columns, "change")
 
 
 def sink_evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,9 @@ def test_replacing_whole_events_leaves_the_other_rows_out_of_the_shuffle(spark,
     table.prepare_merge(frame(spark, GAMES, [(900, 9, 6)]), ["event_id"], stale=stale).commit()
     assert rows_of(table.read()) == [*STORED[:90], *STORED[200:], (900, 9, 6, None)]
     assert sum("note" in columns for columns in shuffled) <= 1
+
+
+def test_the_rows_that_a_merge_replaced_are_read_without_a_shuffle(spark, store, shuffled):
+    change = stored_games(store, shuffled).merge(frame(spark, GAMES, [(3, 39, 6), (128, 12, 6), (400, 2, 6)]))
+    assert not shuffled_columns(change.replaced)
+    assert rows_of(change.replaced) == [STORED[3], STORED[128]]
