@@ -238,9 +238,12 @@ class Table:
         if buckets and old.bucketing.column not in keys:
             touched |= self._others_holding(old, batch.select(*keys), touched)
         stored, arriving = self._rows_in(new, touched), batch.select(*keys)
-        rivals, kept = (stored.join(arriving, list(keys), how) for how in ("left_semi", "left_anti"))
-        winners = latest(append_all([rivals, batch]), keys, order)
-        change = self._write(old, new, keys, kept.unionByName(winners), touched)
+
+        def winners(rivals: DataFrame) -> DataFrame:
+            return latest(append_all([rivals, batch]), keys, order)
+
+        # A marked row may beat its rivals, and is then not replaced.
+        change = replace(self._rewrite(old, new, touched, arriving, winners), marked=None)
         return replace(change, brought=lambda: materialize(newer_than(latest(batch, keys, order), stored, keys, order)))
 
     def prepare_append(self, rows: DataFrame, keys: Sequence[str]) -> Change:

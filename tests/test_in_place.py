@@ -65,6 +65,14 @@ def test_replacing_whole_events_leaves_the_other_rows_out_of_the_shuffle(spark,
     assert sum("note" in columns for columns in shuffled) <= 1
 
 
+def test_a_merge_of_the_newest_shuffles_only_the_rows_that_have_a_rival(spark, store, shuffled):
+    table, batch = stored_games(store, shuffled), [(1, 0, 4), (150, 15, 6), (150, 39, 7), (400, 2, 1)]
+    table.prepare_newest(frame(spark, GAMES, batch), ["id"], ["seq"]).commit()
+    assert rows_of(table.read()) == [*STORED[:150], (150, 39, 7, None), *STORED[151:], (400, 2, 1, None)]
+    # Rivals are compared with the batch, and the winners go to their buckets.
+    assert sum("note" in columns for columns in shuffled) == 2
+
+
 def test_the_rows_that_a_merge_replaced_are_read_without_a_shuffle(spark, store, shuffled):
     change = stored_games(store, shuffled).merge(frame(spark, GAMES, [(3, 39, 6), (128, 12, 6), (400, 2, 6)]))
     assert not shuffled_columns(change.replaced)
