@@ -73,6 +73,16 @@ def test_a_merge_of_the_newest_shuffles_only_the_rows_that_have_a_rival(spark, s
     assert sum("note" in columns for columns in shuffled) == 2
 
 
+def test_pages_widen_a_large_table_without_shuffling_the_matches_that_stay(spark, store, shuffled):
+    table = stored_games(store, shuffled, "matches")
+    records = [{"id": 150, "event": {"id": 39}, "alliances": [alliance("green", 9, 71)]}]
+    response = {"response_id": 1, "resource": "matches", "status": 200, "body": page(records)}
+    merge_responses(store, frame(spark, schemas.RESPONSES, [response]), ANY_SHAPE)
+    expected = [(150, 39, None, 71) if key == 150 else (key, event, note, None) for key, event, _, note in STORED]
+    assert rows_of(table.read().select("id", "event_id", "note", "green_0_id")) == expected
+    assert sum("note" in columns for columns in shuffled) == 2
+
+
 def test_the_rows_that_a_merge_replaced_are_read_without_a_shuffle(spark, store, shuffled):
     change = stored_games(store, shuffled).merge(frame(spark, GAMES, [(3, 39, 6), (128, 12, 6), (400, 2, 6)]))
     assert not shuffled_columns(change.replaced)
