@@ -23,15 +23,24 @@ def repeated_starts(texts: Texts, counted: Mapping[int, np.ndarray]) -> Iterator
     ``counted`` says for each length how many of each text's first positions take part. One expansion
     serves all the lengths, and stops at the greatest.
     """
+    return ((length, repeated) for length, repeated, _ in repeated_and_first_starts(texts, counted))
+
+
+def repeated_and_first_starts(
+    texts: Texts, counted: Mapping[int, np.ndarray]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Like ``repeated_starts``, and also the positions that equal no earlier one in so many bytes."""
     symbols = np.insert(texts.data.astype(np.uint16) + 1, texts.borders[1:], END)
     suffixes = suffix_array(symbols, max(counted))
     shared = common_prefixes(symbols[suffixes - 1], max(counted))
     for length, positions in counted.items():
-        takes_part, repeated = np.zeros((2, len(symbols)), bool)
+        takes_part, repeated, first = np.zeros((3, len(symbols)), bool)
         takes_part[ranges(texts.borders[:-1] + np.arange(len(positions)), positions)] = True
-        intervals = np.flatnonzero(shared < length)
-        repeated[suffixes] = np.repeat(sums_between(takes_part[suffixes], intervals) > 1, np.diff(intervals))
-        yield length, np.flatnonzero((repeated & takes_part)[symbols != END])
+        intervals, in_order, is_byte = np.flatnonzero(shared < length), takes_part[suffixes], symbols != END
+        repeated[suffixes] = np.repeat(sums_between(in_order, intervals) > 1, np.diff(intervals))
+        # An interval in which nothing takes part falls on the closing END.
+        first[np.minimum.reduceat(np.where(in_order, suffixes, len(symbols) - 1), intervals[:-1])] = True
+        yield length, np.flatnonzero((repeated & takes_part)[is_byte]), np.flatnonzero(first[is_byte])
 
 
 def suffix_array(symbols: np.ndarray, depth: float = inf) -> np.ndarray:

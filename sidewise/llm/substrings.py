@@ -7,7 +7,8 @@ every occurrence of each of its windows.
 Hashes only decide where a window goes, and spare those whose anchor occurs nowhere else. Every repeat
 is found by the interval expansion in a shard. Stretches that are equal byte for byte enter it as two
 representatives, whose spans are carried back to all of them. An anchor that still gathers too many,
-as at the edge of a very common passage, has its stretches cut again by longer anchors.
+as at the edge of a very common passage, is first indexed in parts. That settles all windows that repeat
+within a part. Only one of each part's equal windows is then cut again by longer anchors.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 
 from sidewise.llm.frames import attach, distilled, map_batches, on_all_cores
 from sidewise.llm.kernels.anchors import anchored_segments, merged_spans
-from sidewise.llm.kernels.bwt import repeated_starts
+from sidewise.llm.kernels.bwt import repeated_and_first_starts, repeated_starts
 from sidewise.llm.kernels.texts import Texts, slabs
-from sidewise.operators.in_task.groups import map_gathered
+from sidewise.operators.in_task.groups import Kernel, map_gathered
 from sidewise.operators.scratch import Snapshot, materialize
 from sidewise.operators.skew import by_group_size, lookup_join, max_group_rows
 
@@ -119,31 +120,40 @@ def _spans_by_text(texts: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
         F.collect_set(F.when(F.col("length") == length, F.struct("start", "end"))).alias(name)
         for name, length in lengths.items()
     )
-    by_text = _repeated_spans(slices, slack=3 * shortest // 4).groupBy(*TEXT_KEY).agg(*found)
+    cores = slices.selectExpr(*PIECE_KEY, "substr(text, 1, owned + shortest - 1) AS text")
+    by_text = _repeated_spans(slices, cores, slack=3 * shortest // 4).groupBy(*TEXT_KEY).agg(*found)
     listed = ", ".join(f"{name} array<struct<start int, end int>>" for name in lengths)
     return map_batches(by_text, _merge, f"id long, version long, {listed}")
 
 
-def _repeated_spans(pieces: DataFrame, slack: int) -> DataFrame:
-    """Spans that together cover the pieces' repeated windows. Anchors are ``slack`` bytes shorter than those."""
-    stretches = materialize(_fetch(pieces, _wanted_stretches(pieces, slack)))
-    classes = stretches.groupBy("label", "route", *SHAPE, "text").count()
-    classes = Snapshot(classes, F.sum(F.least("count", F.lit(2)) * F.octet_length("text")).alias("bytes"))
+def _repeated_spans(pieces: DataFrame, cores: DataFrame, slack: int) -> DataFrame:
+    """Spans that together cover the windows that repeat among the ``cores``, which are parts of the pieces' texts.
+
+    Anchors are ``slack`` bytes shorter than the windows.
+    """
+    stretches = materialize(_fetch(pieces, _wanted_stretches(cores, slack)))
+    indexed_bytes = F.sum(F.least("count", F.lit(2)) * F.octet_length("text")).alias("bytes")
+    classes = Snapshot(stretches.groupBy("label", "route", *SHAPE, "text").count(), indexed_bytes)
 
     def representatives(some: DataFrame) -> DataFrame:
         twice = "explode(sequence(1, least(count, 2)))"
         return some.selectExpr("label.*", "0 AS start", "route", *SHAPE, "text", twice)
 
     def in_shards(ordinary: DataFrame) -> DataFrame:
-        return _index(representatives(ordinary), classes.totals["bytes"] or 0)
+        return _index(representatives(ordinary), classes.totals["bytes"] or 0, _search, SPAN_SCHEMA)
 
     def cut_again(crowded: DataFrame) -> DataFrame:
+        routes = crowded.groupBy("route").agg(F.ceil(F.count("*") / most).alias("parts"), indexed_bytes)
+        routes = Snapshot(routes, F.sum("bytes").alias("bytes"))
+        part = F.xxhash64("route", F.pmod("label.id", "parts"))
+        in_parts = representatives(crowded.join(routes.rows, "route").withColumn("route", part))
+        sifted = _index(in_parts, routes.totals["bytes"], _sift, f"{SPAN_SCHEMA}, text binary")
+
         # Each length goes its own way from here, as stretches that agree in short windows still differ in long ones.
-        length = F.col("length")
-        owned = F.least("owned", F.octet_length("text") - length + 1)
-        parted = representatives(crowded).withColumn("length", F.explode(F.array_distinct(F.array(*SHAPE[1:]))))
-        parted = parted.withColumns({"owned": owned, "shortest": length, "longest": length})
-        return _repeated_spans(parted.where("owned > 0"), slack // 8)
+        parted = crowded.select("label.*", "text", F.explode(F.array_distinct(F.array(*SHAPE[1:]))).alias("shortest"))
+        parted = parted.withColumns({"start": F.lit(0), "longest": F.col("shortest")})
+        firsts = sifted.where("text IS NOT NULL").selectExpr(*TEXT_KEY, "length AS shortest", "start", "text")
+        return sifted.where("text IS NULL").drop("text").unionByName(_repeated_spans(parted, firsts, slack // 8))
 
     # Without slack an anchor is a whole window, so its stretches differ in nothing but their length.
     most = min(SHARD_BYTES >> 10, max_group_rows(pieces.sparkSession))
@@ -154,9 +164,8 @@ def _repeated_spans(pieces: DataFrame, slack: int) -> DataFrame:
     return members.selectExpr(*TEXT_KEY, f"inline(transform(spans, span -> {moved}))")
 
 
-def _wanted_stretches(pieces: DataFrame, slack: int) -> DataFrame:
+def _wanted_stretches(cores: DataFrame, slack: int) -> DataFrame:
     """By piece, the runs of windows that may have a partner: the ``heads`` and ``tails`` of those with one route."""
-    cores = pieces.selectExpr(*PIECE_KEY, "substr(text, 1, owned + shortest - 1) AS text")
     segments = Snapshot(map_batches(cores, partial(_cut, slack=slack), SEGMENT_SCHEMA))
     home = F.min(F.xxhash64(*TEXT_KEY, "shortest", F.expr(f"start DIV {HOME_BYTES}")))
     route = F.when(F.sum("places") <= FEW_PLACES, home).otherwise(F.col("anchor")).alias("route")
@@ -190,12 +199,12 @@ def _fetch(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
     return stretches.withColumn("label", label)
 
 
-def _index(stretches: DataFrame, size: int) -> DataFrame:
+def _index(stretches: DataFrame, size: int, kernel: Kernel, output: str) -> DataFrame:
     """Indexing costs far more than reading, so tasks are counted from the shards and not left to adaptive execution."""
     tasks = size // (SHARDS_PER_TASK * SHARD_BYTES) + stretches.sparkSession.sparkContext.defaultParallelism
     shard = F.pmod(F.hash("route"), tasks * (size // (tasks * SHARD_BYTES) + 1)).alias("shard")
     sharded = stretches.select(shard, *TEXT_KEY, *SHAPE, "text").repartitionById(tasks, "shard")
-    return materialize(map_gathered(sharded, ["shard"], _search, SPAN_SCHEMA).drop("shard"))
+    return materialize(map_gathered(sharded, ["shard"], kernel, output).drop("shard"))
 
 
 def _cut(batches: Iterable[pa.RecordBatch], slack: int) -> Iterator[pa.RecordBatch]:
@@ -214,13 +223,38 @@ def _cut(batches: Iterable[pa.RecordBatch], slack: int) -> Iterator[pa.RecordBat
 
 def _search(shard: pa.RecordBatch) -> dict[str, np.ndarray]:
     """The spans that the repeated windows of each length cover in each stretch."""
-    texts, (owned, shortest, longest) = Texts.of(shard["text"]), (shard[name].to_numpy() for name in SHAPE)
-    counted = {n: owned * ((shortest == n) | (longest == n)) for n in np.union1d(shortest, longest).tolist()}
-    found = []
-    for length, starts in repeated_starts(texts, counted):
-        row = np.searchsorted(texts.borders, starts, "right") - 1
-        row, starts, ends = _merged_by_row(row, starts - texts.borders[row], starts - texts.borders[row] + length)
-        found.append((row, np.full(len(row), length, np.int32), starts, ends))
+    texts = Texts.of(shard["text"])
+    found = repeated_starts(texts, _counted(shard))
+    return _span_columns(shard, [_covered(texts, length, starts, length) for length, starts in found])
+
+
+def _sift(shard: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """Like ``_search``. Further rows, those with a ``text``, are the runs of windows that equal no earlier one."""
+    texts, found, contents = Texts.of(shard["text"]), [], []
+    for length, repeated, first in repeated_and_first_starts(texts, _counted(shard)):
+        whole = first + length <= texts.borders[np.searchsorted(texts.borders, first, "right")]
+        spans, runs = _covered(texts, length, repeated, length), _covered(texts, length, first[whole], 1)
+        row, _, starts, ends = runs
+        bounds = zip(texts.borders[row] + starts, texts.borders[row] + ends + length - 1)
+        contents += [None] * len(spans[0]) + [texts.data[start:end].tobytes() for start, end in bounds]
+        found += [spans, runs]
+    return _span_columns(shard, found) | {"text": np.array(contents, dtype=object)}
+
+
+def _counted(shard: pa.RecordBatch) -> dict[int, np.ndarray]:
+    """For each length, the number of windows that each stretch answers for."""
+    owned, shortest, longest = (shard[name].to_numpy() for name in SHAPE)
+    return {n: owned * ((shortest == n) | (longest == n)) for n in np.union1d(shortest, longest).tolist()}
+
+
+def _covered(texts: Texts, length: int, starts: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
+    """The row, the window length, the start and the end of each run of bytes within ``reach`` of some starts."""
+    row = np.searchsorted(texts.borders, starts, "right") - 1
+    row, starts, ends = _merged_by_row(row, starts - texts.borders[row], starts - texts.borders[row] + reach)
+    return row, np.full(len(row), length, np.int32), starts, ends
+
+
+def _span_columns(shard: pa.RecordBatch, found: list[tuple[np.ndarray, ...]]) -> dict[str, np.ndarray]:
     row, *spans = map(np.concatenate, zip(*found))
     return {name: shard[name].to_numpy()[row] for name in TEXT_KEY} | dict(zip(["length", "start", "end"], spans))
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sidewise.llm import queries
+from sidewise.llm import queries, substrings
 from sidewise.llm.kernels import bwt
 from sidewise.llm.kernels.anchors import anchored_segments
 from sidewise.llm.kernels.bwt import END, common_prefixes, repeated_starts, suffix_array
@@ -99,6 +99,29 @@ def test_one_search_removes_at_one_length_and_reports_at_another(spark, rows, gr
         assert rows_of(remove_repeats(documents(spark, rows), 40, report_length=24)) == expected
 
 
+@pytest.fixture
+def common_passage(monkeypatch):
+    """Documents around one passage, and how many stretches lie wholly in it each time that anchors are chosen."""
+    passage = unique_prose(7, 60)[:70]
+    rows = [(key, f"{unique_prose(300 + key, 9)}{passage}{unique_prose(900 + key, 9)}") for key in range(400)]
+    fetched, fetch = [], substrings._fetch
+
+    def counting(pieces, wanted):
+        stretches = fetch(pieces, wanted)
+        fetched.append(sum(row.text in passage.encode() for row in stretches.collect()))
+        return stretches
+
+    monkeypatch.setattr(substrings, "_fetch", counting)
+    return rows, fetched
+
+
+def test_a_common_passage_is_not_cut_again_for_each_of_its_copies(spark, group_limit, common_passage):
+    rows, fetched = common_passage
+    with group_limit(100):
+        assert rows_of(remove_repeats(documents(spark, rows), 40)) == brute_force(rows, 40)
+    assert len(fetched) > 1 and sum(fetched[1:]) < len(rows)
+
+
 def test_nothing_is_removed_unless_the_interval_expansion_finds_it(spark, rows, monkeypatch):
     monkeypatch.setattr(bwt, "common_prefixes", lambda transform, limit: np.zeros(len(transform) + 1, int))
     assert not any(row.spans for row in remove_repeats(documents(spark, rows), 40).collect())
