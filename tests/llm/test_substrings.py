@@ -143,5 +143,13 @@ def test_stripping_keeps_characters_whole_and_drops_only_emptied_documents(spark
     assert rows_of(stripped.select("doc_id", "text")) == [(0, "ab"), (1, "cd"), (3, ""), (4, None), (5, "short")]
 
 
+def test_stripping_a_common_passage_does_not_cut_each_copy_again(spark, group_limit, common_passage):
+    rows, fetched = common_passage
+    with group_limit(100):
+        stripped = rows_of(strip_repeats(documents(spark, rows), 40).select("doc_id", "text"))
+    assert stripped == [(key, kept.decode(errors="ignore")) for key, *_, kept in brute_force(rows, 40)]
+    assert len(fetched) > 1 and sum(fetched[1:]) < len(rows)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
