@@ -11,10 +11,12 @@ from pyspark.sql.types import IntegralType
 
 BUCKET = "_bucket"
 
-# Each bucket costs a folder to list and a file to write, commit and open. That pays from some ten MB of matches on.
-EVENTS_PER_BUCKET, DEFAULT_EVENTS_PER_BUCKET = "spark.sidewise.eventsPerBucket", 16_384
+EVENTS_PER_BUCKET, DEFAULT_EVENTS_PER_BUCKET = "spark.sidewise.eventsPerBucket", 1_024
 MAX_BUCKETS, DEFAULT_MAX_BUCKETS = "spark.sidewise.maxBuckets", 4_096
 
+# Each bucket costs a folder to list and a file to write, commit and open, so a table known to be large gets wider ones.
+LARGE_EVENTS_PER_BUCKET = 16_384
+
 # An event has about this many matches, teams or fetches, so a bucket takes that many times more of their ids.
 KEYS_PER_EVENT = 256
 # Keys that don't count up by one: a day of seconds, five hours of the fetcher's clock, a sixteenth of all hashes.
@@ -33,11 +35,12 @@ class Bucketing:
     count: int = 1
 
     @classmethod
-    def suiting(cls, rows: DataFrame, keys: Sequence[str]) -> Bucketing:
+    def suiting(cls, rows: DataFrame, keys: Sequence[str], large: bool = False) -> Bucketing:
         """Rows change an event at a time, so they go by event where they have one, and else by their first key."""
         column = next((name for name in ("event_id", *keys) if keys and name in rows.columns), None)
         settings = rows.sparkSession.conf
-        events = int(settings.get(EVENTS_PER_BUCKET, str(DEFAULT_EVENTS_PER_BUCKET)))
+        usual = LARGE_EVENTS_PER_BUCKET if large else DEFAULT_EVENTS_PER_BUCKET
+        events = int(settings.get(EVENTS_PER_BUCKET, str(usual)))
         span = events if column == "event_id" else OTHER_SPANS.get(column, events * KEYS_PER_EVENT)
         return cls(column, span, int(settings.get(MAX_BUCKETS, str(DEFAULT_MAX_BUCKETS))))
 

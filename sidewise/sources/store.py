@@ -32,7 +32,7 @@ from sidewise.operators.concurrency import map_concurrently
 from sidewise.operators.fields import append_all, cast_up, conform, widen
 from sidewise.operators.scratch import Snapshot, materialize, new_folder
 from sidewise.operators.selection import Ids, having_id, id_table, without_keys
-from sidewise.operators.skew import Method
+from sidewise.operators.skew import Method, max_group_rows
 from sidewise.operators.versions import latest, newer_than
 from sidewise.sources.buckets import BUCKET, Bucketing
 from sidewise.sources.in_place import lie_together, split_in_place
@@ -185,11 +185,16 @@ class Table:
         return self._write(old, new, keys, rows, old.homes.keys(), F.count("*").alias("rows"), *totals)
 
     def import_rows(self, rows: DataFrame) -> Change:
-        """Like ``overwrite``, for rows that may be read twice. They are shuffled only if their buckets lie mixed."""
+        """Like ``overwrite``, for rows that are cheap to read several times.
+
+        A large table gets wider buckets, and is shuffled only if they lie mixed in the input.
+        """
+        if rows.count() <= max_group_rows(self.spark):
+            return self.overwrite(rows)
         old, keys = self.state(), ("id",)
-        new = State(old.generation + 1, rows.schema, Bucketing.suiting(rows, keys))
+        new = State(old.generation + 1, rows.schema, Bucketing.suiting(rows, keys, large=True))
         if not lie_together(rows, new.bucketing.of_row(rows)):
-            return self.overwrite(rows)
+            return self._write(old, new, keys, rows, old.homes.keys()).commit()
         return self._write(old, new, keys, rows.limit(0), old.homes.keys(), unmoved=rows).commit()
 
     def rebucket(self) -> Change:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sidewise import files, schemas
 from sidewise.ingest.batches import Batch
 from sidewise.ingest.loading import merge_responses
+from sidewise.operators.skew import MAX_GROUP_ROWS
 from sidewise.sources.buckets import EVENTS_PER_BUCKET, MAX_BUCKETS
 from sidewise.sources.store import Table
 from tests.fake_service import page
@@ -240,5 +241,6 @@ def test_pages_rewrite_their_own_buckets_and_those_of_moved_matches_and_search_o
 
 
 def test_thousands_of_small_events_do_not_scatter_over_many_small_files(spark, store):
-    games = store.table("games").overwrite(spark.range(60_000).selectExpr("id", "id AS event_id"))
-    assert len(games.after.inputFiles()) <= 4 and games.after.count() == 60_000
+    with session_settings(spark, {MAX_GROUP_ROWS: 50_000}):
+        store.import_tables({"games": spark.range(0, 60_000, 1, 1).selectExpr("id", "id AS event_id")})
+    assert len(store.read("games").inputFiles()) <= 4 and store.read("games").count() == 60_000
