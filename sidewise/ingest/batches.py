@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sidewise.ingest.flatten import FLATTENERS
 from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.versions import latest
+from sidewise.sources.in_place import latest_in_place
 from sidewise.sources.store import Change, Store
 
 FEED_ORIGIN = ("_seq",)
@@ -43,7 +44,7 @@ class Batch:
     @classmethod
     def of_records(cls, resource: str, records: DataFrame, origin: Sequence[str]) -> Batch:
         has_id = F.col("id").isNotNull()
-        return cls(resource, origin, latest(records.where(has_id), ["id"], origin), records.where(~has_id))
+        return cls(resource, origin, latest_in_place(records.where(has_id), ["id"], origin), records.where(~has_id))
 
     def narrowed(self, choose: Callable[[DataFrame], DataFrame]) -> Batch:
         """The batch with only some of its winners. Earlier versions play no part in the choice."""

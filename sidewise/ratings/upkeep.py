@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sidewise.operators.scratch import materialize
+from sidewise.operators.skew import measured_lookup
 from sidewise.ratings.power import rate_events
 from sidewise.ratings.sides import at_events
 from sidewise.sources.store import Change, Table
@@ -16,7 +16,7 @@ def commit_with_ratings(matches: Change, ratings: Table) -> DataFrame:
     A match that moves touches the event it left as well. That is known only while the merge is
     unpublished, so the ratings go first: after a stop between the two, the same call repairs both.
     """
-    touched = materialize(at_events(matches.batch.unionByName(matches.replaced)).select("event_id").distinct())
+    touched = measured_lookup(at_events(matches.batch.unionByName(matches.replaced)).select("event_id").distinct())
     ratings.prepare_merge(rate_events(matches.after_near(touched), touched), ["event_id"], stale=touched).commit()
     matches.commit()
     return touched

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 ALLOW_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+OPEN_OUTPUT_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ MAX_BUCKETS, DEFAULT_MAX_BUCKETS = "spark.sidewise.maxBuckets", 4_096
 
 # Each bucket costs a folder to list and a file to write, commit and open, so a table known to be large gets wider ones.
 LARGE_EVENTS_PER_BUCKET = 16_384
+# Beyond a few, its buckets grow rather than multiply, until each holds a few hundred MB.
+FEW_BUCKETS, FULL_BUCKET_ROWS = 8, 4_000_000
 
 # An event has about this many matches, teams or fetches, so a bucket takes that many times more of their ids.
 KEYS_PER_EVENT = 256
@@ -44,6 +47,14 @@ class Bucketing:
         span = events if column == "event_id" else OTHER_SPANS.get(column, events * KEYS_PER_EVENT)
         return cls(column, span, int(settings.get(MAX_BUCKETS, str(DEFAULT_MAX_BUCKETS))))
 
+    def sized_for(self, rows: DataFrame) -> Bucketing:
+        """With longer runs, if the rows would lie in many small buckets. A length that the session sets is kept."""
+        if rows.sparkSession.conf.get(EVENTS_PER_BUCKET, None):
+            return self
+        count, used = rows.agg(F.count("*"), F.count_distinct(self.of_row(rows))).first()
+        wanted = max(math.ceil(count / FULL_BUCKET_ROWS), FEW_BUCKETS)
+        return replace(self, span=self.span * max(math.ceil(used / wanted), 1))
+
     def of_row(self, rows: DataFrame) -> Column:
         """The bucket of each of the rows."""
         return self.of_value(f"`{self.column}`") if self.column in rows.columns else F.lit(0)

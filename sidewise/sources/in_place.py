@@ -1,12 +1,17 @@
-"""Keeping a large table's rows out of shuffles when they lie together by bucket already."""
+"""Keeping a large table's rows out of shuffles and sorts, so that only their keys move or spill."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.operators.scratch import Snapshot
 from sidewise.operators.skew import max_group_rows
+from sidewise.operators.versions import latest
+from sidewise.session import OPEN_OUTPUT_FILES, borrowed_setting
 
 # Where a task's worth of rows lies in more files than this, a shuffle is welcome: it joins them.
 MAX_FILES_PER_TASK = 20
@@ -14,6 +19,11 @@ MAX_FILES_PER_TASK = 20
 # A mark stands for up to 64 rows.
 MAX_BROADCAST_MARKS = 1_500_000
 
+# Each open file holds a row group in memory, so these two bound what a task needs for writing.
+MAX_OPEN_FILES, ROW_GROUP_BYTES = 40, 4 << 20
+
+_POSITION = ("_file", "_word", "_bit")
+
 
 def lie_together(rows: DataFrame, bucket: Column) -> bool:
     """Whether the rows are many, and would make files of a good size if each task wrote its own by bucket."""
@@ -21,6 +31,16 @@ def lie_together(rows: DataFrame, bucket: Column) -> bool:
     return _worth_leaving(rows, *files.agg(F.count("*"), F.approx_count_distinct("file")).first())
 
 
+def write_in_place(rows: DataFrame, column: str, folder: str) -> None:
+    """Append rows to a folder that is partitioned by a column, in the order in which they come.
+
+    Spark would first sort each task's rows by that column, and a full split of them spills. Here a task
+    keeps a file open for each value instead, and sorts only what is left once it has ``MAX_OPEN_FILES``.
+    """
+    with borrowed_setting(rows.sparkSession, OPEN_OUTPUT_FILES, str(MAX_OPEN_FILES)):
+        rows.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(column).parquet(folder)
+
+
 def split_in_place(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame] | None:
     """The semi join and the anti join of a Parquet scan with some keys, neither of which shuffles its rows.
 
@@ -29,19 +49,49 @@ def split_in_place(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataF
     """
     if not _worth_leaving(stored, stored.count(), len(stored.inputFiles())):
         return None
-    located = stored.selectExpr(
+    located = _located(stored)
+    marks = _marks(located.join(keys, keys.columns, "left_semi"))
+    return _split(located, marks) if marks else None
+
+
+def latest_in_place(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Like ``latest``, for rows that are cheap to read several times.
+
+    Of a large Parquet scan only keys and versions are sorted and shuffled, and the winners are picked by position.
+    """
+    try:
+        located = _located(rows)
+    except AnalysisException:
+        return latest(rows, keys, version)
+    if rows.count() > max_group_rows(rows.sparkSession) and (marks := _marks(latest(located, keys, version))):
+        winners, _ = _split(located, marks)
+        # Rows that were multiplied after the scan share a position, which then does not tell winners from losers.
+        if winners.count() == marks.totals["hits"]:
+            return winners
+    return latest(rows, keys, version)
+
+
+def _located(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr(
         "*",
         "xxhash64(_metadata.file_path) AS _file",
         "_metadata.row_index DIV 64 AS _word",
         "int(_metadata.row_index % 64) AS _bit",
     )
-    hits = located.join(keys, keys.columns, "left_semi").groupBy("_file", "_word")
-    marks = Snapshot(hits.agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _hits")), F.count("*").alias("rows"))
-    if marks.totals["rows"] > MAX_BROADCAST_MARKS:
-        return None
-    marked = located.join(F.broadcast(marks.rows), ["_file", "_word"], "left")
+
+
+def _marks(hits: DataFrame) -> Snapshot | None:
+    """The positions of some located rows as bits, or None if they are too many to broadcast."""
+    bits = F.expr("bit_or(shiftleft(1L, _bit)) AS _hits")
+    words = hits.groupBy("_file", "_word").agg(bits, F.count("*").alias("_count"))
+    marks = Snapshot(words, F.count("*").alias("rows"), F.sum("_count").alias("hits"))
+    return marks if marks.totals["rows"] <= MAX_BROADCAST_MARKS else None
+
+
+def _split(located: DataFrame, marks: Snapshot) -> tuple[DataFrame, DataFrame]:
+    marked = located.join(F.broadcast(marks.rows.drop("_count")), ["_file", "_word"], "left")
     is_hit = F.expr("bit_get(coalesce(_hits, 0L), _bit) = 1")
-    columns = [f"`{name}`" for name in stored.columns]
+    columns = [f"`{name}`" for name in located.columns if name not in _POSITION]
     return marked.where(is_hit).select(*columns), marked.where(~is_hit).select(*columns)
 
 

@@ -35,7 +35,7 @@ from sidewise.operators.selection import Ids, having_id, id_table, without_keys
 from sidewise.operators.skew import Method, max_group_rows
 from sidewise.operators.versions import latest, newer_than
 from sidewise.sources.buckets import BUCKET, Bucketing
-from sidewise.sources.in_place import lie_together, split_in_place
+from sidewise.sources.in_place import lie_together, split_in_place, write_in_place
 
 GENERATION = "_generation"
 DESCRIPTION = "_table.json"
@@ -192,7 +192,7 @@ class Table:
         if rows.count() <= max_group_rows(self.spark):
             return self.overwrite(rows)
         old, keys = self.state(), ("id",)
-        new = State(old.generation + 1, rows.schema, Bucketing.suiting(rows, keys, large=True))
+        new = State(old.generation + 1, rows.schema, Bucketing.suiting(rows, keys, large=True).sized_for(rows))
         if not lie_together(rows, new.bucketing.of_row(rows)):
             return self._write(old, new, keys, rows, old.homes.keys()).commit()
         return self._write(old, new, keys, rows.limit(0), old.homes.keys(), unmoved=rows).commit()
@@ -224,7 +224,9 @@ class Table:
             touched |= self._others_holding(old, going, touched)
         if not touched:
             return Change(self, old, new, self._draft(), keys, totals=staged.totals, brought=lambda: staged.rows)
-        change = self._rewrite(old, new, touched, going, lambda _: staged.rows)
+        large = staged.totals["rows"] > max_group_rows(self.spark)
+        together = large and lie_together(staged.rows, new.bucketing.of_row(batch))
+        change = self._rewrite(old, new, touched, going, lambda _: staged.rows, together)
         marked = change.marked if stale is None else None
         return replace(change, totals=staged.totals, brought=lambda: staged.rows, marked=marked)
 
@@ -319,13 +321,24 @@ class Table:
         return _listed(buckets)
 
     def _rewrite(
-        self, old: State, new: State, buckets: Collection[int], going: DataFrame, successors: Method
+        self,
+        old: State,
+        new: State,
+        buckets: Collection[int],
+        going: DataFrame,
+        successors: Method,
+        together: bool = False,
     ) -> Change:
-        """Write some buckets anew, with the stored rows whose keys are ``going`` replaced by their ``successors``."""
+        """Write some buckets anew, with the stored rows whose keys are ``going`` replaced by their ``successors``.
+
+        Where the kept rows need no shuffle, successors that lie ``together`` need none either.
+        """
         stored, keys = self._rows_in(new, buckets), going.columns
         if split := split_in_place(stored, going):
             gone, kept = split
-            return replace(self._write(old, new, keys, successors(gone), buckets, unmoved=kept), marked=gone)
+            coming = successors(gone)
+            moved, unmoved = (coming.limit(0), append_all([kept, coming])) if together else (coming, kept)
+            return replace(self._write(old, new, keys, moved, buckets, unmoved=unmoved), marked=gone)
         gone, kept = (stored.join(going, keys, how) for how in ("left_semi", "left_anti"))
         return self._write(old, new, keys, append_all([successors(gone), kept]), buckets)
 
@@ -341,20 +354,24 @@ class Table:
     ) -> Change:
         """Write rows in place of some buckets. Spark splits a large bucket over tasks and gives small ones to one.
 
-        Further rows that are ``unmoved`` are written by the tasks that read them. Files are sorted, so that
-        Parquet's own statistics serve filters on events and keys.
+        They are sorted, so that Parquet's own statistics serve filters on events and keys. Further rows that
+        are ``unmoved`` are written by the tasks that read them, and keep the order that they have.
         """
 
         def with_bucket(some: DataFrame) -> DataFrame:
             some = conform(some, new.schema)
             return some.withColumn(BUCKET, new.bucketing.of_row(some))
 
+        def observed(some: DataFrame) -> DataFrame:
+            return some.observe(observation, *totals) if totals else some
+
         draft, observation, placed = self._draft(), Observation(), with_bucket(rows).hint("rebalance", BUCKET)
-        if unmoved is not None:
-            placed = placed.unionByName(with_bucket(unmoved))
-        observed = placed.observe(observation, *totals) if totals else placed
-        order = [name for name in dict.fromkeys([new.bucketing.column, *keys]) if name in new.schema.names]
-        observed.sortWithinPartitions(BUCKET, *order).write.mode("append").partitionBy(BUCKET).parquet(draft.path)
+        order = [BUCKET, *(name for name in dict.fromkeys([new.bucketing.column, *keys]) if name in new.schema.names)]
+        if unmoved is None:
+            observed(placed).sortWithinPartitions(*order).write.mode("append").partitionBy(BUCKET).parquet(draft.path)
+        else:
+            whole = placed.sortWithinPartitions(*order).unionByName(with_bucket(unmoved))
+            write_in_place(observed(whole), BUCKET, draft.path)
 
         written = {int(path.rpartition("=")[2]) for path in files.matching(self.spark, f"{draft.path}/{BUCKET}=*")}
         emptied = (old.homes.keys() & replacing) - written
