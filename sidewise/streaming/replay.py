@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidewise.operators.scratch import new_folder
+from sidewise.sources.in_place import write_in_place
 
 
 def replay(rows: DataFrame, spread_by: str, batches: int = 3) -> DataFrame:
@@ -16,7 +17,7 @@ def replay(rows: DataFrame, spread_by: str, batches: int = 3) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "replay").path
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(spread_by), F.lit(batches)))
-    dealt.write.mode("append").partitionBy("delivery").parquet(folder)
+    write_in_place(dealt, "delivery", folder)
     file_count = len(spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True).inputFiles())
     if not file_count:
         # One empty file makes one empty batch, so that the stream still creates its tables.

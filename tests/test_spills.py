@@ -7,10 +7,14 @@ from pyspark.sql import DataFrameWriter
 
 from sidewise import schemas
 from sidewise.ingest.batches import Batch
+from sidewise.ingest.colors import ANY_SHAPE
+from sidewise.ingest.loading import merge_responses
 from sidewise.operators.skew import MAX_GROUP_ROWS
 from sidewise.ratings.upkeep import commit_with_ratings
 from sidewise.sources.buckets import EVENTS_PER_BUCKET, LARGE_EVENTS_PER_BUCKET
-from tests.support import frame, matches_frame, rows_of, session_settings, shuffled_columns
+from sidewise.streaming.replay import replay
+from tests.fake_service import page
+from tests.support import alliance, frame, matches_frame, rows_of, session_settings, shuffled_columns
 
 
 @pytest.fixture
@@ -111,3 +115,19 @@ def test_the_matches_of_touched_events_are_picked_without_a_shuffle(spark, store
     commit_with_ratings(merge, store.table("ratings"))
     assert not any("red_score" in columns for columns in moved)
     assert rows_of(store.read("ratings").select("team_id", "opr")) == [(1, 30.0), (2, 60.0)]
+
+
+def test_a_replay_lands_its_rows_without_spilling_them(spark):
+    rows = spark.range(0, 400, 1, 2).selectExpr("id AS response_id", "'body ' || id AS body")
+    assert spilled_bytes(spark, lambda: replay(rows, "response_id")) == 0
+
+
+def test_pages_widen_a_large_table_without_spilling_the_matches_that_stay(spark, store):
+    records = [{"id": 150, "event": {"id": 39}, "alliances": [alliance("green", 9, 71)]}]
+    response = {"response_id": 1, "resource": "matches", "status": 200, "body": page(records)}
+    responses = frame(spark, schemas.RESPONSES, [response])
+    with session_settings(spark, {MAX_GROUP_ROWS: 100}):
+        table = store.table("matches").overwrite(games(spark, "old")).table
+        assert spilled_bytes(spark, lambda: merge_responses(store, responses, ANY_SHAPE)) == 0
+    expected = [(150, 39, None, 71) if key == 150 else (key, key % 40, "old", None) for key in range(400)]
+    assert rows_of(table.read().select("id", "event_id", "note", "green_0_id")) == expected
