@@ -29,12 +29,16 @@ from sidewise.operators.ordered import running
 from sidewise.operators.scratch import Snapshot, materialize, scratch_scope
 from sidewise.operators.selection import having_id
 from sidewise.sources.buckets import Bucketing
+from sidewise.sources.in_place import write_in_place
 from sidewise.sources.landing import land_responses, read_landed
 from sidewise.sources.service import PASSING_STATUSES, PATH, Service
 from sidewise.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Unpacked rows are partitioned by where they go: to a table, to the quarantine or, as null, nowhere.
+_TARGET, _QUARANTINE = "_target", "quarantine"
+
 
 def fetch_pending(
     requests: DataFrame, landing: str, service: Service, page_size: int = PAGE_SIZE, retry: bool = True
@@ -143,8 +147,8 @@ def merge_responses(store: Store, responses: DataFrame, shape: MatchShape = STAN
     """Merge the records on good pages into the four tables; quarantine bad responses and records without id.
 
     A stored row remembers the page it came from and gives way only to a later one, so responses may
-    be merged in any order and more than once. Each body is parsed once, and a table for which
-    there are no records is left alone, as is the quarantine if all is sound.
+    be merged in any order and more than once. Each body is parsed once, and each table reads only its own
+    records. One for which there are none is left alone, as is the quarantine if all is sound.
 
     A ``shape`` that follows the records is taken from all versions of a match, those that lose included,
     so the table ends with the same columns however the responses are cut into batches.
@@ -153,28 +157,36 @@ def merge_responses(store: Store, responses: DataFrame, shape: MatchShape = STAN
     decoded = {name: F.when(F.col("resource") == name, decoded_record(name)) for name in schemas.TABLES}
     states = {name: store.table(name).state() for name in schemas.TABLES}
     buckets = (_buckets_of_records(name, state.bucketing).alias(name) for name, state in states.items())
-    rejects = F.count_if(F.col("fault").isNotNull() | F.col("position").isNotNull() & ~has_id).alias("rejects")
+    is_reject = F.col("fault").isNotNull() | F.col("position").isNotNull() & ~has_id
+    target = F.when(is_reject, _QUARANTINE).when(has_id & F.col("resource").isin(*schemas.TABLES), F.col("resource"))
+    rejects = F.count_if(is_reject).alias("rejects")
+    oldest = F.when(F.count("response_id") == F.count("*"), F.min("response_id")).alias("oldest")
     with repeated_keys_allowed(responses):
         rows = unpack_responses(responses).withColumns({**decoded, "record": F.when(~has_id, F.to_json("record"))})
-        unpacked = Snapshot(rows, *buckets, rejects)
+        unpacked = Snapshot(rows.withColumn(_TARGET, target), *buckets, rejects, oldest, write=_write_by_target)
 
     def merge(resource: str) -> None:
         if unpacked.totals[resource] or not states[resource].generation:
-            records = unpacked.rows.where(has_id & (F.col("resource") == resource))
-            records = records.select(*page_origin(), f"{resource}.*")
+            records = unpacked.rows.where(F.col(_TARGET) == resource).select(*page_origin(), f"{resource}.*")
             options = shape.settled(records) if resource == "matches" else {}
             flat = FLATTENERS[resource](records, PAGE_ORIGIN, **options)
-            store.table(resource).prepare_newest(flat, ["id"], PAGE_ORIGIN, unpacked.totals[resource]).commit()
+            store.table(resource).prepare_newest(
+                flat, ["id"], PAGE_ORIGIN, unpacked.totals[resource], unpacked.totals["oldest"]
+            ).commit()
 
     def set_aside() -> None:
         quarantines = map(store.quarantine, (BAD_RESPONSES, BAD_RECORDS))
         if unpacked.totals["rejects"] or not all(table.exists() for table in quarantines):
-            quarantine_rejects(unpacked.rows, store)
+            quarantine_rejects(unpacked.rows.where(F.col(_TARGET) == _QUARANTINE), store)
 
     merges = (partial(merge, resource) for resource in schemas.TABLES)
     run_concurrently(store.spark, *merges, set_aside)
 
 
+def _write_by_target(rows: DataFrame, folder: str) -> None:
+    write_in_place(rows, _TARGET, folder)
+
+
 def _buckets_of_records(resource: str, bucketing: Bucketing) -> Column:
     """An aggregate: the buckets in which the flat rows of a resource's decoded records belong."""
     is_loaded = bucketing.column in schemas.TABLES[resource].names

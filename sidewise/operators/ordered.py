@@ -20,15 +20,16 @@ def running(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     lags: Mapping[str, tuple[Column, int]] | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Walk through each group in ``order``, which should tell all its rows apart, and add columns.
 
     ``number`` names the row number, counted from 1. ``sums`` and ``maxima`` map new names to values
     accumulated up to and including the row; ``lags`` map them to a value so many rows earlier, or
-    later if negative. With no keys, the walk goes over the whole table.
+    later if negative. With no keys, the walk goes over the whole table. For ``sizes``, see ``by_group_size``.
     """
     walk = _Walk(keys, order, number, sums or {}, maxima or {}, lags or {})
-    return by_group_size(rows, keys, walk.in_windows, walk.in_slices)
+    return by_group_size(rows, keys, walk.in_windows, walk.in_slices, sizes=sizes)
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str, tie: float = 0) -> DataFrame:

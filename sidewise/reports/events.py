@@ -12,7 +12,7 @@ from sidewise.operators.ordered import rank_descending, running
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import Ids, having_id
 from sidewise.ratings.power import RATINGS, rate_events
-from sidewise.ratings.sides import at_events, playing_order
+from sidewise.ratings.sides import at_events, event_counts, playing_order
 from sidewise.schemas import STANDING_COLUMNS
 
 # For each chart, the columns that give a point's x, y and size.
@@ -28,10 +28,20 @@ _SCHEDULE_COLUMNS = (
 
 
 class EventReport:
-    """The tables that sum up the chosen events, or all. Asked for together, they share one solution."""
-
-    def __init__(self, matches: DataFrame, teams: DataFrame, rankings: DataFrame, events: Ids | None = None):
-        self._matches, self._teams, self._events = matches, teams, events
+    """The tables that sum up the chosen events, or all. Asked for together, they share one solution.
+
+    Given the matches' ``event_counts``, they don't count them again.
+    """
+
+    def __init__(
+        self,
+        matches: DataFrame,
+        teams: DataFrame,
+        rankings: DataFrame,
+        events: Ids | None = None,
+        counts: DataFrame | None = None,
+    ):
+        self._matches, self._teams, self._events, self._counts = matches, teams, events, counts
         self._rankings = having_id(rankings, "event_id", events)
         self._ratings: DataFrame | None = None
 
@@ -41,7 +51,7 @@ class EventReport:
         return {
             "summary": self.summary(),
             "leaderboard": self.leaderboard(),
-            "schedule": schedule(having_id(self._matches, "event_id", self._events)),
+            "schedule": schedule(having_id(self._matches, "event_id", self._events), self._counts),
             "standings": standings(self._rankings),
             "series": self.chart_series(),
         }
@@ -75,13 +85,14 @@ class EventReport:
     def _named_ratings(self) -> DataFrame:
         """Teams that are not stored drop out only here, after they have taken part in the solution."""
         names = self._teams.select(F.col("id").alias("team_id"), "number", team_label().alias("team_name"))
-        return rate_events(self._matches, self._events).join(names, "team_id")
+        return rate_events(self._matches, self._events, self._counts).join(names, "team_id")
 
 
-def schedule(matches: DataFrame) -> DataFrame:
-    """Each event's matches in playing order, with teams and scores."""
+def schedule(matches: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Each event's matches in playing order, with teams and scores. Their ``event_counts`` spare a pass."""
     listed = at_events(matches).select("id", "event_id", "round", "matchnum", *_SCHEDULE_COLUMNS)
-    return running(listed, ["event_id"], playing_order(), "position").select(
+    sizes = None if counts is None else counts.select("event_id", "match_count")
+    return running(listed, ["event_id"], playing_order(), "position", sizes=sizes).select(
         F.col("id").alias("match_id"), "event_id", "position", *_SCHEDULE_COLUMNS
     )
 
@@ -100,9 +111,14 @@ def directory(events: DataFrame) -> DataFrame:
     return numbered.select("id", "position", "name", "start", event_label().alias("label"))
 
 
-def match_detail(matches: DataFrame, events: DataFrame, chosen: Ids | None) -> DataFrame:
-    """The whole match rows of the chosen stored events. One without matches gives a single marker row."""
-    counts = matches.groupBy("event_id").agg(F.count("*").alias("match_count"))
+def match_detail(
+    matches: DataFrame, events: DataFrame, chosen: Ids | None, counts: DataFrame | None = None
+) -> DataFrame:
+    """The whole match rows of the chosen stored events. One without matches gives a single marker row.
+
+    The matches' ``event_counts``, if given, spare a pass over them.
+    """
+    counts = event_counts(matches) if counts is None else counts
     wanted = materialize(
         having_id(events, "id", chosen)
         .select(F.col("id").alias("event_id"))

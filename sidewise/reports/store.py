@@ -10,25 +10,31 @@ from pyspark.sql import functions as F
 from sidewise import schemas
 from sidewise.ingest.colors import stored_seats
 from sidewise.operators.concurrency import run_concurrently
+from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import Ids, having_id
 from sidewise.operators.skew import lookup_join
+from sidewise.ratings.sides import event_counts
 from sidewise.reports.events import EventReport, directory, match_detail
 from sidewise.reports.exports import export_tables
 from sidewise.reports.totals import team_totals
 from sidewise.sources.store import Store
 
 
-def store_reports(store: Store, chosen: Ids | None = None) -> dict[str, DataFrame]:
+def store_reports(store: Store, chosen: Ids | None = None, counts: DataFrame | None = None) -> dict[str, DataFrame]:
     """The event directory and the ranking summary, and for the chosen events or all their match detail,
-    summary, leaderboard, schedule, standings and chart series. Those open only the chosen events' buckets."""
+    summary, leaderboard, schedule, standings and chart series. Those open only the chosen events' buckets.
+
+    All share one count of the matches. A caller that needs it too gives the ``event_counts`` of the stored ones.
+    """
     events, teams, matches, rankings = store.read_all(*schemas.TABLES, events=chosen).values()
     all_rankings = rankings if chosen is None else store.read("rankings")
+    counts = materialize(event_counts(matches)) if counts is None else counts
     per_event, listed, totals, detail = run_concurrently(
         store.spark,
-        EventReport(matches, teams, rankings, chosen).tables,
+        EventReport(matches, teams, rankings, chosen, counts).tables,
         lambda: directory(events),
         lambda: team_totals(all_rankings),
-        lambda: match_detail(matches, events, chosen),
+        lambda: match_detail(matches, events, chosen, counts),
     )
     return {"event_directory": listed, "ranking_summary": totals, "match_detail": detail, **per_event}
 
@@ -46,19 +52,23 @@ def event_extract(store: Store, chosen: Ids | None = None) -> dict[str, DataFram
     return tables | {"events": events, "teams": teams}
 
 
-def deliver_reports(store: Store, folder: str, chosen: Ids | None = None) -> dict[str, DataFrame]:
+def deliver_reports(
+    store: Store, folder: str, chosen: Ids | None = None, counts: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Export the reports to subfolders of their names, in one switch from the earlier ones; return them as written."""
-    reports = store_reports(store, chosen)
+    reports = store_reports(store, chosen, counts)
     export_tables(reports, folder)
     return {name: store.spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in reports.items()}
 
 
-def overview(reports: Mapping[str, DataFrame], matches: DataFrame) -> DataFrame:
-    """Each row of the event summary beside its event's place in the directory and its team's in the ranking summary."""
+def overview(reports: Mapping[str, DataFrame], counts: DataFrame) -> DataFrame:
+    """Each row of the event summary beside its event's place in the directory and its team's in the ranking summary.
+
+    ``counts`` are the ``event_counts`` of the matches that the reports were made from.
+    """
     listed = reports["event_directory"].selectExpr(
         "id AS event_id", "label AS event_label", "position AS event_position"
     )
-    counts = matches.groupBy("event_id").agg(F.count("*").alias("match_count"))
     events = counts.join(listed, "event_id", "left")
     # Structs compare equal even where their fields are null.
     totals = reports["ranking_summary"].selectExpr(

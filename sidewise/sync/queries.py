@@ -17,7 +17,9 @@ from sidewise.ingest.colors import stored_seats
 from sidewise.ingest.loading import list_unfinished
 from sidewise.ingest.recording import RecordedService
 from sidewise.operators.fields import append_all, append_labelled, conform
+from sidewise.operators.scratch import materialize
 from sidewise.plans.freshness import FetchWindow
+from sidewise.ratings.sides import event_counts
 from sidewise.reports.catalog import control_totals, row_origins
 from sidewise.reports.store import deliver_reports, overview
 from sidewise.sources.dataset import Dataset
@@ -112,7 +114,8 @@ def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data.working_copy(*schemas.TABLES)
     refresh(store, FeedUpstream(data), SNAPSHOT_SETTINGS)
     backfill(store, data.feed("matches"))
-    return overview(deliver_reports(store, f"{store.root}/reports"), store.read("matches"))
+    counts = materialize(event_counts(store.read("matches")))
+    return overview(deliver_reports(store, f"{store.root}/reports", counts=counts), counts)
 
 
 def fetch_teams_for_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,16 @@ def shuffled_columns(result):
     return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
 
 
+def rows_read(spark, action):
+    """How many rows an action reads from files."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def session_settings(spark, settings):
     earlier = {key: spark.conf.get(key, None) for key in settings}
