@@ -72,15 +72,7 @@ class EventReport:
 
     def chart_series(self) -> DataFrame:
         """The points of the charts that compare average points, rank and rating. Sizes are never negative."""
-        points = ", ".join(
-            f"'{series}', double({x}), double({y}), if({size} < 0, 0D, {size})"
-            for series, (x, y, size) in CHARTS.items()
-        )
-        return (
-            self.summary()
-            .selectExpr("*", f"stack({len(CHARTS)}, {points}) AS (series, x, y, size)")
-            .selectExpr("ranking_id", "series", "event_id", "team_id", "team_name AS label", "x", "y", "size")
-        )
+        return chart_points(self.summary())
 
     def _named_ratings(self) -> DataFrame:
         """Teams that are not stored drop out only here, after they have taken part in the solution."""
@@ -88,6 +80,15 @@ class EventReport:
         return rate_events(self._matches, self._events, self._counts).join(names, "team_id")
 
 
+def chart_points(summary: DataFrame) -> DataFrame:
+    """For each row of an event summary, its point in each of the ``CHARTS``."""
+    points = ", ".join(
+        f"'{series}', double({x}), double({y}), if({size} < 0, 0D, {size})" for series, (x, y, size) in CHARTS.items()
+    )
+    stacked = summary.selectExpr("*", f"stack({len(CHARTS)}, {points}) AS (series, x, y, size)")
+    return stacked.selectExpr("ranking_id", "series", "event_id", "team_id", "team_name AS label", "x", "y", "size")
+
+
 def schedule(matches: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Each event's matches in playing order, with teams and scores. Their ``event_counts`` spare a pass."""
     listed = at_events(matches).select("id", "event_id", "round", "matchnum", *_SCHEDULE_COLUMNS)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,14 @@ class ForeignFilesError(FileExistsError):
     """The folder for an export holds something that no export has put there."""
 
 
+@dataclass(frozen=True)
+class Derived:
+    """A table that is made from the written files of the export's table ``source``, which is thus computed once."""
+
+    source: str
+    make: Callable[[DataFrame], DataFrame]
+
+
 def for_reading(table: DataFrame) -> DataFrame:
     """A table with its ids as plain digits and its main times like '5 Jan 2024, 3:04 pm'."""
     formatted = {name: F.col(name).cast("string") for name in ID_COLUMNS if name in table.columns}
@@ -45,9 +54,15 @@ def export(rows: DataFrame, folder: str, file_format: str = "parquet") -> int:
     return export_tables({ONLY_TABLE: rows}, folder, file_format)[ONLY_TABLE]
 
 
-def export_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, int]:
+def export_tables(
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    file_format: str = "parquet",
+    derived: Mapping[str, Derived] | None = None,
+) -> dict[str, int]:
     """Export each table to the subfolder of its name, all in one switch, and return the row counts.
 
+    The ``derived`` tables are written last, and take the place of any table of the same name.
     A folder that holds files of others is refused, since they would move with it.
     """
     if not tables:
@@ -56,15 +71,23 @@ def export_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str
     folder = files.full_path(spark, folder)
     _refuse_foreign_files(spark, folder)
     draft = files.OwnFolder(spark, f"{posixpath.dirname(folder)}/_drafts", "export")
+    options, derived = JSON_OPTIONS if file_format == "json" else {}, derived or {}
 
-    def write(name: str) -> int:
+    def write(name: str, rows: DataFrame) -> int:
         counter = Observation()
-        writer = tables[name].observe(counter, F.count("*").alias("rows")).write.mode("append").format(file_format)
-        writer.options(**JSON_OPTIONS if file_format == "json" else {}).save(f"{draft.path}/{name}")
+        writer = rows.observe(counter, F.count("*").alias("rows")).write.mode("append").format(file_format)
+        writer.options(**options).save(f"{draft.path}/{name}")
         return counter.get["rows"]
 
+    def write_all(some: Mapping[str, DataFrame]) -> dict[str, int]:
+        return dict(zip(some, map_concurrently(spark, lambda name: write(name, some[name]), some)))
+
+    def written(name: str) -> DataFrame:
+        return spark.read.load(f"{draft.path}/{name}", file_format, tables[name].schema, **options)
+
     try:
-        counts = dict(zip(tables, map_concurrently(spark, write, tables)))
+        counts = write_all({name: rows for name, rows in tables.items() if name not in derived})
+        counts |= write_all({name: table.make(written(table.source)) for name, table in derived.items()})
         files.write_text(spark, f"{draft.path}/{MANIFEST}", json.dumps({"format": file_format, "rows": counts}))
         _switch(spark, draft, folder)
     except Exception:

@@ -14,8 +14,8 @@ from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import Ids, having_id
 from sidewise.operators.skew import lookup_join
 from sidewise.ratings.sides import event_counts
-from sidewise.reports.events import EventReport, directory, match_detail
-from sidewise.reports.exports import export_tables
+from sidewise.reports.events import EventReport, chart_points, directory, match_detail
+from sidewise.reports.exports import Derived, export_tables
 from sidewise.reports.totals import team_totals
 from sidewise.sources.store import Store
 
@@ -57,7 +57,7 @@ def deliver_reports(
 ) -> dict[str, DataFrame]:
     """Export the reports to subfolders of their names, in one switch from the earlier ones; return them as written."""
     reports = store_reports(store, chosen, counts)
-    export_tables(reports, folder)
+    export_tables(reports, folder, derived={"series": Derived("summary", chart_points)})
     return {name: store.spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in reports.items()}
 
 
