@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sidewise.ingest.flatten import FLATTENERS
 from sidewise.operators.concurrency import run_concurrently
+from sidewise.operators.scratch import materialize
 from sidewise.operators.versions import latest
 from sidewise.sources.in_place import latest_in_place
 from sidewise.sources.store import Change, Store
@@ -69,4 +70,8 @@ class Batch:
 
     def set_aside(self, store: Store) -> None:
         """Quarantine the records without id."""
-        store.set_aside(f"{self.resource}_without_id", self.without_id.distinct(), self.origin)
+        name, records = f"{self.resource}_without_id", self.without_id.distinct()
+        # A table of several buckets reads new rows twice, and each time they would be sought among all records.
+        if len(store.quarantine(name).state().homes) > 1:
+            records = materialize(records)
+        store.set_aside(name, records, self.origin)
