@@ -236,7 +236,8 @@ class Table:
             return Change(self, old, new, self._draft(), keys, totals=staged.totals, brought=lambda: staged.rows)
         large = staged.totals["rows"] > max_group_rows(self.spark)
         together = large and lie_together(staged.rows, new.bucketing.of_row(batch))
-        change = self._rewrite(old, new, touched, going, lambda _: staged.rows, together)
+        key_count = staged.totals["rows"] if stale is None else None
+        change = self._rewrite(old, new, touched, going, lambda _: staged.rows, together, key_count)
         marked = change.marked if stale is None else None
         return replace(change, totals=staged.totals, brought=lambda: staged.rows, marked=marked)
 
@@ -350,13 +351,15 @@ class Table:
         going: DataFrame,
         successors: Method,
         together: bool = False,
+        key_count: int | None = None,
     ) -> Change:
         """Write some buckets anew, with the stored rows whose keys are ``going`` replaced by their ``successors``.
 
         Where the kept rows need no shuffle, successors that lie ``together`` need none either.
+        For ``key_count``, see ``split_in_place``.
         """
         stored, keys = self._rows_in(new, buckets), going.columns
-        if split := split_in_place(stored, going, old.size_of(buckets)):
+        if split := split_in_place(stored, going, old.size_of(buckets), key_count):
             gone, kept = split
             coming = successors(gone)
             moved, unmoved = (coming.limit(0), append_all([kept, coming])) if together else (coming, kept)
