@@ -17,6 +17,7 @@ from sidewise.ratings.sides import event_counts
 from sidewise.reports.events import EventReport, chart_points, directory, match_detail
 from sidewise.reports.exports import Derived, export_tables
 from sidewise.reports.totals import team_totals
+from sidewise.session import FREE_SHUFFLE_FILES, borrowed_setting
 from sidewise.sources.store import Store
 
 
@@ -57,7 +58,9 @@ def deliver_reports(
 ) -> dict[str, DataFrame]:
     """Export the reports to subfolders of their names, in one switch from the earlier ones; return them as written."""
     reports = store_reports(store, chosen, counts)
-    export_tables(reports, folder, derived={"series": Derived("summary", chart_points)})
+    # Nothing reads a report's shuffles once it is written, but Spark would keep them until it collects its garbage.
+    with borrowed_setting(store.spark, FREE_SHUFFLE_FILES, "true"):
+        export_tables(reports, folder, derived={"series": Derived("summary", chart_points)})
     return {name: store.spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in reports.items()}
 
 
