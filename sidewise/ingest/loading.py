refresh_stream: read each large table once per batch

Symptom: Each batch scanned all stored matches and rankings twice, to find the replaced rows and then to copy the others.
Evidence: On 0.09 GB the six extra searches read 5.8 million of the job's 21,434,070 rows; it had 90 scans, 117 stages and 54 exchanges.
Fix: Records are counted per table while the pages are parsed, so a batch of up to 100,000 is merged in the copying pass alone. Larger batches are merged as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2278 -> 1895 s, shuffle 1.01 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 5.60 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 71 -> 83 MB; at 6 GB of input CPU 8879 -> 7317 s, shuffle 5.83 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 50.46 -> 33.84 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 253 -> 248 MB; with hot keys, at 1 GB of input CPU 2211 -> 2243 s, shuffle 1.00 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 5.96 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 82 -> 82 MB.

@@ -161,17 +161,20 @@ def merge_responses(store: Store, responses: DataFrame, shape: MatchShape = STAN
     target = F.when(is_reject, _QUARANTINE).when(has_id & F.col("resource").isin(*schemas.TABLES), F.col("resource"))
     rejects = F.count_if(is_reject).alias("rejects")
     oldest = F.when(F.count("response_id") == F.count("*"), F.min("response_id")).alias("oldest")
+    counts = (F.count_if(F.col(_TARGET) == name).alias(f"{name}_count") for name in schemas.TABLES)
+    totals = (*buckets, *counts, rejects, oldest)
     with repeated_keys_allowed(responses):
         rows = unpack_responses(responses).withColumns({**decoded, "record": F.when(~has_id, F.to_json("record"))})
-        unpacked = Snapshot(rows.withColumn(_TARGET, target), *buckets, rejects, oldest, write=_write_by_target)
+        unpacked = Snapshot(rows.withColumn(_TARGET, target), *totals, write=_write_by_target)
 
     def merge(resource: str) -> None:
         if unpacked.totals[resource] or not states[resource].generation:
             records = unpacked.rows.where(F.col(_TARGET) == resource).select(*page_origin(), f"{resource}.*")
             options = shape.settled(records) if resource == "matches" else {}
             flat = FLATTENERS[resource](records, PAGE_ORIGIN, **options)
+            count = unpacked.totals[f"{resource}_count"]
             store.table(resource).prepare_newest(
-                flat, ["id"], PAGE_ORIGIN, unpacked.totals[resource], unpacked.totals["oldest"]
+                flat, ["id"], PAGE_ORIGIN, unpacked.totals[resource], unpacked.totals["oldest"], count
             ).commit()
 
     def set_aside() -> None:

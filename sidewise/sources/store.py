@@ -248,6 +248,7 @@ class Table:
         order: Sequence[str],
         buckets: Collection[int] | None = None,
         oldest: int | None = None,
+        count: int | None = None,
     ) -> Change:
         """Prepare a merge that leaves each key the one row, stored or new, that is highest in the ``order`` columns.
 
@@ -255,6 +256,7 @@ class Table:
         has gathered the ``buckets`` of all its rows on that occasion spares the table the search for them.
         If it also knows that every row has at least the value ``oldest`` in the first ``order`` column, stored
         rows below that are known to lose, and Parquet's statistics keep them from being read for a comparison.
+        Given the ``count`` of its rows, a small batch is merged in one pass over the buckets that it touches.
         """
         old, new, batch = self._admit(batch, keys)
         if not old.homes:
@@ -272,7 +274,7 @@ class Table:
             return latest(append_all([rivals, batch]), keys, order)
 
         # A marked row may beat its rivals, and is then not replaced.
-        change = replace(self._rewrite(old, new, touched, arriving, winners), marked=None)
+        change = replace(self._rewrite(old, new, touched, arriving, winners, key_count=count), marked=None)
         return replace(change, brought=lambda: materialize(newer_than(latest(batch, keys, order), stored, keys, order)))
 
     def prepare_append(self, rows: DataFrame, keys: Sequence[str]) -> Change:

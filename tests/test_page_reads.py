@@ -37,7 +37,15 @@ def test_stored_rows_that_are_older_than_all_pages_are_not_read_for_a_comparison
     assert rows_of(store.read("matches").where("name != 'old'").select("id", "name")) == [(7, "page 2")]
 
 
-@pytest.mark.parametrize("limit", [2, 1_000], ids=["large", "small"])
+def test_a_few_pages_are_merged_into_a_large_table_in_one_pass(spark, store):
+    store.table("matches").overwrite(spark.range(400).selectExpr("id", "1L AS event_id", "'old' AS name"))
+    with session_settings(spark, {MAX_GROUP_ROWS: 100}):
+        for number in (2, 1):
+            assert rows_read(spark, lambda: merge(store, response(number, named(f"page {number}", 7, 7)))) < 1.5 * 400
+    assert rows_of(store.read("matches").where("name != 'old'").select("id", "name")) == [(7, "page 2")]
+
+
+@pytest.mark.parametrize("limit", [2, 5, 1_000], ids=["large", "large with few pages", "small"])
 def test_late_pages_lose_also_beside_repeated_ids_and_null_ids_or_versions(spark, store, limit):
     stored = [(1, 5, 3), (1, 2, 0), (2, 6, 0), (3, 5, 0), (4, None, None), (5, 1, 0)]
     stored += [(6, 1, 0), (6, 1, 0), (None, 9, 0)]
