@@ -55,11 +55,14 @@ class Batch:
         """The winners in the table's columns, with their origin."""
         return FLATTENERS[self.resource](self.winners, self.origin, **options)
 
-    def prepare(self, store: Store, rows: DataFrame | None = None) -> Change:
-        """Quarantine the records without id, and write the merge of ``rows`` (by default ``flat()``)."""
+    def prepare(self, store: Store, rows: DataFrame | None = None, tally_by: Sequence[str] = ()) -> Change:
+        """Quarantine the records without id, and write the merge of ``rows`` (by default ``flat()``).
+
+        For ``tally_by``, see ``Table.prepare_merge``.
+        """
         change, _ = run_concurrently(
             store.spark,
-            lambda: store.table(self.resource).prepare_merge(self.flat() if rows is None else rows),
+            lambda: store.table(self.resource).prepare_merge(self.flat() if rows is None else rows, tally_by=tally_by),
             lambda: self.set_aside(store),
         )
         return change

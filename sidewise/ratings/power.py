@@ -11,7 +11,7 @@ from sidewise.operators import least_squares
 from sidewise.operators.ordered import running
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import Ids, having_id
-from sidewise.operators.skew import measured_lookup
+from sidewise.operators.skew import max_group_rows, measured_lookup
 from sidewise.ratings.sides import SCORES, SLOT_IDS, at_events, played, playing_order, seats, sides, with_scores
 
 RATINGS = ("opr", "dpr", "ccwm")
@@ -46,10 +46,11 @@ def rate(
 def rate_events(matches: DataFrame, events: Ids | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Every team's ratings at every event, or at the chosen ones, from all matches with both scores.
 
-    The matches' ``event_counts``, if given, spare a pass over them.
+    The matches' ``event_counts``, if given, spare a pass over them. A ``side_count`` may be an upper bound.
     """
     chosen = having_id(at_events(matches), "event_id", events)
-    if isinstance(events, DataFrame):
+    # Counting the matches takes a further pass, and so does setting huge events apart.
+    if isinstance(events, DataFrame) and (counts is None or _has_huge_event(counts)):
         # Each match is written down once, and unfolded to its sides only when it is read.
         chosen = materialize(with_scores(chosen).select("id", "event_id", *SCORES, *SLOT_IDS))
     sizes = None if counts is None else counts.select("event_id", "side_count")
@@ -99,3 +100,7 @@ def rate_by_stage(matches: DataFrame, stages: int) -> DataFrame:
     )
     keys = ["event_id", "stage", "matches_used"]
     return rate(sides(staged, *keys), keys)
+
+
+def _has_huge_event(counts: DataFrame) -> bool:
+    return not counts.where(F.col("side_count") > max_group_rows(counts.sparkSession)).isEmpty()

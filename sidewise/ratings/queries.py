@@ -10,7 +10,7 @@ from sidewise.operators.concurrency import run_concurrently
 from sidewise.operators.scratch import materialize
 from sidewise.operators.selection import having_id
 from sidewise.ratings import diagnostics, power, yardsticks
-from sidewise.ratings.sides import at_events, margin, nested_sides, participants, qualifiers, seats, sides
+from sidewise.ratings.sides import at_events, event_counts, margin, nested_sides, participants, qualifiers, seats, sides
 from sidewise.ratings.upkeep import commit_with_ratings
 from sidewise.sources.dataset import Dataset
 
@@ -73,13 +73,14 @@ def refresh_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fetched matches, update a written ratings table, and show the touched events before and after."""
     data = Dataset(spark, data_dir)
     store = data.working_copy("matches")
-    table = store.table("ratings")
+    table, stored = store.table("ratings"), store.read("matches")
+    counts = materialize(event_counts(stored))
     first, merge = run_concurrently(
         spark,
-        lambda: table.overwrite(power.rate_events(store.read("matches"))),
-        lambda: Batch.of_feed("matches", data.feed("matches")).prepare(store),
+        lambda: table.overwrite(power.rate_events(stored, counts=counts)),
+        lambda: Batch.of_feed("matches", data.feed("matches")).prepare(store, tally_by=["event_id"]),
     )
-    touched = commit_with_ratings(merge, table)
+    touched = commit_with_ratings(merge, table, counts)
     before = having_id(first.after, "event_id", touched).select("event_id", "team_id", F.col("opr").alias("opr_before"))
     return before.join(having_id(table.read(), "event_id", touched), ["event_id", "team_id"], "full")
 

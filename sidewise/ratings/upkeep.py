@@ -3,20 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sidewise.defaults import COLORS
+from sidewise.operators.fields import append_all
 from sidewise.operators.skew import measured_lookup
 from sidewise.ratings.power import rate_events
 from sidewise.ratings.sides import at_events
 from sidewise.sources.store import Change, Table
 
 
-def commit_with_ratings(matches: Change, ratings: Table) -> DataFrame:
+def commit_with_ratings(matches: Change, ratings: Table, counts: DataFrame | None = None) -> DataFrame:
     """Publish a prepared merge of matches, re-rate the events that it touches, and return their ids.
 
     A match that moves touches the event it left as well. That is known only while the merge is
     unpublished, so the ratings go first: after a stop between the two, the same call repairs both.
+
+    The ``event_counts`` from before the merge, if given, spare counting the touched events' matches again.
     """
-    touched = measured_lookup(at_events(matches.batch.unionByName(matches.replaced)).select("event_id").distinct())
-    ratings.prepare_merge(rate_events(matches.after_near(touched), touched), ["event_id"], stale=touched).commit()
+    arriving = matches.batch.selectExpr("event_id", "1 AS gained")
+    leaving = matches.count_replaced("event_id").selectExpr("event_id", "-rows AS gained")
+    changes = at_events(arriving.unionByName(leaving))
+    if counts is None:
+        touched = measured_lookup(changes.select("event_id").distinct())
+    else:
+        counts = measured_lookup(_counts_after(counts, changes))
+        touched = counts.select("event_id")
+    fresh = rate_events(matches.after_near(touched), touched, counts)
+    ratings.prepare_merge(fresh, ["event_id"], stale=touched).commit()
     matches.commit()
     return touched
+
+
+def _counts_after(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The events that have changes, each with the ``side_count`` that it then has if all its matches have scores."""
+    totals = append_all([counts.select("event_id", "match_count"), changes]).groupBy("event_id")
+    side_count = len(COLORS) * (F.coalesce(F.sum("match_count"), F.lit(0)) + F.sum("gained"))
+    return totals.agg(side_count.alias("side_count")).dropna()

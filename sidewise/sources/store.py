@@ -86,6 +86,7 @@ class Change:
     totals: Mapping[str, Any] = field(default_factory=dict)
     brought: Callable[[], DataFrame] | None = None
     marked: DataFrame | None = None
+    tally: DataFrame | None = None
 
     @property
     def before(self) -> DataFrame:
@@ -118,6 +119,15 @@ class Change:
         touched = self._before().where(F.col(BUCKET).isin(*self.buckets)).drop(BUCKET)
         return touched.join(self.batch, list(self.keys), "left_semi")
 
+    def count_replaced(self, *by: str) -> DataFrame:
+        """How many ``rows`` were replaced, by some columns and in parts that are still to be added up.
+
+        A merge that has kept a ``tally`` by these columns spares a pass over the table.
+        """
+        if self.tally is not None and self.tally.columns == [*by, "rows"]:
+            return self.tally
+        return self.replaced.select(*by, F.lit(1).alias("rows"))
+
     def commit(self, **notes: Any) -> Change:
         self.table.publish(replace(self, new=replace(self.new, notes={**self.new.notes, **notes})))
         return self
@@ -216,12 +226,19 @@ class Table:
         """Insert new keys, replace the rows of known keys by the batch's rows, and keep the rest."""
         return self.prepare_merge(batch, keys).commit()
 
-    def prepare_merge(self, batch: DataFrame, keys: Sequence[str] = ("id",), stale: DataFrame | None = None) -> Change:
+    def prepare_merge(
+        self,
+        batch: DataFrame,
+        keys: Sequence[str] = ("id",),
+        stale: DataFrame | None = None,
+        tally_by: Sequence[str] = (),
+    ) -> Change:
         """Write a merge without publishing it.
 
         Keys must not be null. Stored rows go if their key is in ``stale``, which is the batch itself
         unless given. New fields and wider numbers widen the table (see ``widen``), and older rows read null
         in what they lack. Only the buckets that gain or lose a row are rewritten.
+        A caller that will ask for ``Change.count_replaced`` names its columns in ``tally_by``.
         """
         old, new, batch = self._admit(batch, keys)
         counted = F.count("*").alias("rows")
@@ -237,9 +254,10 @@ class Table:
         large = staged.totals["rows"] > max_group_rows(self.spark)
         together = large and lie_together(staged.rows, new.bucketing.of_row(batch))
         key_count = staged.totals["rows"] if stale is None else None
-        change = self._rewrite(old, new, touched, going, lambda _: staged.rows, together, key_count)
-        marked = change.marked if stale is None else None
-        return replace(change, totals=staged.totals, brought=lambda: staged.rows, marked=marked)
+        change = self._rewrite(old, new, touched, going, lambda _: staged.rows, together, key_count, tally_by)
+        if stale is not None:
+            change = replace(change, marked=None, tally=None)
+        return replace(change, totals=staged.totals, brought=lambda: staged.rows)
 
     def prepare_newest(
         self,
@@ -354,18 +372,19 @@ class Table:
         successors: Method,
         together: bool = False,
         key_count: int | None = None,
+        tally_by: Sequence[str] = (),
     ) -> Change:
         """Write some buckets anew, with the stored rows whose keys are ``going`` replaced by their ``successors``.
 
         Where the kept rows need no shuffle, successors that lie ``together`` need none either.
-        For ``key_count``, see ``split_in_place``.
+        For ``key_count`` and ``tally_by``, see ``split_in_place``.
         """
         stored, keys = self._rows_in(new, buckets), going.columns
-        if split := split_in_place(stored, going, old.size_of(buckets), key_count):
-            gone, kept = split
+        if split := split_in_place(stored, going, old.size_of(buckets), key_count, tally_by):
+            gone, kept, tally = split
             coming = successors(gone)
             moved, unmoved = (coming.limit(0), append_all([kept, coming])) if together else (coming, kept)
-            return replace(self._write(old, new, keys, moved, buckets, unmoved=unmoved), marked=gone)
+            return replace(self._write(old, new, keys, moved, buckets, unmoved=unmoved), marked=gone, tally=tally)
         gone, kept = (stored.join(going, keys, how) for how in ("left_semi", "left_anti"))
         return self._write(old, new, keys, append_all([successors(gone), kept]), buckets)
 

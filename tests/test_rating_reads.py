@@ -1,9 +1,14 @@
 """Bringing ratings up to date must not read the feed or the touched matches more often than it has to."""
 
+import pytest
+
 from sidewise import schemas
 from sidewise.operators.scratch import materialize
 from sidewise.operators.skew import MAX_GROUP_ROWS
 from sidewise.ratings.power import rate_events
+from sidewise.ratings.sides import event_counts
+from sidewise.ratings.upkeep import commit_with_ratings
+from sidewise.sources import in_place
 from sidewise.sources.in_place import latest_in_place
 from tests.support import assert_same_rows, frame, match_row, rows_of, rows_read, session_settings
 
@@ -35,3 +40,48 @@ def test_the_matches_of_chosen_events_are_read_back_once_for_both_sides(spark):
     # One pass chooses the matches, one counts them by event and one rates them.
     assert rows_read(spark, lambda: rate_events(matches, events).collect()) < 3.5 * 300
     assert_same_rows(rate_events(matches, events), rate_events(matches))
+
+
+def game(key, event, score=9):
+    return match_row(key, (1, 2 + (key or 0) % 2), (4,), (score, 5), event_id=event)
+
+
+def rated_store(store, rows):
+    """The tables of some matches and of their ratings, and the matches' counts."""
+    matches = store.table("matches").overwrite(frame(store.spark, schemas.MATCHES, rows)).table
+    ratings = store.table("ratings").overwrite(rate_events(matches.read())).table
+    return matches, ratings, materialize(event_counts(matches.read()))
+
+
+def test_after_a_merge_the_matches_are_read_only_to_be_rated(spark, store, monkeypatch):
+    monkeypatch.setattr(in_place, "MAX_BROADCAST_IDS", 0)
+    matches, ratings, counts = rated_store(store, [game(key, key % 6) for key in range(600)])
+    batch = frame(spark, schemas.MATCHES, [game(key, key, 50) for key in range(6)])
+    with session_settings(spark, {MAX_GROUP_ROWS: 200}):
+        merge = matches.prepare_merge(batch, tally_by=["event_id"])
+        assert rows_read(spark, lambda: commit_with_ratings(merge, ratings, counts)) < 1.5 * 600
+    assert_same_rows(ratings.read(), rate_events(matches.read()))
+
+
+@pytest.mark.parametrize("limit, few", [(1_000, 0), (50, 0), (50, 50)], ids=["small", "by position", "by key"])
+def test_ratings_follow_moved_repeated_and_unscored_matches_beside_a_huge_event(spark, store, monkeypatch, limit, few):
+    monkeypatch.setattr(in_place, "MAX_BROADCAST_IDS", few)
+    odd = [game(100, 2), game(101, 3), game(101, 4), game(102, None), game(None, 5), game(103, 6), game(104, 7)]
+    matches, ratings, counts = rated_store(store, [game(key, 1) for key in range(70)] + odd)
+    batch = [game(0, 1, 70), game(100, 1), game(101, None), game(102, 8), game(102, 8), game(103, 6, None)]
+    with session_settings(spark, {MAX_GROUP_ROWS: limit}):
+        merge = matches.prepare_merge(frame(spark, schemas.MATCHES, [*batch, game(None, 9)]), tally_by=["event_id"])
+        losses = merge.count_replaced("event_id").groupBy("event_id").sum("rows")
+        assert rows_of(losses) == [(event, 1) for event in (1, 2, 3, 4, 6, None)]
+        assert rows_of(commit_with_ratings(merge, ratings, counts)) == [(event,) for event in (1, 2, 3, 4, 6, 8, 9)]
+    assert_same_rows(ratings.read(), rate_events(matches.read()))
+
+
+@pytest.mark.parametrize("batch", [[], [game(500, 2)]], ids=["empty", "new"])
+def test_a_batch_that_replaces_nothing_touches_only_its_own_events(spark, store, monkeypatch, batch):
+    monkeypatch.setattr(in_place, "MAX_BROADCAST_IDS", 0)
+    matches, ratings, counts = rated_store(store, [game(key, key % 6) for key in range(60)])
+    with session_settings(spark, {MAX_GROUP_ROWS: 50}):
+        merge = matches.prepare_merge(frame(spark, schemas.MATCHES, batch), tally_by=["event_id"])
+        assert rows_of(commit_with_ratings(merge, ratings, counts)) == [(row["event_id"],) for row in batch]
+    assert_same_rows(ratings.read(), rate_events(matches.read()))
